@@ -1,0 +1,121 @@
+"""Joins against tables with one row per key, safe when a single key holds much of the other side."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
+
+from ticketloom.functions.arrays import keep_where
+from ticketloom.functions.vectors import list_lengths, regroup
+from ticketloom.operators.sizing import collect_bounded, is_small, measured
+from ticketloom.sources.storage import materialize
+
+ROWS_PER_SALT = 500_000
+MAX_HOT_KEYS = 50_000
+MAX_INLINED_WORDS = 2_000
+
+
+def unnest(rows: DataFrame, items: Column | str, name: str, *keep: Column | str) -> DataFrame:
+    """One row per non-null item of a list, with the columns `keep`.
+
+    For a plain `explode`, Spark adds a filter on the list's size that computes the list all over again.
+    """
+    return rows.select(*keep, F.explode_outer(items).alias(name)).where(F.col(name).isNotNull())
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Join `rows` to a table that has one row per key.
+
+    A lookup within Spark's broadcast threshold is broadcast, so `rows` are not shuffled at all.
+    A larger one is joined with the frequent keys salted.
+    """
+    lookup = measured(lookup)
+    if is_small(lookup) or rows.isStreaming:
+        return rows.join(lookup, keys, how)
+    return salted_join(rows, lookup, keys, how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left", rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """A shuffled inner or left join in which each frequent key is split over as many tasks as it needs.
+
+    Only the lookup rows of those keys are copied. Their list is bounded, hence broadcast; a key that
+    misses the list is joined unsplit, and holds less than 1 / `MAX_HOT_KEYS` of the rows.
+    """
+    salts = F.ceil(F.count("*") / rows_per_salt).alias("_salts")
+    frequent = rows.groupBy(keys).agg(salts).where(F.col("_salts") > 1)
+    hot = F.broadcast(materialize(frequent.orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)))
+    salt_count = F.coalesce("_salts", F.lit(1))
+    # The salt comes from the row's content, so a task that runs again sends each row to the same place.
+    split = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salt_count))
+    every_salt = F.explode(F.sequence(F.lit(0), salt_count - 1))
+    copied = lookup.join(hot, keys, "left").withColumn("_salt", every_salt)
+    return split.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_each(
+    rows: DataFrame,
+    items: Column | str,
+    table: DataFrame,
+    output: str,
+    row_id: str = "ticket_id",
+    group: str | None = None,
+) -> DataFrame:
+    """Add `output`: for each string in the list `items`, its value in `table`, or null if it has none.
+
+    `table` has the columns `key`, `value` and, if given, `group`; a row then sees only its own group's
+    keys. A small table goes to the tasks and no row moves. Otherwise the items are joined to it and
+    gathered again by `row_id`, which must be unique.
+    """
+    groups = [group] if group else []
+    table = measured(table.select(*groups, "key", "value").dropna(subset=[*groups, "key"]))
+    entries = collect_bounded(table) if is_small(table) else None
+    if entries is not None:
+        look_up = _in_task_lookup(entries, table.schema["value"].dataType, group)
+        return rows.withColumn(output, look_up(items, *groups))
+
+    rows = materialize(rows.withColumn("_items", F.col(items) if isinstance(items, str) else items))
+    places = rows.select(row_id, *groups, F.posexplode("_items").alias("place", "key"))
+    in_order = F.array_sort(F.collect_list(F.struct("place", "value")), lambda a, b: a["place"] - b["place"])
+    found = salted_join(places, table, [*groups, "key"]).groupBy(row_id).agg(in_order["value"].alias("_found"))
+    values = F.when(F.size("_items") == 0, F.array()).otherwise(F.col("_found"))
+    return rows.join(found, row_id, "left").withColumn(output, values).drop("_items", "_found")
+
+
+def _in_task_lookup(entries: pa.Table, value_type: DataType, group: str | None):
+    """A function of a list column (and its group) that looks all items of a batch up with Arrow kernels."""
+    keys, values = entries["key"].combine_chunks(), entries["value"].combine_chunks()
+    group_names = pc.unique(entries[group]) if group else None
+
+    def prefixes(groups: pa.Array) -> pa.Array:
+        return pc.index_in(groups, group_names).cast(pa.string())
+
+    if group:
+        keys = pc.binary_join_element_wise(prefixes(entries[group].combine_chunks()), keys, ":")
+
+    @F.arrow_udf(ArrayType(value_type))
+    def look_up(*columns: pa.Array) -> pa.Array:
+        lists = columns[0]
+        lengths, wanted = list_lengths(lists), lists.flatten()
+        if group:
+            owners = np.repeat(np.arange(len(lists)), lengths)
+            wanted = pc.binary_join_element_wise(prefixes(columns[1]).take(owners), wanted, ":")
+        return regroup(values.take(pc.index_in(wanted, keys)), lengths, lists.is_null())
+
+    # Without this mark, Spark copies the call into every filter on its result.
+    return look_up.asNondeterministic()
+
+
+def drop_words(
+    rows: DataFrame, tokens: Column, stop_words: DataFrame, output: str, row_id: str = "ticket_id"
+) -> DataFrame:
+    """Add `output`: the list `tokens` without the words in the `token` column of `stop_words`."""
+    listed = collect_bounded(stop_words.select("token").dropna(), MAX_INLINED_WORDS)
+    if listed is not None:
+        return rows.withColumn(output, F.filter(tokens, lambda t: ~t.isin(listed["token"].to_pylist())))
+    marks = stop_words.select(F.col("token").alias("key"), F.lit(True).alias("value")).distinct()
+    marked = lookup_each(rows.withColumn(output, tokens), output, marks, "_is_stop", row_id)
+    return marked.withColumn(output, keep_where(output, "_is_stop", F.isnull)).drop("_is_stop")

@@ -1,0 +1,60 @@
+"""One pass of an iterative fit: every task sums its own rows' statistics, and Spark adds those sums up."""
+
+import math
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+MAX_FETCHED_BYTES = 64 * 2**20
+
+_SLICE_LENGTH = 4096
+_SLICES = "start bigint, sums binary"
+
+
+def _as_batch(slices: dict[int, np.ndarray]) -> pa.RecordBatch:
+    sums = pa.array([numbers.tobytes() for numbers in slices.values()], pa.binary())
+    return pa.record_batch({"start": pa.array(list(slices), pa.int64()), "sums": sums})
+
+
+def _add_slices(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
+    slices: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for start, sums in zip(batch["start"].to_pylist(), batch["sums"].to_pylist()):
+            slices[start] = slices.get(start, 0) + np.frombuffer(sums)
+    return slices
+
+
+class PartialSums:
+    """Runs passes over a stored table. Only arrays the size of the model ever leave the tasks."""
+
+    def __init__(self, rows: DataFrame, max_fetched_bytes: int = MAX_FETCHED_BYTES):
+        self._rows = rows
+        self._tasks = rows.rdd.getNumPartitions()
+        self._max_fetched_bytes = max_fetched_bytes
+
+    def run(self, shape: tuple[int, ...], add: Callable[[np.ndarray, pa.RecordBatch], None]) -> np.ndarray:
+        """The sum over all batches of what `add(sums, batch)` adds to an array of zeros.
+
+        When the tasks' arrays are too many to fetch, they are first added slice by slice across the cluster.
+        """
+
+        def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(shape)
+            for batch in batches:
+                add(sums, batch)
+            flat = sums.ravel()
+            slices = {at: flat[at : at + _SLICE_LENGTH] for at in range(0, flat.size, _SLICE_LENGTH)}
+            yield _as_batch({start: numbers for start, numbers in slices.items() if numbers.any()})
+
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _as_batch(_add_slices(batches))
+
+        total = np.zeros(math.prod(shape))
+        partials = self._rows.mapInArrow(sum_task, _SLICES)
+        if self._tasks * total.nbytes > self._max_fetched_bytes:
+            partials = partials.repartition("start").mapInArrow(merge, _SLICES)
+        for start, sums in _add_slices(partials.toArrow().to_batches()).items():
+            total[start : start + len(sums)] = sums
+        return total.reshape(shape)

@@ -1,0 +1,38 @@
+"""Size checks that choose between a shortcut for small tables and the way that holds at any size."""
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+
+from ticketloom.sources.storage import materialize
+
+MAX_COLLECTED_ROWS = 1_000_000
+SPREAD_BELOW_BYTES = 256 * 2**20
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's figure for the size of a table: measured for files, estimated for anything derived."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether the table is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= threshold
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """The table itself if it is known to be small, otherwise a stored copy whose size is no guess."""
+    return table if is_small(table) else materialize(table)
+
+
+def collect_bounded(table: DataFrame, max_rows: int = MAX_COLLECTED_ROWS) -> pa.Table | None:
+    """All rows of the table, or None if there are more than `max_rows`; never fetches many more."""
+    rows = table.limit(max_rows + 1).toArrow()
+    return rows if rows.num_rows <= max_rows else None
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Give every core a share of a table that is too small to split by itself. Large ones stay put."""
+    if estimated_bytes(rows) > SPREAD_BELOW_BYTES:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

@@ -1,0 +1,125 @@
+"""Shared storage: scratch tables that outlive an executor, and outputs that are written exactly once."""
+
+import tempfile
+import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+FINISHED_MARKER = "_FINISHED"
+
+_RUN_FOLDER = f"ticketloom-{uuid.uuid4().hex}"
+_scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
+
+
+def _locate(spark: SparkSession, path: str):
+    """The Hadoop file system that serves `path`, and the path as that file system names it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, sorted."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach: `spark.checkpoint.dir`, or a temporary one in local mode."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ticketloom-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path inside this run's own scratch folder, which goes away with the application."""
+    root = _scoped_scratch.get()
+    if root is None:
+        root = f"{shared_folder(spark)}/{_RUN_FOLDER}"
+        file_system, location = _locate(spark, root)
+        if not file_system.exists(location):
+            file_system.mkdirs(location)
+            file_system.deleteOnExit(location)
+    return f"{root}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made inside the block when it ends, so that long-lived jobs pile none up."""
+    root = scratch_path(spark)
+    file_system, location = _locate(spark, root)
+    file_system.mkdirs(location)
+    token = _scoped_scratch.set(root)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        file_system.delete(location, True)
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job delivers its files: the folder it was given, or fresh scratch space."""
+    return output_dir or scratch_path(spark)
+
+
+def save_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` as Parquet to a new path and return the stored table."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into shared scratch space.
+
+    This cuts the lineage in a way that survives the loss of executors, pins the answers of model calls,
+    and replaces Spark's guess at the table's size with a measurement.
+    """
+    return save_table(rows, scratch_path(rows.sparkSession))
+
+
+def finished_outputs(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """For each finished `write_once` folder that matches `pattern`: its name, and where its content is."""
+    outputs: dict[str, str] = {}
+    for marker in find(spark, f"{pattern}/attempt-*/{FINISHED_MARKER}"):
+        attempt = marker.rsplit("/", 1)[0]
+        outputs.setdefault(attempt.rsplit("/", 2)[1], attempt)
+    return outputs
+
+
+def write_once(spark: SparkSession, folder: str, write: Callable[[str], object]) -> str:
+    """Call `write(path)` unless an earlier call for `folder` ran to its end, and return the finished path.
+
+    Every attempt gets a path of its own and is marked only when complete. So nothing is ever renamed or
+    overwritten, which keeps this safe on object stores, and a half-written attempt is never read.
+    """
+    finished = finished_outputs(spark, folder)
+    if finished:
+        return next(iter(finished.values()))
+    attempt = f"{folder}/attempt-{uuid.uuid4().hex[:12]}"
+    write(attempt)
+    file_system, marker = _locate(spark, f"{attempt}/{FINISHED_MARKER}")
+    file_system.create(marker, False).close()
+    return attempt
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Submit independent Spark actions at the same time and return their results in order."""
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(len(targets)) as pool:
+        futures = [pool.submit(copy_context().run, target) for target in targets]
+        return [future.result() for future in futures]
