@@ -1,16 +1,23 @@
 """Helpers for building small tables and for comparing results."""
 
+import csv
+import io
+import json
 import math
 import os
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ticketloom.models.interfaces import Call, LanguageModel
 from ticketloom.sources.schemas import SCHEMAS
 
 
@@ -31,7 +38,7 @@ def table_records(folder: str, name: str) -> list[dict]:
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """An input table from rows that name only the columns they care about; the others are null."""
-    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
+    return pa.Table.from_pylist(rows, pq.read_schema(f"{data_dir('sf0.001')}/{name}.parquet"))
 
 
 def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
@@ -39,6 +46,13 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small DataFrame whose size Spark knows."""
+    declared = StructType.fromDDL(schema)
+    named = [dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(declared)), declared)
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """A data folder with the given tables, and all others empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -80,3 +94,72 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     expected = run_sql(sql, folder)
     assert result.columns == expected.column_names
     assert_same_rows(records(result), expected.to_pylist())
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def evaluate(spark: SparkSession, expression: Column, values: list, value_type: str = "string") -> list:
+    """The expression's result for each of the values, which it sees as the column `value`."""
+    rows = frame(spark, list(enumerate(values)), f"place int, value {value_type}")
+    return [row["result"] for row in records(rows.select("place", expression.alias("result")), "place")]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def axis(position: int, width: int = 64, length: float = 1.0) -> list[float]:
+    """A vector along one axis."""
+    return [length if place == position else 0.0 for place in range(width)]
+
+
+def logging_model(folder: Path, model: LanguageModel) -> LanguageModel:
+    """The model, leaving a file in `folder` for every call, wherever that runs."""
+    folder.mkdir(exist_ok=True)
+
+    def call_and_log(call: Call) -> str:
+        entry = {**call._asdict(), "settings": call.settings._asdict()}
+        (folder / uuid.uuid4().hex).write_text(json.dumps(entry))
+        return model(call)
+
+    return call_and_log
+
+
+def logged_calls(folder: Path) -> list[dict]:
+    """The calls that a `logging_model` got."""
+    return [json.loads(path.read_text()) for path in folder.iterdir()]
+
+
+def written_files(folder: Path) -> list[Path]:
+    """The data files in a folder that Spark wrote, by name."""
+    return sorted(folder.glob("part-*"))
+
+
+def json_lines(folder: Path) -> list[dict]:
+    """The records in a folder of JSON lines, read without Spark."""
+    return [json.loads(line) for path in written_files(folder) for line in path.read_bytes().splitlines()]
+
+
+def json_arrays(folder: Path) -> list[dict]:
+    """The records in a folder of JSON arrays, read without Spark."""
+    return [record for path in written_files(folder) for record in json.loads(path.read_bytes())]
+
+
+def csv_rows(folder: Path) -> list[dict]:
+    """The rows in a folder of headed CSV files, read without Spark."""
+    texts = (io.StringIO(path.read_bytes().decode(), newline="") for path in written_files(folder))
+    return [row for text in texts for row in csv.DictReader(text)]

@@ -1,0 +1,125 @@
+"""The operators that keep hot keys and large tables from overwhelming a task give the same rows as the plain way."""
+
+import random
+from itertools import accumulate
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import assert_same_rows, frame, physical_plan, records, session_settings
+from ticketloom.functions.text import words
+from ticketloom.operators import lookups, priority, ranking, running
+from ticketloom.operators.candidates import with_ranked_candidates
+from ticketloom.operators.partial_sums import PartialSums
+from ticketloom.operators.sizing import collect_bounded
+from ticketloom.plans.subtopics import read_subtopics
+from ticketloom.sources.starter_rules import starter_rules
+from ticketloom.sources.tables import read_stop_words, read_table
+
+
+def test_salted_join_splits_a_hot_key_and_null_keys_and_loses_nothing(spark, nothing_is_small):
+    key = F.when(F.col("id") < 1000, "hot").when(F.col("id") >= 2000, F.col("id").cast("string"))
+    rows = spark.range(3000).withColumn("key", key)
+    lookup = frame(spark, [("hot", 1), ("2000", 2), ("unused", 3)], "key string, value int")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookups.salted_join(rows, lookup, ["key"], rows_per_salt=20)
+        placed = records(joined.withColumn("task", F.spark_partition_id()), "id")
+
+    assert [row["value"] for row in placed] == [1] * 1000 + [None] * 1000 + [2] + [None] * 999
+    for group in (placed[:1000], placed[1000:2000]):
+        assert np.bincount([row["task"] for row in group]).max() < 300
+
+
+def test_small_lookup_is_joined_without_shuffling_the_rows(spark):
+    joined = lookups.join_lookup(spark.range(10**12), frame(spark, [(1, "a")], "id bigint, value string"), ["id"])
+    assert "hashpartitioning" not in physical_plan(joined)
+
+
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_lookup_each_keeps_order_gaps_and_groups_apart(spark, threshold):
+    rows = [(1, "g", ["b", "x", "a", "b", None]), (2, "h", ["a", "b"]), (3, "g", []), (4, "g", None), (5, None, ["a"])]
+    entries = [("g", "a", 1), ("g", "b", 2), ("h", "a", 3), ("g", None, 4), (None, "a", 5)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        documents = frame(spark, rows, "ticket_id int, category string, tokens array<string>")
+        table = frame(spark, entries, "category string, key string, value int")
+        found = records(lookups.lookup_each(documents, "tokens", table, "found", group="category"), "ticket_id")
+    assert [row["found"] for row in found] == [[2, None, 1, 2, None], [3, None], [], None, [None]]
+
+
+def test_long_stop_list_drops_the_same_words(spark, awkward_dir, monkeypatch):
+    tickets, stop_words = read_table(spark, awkward_dir, "tickets"), read_stop_words(spark, awkward_dir)
+    inlined = records(lookups.drop_words(tickets, words("description"), stop_words, "kept"))
+    monkeypatch.setattr(lookups, "MAX_INLINED_WORDS", 5)
+    assert_same_rows(records(lookups.drop_words(tickets, words("description"), stop_words, "kept")), inlined)
+
+
+def test_long_rule_list_gives_the_same_scores(spark, awkward_dir, monkeypatch):
+    tickets, rules = read_table(spark, awkward_dir, "topic_tickets"), read_table(spark, awkward_dir, "priority_rules")
+    columns = "ticket_id", "keyword_score", "topic_score", "priority"
+    inlined = records(priority.score(tickets, rules).select(*columns))
+    monkeypatch.setattr(priority, "MAX_INLINED_WORDS", 5)
+    assert_same_rows(records(priority.score(tickets, rules).select(*columns)), inlined)
+
+
+def test_starter_rules_score_whole_words_and_differ_by_profile(spark):
+    rows = [(1, "URGENT: add rice, add oats now", 99), (2, "address changed", 1), (3, "help", None), (4, None, 3)]
+    tickets = frame(spark, rows, "ticket_id int, description string, topic bigint")
+
+    def rated(profile):
+        scored = records(priority.score(tickets, starter_rules(spark), profile), "ticket_id")
+        return [(row["hybrid_score"], row["priority"]) for row in scored]
+
+    assert rated(priority.BATCH) == [(8, "High"), (3, "High"), (1, "Medium"), (0, "Low")]
+    assert rated(priority.SERVING) == [(8, "High"), (2, "Medium"), (1, "Low"), (0, "Low")]
+
+
+def test_large_catalog_ranks_the_same_candidates(spark, awkward_dir):
+    tickets, subtopics = read_table(spark, awkward_dir, "topic_tickets"), read_subtopics(spark, awkward_dir)
+
+    def ranked(**limit):
+        rows = with_ranked_candidates(tickets, subtopics, **limit)
+        return records(rows.select("ticket_id", "ranked.phrase", "ranked.position", "ranked.similarity"))
+
+    assert_same_rows(ranked(max_shipped=5), ranked())
+
+
+def test_numbering_runs_on_across_ranges(spark, nothing_is_small):
+    terms = [("hot", f"t{n:03}") for n in range(300)] + [("cold", "b"), ("cold", "a")]
+    rows = frame(spark, random.Random(1).sample(terms, len(terms)), "category string, term string")
+    numbered = records(ranking.number_within(rows, ["category"], ["term"], "number"), "category", "term")
+    assert [row["number"] for row in numbered] == [0, 1, *range(300)]
+
+
+def test_top_per_group_is_trimmed_before_the_shuffle(spark):
+    ranked = ranking.top_per_group(spark.range(100).withColumn("key", F.col("id") > 5), ["key"], ["id"], 3)
+    assert "row_number(), 3, Partial" in physical_plan(ranked)
+
+
+@pytest.mark.parametrize("inclusive", [True, False])
+def test_running_folds_carry_across_blocks(spark, inclusive):
+    draw = random.Random(2)
+    turns = sorted(draw.sample(range(-30, 200), 80))
+    values = [draw.choice([None, None, None, draw.randint(1, 99)]) for _ in turns]
+    rows = [(1, turn, *[value] * 4) for turn, value in zip(turns, values)] + [(2, 0, 500, 500, 500, 500)]
+    table = frame(spark, draw.sample(rows, len(rows)), "key int, turn int, a int, b int, c int, d bigint")
+    folds = {"a": running.earliest, "b": running.latest, "c": running.highest, "d": running.summed}
+    folded = records(running.running_in_blocks(table, "key", "turn", folds, 7, inclusive).where("key = 1"), "turn")
+
+    prefixes = list(accumulate(([value] if value else [] for value in values), initial=[]))
+    expected = [(seen[0], seen[-1], max(seen), sum(seen)) if seen else (None,) * 4 for seen in prefixes]
+    assert [tuple(row[name] for name in folds) for row in folded] == (expected[1:] if inclusive else expected[:-1])
+
+
+@pytest.mark.parametrize("max_fetched_bytes", [0, 10**9])
+def test_partial_sums_add_up_with_and_without_a_shuffle(spark, max_fetched_bytes):
+    def add(sums, batch):
+        np.add.at(sums.reshape(-1), batch["id"].to_numpy() // 3, 1)
+
+    sums = PartialSums(spark.range(27_000, numPartitions=5), max_fetched_bytes).run((10, 1000), add)
+    assert (sums[:9] == 3).all() and not sums[9].any()
+
+
+def test_collecting_stops_at_the_bound(spark):
+    assert collect_bounded(spark.range(5), 5).num_rows == 5
+    assert collect_bounded(spark.range(10**12), 5) is None

@@ -1,5 +1,6 @@
 """Work on token lists inside a row, in time that grows gently with the list, and without any shuffle."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -8,6 +9,11 @@ from pyspark.sql import functions as F
 Array = Column | str
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A list or map as one literal. `lit` would build it item by item, and leave an empty one untyped."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once for all its uses in `body`.
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.arrays import Array, let, total
 
+# Matrices of this many vectors fit a processor's cache, which those of a whole Arrow batch do not.
+ROWS_PER_CHUNK = 512
+
 
 def dot(left: Array, right: Array) -> Column:
     """The dot product, in double precision."""
@@ -55,8 +58,11 @@ def to_matrix(vectors: pa.Array, width: int, dtype: type = np.float64) -> np.nda
     present = vectors.is_valid().to_numpy(zero_copy_only=False)
     if (list_lengths(vectors)[present] != width).any():
         raise ValueError(f"Every vector must have {width} numbers.")
+    numbers = vectors.flatten().to_numpy(zero_copy_only=False).reshape(present.sum(), width)
+    if present.all():
+        return numbers.astype(dtype)
     matrix = np.zeros((len(vectors), width), dtype)
-    matrix[present] = vectors.flatten().to_numpy(zero_copy_only=False).reshape(present.sum(), width)
+    matrix[present] = numbers
     return matrix
 
 
@@ -69,3 +75,14 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """The matrix with every row scaled to length 1; zero rows stay."""
     lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
     return matrix / np.where(lengths > 0, lengths, 1)[:, None]
+
+
+def add_rows(target: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Add each of `rows` to the row of the contiguous `target` at its place. Places may repeat."""
+    cells = places[:, None] * target.shape[1] + np.arange(target.shape[1])
+    np.add.at(target.reshape(-1), cells.ravel(), rows.ravel())
+
+
+def chunks(rows: int, size: int = ROWS_PER_CHUNK) -> list[slice]:
+    """Slices that cover so many rows."""
+    return [slice(start, start + size) for start in range(0, rows, size)]

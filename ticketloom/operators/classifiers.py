@@ -1,6 +1,7 @@
 """Class-balanced text classifiers on TF-IDF features, fitted with MLlib."""
 
-from collections.abc import Callable
+import math
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -13,27 +14,31 @@ from ticketloom.functions.text import WORD_CHARACTERS
 from ticketloom.operators.features import encode_label, label_names, learn_vocabulary
 from ticketloom.operators.splits import with_class_weights
 
-# Makes an estimator for a given number of training rows.
-Learner = Callable[[int], Estimator]
 
+class Learner(NamedTuple):
+    """An MLlib estimator, and how many rows make a task worth its overhead in the estimator's passes."""
 
-def logistic_regression(max_iterations: int = 1_000, tolerance: float = 1e-4) -> Learner:
-    """Multinomial logistic regression, with an L2 penalty as strong as the loss of one row."""
-    return lambda rows: LogisticRegression(
+    estimator: Estimator
+    min_rows_per_task: int
+
+
+def logistic_regression(max_iterations: int = 1_000, penalty: float = 0.01) -> Learner:
+    """Multinomial logistic regression. Part of the penalty is L1, as only a few terms bear on the label."""
+    estimator = LogisticRegression(
         family="multinomial",
         weightCol="class_weight",
         maxIter=max_iterations,
-        tol=tolerance,
-        regParam=1 / rows,
-        standardization=False,
+        tol=1e-3,
+        regParam=penalty,
+        elasticNetParam=0.3,
     )
+    return Learner(estimator, min_rows_per_task=10_000)
 
 
-def random_forest(trees: int = 200, depth: int = 12, seed: int = 42) -> Learner:
+def random_forest(trees: int = 200, depth: int = 8, seed: int = 42) -> Learner:
     """A random forest. Two bins per term suffice, since what tells classes apart is whether a term occurs."""
-    return lambda rows: RandomForestClassifier(
-        weightCol="class_weight", numTrees=trees, maxDepth=depth, maxBins=2, seed=seed
-    )
+    estimator = RandomForestClassifier(weightCol="class_weight", numTrees=trees, maxDepth=depth, maxBins=2, seed=seed)
+    return Learner(estimator, min_rows_per_task=500)
 
 
 def _featurizers(training: DataFrame, stop_words: DataFrame, max_terms: int) -> list[Transformer]:
@@ -52,15 +57,15 @@ def fit_classifier(
 ) -> PipelineModel:
     """A pipeline from `text` to the `predicted` label, learned only from the rows whose `split` is 'train'."""
     training = rows.where(F.col("split") == "train")
-    size = training.count()
-    if not size:
-        raise ValueError("There are no training rows.")
     names = label_names(training, label)
+    if not names:
+        raise ValueError("There are no training rows.")
     featurizers = _featurizers(training, stop_words, max_terms)
     weighted = with_class_weights(training, label).withColumn("label", encode_label(label, names))
-    examples = PipelineModel(featurizers).transform(weighted).select("features", "label", "class_weight").persist()
+    examples = PipelineModel(featurizers).transform(weighted).select("features", "label", "class_weight")
+    examples = examples.coalesce(math.ceil(training.count() / learner.min_rows_per_task)).persist()
     try:
-        classifier = learner(size).fit(examples)
+        classifier = learner.estimator.fit(examples)
     finally:
         examples.unpersist()
     decoder = IndexToString(inputCol="prediction", outputCol="predicted", labels=names)

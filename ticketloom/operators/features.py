@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.functions.arrays import keep_where
+from ticketloom.functions.arrays import constant, keep_where
 from ticketloom.functions.text import classifier_text, words
 from ticketloom.functions.vectors import unit
 from ticketloom.models.interfaces import Tokenizer
@@ -32,14 +32,14 @@ def label_names(rows: DataFrame, column: str) -> list[str]:
     return sorted(names[column].to_pylist())
 
 
-def encode_label(name: Column | str, names: Sequence[str]) -> Column:
+def encode_label(name: str, names: Sequence[str]) -> Column:
     """The number of a label's name."""
-    return (F.array_position(F.lit(list(names)).cast("array<string>"), F.col(name)) - 1).cast("int")
+    return (F.array_position(constant(list(names), "array<string>"), F.col(name)) - 1).cast("int")
 
 
 def decode_label(number: Column, names: Sequence[str]) -> Column:
     """The name of a label's number."""
-    return F.get(F.lit(list(names)).cast("array<string>"), number.cast("int"))
+    return F.get(constant(list(names), "array<string>"), number.cast("int"))
 
 
 def _bags(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.functions.vectors import from_matrix, to_matrix, unit_rows
+from ticketloom.functions.vectors import add_rows, chunks, from_matrix, to_matrix, unit_rows
 from ticketloom.operators.partial_sums import PartialSums
 from ticketloom.operators.topic_model import MAX_MODEL_NUMBERS
 from ticketloom.sources.storage import materialize, write_once
@@ -21,17 +21,14 @@ from ticketloom.sources.storage import materialize, write_once
 MIN_ROWS_PER_TASK = 2_000
 
 _ROWS_PER_STEP = 32
-_ROWS_PER_PRODUCT = 1_024
+_ROWS_PER_PREDICTION = 128
+_ROWS_PER_SHUFFLE = 10_000
 
 
 def _ids_and_mask(ids: pa.Array, mask: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return to_matrix(ids, len(ids[0]), np.int64), to_matrix(mask, len(ids[0]), bool)
 
 
-def _chunks(rows: int, size: int) -> list[slice]:
-    return [slice(start, start + size) for start in range(0, rows, size)]
-
-
 class Network(NamedTuple):
     """One vector per token id, and per class a row of output weights whose last number is the bias."""
 
@@ -60,7 +57,7 @@ class Network(NamedTuple):
         @F.arrow_udf("array<double>")
         def network_logits(input_ids: pa.Array, attention_mask: pa.Array) -> pa.Array:
             ids, mask = _ids_and_mask(input_ids, attention_mask)
-            parts = [self._forward(ids[rows], mask[rows])[0] for rows in _chunks(len(ids), _ROWS_PER_PRODUCT)]
+            parts = [self._forward(ids[rows], mask[rows])[0] for rows in chunks(len(ids), _ROWS_PER_PREDICTION)]
             return from_matrix(np.vstack(parts))
 
         return network_logits("input_ids", "attention_mask")
@@ -95,9 +92,10 @@ def pretrain_token_vectors(rows: DataFrame, vocabulary_size: int, width: int = 3
 
     def add(sums: np.ndarray, batch: pa.RecordBatch) -> None:
         ids, mask = _ids_and_mask(batch["input_ids"], batch["attention_mask"])
-        for part in _chunks(len(ids), _ROWS_PER_PRODUCT):
-            contexts = unit_rows((signatures[ids[part]] * mask[part, :, None]).sum(axis=1))
-            np.add.at(sums, ids[part][mask[part]], np.repeat(contexts, mask[part].sum(axis=1), axis=0))
+        lengths = mask.sum(axis=1)
+        texts = np.zeros((len(ids), width))
+        add_rows(texts, np.repeat(np.arange(len(ids)), lengths), signatures[ids[mask]])
+        add_rows(sums, ids[mask], np.repeat(unit_rows(texts), lengths, axis=0))
 
     contexts = PartialSums(rows.select("input_ids", "attention_mask")).run(signatures.shape, add)
     common = unit_rows(contexts.sum(axis=0, keepdims=True))
@@ -114,7 +112,7 @@ def _train_epoch(start: Network, shards: PartialSums, learning_rate: float, seed
         ids, mask = _ids_and_mask(batch["input_ids"], batch["attention_mask"])
         labels, order = batch["label"].to_numpy(), np.random.default_rng(seed).permutation(len(batch))
         momentum, scale = np.zeros_like(weights), np.zeros_like(weights)
-        for step, part in enumerate(_chunks(len(order), _ROWS_PER_STEP), start=1):
+        for step, part in enumerate(chunks(len(order), _ROWS_PER_STEP), start=1):
             gradient = network.gradient(ids[order[part]], mask[order[part]], labels[order[part]]).flat()
             momentum += 0.1 * (gradient - momentum)
             scale += 0.001 * (gradient * gradient - scale)
@@ -122,7 +120,7 @@ def _train_epoch(start: Network, shards: PartialSums, learning_rate: float, seed
         sums[0] += len(batch)
         sums[1:] = weights * sums[0]
 
-    sums = shards.run((1 + start.flat().size,), add)
+    sums = shards.run((1 + start.flat().size,), add, _ROWS_PER_SHUFFLE)
     return start.viewing(sums[1:] / sums[0])
 
 

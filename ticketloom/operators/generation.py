@@ -86,10 +86,14 @@ def once_per_value(
 
     The results are stored, so equal inputs get equal results and no later action repeats the step.
     """
-    key = digest(F.to_json(F.array(*inputs))).alias("_value")
-    distinct = spread(rows.select(key, *inputs).distinct(), "_value")
-    results = materialize(derive(distinct).select("_value", *outputs))
-    return join_lookup(rows.select("*", key), results, ["_value"]).drop("_value")
+
+    def key(values: Sequence[Column | str]) -> Column:
+        return digest(F.to_json(F.array(*values))).alias("_value")
+
+    distinct = rows.groupBy(*inputs).agg(F.count("*").alias("copies"))
+    names = distinct.columns[:-1]
+    results = materialize(derive(spread(distinct, *names)).select(key(names), "copies", *outputs))
+    return join_lookup(rows.select("*", key(inputs)), results, ["_value"], frequency="copies").drop("_value", "copies")
 
 
 def recorded_attempts(replies: DataFrame, keys: list[str], attempts: int = Retries().attempts) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions import dirichlet
 from ticketloom.functions.arrays import let, total
-from ticketloom.functions.vectors import arg_max, from_matrix, list_lengths, regroup, to_matrix
+from ticketloom.functions.vectors import add_rows, arg_max, from_matrix, list_lengths, regroup, to_matrix
 from ticketloom.operators.corpus import dictionary
 from ticketloom.operators.lookups import join_lookup, lookup_each
 from ticketloom.operators.partial_sums import PartialSums
@@ -24,6 +24,8 @@ from ticketloom.operators.sizing import collect_bounded
 from ticketloom.operators.topic_model import MAX_MODEL_NUMBERS
 from ticketloom.sources.storage import materialize, run_together, save_table
 
+_DOCUMENTS_PER_CHUNK = 1024
+
 
 def _per_topic(topics: int, value) -> Column:
     return F.array(*(value(topic) for topic in range(topics)))
@@ -91,9 +93,9 @@ class LdaModel:
 
         @F.arrow_udf("posterior array<double>, logs array<double>, shares array<array<double>>")
         def infer_topics(counts: pa.Array, totals: pa.Array, priors: pa.Array) -> pa.Array:
-            lengths = list_lengths(counts)
-            term_counts = np.maximum(to_matrix(counts.flatten(), topics), 1 / topics)
-            affinities = dirichlet.term_affinities(term_counts, to_matrix(totals, topics).repeat(lengths, axis=0))
+            lengths, term_counts = list_lengths(counts), to_matrix(counts.flatten(), topics)
+            term_totals = to_matrix(totals, topics).repeat(lengths, axis=0)
+            affinities = dirichlet.term_affinities(np.where(term_counts > 0, term_counts, term_totals), term_totals)
             posteriors, shares = dirichlet.infer(lengths, affinities, to_matrix(priors, topics))
             logs = dirichlet.expected_logs(posteriors)
             columns = [from_matrix(posteriors), from_matrix(logs), regroup(from_matrix(shares), lengths)]
@@ -120,7 +122,7 @@ def fit_lda(
     goes to the tasks in each pass; a larger one stays a table and is joined to the documents.
     """
     uniform = F.array_repeat(F.lit(1 / topics), topics)
-    categories = sizes.where(F.col("vocabulary") > 0).select("category", "documents", "vocabulary", uniform.alias("prior"))
+    categories = sizes.where("vocabulary > 0").select("category", "documents", "vocabulary", uniform.alias("prior"))
     documents = documents.where(F.size("terms") > 0).select("ticket_id", "category", "terms")
     documents = join_lookup(documents, categories.select("category"), ["category"], "inner")
 
@@ -143,7 +145,7 @@ def _fit_in_tasks(documents: DataFrame, terms: pa.Table, categories: pa.Table, t
 
     def totals_of(counts: np.ndarray) -> np.ndarray:
         totals = np.zeros((len(categories), topics))
-        np.add.at(totals, owners, counts)
+        add_rows(totals, owners, counts)
         return totals
 
     counts, priors = (to_matrix(column.combine_chunks(), topics) for column in (terms["counts"], categories["prior"]))
@@ -167,11 +169,12 @@ def _expect(corpus: PartialSums, affinities: np.ndarray, priors: np.ndarray, own
         lengths, places = list_lengths(batch["places"]), batch["places"].flatten().to_numpy()
         categories = owners[places[np.cumsum(lengths) - 1]]
         posteriors, shares = dirichlet.infer(lengths, affinities[places], priors[categories])
-        np.add.at(expected, places, shares)
-        np.add.at(logs, categories, dirichlet.expected_logs(posteriors))
+        add_rows(expected, places, shares)
+        add_rows(logs, categories, dirichlet.expected_logs(posteriors))
         documents += np.bincount(categories, minlength=len(priors))[:, None]
 
-    expected, logs, documents = np.split(corpus.run((sections[1] + len(priors), priors.shape[1]), add), sections)
+    shape = sections[1] + len(priors), priors.shape[1]
+    expected, logs, documents = np.split(corpus.run(shape, add, _DOCUMENTS_PER_CHUNK), sections)
     return expected, logs / documents
 
 

@@ -12,7 +12,7 @@ from ticketloom.functions.vectors import list_lengths, regroup
 from ticketloom.operators.sizing import collect_bounded, is_small, measured
 from ticketloom.sources.storage import materialize
 
-ROWS_PER_SALT = 500_000
+ROWS_PER_SALT = 100_000
 MAX_HOT_KEYS = 50_000
 MAX_INLINED_WORDS = 2_000
 
@@ -25,34 +25,44 @@ def unnest(rows: DataFrame, items: Column | str, name: str, *keep: Column | str)
     return rows.select(*keep, F.explode_outer(items).alias(name)).where(F.col(name).isNotNull())
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left", frequency: str | None = None
+) -> DataFrame:
     """Join `rows` to a table that has one row per key.
 
-    A lookup within Spark's broadcast threshold is broadcast, so `rows` are not shuffled at all.
-    A larger one is joined with the frequent keys salted.
+    A lookup within Spark's broadcast threshold is broadcast, so `rows` are not shuffled at all. A larger
+    one is joined with the frequent keys salted. If the lookup has a column that counts each key's rows,
+    naming it as `frequency` saves the pass that finds those keys.
     """
     lookup = measured(lookup)
     if is_small(lookup) or rows.isStreaming:
         return rows.join(lookup, keys, how)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how, frequency)
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left", rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str = "left",
+    frequency: str | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """A shuffled inner or left join in which each frequent key is split over as many tasks as it needs.
 
     Only the lookup rows of those keys are copied. Their list is bounded, hence broadcast; a key that
     misses the list is joined unsplit, and holds less than 1 / `MAX_HOT_KEYS` of the rows.
     """
-    salts = F.ceil(F.count("*") / rows_per_salt).alias("_salts")
-    frequent = rows.groupBy(keys).agg(salts).where(F.col("_salts") > 1)
+    counts = lookup.select(*keys, F.col(frequency).alias("count")) if frequency else rows.groupBy(keys).count()
+    frequent = counts.select(*keys, F.ceil(F.col("count") / rows_per_salt).alias("_salts")).where("_salts > 1")
     hot = F.broadcast(materialize(frequent.orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)))
-    salt_count = F.coalesce("_salts", F.lit(1))
+    salts = F.coalesce("_salts", F.lit(1))
     # The salt comes from the row's content, so a task that runs again sends each row to the same place.
-    split = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salt_count))
-    every_salt = F.explode(F.sequence(F.lit(0), salt_count - 1))
-    copied = lookup.join(hot, keys, "left").withColumn("_salt", every_salt)
+    # A row with a null key matches nothing and may go anywhere.
+    content = F.xxhash64(*rows.columns)
+    salt = F.when(F.greatest(F.lit(False), *map(F.isnull, keys)), content).otherwise(F.pmod(content, salts))
+    split = rows.join(hot, keys, "left").withColumn("_salt", salt)
+    copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return split.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 

@@ -1,6 +1,6 @@
 """How well predictions agree with the truth. A prediction outside the labels is wrong and of no class."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,49 +10,41 @@ from ticketloom.functions.vectors import ratio
 MEASURES = ("precision", "recall", "f1")
 
 
-def _rows_of(totals: DataFrame, rows: list[dict[str, Column]]) -> DataFrame:
-    """Several rows, each computed from the single row of `totals`."""
-    structs = [F.struct(*(value.alias(name) for name, value in row.items())) for row in rows]
-    return totals.select(F.inline(F.array(*structs)))
-
-
-def _cell_counts(rows: DataFrame, truth: str, predicted: str, labels: Sequence[str]):
-    """One row with the count of every cell, and its columns by truth, then by prediction with invalid last."""
-    guesses = [F.col(predicted) == label for label in labels]
-    guesses.append(~F.coalesce(F.col(predicted).isin(*labels), F.lit(False)))
-    names = [[f"cell_{i}_{j}" for j in range(len(guesses))] for i in range(len(labels))]
-    counts = [
-        F.count_if((F.col(truth) == label) & guess).alias(name)
-        for label, row in zip(labels, names)
-        for guess, name in zip(guesses, row)
-    ]
-    return rows.agg(*counts), [[F.col(name) for name in row] for row in names]
+def _tally(rows: DataFrame, labels: Sequence[str], conditions: Callable[[str], list[Column]]) -> DataFrame:
+    """For every label, occurring or not: the label and the rows that meet each of its conditions. One scan."""
+    tallies = [F.struct(F.lit(label), *map(F.count_if, conditions(label))) for label in labels]
+    return rows.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
 
 
 def confusion(rows: DataFrame, truth: str, predicted: str, labels: Sequence[str]) -> DataFrame:
     """For each label as `truth`, its rows by prediction: one column per label, in lower case, and `invalid`."""
-    totals, cells = _cell_counts(rows, truth, predicted, labels)
-    headers = [*(label.lower() for label in labels), "invalid"]
-    return _rows_of(totals, [{"truth": F.lit(label), **dict(zip(headers, row))} for label, row in zip(labels, cells)])
+    is_true, guess = {label: F.col(truth) == label for label in labels}, F.col(predicted)
+    guesses = [*(guess == label for label in labels), guess.isNull() | ~guess.isin(*labels)]
+    counts = _tally(rows, labels, lambda label: [is_true[label] & guessed for guessed in guesses])
+    return counts.toDF("truth", *(label.lower() for label in labels), "invalid")
 
 
 def report(rows: DataFrame, truth: str, predicted: str, labels: Sequence[str]) -> DataFrame:
     """Precision, recall, F1 and support per label, then 'macro avg', 'weighted avg' and 'accuracy'."""
-    totals, cells = _cell_counts(rows, truth, predicted, labels)
-    classes = []
-    for place, label in enumerate(labels):
-        correct, support, chosen = cells[place][place], sum(cells[place]), sum(row[place] for row in cells)
-        measures = ratio(correct, chosen), ratio(correct, support), ratio(2 * correct, chosen + support)
-        classes.append({"label": F.lit(label), **dict(zip(MEASURES, measures)), "support": support})
-
-    everything = sum(row["support"] for row in classes)
-    accuracy = ratio(sum(row[place] for place, row in enumerate(cells)), everything)
+
+    def conditions(label: str) -> list[Column]:
+        is_true, is_chosen = F.col(truth) == label, F.col(predicted) == label
+        return [is_true, is_chosen, is_true & is_chosen]
+
+    measures = {
+        "precision": ratio("correct", "chosen"),
+        "recall": ratio("correct", "support"),
+        "f1": ratio(F.expr("2 * correct"), F.expr("chosen + support")),
+    }
+    classes = _tally(rows, labels, conditions).toDF("label", "support", "chosen", "correct").withColumns(measures)
+
+    everything = F.sum("support")
     overall = {
-        "macro avg": {name: sum(row[name] for row in classes) / len(classes) for name in MEASURES},
-        "weighted avg": {
-            name: ratio(sum(row[name] * row["support"] for row in classes), everything) for name in MEASURES
-        },
-        "accuracy": dict.fromkeys(MEASURES, accuracy),
+        "macro avg": [F.avg(name) for name in MEASURES],
+        "weighted avg": [ratio(F.expr(f"sum({name} * support)"), everything) for name in MEASURES],
+        "accuracy": [ratio(F.sum("correct"), everything)] * len(MEASURES),
     }
-    averages = [{"label": F.lit(label), **measures, "support": everything} for label, measures in overall.items()]
-    return _rows_of(totals, classes + averages)
+    row_type = "struct<label: string, precision: double, recall: double, f1: double, support: bigint>"
+    averages = [F.struct(F.lit(name), *values, everything).cast(row_type) for name, values in overall.items()]
+    lines = F.concat(F.collect_list(F.struct("label", *MEASURES, "support")), F.array(*averages))
+    return classes.agg(lines.alias("lines")).select(F.inline("lines"))

@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ticketloom.functions.vectors import ROWS_PER_CHUNK, chunks
+
 MAX_FETCHED_BYTES = 64 * 2**20
 
 _SLICE_LENGTH = 4096
@@ -34,8 +36,10 @@ class PartialSums:
         self._tasks = rows.rdd.getNumPartitions()
         self._max_fetched_bytes = max_fetched_bytes
 
-    def run(self, shape: tuple[int, ...], add: Callable[[np.ndarray, pa.RecordBatch], None]) -> np.ndarray:
-        """The sum over all batches of what `add(sums, batch)` adds to an array of zeros.
+    def run(
+        self, shape: tuple[int, ...], add: Callable[[np.ndarray, pa.RecordBatch], None], rows: int = ROWS_PER_CHUNK
+    ) -> np.ndarray:
+        """The sum of what `add(sums, batch)` adds to an array of zeros, over batches of up to `rows` rows.
 
         When the tasks' arrays are too many to fetch, they are first added slice by slice across the cluster.
         """
@@ -43,7 +47,8 @@ class PartialSums:
         def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(shape)
             for batch in batches:
-                add(sums, batch)
+                for chunk in chunks(len(batch), rows):
+                    add(sums, batch[chunk])
             flat = sums.ravel()
             slices = {at: flat[at : at + _SLICE_LENGTH] for at in range(0, flat.size, _SLICE_LENGTH)}
             yield _as_batch({start: numbers for start, numbers in slices.items() if numbers.any()})

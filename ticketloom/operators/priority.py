@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.functions.arrays import let, or_empty
+from ticketloom.functions.arrays import constant, let, or_empty
 from ticketloom.functions.prompts import RATING_INSTRUCTION, rating_prompt
 from ticketloom.functions.text import strip, words
 from ticketloom.models.interfaces import LanguageModel, Settings
@@ -78,8 +78,8 @@ def _match_in_row(rows: DataFrame, rules: list[dict], text: str) -> DataFrame:
         return points
 
     def as_map(points: Mapping, key_type: str) -> Column:
-        keys, values = F.lit(list(points)), F.lit(list(points.values()))
-        return F.map_from_arrays(keys.cast(f"array<{key_type}>"), values.cast("array<bigint>"))
+        keys = constant(list(points), f"array<{key_type}>")
+        return F.map_from_arrays(keys, constant(list(points.values()), "array<bigint>"))
 
     keywords = points_by("keyword")
     keyword_points, topic_points = as_map(keywords, "string"), as_map(points_by("topic"), "bigint")
@@ -93,7 +93,8 @@ def _match_by_join(rows: DataFrame, rules: DataFrame, text: str, row_id: str) ->
     keywords = rules.groupBy("keyword").agg(hit).withColumnRenamed("keyword", "key")
     topics = rules.groupBy("topic").agg(F.sum("points").alias("topic_score"))
     with_topics = join_lookup(rows.drop("topic_score"), topics, ["topic"])
-    return lookup_each(with_topics, words(text), keywords, "keyword_hits", row_id)
+    looked_up = lookup_each(with_topics, words(text), keywords, "keyword_hits", row_id)
+    return looked_up.withColumn("keyword_hits", F.array_compact("keyword_hits"))
 
 
 def distribution(scored: DataFrame) -> DataFrame:

@@ -48,8 +48,9 @@ def shared_descriptions(tickets: DataFrame, min_tickets: int = 2) -> DataFrame:
 
 
 def count_description(tickets: DataFrame, description: str) -> DataFrame:
-    """The number of tickets that have exactly this description, such as a known automatic notice."""
-    return tickets.where(F.col("description") == description).agg(F.count("*").alias("tickets"))
+    """The number and share of the tickets that have exactly this description."""
+    matches = F.count_if(F.col("description") == description)
+    return tickets.agg(matches.alias("tickets"), F.try_divide(matches, F.count("*")).alias("share"))
 
 
 def estimate_distinct_descriptions(tickets: DataFrame, register_bits: int = 14) -> DataFrame:

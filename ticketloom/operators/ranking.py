@@ -1,16 +1,13 @@
-"""Firsts, top-k lists, row numbers and running values that never send a whole group to one task."""
+"""Firsts, top-k lists and row numbers that never send a whole group to one task."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.operators.sizing import is_small, measured
 from ticketloom.sources.storage import materialize
 
-# An aggregate over a window that skips nulls and gives the same result on its own partial results.
-Fold = Callable[[str, WindowSpec], Column]
-
 
 def first_per_key(rows: DataFrame, keys: list[str], order: Column | str) -> DataFrame:
     """The row with the lowest `order` for each key. Copies are merged before the shuffle."""
@@ -69,52 +66,3 @@ def number_within(rows: DataFrame, keys: list[str], order: list[str], output: st
     position = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order))
     numbered = ranged.join(starts, [*keys, "_range"]).withColumn(output, F.col("_start") + position - 1)
     return numbered.select(*rows.columns, output)
-
-
-def running(
-    rows: DataFrame,
-    key: str,
-    order: str,
-    folds: Mapping[str, Fold],
-    block_span: int = 4096,
-    include_current: bool = True,
-) -> DataFrame:
-    """Replace each column in `folds` by its fold over the rows so far of the same `key`.
-
-    `order` is an integer, unique within a key. Unless the table is small, each key's rows are cut into
-    blocks that span `block_span` of it. Blocks are folded in parallel, and each starts from one
-    added row that sums up the blocks before it.
-    """
-
-    def fold_over(table: DataFrame, partition: list[str], by: str, last_row: int) -> DataFrame:
-        window = Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, last_row)
-        return table.withColumns({name: fold(name, window) for name, fold in folds.items()})
-
-    last_row = 0 if include_current else -1
-    rows = measured(rows)
-    if is_small(rows):
-        return fold_over(rows, [key], order, last_row)
-
-    block = [key, "_block"]
-    blocked = rows.withColumn("_block", F.floor(F.col(order) / block_span))
-    whole_blocks = fold_over(blocked.select(*block, order, *folds), block, order, Window.unboundedFollowing)
-    totals = top_per_group(whole_blocks, block, [order], 1).drop(order, "rank")
-    # The added rows have no `order`, so they sort first in their block and are easy to drop again.
-    lead_ins = fold_over(totals, [key], "_block", -1).dropna(how="all", subset=list(folds))
-    folded = fold_over(blocked.unionByName(lead_ins, allowMissingColumns=True), block, order, last_row)
-    return folded.where(F.col(order).isNotNull()).drop("_block")
-
-
-def earliest(name: str, window: WindowSpec) -> Column:
-    """The fold that keeps the first non-null value."""
-    return F.first(name, ignorenulls=True).over(window)
-
-
-def latest(name: str, window: WindowSpec) -> Column:
-    """The fold that keeps the last non-null value."""
-    return F.last(name, ignorenulls=True).over(window)
-
-
-def highest(name: str, window: WindowSpec) -> Column:
-    """The fold that keeps the largest value."""
-    return F.max(name).over(window)

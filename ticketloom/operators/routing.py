@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.arrays import or_empty
 from ticketloom.functions.text import has_text, or_default
+from ticketloom.operators.candidates import with_ranked_candidates
 from ticketloom.operators.clustering import extend, fit_dense_groups
-from ticketloom.operators.subtopics import with_ranked_candidates, with_schemas
+from ticketloom.operators.subtopics import with_schemas
 from ticketloom.operators.topic_model import TopicModel
 from ticketloom.sources.storage import materialize
 
@@ -30,25 +31,22 @@ def delivered_once(requests: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Router:
-    """A topic model with its subtopics and their schemas, and the two limits below which it escalates."""
+    """A topic model, embedded subtopics, their field schemas, and the two limits below which it escalates."""
 
     model: TopicModel
     subtopics: DataFrame
+    schemas: DataFrame
     min_confidence: float = 0.1
     min_similarity: float = 0.3
 
-    @classmethod
-    def build(cls, model: TopicModel, subtopics: DataFrame, schemas: DataFrame, **limits: float) -> "Router":
-        """Join embedded subtopics to their field schemas once, ahead of any routing."""
-        return cls(model, materialize(with_schemas(subtopics, schemas)), **limits)
-
     def route(self, requests: DataFrame) -> DataFrame:
         """Add `topic`, `confidence`, `outcome`, `subtopic` and `user_fields` to rows with an `embedding`.
 
         The outcome is 'unknown_topic', 'unknown_subtopic' or 'routed'. A routed request gets the closest
         subtopic that has a schema, or 'N/A' without one. Each row is routed by itself, also in a stream.
         """
-        ranked = with_ranked_candidates(self.model.assign(requests), self.subtopics.drop("system_fields"))
+        candidates = with_schemas(self.subtopics, self.schemas).drop("system_fields")
+        ranked = with_ranked_candidates(self.model.assign(requests), candidates)
         outcome = (
             F.when(F.col("confidence") < self.min_confidence, "unknown_topic")
             .when(F.get("ranked", 0)["similarity"] < self.min_similarity, "unknown_subtopic")

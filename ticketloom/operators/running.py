@@ -1,0 +1,81 @@
+"""Running values along each conversation, computed without sending a long one to a single task."""
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ticketloom.operators.sizing import is_small, measured
+
+# Turns an aggregate into a window function, or leaves it as it is for a `groupBy`.
+Over = Callable[[Column], Column]
+
+# Sums up values in their order. It skips nulls, and gives the same result when fed its own partial results.
+Fold = Callable[[Column, Column, Over], Column]
+
+
+def earliest(value: Column, order: Column, over: Over) -> Column:
+    """The first value."""
+    return over(F.min_by(value, F.when(value.isNotNull(), order)))
+
+
+def latest(value: Column, order: Column, over: Over) -> Column:
+    """The last value."""
+    return over(F.max_by(value, F.when(value.isNotNull(), order)))
+
+
+def highest(value: Column, order: Column, over: Over) -> Column:
+    """The largest value."""
+    return over(F.max(value))
+
+
+def summed(value: Column, order: Column, over: Over) -> Column:
+    """The sum of the values."""
+    return over(F.sum(value))
+
+
+def as_lines(value: Column, order: Column, over: Over) -> Column:
+    """The values, none of them empty, joined by line feeds."""
+    entry = F.when(value != "", F.struct(order.alias("order"), value.alias("line")))
+    return F.array_join(F.sort_array(over(F.collect_list(entry)))["line"], "\n")
+
+
+def _fold_along(
+    rows: DataFrame, partition: list[str], order: str, folds: Mapping[str, Fold], inclusive: bool
+) -> DataFrame:
+    window = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, inclusive - 1)
+
+    def over(aggregate: Column) -> Column:
+        return aggregate.over(window)
+
+    return rows.withColumns({name: fold(F.col(name), F.col(order), over) for name, fold in folds.items()})
+
+
+def running_in_blocks(
+    rows: DataFrame, key: str, order: str, folds: Mapping[str, Fold], block_span: int, inclusive: bool = True
+) -> DataFrame:
+    """Replace each column in `folds` by its fold over the same `key`'s rows so far, with the row if `inclusive`.
+
+    `order` is an integer, unique within a key. Each key's rows are cut into blocks that span `block_span`
+    of it. Blocks are folded in parallel, each behind one added row that sums up the blocks before it.
+    """
+    blocked = rows.withColumn("_block", F.call_function("div", order, F.lit(block_span)))
+    totals = blocked.groupBy(key, "_block").agg(
+        (F.min(order).cast("bigint") - 1).alias("_place"),
+        *(fold(F.col(name), F.col(order), lambda aggregate: aggregate).alias(name) for name, fold in folds.items()),
+    )
+    has_predecessor = F.row_number().over(Window.partitionBy(key).orderBy("_block")) > 1
+    lead_ins = _fold_along(totals.withColumn("_leads_in", has_predecessor), [key], "_block", folds, inclusive=False)
+    both = blocked.withColumn("_place", F.col(order)).unionByName(lead_ins.where("_leads_in"), allowMissingColumns=True)
+    folded = _fold_along(both, [key, "_block"], "_place", folds, inclusive)
+    return folded.where("_leads_in IS NULL").select(rows.columns)
+
+
+def running(
+    rows: DataFrame, key: str, order: str, folds: Mapping[str, Fold], block_span: int = 4096, inclusive: bool = True
+) -> DataFrame:
+    """The same as `running_in_blocks`, but by one plain window if the whole table is small."""
+    rows = measured(rows)
+    if is_small(rows):
+        return _fold_along(rows, [key], order, folds, inclusive)
+    return running_in_blocks(rows, key, order, folds, block_span, inclusive)

@@ -1,7 +1,8 @@
 """Size checks that choose between a shortcut for small tables and the way that holds at any size."""
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ticketloom.sources.storage import materialize
 
@@ -31,8 +32,11 @@ def collect_bounded(table: DataFrame, max_rows: int = MAX_COLLECTED_ROWS) -> pa.
     return rows if rows.num_rows <= max_rows else None
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+def across_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """One partition per core. Partitioning by a hash keeps Spark from merging this with a shuffle on `keys`."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*keys))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a table that is too small to split by itself. Large ones stay put."""
-    if estimated_bytes(rows) > SPREAD_BELOW_BYTES:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows if estimated_bytes(rows) > SPREAD_BELOW_BYTES else across_cores(rows, *keys)

@@ -1,9 +1,11 @@
 """Subtopics and their required fields: naming them, matching tickets to them, and deriving their schemas."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.functions.arrays import let, or_empty
+from ticketloom.functions.arrays import or_empty
 from ticketloom.functions.prompts import field_prompt, fill, subtopic_prompt
 from ticketloom.functions.replies import (
     field_reply,
@@ -13,12 +15,12 @@ from ticketloom.functions.replies import (
     subtopic_reply,
 )
 from ticketloom.functions.text import fold, has_text, or_default, strip, truncate_words
-from ticketloom.functions.vectors import cosine, norm
 from ticketloom.models.interfaces import Encoder, LanguageModel, Settings
+from ticketloom.operators.candidates import with_ranked_candidates
 from ticketloom.operators.generation import Retries, generate
 from ticketloom.operators.inference import embed
-from ticketloom.operators.lookups import join_lookup
 from ticketloom.operators.ranking import first_per_key, in_rank_order, last_per_key, top_per_group
+from ticketloom.operators.sizing import across_cores
 from ticketloom.sources.storage import materialize
 
 NO_MATCH = "None"
@@ -62,28 +64,6 @@ def with_schemas(subtopics: DataFrame, schemas: DataFrame) -> DataFrame:
     return split_fields(joined.withColumns(found)).drop("_phrase", "entry_no")
 
 
-def with_ranked_candidates(rows: DataFrame, subtopics: DataFrame) -> DataFrame:
-    """Add `ranked`: the subtopics of the row's `topic`, by descending `similarity` to its `embedding`.
-
-    Ties keep the catalog's order, and a topic without subtopics gives null. Each topic's short list is
-    looked up as one value and ranked inside the row, so rows are neither multiplied nor regrouped.
-    """
-    details = [name for name in subtopics.columns if name not in ("topic", "position", "embedding")]
-    candidate = F.struct("position", *details, "embedding", norm("embedding").alias("length"))
-    lists = subtopics.groupBy("topic").agg(F.collect_list(candidate).alias("ranked"))
-
-    def scored(entry: Column, own_length: Column) -> Column:
-        similarity = cosine("embedding", entry["embedding"], own_length * entry["length"])
-        return F.struct(similarity.alias("similarity"), *(entry[n].alias(n) for n in ("position", *details)))
-
-    def better_first(a: Column, b: Column) -> Column:
-        by_similarity = F.signum(b["similarity"] - a["similarity"]).cast("int")
-        return F.when(by_similarity != 0, by_similarity).otherwise(a["position"] - b["position"])
-
-    scores = let(norm("embedding"), lambda length: F.transform("ranked", lambda entry: scored(entry, length)))
-    return join_lookup(rows, lists, ["topic"]).withColumn("ranked", F.array_sort(scores, better_first))
-
-
 def match(tickets: DataFrame, subtopics: DataFrame) -> DataFrame:
     """Add each ticket's closest `matched_subtopic` and its `similarity`; 'None' without summary or candidates."""
     best = F.when(has_text("summary"), F.get("ranked", 0))
@@ -114,28 +94,30 @@ def group_sizes(matched: DataFrame) -> DataFrame:
     return matched.groupBy("topic", group_name().alias("subtopic")).agg(F.count("*").alias("tickets"))
 
 
-def _across_cores(prompts: DataFrame, *keys: str) -> DataFrame:
-    """Prompts are few but slow to answer, so they are spread however small their table is."""
-    return prompts.repartition(prompts.sparkSession.sparkContext.defaultParallelism, *keys)
+def _names_subtopics(answer: str, context: Mapping) -> bool:
+    return read_subtopic_reply(answer)[0] == "ok"
+
+
+def _names_fields(answer: str, context: Mapping) -> bool:
+    return read_field_reply(answer)[0] == "ok"
 
 
 def name_subtopics(samples: DataFrame, model: LanguageModel, retries: Retries = Retries()) -> DataFrame:
-    """For each topic's samples: the `digest` shown to the model, its `subtopics` (none if it failed), and `attempts`."""
+    """Per topic's samples: the `digest` shown to the model, its `subtopics` (none if it failed) and `attempts`."""
     bullets = F.transform("docs", lambda text: F.concat(F.lit("\n- "), strip(text)))
-    topics = _across_cores(samples, "topic").withColumn("digest", F.array_join(bullets, "")).drop("docs")
+    topics = across_cores(samples, "topic").withColumn("digest", F.array_join(bullets, "")).drop("docs")
     prompt = subtopic_prompt(F.col("topic"), "keywords", "digest")
-    answers = generate(topics, prompt, model, SUBTOPIC_SETTINGS, retries, lambda a, _: read_subtopic_reply(a)[0] == "ok")
+    answers = generate(topics, prompt, model, SUBTOPIC_SETTINGS, retries, _names_subtopics)
     phrases = or_empty(subtopic_reply("answer")["subtopics"]).alias("subtopics")
-    return materialize(answers.select("topic", "digest", phrases, "attempts"))
+    return materialize(answers).select("topic", "digest", phrases, "attempts")
 
 
 def derive_fields(groups: DataFrame, model: LanguageModel, retries: Retries = Retries()) -> DataFrame:
-    """Add the `required_fields` that the model finds in each group's `examples` (none if it failed), and `attempts`."""
+    """Add the `required_fields` that the model finds in a group's `examples` (none if it failed), and `attempts`."""
     prompt = field_prompt("subtopic", "examples")
-    groups = _across_cores(groups, "topic", "subtopic")
-    answers = generate(groups, prompt, model, FIELD_SETTINGS, retries, lambda a, _: read_field_reply(a)[0] == "ok")
+    answers = generate(across_cores(groups, "topic", "subtopic"), prompt, model, FIELD_SETTINGS, retries, _names_fields)
     fields = or_empty(field_reply("answer")["required_fields"]).alias("required_fields")
-    return materialize(answers.select(*groups.columns, fields, "attempts"))
+    return materialize(answers).select(*groups.columns, fields, "attempts")
 
 
 def as_subtopic_catalog(named: DataFrame) -> DataFrame:

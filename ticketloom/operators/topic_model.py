@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.functions.vectors import from_matrix, list_lengths, to_matrix, unit_rows
+from ticketloom.functions.vectors import chunks, from_matrix, list_lengths, to_matrix, unit_rows
 from ticketloom.operators.partial_sums import PartialSums
 from ticketloom.operators.sizing import collect_bounded
 from ticketloom.sources.storage import materialize
@@ -70,7 +70,8 @@ class TopicModel:
 
         @F.arrow_udf("topic bigint, confidence double")
         def nearest_topic(embeddings: pa.Array) -> pa.Array:
-            places, cosines = self.nearest(self.vectors(embeddings))
+            matches = [self.nearest(self.vectors(embeddings[chunk])) for chunk in chunks(len(embeddings))]
+            places, cosines = map(np.concatenate, zip(*matches))
             return pa.StructArray.from_arrays([ids[places], cosines], ["topic", "confidence"])
 
         # Without this mark, Spark copies the call into every filter on its result.

@@ -9,13 +9,28 @@ from ticketloom.functions.replies import chat_reply
 from ticketloom.models import baselines
 from ticketloom.models.interfaces import LanguageModel
 from ticketloom.operators import conversations, routing, triage
+from ticketloom.operators.candidates import with_ranked_candidates
 from ticketloom.operators.routing import Router, delivered_once, with_message
-from ticketloom.operators.subtopics import with_ranked_candidates
 from ticketloom.operators.topic_model import OUTLIER, TopicModel, learn_centres
 from ticketloom.plans.desk import FIELD_PATTERNS
 from ticketloom.plans.subtopics import read_subtopics
 from ticketloom.sources.storage import exists, materialize, output_folder, run_together
-from ticketloom.sources.tables import read_spread, read_table
+from ticketloom.sources.tables import read_table
+
+__all__ = [
+    "assign_topics",
+    "approx_confidence_quantiles",
+    "rank_subtopics",
+    "route_messages",
+    "parse_chat_replies",
+    "session_keys",
+    "running_transcript",
+    "draft_replies",
+    "extract_fields",
+    "triage_conversations",
+    "triage_outcomes",
+    "refit_on_outliers",
+]
 
 
 def read_topic_model(spark: SparkSession, data_dir: str) -> TopicModel:
@@ -28,7 +43,7 @@ def read_topic_model(spark: SparkSession, data_dir: str) -> TopicModel:
 def read_router(spark: SparkSession, data_dir: str) -> Router:
     """The topic model and both catalogs, ready to route."""
     schemas = read_table(spark, data_dir, "field_schemas")
-    return Router.build(read_topic_model(spark, data_dir), read_subtopics(spark, data_dir), schemas)
+    return Router(read_topic_model(spark, data_dir), read_subtopics(spark, data_dir), schemas)
 
 
 def logged_reply() -> Column:
@@ -37,12 +52,12 @@ def logged_reply() -> Column:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_message(read_spread(spark, data_dir, "chat_requests"))
+    return with_message(read_table(spark, data_dir, "chat_requests"))
 
 
 def assign_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every chat message its nearest topic and a confidence."""
-    assigned = read_topic_model(spark, data_dir).assign(with_message(read_table(spark, data_dir, "chat_requests")))
+    assigned = read_topic_model(spark, data_dir).assign(_messages(spark, data_dir))
     return delivered_once(assigned.select("request_id", "topic", "confidence"))
 
 
@@ -93,11 +108,13 @@ def extract_fields(spark: SparkSession, data_dir: str, patterns: Mapping[str, st
     return conversations.collect_fields(read_router(spark, data_dir).route(_messages(spark, data_dir)), patterns)
 
 
-def triage_conversations(spark: SparkSession, data_dir: str, model: LanguageModel = baselines.replay_recorded) -> DataFrame:
+def triage_conversations(
+    spark: SparkSession, data_dir: str, model: LanguageModel = baselines.replay_recorded
+) -> DataFrame:
     """Replay chats through the session rules: route once, reuse the route, reply, rate, and escalate the unknown."""
-    requests = conversations.first_sendings(_messages(spark, data_dir))
-    turns = triage.prepare_turns(requests, read_router(spark, data_dir), [logged_reply()])
-    rated = triage.with_priority(triage.replay(turns, model), read_table(spark, data_dir, "priority_rules"))
+    turns = triage.prepare_turns(_messages(spark, data_dir), read_router(spark, data_dir), [logged_reply()])
+    replayed = triage.replay(conversations.first_sendings(turns), model)
+    rated = triage.with_priority(replayed, read_table(spark, data_dir, "priority_rules"))
     return rated.select("conv_id", "turn", "outcome", "topic", "subtopic", "reused", "response", "priority")
 
 
@@ -114,8 +131,8 @@ def refit_on_outliers(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     folder = output_folder(spark, output_dir)
     model = read_topic_model(spark, data_dir)
-    highest_label = read_table(spark, data_dir, "topic_tickets").agg(F.max("topic")).first()[0]
-    first_topic = int(model.topics.max(initial=max(highest_label if highest_label is not None else OUTLIER, OUTLIER))) + 1
+    labels = read_table(spark, data_dir, "topic_tickets").agg(F.greatest(F.max("topic"), F.lit(OUTLIER)))
+    first_topic = int(model.topics.max(initial=labels.first()[0])) + 1
     pool = delivered_once(routing.unmatched_openers(read_table(spark, data_dir, "chat_requests"), model))
     grouped, extended = routing.learn_from_pool(pool, model, first_topic)
     grouped = materialize(grouped)

@@ -34,7 +34,8 @@ WITH choices AS (
         arg_min(user_fields, rank) FILTER (has_schema) AS fields
     FROM ({_CANDIDATES}) GROUP BY request_id)
 SELECT request_id, topic, confidence,
-    CASE WHEN confidence < 0.1 THEN 'unknown_topic' WHEN best < 0.3 THEN 'unknown_subtopic' ELSE 'routed' END AS outcome,
+    CASE WHEN confidence < 0.1 THEN 'unknown_topic' WHEN best < 0.3 THEN 'unknown_subtopic' ELSE 'routed' END
+        AS outcome,
     CASE WHEN outcome = 'routed' THEN coalesce(phrase, 'N/A') END AS subtopic,
     CASE WHEN outcome = 'routed' THEN coalesce(fields, []) END AS user_fields
 FROM ({ASSIGNED_TOPICS}) LEFT JOIN choices USING (request_id)
@@ -60,7 +61,8 @@ FROM (
 """
 
 RUNNING_TRANSCRIPTS = """
-SELECT conv_id, turn, count(*) OVER so_far::INT AS turns, string_agg(role || ': ' || text, chr(10)) OVER so_far AS transcript
+SELECT conv_id, turn, count(*) OVER so_far::INT AS turns,
+    string_agg(role || ': ' || text, chr(10)) OVER so_far AS transcript
 FROM (
     SELECT DISTINCT ON (conv_id, turn) * FROM conversations
     WHERE turn IS NOT NULL AND role IS NOT NULL AND text IS NOT NULL ORDER BY role, text)
@@ -73,7 +75,8 @@ SELECT request_id, user_fields,
     array_to_string([line.speaker || ': ' || line.message FOR line IN lines] || ['User: ' || message], chr(10))
         AS transcript,
     user_turns > len(user_fields) AS solved,
-    if(solved, 'Thank you, that is all we need.', 'Could you tell me the ' || user_fields[user_turns] || '?') AS response
+    if(solved, 'Thank you, that is all we need.', 'Could you tell me the ' || user_fields[user_turns] || '?')
+        AS response
 FROM (
     SELECT *, coalesce([line FOR line IN history IF line.speaker NOTNULL AND line.message NOTNULL], []) AS lines,
         1 + len([1 FOR line IN lines IF lower(line.speaker) = 'user']) AS user_turns
@@ -112,7 +115,7 @@ def triaged(requests: str) -> str:
     return f"""
     WITH turns AS (
         SELECT request_id, conv_id, turn, message, reply.outcome AS said, response,
-            CASE WHEN routed.outcome = 'routed' THEN {{'topic': topic, 'subtopic': subtopic, 'turn': turn}} END AS offered,
+            CASE WHEN routed.outcome = 'routed' THEN struct_pack(topic, subtopic, turn) END AS offered,
             count(*) FILTER (said = 'solved') OVER (
                 PARTITION BY conv_id ORDER BY turn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stretch
         FROM ({requests}) JOIN ({ROUTED_MESSAGES}) routed USING (request_id)

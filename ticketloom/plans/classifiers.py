@@ -3,6 +3,7 @@
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,17 +12,31 @@ from ticketloom.functions.vectors import arg_max
 from ticketloom.models import baselines
 from ticketloom.models.interfaces import Classifier, Tokenizer
 from ticketloom.operators import classifiers, features, finetuning, metrics, splits
+from ticketloom.operators.classifiers import Learner
 from ticketloom.operators.inference import classify
-from ticketloom.operators.priority import PRIORITIES
+from ticketloom.operators.priority import PRIORITIES, score
 from ticketloom.plans.priority import read_scored
 from ticketloom.sources.storage import materialize, output_folder, run_together, save_table, write_once
 from ticketloom.sources.tables import read_spread, read_stop_words, read_table
 
+__all__ = [
+    "stratified_split",
+    "tfidf_features",
+    "logistic_priority",
+    "forest_priority",
+    "prepare_classifier_dataset",
+    "finetune_priority_classifier",
+    "score_with_model",
+    "classification_report",
+    "confusion_matrix",
+]
+
 LABELS = sorted(PRIORITIES)
 
 
 def _labelled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.with_text(read_scored(spark, data_dir)).select("ticket_id", "text", "priority")
+    texts = features.with_text(read_spread(spark, data_dir, "topic_tickets"))
+    return score(texts, read_table(spark, data_dir, "priority_rules")).select("ticket_id", "text", "priority")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +53,7 @@ def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.term_weights(rows, vocabulary).select("ticket_id", "term", "split", "weight")
 
 
-def _train_and_evaluate(
-    spark: SparkSession, data_dir: str, output_dir: str | None, learner: classifiers.Learner
-) -> DataFrame:
+def _train_and_evaluate(spark: SparkSession, data_dir: str, output_dir: str | None, learner: Learner) -> DataFrame:
     folder = output_folder(spark, output_dir)
     rows = materialize(splits.stratify(materialize(_labelled_texts(spark, data_dir)), "priority"))
     model = classifiers.fit_classifier(rows, "priority", read_stop_words(spark, data_dir), learner)
@@ -73,10 +86,12 @@ def _write_dataset(spark: SparkSession, data_dir: str, folder: str, tokenizer: T
     label, split = features.encode_label("priority", names).alias("label"), splits.holdout().alias("split")
     rows = texts.select("ticket_id", "text", label, split)
     tokenizer = tokenizer or read_table(spark, data_dir, "lexicon")
-    mapping = spark.range(0, 1, 1, 1).select(F.posexplode(F.lit(names).cast("array<string>")).alias("label", "priority"))
+    numbered = pa.table({"label": pa.array(range(len(names)), pa.int32()), "priority": pa.array(names, pa.string())})
+    mapping = spark.createDataFrame(numbered).coalesce(1)
 
     def write(side: str) -> DataFrame:
-        return save_table(features.with_token_ids(rows.where(F.col("split") == side), tokenizer), f"{folder}/{side}.parquet")
+        tokenized = features.with_token_ids(rows.where(F.col("split") == side), tokenizer)
+        return save_table(tokenized, f"{folder}/{side}.parquet")
 
     training, test, _ = run_together(
         spark, lambda: write("train"), lambda: write("test"), lambda: mapping.write.parquet(f"{folder}/labels.parquet")
@@ -137,7 +152,8 @@ def score_with_model(spark: SparkSession, data_dir: str, model: Classifier = bas
 def _recorded_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored tickets that a language model has rated too, with its first answer as `predicted`."""
     replies = read_table(spark, data_dir, "model_replies").where(F.col("task") == "priority")
-    firsts = replies.groupBy("ticket_id").agg(strip(F.min_by("reply", F.struct("prompt_id", "attempt"))).alias("predicted"))
+    first_reply = F.min_by("reply", F.struct("prompt_id", "attempt"))
+    firsts = replies.groupBy("ticket_id").agg(strip(first_reply).alias("predicted"))
     return read_scored(spark, data_dir).join(firsts, "ticket_id")
 
 

@@ -106,7 +106,8 @@ def _with_phrases(documents: str) -> str:
         SELECT ticket_id, list(if(joins, a || '_' || b, a) ORDER BY place) AS merged
         FROM (SELECT * FROM marked QUALIFY NOT lag(joins, 1, false) OVER (PARTITION BY ticket_id ORDER BY place))
         GROUP BY ticket_id)
-    SELECT ticket_id, category, coalesce(merged.merged, []) AS tokens FROM documents LEFT JOIN merged USING (ticket_id)"""
+    SELECT ticket_id, category, coalesce(merged.merged, []) AS tokens
+    FROM documents LEFT JOIN merged USING (ticket_id)"""
 
 
 PHRASE_TOKENS = _with_phrases(_with_phrases(_DOCUMENTS))

@@ -4,12 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.operators import profiling
+from ticketloom.plans.desk import AUTOMATIC_NOTICE
 from ticketloom.sources.csv_files import read_csv, write_csv
 from ticketloom.sources.exports import parse_export
 from ticketloom.sources.json_files import read_json_arrays, write_json_arrays
 from ticketloom.sources.storage import materialize, output_folder, run_together
 from ticketloom.sources.tables import read_spread, read_table
 
+__all__ = [
+    "ingest_ticket_export",
+    "csv_round_trip",
+    "json_array_round_trip",
+    "null_profile",
+    "incomplete_tickets",
+    "distinct_categories_and_causes",
+    "repeated_descriptions",
+    "count_automatic_notices",
+    "approx_distinct_descriptions",
+]
+
 
 def ingest_ticket_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse raw export records and return each with its status.
@@ -68,6 +81,11 @@ def repeated_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.shared_descriptions(read_table(spark, data_dir, "tickets"))
 
 
+def count_automatic_notices(spark: SparkSession, data_dir: str, notice: str = AUTOMATIC_NOTICE) -> DataFrame:
+    """Count the tickets that are nothing but the desk's automatic notice, and their share of the workload."""
+    return profiling.count_description(read_table(spark, data_dir, "tickets"), notice)
+
+
 def approx_distinct_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct descriptions per month and overall, which is what summarising them would cost in calls."""
     return profiling.estimate_distinct_descriptions(read_table(spark, data_dir, "tickets"))

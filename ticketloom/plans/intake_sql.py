@@ -1,5 +1,6 @@
 """What the intake jobs return, in DuckDB SQL."""
 
+from ticketloom.plans.desk import AUTOMATIC_NOTICE
 from ticketloom.plans.shared_sql import json_string, member, standard_json, trimmed
 
 _NAN_AS_NULL = r"regexp_replace(payload, '([:,\[]\s*)NaN(\s*[,\]}])', '\1null\2', 'g')"
@@ -60,3 +61,9 @@ SELECT description, count(*) AS tickets, min(ticket_id) AS first_ticket_id,
     first(category ORDER BY ticket_id) AS first_category, count(*) / (SELECT count(*) FROM tickets) AS share
 FROM tickets WHERE description IS NOT NULL GROUP BY description HAVING count(*) > 1
 """
+
+AUTOMATIC_NOTICES = f"""
+SELECT count(*) FILTER (description = '{AUTOMATIC_NOTICE}') AS tickets,
+    avg((description IS NOT DISTINCT FROM '{AUTOMATIC_NOTICE}')::INT) AS share
+FROM tickets
+"""

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.vectors import arg_max
-from ticketloom.operators import corpus
+from ticketloom.operators import corpus, topic_viewer
 from ticketloom.operators.lda import LdaModel, fit_lda
-from ticketloom.sources.storage import materialize, output_folder
+from ticketloom.sources.storage import materialize, output_folder, run_together
 from ticketloom.sources.tables import read_spread, read_table
 
+__all__ = ["lda_by_category", "lda_global", "lda_word_topics", "lda_term_relevance"]
+
 TOPICS_PER_CATEGORY = 8
 TOPICS_OVERALL = 13
 
@@ -54,3 +56,19 @@ def lda_word_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, model = _fit_overall(spark, data_dir)
     inferred = model.transform(documents)
     return inferred.select("ticket_id", arg_max("mixture").alias("topic"), "mixture", "terms", "term_topics")
+
+
+def lda_term_relevance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The topic viewer's tables for the thirteen overall topics; returns prevalence and the ten most relevant terms.
+
+    Also writes `salient_terms.parquet` and `topic_distances.parquet`.
+    """
+    folder = output_folder(spark, output_dir)
+    weights = _fit_overall(spark, data_dir)[1].term_weights()
+    counts = materialize(weights.select("topic", F.col("term").alias("word"), "occurrences"))
+    run_together(
+        spark,
+        lambda: topic_viewer.salient_words(counts).write.parquet(f"{folder}/salient_terms.parquet"),
+        lambda: topic_viewer.divergences(counts).write.parquet(f"{folder}/topic_distances.parquet"),
+    )
+    return topic_viewer.relevant_words(counts, n=10)

@@ -32,7 +32,8 @@ FROM ({SCORED_TICKETS}) WHERE priority = 'Medium' ORDER BY ticket_id LIMIT 100
 """
 
 LOW_TICKETS_WITH_HIDDEN_KEYWORD = f"""
-SELECT ticket_id, topic, description FROM ({SCORED_TICKETS}) WHERE priority = 'Low' AND contains(lower(description), 'add')
+SELECT ticket_id, topic, description FROM ({SCORED_TICKETS})
+WHERE priority = 'Low' AND contains(lower(description), 'add')
 """
 
 PROFILE_SHIFT = f"""

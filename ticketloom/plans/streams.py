@@ -16,6 +16,14 @@ from ticketloom.streaming.outliers import follow_outliers
 from ticketloom.streaming.tickets import follow_clean_tickets, follow_priority_volume
 from ticketloom.streaming.triage import follow_triage
 
+__all__ = [
+    "stream_priority_volume",
+    "stream_enrich_tickets",
+    "stream_outlier_pool",
+    "stream_idle_conversations",
+    "triage_stream",
+]
+
 
 def stream_priority_volume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score tickets as they arrive and keep the daily counts per priority up to date."""
@@ -32,7 +40,8 @@ def stream_enrich_tickets(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_outlier_pool(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Collect the opening requests that fit no known topic, and signal when there are enough to retrain."""
     requests = stream_table(spark, data_dir, "chat_requests")
-    return follow_outliers(requests, read_topic_model(spark, data_dir), output_folder(spark, output_dir)).drop("embedding")
+    pool = follow_outliers(requests, read_topic_model(spark, data_dir), output_folder(spark, output_dir))
+    return pool.drop("embedding")
 
 
 def stream_idle_conversations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,17 @@ from ticketloom.plans.topics import describe_stored_topics
 from ticketloom.sources.catalogs import write_field_catalog, write_subtopic_catalog
 from ticketloom.sources.csv_files import save_csv
 from ticketloom.sources.storage import materialize, output_folder, save_table
-from ticketloom.sources.tables import read_spread, read_table
+from ticketloom.sources.tables import read_table
+
+__all__ = [
+    "generate_subtopics",
+    "match_subtopics",
+    "subtopic_examples",
+    "induce_field_schemas",
+    "parse_subtopic_replies",
+    "parse_field_replies",
+    "generate_with_retries",
+]
 
 # A recording does not get better for waiting.
 REPLAY_RETRIES = Retries(pause_seconds=0)
@@ -24,7 +34,8 @@ def read_subtopics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _matched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return subtopics.match(read_spread(spark, data_dir, "topic_tickets"), read_subtopics(spark, data_dir)).drop("embedding")
+    tickets = read_table(spark, data_dir, "topic_tickets")
+    return subtopics.match(tickets, read_subtopics(spark, data_dir)).drop("embedding")
 
 
 def _distinct_replies(spark: SparkSession, data_dir: str, task: str) -> DataFrame:

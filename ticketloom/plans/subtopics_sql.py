@@ -30,8 +30,8 @@ SELECT topic, subtopic, list(ticket_id ORDER BY rank) AS ticket_ids,
     string_agg('- Ticket Description: ' || {first_words("description", 100)} || chr(10)
         || 'Ticket Comment: ' || {first_words("comments", 100)}, chr(10) || chr(10) ORDER BY rank) AS examples
 FROM (
-    SELECT *, row_number() OVER (
-        PARTITION BY topic, subtopic ORDER BY nullif(topic_probability, 'NaN') DESC NULLS LAST, ticket_id) AS rank
+    SELECT *, CASE WHEN NOT isnan(topic_probability) THEN topic_probability END AS certainty,
+        row_number() OVER (PARTITION BY topic, subtopic ORDER BY certainty DESC NULLS LAST, ticket_id) AS rank
     FROM ({_MEMBERS}))
 WHERE rank <= 3 GROUP BY topic, subtopic
 """
@@ -57,7 +57,8 @@ WITH spans AS (
         regexp_replace(nullif(regexp_extract(reply, '(?s)\{{.*\}}'), ''), '"{SPACE}*"', '", "', 'g') AS span
     FROM model_replies WHERE task = 'fields'),
 documents AS (SELECT *, {standard_json("span")} AS document FROM spans),
-objects AS (SELECT *, if('fields' IN json_keys(document), {member("document", "'fields'")}, '{{}}') AS object FROM documents),
+objects AS (
+    SELECT *, if('fields' IN json_keys(document), {member("document", "'fields'")}, '{{}}') AS object FROM documents),
 listed AS (
     SELECT *, list_filter(json_keys(object), lambda key, place: list_position(json_keys(object), key) = place) AS names,
         [{{'field_name': name, 'supplied_by': {json_string(member("object", "name"))}}} FOR name IN names] AS fields
@@ -83,7 +84,8 @@ NAMED_SUBTOPICS = f"""
 SELECT t.topic, array_to_string([chr(10) || '- ' || {trimmed("doc")} FOR doc IN docs], '') AS digest,
     coalesce(subtopics, []) AS subtopics, coalesce(attempt, 3) AS attempts
 FROM ({FIRST_TEXTS}) t
-LEFT JOIN (SELECT topic, min(prompt_id) AS prompt_id FROM model_replies WHERE task = 'subtopics' GROUP BY 1) USING (topic)
+LEFT JOIN (SELECT topic, min(prompt_id) AS prompt_id FROM model_replies WHERE task = 'subtopics' GROUP BY 1)
+    USING (topic)
 LEFT JOIN ({_first_valid(PARSED_SUBTOPIC_REPLIES)}) USING (prompt_id)
 """
 

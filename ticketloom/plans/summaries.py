@@ -11,6 +11,8 @@ from ticketloom.sources.csv_files import save_csv
 from ticketloom.sources.storage import output_folder
 from ticketloom.sources.tables import read_spread, read_table
 
+__all__ = ["summarize_tickets", "clean_model_summaries", "resume_summaries", "enrich_summaries", "enrichment_losses"]
+
 
 def summarize_tickets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: LanguageModel = baselines.first_sentence

@@ -12,6 +12,20 @@ from ticketloom.sources.json_files import WHOLE_SECONDS, save_json_lines
 from ticketloom.sources.storage import output_folder, run_together, save_table
 from ticketloom.sources.tables import read_spread, read_table
 
+__all__ = [
+    "build_calendar_table",
+    "workload_reports",
+    "monthly_volume",
+    "weekday_volume",
+    "hourly_volume",
+    "weekday_hour_matrix",
+    "top_category_trend",
+    "change_request_trend",
+    "summary_word_frequency",
+    "token_frequency",
+    "approx_top_words",
+]
+
 
 def build_calendar_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give report tickets their time from the workbooks, fill their gaps and derive calendar columns.
@@ -32,8 +46,9 @@ def workload_reports(spark: SparkSession, data_dir: str, output_dir: str | None
     """Produce all seven reports from the raw inputs, write each as `<report>.parquet`, and return them stacked."""
     folder = output_folder(spark, output_dir)
     reports = workload.all_reports(*(read_table(spark, data_dir, name) for name in ("report_tickets", "workbook_rows")))
-    stored = run_together(spark, *(partial(save_table, rows, f"{folder}/{name}.parquet") for name, rows in reports.items()))
-    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("report"), "*") for name, rows in zip(reports, stored)))
+    writes = [partial(save_table, rows, f"{folder}/{name}.parquet") for name, rows in reports.items()]
+    stored = zip(reports, run_together(spark, *writes))
+    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("report"), "*") for name, rows in stored))
 
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,9 @@ SELECT weekday_no, weekday, nullif(count(created), 0) AS tickets
 FROM ({_WEEK}) LEFT JOIN tickets ON isodow(created) = weekday_no GROUP BY 1, 2
 """
 
-HOURLY_VOLUME = "SELECT hour(created)::INT AS hour, count(*) AS tickets FROM tickets WHERE created IS NOT NULL GROUP BY 1"
+HOURLY_VOLUME = """
+SELECT hour(created)::INT AS hour, count(*) AS tickets FROM tickets WHERE created IS NOT NULL GROUP BY 1
+"""
 
 WEEKDAY_HOUR_MATRIX = f"""
 SELECT weekday_no, weekday, list(n ORDER BY hour) AS by_hour

@@ -34,13 +34,23 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str, missing: Sequence[str] = MISSING_SPELLINGS
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    missing: Sequence[str] = MISSING_SPELLINGS,
+    line_end: str | None = None,
 ) -> DataFrame:
-    """Read CSV whose header matches `schema`. A text cell that equals one of `missing` becomes null."""
+    """Read CSV whose header matches `schema`. A text cell that equals one of `missing` becomes null.
+
+    Without `line_end`, the first header tells. Spark's own detection would rewrite line breaks inside cells.
+    """
+    if line_end is None:
+        header = spark.read.text(path, lineSep="\n").first()
+        line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     flat = StructType([StructField(f.name, StringType() if _is_nested(f) else f.dataType) for f in declared])
     cells = spark.read.options(**_DIALECT).csv(
-        path, flat, multiLine=True, nullValue=_NULL_MARKER, enforceSchema=False, mode="FAILFAST"
+        path, flat, multiLine=True, lineSep=line_end, nullValue=_NULL_MARKER, enforceSchema=False, mode="FAILFAST"
     )
 
     def decode(field: StructField) -> Column:
@@ -57,4 +67,4 @@ def read_csv(
 def save_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as CSV and return the stored table, with every value as it was."""
     write_csv(rows, path)
-    return read_csv(rows.sparkSession, path, rows.schema, missing=())
+    return read_csv(rows.sparkSession, path, rows.schema, missing=(), line_end="\n")

@@ -18,7 +18,7 @@ _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=N
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves `path`, and the path as that file system names it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

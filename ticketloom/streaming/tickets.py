@@ -26,7 +26,7 @@ def follow_priority_volume(tickets: DataFrame, rules: DataFrame, folder: str, ev
 
 
 def follow_clean_tickets(tickets: DataFrame, summaries: DataFrame, folder: str, every: str | None = None) -> DataFrame:
-    """Keep one row per summarised description, with its first ticket, its count and its latest time, and return them."""
+    """Keep a table of each summarised description's first ticket, count and latest time, and return it."""
     table = BatchTable(tickets.sparkSession, f"{folder}/clean_tickets", CLEAN_TICKETS, ["description"])
     usable = materialize(usable_summaries(summaries))
     folded = enrichable(tickets).groupBy("description").agg(

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from ticketloom.functions.text import has_text
 from ticketloom.models.interfaces import LanguageModel
 from ticketloom.operators.lookups import join_lookup
-from ticketloom.operators.ranking import highest, last_per_key, running
-from ticketloom.operators.routing import Router, delivered_once
+from ticketloom.operators.ranking import last_per_key
+from ticketloom.operators.routing import Router, delivered_once, with_message
+from ticketloom.operators.running import highest, running
 from ticketloom.operators.triage import ROUTE, prepare_turns, replay, with_priority
 from ticketloom.sources.storage import materialize
 from ticketloom.streaming.batches import BatchTable, run_stream
@@ -36,7 +37,7 @@ def _unseen(requests: DataFrame, results: DataFrame) -> DataFrame:
 def _with_lateness(turns: DataFrame, sessions: DataFrame) -> DataFrame:
     """Add the route `held` before the batch, and `late` for turns no higher than one that arrived before them."""
     arrivals = join_lookup(turns, sessions, ["conv_id"]).withColumn("before", F.col("turn"))
-    seen = running(arrivals, "conv_id", "request_id", {"before": highest}, _REQUEST_IDS_PER_BLOCK, include_current=False)
+    seen = running(arrivals, "conv_id", "request_id", {"before": highest}, _REQUEST_IDS_PER_BLOCK, inclusive=False)
     late = F.coalesce(F.col("turn") <= F.greatest("before", "highest_turn"), F.lit(False))
     return seen.withColumn("late", late).drop("before", "highest_turn")
 
@@ -68,14 +69,14 @@ def follow_triage(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rejected.commit(batch_id, delivered_once(batch.where(~has_text("message"))))
-        fresh = _unseen(delivered_once(batch), results.read(before=batch_id))
-        turns = materialize(prepare_turns(fresh, router, context))
-        turns = _with_lateness(turns, sessions.read(before=batch_id, matching=turns.select("conv_id").distinct()))
+        fresh = delivered_once(_unseen(with_message(batch), results.read(before=batch_id)))
+        known = sessions.read(before=batch_id, matching=batch.select("conv_id").distinct())
+        turns = materialize(_with_lateness(fresh, known))
 
         on_time = with_priority(replay(turns.where(~F.col("late")), model), rules)
         late = turns.where("late").select("request_id", "conv_id", "turn", F.lit("late").alias("outcome"))
         stored = results.commit(batch_id, on_time.unionByName(late, allowMissingColumns=True))
         sessions.commit(batch_id, _sessions_after(stored))
 
-    run_stream(requests, handle, folder, every)
+    run_stream(prepare_turns(requests, router, context), handle, folder, every)
     return results.read()
