@@ -197,6 +197,8 @@ AWKWARD_ROWS = {
     "model_replies": [
         *_replies("subtopics", SUBTOPIC_REPLIES, BIG_ID, {"topic": 40}) * 2,
         *_replies("fields", FIELD_REPLIES, BIG_ID + 2, {"topic": 40, "subtopic": "Twin"}),
+        {"prompt_id": -1, "attempt": 1, "task": "subtopics", "reply": '{"id": 0, "subtopics": ["Of no topic"]}'},
+        {"prompt_id": -1, "attempt": 2, "task": "subtopics", "topic": 41, "reply": '{"id": 0, "subtopics": ["Own"]}'},
         *_replies("priority", [None, "High", "Low"], BIG_ID + 10, {"ticket_id": BIG_ID}),
         *_replies("priority", ["\xa0Low\n", "low"], BIG_ID + 11, {"ticket_id": BIG_ID + 3}),
     ],

@@ -23,7 +23,6 @@ from ticketloom.__main__ import main
 from ticketloom.plans import corpus, intake, priority, workload
 from ticketloom.sources import storage
 from ticketloom.sources.csv_files import read_csv, save_csv, write_csv
-from ticketloom.sources.exports import parse_export, read_export_files
 from ticketloom.sources.json_files import save_json_lines, write_json_arrays
 from ticketloom.sources.tables import read_table
 from ticketloom.sources.workbooks import read_workbooks
@@ -79,13 +78,18 @@ def test_json_arrays_keep_values_and_positions(spark, awkward_dir, tmp_path):
     assert_same_rows(stored, table_records(awkward_dir, "tickets"))
 
 
-def test_export_files_become_numbered_records(spark, tmp_path):
-    (tmp_path / "b.json").write_text('[{"Description": NaN}, 7]')
-    (tmp_path / "a.json").write_text('[{"Description": "Rice", "Comment": " a ", "Comment.1": 5, "comment": "b"}]')
-    (tmp_path / "c.json").write_text("[]")
-    rows = records(parse_export(read_export_files(spark, str(tmp_path))), "record_id")
+def test_export_files_become_a_ticket_table(spark, tmp_path):
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    (exports / "b.json").write_text('[{"Description": NaN}, 7]')
+    (exports / "a.json").write_text('[{"Description": "Rice", "Comment": " a ", "Comment.1": 5, "comment": "b"}]')
+    (exports / "c.json").write_text("[]")
+    rows = records(intake.ingest_ticket_export(spark, str(tmp_path), str(tmp_path)), "record_id")
+
     summary = [(row["record_id"], row["status"], row["comments"]) for row in rows]
     assert summary == [(0, "ok", "a"), (1, "no_text", ""), (2, "malformed", None)]
+    (ticket,) = read_table(spark, str(tmp_path), "tickets").collect()
+    assert ticket == (0, None, "Rice", None, None, [" a "])
 
 
 def test_workbook_columns_are_found_by_header(spark, tmp_path):
@@ -100,7 +104,7 @@ def test_ingest_splits_records_into_tickets_and_quarantine(spark, awkward_dir, t
     parsed = records(intake.ingest_ticket_export(spark, awkward_dir, str(tmp_path)))
     statuses = {row["record_id"]: row["status"] for row in parsed}
     usable = {row["record_id"] for row in parsed if row["status"] == "ok"}
-    assert {row["record_id"] for row in table_records(tmp_path, "typed_tickets")} == usable
+    assert {row["ticket_id"] for row in table_records(tmp_path, "tickets")} == usable
     exported = [{**row, "status": statuses[row["record_id"]]} for row in table_records(awkward_dir, "export_records")]
     assert_same_rows(table_records(tmp_path, "quarantine"), [row for row in exported if row["status"] != "ok"])
 

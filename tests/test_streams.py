@@ -8,12 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_matches_sql, frame, json_lines, records
+from tests.support import arrow_table, assert_matches_sql, frame, json_lines, records, session_settings
 from ticketloom.plans import streams, streams_sql
 from ticketloom.plans.chat import read_topic_model
-from ticketloom.sources.tables import stream_table
+from ticketloom.session import CLUSTER_DEFAULTS
+from ticketloom.sources.tables import read_table, stream_table
 from ticketloom.streaming.batches import BatchTable
 from ticketloom.streaming.outliers import follow_outliers
+from ticketloom.streaming.tickets import follow_priority_volume
 
 
 def deliver(folder, name, rows) -> None:
@@ -82,6 +84,17 @@ def test_full_pool_signals_a_refit(spark, awkward_dir, tmp_path, refit_size, sig
     assert signals == [{"batch_id": 0, "requests": pool.count()}] * signalled
 
 
+def test_backlog_is_worked_off_file_by_file_on_the_cluster_state_store(spark, awkward_dir, tmp_path):
+    tickets = pq.read_table(f"{awkward_dir}/topic_tickets.parquet")
+    for part in (tickets[:100], tickets[100:]):
+        deliver(tmp_path, "topic_tickets", part)
+    arrivals = stream_table(spark, str(tmp_path), "topic_tickets", files_per_batch=1)
+    with session_settings(spark, CLUSTER_DEFAULTS):
+        volume = follow_priority_volume(arrivals, read_table(spark, awkward_dir, "priority_rules"), str(tmp_path))
+    assert_matches_sql(volume, streams_sql.DAILY_PRIORITY_VOLUME, awkward_dir)
+    assert len(list((tmp_path / "daily_volume").iterdir())) == 2
+
+
 def test_upserts_survive_snapshots_and_repeats(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "key string, value int", ["key"], snapshot_every=2)
     for batch_id, key in [(0, "a"), (1, "b"), (1, "ignored"), (2, "a"), (3, "c")]:

@@ -14,7 +14,7 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
+def let(value: Column | str, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once for all its uses in `body`.
 
     An expression that is written into a lambda runs again for every element of the list.

@@ -1,11 +1,14 @@
 """Cleaners for mailed ticket descriptions and for the summaries that a language model writes."""
 
 import re
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ticketloom.functions.arrays import let
 from ticketloom.functions.text import WORD_CHARACTERS, Text, fold, or_default, standing_alone, strip
 
 PHONE_NUMBER = "[0-9]{3}-[0-9]{3}-[0-9]{4}"
@@ -20,8 +23,25 @@ EMPTY_SUMMARIES = ("none", "nan", "")
 # The start of a line that opens with the name of a mail header.
 _HEADER_LINE = r"(?Umd)^[^\S\n]*+(?:From|Sent|To|Subject)"
 
-# Markup in the order of its removal: tags, macros, quotations, embedded images, brackets and links.
-_MARKUP = (r"<[^>]*>", r"\{[^}]*\}", r'"[^"]*"', r'![^"]*!', r"\[[^\]]*\]", r"(?U)(?:https?://|www\.)\S+")
+
+class _Rewrite(NamedTuple):
+    """A regular expression to replace, and a literal that all its matches hold. Most texts lack that and skip it."""
+
+    marker: str
+    pattern: str
+    replacement: str = ""
+
+
+# In order: tags, macros, quotations, embedded images, brackets, links and phone numbers.
+_MARKUP = (
+    _Rewrite("<", r"<[^>]*>"),
+    _Rewrite("{", r"\{[^}]*\}"),
+    _Rewrite('"', r'"[^"]*"'),
+    _Rewrite("!", r'![^"]*!'),
+    _Rewrite("[", r"\[[^\]]*\]"),
+    _Rewrite("", r"(?U)(?:https?://|www\.)\S+"),
+    _Rewrite("-", standing_alone(PHONE_NUMBER, WORD_CHARACTERS), "phone number"),
+)
 
 
 @dataclass(frozen=True)
@@ -33,31 +53,38 @@ class Signature:
     organisation: str
 
 
-def _delete(text: Text, *patterns: str) -> Column:
-    for pattern in patterns:
-        text = F.regexp_replace(text, pattern, "")
-    return text
+def _rewritten(text: Text, *rewrites: _Rewrite) -> Column:
+    def apply(so_far: Text, rewrite: _Rewrite) -> Column:
+        marker, pattern, replacement = rewrite
+        if not marker:
+            return F.regexp_replace(so_far, pattern, replacement)
+        return let(so_far, lambda t: F.when(t.contains(marker), F.regexp_replace(t, pattern, replacement)).otherwise(t))
+
+    return reduce(apply, rewrites, text)
 
 
 def collapse_white_space(text: Text) -> Column:
-    """The text with every run of white space turned into one space, trimmed."""
-    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
+    """The text with every run of white space turned into one space, trimmed. Lone spaces are left alone."""
+    return F.trim(F.regexp_replace(text, r"(?U)\s(?:\s+|(?<! ))", " "))
 
 
 def strip_email_boilerplate(text: Text, signature: Signature) -> Column:
-    """Remove reply headers, the desk's signature, table bars, bracketed notes and links."""
-    reply_header = r"On [^\n]* wrote:"
-    staff = f"(?iu){re.escape(signature.staff_name)}(?:{re.escape(signature.staff_title)})?"
-    phone_line = rf"\*P[^\n]*?{PHONE_NUMBER}"
-    organisation = rf"{re.escape(signature.organisation)}[^\n]*"
-    bar, note, link = r"\|", r"\[[^\]\n]*\]", r"(?U)https?://\S+"
-    return collapse_white_space(_delete(text, reply_header, staff, phone_line, organisation, bar, note, link))
+    """Remove reply headers, the signature's name, phone and organisation, table bars, bracketed notes and links."""
+    name, title, organisation = map(re.escape, astuple(signature))
+    boilerplate = (
+        _Rewrite(" wrote:", r"On [^\n]* wrote:"),
+        _Rewrite("", f"(?iu){name}(?:{title})?"),
+        _Rewrite("*P", rf"\*P[^\n]*?{PHONE_NUMBER}"),
+        _Rewrite(signature.organisation, rf"{organisation}[^\n]*"),
+        _Rewrite("|", r"\|"),
+        _Rewrite("[", r"\[[^\]\n]*\]"),
+        _Rewrite("://", r"(?U)https?://\S+"),
+    )
+    return collapse_white_space(_rewritten(text, *boilerplate))
 
 
 def _plain_words(text: Text) -> Column:
-    phone_number = standing_alone(PHONE_NUMBER, WORD_CHARACTERS)
-    masked = F.regexp_replace(_delete(text, *_MARKUP), phone_number, "phone number")
-    return collapse_white_space(_delete(masked, r"[^\w\s]+"))
+    return collapse_white_space(F.regexp_replace(_rewritten(text, *_MARKUP), r"[^\w\s]+", ""))
 
 
 def strip_markup(text: Text) -> Column:
@@ -65,12 +92,12 @@ def strip_markup(text: Text) -> Column:
 
     A header needs no colon here, so a line that opens with 'Today' goes too; `clean_description` keeps it.
     """
-    return _plain_words(_delete(text, f"{_HEADER_LINE}.*"))
+    return _plain_words(F.regexp_replace(text, f"{_HEADER_LINE}.*", ""))
 
 
 def clean_description(text: Text, signature: Signature) -> Column:
     """Both cleaners in one. Headers need their colon and go first, while the text still has its lines."""
-    return _plain_words(strip_email_boilerplate(_delete(text, f"{_HEADER_LINE}:.*"), signature))
+    return _plain_words(strip_email_boilerplate(F.regexp_replace(text, f"{_HEADER_LINE}:.*", ""), signature))
 
 
 def _refusal(answer: Text) -> Column:

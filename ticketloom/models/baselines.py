@@ -76,7 +76,7 @@ def subtopics_from_keywords(call: Call) -> str:
     """Names a topic's subtopics after its keywords, word pairs ahead of single words."""
     keywords = [keyword for keyword in call.context["keywords"].split(", ") if keyword] or ["other requests"]
     phrases = sorted(keywords, key=lambda keyword: " " not in keyword)[:MAX_SUBTOPICS]
-    return json.dumps({"id": call.context["topic"], "subtopics": [phrase.capitalize() for phrase in phrases]})
+    return json.dumps({"id": call.context["topic"], "subtopics": phrases})
 
 
 def fields_from_patterns(patterns: Mapping[str, str]) -> LanguageModel:

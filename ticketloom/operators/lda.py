@@ -132,6 +132,7 @@ def fit_lda(
     listed = collect_bounded(terms, max_broadcast_numbers // topics)
     if listed is None:
         return _fit_by_joins(documents, _with_totals(topics, terms, categories), passes)
+    # Every category has a term, so the bound on terms holds for categories too.
     return _fit_in_tasks(documents, listed, categories.toArrow(), topics, passes)
 
 

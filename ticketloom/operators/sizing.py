@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ticketloom.sources.storage import materialize
 
 MAX_COLLECTED_ROWS = 1_000_000
-SPREAD_BELOW_BYTES = 256 * 2**20
+SPREAD_BELOW_BYTES = 64 * 2**20
 
 
 def estimated_bytes(table: DataFrame) -> int:

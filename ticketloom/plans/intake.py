@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ticketloom.functions.text import join_comments
 from ticketloom.operators import profiling
 from ticketloom.plans.desk import AUTOMATIC_NOTICE
 from ticketloom.sources.csv_files import read_csv, write_csv
-from ticketloom.sources.exports import parse_export
+from ticketloom.sources.exports import parse_export, read_export_files
 from ticketloom.sources.json_files import read_json_arrays, write_json_arrays
-from ticketloom.sources.storage import materialize, output_folder, run_together
+from ticketloom.sources.schemas import SCHEMAS
+from ticketloom.sources.storage import exists, materialize, output_folder, run_together
 from ticketloom.sources.tables import read_spread, read_table
 
 __all__ = [
@@ -25,22 +28,26 @@ __all__ = [
 
 
 def ingest_ticket_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse raw export records and return each with its status.
+    """Parse the raw export and return each record with its status.
 
-    Usable ones are written as `typed_tickets.parquet`; the rest go to `quarantine.parquet` with their payload.
+    The records come from the JSON files in the folder `exports`, or else from the table `export_records`.
+    Usable ones are written as `tickets.parquet`; the rest go to `quarantine.parquet` with their payload.
     """
     folder = output_folder(spark, output_dir)
+    files = f"{data_dir}/exports"
+    raw = read_export_files(spark, files) if exists(spark, files) else read_table(spark, data_dir, "export_records")
     usable = F.col("status") == "ok"
-    parsed = parse_export(read_table(spark, data_dir, "export_records"))
-    records = materialize(parsed.withColumn("payload", F.when(~usable, F.col("payload"))))
-    tickets = records.where(usable).drop("payload", "status")
+    records = materialize(parse_export(raw).withColumn("payload", F.when(~usable, F.col("payload"))))
+    accepted = records.where(usable).withColumnRenamed("record_id", "ticket_id")
+    tickets = accepted.to(StructType.fromDDL(SCHEMAS["tickets"]))
     quarantine = records.where(~usable).select("record_id", "export_name", "payload", "status")
     run_together(
         spark,
-        lambda: tickets.write.parquet(f"{folder}/typed_tickets.parquet"),
+        lambda: tickets.write.parquet(f"{folder}/tickets.parquet"),
         lambda: quarantine.write.parquet(f"{folder}/quarantine.parquet"),
     )
-    return records.drop("export_name", "payload")
+    comments = F.when(F.col("status") != "malformed", join_comments("comments"))
+    return records.withColumn("comments", comments).drop("export_name", "payload")
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

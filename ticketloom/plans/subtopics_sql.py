@@ -74,19 +74,21 @@ FROM listed
 """
 
 
-def _first_valid(parsed: str) -> str:
+def _first_valid(parsed: str, *subject: str) -> str:
+    """Each prompt's first valid attempt, among the attempts that are logged for the same subject."""
+    keys = ", ".join(["prompt_id", *subject])
     return f"""
-    SELECT * FROM ({parsed}) WHERE status = 'ok' AND attempt BETWEEN 1 AND 3
-    QUALIFY attempt = min(attempt) OVER (PARTITION BY prompt_id)"""
+    SELECT * FROM ({parsed}) NATURAL JOIN (SELECT DISTINCT attempt, {keys} FROM model_replies)
+    WHERE status = 'ok' AND attempt BETWEEN 1 AND 3 QUALIFY attempt = min(attempt) OVER (PARTITION BY {keys})"""
 
 
 NAMED_SUBTOPICS = f"""
-SELECT t.topic, array_to_string([chr(10) || '- ' || {trimmed("doc")} FOR doc IN docs], '') AS digest,
+SELECT topic, array_to_string([chr(10) || '- ' || {trimmed("doc")} FOR doc IN docs], '') AS digest,
     coalesce(subtopics, []) AS subtopics, coalesce(attempt, 3) AS attempts
-FROM ({FIRST_TEXTS}) t
+FROM ({FIRST_TEXTS})
 LEFT JOIN (SELECT topic, min(prompt_id) AS prompt_id FROM model_replies WHERE task = 'subtopics' GROUP BY 1)
     USING (topic)
-LEFT JOIN ({_first_valid(PARSED_SUBTOPIC_REPLIES)}) USING (prompt_id)
+LEFT JOIN ({_first_valid(PARSED_SUBTOPIC_REPLIES, "topic")}) USING (prompt_id, topic)
 """
 
 DERIVED_FIELDS = f"""
@@ -95,7 +97,7 @@ SELECT topic, subtopic, tickets, coalesce(user_fields, []) AS user_fields, coale
 FROM (SELECT topic, subtopic, count(*) AS tickets FROM ({_MEMBERS}) GROUP BY 1, 2)
 LEFT JOIN (SELECT topic, subtopic, min(prompt_id) AS prompt_id FROM model_replies WHERE task = 'fields' GROUP BY 1, 2)
     USING (topic, subtopic)
-LEFT JOIN ({_first_valid(PARSED_FIELD_REPLIES)}) USING (prompt_id)
+LEFT JOIN ({_first_valid(PARSED_FIELD_REPLIES, "topic", "subtopic")}) USING (prompt_id, topic, subtopic)
 """
 
 RETRIED_ANSWERS = f"""

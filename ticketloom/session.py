@@ -17,6 +17,14 @@ RUNTIME_DEFAULTS = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+CLUSTER_DEFAULTS = {
+    # Stream state has a row per description or request, which soon outgrows the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without `master`, spark-submit decides where it runs."""
@@ -30,6 +38,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def apply_defaults(spark: SparkSession) -> None:
     """Give a session the runtime defaults, leaving alone whatever its owner has set."""
-    for key, value in RUNTIME_DEFAULTS.items():
+    defaults = RUNTIME_DEFAULTS if is_local(spark) else RUNTIME_DEFAULTS | CLUSTER_DEFAULTS
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.strict_json import INVALID, as_text, load_strict, parsed_by
-from ticketloom.functions.text import has_text, join_comments
+from ticketloom.functions.text import has_text
 from ticketloom.operators.ranking import number_within
 
 # Our column names, and the keys under which the export holds them.
@@ -42,7 +42,7 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
 def parse_export(
     records: DataFrame, keys: Mapping[str, str] = EXPORT_KEYS, comment_marker: str = COMMENT_MARKER
 ) -> DataFrame:
-    """Add the columns named in `keys`, the joined `comments` and a `status` to records with a `payload`.
+    """Add the columns named in `keys`, the list `comments` and a `status` to records with a `payload`.
 
     The status is 'malformed' unless the payload is exactly one JSON object (a bare NaN counts as null),
     'no_text' if its description is no string, 'blank' if that is only white space, and otherwise 'ok'.
@@ -64,7 +64,7 @@ def parse_export(
         .when(has_text(record["description"]), "ok")
         .otherwise("blank")
     )
-    comments = F.when(record.isNotNull(), join_comments(record["comments"]))
+    comments = F.array_compact(record["comments"])
     return (
         records.withColumn("_record", parsed_by(read_payload, schema, "payload"))
         .withColumns({"status": status, **{name: record[name] for name in keys}, "comments": comments})

@@ -10,6 +10,8 @@ from contextvars import ContextVar, copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketloom.session import is_local
+
 FINISHED_MARKER = "_FINISHED"
 
 _RUN_FOLDER = f"ticketloom-{uuid.uuid4().hex}"
@@ -40,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ticketloom-"))
     return context.getCheckpointDir()

@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketloom.operators.sizing import spread
+from ticketloom.operators.sizing import SPREAD_BELOW_BYTES, across_cores, estimated_bytes
 from ticketloom.session import apply_defaults
 from ticketloom.sources.csv_files import read_csv
 from ticketloom.sources.json_files import read_json_arrays, read_json_lines
@@ -32,9 +32,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table for heavy per-row work: one too small to split by itself is spread over the cores."""
     table = read_table(spark, data_dir, name)
-    if len(table.inputFiles()) >= spark.sparkContext.defaultParallelism:
+    cores = spark.sparkContext.defaultParallelism
+    if estimated_bytes(table) > SPREAD_BELOW_BYTES or len(table.inputFiles()) >= cores:
         return table
-    return spread(table, table.columns[0])
+    return across_cores(table, table.columns[0])
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:

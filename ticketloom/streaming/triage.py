@@ -29,9 +29,9 @@ _REQUEST_IDS_PER_BLOCK = 2**20
 
 
 def _unseen(requests: DataFrame, results: DataFrame) -> DataFrame:
-    """The requests without a result yet. Ids ascend, so the bound lets the scan skip nearly all old results."""
-    lowest = requests.agg(F.min("request_id")).first()[0]
-    return requests.join(results.where(F.col("request_id") >= F.lit(lowest)), "request_id", "left_anti")
+    """Each request without a result yet, once. Ids ascend, so the bound lets the scan skip most old results."""
+    recent = results.where(F.col("request_id") >= F.lit(requests.agg(F.min("request_id")).first()[0]))
+    return delivered_once(requests).join(recent, "request_id", "left_anti")
 
 
 def _with_lateness(turns: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def follow_triage(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rejected.commit(batch_id, delivered_once(batch.where(~has_text("message"))))
-        fresh = delivered_once(_unseen(with_message(batch), results.read(before=batch_id)))
+        fresh = _unseen(with_message(batch), results.read(before=batch_id))
         known = sessions.read(before=batch_id, matching=batch.select("conv_id").distinct())
         turns = materialize(_with_lateness(fresh, known))
 
