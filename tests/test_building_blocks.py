@@ -39,12 +39,13 @@ def test_small_lookup_is_joined_without_shuffling_the_rows(spark):
 @pytest.mark.parametrize("threshold", ["10MB", "-1"])
 def test_lookup_each_keeps_order_gaps_and_groups_apart(spark, threshold):
     rows = [(1, "g", ["b", "x", "a", "b", None]), (2, "h", ["a", "b"]), (3, "g", []), (4, "g", None), (5, None, ["a"])]
+    rows.append((6, "g", ["a", "absent"] * 20))
     entries = [("g", "a", 1), ("g", "b", 2), ("h", "a", 3), ("g", None, 4), (None, "a", 5)]
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         documents = frame(spark, rows, "ticket_id int, category string, tokens array<string>")
         table = frame(spark, entries, "category string, key string, value int")
         found = records(lookups.lookup_each(documents, "tokens", table, "found", group="category"), "ticket_id")
-    assert [row["found"] for row in found] == [[2, None, 1, 2, None], [3, None], [], None, [None]]
+    assert [row["found"] for row in found] == [[2, None, 1, 2, None], [3, None], [], None, [None], [1, None] * 20]
 
 
 def test_long_stop_list_drops_the_same_words(spark, awkward_dir, monkeypatch):

@@ -8,7 +8,7 @@ import pytest
 from tests.support import json_arrays, logged_calls, logging_model, records, table, write_tables
 from ticketloom.models import baselines
 from ticketloom.models.interfaces import Call, Settings
-from ticketloom.operators.generation import Retries, ask
+from ticketloom.operators.generation import Retries, ask_all
 from ticketloom.operators.summaries import SummaryStore
 from ticketloom.plans import priority, subtopics, summaries
 
@@ -22,13 +22,17 @@ def test_asking_pauses_between_attempts_and_stops_at_a_valid_answer(monkeypatch)
     pauses = []
     monkeypatch.setattr("time.sleep", pauses.append)
 
-    def outcome(*recorded):
-        call = Call("prompt", Settings(1), {"recorded": recorded})
-        return ask(baselines.replay_recorded, call, Retries(3, 1.5), lambda answer, _: answer == "good")[:3]
-
-    assert outcome(None, "good", "bad") == ("good", 2, None) and pauses == [1.5]
-    assert outcome("bad", None, "bad", "good") == (None, 3, "invalid")
-    assert outcome("bad") == (None, 3, "call_failed")
+    recordings = [[None, "good", "bad"], ["bad", None, "bad", "good"], ["bad"], [7], ["good"]]
+    calls = [Call("prompt", Settings(1), {"recorded": recorded}) for recorded in recordings]
+    outcomes = ask_all(baselines.replay_recorded, calls, Retries(3, 1.5), lambda answer, _: answer == "good")
+    assert [outcome[:3] for outcome in outcomes] == [
+        ("good", 2, None),
+        (None, 3, "invalid"),
+        (None, 3, "call_failed"),
+        (None, 3, "call_failed"),
+        ("good", 1, None),
+    ]
+    assert pauses == [1.5, 1.5]
 
 
 def test_each_description_is_summarised_once_and_a_failure_stays_visible(spark, tmp_path):

@@ -1,6 +1,6 @@
 """Validation of what a language model answers.
 
-Each `read_*` function judges one reply, which lets a task decide at once whether to ask again. The column
+Each `read_*` function checks one reply, which lets a task decide at once whether to ask again. The column
 function beside it applies the same rule to a table.
 """
 

@@ -11,6 +11,8 @@ from ticketloom.functions.arrays import Array, let, total
 # Matrices of this many vectors fit a processor's cache, which those of a whole Arrow batch do not.
 ROWS_PER_CHUNK = 512
 
+_PACKED = np.dtype("<f4")
+
 
 def dot(left: Array, right: Array) -> Column:
     """The dot product, in double precision."""
@@ -53,12 +55,29 @@ def regroup(values: pa.Array, lengths: np.ndarray, nulls: pa.Array | None = None
     return pa.ListArray.from_arrays(offsets, values, mask=nulls)
 
 
-def to_matrix(vectors: pa.Array, width: int, dtype: type = np.float64) -> np.ndarray:
-    """Arrow vectors as the rows of a matrix, with zeros for a null vector."""
-    present = vectors.is_valid().to_numpy(zero_copy_only=False)
-    if (list_lengths(vectors)[present] != width).any():
+def vector_widths(vectors: pa.Array) -> np.ndarray:
+    """How many numbers each Arrow vector has, be it a list or packed; 0 for null."""
+    if pa.types.is_list(vectors.type):
+        return list_lengths(vectors)
+    return pc.binary_length(vectors).fill_null(0).to_numpy() // _PACKED.itemsize
+
+
+def pack(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as bytes, which Spark moves in one piece where it copies a list number by number."""
+    return pa.array([row.tobytes() for row in matrix.astype(_PACKED)], pa.binary())
+
+
+def to_matrix(vectors: pa.Array, width: int | None = None, dtype: type = np.float64) -> np.ndarray:
+    """Arrow vectors, lists or packed, as the rows of a matrix, with zeros for a null vector."""
+    present, widths = vectors.is_valid().to_numpy(zero_copy_only=False), vector_widths(vectors)
+    width = widths.max(initial=0) if width is None else width
+    if (widths[present] != width).any():
         raise ValueError(f"Every vector must have {width} numbers.")
-    numbers = vectors.flatten().to_numpy(zero_copy_only=False).reshape(present.sum(), width)
+    if pa.types.is_list(vectors.type):
+        flat = vectors.flatten().to_numpy(zero_copy_only=False)
+    else:
+        flat = np.frombuffer(b"".join(vectors.drop_null().to_pylist()), _PACKED)
+    numbers = flat.reshape(present.sum(), width)
     if present.all():
         return numbers.astype(dtype)
     matrix = np.zeros((len(vectors), width), dtype)

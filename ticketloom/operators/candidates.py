@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from ticketloom.functions.arrays import let
-from ticketloom.functions.vectors import chunks, cosine, list_lengths, norm, regroup, to_matrix, unit_rows
+from ticketloom.functions.vectors import chunks, cosine, norm, regroup, to_matrix, unit_rows
 from ticketloom.operators.lookups import join_lookup
 from ticketloom.operators.sizing import collect_bounded
 
@@ -33,7 +33,7 @@ def _ranked_in_tasks(subtopics: pa.Table, entry: StructType) -> Column:
     subtopics = subtopics.sort_by([("topic", "ascending"), ("position", "ascending")])
     details = [subtopics[name].combine_chunks() for name in entry.names[1:]]
     owners, vectors = subtopics["topic"].to_numpy(), subtopics["embedding"].combine_chunks()
-    directions = unit_rows(to_matrix(vectors, list_lengths(vectors).max(initial=0)))
+    directions = unit_rows(to_matrix(vectors))
 
     def rank_chunk(topics: pa.Array, embeddings: pa.Array) -> pa.Array:
         firsts, ends = (np.searchsorted(owners, topics.fill_null(0), side) for side in ("left", "right"))

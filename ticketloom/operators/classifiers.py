@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ticketloom.functions.text import WORD_CHARACTERS
 from ticketloom.operators.features import encode_label, label_names, learn_vocabulary
 from ticketloom.operators.splits import with_class_weights
+from ticketloom.sources.storage import materialize
 
 
 class Learner(NamedTuple):
@@ -22,13 +23,13 @@ class Learner(NamedTuple):
     min_rows_per_task: int
 
 
-def logistic_regression(max_iterations: int = 1_000, penalty: float = 0.01) -> Learner:
+def logistic_regression(max_iterations: int = 1_000, penalty: float = 0.02) -> Learner:
     """Multinomial logistic regression. Part of the penalty is L1, as only a few terms bear on the label."""
     estimator = LogisticRegression(
         family="multinomial",
         weightCol="class_weight",
         maxIter=max_iterations,
-        tol=1e-3,
+        tol=1e-2,
         regParam=penalty,
         elasticNetParam=0.3,
     )
@@ -63,10 +64,7 @@ def fit_classifier(
     featurizers = _featurizers(training, stop_words, max_terms)
     weighted = with_class_weights(training, label).withColumn("label", encode_label(label, names))
     examples = PipelineModel(featurizers).transform(weighted).select("features", "label", "class_weight")
-    examples = examples.coalesce(math.ceil(training.count() / learner.min_rows_per_task)).persist()
-    try:
-        classifier = learner.estimator.fit(examples)
-    finally:
-        examples.unpersist()
+    tasks = math.ceil(training.count() / learner.min_rows_per_task)
+    classifier = learner.estimator.fit(materialize(examples).coalesce(tasks))
     decoder = IndexToString(inputCol="prediction", outputCol="predicted", labels=names)
     return PipelineModel([*featurizers, classifier, decoder])

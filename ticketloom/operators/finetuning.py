@@ -26,7 +26,7 @@ _ROWS_PER_SHUFFLE = 10_000
 
 
 def _ids_and_mask(ids: pa.Array, mask: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return to_matrix(ids, len(ids[0]), np.int64), to_matrix(mask, len(ids[0]), bool)
+    return to_matrix(ids, dtype=np.int64), to_matrix(mask, dtype=bool)
 
 
 class Network(NamedTuple):
@@ -80,8 +80,7 @@ class Network(NamedTuple):
     def load(cls, spark: SparkSession, path: str) -> "Network":
         """Read saved weights."""
         record = spark.read.parquet(path).toArrow()
-        layers = [record[name][0].values for name in cls._fields]
-        return cls(*(to_matrix(layer, len(layer[0])) for layer in layers))
+        return cls(*(to_matrix(record[name][0].values) for name in cls._fields))
 
 
 def pretrain_token_vectors(rows: DataFrame, vocabulary_size: int, width: int = 32, seed: int = 42) -> np.ndarray:

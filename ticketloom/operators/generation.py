@@ -28,29 +28,41 @@ class Retries(NamedTuple):
 
 ASK_ONCE = Retries(attempts=1)
 
-# Judges an answer, given the context of its prompt.
+# Accepts or rejects an answer, given the context of its prompt.
 Validator = Callable[[str, Mapping[str, Any]], bool]
 
 
-def ask(model: LanguageModel, call: Call, retries: Retries = ASK_ONCE, is_valid: Validator | None = None):
-    """Ask until an answer is valid. Returns it, the attempts made, and how the last one failed and why."""
-    error = detail = None
-    for attempt in range(1, retries.attempts + 1):
-        if attempt > 1:
-            time.sleep(retries.pause_seconds)
-            call = call._replace(attempt=attempt)
-        try:
-            answer = model(call)
-        except Exception as failure:
-            error, detail = "call_failed", repr(failure)
-            continue
+class Outcome(NamedTuple):
+    """What came of a prompt: its answer, or how the last attempt failed and with what."""
+
+    answer: str | None
+    attempts: int
+    error: str | None = None
+    error_detail: str | None = None
+
+
+def ask_once(model: LanguageModel, call: Call, is_valid: Validator | None = None) -> Outcome:
+    """Make one call. Whatever the model raises ends up in the outcome."""
+    try:
+        answer = model(call)
         if not isinstance(answer, str):
-            error, detail = "call_failed", f"The model returned {type(answer).__name__}, not text."
-        elif is_valid is None or is_valid(answer, call.context):
-            return answer, attempt, None, None
-        else:
-            error, detail = "invalid", answer
-    return None, retries.attempts, error, detail
+            raise TypeError(f"The model returned {type(answer).__name__}, not text.")
+    except Exception as failure:
+        return Outcome(None, call.attempt, "call_failed", repr(failure))
+    if is_valid is None or is_valid(answer, call.context):
+        return Outcome(answer, call.attempt)
+    return Outcome(None, call.attempt, "invalid", answer)
+
+
+def ask_all(model: LanguageModel, calls: list[Call], retries: Retries, is_valid: Validator | None) -> list[Outcome]:
+    """Make all calls, then repeat the failed ones together, so that they share each pause."""
+    outcomes = [ask_once(model, call, is_valid) for call in calls]
+    for attempt in range(2, retries.attempts + 1):
+        if failed := [place for place, outcome in enumerate(outcomes) if outcome.error]:
+            time.sleep(retries.pause_seconds)
+        for place in failed:
+            outcomes[place] = ask_once(model, calls[place]._replace(attempt=attempt), is_valid)
+    return outcomes
 
 
 def generate(
@@ -72,8 +84,8 @@ def generate(
 
     @F.arrow_udf("answer string, attempts int, error string, error_detail string")
     def ask_model(prompts: pa.Array, contexts: pa.Array) -> pa.Array:
-        calls = (Call(text, settings, row) for text, row in zip(prompts.to_pylist(), contexts.to_pylist()))
-        return pa.array([ask(model, call, retries, is_valid) for call in calls], outcome_type)
+        calls = [Call(text, settings, row) for text, row in zip(prompts.to_pylist(), contexts.to_pylist())]
+        return pa.array(ask_all(model, calls, retries, is_valid), outcome_type)
 
     outcome = ask_model.asNondeterministic()(prompt, F.struct(*rows.columns))
     return rows.withColumn("_outcome", outcome).select(*rows.columns, "_outcome.*")

@@ -10,10 +10,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from ticketloom.functions.text import Text
-from ticketloom.functions.vectors import arg_max, from_matrix
+from ticketloom.functions.vectors import arg_max, from_matrix, pack
 from ticketloom.models.interfaces import Classifier, Encoder
 
-BATCH_SIZE = 1024
+BATCH_SIZE = 512
+PACKED_VECTOR = "binary"
 
 
 def apply_model(
@@ -27,6 +28,8 @@ def apply_model(
         results = model(texts)
         if len(results) != len(texts):
             raise ValueError(f"The model gave {len(results)} results for {len(texts)} texts.")
+        if result_type == PACKED_VECTOR:
+            return pack(np.asarray(results))
         if isinstance(results, np.ndarray):
             return from_matrix(results).cast(arrow_type)
         return pa.array(results, arrow_type)

@@ -9,13 +9,15 @@ from pyspark.sql.types import ArrayType, DataType
 
 from ticketloom.functions.arrays import keep_where
 from ticketloom.functions.vectors import list_lengths, regroup
-from ticketloom.operators.sizing import collect_bounded, is_small, measured
+from ticketloom.operators.sizing import MAX_COLLECTED_ROWS, collect_bounded, is_small, measured
 from ticketloom.sources.storage import materialize
 
 ROWS_PER_SALT = 100_000
 MAX_HOT_KEYS = 50_000
 MAX_INLINED_WORDS = 2_000
 
+_USES_WORTH_SHIPPING = 10
+
 
 def unnest(rows: DataFrame, items: Column | str, name: str, *keep: Column | str) -> DataFrame:
     """One row per non-null item of a list, with the columns `keep`.
@@ -77,22 +79,35 @@ def lookup_each(
     """Add `output`: for each string in the list `items`, its value in `table`, or null if it has none.
 
     `table` has the columns `key`, `value` and, if given, `group`; a row then sees only its own group's
-    keys. A small table goes to the tasks and no row moves. Otherwise the items are joined to it and
-    gathered again by `row_id`, which must be unique.
+    keys. A small table goes to the tasks and no row moves. Of a larger one only the frequent keys do; the
+    other items are joined to it and gathered again by `row_id`, which must be unique.
     """
     groups = [group] if group else []
-    table = measured(table.select(*groups, "key", "value").dropna(subset=[*groups, "key"]))
+    keys = [*groups, "key"]
+    table = measured(table.select(*keys, "value").dropna(subset=keys))
     entries = collect_bounded(table) if is_small(table) else None
     if entries is not None:
         look_up = _in_task_lookup(entries, table.schema["value"].dataType, group)
         return rows.withColumn(output, look_up(items, *groups))
 
     rows = materialize(rows.withColumn("_items", F.col(items) if isinstance(items, str) else items))
-    places = rows.select(row_id, *groups, F.posexplode("_items").alias("place", "key"))
-    in_order = F.array_sort(F.collect_list(F.struct("place", "value")), lambda a, b: a["place"] - b["place"])
-    found = salted_join(places, table, [*groups, "key"]).groupBy(row_id).agg(in_order["value"].alias("_found"))
-    values = F.when(F.size("_items") == 0, F.array()).otherwise(F.col("_found"))
-    return rows.join(found, row_id, "left").withColumn(output, values).drop("_items", "_found")
+    # Wrapped in a struct, a frequent key that the table lacks differs from a key that is not frequent.
+    frequent = _frequent_items(rows, groups).join(table, keys, "left").withColumn("value", F.struct("value"))
+    look_up = _in_task_lookup(frequent.toArrow(), frequent.schema["value"].dataType, group)
+    rows = rows.withColumn("_known", look_up("_items", *groups))
+
+    rare_items = F.zip_with("_items", "_known", lambda item, known: F.when(known.isNull(), item))
+    rare = rows.select(row_id, *groups, F.posexplode(rare_items).alias("place", "key")).join(table, keys)
+    gathered = rare.groupBy(row_id).agg(F.map_from_entries(F.collect_list(F.struct("place", "value"))).alias("_rare"))
+    values = F.transform("_known", lambda known, place: F.coalesce(known["value"], F.try_element_at("_rare", place)))
+    return rows.join(gathered, row_id, "left").withColumn(output, values).drop("_items", "_known", "_rare")
+
+
+def _frequent_items(rows: DataFrame, groups: list[str]) -> DataFrame:
+    """The keys that each make up over 1 / `MAX_COLLECTED_ROWS` of all items. There cannot be more than so many."""
+    counts = rows.select(*groups, F.explode("_items").alias("key")).dropna().groupBy(*groups, "key").count()
+    least = F.greatest(rows.agg(F.sum(F.size("_items"))).scalar() / MAX_COLLECTED_ROWS, F.lit(_USES_WORTH_SHIPPING))
+    return counts.where(F.col("count") > least).drop("count")
 
 
 def _in_task_lookup(entries: pa.Table, value_type: DataType, group: str | None):

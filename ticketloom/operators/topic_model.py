@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.functions.vectors import chunks, from_matrix, list_lengths, to_matrix, unit_rows
+from ticketloom.functions.vectors import chunks, from_matrix, to_matrix, unit_rows
 from ticketloom.operators.partial_sums import PartialSums
 from ticketloom.operators.sizing import collect_bounded
 from ticketloom.sources.storage import materialize
@@ -122,7 +122,7 @@ class TopicModel:
         return cls(
             topics.to_numpy(),
             sizes.to_numpy(),
-            to_matrix(centres, list_lengths(centres).max(initial=0)),
+            to_matrix(centres),
             record["min_cosine"][0].as_py(),
             None if emphasis is None else emphasis.to_numpy(),
         )

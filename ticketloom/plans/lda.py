@@ -18,7 +18,7 @@ TOPICS_OVERALL = 13
 def _prepare(tickets: DataFrame, lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each document's informative lemmas and phrases, once each, and the size of every category's corpus."""
     lemmas = corpus.documents(corpus.lemmatize(tickets, lexicon), F.col("lemmas"))
-    documents = materialize(corpus.prune_terms(corpus.merge_phrases(lemmas)).drop("counts"))
+    documents = materialize(corpus.prune_terms(materialize(corpus.merge_phrases(lemmas))).drop("counts"))
     return documents, materialize(corpus.corpus_sizes(documents.withColumnRenamed("terms", "tokens")))
 
 

@@ -48,7 +48,7 @@ def follow_idle_requests(
     def update(changed: DataFrame, batch_id: int) -> None:
         solved = (chat_reply("last.reply")["outcome"] == "solved").alias("solved")
         touched = slots.commit(batch_id, changed.select("*", "last.*", solved))
-        earlier = slots.read(before=batch_id)
+        earlier = slots.versions(before=batch_id)
         waiting = earlier.where(F.col("sent_at") + F.lit(timeout) >= clock(earlier))
         affected = slots.read(matching=touched.select("conv_id").union(waiting.select("conv_id")).distinct())
         verdicts.commit(batch_id, _verdicts(affected, F.greatest(clock(touched), clock(earlier)), timeout))
