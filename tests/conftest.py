@@ -18,6 +18,7 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "3",
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.driver.memory": "3g",
         # Tests run thousands of tiny plans once each, so the JVM's slow optimising compiler never pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

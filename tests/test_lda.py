@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from tests.support import assert_same_rows, frame, records, table_records
+from ticketloom.operators import topic_viewer
 from ticketloom.operators.corpus import corpus_sizes
 from ticketloom.operators.lda import LdaModel, fit_lda
 from ticketloom.plans import lda
@@ -21,7 +22,7 @@ def planted(spark):
     themes = [(category, theme) for category in "xy" for theme in "aaab" * 30]
     rows = [(n, c, [f"{theme}{k}" for k in draw.sample(range(8), 5)]) for n, (c, theme) in enumerate(themes)]
     documents = frame(spark, [*rows, (1000, "x", []), (1001, "empty", [])], DOCUMENTS)
-    return documents, corpus_sizes(documents.withColumnRenamed("terms", "tokens"))
+    return documents, corpus_sizes(documents, "terms")
 
 
 def top_lists(rows: list[dict]) -> list[list[str]]:
@@ -116,6 +117,18 @@ def test_every_document_gets_a_mixture_and_every_term_a_topic(spark, awkward_dir
 
 
 def test_viewer_tables_cover_all_fitted_topics(spark, awkward_dir, tmp_path):
-    rows = records(lda.lda_term_relevance(spark, awkward_dir, str(tmp_path)))
-    assert len(rows) == 130 and sum(row["prevalence"] for row in rows if row["rank"] == 1) == pytest.approx(1)
-    assert [len(table_records(tmp_path, name)) for name in ("salient_terms", "topic_distances")] == [30, 13 * 12 // 2]
+    leaders = records(lda.lda_term_relevance(spark, awkward_dir, str(tmp_path)).where("rank = 1"))
+    categories = {row["category"] for row in leaders}
+    assert len(leaders) == 8 * len(categories) > 8
+    assert sum(row["prevalence"] for row in leaders) == pytest.approx(len(categories))
+    assert {row["category"] for row in table_records(tmp_path, "salient_terms")} == categories
+    assert len(table_records(tmp_path, "topic_distances")) == 8 * 7 // 2 * len(categories)
+
+
+@pytest.mark.parametrize("view", [topic_viewer.relevant_words, topic_viewer.salient_words, topic_viewer.divergences])
+def test_models_viewed_side_by_side_look_as_they_do_alone(spark, view):
+    draw = random.Random(8)
+    rows = [(c, t, word, draw.randint(1, 50)) for c in "xy" for t in range(3) for word in draw.sample("abcde", 3)]
+    counts = frame(spark, rows, "category string, topic bigint, word string, occurrences bigint")
+    alone = view(counts.where("category = 'y'").drop("category"))
+    assert_same_rows(records(view(counts).where("category = 'y'").drop("category")), records(alone))

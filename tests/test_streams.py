@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import arrow_table, assert_matches_sql, frame, json_lines, records, session_settings
 from ticketloom.plans import streams, streams_sql
-from ticketloom.plans.chat import read_topic_model
+from ticketloom.plans.chat import read_topic_model, refit_on_outliers
 from ticketloom.session import CLUSTER_DEFAULTS
 from ticketloom.sources.tables import read_table, stream_table
 from ticketloom.streaming.batches import BatchTable
@@ -82,6 +82,8 @@ def test_full_pool_signals_a_refit(spark, awkward_dir, tmp_path, refit_size, sig
     pool = follow_outliers(requests, read_topic_model(spark, awkward_dir), str(tmp_path), refit_size)
     signals = [signal for attempt in tmp_path.glob("refit_signal/*") for signal in json_lines(attempt)]
     assert signals == [{"batch_id": 0, "requests": pool.count()}] * signalled
+    if signalled:
+        assert refit_on_outliers(spark, awkward_dir, stream_dir=str(tmp_path)).count() == pool.count()
 
 
 def test_backlog_is_worked_off_file_by_file_on_the_cluster_state_store(spark, awkward_dir, tmp_path):

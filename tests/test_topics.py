@@ -13,7 +13,6 @@ from tests.support import axis, csv_rows, frame, records, run_sql, table_records
 from ticketloom.functions.vectors import unit_rows
 from ticketloom.models.baselines import topic_encoder
 from ticketloom.operators.clustering import discover
-from ticketloom.operators.inference import embed
 from ticketloom.operators.topic_model import TopicModel
 from ticketloom.plans import chat, streams_sql, topics
 
@@ -113,8 +112,8 @@ def test_summary_topics_are_coherent_described_and_reusable(spark, medium_dir, t
     assert {int(row["topic"]): int(row["tickets"]) for row in csv_rows(tmp_path / "topic_info.csv")} == sizes
     assert len(csv_rows(tmp_path / "topic_samples.csv")) == len(sizes)
     assert len(csv_rows(tmp_path / "clustered_tickets.csv")) == len(rows)
-    assigned = TopicModel.load(spark, f"{tmp_path}/topic_model").assign(embed(clustered, "input_text", topic_encoder()))
-    assert [row["topic"] for row in records(assigned.drop("embedding"), "row_no")] == [row["topic"] for row in rows]
+    assigned = TopicModel.load(spark, f"{tmp_path}/topic_model").assign_text(clustered, "input_text", topic_encoder())
+    assert [row["topic"] for row in records(assigned, "row_no")] == [row["topic"] for row in rows]
 
 
 def test_description_topics_are_coherent_and_described(spark, medium_dir, tmp_path):

@@ -50,9 +50,9 @@ def lemmatize(
     return looked_up.withColumn("lemmas", F.flatten(F.array_compact("lemmas")))
 
 
-def corpus_sizes(corpus: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def corpus_sizes(corpus: DataFrame, tokens: str = "tokens", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Each category's documents, token occurrences and vocabulary, and whether it is large enough to model."""
-    uses = corpus.select("category", F.posexplode_outer("tokens").alias("place", "token"))
+    uses = corpus.select("category", F.posexplode_outer(tokens).alias("place", "token"))
     opens_document = F.coalesce("place", F.lit(0)) == 0
     per_token = uses.groupBy("category", "token").agg(
         F.count_if(opens_document).alias("opened"), F.count("token").alias("uses")
@@ -134,5 +134,5 @@ def prune_terms(corpus: DataFrame, min_weight: float = 0.04) -> DataFrame:
 def with_vocabulary_size(bagged: DataFrame) -> DataFrame:
     """Add `vocabulary`: the number of distinct terms in the document's category."""
     bagged = materialize(bagged)
-    sizes = corpus_sizes(bagged.withColumnRenamed("terms", "tokens")).select("category", "vocabulary")
+    sizes = corpus_sizes(bagged, "terms").select("category", "vocabulary")
     return join_lookup(bagged, sizes, ["category"]).select(*bagged.columns, "vocabulary")

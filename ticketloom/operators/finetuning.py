@@ -25,8 +25,9 @@ _ROWS_PER_PREDICTION = 128
 _ROWS_PER_SHUFFLE = 10_000
 
 
-def _ids_and_mask(ids: pa.Array, mask: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return to_matrix(ids, dtype=np.int64), to_matrix(mask, dtype=bool)
+def _ids_and_mask(ids: pa.Array, mask: pa.Array, known_ids: int) -> tuple[np.ndarray, np.ndarray]:
+    """Both as matrices. Ids beyond the known ones wrap around and share a vector, as in feature hashing."""
+    return to_matrix(ids, dtype=np.int64) % known_ids, to_matrix(mask, dtype=bool)
 
 
 class Network(NamedTuple):
@@ -56,7 +57,7 @@ class Network(NamedTuple):
 
         @F.arrow_udf("array<double>")
         def network_logits(input_ids: pa.Array, attention_mask: pa.Array) -> pa.Array:
-            ids, mask = _ids_and_mask(input_ids, attention_mask)
+            ids, mask = _ids_and_mask(input_ids, attention_mask, len(self.token_vectors))
             parts = [self._forward(ids[rows], mask[rows])[0] for rows in chunks(len(ids), _ROWS_PER_PREDICTION)]
             return from_matrix(np.vstack(parts))
 
@@ -85,12 +86,11 @@ class Network(NamedTuple):
 
 def pretrain_token_vectors(rows: DataFrame, vocabulary_size: int, width: int = 32, seed: int = 42) -> np.ndarray:
     """Token vectors learned without labels, by random indexing: tokens that share texts end up close."""
-    if vocabulary_size * width > MAX_MODEL_NUMBERS:
-        raise ValueError(f"Token vectors may hold {MAX_MODEL_NUMBERS} numbers at most.")
-    signatures = np.random.default_rng(seed).standard_normal((vocabulary_size, width))
+    known_ids = min(vocabulary_size, MAX_MODEL_NUMBERS // width)
+    signatures = np.random.default_rng(seed).standard_normal((known_ids, width))
 
     def add(sums: np.ndarray, batch: pa.RecordBatch) -> None:
-        ids, mask = _ids_and_mask(batch["input_ids"], batch["attention_mask"])
+        ids, mask = _ids_and_mask(batch["input_ids"], batch["attention_mask"], known_ids)
         lengths = mask.sum(axis=1)
         texts = np.zeros((len(ids), width))
         add_rows(texts, np.repeat(np.arange(len(ids)), lengths), signatures[ids[mask]])
@@ -101,21 +101,27 @@ def pretrain_token_vectors(rows: DataFrame, vocabulary_size: int, width: int = 3
     return (unit_rows(contexts) - common) * contexts.any(axis=1, keepdims=True)
 
 
+def _descend(network: Network, batch: pa.RecordBatch, learning_rate: float, seed: int) -> None:
+    """Train the network in place on a batch, with AdaGrad. A step touches only the vectors of its own tokens."""
+    ids, mask = _ids_and_mask(batch["input_ids"], batch["attention_mask"], len(network.token_vectors))
+    labels, order = batch["label"].to_numpy(), np.random.default_rng(seed).permutation(len(batch))
+    squares = Network(*map(np.zeros_like, network))
+    for rows in (order[chunk] for chunk in chunks(len(order), _ROWS_PER_STEP)):
+        tokens = np.unique(ids[rows])
+        excerpt = Network(network.token_vectors[tokens], network.head)
+        gradient = excerpt.gradient(np.searchsorted(tokens, ids[rows]), mask[rows], labels[rows])
+        for layer, squared, slope, touched in zip(network, squares, gradient, (tokens, slice(None))):
+            squared[touched] += slope * slope
+            layer[touched] -= learning_rate * slope / np.sqrt(squared[touched] + 1e-4)
+
+
 def _train_epoch(start: Network, shards: PartialSums, learning_rate: float, seed: int) -> Network:
-    """The row-weighted mean of the copies that tasks train from `start` with Adam."""
+    """The row-weighted mean of the copies that tasks train from `start`."""
 
     def add(sums: np.ndarray, batch: pa.RecordBatch) -> None:
         # `sums` holds the rows seen, then the task's weights times that count, ready for averaging.
         weights = sums[1:] / sums[0] if sums[0] else start.flat()
-        network = start.viewing(weights)
-        ids, mask = _ids_and_mask(batch["input_ids"], batch["attention_mask"])
-        labels, order = batch["label"].to_numpy(), np.random.default_rng(seed).permutation(len(batch))
-        momentum, scale = np.zeros_like(weights), np.zeros_like(weights)
-        for step, part in enumerate(chunks(len(order), _ROWS_PER_STEP), start=1):
-            gradient = network.gradient(ids[order[part]], mask[order[part]], labels[order[part]]).flat()
-            momentum += 0.1 * (gradient - momentum)
-            scale += 0.001 * (gradient * gradient - scale)
-            weights -= learning_rate / (1 - 0.9**step) * momentum / (np.sqrt(scale / (1 - 0.999**step)) + 1e-8)
+        _descend(start.viewing(weights), batch, learning_rate, seed)
         sums[0] += len(batch)
         sums[1:] = weights * sums[0]
 
@@ -129,13 +135,15 @@ def finetune(
     classes: int,
     checkpoint_dir: str,
     epochs: int = 3,
-    learning_rate: float = 0.03,
+    learning_rate: float = 0.2,
     seed: int = 42,
 ) -> list[Network]:
     """Train on rows of `ticket_id`, `input_ids`, `attention_mask` and `label`; returns each epoch's network.
 
     Every epoch is saved under `checkpoint_dir`, and a run that finds epochs there goes on after them.
     """
+    if token_vectors.size > MAX_MODEL_NUMBERS:
+        raise ValueError(f"Token vectors go to every task and may hold {MAX_MODEL_NUMBERS} numbers at most.")
     spark, size = training.sparkSession, training.count()
     if not size:
         raise ValueError("There are no training rows.")

@@ -4,10 +4,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.vectors import chunks, from_matrix, to_matrix, unit_rows
+from ticketloom.models.interfaces import Encoder
+from ticketloom.operators.inference import embed
 from ticketloom.operators.partial_sums import PartialSums
 from ticketloom.operators.sizing import collect_bounded
 from ticketloom.sources.storage import materialize
@@ -78,6 +80,10 @@ class TopicModel:
         matched = rows.withColumn("_match", nearest_topic.asNondeterministic()("embedding"))
         return matched.withColumns({name: F.col("_match")[name] for name in ("topic", "confidence")}).drop("_match")
 
+    def assign_text(self, rows: DataFrame, text: Column | str, encoder: Encoder) -> DataFrame:
+        """The same for new text, embedded by the encoder behind the model's own vectors."""
+        return self.assign(embed(rows, text, encoder)).drop("embedding")
+
     def recentred(self, points: PartialSums) -> "TopicModel":
         """One pass over `embedding` and `weight`: each centre moves to the mean of the points that choose it.
 

@@ -1,6 +1,7 @@
 """The tables behind a topic viewer (Sievert and Shirley 2014): relevant words, salient words and distances.
 
 All start from rows of `topic`, `word` and `occurrences`, which may be counted or expected under a model.
+Any further column, such as `category`, marks off models that are viewed side by side.
 """
 
 import math
@@ -10,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ticketloom.functions.text import letter_tokens
 from ticketloom.functions.vectors import list_lengths
@@ -29,17 +31,23 @@ def count_topic_words(tickets: DataFrame, stop_words: DataFrame) -> DataFrame:
     return materialize(counts.join(stop_words.select(F.col("token").alias("word")), "word", "left_anti"))
 
 
-def _topic_totals(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("topic").agg(F.sum("occurrences").alias("in_topic"))
+def _model_keys(counts: DataFrame) -> list[str]:
+    return [name for name in counts.columns if name not in ("topic", "word", "occurrences")]
+
+
+def _with_total(rows: DataFrame, counts: DataFrame, keys: list[str], name: str) -> DataFrame:
+    total = F.sum("occurrences").alias(name)
+    if keys:
+        return join_lookup(rows, counts.groupBy(keys).agg(total), keys)
+    return rows.withColumn(name, counts.agg(total).scalar())
 
 
 def _with_totals(counts: DataFrame) -> DataFrame:
     """Add the occurrences `in_topic`, those `of_word` and those `overall`. A word has one row per topic."""
-    totals = {
-        "of_word": F.sum("occurrences").over(Window.partitionBy("word")),
-        "overall": counts.agg(F.sum("occurrences")).scalar(),
-    }
-    return join_lookup(counts, _topic_totals(counts), ["topic"]).withColumns(totals)
+    models = _model_keys(counts)
+    summed = _with_total(counts, counts, [*models, "topic"], "in_topic")
+    summed = _with_total(summed, counts, models, "overall")
+    return summed.withColumn("of_word", F.sum("occurrences").over(Window.partitionBy(*models, "word")))
 
 
 def _share(part: str, whole: str) -> Column:
@@ -48,51 +56,62 @@ def _share(part: str, whole: str) -> Column:
 
 def relevant_words(counts: DataFrame, n: int = 30, balance: float = 0.6) -> DataFrame:
     """Each topic's prevalence and `n` most relevant words; `balance` 1 ranks by probability and 0 by lift."""
+    keys = [*_model_keys(counts), "topic"]
     probability = _share("occurrences", "in_topic")
     relevance = balance * F.log(probability) + (1 - balance) * F.log(probability / _share("of_word", "overall"))
-    scored = _with_totals(counts).select(
-        "topic", "word", relevance.alias("relevance"), _share("in_topic", "overall").alias("prevalence")
-    )
-    ranked = top_per_group(scored, ["topic"], [F.round("relevance", RANKING_DECIMALS).desc(), "word"], n)
-    return ranked.select("topic", "rank", "word", "relevance", "prevalence")
+    scored = _with_totals(counts).withColumns({"relevance": relevance, "prevalence": _share("in_topic", "overall")})
+    ranked = top_per_group(scored, keys, [F.round("relevance", RANKING_DECIMALS).desc(), "word"], n)
+    return ranked.select(*keys, "rank", "word", "relevance", "prevalence")
 
 
 def salient_words(counts: DataFrame, n: int = 30) -> DataFrame:
     """The `n` words that are both frequent and telling about the topic (Chuang et al. 2012)."""
+    models = _model_keys(counts)
     lift = _share("occurrences", "of_word") / _share("in_topic", "overall")
     saliency = F.sum(_share("occurrences", "overall") * F.log(lift)).alias("saliency")
-    scored = _with_totals(counts).groupBy("word").agg(F.sum("occurrences").alias("occurrences"), saliency)
-    return top_overall(scored, [-F.round("saliency", RANKING_DECIMALS), F.col("word")], n)
+    scored = _with_totals(counts).groupBy(*models, "word").agg(F.sum("occurrences").alias("occurrences"), saliency)
+    order = [-F.round("saliency", RANKING_DECIMALS), F.col("word")]
+    ranked = top_per_group(scored, models, order, n) if models else top_overall(scored, order, n)
+    return ranked.select(*models, "rank", "word", "occurrences", "saliency")
+
+
+def _savings(shares: np.ndarray) -> np.ndarray:
+    """What some words, a row of shares each, take off the divergence of every two topics."""
+    savings = np.zeros((shares.shape[1],) * 2)
+    for place in range(len(savings)):
+        held = shares[shares[:, place] > 0]
+        savings[place] = held[:, place] @ np.log1p(held / held[:, [place]]) / 2
+    return savings + savings.T
 
 
 def divergences(counts: DataFrame) -> DataFrame:
-    """The Jensen-Shannon divergence between the word distributions of every two topics.
+    """The Jensen-Shannon divergence between the words of every two topics. Models must share their topic ids.
 
-    It is ln 2 less what the shared words save. The vocabulary is split over tasks, each adds its words'
-    savings into one topic-by-topic matrix, and only those matrices are summed: no row per word and pair exists.
+    It is ln 2 less what the shared words save. The vocabulary is split over tasks, which add their words'
+    savings into topic-by-topic matrices, and only those are summed: no row per word and pair exists.
     """
-    totals = collect_bounded(_topic_totals(counts), MAX_COMPARED_TOPICS)
-    if totals is None:
+    models = _model_keys(counts)
+    listed = collect_bounded(counts.select("topic").distinct(), MAX_COMPARED_TOPICS)
+    if listed is None:
         raise ValueError(f"Distances are given for {MAX_COMPARED_TOPICS} topics at most.")
-    totals = totals.sort_by("topic")
-    topics, sizes = totals["topic"].to_numpy().astype(np.int64), totals["in_topic"].to_numpy()
+    topics = np.sort(listed["topic"].to_numpy()).astype(np.int64)
 
     def sum_savings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        savings = np.zeros((len(topics), len(topics)))
+        first, second = np.triu_indices(len(topics), 1)
         for batch in batches:
-            uses = batch["uses"].flatten()
+            uses, owners = batch["uses"].flatten(), np.repeat(np.arange(len(batch)), list_lengths(batch["uses"]))
             shares = np.zeros((len(batch), len(topics)))
-            owners = np.repeat(np.arange(len(batch)), list_lengths(batch["uses"]))
-            places = np.searchsorted(topics, uses.field("topic").to_numpy())
-            shares[owners, places] = uses.field("occurrences").to_numpy() / sizes[places]
-            for place in range(len(topics)):
-                held = shares[shares[:, place] > 0]
-                savings[place] += held[:, place] @ np.log1p(held / held[:, [place]]) / 2
-        first, second = np.triu_indices(len(topics), 1)
-        saved = savings[first, second] + savings[second, first]
-        yield pa.record_batch([topics[first], topics[second], saved], ["topic_a", "topic_b", "saved"])
-
-    by_word = counts.groupBy("word").agg(F.collect_list(F.struct("topic", "occurrences")).alias("uses"))
-    partials = by_word.select("uses").mapInArrow(sum_savings, "topic_a bigint, topic_b bigint, saved double")
+            shares[owners, np.searchsorted(topics, uses.field("topic"))] = uses.field("share")
+            codes = batch["model"].dictionary_encode().indices.to_numpy()
+            for rows in (np.flatnonzero(codes == code) for code in np.unique(codes)):
+                model = batch.select(models).take(np.full(len(first), rows[0])).columns
+                columns = [*model, topics[first], topics[second], _savings(shares[rows])[first, second]]
+                yield pa.record_batch(columns, [*models, "topic_a", "topic_b", "saved"])
+
+    use = F.struct("topic", _share("occurrences", "in_topic").alias("share"))
+    by_word = _with_total(counts, counts, [*models, "topic"], "in_topic").groupBy(*models, "word")
+    words = by_word.agg(F.collect_list(use).alias("uses")).withColumn("model", F.to_json(F.struct(*models)))
+    pair = StructType.fromDDL("topic_a bigint, topic_b bigint, saved double")
+    partials = words.drop("word").mapInArrow(sum_savings, StructType([*counts.select(models).schema, *pair]))
     divergence = F.greatest(math.log(2) - F.sum("saved"), F.lit(0.0))
-    return partials.groupBy("topic_a", "topic_b").agg(divergence.alias("divergence"))
+    return partials.groupBy(*models, "topic_a", "topic_b").agg(divergence.alias("divergence"))

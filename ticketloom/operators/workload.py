@@ -4,7 +4,8 @@ The reports take tickets with a `created` time. With `weight`, each row stands f
 that all of them can be drawn from one small table of hourly counts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,21 +113,32 @@ def flag_trend(tickets: DataFrame, flag: Column, weight: str | None = None) -> D
 
 
 def all_reports(report_tickets: DataFrame, workbook_rows: DataFrame) -> dict[str, DataFrame]:
-    """The seven workload reports by name, each with the columns `period`, `item` and `n`.
-
-    The two inputs are joined once, into hourly counts that six of the reports share.
-    """
+    """The seven workload reports by name. The inputs are joined once, into hourly counts that six of them share."""
     keys = dates.hour_start("created").alias("created"), "category", asks_for_change().alias("changes")
     hourly = materialize(calendar_table(report_tickets, workbook_rows).groupBy(*keys).count())
-    heatmap = by_weekday_and_hour(hourly, "count").select("weekday", F.posexplode("by_hour").alias("hour", "n"))
+    return {
+        "monthly": by_month(hourly, "count"),
+        "weekday": by_weekday(hourly, "count"),
+        "hourly": by_hour(hourly, "count"),
+        "heatmap": by_weekday_and_hour(hourly, "count"),
+        "categories": category_trend(hourly, "count"),
+        "changes": flag_trend(hourly, F.col("changes"), "count"),
+        "words": top_summary_words(report_tickets.fillna(REPORT_DEFAULTS)),
+    }
+
+
+def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The seven reports as one table of `report`, `period`, `item` and the count `n`."""
     month, hour, blank = dates.month_label("month_start"), F.format_string("%02d", "hour"), F.lit("")
+    cells = reports["heatmap"].select("weekday", F.posexplode("by_hour").alias("hour", "tickets"))
     layouts = {
-        "monthly": by_month(hourly, "count").select(month, blank, "tickets"),
-        "weekday": by_weekday(hourly, "count").select(blank, "weekday", "tickets"),
-        "hourly": by_hour(hourly, "count").select(hour, blank, "tickets"),
-        "heatmap": heatmap.select(hour, "weekday", "n"),
-        "categories": category_trend(hourly, "count").select(month, "category", "tickets"),
-        "changes": flag_trend(hourly, F.col("changes"), "count").select(month, blank, "flagged"),
-        "words": top_summary_words(report_tickets.fillna(REPORT_DEFAULTS)).select(blank, "word", "occurrences"),
+        "monthly": reports["monthly"].select(month, blank, "tickets"),
+        "weekday": reports["weekday"].select(blank, "weekday", "tickets"),
+        "hourly": reports["hourly"].select(hour, blank, "tickets"),
+        "heatmap": cells.select(hour, "weekday", "tickets"),
+        "categories": reports["categories"].select(month, "category", "tickets"),
+        "changes": reports["changes"].select(month, blank, "flagged"),
+        "words": reports["words"].select(blank, "word", "occurrences"),
     }
-    return {name: report.toDF("period", "item", "n") for name, report in layouts.items()}
+    named = (rows.select(F.lit(name), "*") for name, rows in layouts.items())
+    return reduce(DataFrame.union, named).toDF("report", "period", "item", "n")

@@ -16,6 +16,7 @@ from ticketloom.plans.desk import FIELD_PATTERNS
 from ticketloom.plans.subtopics import read_subtopics
 from ticketloom.sources.storage import exists, materialize, output_folder, run_together
 from ticketloom.sources.tables import read_table
+from ticketloom.streaming.outliers import pool_table
 
 __all__ = [
     "assign_topics",
@@ -123,9 +124,12 @@ def triage_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.case_outcomes(triage_conversations(spark, data_dir))
 
 
-def refit_on_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refit_on_outliers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stream_dir: str | None = None
+) -> DataFrame:
     """Learn new topics from the opening requests that fit no known one, and return each request's new topic.
 
+    They come from the pool that `stream_outlier_pool` keeps in `stream_dir`, or else from the chat log.
     Writes the extended `topic_model`, `new_topics.parquet` (these still need subtopics and field schemas),
     and the requests that stay in the pool as `remaining_pool.parquet`.
     """
@@ -133,7 +137,10 @@ def refit_on_outliers(spark: SparkSession, data_dir: str, output_dir: str | None
     model = read_topic_model(spark, data_dir)
     labels = read_table(spark, data_dir, "topic_tickets").agg(F.greatest(F.max("topic"), F.lit(OUTLIER)))
     first_topic = int(model.topics.max(initial=labels.first()[0])) + 1
-    pool = delivered_once(routing.unmatched_openers(read_table(spark, data_dir, "chat_requests"), model))
+    if stream_dir:
+        pool = pool_table(spark, stream_dir).read()
+    else:
+        pool = delivered_once(routing.unmatched_openers(read_table(spark, data_dir, "chat_requests"), model))
     grouped, extended = routing.learn_from_pool(pool, model, first_topic)
     grouped = materialize(grouped)
 

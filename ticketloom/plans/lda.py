@@ -15,17 +15,19 @@ TOPICS_PER_CATEGORY = 8
 TOPICS_OVERALL = 13
 
 
-def _prepare(tickets: DataFrame, lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each document's informative lemmas and phrases, once each, and the size of every category's corpus."""
-    lemmas = corpus.documents(corpus.lemmatize(tickets, lexicon), F.col("lemmas"))
+def _prepare(spark: SparkSession, data_dir: str, by_category: bool) -> tuple[DataFrame, DataFrame]:
+    """Each document's informative lemmas and phrases, once each, and every corpus's size and whether it is `fitted`."""
+    tickets = read_spread(spark, data_dir, "tickets")
+    if not by_category:
+        tickets = tickets.withColumn("category", F.lit("all"))
+    lemmas = corpus.documents(corpus.lemmatize(tickets, read_table(spark, data_dir, "lexicon")), F.col("lemmas"))
     documents = materialize(corpus.prune_terms(materialize(corpus.merge_phrases(lemmas))).drop("counts"))
-    return documents, materialize(corpus.corpus_sizes(documents.withColumnRenamed("terms", "tokens")))
+    sizes = corpus.corpus_sizes(documents, "terms", corpus.MIN_DOCUMENTS if by_category else 1)
+    return documents, materialize(sizes.withColumn("fitted", F.col("modelled") & (F.col("vocabulary") > 0)))
 
 
-def _fit_overall(spark: SparkSession, data_dir: str) -> tuple[DataFrame, LdaModel]:
-    tickets = read_spread(spark, data_dir, "tickets").withColumn("category", F.lit("all"))
-    documents, sizes = _prepare(tickets, read_table(spark, data_dir, "lexicon"))
-    return documents, fit_lda(documents, sizes, TOPICS_OVERALL)
+def _fit(documents: DataFrame, sizes: DataFrame, by_category: bool) -> LdaModel:
+    return fit_lda(documents, sizes.where("fitted"), TOPICS_PER_CATEGORY if by_category else TOPICS_OVERALL)
 
 
 def lda_by_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -34,10 +36,9 @@ def lda_by_category(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes the dictionaries and topics to `lda_model`, and the categories too small to fit to `skipped.parquet`.
     """
     folder = output_folder(spark, output_dir)
-    documents, sizes = _prepare(read_spread(spark, data_dir, "tickets"), read_table(spark, data_dir, "lexicon"))
-    fitted = F.col("modelled") & (F.col("vocabulary") > 0)
-    sizes.where(~fitted).select("category", "documents", "vocabulary").write.parquet(f"{folder}/skipped.parquet")
-    return fit_lda(documents, sizes.where(fitted), TOPICS_PER_CATEGORY).save(f"{folder}/lda_model").top_terms(30)
+    documents, sizes = _prepare(spark, data_dir, by_category=True)
+    sizes.where("NOT fitted").select("category", "documents", "vocabulary").write.parquet(f"{folder}/skipped.parquet")
+    return _fit(documents, sizes, by_category=True).save(f"{folder}/lda_model").top_terms(30)
 
 
 def lda_global(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,29 +47,32 @@ def lda_global(spark: SparkSession, data_dir: str, output_dir: str | None = None
     Writes the dictionary and topics to `lda_model`, and their shares of the corpus to `topic_shares.parquet`.
     """
     folder = output_folder(spark, output_dir)
-    model = _fit_overall(spark, data_dir)[1].save(f"{folder}/lda_model")
+    documents, sizes = _prepare(spark, data_dir, by_category=False)
+    model = _fit(documents, sizes, by_category=False).save(f"{folder}/lda_model")
     model.topic_shares().drop("category").write.parquet(f"{folder}/topic_shares.parquet")
     return model.top_terms(10).drop("category")
 
 
 def lda_word_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Under the thirteen overall topics: each document's mixture and leading topic, and each of its terms' topic."""
-    documents, model = _fit_overall(spark, data_dir)
-    inferred = model.transform(documents)
+    documents, sizes = _prepare(spark, data_dir, by_category=False)
+    inferred = _fit(documents, sizes, by_category=False).transform(documents)
     return inferred.select("ticket_id", arg_max("mixture").alias("topic"), "mixture", "terms", "term_topics")
 
 
-def lda_term_relevance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The topic viewer's tables for the thirteen overall topics; returns prevalence and the ten most relevant terms.
+def lda_term_relevance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, by_category: bool = True
+) -> DataFrame:
+    """The topic viewer's tables for each category's topics, or the overall ones: prevalence and relevant terms.
 
     Also writes `salient_terms.parquet` and `topic_distances.parquet`.
     """
     folder = output_folder(spark, output_dir)
-    weights = _fit_overall(spark, data_dir)[1].term_weights()
-    counts = materialize(weights.select("topic", F.col("term").alias("word"), "occurrences"))
+    weights = _fit(*_prepare(spark, data_dir, by_category), by_category).term_weights()
+    counts = materialize(weights.select("category", "topic", F.col("term").alias("word"), "occurrences"))
     run_together(
         spark,
         lambda: topic_viewer.salient_words(counts).write.parquet(f"{folder}/salient_terms.parquet"),
         lambda: topic_viewer.divergences(counts).write.parquet(f"{folder}/topic_distances.parquet"),
     )
-    return topic_viewer.relevant_words(counts, n=10)
+    return topic_viewer.relevant_words(counts)

@@ -1,6 +1,6 @@
 """Reports on the desk's workload, for staffing and for spotting trends."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,8 +47,7 @@ def workload_reports(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = output_folder(spark, output_dir)
     reports = workload.all_reports(*(read_table(spark, data_dir, name) for name in ("report_tickets", "workbook_rows")))
     writes = [partial(save_table, rows, f"{folder}/{name}.parquet") for name, rows in reports.items()]
-    stored = zip(reports, run_together(spark, *writes))
-    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("report"), "*") for name, rows in stored))
+    return workload.stack_reports(dict(zip(reports, run_together(spark, *writes))))
 
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,12 +28,6 @@ SESSIONS = f"conv_id bigint, highest_turn int, held {ROUTE}"
 _REQUEST_IDS_PER_BLOCK = 2**20
 
 
-def _unseen(requests: DataFrame, results: DataFrame) -> DataFrame:
-    """Each request without a result yet, once. Ids ascend, so the bound lets the scan skip most old results."""
-    recent = results.where(F.col("request_id") >= F.lit(requests.agg(F.min("request_id")).first()[0]))
-    return delivered_once(requests).join(recent, "request_id", "left_anti")
-
-
 def _with_lateness(turns: DataFrame, sessions: DataFrame) -> DataFrame:
     """Add the route `held` before the batch, and `late` for turns no higher than one that arrived before them."""
     arrivals = join_lookup(turns, sessions, ["conv_id"]).withColumn("before", F.col("turn"))
@@ -64,19 +58,18 @@ def follow_triage(
     """
     spark = requests.sparkSession
     results = BatchTable(spark, f"{folder}/results", RESULTS)
-    rejected = BatchTable(spark, f"{folder}/rejected", REJECTED, ["request_id"])
+    rejected = BatchTable(spark, f"{folder}/rejected", REJECTED)
     sessions = BatchTable(spark, f"{folder}/sessions", SESSIONS, ["conv_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rejected.commit(batch_id, delivered_once(batch.where(~has_text("message"))))
-        fresh = _unseen(with_message(batch), results.read(before=batch_id))
+        rejected.commit(batch_id, batch.where(~has_text("message")))
         known = sessions.read(before=batch_id, matching=batch.select("conv_id").distinct())
-        turns = materialize(_with_lateness(fresh, known))
+        turns = materialize(_with_lateness(with_message(batch), known))
 
         on_time = with_priority(replay(turns.where(~F.col("late")), model), rules)
         late = turns.where("late").select("request_id", "conv_id", "turn", F.lit("late").alias("outcome"))
         stored = results.commit(batch_id, on_time.unionByName(late, allowMissingColumns=True))
         sessions.commit(batch_id, _sessions_after(stored))
 
-    run_stream(prepare_turns(requests, router, context), handle, folder, every)
+    run_stream(delivered_once(prepare_turns(requests, router, context)), handle, folder, every)
     return results.read()
