@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, physical_plan, records, session_settings
 from ticketloom.functions.text import words
-from ticketloom.operators import lookups, priority, ranking, running
+from ticketloom.operators import priority
 from ticketloom.operators.candidates import with_ranked_candidates
-from ticketloom.operators.partial_sums import PartialSums
-from ticketloom.operators.sizing import collect_bounded
 from ticketloom.plans.subtopics import read_subtopics
+from ticketloom.scaling import lookups, ranking, running
+from ticketloom.scaling.partial_sums import PartialSums
+from ticketloom.scaling.sizing import collect_bounded
 from ticketloom.sources.starter_rules import starter_rules
 from ticketloom.sources.tables import read_stop_words, read_table
 

@@ -1,4 +1,7 @@
-"""Files go out and come back unchanged, and storage never takes half-written output for finished."""
+"""Files go out and come back unchanged, and storage never takes half-written output for finished.
+
+The exports and garbled cells here are made up for the tests.
+"""
 
 import json
 import random
@@ -21,7 +24,7 @@ from tests.support import (
 )
 from ticketloom.__main__ import main
 from ticketloom.plans import corpus, intake, priority, workload
-from ticketloom.sources import storage
+from ticketloom.scaling import storage
 from ticketloom.sources.csv_files import read_csv, save_csv, write_csv
 from ticketloom.sources.json_files import save_json_lines, write_json_arrays
 from ticketloom.sources.tables import read_table

@@ -30,7 +30,9 @@ def term_affinities(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return np.exp(digamma(counts) - digamma(totals))
 
 
-def infer(lengths: np.ndarray, affinities: np.ndarray, priors: np.ndarray, steps: int = 12):
+def infer(
+    lengths: np.ndarray, affinities: np.ndarray, priors: np.ndarray, steps: int = 12
+) -> tuple[np.ndarray, np.ndarray]:
     """Each document's Dirichlet parameters over topics, and each word's distribution over topics.
 
     `affinities` has one row per word, documents end to end, and `priors` one row per document.

@@ -10,10 +10,11 @@ from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from ticketloom.functions.batches import batch_udf
+
 # Stands for text that is not JSON; None cannot, because null is JSON.
 INVALID = NotImplemented
 
@@ -43,11 +44,10 @@ def parsed_by(parse: Callable[[str | None], object], schema: str, text: Column |
     struct = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(struct)
 
-    @F.arrow_udf(struct)
+    @batch_udf(struct)
     def parse_json(texts: pa.Array) -> pa.Array:
         encoded = texts.dictionary_encode(null_encoding="encode")
         parsed = [parse(distinct) for distinct in encoded.dictionary.to_pylist()]
         return pa.array(parsed, arrow_type).take(encoded.indices)
 
-    # Without this mark, Spark copies the call into every filter on its result.
-    return parse_json.asNondeterministic()(text)
+    return parse_json(text)

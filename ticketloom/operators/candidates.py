@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from ticketloom.functions.arrays import let
+from ticketloom.functions.batches import batch_udf
 from ticketloom.functions.vectors import chunks, cosine, norm, regroup, to_matrix, unit_rows
-from ticketloom.operators.lookups import join_lookup
-from ticketloom.operators.sizing import collect_bounded
+from ticketloom.scaling.lookups import join_lookup
+from ticketloom.scaling.sizing import collect_bounded
 
 MAX_SHIPPED_SUBTOPICS = 10_000
 
@@ -51,12 +52,11 @@ def _ranked_in_tasks(subtopics: pa.Table, entry: StructType) -> Column:
         columns = [similarities[order], *(detail.take(places) for detail in details)]
         return regroup(pa.StructArray.from_arrays(columns, entry.names), lengths)
 
-    @F.arrow_udf(ArrayType(entry.toNullable()))
+    @batch_udf(ArrayType(entry.toNullable()))
     def rank_candidates(topics: pa.Array, embeddings: pa.Array) -> pa.Array:
         return pa.concat_arrays([rank_chunk(topics[chunk], embeddings[chunk]) for chunk in chunks(len(topics))])
 
-    # Without this mark, Spark copies the call into every filter on its result.
-    return rank_candidates.asNondeterministic()("topic", "embedding")
+    return rank_candidates("topic", "embedding")
 
 
 def _ranked_by_join(rows: DataFrame, subtopics: DataFrame, details: list[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ticketloom.functions.text import WORD_CHARACTERS
 from ticketloom.operators.features import encode_label, label_names, learn_vocabulary
 from ticketloom.operators.splits import with_class_weights
-from ticketloom.sources.storage import materialize
+from ticketloom.scaling.storage import materialize
 
 
 class Learner(NamedTuple):

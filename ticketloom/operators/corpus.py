@@ -16,9 +16,9 @@ from ticketloom.functions.text import or_default, plain_tokens, split_words
 from ticketloom.functions.vectors import unit
 from ticketloom.models.interfaces import Tagger
 from ticketloom.operators.inference import apply_model
-from ticketloom.operators.lookups import join_lookup, lookup_each, unnest
-from ticketloom.operators.ranking import number_within
-from ticketloom.sources.storage import materialize
+from ticketloom.scaling.lookups import join_lookup, lookup_each, unnest
+from ticketloom.scaling.ranking import number_within
+from ticketloom.scaling.storage import materialize
 
 CONTENT_WORD_CLASSES = ("NOUN", "ADJ", "VERB", "ADV")
 MIN_DOCUMENTS = 10

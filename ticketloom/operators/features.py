@@ -11,8 +11,8 @@ from ticketloom.functions.vectors import unit
 from ticketloom.models.interfaces import Tokenizer
 from ticketloom.operators.corpus import bags
 from ticketloom.operators.inference import apply_model
-from ticketloom.operators.lookups import lookup_each
-from ticketloom.operators.sizing import collect_bounded
+from ticketloom.scaling.lookups import lookup_each
+from ticketloom.scaling.sizing import collect_bounded
 
 PADDING_ID = 0
 UNKNOWN_ID = 1

@@ -12,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketloom.functions.batches import batch_udf
 from ticketloom.functions.vectors import add_rows, chunks, from_matrix, to_matrix, unit_rows
-from ticketloom.operators.partial_sums import PartialSums
 from ticketloom.operators.topic_model import MAX_MODEL_NUMBERS
-from ticketloom.sources.storage import materialize, write_once
+from ticketloom.scaling.partial_sums import PartialSums
+from ticketloom.scaling.storage import materialize, write_once
 
 # Fewer rows than this teach a task's copy too little between two averagings.
 MIN_ROWS_PER_TASK = 2_000
@@ -55,7 +56,7 @@ class Network(NamedTuple):
     def logits(self) -> Column:
         """The logits for each row's `input_ids` and `attention_mask`."""
 
-        @F.arrow_udf("array<double>")
+        @batch_udf("array<double>")
         def network_logits(input_ids: pa.Array, attention_mask: pa.Array) -> pa.Array:
             ids, mask = _ids_and_mask(input_ids, attention_mask, len(self.token_vectors))
             parts = [self._forward(ids[rows], mask[rows])[0] for rows in chunks(len(ids), _ROWS_PER_PREDICTION)]

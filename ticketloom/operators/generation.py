@@ -11,12 +11,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketloom.functions.batches import batch_udf
 from ticketloom.functions.text import digest
 from ticketloom.models.interfaces import Call, LanguageModel, Settings
-from ticketloom.operators.lookups import join_lookup
-from ticketloom.operators.ranking import first_per_key
-from ticketloom.operators.sizing import spread
-from ticketloom.sources.storage import materialize
+from ticketloom.scaling.lookups import join_lookup
+from ticketloom.scaling.ranking import first_per_key
+from ticketloom.scaling.sizing import spread
+from ticketloom.scaling.storage import materialize
 
 
 class Retries(NamedTuple):
@@ -82,12 +83,12 @@ def generate(
         {"answer": pa.string(), "attempts": pa.int32(), "error": pa.string(), "error_detail": pa.string()}
     )
 
-    @F.arrow_udf("answer string, attempts int, error string, error_detail string")
+    @batch_udf("answer string, attempts int, error string, error_detail string")
     def ask_model(prompts: pa.Array, contexts: pa.Array) -> pa.Array:
         calls = [Call(text, settings, row) for text, row in zip(prompts.to_pylist(), contexts.to_pylist())]
         return pa.array(ask_all(model, calls, retries, is_valid), outcome_type)
 
-    outcome = ask_model.asNondeterministic()(prompt, F.struct(*rows.columns))
+    outcome = ask_model(prompt, F.struct(*rows.columns))
     return rows.withColumn("_outcome", outcome).select(*rows.columns, "_outcome.*")
 
 

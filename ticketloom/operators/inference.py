@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from ticketloom.functions.batches import batch_udf
 from ticketloom.functions.text import Text
 from ticketloom.functions.vectors import arg_max, from_matrix, pack
 from ticketloom.models.interfaces import Classifier, Encoder
@@ -34,15 +35,14 @@ def apply_model(
             return from_matrix(results).cast(arrow_type)
         return pa.array(results, arrow_type)
 
-    @F.arrow_udf(spark_type)
+    @batch_udf(spark_type)
     def run_model(texts: pa.Array) -> pa.Array:
         encoded = texts.dictionary_encode()
         distinct = encoded.dictionary.to_pylist()
         results = [call(distinct[start : start + batch_size]) for start in range(0, len(distinct), batch_size)]
         return pa.concat_arrays(results or [pa.array([], arrow_type)]).take(encoded.indices)
 
-    # Without this mark, Spark may copy the call and so run the model more than once per row.
-    return run_model.asNondeterministic()(text)
+    return run_model(text)
 
 
 def embed(rows: DataFrame, text: Text, encoder: Encoder, batch_size: int = BATCH_SIZE) -> DataFrame:

@@ -5,6 +5,7 @@ variational EM serves all categories: tasks infer the topics of whichever docume
 expected counts, so a dominant category is spread like any other.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,19 +16,20 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions import dirichlet
 from ticketloom.functions.arrays import let, total
+from ticketloom.functions.batches import batch_udf
 from ticketloom.functions.vectors import add_rows, arg_max, from_matrix, list_lengths, regroup, to_matrix
 from ticketloom.operators.corpus import dictionary
-from ticketloom.operators.lookups import join_lookup, lookup_each
-from ticketloom.operators.partial_sums import PartialSums
-from ticketloom.operators.ranking import top_per_group
-from ticketloom.operators.sizing import collect_bounded
 from ticketloom.operators.topic_model import MAX_MODEL_NUMBERS
-from ticketloom.sources.storage import materialize, run_together, save_table
+from ticketloom.scaling.lookups import join_lookup, lookup_each
+from ticketloom.scaling.partial_sums import PartialSums
+from ticketloom.scaling.ranking import top_per_group
+from ticketloom.scaling.sizing import collect_bounded
+from ticketloom.scaling.storage import materialize, run_together, save_table
 
 _DOCUMENTS_PER_CHUNK = 1024
 
 
-def _per_topic(topics: int, value) -> Column:
+def _per_topic(topics: int, value: Callable[[int], Column]) -> Column:
     return F.array(*(value(topic) for topic in range(topics)))
 
 
@@ -91,7 +93,7 @@ class LdaModel:
         """Add `inferred`, with the model joined or broadcast to the documents as its size allows."""
         topics = self.topics
 
-        @F.arrow_udf("posterior array<double>, logs array<double>, shares array<array<double>>")
+        @batch_udf("posterior array<double>, logs array<double>, shares array<array<double>>")
         def infer_topics(counts: pa.Array, totals: pa.Array, priors: pa.Array) -> pa.Array:
             lengths, term_counts = list_lengths(counts), to_matrix(counts.flatten(), topics)
             term_totals = to_matrix(totals, topics).repeat(lengths, axis=0)
@@ -104,7 +106,7 @@ class LdaModel:
         table = self.terms.select("category", F.col("term").alias("key"), F.col("counts").alias("value"))
         fitted = join_lookup(documents, self.categories.select("category", "totals", "prior"), ["category"], "inner")
         looked_up = lookup_each(fitted, "terms", table, "_counts", group="category")
-        return looked_up.withColumn("inferred", infer_topics.asNondeterministic()("_counts", "totals", "prior"))
+        return looked_up.withColumn("inferred", infer_topics("_counts", "totals", "prior"))
 
 
 def fit_lda(
@@ -161,7 +163,9 @@ def _fit_in_tasks(documents: DataFrame, terms: pa.Table, categories: pa.Table, t
     return LdaModel(topics, spark.createDataFrame(terms), spark.createDataFrame(categories))
 
 
-def _expect(corpus: PartialSums, affinities: np.ndarray, priors: np.ndarray, owners: np.ndarray):
+def _expect(
+    corpus: PartialSums, affinities: np.ndarray, priors: np.ndarray, owners: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """One pass: every term's expected counts, and every category's mean expected log shares."""
     sections = [len(affinities), len(affinities) + len(priors)]
 
@@ -188,7 +192,7 @@ def _with_totals(topics: int, terms: DataFrame, categories: DataFrame) -> LdaMod
 def _fit_by_joins(documents: DataFrame, model: LdaModel, passes: int) -> LdaModel:
     topics = model.topics
 
-    @F.arrow_udf("array<double>")
+    @batch_udf("array<double>")
     def improved_prior(priors: pa.Array, mean_logs: pa.Array) -> pa.Array:
         return from_matrix(dirichlet.improved_priors(to_matrix(priors, topics), to_matrix(mean_logs, topics)))
 

@@ -12,8 +12,8 @@ from ticketloom.functions.prompts import RATING_INSTRUCTION, rating_prompt
 from ticketloom.functions.text import strip, words
 from ticketloom.models.interfaces import LanguageModel, Settings
 from ticketloom.operators.generation import generate, once_per_value
-from ticketloom.operators.lookups import MAX_INLINED_WORDS, join_lookup, lookup_each, unnest
-from ticketloom.operators.sizing import collect_bounded
+from ticketloom.scaling.lookups import MAX_INLINED_WORDS, join_lookup, lookup_each, unnest
+from ticketloom.scaling.sizing import collect_bounded
 
 PRIORITIES = ("Low", "Medium", "High")
 RATING_SETTINGS = Settings(max_tokens=1, stop=("\n",))

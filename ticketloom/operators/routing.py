@@ -12,7 +12,7 @@ from ticketloom.operators.candidates import with_ranked_candidates
 from ticketloom.operators.clustering import extend, fit_dense_groups
 from ticketloom.operators.subtopics import with_schemas
 from ticketloom.operators.topic_model import TopicModel
-from ticketloom.sources.storage import materialize
+from ticketloom.scaling.storage import materialize
 
 NO_SCHEMA = "N/A"
 POOL_BELOW_CONFIDENCE = 0.25

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketloom.operators.lookups import join_lookup
+from ticketloom.scaling.lookups import join_lookup
 
 _BUCKET_BITS = 16
 

@@ -19,9 +19,9 @@ from ticketloom.models.interfaces import Encoder, LanguageModel, Settings
 from ticketloom.operators.candidates import with_ranked_candidates
 from ticketloom.operators.generation import Retries, generate
 from ticketloom.operators.inference import embed
-from ticketloom.operators.ranking import first_per_key, in_rank_order, last_per_key, top_per_group
-from ticketloom.operators.sizing import across_cores
-from ticketloom.sources.storage import materialize
+from ticketloom.scaling.ranking import first_per_key, in_rank_order, last_per_key, top_per_group
+from ticketloom.scaling.sizing import across_cores
+from ticketloom.scaling.storage import materialize
 
 NO_MATCH = "None"
 UNMATCHED_GROUP = "unknown"

@@ -7,12 +7,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketloom.functions.batches import batch_udf
 from ticketloom.functions.vectors import chunks, from_matrix, to_matrix, unit_rows
 from ticketloom.models.interfaces import Encoder
 from ticketloom.operators.inference import embed
-from ticketloom.operators.partial_sums import PartialSums
-from ticketloom.operators.sizing import collect_bounded
-from ticketloom.sources.storage import materialize
+from ticketloom.scaling.partial_sums import PartialSums
+from ticketloom.scaling.sizing import collect_bounded
+from ticketloom.scaling.storage import materialize
 
 OUTLIER = -1
 
@@ -70,14 +71,13 @@ class TopicModel:
             return rows.withColumns({"topic": topic, "confidence": F.lit(0.0)})
         ids = np.append(self.topics, OUTLIER)
 
-        @F.arrow_udf("topic bigint, confidence double")
+        @batch_udf("topic bigint, confidence double")
         def nearest_topic(embeddings: pa.Array) -> pa.Array:
             matches = [self.nearest(self.vectors(embeddings[chunk])) for chunk in chunks(len(embeddings))]
             places, cosines = map(np.concatenate, zip(*matches))
             return pa.StructArray.from_arrays([ids[places], cosines], ["topic", "confidence"])
 
-        # Without this mark, Spark copies the call into every filter on its result.
-        matched = rows.withColumn("_match", nearest_topic.asNondeterministic()("embedding"))
+        matched = rows.withColumn("_match", nearest_topic("embedding"))
         return matched.withColumns({name: F.col("_match")[name] for name in ("topic", "confidence")}).drop("_match")
 
     def assign_text(self, rows: DataFrame, text: Column | str, encoder: Encoder) -> DataFrame:

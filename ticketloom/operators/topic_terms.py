@@ -7,10 +7,10 @@ from ticketloom.functions.arrays import neighbour_pairs, or_empty
 from ticketloom.functions.text import or_default, words
 from ticketloom.functions.vectors import dot, norm, ratio
 from ticketloom.operators.corpus import bags
-from ticketloom.operators.lookups import drop_words, join_lookup, lookup_each, unnest
-from ticketloom.operators.ranking import in_rank_order, top_per_group
 from ticketloom.operators.topic_model import OUTLIER
-from ticketloom.sources.storage import materialize
+from ticketloom.scaling.lookups import drop_words, join_lookup, lookup_each, unnest
+from ticketloom.scaling.ranking import in_rank_order, top_per_group
+from ticketloom.scaling.storage import materialize
 
 OUTLIER_LABEL = "Outlier / Noise"
 

@@ -15,11 +15,11 @@ from pyspark.sql.types import StructType
 
 from ticketloom.functions.text import letter_tokens
 from ticketloom.functions.vectors import list_lengths
-from ticketloom.operators.lookups import join_lookup
-from ticketloom.operators.ranking import top_overall, top_per_group
-from ticketloom.operators.sizing import collect_bounded
 from ticketloom.operators.topic_terms import RANKING_DECIMALS
-from ticketloom.sources.storage import materialize
+from ticketloom.scaling.lookups import join_lookup
+from ticketloom.scaling.ranking import top_overall, top_per_group
+from ticketloom.scaling.sizing import collect_bounded
+from ticketloom.scaling.storage import materialize
 
 MAX_COMPARED_TOPICS = 2_000
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.text import split_words
-from ticketloom.operators.ranking import top_overall
+from ticketloom.scaling.ranking import top_overall
 
 # Words that nearly every summary has and that say nothing about its concern.
 SUMMARY_STOP_WORDS = (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ticketloom.functions import dates
 from ticketloom.functions.text import contains_any, or_default
 from ticketloom.operators.word_counts import top_summary_words
-from ticketloom.sources.storage import materialize
+from ticketloom.scaling.storage import materialize
 
 # What the reports show in place of a null.
 REPORT_DEFAULTS = {

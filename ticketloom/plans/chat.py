@@ -14,7 +14,7 @@ from ticketloom.operators.routing import Router, delivered_once, with_message
 from ticketloom.operators.topic_model import OUTLIER, TopicModel, learn_centres
 from ticketloom.plans.desk import FIELD_PATTERNS
 from ticketloom.plans.subtopics import read_subtopics
-from ticketloom.sources.storage import exists, materialize, output_folder, run_together
+from ticketloom.scaling.storage import exists, materialize, output_folder, run_together
 from ticketloom.sources.tables import read_table
 from ticketloom.streaming.outliers import pool_table
 

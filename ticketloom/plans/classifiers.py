@@ -16,7 +16,7 @@ from ticketloom.operators.classifiers import Learner
 from ticketloom.operators.inference import classify
 from ticketloom.operators.priority import PRIORITIES, score
 from ticketloom.plans.priority import read_scored
-from ticketloom.sources.storage import materialize, output_folder, run_together, save_table, write_once
+from ticketloom.scaling.storage import materialize, output_folder, run_together, save_table, write_once
 from ticketloom.sources.tables import read_spread, read_stop_words, read_table
 
 __all__ = [
@@ -79,7 +79,9 @@ def forest_priority(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _train_and_evaluate(spark, data_dir, output_dir, classifiers.random_forest())
 
 
-def _write_dataset(spark: SparkSession, data_dir: str, folder: str, tokenizer: Tokenizer | None):
+def _write_dataset(
+    spark: SparkSession, data_dir: str, folder: str, tokenizer: Tokenizer | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
     """The stored training set and test set, and the priority that each label number stands for."""
     texts = materialize(_labelled_texts(spark, data_dir))
     names = features.label_names(texts, "priority")

@@ -7,11 +7,11 @@ from pyspark.sql.types import StructType
 from ticketloom.functions.text import join_comments
 from ticketloom.operators import profiling
 from ticketloom.plans.desk import AUTOMATIC_NOTICE
+from ticketloom.scaling.storage import exists, materialize, output_folder, run_together
 from ticketloom.sources.csv_files import read_csv, write_csv
 from ticketloom.sources.exports import parse_export, read_export_files
 from ticketloom.sources.json_files import read_json_arrays, write_json_arrays
 from ticketloom.sources.schemas import SCHEMAS
-from ticketloom.sources.storage import exists, materialize, output_folder, run_together
 from ticketloom.sources.tables import read_spread, read_table
 
 __all__ = [

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ticketloom.functions.vectors import arg_max
 from ticketloom.operators import corpus, topic_viewer
 from ticketloom.operators.lda import LdaModel, fit_lda
-from ticketloom.sources.storage import materialize, output_folder, run_together
+from ticketloom.scaling.storage import materialize, output_folder, run_together
 from ticketloom.sources.tables import read_spread, read_table
 
 __all__ = ["lda_by_category", "lda_global", "lda_word_topics", "lda_term_relevance"]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketloom.models.baselines import replay_recorded
 from ticketloom.models.interfaces import LanguageModel
 from ticketloom.plans.chat import logged_reply, read_router, read_topic_model
-from ticketloom.sources.storage import output_folder
+from ticketloom.scaling.storage import output_folder
 from ticketloom.sources.tables import read_table, stream_table
 from ticketloom.streaming.idle import follow_idle_requests
 from ticketloom.streaming.outliers import follow_outliers

@@ -9,9 +9,9 @@ from ticketloom.models.interfaces import LanguageModel
 from ticketloom.operators import subtopics
 from ticketloom.operators.generation import Retries, generate, recorded_attempts, with_recorded_attempts
 from ticketloom.plans.topics import describe_stored_topics
+from ticketloom.scaling.storage import materialize, output_folder, save_table
 from ticketloom.sources.catalogs import write_field_catalog, write_subtopic_catalog
 from ticketloom.sources.csv_files import save_csv
-from ticketloom.sources.storage import materialize, output_folder, save_table
 from ticketloom.sources.tables import read_table
 
 __all__ = [

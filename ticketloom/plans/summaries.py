@@ -7,8 +7,8 @@ from ticketloom.models import baselines
 from ticketloom.models.interfaces import LanguageModel
 from ticketloom.operators.enrichment import enrich, enrichment_fates
 from ticketloom.operators.summaries import SummaryStore, summarize
+from ticketloom.scaling.storage import output_folder
 from ticketloom.sources.csv_files import save_csv
-from ticketloom.sources.storage import output_folder
 from ticketloom.sources.tables import read_spread, read_table
 
 __all__ = ["summarize_tickets", "clean_model_summaries", "resume_summaries", "enrich_summaries", "enrichment_losses"]

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ticketloom.functions.text import or_default, words
 from ticketloom.operators import word_counts, workload
 from ticketloom.operators.profiling import null_counts
+from ticketloom.scaling.storage import output_folder, run_together, save_table
 from ticketloom.sources.json_files import WHOLE_SECONDS, save_json_lines
-from ticketloom.sources.storage import output_folder, run_together, save_table
 from ticketloom.sources.tables import read_spread, read_table
 
 __all__ = [

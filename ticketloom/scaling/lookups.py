@@ -1,5 +1,7 @@
 """Joins against tables with one row per key, safe when a single key holds much of the other side."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from ticketloom.functions.arrays import keep_where
+from ticketloom.functions.batches import batch_udf
 from ticketloom.functions.vectors import list_lengths, regroup
-from ticketloom.operators.sizing import MAX_COLLECTED_ROWS, collect_bounded, is_small, measured
-from ticketloom.sources.storage import materialize
+from ticketloom.scaling.sizing import MAX_COLLECTED_ROWS, collect_bounded, is_small, measured
+from ticketloom.scaling.storage import materialize
 
 ROWS_PER_SALT = 100_000
 MAX_HOT_KEYS = 50_000
@@ -90,17 +93,26 @@ def lookup_each(
         look_up = _in_task_lookup(entries, table.schema["value"].dataType, group)
         return rows.withColumn(output, look_up(items, *groups))
 
-    rows = materialize(rows.withColumn("_items", F.col(items) if isinstance(items, str) else items))
+    listed = materialize(rows.withColumn("_items", F.col(items) if isinstance(items, str) else items))
+    return _lookup_in_large(listed, table, output, row_id, group).drop("_items")
+
+
+def _lookup_in_large(rows: DataFrame, table: DataFrame, output: str, row_id: str, group: str | None) -> DataFrame:
+    groups = [group] if group else []
+    keys = [*groups, "key"]
     # Wrapped in a struct, a frequent key that the table lacks differs from a key that is not frequent.
     frequent = _frequent_items(rows, groups).join(table, keys, "left").withColumn("value", F.struct("value"))
     look_up = _in_task_lookup(frequent.toArrow(), frequent.schema["value"].dataType, group)
-    rows = rows.withColumn("_known", look_up("_items", *groups))
 
     rare_items = F.zip_with("_items", "_known", lambda item, known: F.when(known.isNull(), item))
-    rare = rows.select(row_id, *groups, F.posexplode(rare_items).alias("place", "key")).join(table, keys)
+    marked = rows.withColumn("_known", look_up("_items", *groups))
+    rare = marked.select(row_id, *groups, F.posexplode(rare_items).alias("place", "key")).join(table, keys)
     gathered = rare.groupBy(row_id).agg(F.map_from_entries(F.collect_list(F.struct("place", "value"))).alias("_rare"))
+
+    # The frequent values are looked up again behind the join, so that they do not travel through it.
+    joined = rows.join(gathered, row_id, "left").withColumn("_known", look_up("_items", *groups))
     values = F.transform("_known", lambda known, place: F.coalesce(known["value"], F.try_element_at("_rare", place)))
-    return rows.join(gathered, row_id, "left").withColumn(output, values).drop("_items", "_known", "_rare")
+    return joined.withColumn(output, values).drop("_known", "_rare")
 
 
 def _frequent_items(rows: DataFrame, groups: list[str]) -> DataFrame:
@@ -110,7 +122,7 @@ def _frequent_items(rows: DataFrame, groups: list[str]) -> DataFrame:
     return counts.where(F.col("count") > least).drop("count")
 
 
-def _in_task_lookup(entries: pa.Table, value_type: DataType, group: str | None):
+def _in_task_lookup(entries: pa.Table, value_type: DataType, group: str | None) -> Callable[..., Column]:
     """A function of a list column (and its group) that looks all items of a batch up with Arrow kernels."""
     keys, values = entries["key"].combine_chunks(), entries["value"].combine_chunks()
     group_names = pc.unique(entries[group]) if group else None
@@ -121,7 +133,7 @@ def _in_task_lookup(entries: pa.Table, value_type: DataType, group: str | None):
     if group:
         keys = pc.binary_join_element_wise(prefixes(entries[group].combine_chunks()), keys, ":")
 
-    @F.arrow_udf(ArrayType(value_type))
+    @batch_udf(ArrayType(value_type))
     def look_up(*columns: pa.Array) -> pa.Array:
         lists = columns[0]
         lengths, wanted = list_lengths(lists), lists.flatten()
@@ -130,8 +142,7 @@ def _in_task_lookup(entries: pa.Table, value_type: DataType, group: str | None):
             wanted = pc.binary_join_element_wise(prefixes(columns[1]).take(owners), wanted, ":")
         return regroup(values.take(pc.index_in(wanted, keys)), lengths, lists.is_null())
 
-    # Without this mark, Spark copies the call into every filter on its result.
-    return look_up.asNondeterministic()
+    return look_up
 
 
 def drop_words(

@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketloom.operators.sizing import is_small, measured
-from ticketloom.sources.storage import materialize
+from ticketloom.scaling.sizing import is_small, measured
+from ticketloom.scaling.storage import materialize
 
 
 def first_per_key(rows: DataFrame, keys: list[str], order: Column | str) -> DataFrame:

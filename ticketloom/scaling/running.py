@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketloom.operators.sizing import is_small, measured
+from ticketloom.scaling.sizing import is_small, measured
 
 # Turns an aggregate into a window function, or leaves it as it is for a `groupBy`.
 Over = Callable[[Column], Column]

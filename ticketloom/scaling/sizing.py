@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.sources.storage import materialize
+from ticketloom.scaling.storage import materialize
 
 MAX_COLLECTED_ROWS = 1_000_000
 SPREAD_BELOW_BYTES = 64 * 2**20

@@ -1 +1 @@
-"""Readers and writers: declared schemas, CSV, JSON, workbooks, catalogs and shared storage."""
+"""Readers and writers: declared schemas, CSV, JSON, workbooks, exports and catalogs."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.strict_json import INVALID, as_text, load_strict, parsed_by
 from ticketloom.functions.text import has_text
-from ticketloom.operators.ranking import number_within
+from ticketloom.scaling.ranking import number_within
 
 # Our column names, and the keys under which the export holds them.
 EXPORT_KEYS = {

@@ -4,12 +4,12 @@ import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketloom.operators.sizing import SPREAD_BELOW_BYTES, across_cores, estimated_bytes
+from ticketloom.scaling.sizing import SPREAD_BELOW_BYTES, across_cores, estimated_bytes
+from ticketloom.scaling.storage import exists
 from ticketloom.session import apply_defaults
 from ticketloom.sources.csv_files import read_csv
 from ticketloom.sources.json_files import read_json_arrays, read_json_lines
 from ticketloom.sources.schemas import SCHEMAS
-from ticketloom.sources.storage import exists
 
 _READERS = {
     "parquet": lambda spark, path, schema: spark.read.schema(schema).parquet(path),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.operators import priority
 from ticketloom.operators.enrichment import METADATA, enrichable, usable_summaries
-from ticketloom.sources.storage import materialize
+from ticketloom.scaling.storage import materialize
 from ticketloom.streaming.batches import BatchTable, run_stream
 
 DAILY_VOLUME = "day date, priority string, tickets bigint, top_score bigint"

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.text import has_text
 from ticketloom.models.interfaces import LanguageModel
-from ticketloom.operators.lookups import join_lookup
-from ticketloom.operators.ranking import last_per_key
 from ticketloom.operators.routing import Router, delivered_once, with_message
-from ticketloom.operators.running import highest, running
 from ticketloom.operators.triage import ROUTE, prepare_turns, replay, with_priority
-from ticketloom.sources.storage import materialize
+from ticketloom.scaling.lookups import join_lookup
+from ticketloom.scaling.ranking import last_per_key
+from ticketloom.scaling.running import highest, running
+from ticketloom.scaling.storage import materialize
 from ticketloom.streaming.batches import BatchTable, run_stream
 
 REJECTED = "request_id bigint, conv_id bigint, turn int"
