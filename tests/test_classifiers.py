@@ -20,9 +20,9 @@ def held_out_recall(rows: list[dict]) -> float:
 
 
 def test_stratified_split_meets_every_quota_in_any_row_order(spark):
-    sizes = {"one": 1, "two": 2, "three": 3, "eight": 8, "hot": 70_003}
-    labels = [label for label, size in sizes.items() for _ in range(size)]
-    rows = frame(spark, list(enumerate(labels)), "ticket_id bigint, label string")
+    rare = ["one"] + ["two"] * 2 + ["three"] * 3 + ["eight"] * 8
+    hot = spark.range(len(rare), len(rare) + 70_003).selectExpr("id", "'hot'")
+    rows = frame(spark, list(enumerate(rare)), "ticket_id bigint, label string").union(hot)
 
     split = records(splits.stratify(rows, "label"), "ticket_id")
     assert Counter(row["label"] for row in split if row["split"] == "test") == {"three": 1, "eight": 2, "hot": 14_001}

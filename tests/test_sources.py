@@ -73,7 +73,9 @@ def test_json_arrays_keep_values_and_positions(spark, awkward_dir, tmp_path):
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         stored = records(intake.json_array_round_trip(spark, awkward_dir, str(tmp_path)), "file_label", "ordinal")
 
-    files = {path.name: json.loads(path.read_bytes()) for path in written_files(tmp_path / "tickets.json")}
+    paths = written_files(tmp_path / "tickets.json")
+    files = {path.stem[:10] + path.stem[-5:]: json.loads(path.read_bytes()) for path in paths}
+    assert len(files) == len(paths)
     for array in files.values():
         ids = [record["ticket_id"] for record in array]
         assert len(ids) <= 100 and ids == sorted(ids) and all(len(record) == 6 for record in array)

@@ -106,3 +106,12 @@ def test_upserts_survive_snapshots_and_repeats(spark, tmp_path):
     assert dict(table.read().collect()) == {"a": 2, "b": 1, "c": 3}
     assert dict(table.read(before=2).collect()) == {"a": 0, "b": 1}
     assert not any("batch-1" in path for path in table.read().inputFiles())
+
+
+def test_local_stream_picks_its_own_state_partitions_and_leaves_the_session_alone(spark, awkward_dir, tmp_path):
+    setting = "spark.sql.shuffle.partitions"
+    with session_settings(spark, {setting: "200"}):
+        spark.conf.unset(setting)
+        streams.stream_priority_volume(spark, awkward_dir, str(tmp_path))
+        assert spark.conf.get(setting, None) is None
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism

@@ -12,7 +12,7 @@ import pytest
 from tests.support import axis, csv_rows, frame, records, run_sql, table_records, write_tables
 from ticketloom.functions.vectors import unit_rows
 from ticketloom.models.baselines import topic_encoder
-from ticketloom.operators.clustering import discover
+from ticketloom.operators.clustering import discover, fit_dense_groups
 from ticketloom.operators.topic_model import TopicModel
 from ticketloom.plans import chat, streams_sql, topics
 
@@ -142,6 +142,13 @@ def test_outlier_pool_yields_tight_groups_that_cover_its_dense_regions(spark, me
     assert len(table_records(tmp_path, "remaining_pool")) == (groups == -1).sum()
 
 
+def test_draws_go_on_until_every_dense_region_has_a_group(spark):
+    places = [place for place in range(30) for _ in range(12)] + [40, 41, 42]
+    rows = [(key, axis(place), 1) for key, place in enumerate(places)]
+    groups = fit_dense_groups(frame(spark, rows, "key int, embedding array<float>, weight int"), 5, draw_size=16)
+    assert sorted(groups.centres.argmax(axis=1)) == list(range(30)) and sorted(groups.topics) == list(range(5, 35))
+
+
 @pytest.mark.parametrize("size, expected", [(49, -1), (50, 8)])
 def test_pool_must_be_large_enough_to_learn_from(spark, tmp_path, size, expected):
     # Made-up chat openers, all on one unknown matter.

@@ -1,6 +1,7 @@
 """Runnable jobs, composed from the sources and operators.
 
-Every job is a function of `(spark, data_dir)` that returns its main result. Jobs that deliver files also
+Every job is a function of `(spark, data_dir)` that returns its main result. It accepts each input table as
+Parquet, headed CSV or JSON, always with a declared schema (see `sources.tables`). Jobs that deliver files also
 take `output_dir`; without one they write to scratch space that lasts as long as the application.
 A `*_sql` module beside a job module states the same results in DuckDB SQL, which the tests compare with.
 """

@@ -64,7 +64,9 @@ def json_array_round_trip(spark: SparkSession, data_dir: str, output_dir: str |
     tickets = read_spread(spark, data_dir, "tickets")
     write_json_arrays(tickets, path, order="ticket_id")
     stored = read_json_arrays(spark, path, tickets.schema)
-    return stored.select("ticket_id", "file_label", "ordinal", *tickets.columns[1:])
+    # Without the random id that Spark puts into the names of one write, labels are the same in every run.
+    label = F.regexp_replace("file_label", r"^(part-\d+)-.*(-c\d+)\.txt$", "$1$2").alias("file_label")
+    return stored.select("ticket_id", label, "ordinal", *tickets.columns[1:])
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
