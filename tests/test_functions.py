@@ -1,6 +1,7 @@
 """Column functions against answers worked out by hand or in plain Python. All texts are made up for the tests."""
 
 import math
+import time
 from collections import Counter
 from datetime import date, datetime
 
@@ -56,6 +57,13 @@ def test_markup(spark):
     check(spark, cleaning.clean_description("value", SIGNATURE), kept)
 
 
+def test_unclosed_openings_cost_linear_time(spark):
+    started = time.monotonic()
+    (cleaned,) = evaluate(spark, cleaning.clean_description("value", SIGNATURE), ["I wrote:\n" + "On <{[*P " * 100_000])
+    assert cleaned == "I wrote" + " On P" * 100_000
+    assert time.monotonic() - started < 60
+
+
 def test_summary_cleaning(spark):
     answers = ["Surely late", " NONE ", None, "a Summary: b Ticket: c Summary: d", "Ticket: x"]
     assert evaluate(spark, cleaning.clean_summary("value"), answers) == ["None", "None", "None", "b", ""]

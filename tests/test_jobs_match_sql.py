@@ -1,8 +1,10 @@
 """Every job whose result SQL can state gives exactly that result, on tables with awkward rows."""
 
+import random
+
 import pytest
 
-from tests.support import assert_matches_sql, physical_plan, session_settings
+from tests.support import assert_matches_sql, physical_plan, session_settings, write_tables
 from ticketloom.plans import (
     chat,
     chat_sql,
@@ -134,6 +136,16 @@ def test_job_matches_its_sql_when_nothing_may_be_broadcast(spark, awkward_dir, n
     assert_matches_sql(job(spark, awkward_dir), SQL_OF_JOB[job], awkward_dir)
 
 
+@pytest.mark.parametrize("job", [corpus.strip_email_boilerplate, corpus.strip_markup, corpus.clean_descriptions])
+def test_cleaner_matches_its_sql_on_scrambled_markup(spark, tmp_path, job):
+    # Deliberately garbled mail, made up for the test.
+    pieces = [*'<>{}[]"!|\n\r \xa0é_7', "On ", " wrote:", "*P", "202-555-0100", "To", "From:", "www.", "http://", "ok"]
+    draw = random.Random(9)
+    tickets = [{"ticket_id": n, "description": "".join(draw.choices(pieces, k=n % 25))} for n in range(5000)]
+    folder = write_tables(tmp_path, tickets=tickets)
+    assert_matches_sql(job(spark, folder), SQL_OF_JOB[job], folder)
+
+
 @pytest.mark.parametrize("job", [workload.build_calendar_table, workload.workload_reports, workload.hourly_volume])
 def test_times_ignore_the_session_zone_even_in_its_skipped_hour(spark, awkward_dir, job):
     with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):

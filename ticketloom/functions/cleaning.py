@@ -32,13 +32,23 @@ class _Rewrite(NamedTuple):
     replacement: str = ""
 
 
+def _span(marker: str, opening: str, rest: str, within_line: bool = False) -> _Rewrite:
+    """Deletes `opening` and what `rest` matches after it.
+
+    Where an opening is never closed, no later one can be. The remainder is then put back in one piece,
+    which keeps a text full of unclosed openings from taking quadratic time.
+    """
+    flags = "(?d)" if within_line else "(?s)"
+    return _Rewrite(marker, f"{flags}{opening}{rest}|({opening}.*)", "$1")
+
+
 # In order: tags, macros, quotations, embedded images, brackets, links and phone numbers.
 _MARKUP = (
-    _Rewrite("<", r"<[^>]*>"),
-    _Rewrite("{", r"\{[^}]*\}"),
+    _span("<", "<", "[^>]*>"),
+    _span("{", r"\{", r"[^}]*\}"),
     _Rewrite('"', r'"[^"]*"'),
     _Rewrite("!", r'![^"]*!'),
-    _Rewrite("[", r"\[[^\]]*\]"),
+    _span("[", r"\[", r"[^\]]*\]"),
     _Rewrite("", r"(?U)(?:https?://|www\.)\S+"),
     _Rewrite("-", standing_alone(PHONE_NUMBER, WORD_CHARACTERS), "phone number"),
 )
@@ -72,12 +82,12 @@ def strip_email_boilerplate(text: Text, signature: Signature) -> Column:
     """Remove reply headers, the signature's name, phone and organisation, table bars, bracketed notes and links."""
     name, title, organisation = map(re.escape, astuple(signature))
     boilerplate = (
-        _Rewrite(" wrote:", r"On [^\n]* wrote:"),
+        _span(" wrote:", "On ", ".* wrote:", within_line=True),
         _Rewrite("", f"(?iu){name}(?:{title})?"),
-        _Rewrite("*P", rf"\*P[^\n]*?{PHONE_NUMBER}"),
+        _span("*P", r"\*P", f".*?{PHONE_NUMBER}", within_line=True),
         _Rewrite(signature.organisation, rf"{organisation}[^\n]*"),
         _Rewrite("|", r"\|"),
-        _Rewrite("[", r"\[[^\]\n]*\]"),
+        _span("[", r"\[", r".*?\]", within_line=True),
         _Rewrite("://", r"(?U)https?://\S+"),
     )
     return collapse_white_space(_rewritten(text, *boilerplate))

@@ -111,8 +111,11 @@ def _lookup_in_large(rows: DataFrame, table: DataFrame, output: str, row_id: str
 
     # The frequent values are looked up again behind the join, so that they do not travel through it.
     joined = rows.join(gathered, row_id, "left").withColumn("_known", look_up("_items", *groups))
-    values = F.transform("_known", lambda known, place: F.coalesce(known["value"], F.try_element_at("_rare", place)))
-    return joined.withColumn(output, values).drop("_known", "_rare")
+
+    def value(known: Column, place: Column) -> Column:
+        return F.when(known.isNull(), F.try_element_at("_rare", place)).otherwise(known["value"])
+
+    return joined.withColumn(output, F.transform("_known", value)).drop("_known", "_rare")
 
 
 def _frequent_items(rows: DataFrame, groups: list[str]) -> DataFrame:
