@@ -26,7 +26,7 @@ from ticketloom.__main__ import main
 from ticketloom.plans import corpus, intake, priority, workload
 from ticketloom.scaling import storage
 from ticketloom.sources.csv_files import read_csv, save_csv, write_csv
-from ticketloom.sources.json_files import save_json_lines, write_json_arrays
+from ticketloom.sources.json_files import read_json_arrays, save_json_lines, write_json_arrays
 from ticketloom.sources.tables import read_table
 from ticketloom.sources.workbooks import read_workbooks
 
@@ -56,12 +56,19 @@ def test_csv_with_other_headers_is_refused(spark, tmp_path):
 @pytest.mark.parametrize("name", ["tickets", "subtopic_catalog"])
 def test_tables_read_alike_from_json(spark, awkward_dir, tmp_path, name):
     original = read_table(spark, awkward_dir, name)
-    save_json_lines(original, f"{tmp_path}/lines/{name}.jsonl")
+    save_json_lines(original, f"{tmp_path}/lines/{name}.json")
     write_json_arrays(original, f"{tmp_path}/arrays/{name}.json", original.columns[0])
     for folder in ("lines", "arrays"):
         assert_same_rows(records(read_table(spark, f"{tmp_path}/{folder}", name)), records(original))
 
 
+def test_json_lines_are_not_mistaken_for_an_array(spark, tmp_path):
+    (tmp_path / "summaries.jsonl").write_text('{"summary_id": 1}\n{"summary_id": 2}\n')
+    assert read_table(spark, str(tmp_path), "summaries").count() == 2
+    with pytest.raises(Exception, match="does not hold a JSON array"):
+        read_json_arrays(spark, str(tmp_path), "summary_id bigint").collect()
+
+
 def test_tables_read_alike_from_csv(spark, medium_dir, tmp_path):
     original = read_table(spark, medium_dir, "topic_tickets")
     write_csv(original, f"{tmp_path}/topic_tickets.csv")

@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from ticketloom.functions.text import has_text
+
 EXACT_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 WHOLE_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
 
+_OPENS_ARRAY = r"\A\s*\["
+
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read one record per line, failing on a record that does not fit `schema`."""
@@ -43,9 +47,20 @@ def write_json_arrays(rows: DataFrame, path: str, order: str, columns: list[str]
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read files of JSON arrays, adding each record's `file_label` and its `ordinal` there, from 0."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = F.from_json("value", ArrayType(declared), {"mode": "FAILFAST"})
+    # Spark would take the first record of a JSON-lines file for a whole array and drop the rest unnoticed.
+    no_array = F.raise_error(F.concat(F.col("_metadata.file_name"), F.lit(" does not hold a JSON array.")))
+    content = F.when(F.col("value").rlike(_OPENS_ARRAY), F.col("value")).otherwise(no_array)
+    records = F.from_json(content, ArrayType(declared), {"mode": "FAILFAST"})
     return (
         spark.read.text(path, wholetext=True)
         .select(F.col("_metadata.file_name").alias("file_label"), F.posexplode(records))
         .select("file_label", F.col("pos").cast("bigint").alias("ordinal"), "col.*")
     )
+
+
+def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read records in either layout; the first line with any text tells which it is."""
+    first = spark.read.text(path).where(has_text("value")).select(F.col("value").rlike(_OPENS_ARRAY)).first()
+    if first and first[0]:
+        return read_json_arrays(spark, path, schema).drop("file_label", "ordinal")
+    return read_json_lines(spark, path, schema)

@@ -8,14 +8,14 @@ from ticketloom.scaling.sizing import SPREAD_BELOW_BYTES, across_cores, estimate
 from ticketloom.scaling.storage import exists
 from ticketloom.session import apply_defaults
 from ticketloom.sources.csv_files import read_csv
-from ticketloom.sources.json_files import read_json_arrays, read_json_lines
+from ticketloom.sources.json_files import read_json, read_json_lines
 from ticketloom.sources.schemas import SCHEMAS
 
 _READERS = {
     "parquet": lambda spark, path, schema: spark.read.schema(schema).parquet(path),
     "csv": read_csv,
     "jsonl": read_json_lines,
-    "json": lambda spark, path, schema: read_json_arrays(spark, path, schema).drop("file_label", "ordinal"),
+    "json": read_json,
 }
 
 
