@@ -1,6 +1,7 @@
-"""The command line: `python -m ticketloom JOB DATA_DIR [--output-dir DIR] [--use NAME=MODULE:OBJECT]`."""
+"""The command line: `python -m ticketloom JOB DATA_DIR [--output-dir DIR] [--use NAME=VALUE]`."""
 
 import argparse
+import ast
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -16,6 +17,14 @@ def find_jobs() -> dict[str, Callable]:
     return {name: getattr(module, name) for module in modules for name in getattr(module, "__all__", ())}
 
 
+def _value_of(source: str) -> object:
+    """A Python literal such as 0.6 or '/data', or else the object that MODULE:OBJECT names."""
+    try:
+        return ast.literal_eval(source)
+    except (SyntaxError, ValueError):
+        return pkgutil.resolve_name(source)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, then write its result or show the first rows of it."""
     jobs = find_jobs()
@@ -29,16 +38,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--output-dir", help="where the job delivers its files")
     parser.add_argument("--result", help="a new folder for the job's result, as Parquet")
     parser.add_argument(
-        "--use", action="append", default=[], metavar="NAME=MODULE:OBJECT", help="pass a model or setting to the job"
+        "--use", action="append", default=[], metavar="NAME=VALUE", help="pass the job a literal or a MODULE:OBJECT"
     )
     chosen = parser.parse_args(arguments)
 
     job = jobs[chosen.job]
-    options = {name: pkgutil.resolve_name(source) for name, _, source in (use.partition("=") for use in chosen.use)}
+    options = {name: _value_of(source) for name, _, source in (use.partition("=") for use in chosen.use)}
     if chosen.output_dir:
         options["output_dir"] = chosen.output_dir
-    if unknown := options.keys() - inspect.signature(job).parameters.keys():
-        parser.error(f"{chosen.job} takes no {', '.join(sorted(unknown))}")
+    try:
+        inspect.signature(job).bind_partial(**options)
+    except TypeError as mismatch:
+        parser.error(f"{chosen.job} {mismatch}")
 
     result = job(build_session(), chosen.data_dir, **options)
     if chosen.result:

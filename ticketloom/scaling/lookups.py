@@ -1,10 +1,10 @@
 """Joins against tables with one row per key, safe when a single key holds much of the other side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
@@ -12,12 +12,13 @@ from pyspark.sql.types import ArrayType, DataType
 from ticketloom.functions.arrays import keep_where
 from ticketloom.functions.batches import batch_udf
 from ticketloom.functions.vectors import list_lengths, regroup
-from ticketloom.scaling.sizing import MAX_COLLECTED_ROWS, collect_bounded, is_small, measured
+from ticketloom.scaling.sizing import MAX_COLLECTED_ROWS, collect_bounded, estimated_bytes, is_small, measured
 from ticketloom.scaling.storage import materialize
 
 ROWS_PER_SALT = 100_000
 MAX_HOT_KEYS = 50_000
 MAX_INLINED_WORDS = 2_000
+MAX_SHIPPED_BYTES = 32 * 2**20
 
 _USES_WORTH_SHIPPING = 10
 
@@ -102,7 +103,7 @@ def _lookup_in_large(rows: DataFrame, table: DataFrame, output: str, row_id: str
     keys = [*groups, "key"]
     # Wrapped in a struct, a frequent key that the table lacks differs from a key that is not frequent.
     frequent = _frequent_items(rows, groups).join(table, keys, "left").withColumn("value", F.struct("value"))
-    look_up = _in_task_lookup(frequent.toArrow(), frequent.schema["value"].dataType, group)
+    look_up = _in_task_lookup(_most_used(materialize(frequent)), frequent.schema["value"].dataType, group)
 
     rare_items = F.zip_with("_items", "_known", lambda item, known: F.when(known.isNull(), item))
     marked = rows.withColumn("_known", look_up("_items", *groups))
@@ -122,32 +123,50 @@ def _frequent_items(rows: DataFrame, groups: list[str]) -> DataFrame:
     """The keys that each make up over 1 / `MAX_COLLECTED_ROWS` of all items. There cannot be more than so many."""
     counts = rows.select(*groups, F.explode("_items").alias("key")).dropna().groupBy(*groups, "key").count()
     least = F.greatest(rows.agg(F.sum(F.size("_items"))).scalar() / MAX_COLLECTED_ROWS, F.lit(_USES_WORTH_SHIPPING))
-    return counts.where(F.col("count") > least).drop("count")
+    return counts.where(F.col("count") > least)
+
+
+def _most_used(entries: DataFrame) -> pa.Table:
+    """The stored entries with the highest `count`, as many as fit into `MAX_SHIPPED_BYTES`."""
+    size = estimated_bytes(entries)
+    if size > MAX_SHIPPED_BYTES:
+        entries = entries.orderBy(F.desc("count")).limit(entries.count() * MAX_SHIPPED_BYTES // size)
+    return entries.toArrow()
 
 
 def _in_task_lookup(entries: pa.Table, value_type: DataType, group: str | None) -> Callable[..., Column]:
-    """A function of a list column (and its group) that looks all items of a batch up with Arrow kernels."""
-    keys, values = entries["key"].combine_chunks(), entries["value"].combine_chunks()
-    group_names = pc.unique(entries[group]) if group else None
+    """A function of a list column (and its group) that looks each distinct item of a batch up once.
 
-    def prefixes(groups: pa.Array) -> pa.Array:
-        return pc.index_in(groups, group_names).cast(pa.string())
+    PySpark broadcasts a large function by itself. A task indexes the keys at its first batch.
+    """
+    keys, values = entries.select([group, "key"] if group else ["key"]), entries["value"].combine_chunks()
+    places: dict[tuple, int] = {}
 
-    if group:
-        keys = pc.binary_join_element_wise(prefixes(entries[group].combine_chunks()), keys, ":")
+    def as_tuples(columns: list[pa.Array]) -> Iterator[tuple]:
+        return zip(*(column.to_pylist() for column in columns))
 
     @batch_udf(ArrayType(value_type))
     def look_up(*columns: pa.Array) -> pa.Array:
-        lists = columns[0]
-        lengths, wanted = list_lengths(lists), lists.flatten()
-        if group:
-            owners = np.repeat(np.arange(len(lists)), lengths)
-            wanted = pc.binary_join_element_wise(prefixes(columns[1]).take(owners), wanted, ":")
-        return regroup(values.take(pc.index_in(wanted, keys)), lengths, lists.is_null())
+        if not places:
+            places.update(zip(as_tuples(keys.columns), count()))
+        lists, *groups = columns
+        lengths, items = list_lengths(lists), lists.flatten()
+        owners = np.repeat(np.arange(len(lists)), lengths)
+        kinds = _kinds(_kinds(items) + sum(_kinds(names)[owners] << 32 for names in groups))
+        samples = np.empty(kinds.max(initial=-1) + 1, np.int64)
+        samples[kinds] = np.arange(len(kinds))
+        wanted = as_tuples([*(names.take(owners[samples]) for names in groups), items.take(samples)])
+        found = pa.array(map(places.get, wanted), pa.int64())
+        return regroup(values.take(found.take(kinds)), lengths, lists.is_null())
 
     return look_up
 
 
+def _kinds(values: pa.Array | np.ndarray) -> np.ndarray:
+    """Numbers from 0, without gaps, that are equal where the values are."""
+    return pa.array(values).dictionary_encode(null_encoding="encode").indices.to_numpy().astype(np.int64)
+
+
 def drop_words(
     rows: DataFrame, tokens: Column, stop_words: DataFrame, output: str, row_id: str = "ticket_id"
 ) -> DataFrame:

@@ -40,8 +40,3 @@ def across_cores(rows: DataFrame, *keys: str) -> DataFrame:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a table that is too small to split by itself. Large ones stay put."""
     return rows if estimated_bytes(rows) > SPREAD_BELOW_BYTES else across_cores(rows, *keys)
-
-
-def gathered_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Bring equal keys into one partition, leaving no core idle even if the table is small."""
-    return rows.repartition(*keys) if estimated_bytes(rows) > SPREAD_BELOW_BYTES else across_cores(rows, *keys)

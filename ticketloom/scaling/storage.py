@@ -94,13 +94,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save_table(rows, scratch_path(rows.sparkSession))
 
 
+def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the table that `build` returns, and free all scratch tables that went into it."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        return save_table(build(), path)
+
+
+def claim_folder(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Make a folder and return the function that removes it. That does nothing if the folder was there before."""
+    file_system, location = _locate(spark, path)
+    is_own = not file_system.exists(location) and file_system.mkdirs(location)
+    return lambda: is_own and file_system.delete(location, True)
+
+
 def finished_outputs(spark: SparkSession, pattern: str) -> dict[str, str]:
-    """For each finished `write_once` folder that matches `pattern`: its name, and where its content is."""
-    outputs: dict[str, str] = {}
-    for marker in find(spark, f"{pattern}/attempt-*/{FINISHED_MARKER}"):
-        attempt = marker.rsplit("/", 1)[0]
-        outputs.setdefault(attempt.rsplit("/", 2)[1], attempt)
-    return outputs
+    """For each finished `write_once` folder that matches `pattern`: its name, and where its latest content is."""
+    attempts = (marker.rsplit("/", 1)[0] for marker in find(spark, f"{pattern}/attempt-*/{FINISHED_MARKER}"))
+    return {attempt.rsplit("/", 2)[1]: attempt for attempt in attempts}
 
 
 def write_once(spark: SparkSession, folder: str, write: Callable[[str], object]) -> str:
@@ -110,9 +121,12 @@ def write_once(spark: SparkSession, folder: str, write: Callable[[str], object])
     overwritten, which keeps this safe on object stores, and a half-written attempt is never read.
     """
     finished = finished_outputs(spark, folder)
-    if finished:
-        return next(iter(finished.values()))
-    attempt = f"{folder}/attempt-{uuid.uuid4().hex[:12]}"
+    return next(iter(finished.values())) if finished else write_anew(spark, folder, write)
+
+
+def write_anew(spark: SparkSession, folder: str, write: Callable[[str], object]) -> str:
+    """Make another attempt for `folder`. Once it is finished, it takes the place of all earlier ones."""
+    attempt = f"{folder}/attempt-{len(find(spark, f'{folder}/attempt-*')):04}-{uuid.uuid4().hex[:8]}"
     write(attempt)
     file_system, marker = _locate(spark, f"{attempt}/{FINISHED_MARKER}")
     file_system.create(marker, False).close()

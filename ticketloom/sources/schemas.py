@@ -27,4 +27,5 @@ SCHEMAS = {
         required_fields array<struct<field_name: string, supplied_by: string>>""",
     "priority_rules": "rule_id bigint, profile string, keyword string, topic bigint, points int",
     "lexicon": "token string, token_no bigint, lemma string, pos string, is_stop boolean",
+    "token_vectors": "token_no bigint, vector array<float>",
 }

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.scaling.sizing import SPREAD_BELOW_BYTES, across_cores, estimated_bytes
 from ticketloom.scaling.storage import exists
-from ticketloom.session import apply_defaults
 from ticketloom.sources.csv_files import read_csv
 from ticketloom.sources.json_files import read_json, read_json_lines
 from ticketloom.sources.schemas import SCHEMAS
@@ -21,7 +20,6 @@ _READERS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<name>.parquet`, `.csv`, `.jsonl` or `.json` (a file or a folder) with its declared schema."""
-    apply_defaults(spark)
     for suffix, read in _READERS.items():
         path = f"{data_dir}/{name}.{suffix}"
         if exists(spark, path):
@@ -52,7 +50,6 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow `<name>.parquet` as a stream: files that appear in it are read once, oldest first."""
-    apply_defaults(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
