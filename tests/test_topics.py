@@ -7,14 +7,18 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import axis, csv_rows, frame, records, run_sql, table_records, write_tables
-from ticketloom.functions.vectors import unit_rows
-from ticketloom.models.baselines import topic_encoder
+from ticketloom.functions.vectors import from_matrix, unit_rows
+from ticketloom.models.baselines import hashing_encoder, topic_encoder
 from ticketloom.operators.clustering import discover, fit_dense_groups
 from ticketloom.operators.topic_model import TopicModel
+from ticketloom.operators.topic_terms import with_ngrams
 from ticketloom.plans import chat, streams_sql, topics
+from ticketloom.scaling.storage import materialize
+from ticketloom.sources.tables import english_stop_words
 
 
 def embeddings_of(rows: list[dict]) -> np.ndarray:
@@ -92,10 +96,28 @@ def test_planted_topics_are_recovered_under_any_partitioning(spark):
     texts += [(3, "automatic notice")] * 90 + [(-1, "zebra"), (-1, " "), (-1, None), (-1, "12345")]
     rows = frame(spark, [(n, *pair) for n, pair in enumerate(texts)], "n int, theme int, text string")
 
-    found = records(discover(rows, "text", topic_encoder(), max_topics=4)[0], "n")
+    found = records(discover(rows, "text", topic_encoder())[0], "n")
     pairs = {(row["theme"], row["topic"]) for row in found}
     assert len(pairs) == len(dict(pairs)) == len({topic for _, topic in pairs}) and {(3, 0), (-1, -1)} < pairs
-    assert records(discover(rows.repartition(5), "text", topic_encoder(), max_topics=4)[0], "n") == found
+    assert records(discover(rows.repartition(5), "text", topic_encoder())[0], "n") == found
+
+
+@pytest.mark.parametrize("encoder", [hashing_encoder(4096), topic_encoder()], ids=["wide", "default"])
+def test_the_data_sets_the_number_of_topics_and_the_fit_ends_settled(spark, encoder):
+    draw = random.Random(5)
+    themes = [["".join(draw.choices("abcdefghijklmnop", k=8)) for _ in range(8)] for _ in range(300)]
+    texts = [(theme, " ".join(draw.sample(words, 6))) for theme, words in enumerate(themes) for _ in range(20)]
+    clustered, model = discover(frame(spark, texts, "theme int, text string"), "text", encoder)
+
+    found = records(clustered)
+    overlaps = Counter((row["topic"], row["theme"]) for row in found if row["topic"] != -1)
+    purest = {topic: rows for (topic, _), rows in reversed(overlaps.most_common())}
+    assert 290 <= len(model.topics) <= 310 and sum(purest.values()) >= 0.97 * len(texts)
+
+    labels = {row["text"]: row["topic"] for row in found}
+    vectors, numbers = model.vectors(from_matrix(encoder(list(labels)))), np.array(list(labels.values()))
+    means = unit_rows(np.array([vectors[numbers == topic].mean(axis=0) for topic in model.topics]))
+    assert np.einsum("ij,ij->i", means, model.directions).min() >= np.cos(0.1)
 
 
 def test_too_few_rows_are_all_outliers(spark):
@@ -117,10 +139,14 @@ def test_summary_topics_are_coherent_described_and_reusable(spark, medium_dir, t
 
 
 def test_description_topics_are_coherent_and_described(spark, medium_dir, tmp_path):
-    assert_good_topics(records(topics.discover_description_topics(spark, medium_dir, str(tmp_path))), "cleaned")
+    clustered = topics.discover_description_topics(spark, medium_dir, str(tmp_path))
+    assert_good_topics(records(clustered), "cleaned")
+    terms = defaultdict(set)
+    for row in records(with_ngrams(clustered.withColumnRenamed("cleaned", "text"), english_stop_words(spark))):
+        terms[row["topic"]].update(row["tokens"])
     for topic in csv_rows(tmp_path / "topic_info.csv"):
         lengths = [len(json.loads(topic[name])) for name in ("representation", "weights", "representative_docs")]
-        assert lengths == [10, 10, 3]
+        assert lengths == [min(10, len(terms[int(topic["topic"])]))] * 2 + [3]
 
 
 def test_outlier_pool_yields_tight_groups_that_cover_its_dense_regions(spark, medium_dir, tmp_path):
@@ -149,6 +175,16 @@ def test_draws_go_on_until_every_dense_region_has_a_group(spark):
     assert sorted(groups.centres.argmax(axis=1)) == list(range(30)) and sorted(groups.topics) == list(range(5, 35))
 
 
+@pytest.mark.parametrize("seed, spread", [(1, 0.3), (2, 0.3), (3, 0.65)])
+def test_small_dense_groups_are_found_in_a_large_noisy_pool(spark, seed, spread):
+    draw = np.random.default_rng(seed)
+    planted = draw.normal(size=(3, 1, 64)) + spread * draw.normal(size=(3, 16, 64))
+    vectors = unit_rows(np.vstack([*planted, draw.normal(size=(100_000, 64))])).astype(np.float32)
+    pool = pa.table({"key": np.arange(len(vectors)), "embedding": from_matrix(vectors), "weight": [1] * len(vectors)})
+    groups = fit_dense_groups(materialize(spark.createDataFrame(pool)), 0)
+    assert (groups.nearest(vectors[:48])[0] >= 0).mean() >= 0.9
+
+
 @pytest.mark.parametrize("size, expected", [(49, -1), (50, 8)])
 def test_pool_must_be_large_enough_to_learn_from(spark, tmp_path, size, expected):
     # Made-up chat openers, all on one unknown matter.

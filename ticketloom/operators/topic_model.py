@@ -1,6 +1,7 @@
 """Topics as centres in embedding space: learning them from labels, assigning rows to them, and refining them."""
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,11 @@ class TopicModel:
         if self.centres.size > MAX_MODEL_NUMBERS:
             raise ValueError(f"A topic model may hold {MAX_MODEL_NUMBERS} numbers at most.")
 
+    @cached_property
+    def directions(self) -> np.ndarray:
+        """The centres at length 1."""
+        return unit_rows(self.centres)
+
     def vectors(self, embeddings: pa.Array) -> np.ndarray:
         """Arrow embeddings as points in the space of the centres."""
         matrix = to_matrix(embeddings, self.centres.shape[1])
@@ -52,9 +58,7 @@ class TopicModel:
 
     def nearest(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each vector, the place of its centre in the model (-1 for an outlier) and the highest cosine."""
-        cosines = unit_rows(vectors) @ unit_rows(self.centres).T
-        best = cosines.max(axis=1)
-        places = (cosines >= best[:, None] - _TIE_MARGIN).argmax(axis=1)
+        places, best = _highest(unit_rows(vectors) @ self.directions.T)
         return np.where(best >= self.min_cosine, places, -1), best
 
     def select(self, places: np.ndarray) -> "TopicModel":
@@ -84,6 +88,33 @@ class TopicModel:
         """The same for new text, embedded by the encoder behind the model's own vectors."""
         return self.assign(embed(rows, text, encoder)).drop("embedding")
 
+    def assign_left_out(self, tickets: DataFrame) -> DataFrame:
+        """For the tickets that `learn_centres` saw: the `predicted` topic and `confidence` had it not seen that one.
+
+        Only the centre of a ticket's own `topic` differs, and follows from the mean and size without a new fit.
+        """
+        if not len(self.topics):
+            return tickets.withColumns({"predicted": F.lit(None).cast("bigint"), "confidence": F.lit(0.0)})
+
+        def nearest_other(labels: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            cosines = unit_rows(vectors) @ self.directions.T
+            rows, own = np.nonzero(labels[:, None] == self.topics)
+            others = self.centres[own] * self.sizes[own, None] - vectors[rows]
+            # Where all others are zero, rounding leaves a trace of the ticket that must not pass for a direction.
+            others[np.linalg.norm(others, axis=1) <= 1e-9 * np.linalg.norm(vectors[rows], axis=1)] = 0
+            to_others = np.einsum("ij,ij->i", unit_rows(vectors[rows]), unit_rows(others))
+            cosines[rows, own] = np.where(self.sizes[own] > 1, to_others, -np.inf)
+            return _highest(cosines)
+
+        @batch_udf("predicted bigint, confidence double")
+        def left_out(topics: pa.Array, embeddings: pa.Array) -> pa.Array:
+            parts = [nearest_other(topics[c].to_numpy(), self.vectors(embeddings[c])) for c in chunks(len(topics))]
+            places, cosines = map(np.concatenate, zip(*parts))
+            columns = pa.array(self.topics[places], mask=np.isinf(cosines)), np.nan_to_num(cosines, neginf=0)
+            return pa.StructArray.from_arrays(columns, ["predicted", "confidence"])
+
+        return tickets.withColumn("_match", left_out("topic", "embedding")).select(*tickets.columns, "_match.*")
+
     def recentred(self, points: PartialSums) -> "TopicModel":
         """One pass over `embedding` and `weight`: each centre moves to the mean of the points that choose it.
 
@@ -94,8 +125,11 @@ class TopicModel:
 
         def add(sums: np.ndarray, batch: pa.RecordBatch) -> None:
             vectors = self.vectors(batch["embedding"])
-            members = self.nearest(vectors)[0] == np.arange(len(sums))[:, None]
-            add_members(sums, members, vectors, batch["weight"].to_numpy())
+            places = self.nearest(vectors)[0]
+            order = np.flatnonzero(places >= 0)[np.argsort(places[places >= 0], kind="stable")]
+            chosen, starts = np.unique(places[order], return_index=True)
+            entries = np.column_stack([np.ones(len(places)), batch["weight"].to_numpy(), vectors])
+            sums[chosen] += np.add.reduceat(entries[order], starts)
 
         return self.with_sums(points.run((len(self.topics), self.centres.shape[1] + 2), add))
 
@@ -134,6 +168,12 @@ class TopicModel:
         )
 
 
+def _highest(cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each row's highest cosine, the earliest on ties, and that cosine."""
+    best = cosines.max(axis=1)
+    return (cosines >= best[:, None] - _TIE_MARGIN).argmax(axis=1), best
+
+
 def add_members(sums: np.ndarray, members: np.ndarray, vectors: np.ndarray, weights: np.ndarray) -> None:
     """To each row of `sums`, add the count, the weights and the vectors of the points that `members` marks."""
     members = members.astype(float)
