@@ -4,13 +4,14 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
-from tests.support import json_arrays, logged_calls, logging_model, records, table, write_tables
+from tests.support import json_arrays, logged_calls, logging_model, records, table, table_records, write_tables
 from ticketloom.models import baselines
 from ticketloom.models.interfaces import Call, Settings
 from ticketloom.operators.generation import Retries, ask_all
 from ticketloom.operators.summaries import SummaryStore
-from ticketloom.plans import priority, subtopics, summaries
+from ticketloom.plans import chat, priority, subtopics, summaries
 
 REPEATED_TICKETS = [
     {"ticket_id": n, "description": text}
@@ -80,9 +81,38 @@ def test_summary_store_resumes_without_repeating_saved_calls(spark, tmp_path):
 
 def test_saved_answers_are_reused_without_calls(spark, awkward_dir, tmp_path):
     model = logging_model(tmp_path / "calls", baselines.replay_recorded)
-    answers = subtopics.generate_with_retries(spark, awkward_dir, model=model)
-    answers.count()
-    assert sum(row["attempts"] for row in records(answers)) == len(logged_calls(tmp_path / "calls"))
+    first, second = (subtopics.generate_with_retries(spark, awkward_dir, str(tmp_path), model) for _ in range(2))
+    assert records(first, "prompt_id", "task") == records(second, "prompt_id", "task")
+    assert sum(row["attempts"] for row in records(second)) == len(logged_calls(tmp_path / "calls"))
+
+
+@pytest.mark.parametrize("job", [subtopics.generate_with_retries, chat.draft_replies, priority.zero_shot_priority])
+def test_calls_are_spread_over_tasks(spark, awkward_dir, tmp_path, job):
+    def model(call):
+        (tmp_path / str(TaskContext.get().taskAttemptId())).touch()
+        return "{}"
+
+    job(spark, awkward_dir, model=model)
+    assert len(list(tmp_path.iterdir())) >= spark.sparkContext.defaultParallelism
+
+
+def test_naming_does_not_repeat_a_call_that_raised(spark, awkward_dir, tmp_path):
+    rows = records(subtopics.generate_subtopics(spark, awkward_dir, model=logging_model(tmp_path, lambda call: 1 / 0)))
+    assert {(len(row["subtopics"]), row["attempts"]) for row in rows} == {(0, 1)}
+    assert len(logged_calls(tmp_path)) == len(rows)
+
+
+def test_summaries_are_matched_to_the_generated_catalog(spark, awkward_dir, tmp_path):
+    named = records(subtopics.generate_subtopics(spark, awkward_dir, str(tmp_path)))
+    phrases, encode = {row["topic"]: row["subtopics"] for row in named}, baselines.hashing_encoder()
+    matched = records(subtopics.match_generated_subtopics(spark, awkward_dir, catalog_dir=str(tmp_path)), "ticket_id")
+    tickets = sorted(table_records(awkward_dir, "topic_tickets"), key=lambda ticket: ticket["ticket_id"])
+    for ticket, row in zip(tickets, matched, strict=True):
+        candidates, expected = phrases.get(ticket["topic"]), ("None", None)
+        if candidates and (ticket["summary"] or "").strip():
+            cosines = encode(candidates) @ encode([ticket["summary"]])[0]
+            expected = candidates[(cosines >= cosines.max() - 1e-6).argmax()], pytest.approx(cosines.max(), abs=1e-6)
+        assert (row["matched_subtopic"], row["similarity"]) == expected
 
 
 def test_subtopics_come_from_a_given_model_and_are_saved(spark, awkward_dir, tmp_path):

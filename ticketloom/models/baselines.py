@@ -72,6 +72,25 @@ def replay_recorded(call: Call) -> str:
     return recorded[call.attempt - 1]
 
 
+def replay_or_blank(call: Call) -> str:
+    """The same, but a missing reply is an empty answer and so an invalid one, not a failed call."""
+    try:
+        return replay_recorded(call)
+    except LookupError:
+        return ""
+
+
+def leading_keywords(call: Call) -> str:
+    """Names a topic's subtopics after its first keywords."""
+    keywords = [keyword for keyword in call.context["keywords"].split(", ") if keyword]
+    return json.dumps({"id": call.context["topic"], "subtopics": keywords[:MAX_SUBTOPICS]})
+
+
+def ask_for_details(call: Call) -> str:
+    """Requires one field of the user: details about the subtopic."""
+    return json.dumps({"fields": {f"{call.context['subtopic']} details": "user"}})
+
+
 def subtopics_from_keywords(call: Call) -> str:
     """Names a topic's subtopics after its keywords, word pairs ahead of single words."""
     keywords = [keyword for keyword in call.context["keywords"].split(", ") if keyword] or ["other requests"]

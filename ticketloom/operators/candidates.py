@@ -16,21 +16,22 @@ MAX_SHIPPED_SUBTOPICS = 10_000
 
 
 def with_ranked_candidates(
-    rows: DataFrame, subtopics: DataFrame, max_shipped: int = MAX_SHIPPED_SUBTOPICS
+    rows: DataFrame, subtopics: DataFrame, max_shipped: int = MAX_SHIPPED_SUBTOPICS, decimals: int | None = None
 ) -> DataFrame:
     """Add `ranked`: the subtopics of the row's `topic`, by descending `similarity` to its `embedding`.
 
-    `subtopics` has `topic`, `position`, `embedding` and any further columns, which come along. Ties keep
-    the order of `position`. Up to `max_shipped` subtopics go to the tasks as a matrix; more are joined.
+    `subtopics` has `topic`, `position`, `embedding` and any further columns, which come along. Cosines are
+    rounded to `decimals` if given, and ties keep the order of `position`. Up to `max_shipped` subtopics go to
+    the tasks as a matrix; more are joined.
     """
     entry = subtopics.select(F.lit(0.0).alias("similarity"), "*").drop("topic", "embedding").schema
     listed = collect_bounded(subtopics, max_shipped)
     if listed is None:
-        return _ranked_by_join(rows, subtopics, entry.names[1:])
-    return rows.withColumn("ranked", _ranked_in_tasks(listed, entry))
+        return _ranked_by_join(rows, subtopics, entry.names[1:], decimals)
+    return rows.withColumn("ranked", _ranked_in_tasks(listed, entry, decimals))
 
 
-def _ranked_in_tasks(subtopics: pa.Table, entry: StructType) -> Column:
+def _ranked_in_tasks(subtopics: pa.Table, entry: StructType, decimals: int | None) -> Column:
     subtopics = subtopics.sort_by([("topic", "ascending"), ("position", "ascending")])
     details = [subtopics[name].combine_chunks() for name in entry.names[1:]]
     owners, vectors = subtopics["topic"].to_numpy(), subtopics["embedding"].combine_chunks()
@@ -47,6 +48,8 @@ def _ranked_in_tasks(subtopics: pa.Table, entry: StructType) -> Column:
                 have = lengths > offset
                 theirs = directions[firsts[have] + offset]
                 similarities[starts[have] + offset] = np.einsum("ij,ij->i", own[have], theirs)
+        if decimals is not None:
+            similarities = similarities.round(decimals)
         order = np.lexsort((-similarities, np.repeat(starts, lengths)))
         places = order + np.repeat(firsts - starts, lengths)
         columns = [similarities[order], *(detail.take(places) for detail in details)]
@@ -59,12 +62,13 @@ def _ranked_in_tasks(subtopics: pa.Table, entry: StructType) -> Column:
     return rank_candidates("topic", "embedding")
 
 
-def _ranked_by_join(rows: DataFrame, subtopics: DataFrame, details: list[str]) -> DataFrame:
+def _ranked_by_join(rows: DataFrame, subtopics: DataFrame, details: list[str], decimals: int | None) -> DataFrame:
     candidate = F.struct(*details, "embedding", norm("embedding").alias("length"))
     lists = subtopics.groupBy("topic").agg(F.collect_list(candidate).alias("ranked"))
 
     def scored(entry: Column, own_length: Column) -> Column:
         similarity = cosine("embedding", entry["embedding"], own_length * entry["length"])
+        similarity = similarity if decimals is None else F.round(similarity, decimals)
         return F.struct(similarity.alias("similarity"), *(entry[name].alias(name) for name in details))
 
     def better_first(a: Column, b: Column) -> Column:

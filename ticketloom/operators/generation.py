@@ -3,28 +3,34 @@
 Answers differ from call to call, so store a result before using it twice.
 """
 
+import math
 import time
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ticketloom.functions.batches import batch_udf
 from ticketloom.functions.text import digest
 from ticketloom.models.interfaces import Call, LanguageModel, Settings
 from ticketloom.scaling.lookups import join_lookup
 from ticketloom.scaling.ranking import first_per_key
-from ticketloom.scaling.sizing import spread
-from ticketloom.scaling.storage import materialize
+from ticketloom.scaling.sizing import across_cores
+from ticketloom.scaling.storage import finished_outputs, materialize, scratch_path, scratch_scope, write_once
+
+CALLS_PER_TASK = 20_000
 
 
 class Retries(NamedTuple):
-    """How often a model is asked at most, and how long a task waits in between."""
+    """How often a model is asked at most, how long a task waits in between, and after which errors."""
 
     attempts: int = 3
     pause_seconds: float = 1.5
+    after: tuple[str, ...] = ("invalid", "call_failed")
 
 
 ASK_ONCE = Retries(attempts=1)
@@ -59,7 +65,7 @@ def ask_all(model: LanguageModel, calls: list[Call], retries: Retries, is_valid:
     """Make all calls, then repeat the failed ones together, so that they share each pause."""
     outcomes = [ask_once(model, call, is_valid) for call in calls]
     for attempt in range(2, retries.attempts + 1):
-        if failed := [place for place, outcome in enumerate(outcomes) if outcome.error]:
+        if failed := [place for place, outcome in enumerate(outcomes) if outcome.error in retries.after]:
             time.sleep(retries.pause_seconds)
         for place in failed:
             outcomes[place] = ask_once(model, calls[place]._replace(attempt=attempt), is_valid)
@@ -92,20 +98,83 @@ def generate(
     return rows.withColumn("_outcome", outcome).select(*rows.columns, "_outcome.*")
 
 
+def spread_calls(rows: DataFrame, keys: Sequence[str], calls_per_task: int = CALLS_PER_TASK) -> DataFrame:
+    """Size tasks by their number of model calls, which Spark would do by bytes. `keys` identify a row."""
+    rows = materialize(rows)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / calls_per_task))
+    return rows.repartition(tasks, *keys)
+
+
+class AnswerStore:
+    """What a model answered, by `keys`, kept as a folder of parts that are added and never changed.
+
+    `schema` lists the stored columns, among them `error`. Rows with an error are kept as a record. They count as
+    answered only if `failures_are_final`; otherwise the next run asks again.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], failures_are_final: bool = False
+    ):
+        self._spark = spark
+        self._folder = folder
+        self._schema = StructType.fromDDL(schema)
+        self._keys = list(keys)
+        self._is_answered = F.lit(failures_are_final) | F.col("error").isNull()
+
+    def _parts(self) -> list[str]:
+        return list(finished_outputs(self._spark, f"{self._folder}/*").values())
+
+    def _scan(self, parts: list[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*parts)
+
+    def is_new(self) -> bool:
+        """Whether nothing has been saved yet."""
+        return not self._parts()
+
+    def read(self) -> DataFrame:
+        """One row for each key that is answered."""
+        return self._scan(self._parts()).where(self._is_answered)
+
+    def add(self, rows: DataFrame) -> str:
+        """Save rows whose keys are not answered yet, and return where."""
+        part = f"{self._folder}/wave-{uuid.uuid4().hex[:12]}"
+        return write_once(self._spark, part, rows.to(self._schema).write.parquet)
+
+    def complete(
+        self, questions: DataFrame, ask: Callable[[DataFrame], DataFrame], calls_per_task: int = CALLS_PER_TASK
+    ) -> DataFrame:
+        """Pass the `questions` that lack an answer, one per key, to `ask`. Returns the rows that still lack one.
+
+        The work goes in waves of one task per core, and each wave is saved as it ends, so a stop loses one at most.
+        """
+        cores, parts = self._spark.sparkContext.defaultParallelism, []
+        missing = questions if self.is_new() else questions.join(self.read(), self._keys, "left_anti")
+        with scratch_scope(self._spark):
+            backlog, reader = scratch_path(self._spark), self._spark.read.schema(missing.schema)
+            missing.write.option("maxRecordsPerFile", calls_per_task).parquet(backlog)
+            files = sorted(reader.parquet(backlog).inputFiles())
+            for start in range(0, len(files), cores):
+                wave = reader.parquet(*files[start : start + cores])
+                if not wave.isEmpty():
+                    parts.append(self.add(ask(across_cores(wave, *self._keys))))
+        return self._scan(parts).where(~self._is_answered)
+
+
 def once_per_value(
     rows: DataFrame, inputs: Sequence[Column], derive: Callable[[DataFrame], DataFrame], outputs: list[str]
 ) -> DataFrame:
     """Run a costly step once for each distinct value of `inputs`, and add its `outputs` to every row.
 
-    The results are stored, so equal inputs get equal results and no later action repeats the step.
+    The inputs are named columns. The results are stored, so equal inputs get equal results and no later
+    action repeats the step.
     """
 
     def key(values: Sequence[Column | str]) -> Column:
-        return digest(F.to_json(F.array(*values))).alias("_value")
+        return digest(F.to_json(F.struct(*values))).alias("_value")
 
     distinct = rows.groupBy(*inputs).agg(F.count("*").alias("copies"))
     names = distinct.columns[:-1]
-    results = materialize(derive(spread(distinct, *names)).select(key(names), "copies", *outputs))
+    results = materialize(derive(spread_calls(distinct, names)).select(key(names), "copies", *outputs))
     return join_lookup(rows.select("*", key(inputs)), results, ["_value"], frequency="copies").drop("_value", "copies")
 
 

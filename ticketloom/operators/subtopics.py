@@ -17,7 +17,7 @@ from ticketloom.functions.replies import (
 from ticketloom.functions.text import fold, has_text, or_default, strip, truncate_words
 from ticketloom.models.interfaces import Encoder, LanguageModel, Settings
 from ticketloom.operators.candidates import with_ranked_candidates
-from ticketloom.operators.generation import Retries, generate
+from ticketloom.operators.generation import Retries, generate, once_per_value
 from ticketloom.operators.inference import embed
 from ticketloom.scaling.ranking import first_per_key, in_rank_order, last_per_key, top_per_group
 from ticketloom.scaling.sizing import across_cores
@@ -64,12 +64,27 @@ def with_schemas(subtopics: DataFrame, schemas: DataFrame) -> DataFrame:
     return split_fields(joined.withColumns(found)).drop("_phrase", "entry_no")
 
 
-def match(tickets: DataFrame, subtopics: DataFrame) -> DataFrame:
-    """Add each ticket's closest `matched_subtopic` and its `similarity`; 'None' without summary or candidates."""
-    best = F.when(has_text("summary"), F.get("ranked", 0))
-    matched = with_ranked_candidates(tickets, subtopics).select(*tickets.columns, best.alias("best"))
+def match(tickets: DataFrame, subtopics: DataFrame, tolerance: float = 0.0, decimals: int | None = None) -> DataFrame:
+    """Add each ticket's closest `matched_subtopic` and its `similarity`; 'None' without summary or candidates.
+
+    Of the candidates within `tolerance` of the best cosine, rounded to any `decimals`, the earliest wins.
+    """
+    close = F.filter("ranked", lambda entry: entry["similarity"] >= F.get("ranked", 0)["similarity"] - tolerance)
+    by_position = F.transform(close, lambda entry: F.struct(entry["position"].alias("position"), entry.alias("entry")))
+    best = F.when(has_text("summary"), F.array_min(by_position)["entry"])
+    ranked = with_ranked_candidates(tickets, subtopics, decimals=decimals)
     phrase = or_default("best.phrase", NO_MATCH).alias("matched_subtopic")
-    return matched.select(*tickets.columns, phrase, "best.similarity")
+    return ranked.select(*tickets.columns, best.alias("best")).select(*tickets.columns, phrase, "best.similarity")
+
+
+def match_summaries(tickets: DataFrame, catalog: DataFrame, encoder: Encoder) -> DataFrame:
+    """`match` by the text of `summary`, which is embedded once per topic that has it. Rounding noise is a tie."""
+    candidates = embedded_subtopics(catalog, encoder)
+
+    def derive(distinct: DataFrame) -> DataFrame:
+        return match(embed(distinct, "summary", encoder), candidates, tolerance=1e-6)
+
+    return once_per_value(tickets, [F.col("topic"), F.col("summary")], derive, ["matched_subtopic", "similarity"])
 
 
 def group_name(matched_subtopic: str = "matched_subtopic") -> Column:
@@ -103,11 +118,14 @@ def _names_fields(answer: str, context: Mapping) -> bool:
 
 
 def name_subtopics(samples: DataFrame, model: LanguageModel, retries: Retries = Retries()) -> DataFrame:
-    """Per topic's samples: the `digest` shown to the model, its `subtopics` (none if it failed) and `attempts`."""
+    """Per topic's samples: the `digest` shown to the model, its `subtopics` (none if it failed) and `attempts`.
+
+    The model is asked again after an invalid answer, but not after a call that raised.
+    """
     bullets = F.transform("docs", lambda text: F.concat(F.lit("\n- "), strip(text)))
     topics = across_cores(samples, "topic").withColumn("digest", F.array_join(bullets, "")).drop("docs")
     prompt = subtopic_prompt(F.col("topic"), "keywords", "digest")
-    answers = generate(topics, prompt, model, SUBTOPIC_SETTINGS, retries, _names_subtopics)
+    answers = generate(topics, prompt, model, SUBTOPIC_SETTINGS, retries._replace(after=("invalid",)), _names_subtopics)
     phrases = or_empty(subtopic_reply("answer")["subtopics"]).alias("subtopics")
     return materialize(answers).select("topic", "digest", phrases, "attempts")
 

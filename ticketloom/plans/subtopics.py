@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.replies import field_reply, read_field_reply, read_subtopic_reply, subtopic_reply
-from ticketloom.models.baselines import replay_recorded
-from ticketloom.models.interfaces import LanguageModel
+from ticketloom.models.baselines import hashing_encoder, replay_or_blank, replay_recorded
+from ticketloom.models.interfaces import Encoder, LanguageModel
 from ticketloom.operators import subtopics
-from ticketloom.operators.generation import Retries, generate, recorded_attempts, with_recorded_attempts
+from ticketloom.operators.generation import AnswerStore, Retries, generate, recorded_attempts, with_recorded_attempts
 from ticketloom.plans.topics import describe_stored_topics
-from ticketloom.scaling.storage import materialize, output_folder, save_table
-from ticketloom.sources.catalogs import write_field_catalog, write_subtopic_catalog
+from ticketloom.scaling.storage import materialize, output_folder
+from ticketloom.sources.catalogs import read_subtopic_catalog, write_field_catalog, write_subtopic_catalog
 from ticketloom.sources.csv_files import save_csv
 from ticketloom.sources.tables import read_table
 
 __all__ = [
     "generate_subtopics",
     "match_subtopics",
+    "match_generated_subtopics",
     "subtopic_examples",
     "induce_field_schemas",
     "parse_subtopic_replies",
@@ -54,7 +55,7 @@ def generate_subtopics(
     samples = describe_stored_topics(spark, data_dir).samples()
     if model is None:
         samples = with_recorded_attempts(samples, read_table(spark, data_dir, "model_replies"), "subtopics", ["topic"])
-        model, retries = replay_recorded, REPLAY_RETRIES
+        model, retries = replay_or_blank, REPLAY_RETRIES
     named = subtopics.name_subtopics(samples, model, retries)
     write_subtopic_catalog(subtopics.as_subtopic_catalog(named), f"{output_folder(spark, output_dir)}/subtopics.json")
     return named
@@ -66,6 +67,27 @@ def match_subtopics(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stored.select("ticket_id", "topic", "matched_subtopic", "similarity")
 
 
+def match_generated_subtopics(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    catalog_dir: str | None = None,
+    encoder: Encoder | None = None,
+) -> DataFrame:
+    """Match tickets by their summary text to subtopics that a model has named, and write `matched_tickets.csv`.
+
+    `catalog_dir` is the output folder of `generate_subtopics`; without one, that job runs first.
+    """
+    folder = output_folder(spark, output_dir)
+    if not catalog_dir:
+        generate_subtopics(spark, data_dir, folder)
+    catalog = read_subtopic_catalog(spark, f"{catalog_dir or folder}/subtopics.json")
+    tickets = read_table(spark, data_dir, "topic_tickets").drop("embedding")
+    matched = subtopics.match_summaries(tickets, catalog, encoder or hashing_encoder())
+    stored = save_csv(matched, f"{folder}/matched_tickets.csv")
+    return stored.select("ticket_id", "topic", "matched_subtopic", "similarity")
+
+
 def subtopic_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each subtopic's three most certain tickets and format them as examples for a prompt."""
     return subtopics.examples(_matched(spark, data_dir))
@@ -109,18 +131,23 @@ def generate_with_retries(
     model: LanguageModel = replay_recorded,
     retries: Retries = REPLAY_RETRIES,
 ) -> DataFrame:
-    """Run every logged subtopic and field prompt through an unreliable model, and save `answers.parquet`.
+    """Run every logged subtopic and field prompt through an unreliable model, and save the `answers`.
 
     The log keeps no wording, so the model gets the prompt's id. One that fails throughout gets an empty answer.
+    Outcomes are saved in waves, and a run into the same folder takes them over without calling the model.
     """
     readers = {"subtopics": read_subtopic_reply, "fields": read_field_reply}
 
     def is_valid(answer: str, context: dict) -> bool:
         return readers[context["task"]](answer)[0] == "ok"
 
+    def ask(prompts: DataFrame) -> DataFrame:
+        return generate(prompts, F.col("prompt_id").cast("string"), model, subtopics.FIELD_SETTINGS, retries, is_valid)
+
+    schema = "prompt_id bigint, task string, attempts int, answer string, error string, error_detail string"
+    folder = f"{output_folder(spark, output_dir)}/answers"
+    store = AnswerStore(spark, folder, schema, ["prompt_id", "task"], failures_are_final=True)
     replies = read_table(spark, data_dir, "model_replies").where(F.col("task").isin(*readers))
-    prompts = recorded_attempts(replies, ["task"], retries.attempts)
-    answers = generate(prompts, F.col("prompt_id").cast("string"), model, subtopics.FIELD_SETTINGS, retries, is_valid)
-    answer = F.coalesce("answer", F.when(F.col("task") == "subtopics", "[]").otherwise("{}")).alias("answer")
-    results = answers.select("prompt_id", "task", "attempts", answer, "error", "error_detail")
-    return save_table(results, f"{output_folder(spark, output_dir)}/answers.parquet").drop("error_detail")
+    store.complete(recorded_attempts(replies, ["task"], retries.attempts), ask)
+    fallback = F.when(F.col("task") == "subtopics", "[]").otherwise("{}")
+    return store.read().withColumn("answer", F.coalesce("answer", fallback)).drop("error_detail")

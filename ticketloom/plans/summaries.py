@@ -15,11 +15,21 @@ __all__ = ["summarize_tickets", "clean_model_summaries", "resume_summaries", "en
 
 
 def summarize_tickets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: LanguageModel = baselines.first_sentence
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: LanguageModel = baselines.first_sentence,
+    store_dir: str | None = None,
 ) -> DataFrame:
-    """Reduce every ticket to one actionable sentence, and write the result as `ticket_summaries.csv`."""
+    """Reduce every ticket to one actionable sentence, and write the result as `ticket_summaries.csv`.
+
+    Answers and failures are saved as they come, in `store_dir` or else the output's `summary_store`. A run that
+    finds a store asks only for what it lacks, the failed calls included.
+    """
+    folder = output_folder(spark, output_dir)
     tickets = read_spread(spark, data_dir, "tickets").select("ticket_id", "description")
-    return save_csv(summarize(tickets, model), f"{output_folder(spark, output_dir)}/ticket_summaries.csv")
+    store = SummaryStore(spark, store_dir or f"{folder}/summary_store")
+    return save_csv(summarize(tickets, model, store), f"{folder}/ticket_summaries.csv")
 
 
 def clean_model_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
