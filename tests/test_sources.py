@@ -104,6 +104,34 @@ def test_export_files_become_a_ticket_table(spark, tmp_path):
     assert ticket == (0, None, "Rice", None, None, [" a "])
 
 
+def test_a_cut_off_export_loses_only_its_broken_end(spark, tmp_path):
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    (exports / "a.json").write_text('[{"Description": "Rice"}, {"Description": "Oats"')
+    (exports / "b.json").write_text('[{"Description": "Milk"}')
+    (exports / "c.json").write_text('{"Description": "One"}\n{"Description": "Two"}\n')
+    rows = records(intake.ingest_ticket_export(spark, str(tmp_path), str(tmp_path)), "record_id")
+    assert [row["description"] for row in rows] == ["Rice", None, "Milk", None, "One", "Two"]
+    assert sorted(row["payload"] for row in table_records(tmp_path, "quarantine")) == ["", '{"Description": "Oats"']
+
+
+def test_an_array_is_read_in_pieces_that_several_tasks_share(spark, tmp_path):
+    draw = random.Random(1)
+    written = [{"text": "".join(draw.choices('{}[],"\\ é\n', k=n % 9)), "inner": [{"n": n}]} for n in range(3000)]
+    (tmp_path / "large.json").write_text(json.dumps(written, ensure_ascii=False))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        rows = read_json_arrays(spark, str(tmp_path), "text string, inner array<struct<n: int>>", max_whole_bytes=1000)
+        expected = [{"file_label": "large.json", "ordinal": n, **record} for n, record in enumerate(written)]
+        assert records(rows, "ordinal") == expected
+
+
+def test_reading_leaves_the_session_alone(spark, awkward_dir):
+    own = spark.newSession()
+    before = own.conf.getAll
+    read_table(own, awkward_dir, "tickets")
+    assert own.conf.getAll == before
+
+
 def test_workbook_columns_are_found_by_header(spark, tmp_path):
     (tmp_path / "a.sheet").write_text(json.dumps([["note", "created", "row_no"], ["x", " 1", 5], ["short"]]))
     (tmp_path / "b.sheet").write_text("[]")

@@ -9,12 +9,16 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ticketloom.functions.arrays import let
 from ticketloom.functions.strict_json import INVALID, as_text, load_strict, parsed_by
 from ticketloom.functions.text import WHITE_SPACE, Text
 
 MAX_SUBTOPICS = 5
 SUPPLIERS = ("user", "system")
 
+# No key within a span that ends at the first closing brace can have this name.
+_UNPARSED = "}unparsed"
+
 
 def read_subtopic_reply(reply: str | None) -> tuple[str, list[str] | None]:
     """The status and phrases of a reply that must be one JSON object with an id and one to five subtopics."""
@@ -74,5 +78,22 @@ def read_chat_reply(reply: str | None) -> tuple[str, str | None]:
 
 
 def chat_reply(reply: Text) -> Column:
-    """A struct of `outcome` ('solved', 'open', 'no_json' or 'bad_json') and `response`."""
-    return parsed_by(read_chat_reply, "outcome string, response string", reply)
+    """A struct of `outcome` ('solved', 'open', 'no_json' or 'bad_json') and `response`.
+
+    The span has no trailing text, and variants keep the values' types, so Spark's parser is strict enough here.
+    """
+
+    def read(value: Column) -> Column:
+        outcome = (
+            F.when(value.isNull(), "no_json")
+            .when(value[_UNPARSED].isNotNull(), "bad_json")
+            .when(F.to_json(value["solved"]) == "true", "solved")
+            .otherwise("open")
+        )
+        response = F.when(F.schema_of_variant(value["response"]) == "STRING", value["response"].cast("string"))
+        return F.struct(outcome.alias("outcome"), response.alias("response"))
+
+    # Anchored, so that a reply full of opening braces is scanned only once.
+    span = F.nullif(F.regexp_extract(reply, r"\A[^{]*+(\{[^}]*+\})", 1), F.lit(""))
+    strictly = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _UNPARSED}
+    return let(F.from_json(span, f"solved variant, response variant, `{_UNPARSED}` string", strictly), read)

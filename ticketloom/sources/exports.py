@@ -1,15 +1,14 @@
 """The help desk's raw export: JSON records whose keys vary from ticket to ticket."""
 
-import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.strict_json import INVALID, as_text, load_strict, parsed_by
 from ticketloom.functions.text import has_text
 from ticketloom.scaling.ranking import number_within
+from ticketloom.sources.json_arrays import read_elements
 
 # Our column names, and the keys under which the export holds them.
 EXPORT_KEYS = {
@@ -21,22 +20,12 @@ COMMENT_MARKER = "Comment"
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Split files of JSON arrays into `export_records` rows, numbered by file name and position."""
+    """Split files of JSON arrays into `export_records` rows, numbered by file name and position.
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["export_name"].to_pylist(), batch["value"]):
-                payloads = [json.dumps(record) for record in json.loads(content.as_py())]
-                if payloads:
-                    columns = [[name] * len(payloads), list(range(len(payloads))), payloads]
-                    yield pa.record_batch(columns, ["export_name", "ordinal", "payload"])
-
-    files = spark.read.text(path, wholetext=True)
-    records = files.select(F.col("_metadata.file_path").alias("export_name"), "value").mapInArrow(
-        split, "export_name string, ordinal bigint, payload string"
-    )
-    numbered = number_within(records, [], ["export_name", "ordinal"], "record_id")
-    return numbered.select("record_id", "export_name", "payload")
+    The broken end of a cut-off file becomes a malformed record, and the records before it are kept.
+    """
+    numbered = number_within(read_elements(spark, path), [], ["file", "ordinal"], "record_id")
+    return numbered.select("record_id", F.col("file").alias("export_name"), "payload")
 
 
 def parse_export(

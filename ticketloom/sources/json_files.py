@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from ticketloom.functions.text import has_text
+from ticketloom.scaling.sizing import estimated_bytes
+from ticketloom.sources.json_arrays import read_elements
 
 EXACT_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 WHOLE_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
+MAX_WHOLE_FILE_BYTES = 128 * 2**20
 
 _OPENS_ARRAY = r"\A\s*\["
 
@@ -44,9 +47,21 @@ def write_json_arrays(rows: DataFrame, path: str, order: str, columns: list[str]
     arrays.write.option("maxRecordsPerFile", 1).text(path)
 
 
-def read_json_arrays(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read files of JSON arrays, adding each record's `file_label` and its `ordinal` there, from 0."""
+def read_json_arrays(
+    spark: SparkSession, path: str, schema: StructType | str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
+) -> DataFrame:
+    """Read files of JSON arrays, adding each record's `file_label` and its `ordinal` there, from 0.
+
+    Files are parsed whole if none exceeds `max_whole_bytes`, and otherwise record by record.
+    """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    files = spark.read.format("binaryFile").load(path)
+    if estimated_bytes(files) > max_whole_bytes and not files.where(F.col("length") > max_whole_bytes).isEmpty():
+        label = F.substring_index("file", "/", -1).alias("file_label")
+        record = F.from_json(F.nullif("payload", F.lit("")), declared, {"mode": "FAILFAST"})
+        cut_off = F.raise_error(F.concat("file", F.lit(" is cut off.")))
+        elements = read_elements(spark, path).select(label, "ordinal", F.coalesce(record, cut_off).alias("record"))
+        return elements.select("file_label", "ordinal", "record.*")
     # Spark would take the first record of a JSON-lines file for a whole array and drop the rest unnoticed.
     no_array = F.raise_error(F.concat(F.col("_metadata.file_name"), F.lit(" does not hold a JSON array.")))
     content = F.when(F.col("value").rlike(_OPENS_ARRAY), F.col("value")).otherwise(no_array)
