@@ -1,6 +1,7 @@
 """Column functions against answers worked out by hand or in plain Python. All texts are made up for the tests."""
 
 import math
+import random
 import time
 from collections import Counter
 from datetime import date, datetime
@@ -152,3 +153,23 @@ def test_newton_steps_recover_the_prior_behind_the_expected_logs():
     for _ in range(20):
         prior = dirichlet.improved_priors(prior, dirichlet.expected_logs(truth))
     assert prior == pytest.approx(truth)
+
+
+def test_reply_column_reads_as_the_strict_parser_does(spark):
+    # Deliberately broken model answers, made up for the test.
+    keys = ['"solved"', '"response"', '"Solved"', '"other"', "'solved'", "solved", '"\\u0073olved"']
+    values = ["true", "false", '"true"', "null", "1", "01", "1e999", "NaN", "[true]", '"\\q"', '"a\nb"', '"é\\n"', '""', "{"]
+    draw = random.Random(0)
+    pairs = [f"{key}: {value}" for key in keys[:2] * 4 + keys for value in values[:3] * 3 + values]
+    texts = [f"Sure: {{{', '.join(draw.choices(pairs, k=n % 4))}{draw.choice(['}', '} }', '}', ',}', ''])}" for n in range(3000)]
+    found = evaluate(spark, replies.chat_reply("value"), [None, *texts])
+    assert [tuple(reply.values()) for reply in found] == [replies.read_chat_reply(text) for text in [None, *texts]]
+
+
+def test_inference_runs_until_each_document_has_settled():
+    draw, lengths = np.random.default_rng(0), np.array([30, 0, 5, 12])
+    affinities, priors = draw.uniform(0.5, 1, (lengths.sum(), 8)), np.full((4, 8), 0.1)
+    posteriors, shares = dirichlet.infer(lengths, affinities, priors)
+    updated = priors + [own.sum(axis=0) for own in np.split(shares, np.cumsum(lengths)[:-1])]
+    assert np.abs(updated - posteriors).mean(axis=1).max() <= dirichlet.TOLERANCE
+    assert dirichlet.infer(lengths[:1], affinities[:30], priors[:1])[0] == pytest.approx(posteriors[:1])

@@ -2,6 +2,8 @@
 
 import numpy as np
 
+TOLERANCE = 1e-3
+
 _SHIFTS = range(5)
 
 
@@ -30,24 +32,30 @@ def term_affinities(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return np.exp(digamma(counts) - digamma(totals))
 
 
+def _word_shares(parameters: np.ndarray, lengths: np.ndarray, affinities: np.ndarray) -> np.ndarray:
+    shares = affinities * np.repeat(np.exp(digamma(parameters)), lengths, axis=0)
+    shares /= np.einsum("ij->i", shares)[:, None] + 1e-300
+    return shares
+
+
 def infer(
-    lengths: np.ndarray, affinities: np.ndarray, priors: np.ndarray, steps: int = 12
+    lengths: np.ndarray, affinities: np.ndarray, priors: np.ndarray, tolerance: float = TOLERANCE
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each document's Dirichlet parameters over topics, and each word's distribution over topics.
 
-    `affinities` has one row per word, documents end to end, and `priors` one row per document.
+    `affinities` has one row per word, documents end to end, and `priors` one row per document. Each document is
+    updated until its parameters change by no more than `tolerance` on average, however the others fare.
     """
-    filled = lengths > 0
-    lengths = lengths[filled]
-    starts = np.cumsum(lengths) - lengths
-    own = priors[filled] + lengths[:, None] / priors.shape[1]
-    for _ in range(steps):
-        shares = affinities * np.repeat(np.exp(digamma(own)), lengths, axis=0)
-        shares /= np.einsum("ij->i", shares)[:, None] + 1e-300
-        own = priors[filled] + np.add.reduceat(shares, starts)
-    posteriors = priors.copy()
-    posteriors[filled] = own
-    return posteriors, shares
+    posteriors = priors + lengths[:, None] / priors.shape[1]
+    moving, words = np.flatnonzero(lengths), affinities
+    while len(moving):
+        own, sizes = posteriors[moving], lengths[moving]
+        updated = priors[moving] + np.add.reduceat(_word_shares(own, sizes, words), np.cumsum(sizes) - sizes)
+        posteriors[moving] = updated
+        goes_on = np.abs(updated - own).mean(axis=1) > tolerance
+        if not goes_on.all():
+            moving, words = moving[goes_on], words[np.repeat(goes_on, sizes)]
+    return posteriors, _word_shares(posteriors, lengths, affinities)
 
 
 def improved_priors(priors: np.ndarray, mean_logs: np.ndarray) -> np.ndarray:

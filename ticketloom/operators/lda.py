@@ -43,11 +43,13 @@ class LdaModel:
 
     `terms` is the dictionary: `category`, `term`, `number`, and the term's expected `counts` in each topic.
     `categories` has `category`, `documents`, `vocabulary`, the document `prior` and each topic's `totals`.
+    A document's topics are inferred until they change by no more than `tolerance`.
     """
 
     topics: int
     terms: DataFrame
     categories: DataFrame
+    tolerance: float = dirichlet.TOLERANCE
 
     def save(self, path: str) -> "LdaModel":
         """Write both tables to a new folder and return the stored model."""
@@ -56,7 +58,7 @@ class LdaModel:
             lambda: save_table(self.terms, f"{path}/terms"),
             lambda: save_table(self.categories, f"{path}/categories"),
         )
-        return LdaModel(self.topics, *stored)
+        return LdaModel(self.topics, *stored, self.tolerance)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LdaModel":
@@ -91,14 +93,14 @@ class LdaModel:
 
     def _infer(self, documents: DataFrame) -> DataFrame:
         """Add `inferred`, with the model joined or broadcast to the documents as its size allows."""
-        topics = self.topics
+        topics, tolerance = self.topics, self.tolerance
 
         @batch_udf("posterior array<double>, logs array<double>, shares array<array<double>>")
         def infer_topics(counts: pa.Array, totals: pa.Array, priors: pa.Array) -> pa.Array:
             lengths, term_counts = list_lengths(counts), to_matrix(counts.flatten(), topics)
             term_totals = to_matrix(totals, topics).repeat(lengths, axis=0)
             affinities = dirichlet.term_affinities(np.where(term_counts > 0, term_counts, term_totals), term_totals)
-            posteriors, shares = dirichlet.infer(lengths, affinities, to_matrix(priors, topics))
+            posteriors, shares = dirichlet.infer(lengths, affinities, to_matrix(priors, topics), tolerance)
             logs = dirichlet.expected_logs(posteriors)
             columns = [from_matrix(posteriors), from_matrix(logs), regroup(from_matrix(shares), lengths)]
             return pa.StructArray.from_arrays(columns, ["posterior", "logs", "shares"])
@@ -116,6 +118,7 @@ def fit_lda(
     passes: int = 10,
     seed: int = 100,
     max_broadcast_numbers: int = MAX_MODEL_NUMBERS,
+    tolerance: float = dirichlet.TOLERANCE,
 ) -> LdaModel:
     """Fit `topics` topics, with a learned document prior, in each category that `sizes` lists.
 
@@ -133,12 +136,14 @@ def fit_lda(
     terms = dictionary(documents, "terms").withColumn("counts", start)
     listed = collect_bounded(terms, max_broadcast_numbers // topics)
     if listed is None:
-        return _fit_by_joins(documents, _with_totals(topics, terms, categories), passes)
+        return _fit_by_joins(documents, _with_totals(topics, terms, categories, tolerance), passes)
     # Every category has a term, so the bound on terms holds for categories too.
-    return _fit_in_tasks(documents, listed, categories.toArrow(), topics, passes)
+    return _fit_in_tasks(documents, listed, categories.toArrow(), topics, passes, tolerance)
 
 
-def _fit_in_tasks(documents: DataFrame, terms: pa.Table, categories: pa.Table, topics: int, passes: int) -> LdaModel:
+def _fit_in_tasks(
+    documents: DataFrame, terms: pa.Table, categories: pa.Table, topics: int, passes: int, tolerance: float
+) -> LdaModel:
     spark = documents.sparkSession
     terms = terms.sort_by([("category", "ascending"), ("number", "ascending")])
     owners = pc.index_in(terms["category"], categories["category"].combine_chunks()).to_numpy()
@@ -154,17 +159,17 @@ def _fit_in_tasks(documents: DataFrame, terms: pa.Table, categories: pa.Table, t
     counts, priors = (to_matrix(column.combine_chunks(), topics) for column in (terms["counts"], categories["prior"]))
     for _ in range(passes):
         affinities = dirichlet.term_affinities(counts, totals_of(counts)[owners])
-        expected, mean_logs = _expect(corpus, affinities, priors, owners)
+        expected, mean_logs = _expect(corpus, affinities, priors, owners, tolerance)
         counts, priors = expected + 1 / topics, dirichlet.improved_priors(priors, mean_logs)
 
     terms = terms.drop_columns("counts").append_column("counts", from_matrix(counts))
     categories = categories.drop_columns("prior").append_column("prior", from_matrix(priors))
     categories = categories.append_column("totals", from_matrix(totals_of(counts)))
-    return LdaModel(topics, spark.createDataFrame(terms), spark.createDataFrame(categories))
+    return LdaModel(topics, spark.createDataFrame(terms), spark.createDataFrame(categories), tolerance)
 
 
 def _expect(
-    corpus: PartialSums, affinities: np.ndarray, priors: np.ndarray, owners: np.ndarray
+    corpus: PartialSums, affinities: np.ndarray, priors: np.ndarray, owners: np.ndarray, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """One pass: every term's expected counts, and every category's mean expected log shares."""
     sections = [len(affinities), len(affinities) + len(priors)]
@@ -173,7 +178,7 @@ def _expect(
         expected, logs, documents = np.split(sums, sections)
         lengths, places = list_lengths(batch["places"]), batch["places"].flatten().to_numpy()
         categories = owners[places[np.cumsum(lengths) - 1]]
-        posteriors, shares = dirichlet.infer(lengths, affinities[places], priors[categories])
+        posteriors, shares = dirichlet.infer(lengths, affinities[places], priors[categories], tolerance)
         add_rows(expected, places, shares)
         add_rows(logs, categories, dirichlet.expected_logs(posteriors))
         documents += np.bincount(categories, minlength=len(priors))[:, None]
@@ -183,10 +188,10 @@ def _expect(
     return expected, logs / documents
 
 
-def _with_totals(topics: int, terms: DataFrame, categories: DataFrame) -> LdaModel:
+def _with_totals(topics: int, terms: DataFrame, categories: DataFrame, tolerance: float) -> LdaModel:
     terms = materialize(terms)
     totals = terms.groupBy("category").agg(_per_topic(topics, lambda t: F.sum(F.col("counts")[t])).alias("totals"))
-    return LdaModel(topics, terms, materialize(categories.drop("totals").join(totals, "category")))
+    return LdaModel(topics, terms, materialize(categories.drop("totals").join(totals, "category")), tolerance)
 
 
 def _fit_by_joins(documents: DataFrame, model: LdaModel, passes: int) -> LdaModel:
@@ -207,5 +212,5 @@ def _fit_by_joins(documents: DataFrame, model: LdaModel, passes: int) -> LdaMode
         updated = model.terms.drop("counts").join(sums.drop("mean_logs"), ["category", "term"])
         observed = model.categories.join(sums.where("term IS NULL").select("category", "mean_logs"), "category")
         categories = observed.withColumn("prior", improved_prior("prior", "mean_logs")).drop("mean_logs")
-        model = _with_totals(topics, updated, categories)
+        model = _with_totals(topics, updated, categories, model.tolerance)
     return model

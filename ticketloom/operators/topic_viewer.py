@@ -5,7 +5,6 @@ Any further column, such as `category`, marks off models that are viewed side by
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticketloom.functions.text import letter_tokens
-from ticketloom.functions.vectors import list_lengths
+from ticketloom.functions.vectors import chunks
 from ticketloom.operators.topic_terms import RANKING_DECIMALS
 from ticketloom.scaling.lookups import join_lookup
 from ticketloom.scaling.ranking import top_overall, top_per_group
-from ticketloom.scaling.sizing import collect_bounded
 from ticketloom.scaling.storage import materialize
 
-MAX_COMPARED_TOPICS = 2_000
+TOPICS_PER_BLOCK = 256
+USES_PER_TASK = 500_000
 
 
 def count_topic_words(tickets: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -75,43 +74,56 @@ def salient_words(counts: DataFrame, n: int = 30) -> DataFrame:
     return ranked.select(*models, "rank", "word", "occurrences", "saliency")
 
 
-def _savings(shares: np.ndarray) -> np.ndarray:
-    """What some words, a row of shares each, take off the divergence of every two topics."""
-    savings = np.zeros((shares.shape[1],) * 2)
-    for place in range(len(savings)):
-        held = shares[shares[:, place] > 0]
-        savings[place] = held[:, place] @ np.log1p(held / held[:, [place]]) / 2
-    return savings + savings.T
+def _savings(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """What some words, a row of shares each, take off the divergence of each left topic from each right one."""
 
+    def one_way(own: np.ndarray, others: np.ndarray) -> np.ndarray:
+        return np.array([p[p > 0] @ np.log1p(others[p > 0] / p[p > 0, None]) / 2 for p in own.T])
 
-def divergences(counts: DataFrame) -> DataFrame:
-    """The Jensen-Shannon divergence between the words of every two topics. Models must share their topic ids.
+    return one_way(left, right) + one_way(right, left).T
 
-    It is ln 2 less what the shared words save. The vocabulary is split over tasks, which add their words'
-    savings into topic-by-topic matrices, and only those are summed: no row per word and pair exists.
+
+def divergences(
+    counts: DataFrame, topics_per_block: int = TOPICS_PER_BLOCK, uses_per_task: int = USES_PER_TASK
+) -> DataFrame:
+    """The Jensen-Shannon divergence between the words of every two topics of a model.
+
+    It is ln 2 less what the shared words save. A task takes two blocks of topics and a slice of the vocabulary,
+    and emits each pair's savings once: no row per word and pair exists, and any number of topics will do.
     """
     models = _model_keys(counts)
-    listed = collect_bounded(counts.select("topic").distinct(), MAX_COMPARED_TOPICS)
-    if listed is None:
-        raise ValueError(f"Distances are given for {MAX_COMPARED_TOPICS} topics at most.")
-    topics = np.sort(listed["topic"].to_numpy()).astype(np.int64)
-
-    def sum_savings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second = np.triu_indices(len(topics), 1)
-        for batch in batches:
-            uses, owners = batch["uses"].flatten(), np.repeat(np.arange(len(batch)), list_lengths(batch["uses"]))
-            shares = np.zeros((len(batch), len(topics)))
-            shares[owners, np.searchsorted(topics, uses.field("topic"))] = uses.field("share")
-            codes = batch["model"].dictionary_encode().indices.to_numpy()
-            for rows in (np.flatnonzero(codes == code) for code in np.unique(codes)):
-                model = batch.select(models).take(np.full(len(first), rows[0])).columns
-                columns = [*model, topics[first], topics[second], _savings(shares[rows])[first, second]]
-                yield pa.record_batch(columns, [*models, "topic_a", "topic_b", "saved"])
-
-    use = F.struct("topic", _share("occurrences", "in_topic").alias("share"))
-    by_word = _with_total(counts, counts, [*models, "topic"], "in_topic").groupBy(*models, "word")
-    words = by_word.agg(F.collect_list(use).alias("uses")).withColumn("model", F.to_json(F.struct(*models)))
+    sizes = counts.groupBy(models).agg(F.count_distinct("topic").alias("topics"), F.count("*").alias("uses"))
+    topics, uses = sizes.agg(F.max("topics"), F.max("uses")).first()
+    blocks = math.ceil((topics or 1) / topics_per_block)
+    slices = math.ceil((uses or 1) / blocks / uses_per_task)
+
+    def sum_savings(tile: pa.Table) -> pa.Table:
+        topics, firsts, columns = np.unique(tile["topic"].to_numpy(), return_index=True, return_inverse=True)
+        left, right = (tile["block"].to_numpy()[firsts] == tile[side][0].as_py() for side in ("left", "right"))
+        words = tile["word"].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        saved = np.zeros((left.sum(), right.sum()))
+        for chunk in chunks(words.max() + 1 if saved.size else 0, 4096):
+            within = np.flatnonzero((words >= chunk.start) & (words < chunk.stop))
+            shares = np.zeros((chunk.stop - chunk.start, len(topics)))
+            shares[words[within] - chunk.start, columns[within]] = tile["share"].to_numpy()[within]
+            saved += _savings(shares[:, left], shares[:, right])
+        first, second = np.nonzero((topics[left, None] < topics[right]) | ~right[left, None])
+        pairs = np.sort([topics[left][first], topics[right][second]], axis=0).astype(np.int64)
+        model = tile.select(models).take(np.zeros(len(first), int)).columns
+        return pa.table([*model, *pairs, saved[first, second]], [*models, "topic_a", "topic_b", "saved"])
+
+    shares = _with_total(counts, counts, [*models, "topic"], "in_topic")
+    shares = shares.select(*models, "topic", "word", _share("occurrences", "in_topic").alias("share"))
+    # Every topic also lists a null word, under which it meets the topics that it shares no word with.
+    listed = shares.union(counts.select(*models, "topic", F.lit(None), F.lit(0.0)).distinct())
+    block, partner = F.pmod(F.xxhash64("topic"), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    tile = {
+        "left": F.least("block", "partner"),
+        "right": F.greatest("block", "partner"),
+        "slice": F.pmod(F.xxhash64("word"), F.lit(slices)),
+    }
+    tiles = listed.select("*", block.alias("block"), partner.alias("partner")).withColumns(tile).groupBy(*models, *tile)
     pair = StructType.fromDDL("topic_a bigint, topic_b bigint, saved double")
-    partials = words.drop("word").mapInArrow(sum_savings, StructType([*counts.select(models).schema, *pair]))
+    partials = tiles.applyInArrow(sum_savings, StructType([*counts.select(models).schema, *pair]))
     divergence = F.greatest(math.log(2) - F.sum("saved"), F.lit(0.0))
     return partials.groupBy(*models, "topic_a", "topic_b").agg(divergence.alias("divergence"))

@@ -1,4 +1,7 @@
-"""Exploring descriptions with latent Dirichlet allocation, within each category or over all tickets."""
+"""Exploring descriptions with latent Dirichlet allocation, within each category or over all tickets.
+
+The `options` of every job go to `fit_lda`, such as `passes` and `tolerance`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +9,7 @@ from pyspark.sql import functions as F
 from ticketloom.functions.vectors import arg_max
 from ticketloom.operators import corpus, topic_viewer
 from ticketloom.operators.lda import LdaModel, fit_lda
-from ticketloom.scaling.storage import materialize, output_folder, run_together
+from ticketloom.scaling.storage import distill, materialize, output_folder, run_together
 from ticketloom.sources.tables import read_spread, read_table
 
 __all__ = ["lda_by_category", "lda_global", "lda_word_topics", "lda_term_relevance"]
@@ -20,17 +23,21 @@ def _prepare(spark: SparkSession, data_dir: str, by_category: bool) -> tuple[Dat
     tickets = read_spread(spark, data_dir, "tickets")
     if not by_category:
         tickets = tickets.withColumn("category", F.lit("all"))
-    lemmas = corpus.documents(corpus.lemmatize(tickets, read_table(spark, data_dir, "lexicon")), F.col("lemmas"))
-    documents = materialize(corpus.prune_terms(materialize(corpus.merge_phrases(lemmas))).drop("counts"))
+
+    def with_phrases() -> DataFrame:
+        lemmatized = corpus.lemmatize(tickets, read_table(spark, data_dir, "lexicon"))
+        return corpus.merge_phrases(corpus.documents(lemmatized, F.col("lemmas")))
+
+    documents = distill(spark, lambda: corpus.prune_terms(distill(spark, with_phrases)).drop("counts"))
     sizes = corpus.corpus_sizes(documents, "terms", corpus.MIN_DOCUMENTS if by_category else 1)
     return documents, materialize(sizes.withColumn("fitted", F.col("modelled") & (F.col("vocabulary") > 0)))
 
 
-def _fit(documents: DataFrame, sizes: DataFrame, by_category: bool) -> LdaModel:
-    return fit_lda(documents, sizes.where("fitted"), TOPICS_PER_CATEGORY if by_category else TOPICS_OVERALL)
+def _fit(documents: DataFrame, sizes: DataFrame, by_category: bool, **options: float) -> LdaModel:
+    return fit_lda(documents, sizes.where("fitted"), TOPICS_PER_CATEGORY if by_category else TOPICS_OVERALL, **options)
 
 
-def lda_by_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def lda_by_category(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options: float) -> DataFrame:
     """Fit eight topics inside every category and list each topic's thirty leading terms.
 
     Writes the dictionaries and topics to `lda_model`, and the categories too small to fit to `skipped.parquet`.
@@ -38,37 +45,37 @@ def lda_by_category(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_folder(spark, output_dir)
     documents, sizes = _prepare(spark, data_dir, by_category=True)
     sizes.where("NOT fitted").select("category", "documents", "vocabulary").write.parquet(f"{folder}/skipped.parquet")
-    return _fit(documents, sizes, by_category=True).save(f"{folder}/lda_model").top_terms(30)
+    return _fit(documents, sizes, by_category=True, **options).save(f"{folder}/lda_model").top_terms(30)
 
 
-def lda_global(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def lda_global(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options: float) -> DataFrame:
     """Fit thirteen topics over all descriptions and list each topic's ten leading terms.
 
     Writes the dictionary and topics to `lda_model`, and their shares of the corpus to `topic_shares.parquet`.
     """
     folder = output_folder(spark, output_dir)
     documents, sizes = _prepare(spark, data_dir, by_category=False)
-    model = _fit(documents, sizes, by_category=False).save(f"{folder}/lda_model")
+    model = _fit(documents, sizes, by_category=False, **options).save(f"{folder}/lda_model")
     model.topic_shares().drop("category").write.parquet(f"{folder}/topic_shares.parquet")
     return model.top_terms(10).drop("category")
 
 
-def lda_word_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def lda_word_topics(spark: SparkSession, data_dir: str, **options: float) -> DataFrame:
     """Under the thirteen overall topics: each document's mixture and leading topic, and each of its terms' topic."""
     documents, sizes = _prepare(spark, data_dir, by_category=False)
-    inferred = _fit(documents, sizes, by_category=False).transform(documents)
+    inferred = _fit(documents, sizes, by_category=False, **options).transform(documents)
     return inferred.select("ticket_id", arg_max("mixture").alias("topic"), "mixture", "terms", "term_topics")
 
 
 def lda_term_relevance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, by_category: bool = True
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, by_category: bool = True, **options: float
 ) -> DataFrame:
     """The topic viewer's tables for each category's topics, or the overall ones: prevalence and relevant terms.
 
     Also writes `salient_terms.parquet` and `topic_distances.parquet`.
     """
     folder = output_folder(spark, output_dir)
-    weights = _fit(*_prepare(spark, data_dir, by_category), by_category).term_weights()
+    weights = _fit(*_prepare(spark, data_dir, by_category), by_category, **options).term_weights()
     counts = materialize(weights.select("category", "topic", F.col("term").alias("word"), "occurrences"))
     run_together(
         spark,
