@@ -92,6 +92,7 @@ SQL_OF_JOB = {
     subtopics.parse_field_replies: subtopics_sql.PARSED_FIELD_REPLIES,
     subtopics.generate_with_retries: subtopics_sql.RETRIED_ANSWERS,
     chat.assign_topics: chat_sql.ASSIGNED_TOPICS,
+    chat.evaluate_topic_router: chat_sql.LEAVE_ONE_OUT_ROUTING,
     chat.rank_subtopics: chat_sql.RANKED_SUBTOPICS,
     chat.route_messages: chat_sql.ROUTED_MESSAGES,
     chat.parse_chat_replies: chat_sql.PARSED_CHAT_REPLIES,
@@ -161,6 +162,7 @@ def test_times_ignore_the_session_zone_even_in_its_skipped_hour(spark, awkward_d
         corpus.clean_descriptions,
         corpus.ngram_counts,
         workload.approx_top_words,
+        chat.parse_chat_replies,
     ],
 )
 def test_job_without_a_model_stays_in_the_jvm(spark, awkward_dir, job):

@@ -1,6 +1,8 @@
 """Streams give the result of one pass, however they are cut into batches and wherever they are stopped."""
 
+import os
 import shutil
+import time
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -31,7 +33,7 @@ def deliver(folder, name, rows) -> None:
         (streams.stream_priority_volume, "topic_tickets", streams_sql.DAILY_PRIORITY_VOLUME, "daily_volume"),
         (streams.stream_enrich_tickets, "tickets", streams_sql.FOLDED_TICKETS, "clean_tickets"),
         (streams.stream_outlier_pool, "chat_requests", streams_sql.OUTLIER_POOL, "pool"),
-        (streams.stream_idle_conversations, "chat_requests", streams_sql.IDLE_REQUESTS, "slots"),
+        (streams.stream_idle_conversations, "chat_requests", streams_sql.IDLE_REQUESTS, "idle_requests"),
         (streams.triage_stream, "chat_requests", streams_sql.TRIAGED_ARRIVALS, "results"),
     ],
     ids=["volume", "enrichment", "outliers", "idle", "triage"],
@@ -47,8 +49,8 @@ def test_batches_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, monkey
         third = np.concatenate([third, first])
     commit = BatchTable.commit
 
-    def commit_then_crash(table, batch_id, changes):
-        stored = commit(table, batch_id, changes)
+    def commit_then_crash(table, batch_id, changes, **options):
+        stored = commit(table, batch_id, changes, **options)
         if (output / stop_after / "batch-1").exists():
             raise InterruptedError
         return stored
@@ -108,6 +110,34 @@ def test_upserts_survive_snapshots_and_repeats(spark, tmp_path):
     assert not any("batch-1" in path for path in table.read().inputFiles())
 
 
+def test_a_table_removes_the_superseded_folders_that_it_wrote_and_no_others(spark, tmp_path):
+    for batch_ids in ([0], range(1, 7)):
+        table = BatchTable(spark, str(tmp_path), "key int", ["key"], snapshot_every=2)
+        for batch_id in batch_ids:
+            table.commit(batch_id, frame(spark, [(batch_id,)], "key int"))
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["batch-0", "batch-4", "batch-5", "batch-6"]
+    assert (table.read().count(), table.read(before=6).count()) == (7, 6)
+
+
+def test_a_replayed_batch_can_replace_its_rows(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "value int")
+    for value in range(3):
+        table.commit(0, frame(spark, [(value,)], "value int"), replacing=True)
+    assert records(table.read()) == [{"value": 2}]
+
+
+def test_a_batch_revisits_only_its_own_conversations_and_those_still_waiting(spark, tmp_path):
+    # Made-up requests without replies, an hour apart.
+    start = datetime(2024, 5, 1)
+    requests = [{"request_id": n, "conv_id": n, "turn": 1, "sent_at": start + timedelta(hours=n)} for n in range(41)]
+    for part in (requests[:40], requests[40:]):
+        deliver(tmp_path, "chat_requests", arrow_table("chat_requests", part))
+    os.utime(tmp_path / "chat_requests.parquet" / "0.parquet", (time.time() - 60,) * 2)
+    idle = streams.stream_idle_conversations(spark, str(tmp_path), f"{tmp_path}/output", files_per_batch=1)
+    revisited = spark.read.parquet(f"{tmp_path}/output/idle_requests/batch-1/*")
+    assert idle.count() == 40 and [row["request_id"] for row in records(revisited, "request_id")] == [39, 40]
+
+
 def test_local_stream_picks_its_own_state_partitions_and_leaves_the_session_alone(spark, awkward_dir, tmp_path):
     setting = "spark.sql.shuffle.partitions"
     with session_settings(spark, {setting: "200"}):

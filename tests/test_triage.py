@@ -5,15 +5,15 @@ import random
 
 import pytest
 
-from tests.support import axis, frame, logged_calls, logging_model, records, write_tables
+from tests.support import axis, frame, logged_calls, logging_model, records, table_records, write_tables
 from ticketloom.models import baselines
 from ticketloom.operators import triage
 from ticketloom.operators.topic_model import learn_centres
-from ticketloom.plans import chat
+from ticketloom.plans import chat, streams
 
 TURNS = f"""
     conv_id bigint, turn int, request_id bigint, message string, offered {triage.ROUTE},
-    context struct<transcript: string>, held {triage.ROUTE}"""
+    context struct<transcript: string>"""
 
 
 @pytest.fixture
@@ -24,7 +24,7 @@ def small_desk(tmp_path):
         {
             "request_id": n,
             "conv_id": 1,
-            "turn": n,
+            "turn": 4092 + n,
             "message": text,
             "embedding": axis(k),
             "reply": json.dumps({"solved": done}),
@@ -68,9 +68,9 @@ def test_saved_topic_model_takes_the_place_of_training(spark, small_desk):
     assert {row["topic"] for row in records(chat.assign_topics(spark, small_desk))} == {9}
 
 
-def test_blocks_give_the_result_of_one_walk_even_if_answers_hang_on_the_route(spark):
-    def solves(turn, topic):
-        return (turn * 7 + topic) % 5 == 0
+def test_every_routed_turn_costs_one_call_even_if_answers_hang_on_the_route(spark, tmp_path):
+    def solves(request_id, topic):
+        return (request_id * 7 + topic) % 5 == 0
 
     def model(call):
         return json.dumps({"solved": solves(int(call.context["transcript"]), call.context["topic"])})
@@ -79,16 +79,42 @@ def test_blocks_give_the_result_of_one_walk_even_if_answers_hang_on_the_route(sp
         return None if topic is None else {"topic": topic, "subtopic": "Any", "user_fields": []}
 
     draw, rows, expected = random.Random(6), [], []
-    for conv_id, (length, initial) in enumerate([(90, None), (40, 3), (3, 1)]):
-        held = initial
-        for turn in sorted(draw.sample(range(1, 130), length)):
-            offered = draw.choice([None, None, None, 0, 1, 2])
-            rows.append((conv_id, turn, len(rows), "text", route(offered), {"transcript": str(turn)}, route(initial)))
+    for conv_id, length in enumerate([90, 40, 3]):
+        held = None
+        for turn in sorted(draw.sample(range(4030, 4160), length)):
+            offered, request_id = draw.choice([None, None, None, 0, 1, 2]), len(rows)
+            rows.append((conv_id, turn, request_id, "text", route(offered), {"transcript": str(request_id)}))
             topic = offered if held is None else held
-            outcome = "escalated" if topic is None else "solved" if solves(turn, topic) else "open"
+            outcome = "escalated" if topic is None else "solved" if solves(request_id, topic) else "open"
             expected.append((route(topic), held is not None, outcome))
             held = topic if outcome == "open" else None
 
     turns = frame(spark, draw.sample(rows, len(rows)), TURNS)
-    replayed = records(triage.replay(turns, model, block_turns=16), "request_id")
+    replayed = records(triage.replay(turns, logging_model(tmp_path / "calls", model)), "request_id")
     assert [(row["route"], row["reused"], row["outcome"]) for row in replayed] == expected
+    asked = sorted(int(call["context"]["transcript"]) for call in logged_calls(tmp_path / "calls"))
+    assert asked == [row["request_id"] for row in replayed if row["outcome"] != "escalated"]
+
+
+def test_stream_asks_nothing_for_an_escalated_turn_late_in_a_chat(spark, small_desk, tmp_path):
+    result = streams.triage_stream(spark, small_desk, model=logging_model(tmp_path / "calls", baselines.replay_recorded))
+    assert [row["outcome"] for row in records(result, "turn")] == ["escalated", "open", "solved", "escalated"]
+    assert len(logged_calls(tmp_path / "calls")) == 2
+
+
+def test_an_outage_is_stored_as_such_and_drafting_makes_up_for_it(spark, small_desk, tmp_path):
+    def outage(call):
+        raise ConnectionError("no route to the model")
+
+    chat.triage_conversations(spark, small_desk, outage, str(tmp_path))
+    errors = {(row["outcome"], row["error"]) for row in table_records(tmp_path, "triaged_turns")}
+    assert errors == {("escalated", None), ("no_json", "ConnectionError('no route to the model')")}
+
+    assert [row["response"] for row in records(chat.draft_replies(spark, small_desk, outage, str(tmp_path)))] == [None]
+    assert "no route" in spark.read.parquet(f"{tmp_path}/drafts/*/*").first()["error_detail"]
+    assert [bool(row["response"]) for row in records(chat.draft_replies(spark, small_desk, output_dir=str(tmp_path)))] == [True]
+
+
+def test_outcomes_of_the_one_case(spark, small_desk):
+    (outcome,) = chat.triage_outcomes(spark, small_desk).collect()
+    assert outcome == (4, "Call off", 1, 1, 1, 0, 2.0)

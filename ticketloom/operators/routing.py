@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.arrays import or_empty
@@ -11,7 +11,7 @@ from ticketloom.functions.text import has_text, or_default
 from ticketloom.operators.candidates import with_ranked_candidates
 from ticketloom.operators.clustering import extend, fit_dense_groups
 from ticketloom.operators.subtopics import with_schemas
-from ticketloom.operators.topic_model import TopicModel
+from ticketloom.operators.topic_model import TopicModel, learn_centres
 from ticketloom.scaling.storage import materialize
 
 NO_SCHEMA = "N/A"
@@ -31,25 +31,30 @@ def delivered_once(requests: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Router:
-    """A topic model, embedded subtopics, their field schemas, and the two limits below which it escalates."""
+    """A topic model, embedded subtopics, their field schemas, and the two limits below which it escalates.
+
+    With `decimals`, cosines to subtopics are rounded, so that near ties go to the earlier one.
+    """
 
     model: TopicModel
     subtopics: DataFrame
     schemas: DataFrame
     min_confidence: float = 0.1
     min_similarity: float = 0.3
+    decimals: int | None = None
 
     def route(self, requests: DataFrame) -> DataFrame:
-        """Add `topic`, `confidence`, `outcome`, `subtopic` and `user_fields` to rows with an `embedding`.
+        """Add `topic`, `confidence`, `similarity`, `outcome`, `subtopic` and `user_fields` to embedded rows.
 
         The outcome is 'unknown_topic', 'unknown_subtopic' or 'routed'. A routed request gets the closest
         subtopic that has a schema, or 'N/A' without one. Each row is routed by itself, also in a stream.
         """
         candidates = with_schemas(self.subtopics, self.schemas).drop("system_fields")
-        ranked = with_ranked_candidates(self.model.assign(requests), candidates)
+        ranked = with_ranked_candidates(self.model.assign(requests), candidates, decimals=self.decimals)
+        similarity = F.when(F.col("confidence") >= self.min_confidence, F.get("ranked", 0)["similarity"])
         outcome = (
             F.when(F.col("confidence") < self.min_confidence, "unknown_topic")
-            .when(F.get("ranked", 0)["similarity"] < self.min_similarity, "unknown_subtopic")
+            .when(similarity < self.min_similarity, "unknown_subtopic")
             .otherwise("routed")
         )
         chosen = F.get(F.filter("ranked", lambda candidate: candidate["has_schema"]), 0)
@@ -58,7 +63,7 @@ class Router:
             "subtopic": F.when(routed, or_default(chosen["phrase"], NO_SCHEMA)),
             "user_fields": F.when(routed, or_empty(chosen["user_fields"])),
         }
-        return ranked.withColumn("outcome", outcome).withColumns(route).drop("ranked")
+        return ranked.withColumns({"similarity": similarity, "outcome": outcome}).withColumns(route).drop("ranked")
 
 
 def confidence_quantiles(
@@ -71,6 +76,34 @@ def confidence_quantiles(
     return by_topic.select("topic", "requests", F.inline(pairs)).select("topic", "percent", "requests", "confidence")
 
 
+def threshold_outcomes(tickets: DataFrame, percents: Sequence[int] = range(5, 100, 5)) -> DataFrame:
+    """For each confidence limit: how many labelled tickets would be routed rightly, wrongly, or not at all.
+
+    Every ticket is routed by centres learned from all the others, so the counts are those of unseen tickets.
+    """
+    labelled = tickets.dropna(subset=["topic", "embedding"]).select("topic", "embedding")
+    tested = learn_centres(labelled).assign_left_out(labelled)
+    is_known, is_right = F.col("topic") >= 0, F.col("predicted") == F.col("topic")
+    kind = F.when(~is_known, "outlier").when(is_right, "right").otherwise("wrong")
+    limits = F.lit(list(percents))
+    passed = F.array_max(F.filter(limits, lambda percent: F.col("confidence") >= percent / 100))
+    bands = tested.groupBy(kind.alias("kind"), passed.alias("passed")).count()
+    bands = bands.unionByName(tickets.sparkSession.range(0, 1, 1, 1).toDF("count"), allowMissingColumns=True)
+
+    def tally(routed: bool, *kinds: str) -> Column:
+        is_routed = F.coalesce(F.col("passed") >= F.col("threshold_pct"), F.lit(False))
+        return F.sum(F.when((is_routed == routed) & F.col("kind").isin(*kinds), F.col("count")).otherwise(0))
+
+    return bands.withColumn("threshold_pct", F.explode(limits)).groupBy("threshold_pct").agg(
+        tally(True, "right").alias("routed_right"),
+        tally(True, "wrong").alias("routed_wrong"),
+        tally(False, "right", "wrong").alias("known_escalated"),
+        tally(True, "outlier").alias("outliers_routed"),
+        tally(False, "outlier").alias("outliers_escalated"),
+        F.try_divide(tally(True, "right"), tally(True, "right", "wrong", "outlier")).alias("precision"),
+    )
+
+
 def unmatched_openers(requests: DataFrame, model: TopicModel, below: float = POOL_BELOW_CONFIDENCE) -> DataFrame:
     """The requests that open a case and fit no topic well, with the nearest `topic` and its `confidence`."""
     openers = with_message(requests).where(F.size(or_empty("history")) == 0)
@@ -83,11 +116,12 @@ def learn_from_pool(
 ) -> tuple[DataFrame, TopicModel]:
     """The pool with each request's `new_topic` (-1 if left over), and the model extended by those topics.
 
-    New topics are numbered from `first_topic`. A pool of fewer than `min_requests` teaches nothing.
+    New topics are numbered from `first_topic`, and centred on their members' mean. A pool of fewer than
+    `min_requests` teaches nothing.
     """
     pool = materialize(pool)
     usable = F.exists("embedding", lambda x: x != 0) & F.lit(pool.count() >= min_requests)
     points = pool.where(usable).select(F.col("request_id").alias("key"), "embedding", F.lit(1).alias("weight"))
-    groups = fit_dense_groups(points, first_topic)
-    assigned = groups.assign(pool.select(F.struct("*").alias("request"), "embedding"))
-    return assigned.select("request.*", F.col("topic").alias("new_topic")), extend(model, groups)
+    assigned = fit_dense_groups(points, first_topic).assign(pool.select(F.struct("*").alias("request"), "embedding"))
+    grouped = materialize(assigned.select("request.*", F.col("topic").alias("new_topic")))
+    return grouped, extend(model, learn_centres(grouped.withColumn("topic", F.col("new_topic"))))

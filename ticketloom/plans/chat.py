@@ -14,13 +14,14 @@ from ticketloom.operators.routing import Router, delivered_once, with_message
 from ticketloom.operators.topic_model import OUTLIER, TopicModel, learn_centres
 from ticketloom.plans.desk import FIELD_PATTERNS
 from ticketloom.plans.subtopics import read_subtopics
-from ticketloom.scaling.storage import exists, materialize, output_folder, run_together
+from ticketloom.scaling.storage import exists, output_folder, run_together, save_table
 from ticketloom.sources.tables import read_table
 from ticketloom.streaming.outliers import pool_table
 
 __all__ = [
     "assign_topics",
     "approx_confidence_quantiles",
+    "evaluate_topic_router",
     "rank_subtopics",
     "route_messages",
     "parse_chat_replies",
@@ -67,6 +68,11 @@ def approx_confidence_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return routing.confidence_quantiles(assign_topics(spark, data_dir).where(F.col("topic").isNotNull()))
 
 
+def evaluate_topic_router(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validate the topic model, and show what each escalation limit would route rightly, misroute or hand on."""
+    return routing.threshold_outcomes(read_table(spark, data_dir, "topic_tickets"))
+
+
 def rank_subtopics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all candidate subtopics of each chat message, to review routing and tune its limit."""
     assigned = read_topic_model(spark, data_dir).assign(_messages(spark, data_dir))
@@ -97,11 +103,20 @@ def running_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversations.running_transcripts(read_table(spark, data_dir, "conversations"))
 
 
-def draft_replies(spark: SparkSession, data_dir: str, model: LanguageModel = baselines.ask_field_by_field) -> DataFrame:
-    """Have a language model draft the next reply to each routed request from its fields and transcript."""
+def draft_replies(
+    spark: SparkSession,
+    data_dir: str,
+    model: LanguageModel = baselines.ask_field_by_field,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Have a language model draft the next reply to each routed request from its fields and transcript.
+
+    The `drafts` are saved with the errors of failed calls, which a run into the same folder makes again.
+    """
     routed = read_router(spark, data_dir).route(_messages(spark, data_dir)).where(F.col("outcome") == "routed")
     shown = conversations.with_transcript(routed).select("request_id", "user_fields", "transcript", "user_turns")
-    return conversations.draft(delivered_once(shown), model).drop("user_turns")
+    drafts = conversations.draft(delivered_once(shown), model, f"{output_folder(spark, output_dir)}/drafts")
+    return drafts.drop("error", "error_detail")
 
 
 def extract_fields(spark: SparkSession, data_dir: str, patterns: Mapping[str, str] = FIELD_PATTERNS) -> DataFrame:
@@ -109,13 +124,22 @@ def extract_fields(spark: SparkSession, data_dir: str, patterns: Mapping[str, st
     return conversations.collect_fields(read_router(spark, data_dir).route(_messages(spark, data_dir)), patterns)
 
 
+def replay_chats(messages: DataFrame, router: Router, model: LanguageModel, rules: DataFrame, path: str) -> DataFrame:
+    """The rated turns of embedded messages. Their decisions, with any call's error, are stored at `path`."""
+    turns = conversations.first_sendings(triage.prepare_turns(messages, router, [logged_reply()]))
+    return triage.with_priority(save_table(triage.replay(turns, model), path), rules)
+
+
 def triage_conversations(
-    spark: SparkSession, data_dir: str, model: LanguageModel = baselines.replay_recorded
+    spark: SparkSession, data_dir: str, model: LanguageModel = baselines.replay_recorded, output_dir: str | None = None
 ) -> DataFrame:
-    """Replay chats through the session rules: route once, reuse the route, reply, rate, and escalate the unknown."""
-    turns = triage.prepare_turns(_messages(spark, data_dir), read_router(spark, data_dir), [logged_reply()])
-    replayed = triage.replay(conversations.first_sendings(turns), model)
-    rated = triage.with_priority(replayed, read_table(spark, data_dir, "priority_rules"))
+    """Replay chats through the session rules: route once, reuse the route, reply, rate, and escalate the unknown.
+
+    Writes `triaged_turns.parquet`, whose `error` tells a failed call from a reply without JSON.
+    """
+    router, rules = read_router(spark, data_dir), read_table(spark, data_dir, "priority_rules")
+    path = f"{output_folder(spark, output_dir)}/triaged_turns.parquet"
+    rated = replay_chats(_messages(spark, data_dir), router, model, rules, path)
     return rated.select("conv_id", "turn", "outcome", "topic", "subtopic", "reused", "response", "priority")
 
 
@@ -124,16 +148,8 @@ def triage_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.case_outcomes(triage_conversations(spark, data_dir))
 
 
-def refit_on_outliers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stream_dir: str | None = None
-) -> DataFrame:
-    """Learn new topics from the opening requests that fit no known one, and return each request's new topic.
-
-    They come from the pool that `stream_outlier_pool` keeps in `stream_dir`, or else from the chat log.
-    Writes the extended `topic_model`, `new_topics.parquet` (these still need subtopics and field schemas),
-    and the requests that stay in the pool as `remaining_pool.parquet`.
-    """
-    folder = output_folder(spark, output_dir)
+def group_pool(spark: SparkSession, data_dir: str, folder: str, stream_dir: str | None) -> DataFrame:
+    """The pooled requests with their `new_topic`. Writes what `refit_on_outliers` delivers to `folder`."""
     model = read_topic_model(spark, data_dir)
     labels = read_table(spark, data_dir, "topic_tickets").agg(F.greatest(F.max("topic"), F.lit(OUTLIER)))
     first_topic = int(model.topics.max(initial=labels.first()[0])) + 1
@@ -142,7 +158,6 @@ def refit_on_outliers(
     else:
         pool = delivered_once(routing.unmatched_openers(read_table(spark, data_dir, "chat_requests"), model))
     grouped, extended = routing.learn_from_pool(pool, model, first_topic)
-    grouped = materialize(grouped)
 
     new_topics = extended.select(extended.topics >= first_topic).to_frame(spark)
     to_do = new_topics.select("topic", "tickets", F.lit(["subtopics", "field schemas"]).alias("needs"))
@@ -153,4 +168,16 @@ def refit_on_outliers(
         lambda: to_do.write.parquet(f"{folder}/new_topics.parquet"),
         lambda: remaining.write.parquet(f"{folder}/remaining_pool.parquet"),
     )
-    return grouped.select("request_id", "new_topic")
+    return grouped
+
+
+def refit_on_outliers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stream_dir: str | None = None
+) -> DataFrame:
+    """Learn new topics from the opening requests that fit no known one, and return each request's new topic.
+
+    They come from the pool that `stream_outlier_pool` keeps in `stream_dir`, or else from the chat log.
+    Writes the extended `topic_model`, `new_topics.parquet` (`extend_taxonomy` also gives these their subtopics
+    and field schemas), and the requests that stay in the pool as `remaining_pool.parquet`.
+    """
+    return group_pool(spark, data_dir, output_folder(spark, output_dir), stream_dir).select("request_id", "new_topic")

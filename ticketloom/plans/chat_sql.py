@@ -147,3 +147,29 @@ SELECT topic, subtopic, count(*) AS cases, count(*) FILTER (closed) AS solved, c
     sum(failures)::BIGINT AS failed_replies, avg(turns) FILTER (closed) AS mean_turns
 FROM cases GROUP BY topic, subtopic
 """
+
+LEAVE_ONE_OUT_ROUTING = f"""
+WITH labelled AS (SELECT ticket_id, topic, embedding FROM topic_tickets WHERE topic NOT NULL AND embedding NOT NULL),
+sums AS (
+    SELECT topic AS candidate, max(tickets) AS tickets, list(total ORDER BY place) AS totals
+    FROM (
+        SELECT topic, place, sum(x::DOUBLE) AS total, count(*) AS tickets
+        FROM labelled, unnest(embedding) WITH ORDINALITY numbers(x, place) WHERE topic >= 0 GROUP BY ALL)
+    GROUP BY topic),
+offers AS (
+    SELECT *, [totals[i] - if(topic = candidate, embedding[i], 0) FOR i IN range(1, len(totals) + 1)] AS others
+    FROM labelled LEFT JOIN sums ON topic <> candidate OR tickets > 1),
+tested AS (
+    SELECT topic, candidate, {cosine("embedding", "others")} AS confidence FROM offers
+    QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY confidence DESC, candidate) = 1),
+judged AS (
+    SELECT *, confidence >= percent / 100 AS routed FROM range(5, 100, 5) limits(percent) LEFT JOIN tested ON true)
+SELECT percent::INT AS threshold_pct,
+    count(*) FILTER (routed AND topic = candidate) AS routed_right,
+    count(*) FILTER (routed AND topic >= 0 AND topic <> candidate) AS routed_wrong,
+    count(*) FILTER (NOT routed AND topic >= 0) AS known_escalated,
+    count(*) FILTER (routed AND topic < 0) AS outliers_routed,
+    count(*) FILTER (NOT routed AND topic < 0) AS outliers_escalated,
+    routed_right / nullif(count(*) FILTER (routed), 0) AS precision
+FROM judged GROUP BY percent
+"""

@@ -1,7 +1,8 @@
 """Jobs that follow a table's files as a stream.
 
 Each works off the files that have arrived and returns its stored table. Run again with the same
-`output_dir`, it goes on where it stopped.
+`output_dir`, it goes on where it stopped. A backlog is taken `files_per_batch` at a time, and a stop loses
+one such batch at most.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,36 +25,52 @@ __all__ = [
     "triage_stream",
 ]
 
+FILES_PER_BATCH = 256
 
-def stream_priority_volume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def stream_priority_volume(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Score tickets as they arrive and keep the daily counts per priority up to date."""
-    tickets, rules = stream_table(spark, data_dir, "topic_tickets"), read_table(spark, data_dir, "priority_rules")
+    tickets = stream_table(spark, data_dir, "topic_tickets", files_per_batch)
+    rules = read_table(spark, data_dir, "priority_rules")
     return follow_priority_volume(tickets, rules, output_folder(spark, output_dir))
 
 
-def stream_enrich_tickets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_enrich_tickets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep the clean ticket table current: merge arriving tickets with their summary and fold repeats into one row."""
-    tickets, summaries = stream_table(spark, data_dir, "tickets"), read_table(spark, data_dir, "summaries")
-    return follow_clean_tickets(tickets, summaries, output_folder(spark, output_dir))
+    tickets = stream_table(spark, data_dir, "tickets", files_per_batch)
+    return follow_clean_tickets(tickets, read_table(spark, data_dir, "summaries"), output_folder(spark, output_dir))
 
 
-def stream_outlier_pool(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_outlier_pool(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Collect the opening requests that fit no known topic, and signal when there are enough to retrain."""
-    requests = stream_table(spark, data_dir, "chat_requests")
+    requests = stream_table(spark, data_dir, "chat_requests", files_per_batch)
     pool = follow_outliers(requests, read_topic_model(spark, data_dir), output_folder(spark, output_dir))
     return pool.drop("embedding")
 
 
-def stream_idle_conversations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_idle_conversations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Detect chats that go quiet for half an hour before they are solved, so that a person can follow up."""
-    return follow_idle_requests(stream_table(spark, data_dir, "chat_requests"), output_folder(spark, output_dir))
+    requests = stream_table(spark, data_dir, "chat_requests", files_per_batch)
+    return follow_idle_requests(requests, output_folder(spark, output_dir))
 
 
 def triage_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: LanguageModel = replay_recorded
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: LanguageModel = replay_recorded,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Triage chat requests as they arrive, keeping each conversation's route until its case is solved."""
-    requests, rules = stream_table(spark, data_dir, "chat_requests"), read_table(spark, data_dir, "priority_rules")
-    folder = output_folder(spark, output_dir)
-    results = follow_triage(requests, read_router(spark, data_dir), model, rules, folder, [logged_reply()])
-    return results.drop("response", "user_fields")
+    requests = stream_table(spark, data_dir, "chat_requests", files_per_batch)
+    router, rules = read_router(spark, data_dir), read_table(spark, data_dir, "priority_rules")
+    results = follow_triage(requests, router, model, rules, output_folder(spark, output_dir), [logged_reply()])
+    return results.drop("response", "user_fields", "error")

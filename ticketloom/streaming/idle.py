@@ -1,34 +1,41 @@
 """Chats that go quiet before they are solved.
 
-Time is cut into slots as long as the timeout. Two requests within one slot are never a timeout apart, so a
-slot needs to remember only its first time and its last request. That state is the same for any arrival order
-and for repeated deliveries, and a conversation's size in it depends on its duration, not on its requests.
+A conversation's state is its spells of activity: stretches without a gap longer than the timeout, each known by
+its first time and its last request. That is the same for any arrival order and for repeated deliveries. Only the
+last request of a spell can be idle. A batch reads the state of the conversations that it touches, and the
+requests that were still within their timeout before it.
 """
 
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from datetime import timedelta
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ticketloom.functions.replies import chat_reply
-from ticketloom.streaming.batches import BatchTable, run_stream
+from ticketloom.scaling.storage import materialize
+from ticketloom.streaming.batches import BatchTable, LatestBatch, run_stream
 
-SLOT_KEYS = ["conv_id", "slot"]
-SLOTS = """
-    conv_id bigint, slot bigint, first_sent timestamp_ntz, sent_at timestamp_ntz, request_id bigint, turn int,
-    solved boolean"""
-VERDICTS = """
-    request_id bigint, conv_id bigint, turn int, expired_at timestamp_ntz, resumed boolean, slot bigint,
-    idle boolean"""
+VERDICTS = "request_id bigint, conv_id bigint, turn int, expired_at timestamp_ntz, resumed boolean, idle boolean"
 
+_SPELLS = "spells array<array<bigint>>"
+_ENDINGS = "request_id bigint, conv_id bigint, turn int, sent bigint, resumed boolean, unanswered boolean"
+_TICK = timedelta(microseconds=1)
 
-def _verdicts(slots: DataFrame, now: Column, timeout: timedelta) -> DataFrame:
-    """Whether the last request of each slot is `idle`. A later batch may well withdraw the verdict."""
-    next_sent = F.lead("first_sent").over(Window.partitionBy("conv_id").orderBy("slot"))
-    expired_at = F.col("sent_at") + F.lit(timeout)
-    idle = ~F.col("solved") & (F.coalesce("next_sent", now) > expired_at)
-    columns = {"expired_at": expired_at, "resumed": F.col("next_sent").isNotNull(), "idle": idle}
-    return slots.withColumn("next_sent", next_sent).withColumns(columns)
+
+class _Spell(NamedTuple):
+    """Times are counted in ticks. Spells sort by their last request."""
+
+    sent: int
+    request_id: int
+    turn: int
+    solved: int
+    first_sent: int
 
 
 def follow_idle_requests(
@@ -36,27 +43,52 @@ def follow_idle_requests(
 ) -> DataFrame:
     """Keep a table of the unsolved requests that nothing followed within `timeout`, and return it.
 
-    The clock is the latest `sent_at` seen. A batch revisits only the conversations that it touches and
-    those that were still within their timeout before it.
+    The clock is the latest `sent_at` seen. A request that arrives late may well withdraw a verdict.
     """
-    slots = BatchTable(requests.sparkSession, f"{folder}/slots", SLOTS, SLOT_KEYS)
-    verdicts = BatchTable(requests.sparkSession, f"{folder}/idle_requests", VERDICTS, SLOT_KEYS)
-
-    def clock(known: DataFrame) -> Column:
-        return known.agg(F.max("sent_at")).scalar()
+    waiting = LatestBatch(requests.sparkSession, f"{folder}/waiting", _ENDINGS)
+    verdicts = BatchTable(requests.sparkSession, f"{folder}/idle_requests", VERDICTS, ["request_id"])
+    origin, patience = F.lit("1970-01-01").cast("timestamp_ntz"), timeout // _TICK
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        solved = (chat_reply("last.reply")["outcome"] == "solved").alias("solved")
-        touched = slots.commit(batch_id, changed.select("*", "last.*", solved))
-        earlier = slots.versions(before=batch_id)
-        waiting = earlier.where(F.col("sent_at") + F.lit(timeout) >= clock(earlier))
-        affected = slots.read(matching=touched.select("conv_id").union(waiting.select("conv_id")).distinct())
-        verdicts.commit(batch_id, _verdicts(affected, F.greatest(clock(touched), clock(earlier)), timeout))
-
-    since_year_one = F.col("sent_at") - F.lit("0001-01-01").cast("timestamp_ntz")
-    slot = F.call_function("div", since_year_one, F.lit(timeout)).alias("slot")
-    by_slot = requests.groupBy("conv_id", slot).agg(
-        F.min("sent_at").alias("first_sent"), F.max(F.struct("sent_at", "request_id", "turn", "reply")).alias("last")
+        unchanged = waiting.read(before=batch_id).join(changed, "request_id", "anti")
+        endings = materialize(changed.unionByName(unchanged))
+        # The latest request of all is always still waiting, so the clock needs no other table.
+        clock, expiry = F.lit(endings.agg(F.max("sent")).first()[0]), F.col("sent") + patience
+        expired_at, idle = origin + F.lit(_TICK) * expiry, F.col("unanswered") & (expiry < clock)
+        verdicts.commit(batch_id, endings.withColumns({"expired_at": expired_at, "idle": idle}))
+        waiting.commit(batch_id, endings.where(expiry >= clock))
+
+    sent = F.call_function("div", F.col("sent_at") - origin, F.lit(_TICK)).alias("sent")
+    solved = (chat_reply("reply")["outcome"] == "solved").cast("int").alias("solved")
+    conversations = requests.select("conv_id", sent, "request_id", "turn", solved).groupBy("conv_id")
+    changes = conversations.applyInPandasWithState(
+        partial(_changed_endings, patience), _ENDINGS, _SPELLS, "update", GroupStateTimeout.NoTimeout
     )
-    run_stream(by_slot, update, folder, every)
-    return verdicts.read().where("idle").drop("slot", "idle")
+    run_stream(changes, update, folder, every)
+    return verdicts.read().where("idle").drop("idle")
+
+
+def _changed_endings(
+    patience: int, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Fold a conversation's new requests into its spells, and report the last requests whose standing changed."""
+    spells = [_Spell(*fields) for fields in state.get[0]] if state.exists else []
+    before = _standings(spells)
+    for chunk in chunks:
+        for fields in zip(*(chunk[name].tolist() for name in ("sent", "request_id", "turn", "solved", "sent"))):
+            request = _Spell(*fields)
+            low = bisect_left(spells, request.sent - patience, key=lambda spell: spell.sent)
+            high = bisect_right(spells, request.sent + patience, key=lambda spell: spell.first_sent)
+            joined = [request, *spells[low:high]]
+            spells[low:high] = [max(joined)._replace(first_sent=min(spell.first_sent for spell in joined))]
+    state.update(([list(spell) for spell in spells],))
+
+    after = dict.fromkeys(before, (True, False)) | _standings(spells)
+    changed = [(*request, *key, *standing) for request, standing in after.items() if before.get(request) != standing]
+    if changed:
+        yield pd.DataFrame(changed, columns=["sent", "request_id", "turn", "conv_id", "resumed", "unanswered"])
+
+
+def _standings(spells: list[_Spell]) -> dict[tuple, tuple[bool, bool]]:
+    """For each spell's last request: whether another followed, and whether it left its case unsolved."""
+    return {spell[:3]: (spell is not spells[-1], not spell.solved) for spell in spells}

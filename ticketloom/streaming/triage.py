@@ -1,45 +1,29 @@
 """Live triage: the session rules applied to chat requests as they arrive.
 
-A conversation's state is its route and its highest turn, kept in a keyed table. Each batch looks that state
-up and runs the same block-wise replay as the batch job, so a flood from one conversation is spread over
-tasks, where a per-key state function would have to gather and sort it in one.
+A conversation's route and highest turn are kept in Spark's state store, so a batch reads only the state of the
+conversations that it holds.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ticketloom.functions.text import has_text
 from ticketloom.models.interfaces import LanguageModel
-from ticketloom.operators.routing import Router, delivered_once, with_message
-from ticketloom.operators.triage import ROUTE, prepare_turns, replay, with_priority
-from ticketloom.scaling.lookups import join_lookup
-from ticketloom.scaling.ranking import last_per_key
-from ticketloom.scaling.running import highest, running
-from ticketloom.scaling.storage import materialize
+from ticketloom.operators.routing import Router, delivered_once
+from ticketloom.operators.triage import DECISION, decide, prepare_turns, with_priority
 from ticketloom.streaming.batches import BatchTable, run_stream
 
 REJECTED = "request_id bigint, conv_id bigint, turn int"
 RESULTS = f"""{REJECTED}, outcome string, topic bigint, subtopic string, reused boolean, priority string,
-    response string, user_fields array<string>"""
-SESSIONS = f"conv_id bigint, highest_turn int, held {ROUTE}"
+    response string, user_fields array<string>, error string"""
 
-_REQUEST_IDS_PER_BLOCK = 2**20
-
-
-def _with_lateness(turns: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Add the route `held` before the batch, and `late` for turns no higher than one that arrived before them."""
-    arrivals = join_lookup(turns, sessions, ["conv_id"]).withColumn("before", F.col("turn"))
-    seen = running(arrivals, "conv_id", "request_id", {"before": highest}, _REQUEST_IDS_PER_BLOCK, inclusive=False)
-    late = F.coalesce(F.col("turn") <= F.greatest("before", "highest_turn"), F.lit(False))
-    return seen.withColumn("late", late).drop("before", "highest_turn")
-
-
-def _sessions_after(results: DataFrame) -> DataFrame:
-    last = last_per_key(results.where(F.col("outcome") != "late"), ["conv_id"], "turn")
-    held = F.when(~F.col("outcome").isin("solved", "escalated"), F.struct("topic", "subtopic", "user_fields"))
-    return last.select("conv_id", F.col("turn").alias("highest_turn"), held.alias("held"))
+_SESSION = "highest_turn int, held string"
 
 
 def follow_triage(
@@ -53,23 +37,43 @@ def follow_triage(
 ) -> DataFrame:
     """Append each request's triage to a results table, and return it. Requests without a message are set aside.
 
-    A batch is handled in `request_id` order. The sessions are derived from the stored results, so a
-    restart between the two writes cannot make them disagree, whatever the model answers the second time.
+    A batch is handled in `request_id` order. One that is replayed after a stop asks the model again and replaces
+    its results, so they agree with the stored routes whatever the model answers the second time.
     """
-    spark = requests.sparkSession
-    results = BatchTable(spark, f"{folder}/results", RESULTS)
-    rejected = BatchTable(spark, f"{folder}/rejected", REJECTED)
-    sessions = BatchTable(spark, f"{folder}/sessions", SESSIONS, ["conv_id"])
+    results = BatchTable(requests.sparkSession, f"{folder}/results", RESULTS)
+    rejected = BatchTable(requests.sparkSession, f"{folder}/rejected", REJECTED)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rejected.commit(batch_id, batch.where(~has_text("message")))
-        known = sessions.read(before=batch_id, matching=batch.select("conv_id").distinct())
-        turns = materialize(_with_lateness(with_message(batch), known))
+        decided = batch.select(F.from_json("decided", f"{REJECTED}, message string, {DECISION}").alias("turn"))
+        turns = decided.select("turn.*")
+        rejected.commit(batch_id, turns.where("outcome = 'rejected'"))
+        results.commit(batch_id, with_priority(turns.where("outcome != 'rejected'"), rules), replacing=True)
+
+    turns = delivered_once(prepare_turns(requests, router, context))
+    packed = F.to_json(F.struct("*", has_text("message").alias("has_message")), {"ignoreNullFields": "false"})
+    conversations = turns.select("conv_id", "request_id", packed.alias("packed")).groupBy("conv_id")
+    decisions = conversations.applyInPandasWithState(
+        partial(_advance, model), "decided string", _SESSION, "update", GroupStateTimeout.NoTimeout
+    )
+    run_stream(decisions, handle, folder, every)
+    return results.read()
 
-        on_time = with_priority(replay(turns.where(~F.col("late")), model), rules)
-        late = turns.where("late").select("request_id", "conv_id", "turn", F.lit("late").alias("outcome"))
-        stored = results.commit(batch_id, on_time.unionByName(late, allowMissingColumns=True))
-        sessions.commit(batch_id, _sessions_after(stored))
 
-    run_stream(delivered_once(prepare_turns(requests, router, context)), handle, folder, every)
-    return results.read()
+def _advance(
+    model: LanguageModel, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Handle what a batch holds of one conversation. A turn no higher than one before it is late."""
+    highest, held = (state.get[0], json.loads(state.get[1])) if state.exists else (None, None)
+    decided = []
+    for _, packed in sorted(arrival for chunk in chunks for arrival in zip(chunk["request_id"], chunk["packed"])):
+        turn = json.loads(packed)
+        if not turn["has_message"]:
+            verdict = {"outcome": "rejected"}
+        elif highest is not None and turn["turn"] <= highest:
+            verdict = {"outcome": "late"}
+        else:
+            decision = decide(turn, held, model)
+            highest, held, verdict = turn["turn"], decision.held_after(), decision._asdict()
+        decided.append(json.dumps({**turn, **verdict, "context": None}))
+    state.update((highest, json.dumps(held)))
+    yield pd.DataFrame({"decided": decided})
