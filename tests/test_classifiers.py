@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from tests.support import frame, records, table_records
+from tests.support import frame, records, session_settings, table_records
+from ticketloom.models.baselines import hashing_encoder
 from ticketloom.operators import features, finetuning, splits
 from ticketloom.plans import classifiers
 
@@ -49,8 +50,10 @@ def test_logistic_regression_generalises_and_its_saved_model_predicts_alike(spar
     assert [row["predicted"] for row in records(again, "ticket_id")] == [row["predicted"] for row in rows]
 
 
-def test_forest_generalises(spark, medium_dir):
-    assert held_out_recall(records(classifiers.forest_priority(spark, medium_dir))) >= 0.7
+def test_forest_generalises_and_takes_its_shape_from_the_job(spark, medium_dir, tmp_path):
+    assert held_out_recall(records(classifiers.forest_priority(spark, medium_dir, str(tmp_path), depth=8))) >= 0.7
+    forest = PipelineModel.load(f"{tmp_path}/model").stages[-2]
+    assert (forest.getNumTrees, forest.getMaxDepth()) == (200, 8) and forest.getMaxBins() > 2
 
 
 def test_finetuning_generalises_and_resumes_from_its_checkpoints(spark, medium_dir, tmp_path, monkeypatch):
@@ -58,23 +61,39 @@ def test_finetuning_generalises_and_resumes_from_its_checkpoints(spark, medium_d
     assert held_out_recall(rows) >= 0.7
     assert sorted(path.name for path in (tmp_path / "checkpoints").iterdir()) == ["epoch-1", "epoch-2", "epoch-3"]
 
-    monkeypatch.delattr(finetuning, "_train_epoch")
+    monkeypatch.setattr(finetuning.MultilayerPerceptronClassifier, "fit", None)
     assert records(classifiers.finetune_priority_classifier(spark, medium_dir, str(tmp_path)), "ticket_id") == rows
 
 
-def test_network_gradient_matches_finite_differences():
-    draw = np.random.default_rng(0)
-    network = finetuning.Network(draw.normal(size=(6, 4)), draw.normal(size=(3, 5)))
-    ids, labels = np.array([[2, 3, 0], [4, 2, 5]]), np.array([0, 2])
+def test_finetuning_on_a_given_encoder_ignores_the_partitioning(spark, awkward_dir):
+    def predictions(partitions):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            rows = classifiers.finetune_priority_classifier(spark, awkward_dir, encoder=hashing_encoder(), epochs=1)
+            return records(rows, "ticket_id")
 
-    def loss(weights):
-        vectors, head = network.viewing(weights)
-        logits = np.array([head @ np.append(vectors[row[row > 0]].max(axis=0), 1) for row in ids])
-        return np.mean(np.log(np.exp(logits).sum(axis=1)) - logits[[0, 1], labels])
+    assert predictions("2") == predictions("8")
 
-    steps = np.eye(network.flat().size) * 1e-6
-    slopes = [(loss(network.flat() + step) - loss(network.flat() - step)) / 2e-6 for step in steps]
-    assert network.gradient(ids, ids > 0, labels).flat() == pytest.approx(slopes, abs=1e-6)
+
+def test_ids_without_a_vector_add_nothing(spark):
+    vectors = frame(spark, [(0, [9.0]), (2, [4.0]), (3, None)], "token_no bigint, vector array<float>")
+    rows = frame(spark, [([2, 3, 2**40 + 2, 2, 0], [1, 1, 1, 1, 0])], "input_ids array<long>, attention_mask array<int>")
+    assert rows.select(finetuning.pooled_token_vectors(vectors)).first()[0] == [4.0]
+
+
+def test_comparison_scores_each_model_on_its_held_out_rows(spark, medium_dir, tmp_path):
+    lines = records(classifiers.compare_priority_classifiers(spark, medium_dir, str(tmp_path)), "model", "truth")
+    assert [line["model"] for line in lines[::3]] == ["finetuned", "forest", "logistic"] and len(lines) == 9
+    for card in (lines[:3], lines[3:6], lines[6:]):
+        matrix = np.array([[line[label.lower()] for label in classifiers.LABELS] for line in card])
+        hits, support, chosen = matrix.diagonal(), matrix.sum(axis=1), matrix.sum(axis=0)
+        expected = [support, hits / chosen, hits / support, 2 * hits / (support + chosen), [hits.sum() / matrix.sum()] * 3]
+        assert np.allclose([list(line.values())[5:] for line in card], np.transpose(expected))
+        assert (hits / support).mean() >= 0.7
+
+    forest = table_records(tmp_path / "forest", "predictions")
+    assert held_out_recall(forest) == pytest.approx(np.mean([line["recall"] for line in lines[3:6]]))
+    delivered = {row["truth"]: row["high"] for row in table_records(tmp_path / "forest", "confusion_matrix")}
+    assert delivered == {line["truth"]: line["high"] for line in lines[3:6]}
 
 
 def test_dataset_uses_a_given_tokenizer_and_delivers_both_sets(spark, awkward_dir, tmp_path):

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.text import WORD_CHARACTERS
-from ticketloom.operators.features import encode_label, label_names, learn_vocabulary
-from ticketloom.operators.splits import with_class_weights
+from ticketloom.operators.features import encode_label, label_sizes, learn_vocabulary
 from ticketloom.scaling.storage import materialize
 
 
@@ -23,28 +22,28 @@ class Learner(NamedTuple):
     min_rows_per_task: int
 
 
-def logistic_regression(max_iterations: int = 1_000, penalty: float = 0.02) -> Learner:
+def logistic_regression(max_iterations: int = 1_000, penalty: float = 0.02, tolerance: float = 1e-6) -> Learner:
     """Multinomial logistic regression. Part of the penalty is L1, as only a few terms bear on the label."""
     estimator = LogisticRegression(
         family="multinomial",
         weightCol="class_weight",
         maxIter=max_iterations,
-        tol=1e-2,
+        tol=tolerance,
         regParam=penalty,
         elasticNetParam=0.3,
     )
     return Learner(estimator, min_rows_per_task=10_000)
 
 
-def random_forest(trees: int = 200, depth: int = 8, seed: int = 42) -> Learner:
-    """A random forest. Two bins per term suffice, since what tells classes apart is whether a term occurs."""
-    estimator = RandomForestClassifier(weightCol="class_weight", numTrees=trees, maxDepth=depth, maxBins=2, seed=seed)
-    return Learner(estimator, min_rows_per_task=500)
+def random_forest(trees: int = 200, depth: int = 12, bins: int = 16, seed: int = 42) -> Learner:
+    """A random forest that sees each term's weight in `bins` steps. MLlib allows a `depth` of up to 30."""
+    forest = RandomForestClassifier(weightCol="class_weight", numTrees=trees, maxDepth=depth, maxBins=bins, seed=seed)
+    return Learner(forest, min_rows_per_task=500)
 
 
-def _featurizers(training: DataFrame, stop_words: DataFrame, max_terms: int) -> list[Transformer]:
+def _featurizers(training: DataFrame, size: int, stop_words: DataFrame, max_terms: int) -> list[Transformer]:
     """The stages that turn `text` into unit-length TF-IDF `features`, learned from the training rows."""
-    vocabulary = learn_vocabulary(training, stop_words, max_terms).toArrow().sort_by("term")
+    vocabulary = learn_vocabulary(training, stop_words, max_terms, size).toArrow().sort_by("term")
     return [
         RegexTokenizer(inputCol="text", outputCol="words", gaps=False, pattern=f"[{WORD_CHARACTERS}]{{2,}}"),
         CountVectorizerModel.from_vocabulary(vocabulary["term"].to_pylist(), "words", "counts"),
@@ -58,13 +57,15 @@ def fit_classifier(
 ) -> PipelineModel:
     """A pipeline from `text` to the `predicted` label, learned only from the rows whose `split` is 'train'."""
     training = rows.where(F.col("split") == "train")
-    names = label_names(training, label)
-    if not names:
+    sizes = label_sizes(training, label)
+    names, size = list(sizes), sum(sizes.values())
+    if not size:
         raise ValueError("There are no training rows.")
-    featurizers = _featurizers(training, stop_words, max_terms)
-    weighted = with_class_weights(training, label).withColumn("label", encode_label(label, names))
+    featurizers = _featurizers(training, size, stop_words, max_terms)
+    number, weights = encode_label(label, names), [size / len(names) / members for members in sizes.values()]
+    weighted = training.withColumns({"label": number, "class_weight": F.get(F.lit(weights), number)})
     examples = PipelineModel(featurizers).transform(weighted).select("features", "label", "class_weight")
-    tasks = math.ceil(training.count() / learner.min_rows_per_task)
+    tasks = math.ceil(size / learner.min_rows_per_task)
     classifier = learner.estimator.fit(materialize(examples).coalesce(tasks))
     decoder = IndexToString(inputCol="prediction", outputCol="predicted", labels=names)
     return PipelineModel([*featurizers, classifier, decoder])

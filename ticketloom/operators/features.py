@@ -24,12 +24,12 @@ def with_text(tickets: DataFrame) -> DataFrame:
     return tickets.dropna(subset=["description", "category"]).withColumn("text", classifier_text())
 
 
-def label_names(rows: DataFrame, column: str) -> list[str]:
-    """The values of a label column in alphabetical order, which numbers them."""
-    names = collect_bounded(rows.select(column).dropna().distinct(), MAX_LABELS)
-    if names is None:
+def label_sizes(rows: DataFrame, column: str) -> dict[str, int]:
+    """The rows of each value of a label column. The values come in alphabetical order, which numbers them."""
+    sizes = collect_bounded(rows.select(column).dropna().groupBy(column).count(), MAX_LABELS)
+    if sizes is None:
         raise ValueError(f"{column} has more than {MAX_LABELS} values, too many for a label.")
-    return sorted(names[column].to_pylist())
+    return dict(sorted(zip(sizes[column].to_pylist(), sizes["count"].to_pylist())))
 
 
 def encode_label(name: str, names: Sequence[str]) -> Column:
@@ -46,12 +46,17 @@ def _bags(rows: DataFrame) -> DataFrame:
     return bags(rows.withColumn("tokens", words("text", min_length=2)))
 
 
-def learn_vocabulary(training: DataFrame, stop_words: DataFrame, max_terms: int = 5_000) -> DataFrame:
-    """The commonest terms in the training rows' `text`, stop words aside, each with its smoothed `idf`."""
+def learn_vocabulary(
+    training: DataFrame, stop_words: DataFrame, max_terms: int = 5_000, size: int | None = None
+) -> DataFrame:
+    """The commonest terms in the training rows' `text`, stop words aside, each with its smoothed `idf`.
+
+    Giving the number of training rows as `size` saves counting them.
+    """
     uses = _bags(training).select(F.inline(F.arrays_zip("terms", "counts")).alias("token", "uses"))
     counts = uses.groupBy("token").agg(F.sum("uses").alias("uses"), F.count("*").alias("holders"))
     commonest = counts.join(stop_words, "token", "left_anti").orderBy(F.desc("uses"), "token").limit(max_terms)
-    idf = F.log((1 + training.agg(F.count("*")).scalar()) / (1 + F.col("holders"))) + 1
+    idf = F.log((1 + (size or training.agg(F.count("*")).scalar())) / (1 + F.col("holders"))) + 1
     return commonest.select(F.col("token").alias("term"), idf.alias("idf"))
 
 

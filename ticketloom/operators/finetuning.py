@@ -1,163 +1,88 @@
-"""Data-parallel fine-tuning of a small neural text classifier.
+"""Adapting a pretrained text model to new labels: an MLlib network is trained on top of its frozen encoder."""
 
-The network pools pretrained token vectors by their maximum and feeds them to a softmax layer (Shen et al.
-2018). In an epoch every task trains its own copy on its own rows, and the copies are then averaged
-(McMahan et al. 2017), so the only traffic is one set of weights per task and epoch.
-"""
-
-from typing import NamedTuple
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.batches import batch_udf
-from ticketloom.functions.vectors import add_rows, chunks, from_matrix, to_matrix, unit_rows
+from ticketloom.functions.vectors import from_matrix, to_matrix
+from ticketloom.operators.features import label_sizes
 from ticketloom.operators.topic_model import MAX_MODEL_NUMBERS
-from ticketloom.scaling.partial_sums import PartialSums
 from ticketloom.scaling.storage import materialize, write_once
 
-# Fewer rows than this teach a task's copy too little between two averagings.
-MIN_ROWS_PER_TASK = 2_000
-
-_ROWS_PER_STEP = 32
-_ROWS_PER_PREDICTION = 128
-_ROWS_PER_SHUFFLE = 10_000
-
-
-def _ids_and_mask(ids: pa.Array, mask: pa.Array, known_ids: int) -> tuple[np.ndarray, np.ndarray]:
-    """Both as matrices. Ids beyond the known ones wrap around and share a vector, as in feature hashing."""
-    return to_matrix(ids, dtype=np.int64) % known_ids, to_matrix(mask, dtype=bool)
-
-
-class Network(NamedTuple):
-    """One vector per token id, and per class a row of output weights whose last number is the bias."""
-
-    token_vectors: np.ndarray
-    head: np.ndarray
-
-    def _forward(self, ids: np.ndarray, mask: np.ndarray):
-        """The logits, the pooled vectors behind them, and the token that supplied each pooled number."""
-        places = np.where(mask[:, :, None], self.token_vectors[ids], -np.inf).argmax(axis=1)
-        suppliers = np.take_along_axis(ids, places, axis=1)
-        pooled = np.c_[np.take_along_axis(self.token_vectors, suppliers, axis=0), np.ones(len(ids))]
-        return pooled @ self.head.T, pooled, suppliers
-
-    def gradient(self, ids: np.ndarray, mask: np.ndarray, labels: np.ndarray) -> "Network":
-        """The gradient of the rows' mean cross-entropy."""
-        logits, pooled, suppliers = self._forward(ids, mask)
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        errors = (odds / odds.sum(axis=1, keepdims=True) - np.eye(len(self.head))[labels]) / len(ids)
-        by_token = np.zeros_like(self.token_vectors)
-        np.add.at(by_token, (suppliers, np.arange(by_token.shape[1])), errors @ self.head[:, :-1])
-        return Network(by_token, errors.T @ pooled)
-
-    def logits(self) -> Column:
-        """The logits for each row's `input_ids` and `attention_mask`."""
-
-        @batch_udf("array<double>")
-        def network_logits(input_ids: pa.Array, attention_mask: pa.Array) -> pa.Array:
-            ids, mask = _ids_and_mask(input_ids, attention_mask, len(self.token_vectors))
-            parts = [self._forward(ids[rows], mask[rows])[0] for rows in chunks(len(ids), _ROWS_PER_PREDICTION)]
-            return from_matrix(np.vstack(parts))
+_ROWS_PER_TASK = 8_000
+_MOST_REPEATS = 10
 
-        return network_logits("input_ids", "attention_mask")
 
-    def flat(self) -> np.ndarray:
-        """All weights as one vector."""
-        return np.concatenate([layer.ravel() for layer in self])
+def pooled_token_vectors(token_vectors: DataFrame) -> Column:
+    """The embedding of a row's `input_ids` under a table of `token_no` and pretrained `vector`.
 
-    def viewing(self, flat: np.ndarray) -> "Network":
-        """A network of this shape whose weights are views of `flat`."""
-        parts = np.split(flat, [self.token_vectors.size])
-        return Network(*(part.reshape(layer.shape) for part, layer in zip(parts, self)))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the weights to a new folder, as Parquet."""
-        layers = {name: pa.ListArray.from_arrays([0, len(w)], from_matrix(w)) for name, w in self._asdict().items()}
-        spark.createDataFrame(pa.table(layers)).write.parquet(path)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Network":
-        """Read saved weights."""
-        record = spark.read.parquet(path).toArrow()
-        return cls(*(to_matrix(record[name][0].values) for name in cls._fields))
-
-
-def pretrain_token_vectors(rows: DataFrame, vocabulary_size: int, width: int = 32, seed: int = 42) -> np.ndarray:
-    """Token vectors learned without labels, by random indexing: tokens that share texts end up close."""
-    known_ids = min(vocabulary_size, MAX_MODEL_NUMBERS // width)
-    signatures = np.random.default_rng(seed).standard_normal((known_ids, width))
-
-    def add(sums: np.ndarray, batch: pa.RecordBatch) -> None:
-        ids, mask = _ids_and_mask(batch["input_ids"], batch["attention_mask"], known_ids)
-        lengths = mask.sum(axis=1)
-        texts = np.zeros((len(ids), width))
-        add_rows(texts, np.repeat(np.arange(len(ids)), lengths), signatures[ids[mask]])
-        add_rows(sums, ids[mask], np.repeat(unit_rows(texts), lengths, axis=0))
-
-    contexts = PartialSums(rows.select("input_ids", "attention_mask")).run(signatures.shape, add)
-    common = unit_rows(contexts.sum(axis=0, keepdims=True))
-    return (unit_rows(contexts) - common) * contexts.any(axis=1, keepdims=True)
+    It is the sum of the vectors over the root of the number of tokens. An id without a vector adds nothing.
+    """
+    known = token_vectors.dropna()
+    if (known.agg(F.sum(F.size("vector"))).first()[0] or 0) > MAX_MODEL_NUMBERS:
+        raise ValueError(f"Token vectors go to every task; beyond {MAX_MODEL_NUMBERS} numbers, pass an encoder.")
+    listed = known.toArrow()
+    tokens, vectors = listed["token_no"].combine_chunks(), to_matrix(listed["vector"].combine_chunks())
+    vectors = np.vstack([vectors, np.zeros(vectors.shape[1])]) if vectors.size else np.zeros((len(tokens) + 1, 1))
 
+    @batch_udf("array<double>")
+    def pool(input_ids: pa.Array, attention_mask: pa.Array) -> pa.Array:
+        mask = to_matrix(attention_mask, dtype=bool)
+        places = pc.index_in(input_ids.flatten(), tokens).fill_null(-1).to_numpy().reshape(mask.shape)
+        sums = sum(vectors[column] for column in np.where(mask, places, -1).T)
+        return from_matrix(sums / np.sqrt(mask.sum(axis=1, keepdims=True).clip(1)))
 
-def _descend(network: Network, batch: pa.RecordBatch, learning_rate: float, seed: int) -> None:
-    """Train the network in place on a batch, with AdaGrad. A step touches only the vectors of its own tokens."""
-    ids, mask = _ids_and_mask(batch["input_ids"], batch["attention_mask"], len(network.token_vectors))
-    labels, order = batch["label"].to_numpy(), np.random.default_rng(seed).permutation(len(batch))
-    squares = Network(*map(np.zeros_like, network))
-    for rows in (order[chunk] for chunk in chunks(len(order), _ROWS_PER_STEP)):
-        tokens = np.unique(ids[rows])
-        excerpt = Network(network.token_vectors[tokens], network.head)
-        gradient = excerpt.gradient(np.searchsorted(tokens, ids[rows]), mask[rows], labels[rows])
-        for layer, squared, slope, touched in zip(network, squares, gradient, (tokens, slice(None))):
-            squared[touched] += slope * slope
-            layer[touched] -= learning_rate * slope / np.sqrt(squared[touched] + 1e-4)
+    return pool("input_ids", "attention_mask")
 
 
-def _train_epoch(start: Network, shards: PartialSums, learning_rate: float, seed: int) -> Network:
-    """The row-weighted mean of the copies that tasks train from `start`."""
-
-    def add(sums: np.ndarray, batch: pa.RecordBatch) -> None:
-        # `sums` holds the rows seen, then the task's weights times that count, ready for averaging.
-        weights = sums[1:] / sums[0] if sums[0] else start.flat()
-        _descend(start.viewing(weights), batch, learning_rate, seed)
-        sums[0] += len(batch)
-        sums[1:] = weights * sums[0]
-
-    sums = shards.run((1 + start.flat().size,), add, _ROWS_PER_SHUFFLE)
-    return start.viewing(sums[1:] / sums[0])
+def with_vector(rows: DataFrame) -> DataFrame:
+    """Rows with an `embedding` in the form that the fitted networks read."""
+    return rows.withColumn("vector", array_to_vector("embedding"))
 
 
 def finetune(
     training: DataFrame,
-    token_vectors: np.ndarray,
     classes: int,
     checkpoint_dir: str,
     epochs: int = 3,
-    learning_rate: float = 0.2,
+    steps_per_epoch: int = 12,
+    hidden_units: int = 32,
     seed: int = 42,
-) -> list[Network]:
-    """Train on rows of `ticket_id`, `input_ids`, `attention_mask` and `label`; returns each epoch's network.
+) -> list[PipelineModel]:
+    """Train on a stored table of `ticket_id`, `embedding` and `label`; returns each epoch's network.
 
-    Every epoch is saved under `checkpoint_dir`, and a run that finds epochs there goes on after them.
+    An epoch is so many L-BFGS steps over all rows, from the weights that the last one saved under `checkpoint_dir`.
+    A run that finds epochs there goes on after them. MLlib's network takes no weights, so rare labels are repeated.
     """
-    if token_vectors.size > MAX_MODEL_NUMBERS:
-        raise ValueError(f"Token vectors go to every task and may hold {MAX_MODEL_NUMBERS} numbers at most.")
-    spark, size = training.sparkSession, training.count()
-    if not size:
+    sizes = label_sizes(training, "label")
+    if not sizes:
         raise ValueError("There are no training rows.")
-    tasks = min(max(size // MIN_ROWS_PER_TASK, 1), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    shuffled = training.repartition(tasks, "ticket_id").sortWithinPartitions(F.xxhash64("ticket_id", F.lit(seed)))
-    shards = PartialSums(materialize(shuffled.select("input_ids", "attention_mask", "label")))
+    scaler = StandardScaler(withMean=True, inputCol="vector", outputCol="features").fit(with_vector(training))
+    repeats = [min(round(max(sizes.values()) / sizes.get(label, 1)), _MOST_REPEATS) for label in range(classes)]
+    copies = training.withColumn("copy", F.explode(F.sequence(F.lit(1), F.get(F.lit(repeats), "label"))))
 
-    head = np.random.default_rng(seed).normal(0, 0.1, (classes, token_vectors.shape[1] + 1))
-    networks = [Network(np.asarray(token_vectors, float), head)]
+    # MLlib averages over the blocks of each task, so the tasks follow from the rows alone and not from any setting.
+    tasks = math.ceil(sum(repeats[label] * size for label, size in sizes.items()) / _ROWS_PER_TASK)
+    lots = materialize(copies.select(F.xxhash64("ticket_id", "copy").alias("lot"), "embedding", "label"))
+    examples = scaler.transform(with_vector(lots.repartition(tasks, "lot").sortWithinPartitions("lot")))
+    layers = [len(scaler.mean), hidden_units, max(classes, 2)]
+    learner = MultilayerPerceptronClassifier(layers=layers, maxIter=steps_per_epoch, seed=seed)
 
     def train_next(path: str) -> None:
-        _train_epoch(networks[-1], shards, learning_rate, seed + len(networks)).save(spark, path)
+        PipelineModel([scaler, learner.fit(examples)]).save(path)
 
+    networks = []
     for epoch in range(1, epochs + 1):
-        networks.append(Network.load(spark, write_once(spark, f"{checkpoint_dir}/epoch-{epoch}", train_next)))
-    return networks[1:]
+        saved = write_once(training.sparkSession, f"{checkpoint_dir}/epoch-{epoch}", train_next)
+        networks.append(PipelineModel.load(saved))
+        learner.setInitialWeights(networks[-1].stages[-1].weights)
+    return networks

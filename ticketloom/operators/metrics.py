@@ -16,6 +16,14 @@ def _tally(rows: DataFrame, labels: Sequence[str], conditions: Callable[[str], l
     return rows.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
 
 
+def _measures() -> dict[str, Column]:
+    return {
+        "precision": ratio("correct", "chosen"),
+        "recall": ratio("correct", "support"),
+        "f1": ratio(F.expr("2 * correct"), F.expr("chosen + support")),
+    }
+
+
 def confusion(rows: DataFrame, truth: str, predicted: str, labels: Sequence[str]) -> DataFrame:
     """For each label as `truth`, its rows by prediction: one column per label, in lower case, and `invalid`."""
     is_true, guess = {label: F.col(truth) == label for label in labels}, F.col(predicted)
@@ -31,12 +39,7 @@ def report(rows: DataFrame, truth: str, predicted: str, labels: Sequence[str]) -
         is_true, is_chosen = F.col(truth) == label, F.col(predicted) == label
         return [is_true, is_chosen, is_true & is_chosen]
 
-    measures = {
-        "precision": ratio("correct", "chosen"),
-        "recall": ratio("correct", "support"),
-        "f1": ratio(F.expr("2 * correct"), F.expr("chosen + support")),
-    }
-    classes = _tally(rows, labels, conditions).toDF("label", "support", "chosen", "correct").withColumns(measures)
+    classes = _tally(rows, labels, conditions).toDF("label", "support", "chosen", "correct").withColumns(_measures())
 
     everything = F.sum("support")
     overall = {
@@ -48,3 +51,17 @@ def report(rows: DataFrame, truth: str, predicted: str, labels: Sequence[str]) -
     averages = [F.struct(F.lit(name), *values, everything).cast(row_type) for name, values in overall.items()]
     lines = F.concat(F.collect_list(F.struct("label", *MEASURES, "support")), F.array(*averages))
     return classes.agg(lines.alias("lines")).select(F.inline("lines"))
+
+
+def scorecard(rows: DataFrame, truth: str, predicted: str, labels: Sequence[str]) -> DataFrame:
+    """For each label as `truth`: its rows by predicted label, its support and scores, and the overall `accuracy`."""
+
+    def conditions(label: str) -> list[Column]:
+        is_true, guess = F.col(truth) == label, F.col(predicted)
+        totals = [is_true, guess == label, is_true & (guess == label), F.col(truth) == guess, F.lit(True)]
+        return [is_true & (guess == other) for other in labels] + totals
+
+    guesses = [label.lower() for label in labels]
+    counts = _tally(rows, labels, conditions).toDF("truth", *guesses, "support", "chosen", "correct", "hits", "rows")
+    scored = counts.withColumns({**_measures(), "accuracy": ratio("hits", "rows")})
+    return scored.drop("chosen", "correct", "hits", "rows")

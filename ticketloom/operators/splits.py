@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.scaling.lookups import join_lookup
+from ticketloom.scaling.storage import materialize
 
 _BUCKET_BITS = 16
 
@@ -39,7 +40,7 @@ def stratify(
     in_boundary = join_lookup(draws, boundaries, [label, "bucket"], "inner").withColumn("place", place)
     cuts = in_boundary.where(F.col("place") == F.col("remaining")).select(label, F.col("draw").alias("_cut"))
     split = _split_name(F.col("_cut").isNull() | (draw < F.col("_cut")))
-    return join_lookup(rows, cuts, [label]).select(*rows.columns, split.alias("split"))
+    return join_lookup(rows, materialize(cuts), [label]).select(*rows.columns, split.alias("split"))
 
 
 def with_class_weights(rows: DataFrame, label: str) -> DataFrame:

@@ -1,19 +1,19 @@
 """Models that predict priority from a ticket's text. The truth is always the priority that the rules give."""
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
-import numpy as np
 import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.text import strip
-from ticketloom.functions.vectors import arg_max
 from ticketloom.models import baselines
-from ticketloom.models.interfaces import Classifier, Tokenizer
+from ticketloom.models.interfaces import Classifier, Encoder, Tokenizer
 from ticketloom.operators import classifiers, features, finetuning, metrics, splits
 from ticketloom.operators.classifiers import Learner
-from ticketloom.operators.inference import classify
+from ticketloom.operators.inference import apply_model, classify
 from ticketloom.operators.priority import PRIORITIES, score
 from ticketloom.plans.priority import read_scored
 from ticketloom.scaling.storage import materialize, output_folder, run_together, save_table, write_once
@@ -26,6 +26,7 @@ __all__ = [
     "forest_priority",
     "prepare_classifier_dataset",
     "finetune_priority_classifier",
+    "compare_priority_classifiers",
     "score_with_model",
     "classification_report",
     "confusion_matrix",
@@ -53,30 +54,45 @@ def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.term_weights(rows, vocabulary).select("ticket_id", "term", "split", "weight")
 
 
-def _train_and_evaluate(spark: SparkSession, data_dir: str, output_dir: str | None, learner: Learner) -> DataFrame:
-    folder = output_folder(spark, output_dir)
-    rows = materialize(splits.stratify(materialize(_labelled_texts(spark, data_dir)), "priority"))
+def _stratified_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return splits.stratify(materialize(_labelled_texts(spark, data_dir)), "priority")
+
+
+def _held_out(measure: Callable[..., DataFrame], predictions: DataFrame) -> DataFrame:
+    return measure(predictions.where(F.col("split") == "test"), "priority", "predicted", LABELS)
+
+
+def _train_and_evaluate(rows: DataFrame, data_dir: str, folder: str, learner: Learner) -> DataFrame:
+    spark = rows.sparkSession
     model = classifiers.fit_classifier(rows, "priority", read_stop_words(spark, data_dir), learner)
     predicted = model.transform(rows).select("ticket_id", "priority", "split", "predicted")
     predictions = save_table(predicted, f"{folder}/predictions.parquet")
-    held_out = predictions.where(F.col("split") == "test")
-    metrics.report(held_out, "priority", "predicted", LABELS).write.parquet(f"{folder}/test_report.parquet")
-    if output_dir:
-        model.save(f"{folder}/model")
+    run_together(
+        spark,
+        lambda: _held_out(metrics.report, predictions).write.parquet(f"{folder}/test_report.parquet"),
+        lambda: _held_out(metrics.confusion, predictions).write.parquet(f"{folder}/confusion_matrix.parquet"),
+        lambda: model.save(f"{folder}/model"),
+    )
     return predictions
 
 
-def logistic_priority(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def logistic_priority(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options: float) -> DataFrame:
     """Train a class-balanced logistic regression and predict every ticket's priority.
 
-    Writes `predictions.parquet`, `test_report.parquet` and, given an `output_dir`, the fitted `model`.
+    Writes `predictions.parquet`, the fitted `model`, and for the held-out rows `test_report.parquet` and
+    `confusion_matrix.parquet`. `options` are `max_iterations`, `penalty` and `tolerance`.
     """
-    return _train_and_evaluate(spark, data_dir, output_dir, classifiers.logistic_regression())
+    learner = classifiers.logistic_regression(**options)
+    return _train_and_evaluate(_stratified_texts(spark, data_dir), data_dir, output_folder(spark, output_dir), learner)
+
 
+def forest_priority(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options: int) -> DataFrame:
+    """Train a class-balanced random forest and predict every ticket's priority.
 
-def forest_priority(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train a class-balanced random forest and predict every ticket's priority; writes as `logistic_priority` does."""
-    return _train_and_evaluate(spark, data_dir, output_dir, classifiers.random_forest())
+    Writes what `logistic_priority` does. `options` are `trees`, `depth`, `bins` and `seed`.
+    """
+    learner = classifiers.random_forest(**options)
+    return _train_and_evaluate(_stratified_texts(spark, data_dir), data_dir, output_folder(spark, output_dir), learner)
 
 
 def _write_dataset(
@@ -84,7 +100,7 @@ def _write_dataset(
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """The stored training set and test set, and the priority that each label number stands for."""
     texts = materialize(_labelled_texts(spark, data_dir))
-    names = features.label_names(texts, "priority")
+    names = list(features.label_sizes(texts, "priority"))
     label, split = features.encode_label("priority", names).alias("label"), splits.holdout().alias("split")
     rows = texts.select("ticket_id", "text", label, split)
     tokenizer = tokenizer or read_table(spark, data_dir, "lexicon")
@@ -113,36 +129,53 @@ def prepare_classifier_dataset(
 
 
 def finetune_priority_classifier(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    pretrained: tuple[Tokenizer, np.ndarray] | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, encoder: Encoder | None = None, **options: int
 ) -> DataFrame:
-    """Fine-tune a neural classifier for three epochs and return its prediction for every ticket.
+    """Train a network on top of a pretrained text model for three epochs, and predict every ticket's priority.
 
-    `pretrained` is a tokenizer with one vector per token id; without it, vectors for the lexicon are first
-    learned from the training texts. Epochs are saved under `checkpoints`, from which a rerun resumes, and
-    `evaluation` holds each epoch's report on the held-out rows.
+    The pretrained model is the table `token_vectors`, or any sentence `encoder`. Epochs are saved under
+    `checkpoints`, from which a rerun resumes, and `evaluation` holds each epoch's confusion matrix and scores on
+    the held-out rows. `options` go to `finetune`.
     """
     folder = output_folder(spark, output_dir)
-    tokenizer, vectors = pretrained or (None, None)
-    training, test, names = _write_dataset(spark, data_dir, output_folder(spark, None), tokenizer)
-    if vectors is None:
-        highest_id = read_table(spark, data_dir, "lexicon").agg(F.max("token_no")).first()[0]
-        vectors = finetuning.pretrain_token_vectors(training, (highest_id or features.UNKNOWN_ID) + 1)
-    networks = finetuning.finetune(training, vectors, len(names), f"{folder}/checkpoints")
-
-    def predict(rows: DataFrame, network: finetuning.Network) -> DataFrame:
-        truth = features.decode_label(F.col("label"), names).alias("priority")
-        predicted = features.decode_label(arg_max(network.logits()), names).alias("predicted")
-        return rows.select("ticket_id", truth, "split", predicted)
+    training, test, names = _write_dataset(spark, data_dir, output_folder(spark, None), None)
+    if encoder:
+        embedding = apply_model(encoder, "text", "array<double>")
+    else:
+        embedding = finetuning.pooled_token_vectors(read_table(spark, data_dir, "token_vectors"))
+    rows = materialize(training.union(test).select("ticket_id", "label", "split", embedding.alias("embedding")))
+    networks = finetuning.finetune(rows.where("split = 'train'"), len(names), f"{folder}/checkpoints", **options)
+
+    def predict(network: PipelineModel) -> DataFrame:
+        truth, predicted = (features.decode_label(F.col(number), names) for number in ("label", "prediction"))
+        scored = network.transform(finetuning.with_vector(rows))
+        return scored.select("ticket_id", truth.alias("priority"), "split", predicted.alias("predicted"))
 
     reports = [
-        metrics.report(predict(test, network), "priority", "predicted", LABELS).withColumn("epoch", F.lit(epoch))
+        _held_out(metrics.scorecard, predict(network)).withColumn("epoch", F.lit(epoch))
         for epoch, network in enumerate(networks, start=1)
     ]
     write_once(spark, f"{folder}/evaluation", reduce(DataFrame.union, reports).write.parquet)
-    return predict(training.union(test), networks[-1])
+    return predict(networks[-1])
+
+
+def compare_priority_classifiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train all three classifiers side by side, and compare their held-out confusion matrices and scores.
+
+    Each writes its usual output to a folder of its name, and the comparison goes to `comparison.parquet`.
+    """
+    folder = output_folder(spark, output_dir)
+    on_shared_split = partial(_train_and_evaluate, _stratified_texts(spark, data_dir), data_dir)
+    trainings = {
+        "logistic": partial(on_shared_split, f"{folder}/logistic", classifiers.logistic_regression()),
+        "forest": partial(on_shared_split, f"{folder}/forest", classifiers.random_forest()),
+        "finetuned": partial(finetune_priority_classifier, spark, data_dir, f"{folder}/finetuned"),
+    }
+    cards = [
+        _held_out(metrics.scorecard, predictions).select(F.lit(name).alias("model"), "*")
+        for name, predictions in zip(trainings, run_together(spark, *trainings.values()))
+    ]
+    return save_table(reduce(DataFrame.union, cards), f"{folder}/comparison.parquet")
 
 
 def score_with_model(spark: SparkSession, data_dir: str, model: Classifier = baselines.punctuation_logits) -> DataFrame:
