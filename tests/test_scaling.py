@@ -68,12 +68,13 @@ def test_starter_rules_score_whole_words_and_differ_by_profile(spark):
     rows = [(1, "URGENT: add rice, add oats now", 99), (2, "address changed", 1), (3, "help", None), (4, None, 3)]
     tickets = frame(spark, rows, "ticket_id int, description string, topic bigint")
 
-    def rated(profile):
-        scored = records(priority.score(tickets, starter_rules(spark), profile), "ticket_id")
+    def rated(profile, topic_points):
+        rules = priority.with_topic_points(starter_rules(spark), topic_points, profile)
+        scored = records(priority.score(tickets, rules, profile), "ticket_id")
         return [(row["hybrid_score"], row["priority"]) for row in scored]
 
-    assert rated(priority.BATCH) == [(8, "High"), (3, "High"), (1, "Medium"), (0, "Low")]
-    assert rated(priority.SERVING) == [(8, "High"), (2, "Medium"), (1, "Low"), (0, "Low")]
+    assert rated(priority.BATCH, {1: 3}) == [(8, "High"), (3, "High"), (1, "Medium"), (0, "Low")]
+    assert rated(priority.SERVING, {1: 2}) == [(8, "High"), (2, "Medium"), (1, "Low"), (0, "Low")]
 
 
 def test_large_catalog_ranks_the_same_candidates(spark, awkward_dir):

@@ -40,6 +40,15 @@ def priority_label(score: Column, profile: Profile) -> Column:
     return let(score, lambda s: F.when(s >= high, "High").when(s >= medium, "Medium").otherwise("Low"))
 
 
+def with_topic_points(rules: DataFrame, points: Mapping[int, int], profile: Profile) -> DataFrame:
+    """The keyword rules, and in place of any topic rules the `points` that one model's topics earn in `profile`."""
+    keywords = rules.select("profile", "keyword", "points").where(F.col("keyword").isNotNull())
+    listed = [{"profile": profile.name, "topic": topic, "points": earned} for topic, earned in points.items()]
+    entries = constant(listed, "array<struct<profile: string, topic: bigint, points: int>>")
+    topics = rules.sparkSession.range(0, 1, 1, 1).select(F.inline(entries))
+    return keywords.unionByName(topics, allowMissingColumns=True)
+
+
 def score(
     rows: DataFrame,
     rules: DataFrame,

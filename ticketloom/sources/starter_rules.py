@@ -10,29 +10,16 @@ KEYWORDS_BY_POINTS = {
     2: "cancel add change reschedule edit update delete missing",
     1: "delay tomorrow now problem help remove assistance support issue expire move",
 }
-
-# The topics that earn each number of points. Ids belong to one fitted model: revise them after a new fit.
-TOPICS_BY_POINTS = {
-    "batch": {
-        3: (-1, 0, 1, 2, 4, 6, 9, 10, 11, 12, 13, 14, 15, 16, 18, 19),
-        2: (8, 17),
-        0: (3, 5, 7, 20, 21, 22),
-    },
-    "serving": {
-        3: (-1, 0, 2, 4, 9, 10, 11, 13, 15, 16, 18, 19),
-        2: (1, 6, 8, 12, 14, 17),
-        0: (3, 5, 7, 20, 21, 22),
-    },
-}
+PROFILES = ("batch", "serving")
 
 
 def starter_rules(spark: SparkSession) -> DataFrame:
-    """Keyword and topic rules for the profiles 'batch' and 'serving'."""
-    rules = []
-    for profile, topics_by_points in TOPICS_BY_POINTS.items():
-        for points, keywords in KEYWORDS_BY_POINTS.items():
-            rules += [(profile, keyword, None, points) for keyword in keywords.split()]
-        for points, topics in topics_by_points.items():
-            rules += [(profile, None, topic, points) for topic in topics]
+    """Keyword rules for both profiles. Topic ids belong to one fitted model: add theirs with `with_topic_points`."""
+    rules = [
+        (profile, keyword, None, points)
+        for profile in PROFILES
+        for points, keywords in KEYWORDS_BY_POINTS.items()
+        for keyword in keywords.split()
+    ]
     numbered = [(rule_id, *rule) for rule_id, rule in enumerate(rules, start=1)]
     return spark.createDataFrame(numbered, SCHEMAS["priority_rules"])
