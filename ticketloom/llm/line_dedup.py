@@ -19,6 +19,7 @@ TILE_LINES = 512
 _PLACE = ["doc_id", "line_no"]
 _CONTENT = ["digest", "check"]
 _SKETCHED_FROM_LINES = 8
+_CHARACTER_BYTES = 4
 
 
 def remove_repeated_lines(
@@ -41,7 +42,7 @@ def remove_repeated_lines(
     lines = texts.select("doc_id", F.posexplode_outer(_lines("text")).alias("line_no", "line")).where(line.rlike(WORD))
     lines = lines.withColumns({"digest": F.xxhash64(line), "check": F.xxhash64(F.lit(1), line)})
 
-    keys = let(F.length(line), lambda length: F.when(length >= min_length, _keys(line, length, edits)))
+    keys = let(F.encode(line, "UTF-32"), lambda wide: _keys(wide, edits, min_length))
     keyed = lines.select(*_CONTENT, F.struct(*_PLACE, keys.alias("keys")).alias("line"))
     distinct = keyed.groupBy(_CONTENT).agg(F.min("line").alias("first"), F.count("*").alias("copies"))
     distinct = settle(distinct.select(*_CONTENT, "copies", "first.*"))
@@ -64,17 +65,20 @@ def _without(lines: Column, numbers: Column) -> Column:
     return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
 
 
-def _keys(line: Column, length: Column, edits: int) -> Column:
+def _keys(wide: Column, edits: int, min_length: int) -> Column:
     """Fingerprints of the line's own segments, then of its substrings that could be a segment of a line no longer.
 
     Some unchanged segment has at most as many edits before it as segments before it, and likewise behind it.
-    That leaves few shifts to try: twelve keys in all for two edits.
+    That leaves few shifts to try: twelve keys in all for two edits. The line comes `wide`, with equally many bytes
+    per character, because finding a position in UTF-8 takes a scan. A line under `min_length` has no keys.
     """
+    length = (F.octet_length(wide) / _CHARACTER_BYTES).cast("int")
 
     def key(shorter_by: int, segment: int, shift: int) -> Column:
         other = length - shorter_by
         start, stop = ((other.cast("bigint") * cut / (edits + 1)).cast("int") for cut in (segment, segment + 1))
-        return F.xxhash64(other, F.lit(segment), F.substr(line, start + (shift + 1), stop - start))
+        content = F.substr(wide, (start + shift) * _CHARACTER_BYTES + 1, (stop - start) * _CHARACTER_BYTES)
+        return F.xxhash64(other, F.lit(segment), content)
 
     own = [(0, segment, 0) for segment in range(edits + 1)]
     probes = [
@@ -84,7 +88,7 @@ def _keys(line: Column, length: Column, edits: int) -> Column:
         for shift in range(-segment, segment + 1)
         if abs(shorter_by - shift) <= edits - segment and (shorter_by, shift) != (0, 0)
     ]
-    return F.array(*(key(*choice) for choice in own + probes))
+    return F.when(length >= min_length, F.array(*(key(*choice) for choice in own + probes)))
 
 
 def _later_copies(lines: DataFrame, distinct: DataFrame) -> DataFrame:
