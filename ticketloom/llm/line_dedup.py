@@ -14,7 +14,7 @@ from ticketloom.llm.scratch import settle
 from ticketloom.llm.words import WORD
 from ticketloom.scaling.lookups import join_lookup
 
-TILE_LINES = 512
+TILE_LINES = 256
 
 _PLACE = ["doc_id", "line_no"]
 _CONTENT = ["digest", "check"]
@@ -47,10 +47,12 @@ def remove_repeated_lines(
     distinct = keyed.groupBy(_CONTENT).agg(F.min("line").alias("first"), F.count("*").alias("copies"))
     distinct = settle(distinct.select(*_CONTENT, "copies", "first.*"))
 
-    members = settle(_with_text(_bucket_members(distinct, edits + 1), texts))
-    removed = _later_copies(lines, distinct).union(_near_copies(members, edits, tile_lines))
+    # Both joins with the documents use this one shuffle of their texts.
+    by_id = docs.drop("removed_lines").repartition("doc_id")
+    near_copies = _near_copies(_bucket_members(distinct, edits + 1), by_id, edits, tile_lines)
+    removed = settle(_later_copies(lines, distinct)).union(near_copies)
     listed = removed.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
-    marked = docs.drop("removed_lines").join(settle(listed), "doc_id", "left")
+    marked = by_id.join(listed, "doc_id", "left")
     numbers = F.col("removed_lines")
     cleaned = F.when(numbers.isNull(), F.col("text")).otherwise(let(_lines("text"), lambda own: _without(own, numbers)))
     return marked.withColumns({"text": cleaned, "removed_lines": F.coalesce(numbers, F.array())})
@@ -105,41 +107,40 @@ def _bucket_members(distinct: DataFrame, segments: int) -> DataFrame:
     hits = settle(join_lookup(probes, index, ["key"], "inner", "count"))
     met = index.where("count > 1").union(hits.select("key", "count")).distinct()
     owners = join_lookup(indexed, met, ["key"], "inner", "count")
-    return settle(owners.withColumn("is_indexed", F.lit(True)).unionByName(hits.withColumn("is_indexed", F.lit(False))))
+    members = owners.withColumn("is_indexed", F.lit(True)).unionByName(hits.withColumn("is_indexed", F.lit(False)))
+    return settle(members.drop("count"))
 
 
-def _with_text(members: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_text(members: DataFrame, docs: DataFrame) -> DataFrame:
     """Add each member's `line`, and in a crowded bucket a `sketch` of it that rules out most comparisons."""
     wanted = members.groupBy("doc_id").agg(F.collect_list(F.struct(*members.columns)).alias("members"))
 
     def look_up(lines: Column) -> Column:
         return F.transform("members", lambda member: member.withField("line", F.get(lines, member["line_no"])))
 
-    fetched = texts.join(wanted, "doc_id").select(F.inline(let(_lines("text"), look_up)))
-    sketch = F.when(F.col("count") >= _SKETCHED_FROM_LINES, pair_parities(F.col("line")))
-    return fetched.withColumn("sketch", sketch).drop("count")
+    # An inner join would push a filter into this side's scan, which would then need a shuffle of its own.
+    joined = docs.select("doc_id", "text").join(wanted, "doc_id", "left")
+    fetched = joined.select(F.inline(F.when(F.col("members").isNotNull(), let(_lines("text"), look_up))))
+    return fetched.withColumn("sketch", F.when(F.col("count") >= _SKETCHED_FROM_LINES, pair_parities(F.col("line"))))
 
 
-def _near_copies(members: DataFrame, edits: int, tile_lines: int) -> DataFrame:
+def _near_copies(members: DataFrame, docs: DataFrame, edits: int, tile_lines: int) -> DataFrame:
     """The members that an earlier member of their bucket is close to.
 
-    A semi join stops at a line's first match and emits no pairs. The earlier side of a crowded bucket is cut into
-    tiles of about `tile_lines`, each a join key of its own.
+    A crowded bucket is cut into tiles of about `tile_lines`, and a group holds two tiles at most. The search stops
+    at a line's first match, and no pairs are emitted.
     """
-    side = ["key", "is_indexed"]
-    sizes = settle(members.groupBy(side).count().withColumn("tiles", F.ceil(F.col("count") / tile_lines)))
-    entries = members.select(*side, F.struct(F.struct(*_PLACE).alias("place"), "sketch", "line").alias("entry"))
-
-    earlier = join_lookup(entries, sizes, side, "inner", "count")
-    tile = F.pmod(F.xxhash64("entry.place"), "tiles")
-    earlier = earlier.select(*side, tile.alias("tile"), F.col("entry").alias("other"))
-    # A segment is compared with segments and probes, a probe with segments only.
-    asking = entries.withColumn("is_indexed", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_indexed")))))
-    later = join_lookup(asking, sizes, side, "inner", "count")
-    later = later.select(*side, F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), "entry")
-
-    entry, other = F.col("entry"), F.col("other")
-    is_candidate = (other["place"] < entry["place"]) & sketches_allow(entry["sketch"], other["sketch"], edits)
-    is_close = F.when(is_candidate, within_edits(entry["line"], other["line"], edits))
-    same_tile = [F.col(f"later.{name}") == F.col(f"earlier.{name}") for name in (*side, "tile")]
-    return later.alias("later").join(earlier.alias("earlier"), [*same_tile, is_close], "semi").select("entry.place.*")
+    members = join_lookup(members, settle(members.groupBy("key").count()), ["key"], "inner", "count")
+    tiles = F.ceil(F.col("count") / tile_lines)
+    entries = _with_text(members, docs).withColumn("tile", F.pmod(F.xxhash64(*_PLACE), tiles))
+    visits = entries.withColumn("visited", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    entry = F.struct(F.struct(*_PLACE).alias("place"), "tile", "visited", "is_indexed", "sketch", "line")
+    groups = visits.groupBy("key", F.least("tile", "visited"), F.greatest("tile", "visited"))
+
+    def is_copy_of(own: Column, other: Column) -> Column:
+        is_candidate = (other["tile"] == own["visited"]) & (own["is_indexed"] | other["is_indexed"])
+        is_candidate &= sketches_allow(own["sketch"], other["sketch"], edits) & (other["place"] < own["place"])
+        return is_candidate & within_edits(own["line"], other["line"], edits)
+
+    copies = F.filter("entries", lambda own: F.exists("entries", lambda other: is_copy_of(own, other)))
+    return groups.agg(F.collect_list(entry).alias("entries")).select(F.inline(copies["place"]))
