@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, split_words
 from tests.support import assert_same_rows, data_dir, frame, records, table_records
-from ticketloom.llm import queries
+from ticketloom.llm import line_dedup, queries
 from ticketloom.llm.edit_distance import pair_parities, sketches_allow, within_edits
 from ticketloom.llm.line_dedup import remove_repeated_lines
 
@@ -49,7 +49,8 @@ def brute_force(rows: list[tuple], edits: int) -> list[dict]:
 def test_banded_distance_agrees_with_the_full_table(spark, edits):
     chance = random.Random(edits)
     texts = ["".join(chance.choices("aab😀", k=chance.randint(0, 80))) for _ in range(600)]
-    pairs = frame(spark, [(text, edited(chance, text, chance.randint(0, edits + 4))) for text in texts], "a string, b string")
+    rows = [(text, edited(chance, text, chance.randint(0, edits + 4))) for text in texts]
+    pairs = frame(spark, rows, "a string, b string")
     a, b = F.col("a"), F.col("b")
     sketched = sketches_allow(pair_parities(a), pair_parities(b), edits)
     found = pairs.select(F.levenshtein(a, b) <= edits, within_edits(a, b, edits), sketched).collect()
@@ -73,6 +74,19 @@ def test_lines_go_as_by_brute_force(spark, edits, tile_lines):
     assert_same_rows(records(result.select("doc_id", "text", "removed_lines")), brute_force(rows, edits))
 
 
+def test_lines_from_one_template_are_not_all_compared(spark, monkeypatch):
+    chance = random.Random(0)
+    names = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(300)]
+    template = "This page was last changed by {}, and then approved for all readers by {}."
+    lines = [template.format(name[:6], name[6:]) for name in names]
+    rows = list(enumerate(lines + [edited(chance, line, chance.randint(1, 3)) for line in lines[:100]]))
+    recut, crowds = line_dedup._recut, []
+    monkeypatch.setattr(line_dedup, "_recut", lambda *given: crowds.append(recut(*given)) or crowds[0])
+
+    assert_same_rows(records(remove_repeated_lines(documents(spark, rows), tile_lines=16)), brute_force(rows, 2))
+    assert crowds[0].agg(F.max("count")).first()[0] < len(lines) / 10
+
+
 def test_empty_table(spark):
     assert records(remove_repeated_lines(documents(spark, []))) == []
 

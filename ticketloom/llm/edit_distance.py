@@ -16,7 +16,7 @@ def within_edits(left: Column, right: Column, edits: int) -> Column:
         raise ValueError(f"The band of one integer holds 0 to {MAX_EDITS} edits.")
 
     def after(prefix: Column) -> Column:
-        rests = [_characters(F.substr(text, prefix + 1)) for text in (left, right)]
+        rests = [characters(F.substr(text, prefix + 1)) for text in (left, right)]
         return let(rests[0], lambda rows: let(rests[1], lambda columns: _banded_distance(rows, columns, edits)))
 
     return (F.abs(F.length(left) - F.length(right)) <= edits) & (let(_shared_prefix(left, right), after) <= edits)
@@ -25,12 +25,12 @@ def within_edits(left: Column, right: Column, edits: int) -> Column:
 def pair_parities(text: Column) -> Column:
     """A 64-bit sketch in which each pair of neighbouring characters flips one bit. An edit changes at most four."""
 
-    def fold(characters: Column) -> Column:
-        bits = F.transform(characters, lambda character, place: F.hash(character, F.get(characters, place + 1)))
+    def fold(listed: Column) -> Column:
+        bits = F.transform(listed, lambda character, place: F.hash(character, F.get(listed, place + 1)))
         one = F.lit(1).cast("bigint")
         return F.aggregate(bits, one, lambda sketch, bit: sketch.bitwiseXOR(_shift_left(one, bit)))
 
-    return let(_characters(text), fold)
+    return let(characters(text), fold)
 
 
 def sketches_allow(left: Column, right: Column, edits: int) -> Column:
@@ -38,7 +38,8 @@ def sketches_allow(left: Column, right: Column, edits: int) -> Column:
     return F.coalesce(F.bit_count(left.bitwiseXOR(right)) <= 4 * edits, F.lit(True))
 
 
-def _characters(text: Column) -> Column:
+def characters(text: Column) -> Column:
+    """The characters of a text, as a list."""
     return F.array_remove(F.split(text, ""), "")
 
 

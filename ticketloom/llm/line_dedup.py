@@ -2,14 +2,15 @@
 
 Cut a line into one segment more than there may be edits, and a similar line must hold one of them unchanged, at
 a position that the two lengths nearly fix (Li, Deng, Wang and Feng 2011). Only fingerprints of segments are
-shuffled; text is fetched for the few lines that meet another.
+shuffled; text is fetched for the few lines that meet another. Lines from one template crowd into the buckets of its
+fixed part, and are cut a second time where they differ.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.arrays import let
-from ticketloom.llm.edit_distance import pair_parities, sketches_allow, within_edits
+from ticketloom.llm.edit_distance import characters, pair_parities, sketches_allow, within_edits
 from ticketloom.llm.scratch import settle
 from ticketloom.llm.words import WORD
 from ticketloom.scaling.lookups import join_lookup
@@ -19,6 +20,7 @@ TILE_LINES = 256
 _PLACE = ["doc_id", "line_no"]
 _CONTENT = ["digest", "check"]
 _SKETCHED_FROM_LINES = 8
+_RECUT_FROM_TILES = 4
 _CHARACTER_BYTES = 4
 
 
@@ -42,7 +44,7 @@ def remove_repeated_lines(
     lines = texts.select("doc_id", F.posexplode_outer(_lines("text")).alias("line_no", "line")).where(line.rlike(WORD))
     lines = lines.withColumns({"digest": F.xxhash64(line), "check": F.xxhash64(F.lit(1), line)})
 
-    keys = let(F.encode(line, "UTF-32"), lambda wide: _keys(wide, edits, min_length))
+    keys = let(_wide(line), lambda wide: F.when(_length(wide) >= min_length, _even_keys(wide, edits)))
     keyed = lines.select(*_CONTENT, F.struct(*_PLACE, keys.alias("keys")).alias("line"))
     distinct = keyed.groupBy(_CONTENT).agg(F.min("line").alias("first"), F.count("*").alias("copies"))
     distinct = settle(distinct.select(*_CONTENT, "copies", "first.*"))
@@ -67,30 +69,43 @@ def _without(lines: Column, numbers: Column) -> Column:
     return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
 
 
-def _keys(wide: Column, edits: int, min_length: int) -> Column:
-    """Fingerprints of the line's own segments, then of its substrings that could be a segment of a line no longer.
+def _wide(line: Column) -> Column:
+    """The line with equally many bytes per character, because finding a position in UTF-8 takes a scan."""
+    return F.encode(line, "UTF-32")
 
-    Some unchanged segment has at most as many edits before it as segments before it, and likewise behind it.
-    That leaves few shifts to try: twelve keys in all for two edits. The line comes `wide`, with equally many bytes
-    per character, because finding a position in UTF-8 takes a scan. A line under `min_length` has no keys.
-    """
-    length = (F.octet_length(wide) / _CHARACTER_BYTES).cast("int")
 
-    def key(shorter_by: int, segment: int, shift: int) -> Column:
-        other = length - shorter_by
-        start, stop = ((other.cast("bigint") * cut / (edits + 1)).cast("int") for cut in (segment, segment + 1))
-        content = F.substr(wide, (start + shift) * _CHARACTER_BYTES + 1, (stop - start) * _CHARACTER_BYTES)
-        return F.xxhash64(other, F.lit(segment), content)
+def _length(wide: Column) -> Column:
+    return (F.octet_length(wide) / _CHARACTER_BYTES).cast("int")
+
+
+def _part(wide: Column, start: Column, stop: Column, shift: int) -> Column:
+    return F.substr(wide, (start + shift) * _CHARACTER_BYTES + 1, (stop - start) * _CHARACTER_BYTES)
+
+
+def _choices(edits: int) -> list[tuple[int, int, int]]:
+    """A line's own segments, then where it could hold a segment of a line no longer: (shorter by, segment, shift).
 
-    own = [(0, segment, 0) for segment in range(edits + 1)]
-    probes = [
+    Some unchanged segment has at most as many edits before it as segments before it, and likewise behind it.
+    That leaves few shifts to try: twelve choices in all for two edits.
+    """
+    return [(0, segment, 0) for segment in range(edits + 1)] + [
         (shorter_by, segment, shift)
         for shorter_by in range(edits + 1)
         for segment in range(edits + 1)
         for shift in range(-segment, segment + 1)
         if abs(shorter_by - shift) <= edits - segment and (shorter_by, shift) != (0, 0)
     ]
-    return F.when(length >= min_length, F.array(*(key(*choice) for choice in own + probes)))
+
+
+def _even_keys(wide: Column, edits: int) -> Column:
+    """The bucket of each choice, for segments of equal length."""
+
+    def key(shorter_by: int, segment: int, shift: int) -> Column:
+        other = _length(wide) - shorter_by
+        start, stop = ((other.cast("bigint") * cut / (edits + 1)).cast("int") for cut in (segment, segment + 1))
+        return F.xxhash64(other, F.lit(segment), _part(wide, start, stop, shift))
+
+    return F.array(*(key(*choice) for choice in _choices(edits)))
 
 
 def _later_copies(lines: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -124,15 +139,70 @@ def _with_text(members: DataFrame, docs: DataFrame) -> DataFrame:
     return fetched.withColumn("sketch", F.when(F.col("count") >= _SKETCHED_FROM_LINES, pair_parities(F.col("line"))))
 
 
+def _cuts_by_difference(crowds: DataFrame, edits: int) -> DataFrame:
+    """For each bucket, the `cuts` that give every segment an equal share of the places where its lines differ."""
+    length = F.max(F.when(F.col("is_indexed"), F.length("line"))).alias("length")
+    pivots = crowds.groupBy("key").agg(F.min("line").alias("pivot"), F.count("*").alias("lines"), length)
+
+    def unlike(pivot: Column) -> Column:
+        def place_if_unlike(character: Column, at: Column) -> Column:
+            nearby = F.slice(pivot, F.greatest(at + 1 - edits, F.lit(1)), 2 * edits + 1)
+            return F.when(~F.array_contains(nearby, character), at)
+
+        return F.array_compact(F.transform(characters(F.col("line")), place_if_unlike))
+
+    def one_of(places: Column) -> Column:
+        return F.get(places, F.try_mod(F.hash("line").bitwiseAND(2**31 - 1), F.size(places)))
+
+    place = let(let(characters(F.col("pivot")), unlike), one_of)
+    inner = F.percentile_approx(place, [cut / (edits + 1) for cut in range(1, edits + 1)])
+    cuts = F.concat(F.array(F.lit(0)), F.transform(inner, lambda at: F.least(at + 1, "length")), F.array("length"))
+    compared = join_lookup(crowds, pivots, ["key"], "inner", "lines")
+    return settle(compared.groupBy("key", "lines", "length").agg(cuts.alias("cuts")).dropna())
+
+
+def _recut(crowds: DataFrame, edits: int) -> DataFrame:
+    """Replace each crowded bucket by those that its own cuts give, if that halves the comparisons.
+
+    Any cuts are safe: however a line is cut into that many segments, a similar line holds one of them.
+    """
+    cuts = F.col("cuts")
+
+    def choices(wide: Column) -> Column:
+        def choice(shorter_by: int, segment: int, shift: int) -> Column:
+            key = F.xxhash64("key", F.lit(segment), _part(wide, cuts[segment], cuts[segment + 1], shift))
+            role = F.struct(key.alias("key"), (F.col("is_indexed") & F.lit(shift == 0)).alias("is_indexed"))
+            return F.when(_length(wide) - shorter_by == cuts[edits + 1], role)
+
+        return F.array_compact(F.array(*(choice(*listed) for listed in _choices(edits))))
+
+    with_cuts = join_lookup(crowds, _cuts_by_difference(crowds, edits), ["key"], "inner", "lines")
+    roles = with_cuts.withColumn("role", F.explode(let(_wide(F.col("line")), choices)))
+    entries = roles.select(F.col("key").alias("crowd"), "lines", *_PLACE, "line", "sketch", "role.*")
+    meeting = F.when(F.max("is_indexed"), F.count("*")).otherwise(0)
+    buckets = settle(entries.groupBy("crowd", "lines", "key").agg(meeting.alias("count")))
+    work = buckets.groupBy("crowd", "lines").agg(F.sum(F.pow("count", 2)).alias("comparisons"))
+    eased = settle(work.where("2 * comparisons < pow(lines, 2)").select("crowd"))
+
+    shared = buckets.where("count > 1").join(eased, "crowd", "semi").select("key", "count")
+    unchanged = crowds.join(eased.toDF("key"), "key", "anti")
+    return unchanged.unionByName(join_lookup(entries, shared, ["key"], "inner", "count").select(crowds.columns))
+
+
 def _near_copies(members: DataFrame, docs: DataFrame, edits: int, tile_lines: int) -> DataFrame:
     """The members that an earlier member of their bucket is close to.
 
     A crowded bucket is cut into tiles of about `tile_lines`, and a group holds two tiles at most. The search stops
     at a line's first match, and no pairs are emitted.
     """
-    members = join_lookup(members, settle(members.groupBy("key").count()), ["key"], "inner", "count")
-    tiles = F.ceil(F.col("count") / tile_lines)
-    entries = _with_text(members, docs).withColumn("tile", F.pmod(F.xxhash64(*_PLACE), tiles))
+    sizes, tiles = settle(members.groupBy("key").count()), F.ceil(F.col("count") / tile_lines)
+    entries = _with_text(join_lookup(members, sizes, ["key"], "inner", "count"), docs)
+    is_crowded = tiles > _RECUT_FROM_TILES
+    if not sizes.where(is_crowded).isEmpty():
+        entries = settle(entries)
+        entries = entries.where(~is_crowded).unionByName(_recut(entries.where(is_crowded), edits))
+
+    entries = entries.withColumn("tile", F.pmod(F.xxhash64(*_PLACE), tiles))
     visits = entries.withColumn("visited", F.explode(F.sequence(F.lit(0), tiles - 1)))
     entry = F.struct(F.struct(*_PLACE).alias("place"), "tile", "visited", "is_indexed", "sketch", "line")
     groups = visits.groupBy("key", F.least("tile", "visited"), F.greatest("tile", "visited"))
