@@ -2,6 +2,7 @@
 
 import random
 import re
+import uuid
 from itertools import combinations
 
 import numpy as np
@@ -9,9 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import assert_query_matches_sql, documents, overlapping_texts, split_words
+from tests.llm.corpora import assert_query_matches_sql, documents, overlapping_texts, prose, reworded, split_words
 from tests.support import assert_same_rows, frame, records
-from ticketloom.llm import queries, queries_sql
+from ticketloom.llm import jaccard_join, queries, queries_sql
 from ticketloom.llm.buffers import offsets_of
 from ticketloom.llm.components import LINKS, connected_components
 from ticketloom.llm.jaccard_join import near_duplicate_groups
@@ -62,6 +63,22 @@ def test_groups_are_those_of_brute_force(spark, percent, layout):
     assert_same_rows(records(near_duplicate_groups(docs, percent=percent, **layout)), brute_force_groups(rows, percent))
 
 
+def test_work_stays_in_proportion_to_a_large_family_and_to_a_shared_template(spark, tmp_path, monkeypatch):
+    def counting(stored, probes, percent):
+        (tmp_path / uuid.uuid4().hex).write_text(str(len(stored.sizes) + len(probes.sizes)))
+        return similar_sets(stored, probes, percent)
+
+    chance = random.Random(0)
+    base, template = prose(chance, 300), prose(chance, 90)
+    pages = [f"{template} {prose(chance, 50)}" for _ in range(300)]
+    texts = [reworded(chance, base, 2) for _ in range(600)] + pages + [f"{page} again" for page in pages]
+    monkeypatch.setattr(jaccard_join, "similar_sets", counting)
+    found = records(near_duplicate_groups(documents(spark, list(enumerate(texts))), tile_sets=16), "doc_id")
+
+    assert [row["component_id"] for row in found] == [0] * 600 + [*range(600, 900)] * 2
+    assert sum(int(path.read_text()) for path in tmp_path.iterdir()) < 6 * len(texts)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_words(spark, rows):
     assert_same_rows(records(near_duplicate_groups(documents(spark, rows))), brute_force_groups(rows, 80))

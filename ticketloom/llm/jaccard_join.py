@@ -2,10 +2,11 @@
 
 1. Shingles are counted over the corpus and ordered rarest first. Similar sets must share a shingle early in that
    order, so a document that starts with enough shingles of its own is finished at once.
-2. Equal sets are merged. The others fall into groups of look-alikes, and a large group into tiles of bounded size.
-3. Two groups meet if their prefixes share a shingle, and each pair of their tiles is joined in a prefix tree.
-4. Large groups first meet along a few tile pairs only. What that connects is not compared again, so a huge family
-   of near copies costs time in proportion to its size.
+2. Equal sets are merged. The others fall into cells of look-alikes, and a large cell into tiles of bounded size.
+3. Two tiles meet if their prefixes share a shingle behind which enough is left to match. The larger is stored in a
+   prefix tree, and the sets of the other descend it.
+4. The tiles of large cells first meet along a spanning tree only. What that connects is not compared again, so a
+   huge family of near copies costs time in proportion to its size.
 """
 
 from functools import partial
@@ -13,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.llm.buffers import flatten, lists, offsets_of, owners_of, portions, ranges, strings
@@ -31,8 +32,7 @@ _TILE_TOKENS = 2**16
 _BYTES_AT_ONCE = 2**18
 # A token is a shingle's fingerprint under a few bits for its rough frequency, so tokens sort rarest first.
 _FINGERPRINT_BITS = 57
-_ORDERED_SETS = """
-    doc_id bigint, n_shingles bigint, content binary, home bigint, probed int, indexed int, tokens array<bigint>"""
+_ORDERED_SETS = "doc_id bigint, n_shingles bigint, content binary, home bigint, prefix int, tokens array<bigint>"
 
 
 def near_duplicate_groups(
@@ -56,8 +56,7 @@ def near_duplicate_groups(
     first = F.min_by(F.struct(*sets.drop("content").columns), "doc_id").alias("first")
     distinct = sets.where(F.col("content").isNotNull()).groupBy("content").agg(first, F.count("*").alias("copies"))
     load = F.least(F.lit(1.0), F.greatest(F.size("first.tokens") / _TILE_TOKENS, F.lit(1 / tile_sets)))
-    group = F.xxhash64("first.home", F.col("first.indexed") > 0)
-    distinct = settle(distinct.select("content", "copies", "first.*", load.alias("load"), group.alias("group")))
+    distinct = settle(distinct.select("content", "copies", "first.*", load.alias("load")))
 
     roots = _connect(distinct, percent).withColumnRenamed("node", "doc_id")
     root = F.coalesce("root", "doc_id")
@@ -98,15 +97,14 @@ def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _order_sets(width: int, percent: int, buckets: int, _: int, docs: pa.Table, totals: pa.Table) -> pa.Table:
     """Each document's size and, if it can have a partner, its shared shingles in the global order.
 
-    A set meets every partner within its first `probed` tokens, and every partner that is no smaller within its
-    first `indexed`. Its `home` is the first token as frequent as its middle one, which a few edits seldom change.
+    A set meets every partner within its first `prefix` tokens. Its `home` is the first token that is as frequent as
+    the last of those, which a few edits seldom change.
     """
     shingles, sizes = _shingle_sets(docs["text"], width)
     counts, offsets = corpus_counts(shingles, totals, buckets), offsets_of(sizes)
     shared = _sums(counts > 1, offsets)
-    probed = shared + -percent * sizes // 100 + 1
-    indexed = shared + -2 * percent * sizes // (100 + percent) + 1
-    takes_part = (probed > 0) & (sizes > 0) & docs["doc_id"].is_valid().to_numpy()
+    prefix = (shared - (percent * sizes + 99) // 100 + 1).astype(np.int32)
+    takes_part = (prefix > 0) & (sizes > 0) & docs["doc_id"].is_valid().to_numpy()
 
     owners = owners_of(sizes)
     kept = np.flatnonzero((counts > 1) & takes_part[owners])
@@ -115,82 +113,89 @@ def _order_sets(width: int, percent: int, buckets: int, _: int, docs: pa.Table,
     tokens, cuts = tokens[np.lexsort((tokens, owners[kept]))], offsets_of(shared * takes_part)
     levels = owners[kept] << 6 | tokens >> _FINGERPRINT_BITS
     homes = np.zeros(len(sizes), np.int64)
-    homes[takes_part] = tokens[np.searchsorted(levels, levels[(cuts[:-1] + shared // 2)[takes_part]])]
+    homes[takes_part] = tokens[np.searchsorted(levels, levels[(cuts[:-1] + prefix - 1)[takes_part]])]
 
     digests = np.column_stack([_sums(shingles, offsets), _sums(scramble(shingles), offsets)])
     content = pc.if_else(takes_part, strings(digests.ravel(), 2 * np.arange(len(sizes) + 1)), None)
-    prefixes = {"probed": probed.astype(np.int32), "indexed": indexed.astype(np.int32), "tokens": lists(tokens, cuts)}
-    return pa.table({"doc_id": docs["doc_id"], "n_shingles": sizes, "content": content, "home": homes, **prefixes})
+    ordered = {"content": content, "home": homes, "prefix": prefix, "tokens": lists(tokens, cuts)}
+    return pa.table({"doc_id": docs["doc_id"], "n_shingles": sizes, **ordered})
 
 
 def _connect(sets: DataFrame, percent: int) -> DataFrame:
-    """The components of the distinct sets. A `cell` is a group, or the part of it that is one known `family`."""
-    meetings = settle(_meetings(sets))
-    unlinked = sets.withColumn("family", F.lit(None).cast("bigint"))
-    tiled, cell_pairs = _cells(unlinked, meetings)
-    crowded = cell_pairs.where("a.tiles > 1 or b.tiles > 1")
+    """The components of the distinct sets. A `family` is a large part of one that is known early."""
+    tiled, tiles = _tiles(sets.withColumn("family", F.lit(None).cast("bigint")), percent)
+    crowded = tiles.where("tile.of > 1")
     if crowded.isEmpty():
-        return connected_components(_join_tiles(tiled, _all_tile_pairs(cell_pairs), percent))
+        return connected_components(_join_tiles(tiled, _meetings(tiled, tiles, percent), percent))
+
+    parent = F.col("tile").withField("number", F.shiftright("tile.number", 1))
+    leads = "tile.of > 1 and tile.number = 0"
+    spanning = crowded.select("tile", parent).union(_meetings(tiled.where(leads), crowded.where(leads), percent))
+    known = connected_components(_join_tiles(tiled, spanning, percent))
 
-    known = connected_components(_join_tiles(tiled, _spanning_tile_pairs(crowded), percent))
     members = sets.select(F.col("doc_id").alias("node"), "load").join(known, "node")
     families = members.groupBy("root").agg(F.sum("load").alias("tiles"), F.count("*").alias("members"))
     members = join_lookup(members, families.where("tiles > 0.5"), ["root"], "inner", "members")
-    in_families = sets.join(members.select("node", "root").toDF("doc_id", "family"), "doc_id", "left")
-    tiled, cell_pairs = _cells(in_families, meetings)
-    return connected_components(known.union(_join_tiles(tiled, _all_tile_pairs(cell_pairs), percent)))
-
+    tiled, tiles = _tiles(sets.join(members.select("node", "root").toDF("doc_id", "family"), "doc_id", "left"), percent)
+    return connected_components(known.union(_join_tiles(tiled, _meetings(tiled, tiles, percent), percent)))
 
-def _meetings(sets: DataFrame) -> DataFrame:
-    """The pairs of groups (`group` <= `other`) in which a probed prefix and an indexed one share a token."""
-    prefixes = sets.select("group", "indexed", F.posexplode(F.slice("tokens", 1, "probed")).alias("place", "token"))
-    postings = prefixes.groupBy("token", "group").agg(
-        F.max(F.col("place") < F.col("indexed")).alias("is_indexed"), F.count("*").alias("sets")
-    )
-    index = postings.where("is_indexed").select("token", F.col("group").alias("other"))
-    met = postings.join(index, "token").where("group != other or sets > 1")
-    return met.select(F.least("group", "other"), F.greatest("group", "other")).toDF("group", "other").distinct()
 
+def _largest_partner(overlap: Column, percent: int) -> Column:
+    """The size up to which a set with this overlap is still similar."""
+    return F.floor((100 + percent) * overlap.cast("bigint") / percent) - F.col("n_shingles")
 
-def _cells(sets: DataFrame, meetings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sets with their `tile`, and the pairs of cells (`a`, `b`) that have to meet."""
-    sets = sets.withColumn("cell", F.xxhash64("group", "family"))
-    tiles = F.ceil(F.sum("load")).alias("tiles")
-    sizes = settle(sets.groupBy("cell", "group", "family").agg(tiles, F.count("*").alias("sets")))
-    split = join_lookup(sets, settle(sizes.where("tiles > 1").drop("group", "family")), ["cell"], frequency="sets")
-    tile = _tile("cell", F.zeroifnull(F.pmod(F.xxhash64("doc_id"), "tiles")))
 
-    cells = sizes.select("group", F.struct("cell", "family", "tiles"))
-    pairs = meetings.join(cells.toDF("group", "a"), "group").join(cells.toDF("other", "b"), "other")
-    pairs = pairs.where("(group != other or a.cell <= b.cell) and (a.family = b.family) is not true")
-    return split.select(tile.alias("tile"), "doc_id", "n_shingles", "tokens"), settle(pairs.select("a", "b"))
+def _tiles(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The sets with their `tile`, and the tiles whose own sets have to be compared. Tiles sort by their load.
 
+    A cell's sets agree in home, family, rough size, and in whether they could match a set as large as themselves.
+    """
+    matches_own_size = _largest_partner(F.size("tokens"), percent) >= F.col("n_shingles")
+    sets = sets.withColumn("cell", F.xxhash64("home", F.floor(F.log(4.0, "n_shingles")), matches_own_size, "family"))
+    sizes = sets.groupBy("cell", "family").agg(F.sum("load").alias("total"), F.count("*").alias("sets"))
+    sizes = settle(sizes.withColumn("of", F.ceil("total")))
 
-def _tile(cell: str, number: Column) -> Column:
-    return F.struct(F.col(cell).alias("cell"), number.cast("bigint").alias("number"))
-
+    def tile(number: Column) -> Column:
+        load = F.col("total") / F.col("of")
+        return F.struct(load.alias("load"), "cell", "of", number.alias("number")).alias("tile")
 
-def _count_to(stop: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), stop - 1))
+    split = join_lookup(sets, sizes.drop("family"), ["cell"], "inner", "sets")
+    tiled = split.select(tile(F.pmod(F.xxhash64("doc_id"), "of")), "family", "doc_id", "n_shingles", "prefix", "tokens")
+    numbers = F.explode(F.sequence(F.lit(0), F.col("of") - 1))
+    open_cells = sizes.where("sets > 1 and family is null").withColumn("number", numbers)
+    return settle(tiled), open_cells.select(tile(F.col("number")))
 
 
-def _all_tile_pairs(cell_pairs: DataFrame) -> DataFrame:
-    pairs = cell_pairs.withColumn("i", _count_to(F.col("a.tiles"))).withColumn("j", _count_to(F.col("b.tiles")))
-    pairs = pairs.where("a.cell != b.cell or i <= j")
-    return pairs.select(_tile("a.cell", F.col("i")).alias("stored"), _tile("b.cell", F.col("j")).alias("probing"))
+def _meetings(tiled: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
+    """The pairs of tiles that may hold a link not known yet.
 
+    Whole families and cells are paired first, as one `party` each, so a family's tiles never meet each other.
+    """
+    prefixes = tiled.select("*", F.posexplode(F.slice("tokens", 1, "prefix")).alias("place", "token"))
+    # What is left from the prefix's last token on is the least overlap that any partner needs.
+    left = F.col("prefix") - F.col("place") - 1 + F.ceil(percent * F.col("n_shingles") / 100)
+    postings = prefixes.groupBy("token", "tile", "family").agg(
+        F.min("n_shingles").alias("size"), F.max(_largest_partner(left, percent)).alias("reach")
+    )
+    postings = settle(postings.withColumn("party", F.coalesce("family", "tile.cell")))
+    is_open = (F.count("*") > 1) & (F.count("family") == 0)
+    parties = postings.groupBy("token", "party").agg(
+        F.min("size").alias("size"), F.max("reach").alias("reach"), is_open.alias("is_open")
+    )
 
-def _spanning_tile_pairs(cell_pairs: DataFrame) -> DataFrame:
-    """Pairs that take in every tile once. Within one cell they form a binary tree."""
-    step = F.col("step")
-    partner = F.when(F.col("a.cell") == F.col("b.cell"), F.shiftright(step, 1)).otherwise(step % F.col("b.tiles"))
-    pairs = cell_pairs.withColumn("step", _count_to(F.greatest("a.tiles", "b.tiles")))
-    stored, probing = _tile("a.cell", step % F.col("a.tiles")), _tile("b.cell", partner)
-    return pairs.select(stored.alias("stored"), probing.alias("probing"))
+    in_reach = "a.size <= b.reach and b.size <= a.reach"
+    met = parties.alias("a").join(parties.alias("b"), "token").where(in_reach)
+    met = met.where("a.party < b.party or a.party = b.party and a.is_open").select("token", "a.party", "b.party")
+    one_side = postings.join(settle(met.toDF("token", "party", "other")), ["token", "party"]).alias("a")
+    pairs = one_side.join(postings.withColumnRenamed("party", "other").alias("b"), ["token", "other"]).where(in_reach)
+    return pairs.select("a.tile", "b.tile").union(tiles.select("tile", "tile"))
 
 
 def _join_tiles(tiled: DataFrame, tile_pairs: DataFrame, percent: int) -> DataFrame:
-    """Links that connect all similar sets of each pair of tiles; fewer than the pair has sets."""
+    """Links that connect all similar sets of each pair of tiles; fewer than the pair has sets.
+
+    Small tiles that meet the same larger one descend its tree together, in batches of about one tile's load.
+    """
 
     def as_sets(rows: pa.Table) -> Sets:
         tokens = rows["tokens"].combine_chunks()
@@ -206,7 +211,10 @@ def _join_tiles(tiled: DataFrame, tile_pairs: DataFrame, percent: int) -> DataFr
         left, right = np.nonzero(similar)
         return stars(stored["doc_id"].to_numpy()[left], probes["doc_id"].to_numpy()[right])
 
-    visits = tile_pairs.withColumn("tile", F.explode(F.array_distinct(F.array("stored", "probing"))))
-    roles = {"is_stored": F.col("tile") == F.col("stored"), "is_probing": F.col("tile") == F.col("probing")}
-    visitors = tiled.join(visits, "tile").withColumns(roles).drop("tile")
-    return visitors.groupBy("stored", "probing").applyInArrow(join, LINKS)
+    pairs = tile_pairs.toDF("a", "b").select(F.greatest("a", "b").alias("stored"), F.least("a", "b").alias("probing"))
+    batches = F.ceil(F.sum(F.col("probing.load").cast("decimal(9, 6)")).over(Window.partitionBy("stored")))
+    batched = pairs.distinct().withColumn("batch", F.pmod(F.xxhash64("probing"), batches.cast("bigint")))
+    visits = batched.withColumn("tile", F.explode(F.array("stored", "probing"))).groupBy("stored", "batch", "tile")
+    roles = visits.agg(F.max(F.col("tile") == F.col("probing")).alias("is_probing"))
+    visitors = tiled.join(roles, "tile").withColumn("is_stored", F.col("tile") == F.col("stored")).drop("tile")
+    return visitors.groupBy("stored", "batch").applyInArrow(join, LINKS)
