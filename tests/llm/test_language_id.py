@@ -22,7 +22,8 @@ def labelled(spark, rows, *clashing):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(1, FORWARDS, "fw"), (2, BACKWARDS, "bw"), (None, prose(random.Random(0), 200, "xyzñ"), "xy")]
-    return fit_language_model(labelled(spark, [*rows, rows[0], (4, None, "none"), (5, "123", "digits"), (6, "q", None)]))
+    useless = [(4, None, "none"), (5, "123", "digits"), (6, "q", None)]
+    return fit_language_model(labelled(spark, [*rows, rows[0], *useless]))
 
 
 def test_backpropagation_agrees_with_finite_differences():

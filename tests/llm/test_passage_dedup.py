@@ -20,6 +20,7 @@ from ticketloom.llm.suffix_dedup import remove_earlier_passages
 
 CLASHING = ["shard", "receiver", "records", "spans", "kept", "n_removed"]
 LAYOUTS = [{}, {"shard_bytes": 6_000, "hot_runs": 4}]
+COLLECTIONS = st.lists(st.lists(st.sampled_from(b"\x00a\xff"), max_size=9).map(bytes), min_size=1, max_size=8)
 
 
 def odd_rows(seed: int) -> list[tuple]:
@@ -62,7 +63,7 @@ def without_repeated_windows(rows: list[tuple], width: int) -> list[dict]:
 
 
 @settings(max_examples=40, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(b"\x00a\xff"), max_size=9).map(bytes), min_size=1, max_size=8), st.integers(1, 30))
+@given(COLLECTIONS, st.integers(1, 30))
 def test_suffixes_come_sorted_with_their_shared_lengths(tmp_path_factory, texts, block_rows):
     folder = tmp_path_factory.mktemp("transform")
     data, offsets = flatten(pa.array(texts, pa.binary()))

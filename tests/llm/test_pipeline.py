@@ -14,7 +14,9 @@ from ticketloom.llm.scratch import settle
 def test_stages_take_effect(spark, tmp_path):
     corpus = pq.read_table(f"{data_dir('sf0.001')}/documents.parquet")
     english = " ".join(row["text"] for row in corpus.to_pylist() if row["lang"] == "en").split()
-    first, second, third, long_text = (" ".join(random.Random(size).choices(english, k=size)) for size in (90, 91, 92, 30_000))
+    # Documents made up from the corpus's own words.
+    made_up = (" ".join(random.Random(size).choices(english, k=size)) for size in (90, 91, 92, 30_000))
+    first, second, third, long_text = made_up
     planted = {
         1000: None,
         1001: "",

@@ -24,7 +24,7 @@ def brute_force(vectors: dict, metric: str, k: int) -> list[dict]:
 
     expected = []
     for query in (number for number in vectors if number % 7 == 0):
-        ranked = sorted((-score(vectors[query], vector), number) for number, vector in vectors.items() if number != query)
+        ranked = sorted((-score(vectors[query], vectors[number]), number) for number in vectors.keys() - {query})
         for rank, (negated, number) in enumerate(ranked[:k], 1):
             expected.append({"query_id": query, "rank": rank, "vec_id": number, "score": -negated})
     return expected
