@@ -76,7 +76,8 @@ def test_finetuning_on_a_given_encoder_ignores_the_partitioning(spark, awkward_d
 
 def test_ids_without_a_vector_add_nothing(spark):
     vectors = frame(spark, [(0, [9.0]), (2, [4.0]), (3, None)], "token_no bigint, vector array<float>")
-    rows = frame(spark, [([2, 3, 2**40 + 2, 2, 0], [1, 1, 1, 1, 0])], "input_ids array<long>, attention_mask array<int>")
+    row = [2, 3, 2**40 + 2, 2, 0], [1, 1, 1, 1, 0]
+    rows = frame(spark, [row], "input_ids array<bigint>, attention_mask array<int>")
     assert rows.select(finetuning.pooled_token_vectors(vectors)).first()[0] == [4.0]
 
 
@@ -86,7 +87,8 @@ def test_comparison_scores_each_model_on_its_held_out_rows(spark, medium_dir, tm
     for card in (lines[:3], lines[3:6], lines[6:]):
         matrix = np.array([[line[label.lower()] for label in classifiers.LABELS] for line in card])
         hits, support, chosen = matrix.diagonal(), matrix.sum(axis=1), matrix.sum(axis=0)
-        expected = [support, hits / chosen, hits / support, 2 * hits / (support + chosen), [hits.sum() / matrix.sum()] * 3]
+        accuracy = [hits.sum() / matrix.sum()] * 3
+        expected = [support, hits / chosen, hits / support, 2 * hits / (support + chosen), accuracy]
         assert np.allclose([list(line.values())[5:] for line in card], np.transpose(expected))
         assert (hits / support).mean() >= 0.7
 

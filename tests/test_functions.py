@@ -158,10 +158,10 @@ def test_newton_steps_recover_the_prior_behind_the_expected_logs():
 def test_reply_column_reads_as_the_strict_parser_does(spark):
     # Deliberately broken model answers, made up for the test.
     keys = ['"solved"', '"response"', '"Solved"', '"other"', "'solved'", "solved", '"\\u0073olved"']
-    values = ["true", "false", '"true"', "null", "1", "01", "1e999", "NaN", "[true]", '"\\q"', '"a\nb"', '"é\\n"', '""', "{"]
-    draw = random.Random(0)
+    values = [*r'true false "true" null 1 01 1e999 NaN [true] "\q" "é\n" "" {'.split(), '"a\nb"']
+    draw, endings = random.Random(0), ["}", "} }", "}", ",}", ""]
     pairs = [f"{key}: {value}" for key in keys[:2] * 4 + keys for value in values[:3] * 3 + values]
-    texts = [f"Sure: {{{', '.join(draw.choices(pairs, k=n % 4))}{draw.choice(['}', '} }', '}', ',}', ''])}" for n in range(3000)]
+    texts = ["Sure: {" + ", ".join(draw.choices(pairs, k=n % 4)) + draw.choice(endings) for n in range(3000)]
     found = evaluate(spark, replies.chat_reply("value"), [None, *texts])
     assert [tuple(reply.values()) for reply in found] == [replies.read_chat_reply(text) for text in [None, *texts]]
 

@@ -97,7 +97,8 @@ def test_every_routed_turn_costs_one_call_even_if_answers_hang_on_the_route(spar
 
 
 def test_stream_asks_nothing_for_an_escalated_turn_late_in_a_chat(spark, small_desk, tmp_path):
-    result = streams.triage_stream(spark, small_desk, model=logging_model(tmp_path / "calls", baselines.replay_recorded))
+    model = logging_model(tmp_path / "calls", baselines.replay_recorded)
+    result = streams.triage_stream(spark, small_desk, model=model)
     assert [row["outcome"] for row in records(result, "turn")] == ["escalated", "open", "solved", "escalated"]
     assert len(logged_calls(tmp_path / "calls")) == 2
 
@@ -112,7 +113,8 @@ def test_an_outage_is_stored_as_such_and_drafting_makes_up_for_it(spark, small_d
 
     assert [row["response"] for row in records(chat.draft_replies(spark, small_desk, outage, str(tmp_path)))] == [None]
     assert "no route" in spark.read.parquet(f"{tmp_path}/drafts/*/*").first()["error_detail"]
-    assert [bool(row["response"]) for row in records(chat.draft_replies(spark, small_desk, output_dir=str(tmp_path)))] == [True]
+    (draft,) = records(chat.draft_replies(spark, small_desk, output_dir=str(tmp_path)))
+    assert draft["response"] == "Could you tell me the Site Code?"
 
 
 def test_outcomes_of_the_one_case(spark, small_desk):

@@ -54,15 +54,13 @@ def extend_taxonomy(
         "request_id AS ticket_id", "new_topic AS topic", "message AS description", "embedding"
     )
     phrases = _name_phrases(members, read_stop_words(spark, data_dir), folder, models)
-    additions = {
-        "subtopic_catalog": extension.as_catalog_entries(phrases),
-        "field_schemas": _derive_schemas(members, phrases, models),
-    }
-    catalog, schemas = (
-        save_table(extension.with_entries(read_table(spark, data_dir, name), added, members), f"{folder}/{name}.parquet")
-        for name, added in additions.items()
-    )
 
+    def extended(name: str, entries: DataFrame) -> DataFrame:
+        in_use = read_table(spark, data_dir, name)
+        return save_table(extension.with_entries(in_use, entries, members), f"{folder}/{name}.parquet")
+
+    catalog = extended("subtopic_catalog", extension.as_catalog_entries(phrases))
+    schemas = extended("field_schemas", _derive_schemas(members, phrases, models))
     model = TopicModel.load(spark, f"{folder}/topic_model")
     router = Router(model, subtopics.current_subtopics(catalog), schemas, decimals=RANKING_DECIMALS)
     routed = router.route(with_message(read_table(spark, data_dir, "chat_requests")))
