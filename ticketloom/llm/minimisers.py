@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ticketloom.llm.buffers import flatten, lists, offsets_of, owners_of, portions, ranges, strings
-from ticketloom.llm.hashing import hash_spans
+from ticketloom.llm.hashing import hash_spans, scramble
 from ticketloom.llm.shards import MESSAGES, Shards, answer, bucket_of, corpus_counts, post, unpack
 
 SPANS = "array<struct<start: bigint, stop: bigint>>"
@@ -105,7 +105,9 @@ class RepeatSearch:
         in_one_text = starts + self.window <= offsets[np.searchsorted(offsets, starts, "right")]
         parts = np.where(in_one_text, (windows + seeds - 1) // seeds, 0)
         run, skipped = owners_of(parts), ranges(0, parts) * seeds
-        return starts[run] + skipped, np.minimum(windows[run] - skipped, seeds), np.concatenate(minimisers)[run]
+        # Minima are small numbers, and would crowd into the first buckets as they are.
+        keys = scramble(np.concatenate(minimisers))
+        return starts[run] + skipped, np.minimum(windows[run] - skipped, seeds), keys[run]
 
     def _send_runs(self, buckets: int, shard: int, docs: pa.Table, totals: pa.Table) -> pa.Table:
         """Send each distinct run once. For its later copies the shard leaves itself marks."""
