@@ -33,6 +33,7 @@ def overlapping_texts(seed: int) -> list[str | None]:
     passage, base, long_text = prose(chance, 60), prose(chance, 150), prose(chance, 40_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, long_text, long_text[70_000:71_000], "ab " * 400, "ab " * 90 + "c", "x" * 3000]
     texts += [base] * 5 + [base.upper(), base.replace(" ", "\n\t"), f"{prose(chance, 50)} " * 2, "x" * 50, "x" * 49]
+    texts += [f"{prose(chance, period)} " * (words // period) for period in (1, 2, 5) for words in (36, 41, 47, 70)]
     texts += [reworded(chance, base, chance.randint(1, 6)) for _ in range(40)]
     texts += [f"{prose(chance, chance.randint(0, 20))} {passage} {prose(chance, 3)}" for _ in range(30)]
     texts += [prose(chance, chance.randint(1, 120), "ab") for _ in range(20)]

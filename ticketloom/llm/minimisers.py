@@ -87,16 +87,21 @@ class RepeatSearch:
         runs = shards.deliver(totals, partial(self._send_runs, shards.count), MESSAGES)
         return shards.deliver(answer(runs, self._mark_repeats), conclude, schema)
 
-    def _runs(self, symbols: Symbols) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start, number of windows and minimiser of each run. Runs in periodic text are cut to the usual size."""
+    def _runs(self, symbols: Symbols) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The start, number of windows and minimiser of each run, and whether the minimiser recurs within it.
+
+        It does in periodic text, where a run can repeat its own windows. Such runs are cut to the usual size.
+        """
         offsets, seeds = symbols.offsets, self.window - self.seed + 1
         total = max(0, offsets[-1] - self.window + 1)
-        is_start = np.zeros(total + 1, bool)
+        is_start, recurs = np.zeros((2, total + 1), bool)
         is_start[np.clip(np.append(offsets, offsets - self.window + 1), 0, total)] = True
         minimisers = [np.empty(0, np.uint64)]
         for block in range(0, total, _WINDOWS_AT_ONCE):
             first, stop = max(0, block - 1), min(block + _WINDOWS_AT_ONCE, total)
-            least = _sliding_minimum(symbols.seed_hashes(first, stop + self.window - 1, self.seed), seeds)
+            hashes = symbols.seed_hashes(first, stop + self.window - 1, self.seed)
+            least = _sliding_minimum(hashes, seeds)
+            recurs[first + 1 : stop] = hashes[seeds:] == least[:-1]
             is_start[first + 1 : stop] |= least[1:] != least[:-1]
             minimisers.append(least[block - first :][is_start[block:stop]])
 
@@ -106,14 +111,14 @@ class RepeatSearch:
         parts = np.where(in_one_text, (windows + seeds - 1) // seeds, 0)
         run, skipped = owners_of(parts), ranges(0, parts) * seeds
         # Minima are small numbers, and would crowd into the first buckets as they are.
-        keys = scramble(np.concatenate(minimisers))
-        return starts[run] + skipped, np.minimum(windows[run] - skipped, seeds), keys[run]
+        keys, is_periodic = scramble(np.concatenate(minimisers)), np.logical_or.reduceat(recurs, starts)
+        return starts[run] + skipped, np.minimum(windows[run] - skipped, seeds), keys[run], is_periodic[run]
 
     def _send_runs(self, buckets: int, shard: int, docs: pa.Table, totals: pa.Table) -> pa.Table:
         """Send each distinct run once. For its later copies the shard leaves itself marks."""
         symbols = self.read(docs["text"])
-        starts, windows, minimisers = self._runs(symbols)
-        counts = corpus_counts(minimisers, totals, buckets)
+        starts, windows, minimisers, is_periodic = self._runs(symbols)
+        counts = np.maximum(corpus_counts(minimisers, totals, buckets), 1 + is_periodic)
         starts, windows, minimisers, counts = (column[counts > 1] for column in (starts, windows, minimisers, counts))
         doc_ids = docs["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
         doc_ids = doc_ids[np.searchsorted(symbols.offsets, starts, "right") - 1]
