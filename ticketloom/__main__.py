@@ -25,9 +25,9 @@ def _value_of(source: str) -> object:
         return pkgutil.resolve_name(source)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> None:
     """Run one job, then write its result or show the first rows of it."""
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     parser = argparse.ArgumentParser(
         prog="ticketloom",
         formatter_class=argparse.RawDescriptionHelpFormatter,
