@@ -2,23 +2,24 @@
 
 import os
 import random
+import re
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import data_dir, frame, records, table_records
 from ticketloom.llm import piece_codec, queries
 
-FRAGMENTS = st.sampled_from([" ", "  ", "▁", "a", "the", "ing", "=", "-", "\r\n", "<s>", "<0x41>", "漢", "\U0010ffff"])
+FRAGMENTS = st.sampled_from([" ", "  ", "\r\n", *"▁ a the ing = - <s> <0x41> 漢 ﬁ ｶ ﾞ \u0301 ① \U0010ffff".split()])
 TEXTS = st.lists(st.text(max_size=30) | st.lists(FRAGMENTS, max_size=40).map("".join), max_size=60)
-# The bytes of two settings in the model file, and of their alternatives.
-BPE_TO_UNIGRAM = b"\x18\x02 \x80\xfa\x01", b"\x18\x01 \x80\xfa\x01"
-COLLAPSING_SPACES = b"identity\x12\x00\x18\x01 \x00", b"identity\x12\x00\x18\x01 \x01"
+# Protocol buffer fields that override a model's settings when they are appended to its file.
+UNIGRAM, BY_WORDS, NO_BYTE_FALLBACK = b"\x12\x02\x18\x01", b"\x12\x02\x18\x03", b"\x12\x03\x98\x02\x00"
+COLLAPSED_SPACES = b"\x1a\x02\x20\x01"
 
 
 @pytest.fixture(scope="module")
@@ -44,20 +45,34 @@ def test_ids_and_texts_are_those_of_the_library(library, transducer, texts):
     assert transducer.decode(ids).to_pylist() == [text.replace("▁", " ").encode() for text in texts]
 
 
-@pytest.mark.parametrize("change", [BPE_TO_UNIGRAM, COLLAPSING_SPACES])
-def test_other_model_settings(model_path, tmp_path, change):
-    changed = tmp_path / "changed.model"
-    changed.write_bytes(model_path.read_bytes().replace(*change))
-    assert changed.read_bytes() != model_path.read_bytes()
-    texts = prose(random.Random(0), 300, "abcdefgh").split() + ["  a   b  ", " "] * (change is COLLAPSING_SPACES)
-    ids = piece_codec.load_transducer(str(changed)).encode(pa.array(texts))
-    assert ids.to_pylist() == SentencePieceProcessor(model_file=str(changed)).encode(texts)
+def both_encoders(content: bytes, folder: Path):
+    (folder / "changed.model").write_bytes(content)
+    return piece_codec.load_transducer(str(folder / "changed.model")), SentencePieceProcessor(model_proto=content)
 
 
-def test_a_model_without_byte_fallback_is_refused(model_path, tmp_path):
-    (tmp_path / "plain.model").write_bytes(model_path.read_bytes().replace(b"\x98\x02\x01\xa2", b"\x98\x02\x00\xa2"))
-    with pytest.raises(ValueError, match="byte fallback"):
-        piece_codec.load_transducer(str(tmp_path / "plain.model"))
+def test_scores_as_unigram_weights(model_path, tmp_path):
+    transducer, library = both_encoders(model_path.read_bytes() + UNIGRAM, tmp_path)
+    texts = prose(random.Random(0), 300, "abcdefgh").split()
+    assert transducer.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
+@pytest.mark.parametrize("spaces", [b"", COLLAPSED_SPACES])
+def test_a_character_map_and_no_byte_fallback(model_path, tmp_path, spaces):
+    without_bytes = re.sub(rb"\n\x0f\n\x06<0x..>\x15\x00{4}\x18\x06", b"", model_path.read_bytes()) + NO_BYTE_FALLBACK
+    character_map = SentencePieceNormalizer(rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True)
+    transducer, library = both_encoders(without_bytes + character_map.serialized_model_proto() + spaces, tmp_path)
+
+    @settings(max_examples=60, deadline=None)
+    @given(TEXTS)
+    def compare(texts):
+        assert transducer.encode(pa.array(texts, pa.string())).to_pylist() == [library.encode(text) for text in texts]
+
+    compare()
+
+
+def test_a_model_of_another_kind_is_refused(model_path, tmp_path):
+    with pytest.raises(ValueError, match="neither BPE nor unigram"):
+        both_encoders(model_path.read_bytes() + BY_WORDS, tmp_path)
 
 
 def test_odd_rows_round_trip(spark, library):

@@ -29,10 +29,11 @@ class Piece(NamedTuple):
 
 
 class PieceModel(NamedTuple):
-    """A model with byte fallback. Scores are merge priorities if it `merges` (BPE), else log probabilities."""
+    """Scores are merge priorities if the model `merges` (BPE), and otherwise log probabilities."""
 
     pieces: list[Piece]
     merges: bool
+    character_map: bytes
     adds_leading_space: bool
     collapses_spaces: bool
     unknown_text: str
@@ -41,7 +42,7 @@ class PieceModel(NamedTuple):
 # Field numbers of the file's protocol buffers: the model, a piece, the trainer's and the normaliser's settings.
 _PIECES, _TRAINER, _NORMALISER = 1, 2, 3
 _TEXT, _SCORE, _KIND = 1, 2, 3
-_ALGORITHM, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_TEXT = 3, 24, 35, 44
+_ALGORITHM, _SPACE_AS_SUFFIX, _UNKNOWN_TEXT = 3, 24, 44
 _CHARACTER_MAP, _LEADING_SPACE, _COLLAPSE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 _UNIGRAM, _BPE = 1, 2
 
@@ -49,7 +50,9 @@ _UNIGRAM, _BPE = 1, 2
 def read_piece_model(path: str) -> PieceModel:
     """Read a `.model` file. One that needs more than the transducer can compile is refused, not encoded wrongly."""
     top = list(_fields(Path(path).read_bytes()))
-    trainer, normaliser = (dict(_fields(dict(top).get(part, b""))) for part in (_TRAINER, _NORMALISER))
+    trainer, normaliser = (
+        dict(_fields(b"".join(value for number, value in top if number == part))) for part in (_TRAINER, _NORMALISER)
+    )
     entries = (dict(_fields(value)) for number, value in top if number == _PIECES)
     pieces = [
         Piece(entry[_TEXT].decode(), *struct.unpack("<f", entry.get(_SCORE, bytes(4))), Kind(entry.get(_KIND, 1)))
@@ -58,8 +61,6 @@ def read_piece_model(path: str) -> PieceModel:
     algorithm = trainer.get(_ALGORITHM, _UNIGRAM)
     obstacles = {
         "is neither BPE nor unigram": algorithm not in (_UNIGRAM, _BPE),
-        "has no byte fallback": not trainer.get(_BYTE_FALLBACK),
-        "maps characters": normaliser.get(_CHARACTER_MAP),
         "marks spaces in another way": trainer.get(_SPACE_AS_SUFFIX) or not normaliser.get(_ESCAPE_SPACES, True),
         "has user-defined or unused pieces": any(piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces),
     }
@@ -68,6 +69,7 @@ def read_piece_model(path: str) -> PieceModel:
     return PieceModel(
         pieces,
         merges=algorithm == _BPE,
+        character_map=normaliser.get(_CHARACTER_MAP, b""),
         adds_leading_space=bool(normaliser.get(_LEADING_SPACE, True)),
         collapses_spaces=bool(normaliser.get(_COLLAPSE_SPACES, True)),
         unknown_text=trainer.get(_UNKNOWN_TEXT, " ⁇ ".encode()).decode(),

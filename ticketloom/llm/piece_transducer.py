@@ -1,6 +1,6 @@
 """A SentencePiece model as a weighted finite-state transducer from bytes to piece ids.
 
-It is a cascade of three machines. The *normaliser* rewrites spaces. The *lexicon* is a trie that emits a piece and
+It is a cascade of three machines. The *normaliser* rewrites the text. The *lexicon* is a trie that emits a piece and
 returns to its root, with a costly fallback arc for every single byte. The *pair filter* remembers the last piece
 and weighs the next. Composed with a text they give an acyclic lattice, and the encoding is its shortest path in the
 tropical semiring, where weights add up along a path and the least total wins.
@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 
 from ticketloom.llm.buffers import flatten, lists, offsets_of, strings
 from ticketloom.llm.piece_model import SPACE_MARK, Kind, Piece, PieceModel
+from ticketloom.llm.piece_normaliser import Normaliser
 
 # No UTF-8 text holds this byte, so it can part the stretches of a lattice.
 _FENCE = 0xFF
@@ -31,14 +32,14 @@ class PieceTransducer:
 
     def __init__(self, model: PieceModel):
         self._adds_leading_space, self._merges = model.adds_leading_space, model.merges
-        self._rewrites = [("^ +| +$", ""), (" +", " ")] * model.collapses_spaces + [(SPACE_MARK, " ")]
+        self._normalise = Normaliser(model)
         spellings = [_spelling(piece, model.unknown_text) for piece in model.pieces]
         kinds = np.array([piece.kind for piece in model.pieces])
         self._spellings = pa.array(spellings, pa.binary())
         self._scores = np.array([piece.score for piece in model.pieces])
         self._is_normal = kinds == Kind.NORMAL
         self._unknown = int(np.argmax(kinds == Kind.UNKNOWN))
-        self._lengths = np.array([len(spelling) for spelling in spellings], np.int32)
+        self._lengths = np.where(self._is_normal, [len(spelling) for spelling in spellings], 1).astype(np.int32)
 
         weights = np.zeros(len(kinds)) if model.merges else -self._scores
         self._fallback_weight = weights[self._is_normal].max(initial=0) + 10
@@ -76,7 +77,7 @@ class PieceTransducer:
         """The piece ids of each text; null for null.
 
         All paths meet between two bytes that no piece holds side by side. The lattice is cut there, and each
-        distinct stretch is solved once.
+        distinct stretch is solved once. In a model without byte pieces, a run of fallback arcs is one unknown.
         """
         data, offsets = flatten(self._normalise(texts))
         is_cut = np.ones(len(data) + 1, bool)
@@ -85,7 +86,10 @@ class PieceTransducer:
         cuts = np.flatnonzero(is_cut)
         stretches = strings(data, cuts).dictionary_encode()
         paths = self._shortest_paths(*flatten(stretches.dictionary)).take(stretches.indices)
-        return lists(paths.flatten(), paths.offsets.to_numpy()[np.searchsorted(cuts, offsets)], texts.is_null())
+        ids, offsets = paths.flatten().to_numpy(), paths.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+        unknown = np.flatnonzero(ids == self._unknown)
+        repeats = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)
+        return lists(np.delete(ids, repeats), offsets - np.searchsorted(repeats, offsets), texts.is_null())
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that lists of ids spell: the transducer run backwards. An id that is none reads as unknown."""
@@ -97,14 +101,6 @@ class PieceTransducer:
             texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
         return pc.if_else(ids.is_valid(), texts, None)
 
-    def _normalise(self, texts: pa.Array) -> pa.Array:
-        texts = texts.cast(pa.binary())
-        for pattern, replacement in self._rewrites:
-            texts = pc.replace_substring_regex(texts, pattern, replacement)
-        if self._adds_leading_space:
-            texts = pc.if_else(pc.equal(texts, b""), texts, pc.binary_replace_slice(texts, 0, 0, b" "))
-        return texts
-
     def _compose(self, data: np.ndarray) -> np.ndarray:
         """Walk the lexicon from every byte. Gives the longest piece that ends at each; `_shorter` lists the others."""
         child, first_arc = self._transitions
