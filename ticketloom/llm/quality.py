@@ -55,7 +55,7 @@ class QualityRules:
         - `punctuation`: most of it belongs to no finished sentence, or it is strewn with runs of marks.
         """
 
-        def judge(length: Column) -> Column:
+        def first_fault(length: Column) -> Column:
             def is_menu(separators: Column) -> Column:
                 return (separators >= 2) & (length <= (separators + 1) * self.max_menu_entry_chars)
 
@@ -71,7 +71,7 @@ class QualityRules:
                 .when(trails_off | (marks > length * self.max_mark_share), "punctuation")
             )
 
-        return F.when(line.rlike(WORD), let(F.length(line), judge))
+        return F.when(line.rlike(WORD), let(F.length(line), first_fault))
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

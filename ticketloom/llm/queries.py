@@ -16,6 +16,19 @@ from ticketloom.scaling.ranking import number_within
 from ticketloom.scaling.sizing import spread
 from ticketloom.scaling.storage import output_folder
 
+__all__ = [
+    "language_id",
+    "source_mix",
+    "line_dedup",
+    "sentencepiece",
+    "jaccard_join",
+    "suffix_array_dedup",
+    "exact_top_k",
+    "quality_rules",
+    "warc_round_trip",
+    "substring_dedup",
+]
+
 MIX_WEIGHTS = (3, 1, 2)
 MIX_SCALE = 1.5
 MIX_MAX_EPOCHS = 2
