@@ -15,9 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from ticketloom.llm.buffers import flatten, lists, offsets_of, owners_of, portions, ranges, strings
+from ticketloom.llm.buffers import flatten, lists, offsets_of, owners_of, portions, ranges
 from ticketloom.llm.hashing import hash_spans, scramble
-from ticketloom.llm.shards import MESSAGES, Shards, answer, bucket_of, corpus_counts, post, unpack
+from ticketloom.llm.shards import MESSAGES, Shards, answer, bucket_of, corpus_counts, post, unpack, unpack_texts
 
 SPANS = "array<struct<start: bigint, stop: bigint>>"
 HOT_MINIMISER_RUNS = 20_000
@@ -147,7 +147,7 @@ class RepeatSearch:
         if not inbox.num_rows:
             return own_marks
         runs, senders = unpack(inbox, _RUN)
-        texts = strings(flatten(inbox["text"])[0], offsets_of(runs["bytes"])).dictionary_encode()
+        texts = unpack_texts(inbox, runs["bytes"]).dictionary_encode()
         kinds = texts.indices.to_numpy()
         by_doc = np.argsort(runs["doc_id"])
         firsts = runs[by_doc[np.unique(kinds[by_doc], return_index=True)[1]]]

@@ -11,10 +11,11 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from ticketloom.llm.buffers import flatten, strings
+from ticketloom.llm.buffers import flatten, offsets_of, strings
 
 SHARD_BYTES = 4 * 2**20
 MESSAGES = "receiver int, sender int, records binary, text binary"
@@ -71,14 +72,18 @@ def bucket_of(fingerprints: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def post(sender: int, receivers: np.ndarray, records: np.ndarray, texts: pa.Array | None = None) -> pa.Table:
-    """One message per receiver, with its records and their texts each packed into one byte string."""
+    """One message per receiver, with its records and their texts each packed into one byte string.
+
+    The texts are compressed here, because Spark's own shuffle codec has no entropy coder and gains little on them.
+    """
     order = np.argsort(receivers, kind="stable")
     distinct, firsts = np.unique(receivers[order], return_index=True)
     cuts = np.append(firsts, len(order))
     packed = pa.nulls(len(distinct), pa.binary())
     if texts is not None:
         data, offsets = flatten(texts.take(order))
-        packed = strings(data, offsets[cuts])
+        compressor = zstandard.ZstdCompressor(level=1)
+        packed = pa.array(map(compressor.compress, strings(data, offsets[cuts]).to_pylist()), pa.binary())
     senders = np.full(len(distinct), sender, np.int32)
     columns = [distinct.astype(np.int32), senders, strings(records.take(order), cuts), packed]
     return pa.table(columns, ["receiver", "sender", "records", "text"])
@@ -90,6 +95,12 @@ def unpack(inbox: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     return data.view(layout), np.repeat(inbox["sender"].to_numpy(), np.diff(offsets) // layout.itemsize)
 
 
+def unpack_texts(inbox: pa.Table, lengths: np.ndarray) -> pa.Array:
+    """The texts that came with the records, given their lengths."""
+    content = b"".join(map(zstandard.ZstdDecompressor().decompress, inbox["text"].to_pylist()))
+    return strings(np.frombuffer(content, np.uint8), offsets_of(lengths))
+
+
 def answer(messages: DataFrame, function: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
     """Gather the messages of each bucket, and return those that `function(bucket, messages)` sends back."""
     return messages.groupBy("receiver").applyInArrow(lambda key, inbox: function(key[0].as_py(), inbox), MESSAGES)
