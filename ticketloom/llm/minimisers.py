@@ -53,7 +53,7 @@ class Bucket(NamedTuple):
     has_copies: np.ndarray
 
 
-class Verdict(NamedTuple):
+class Findings(NamedTuple):
     """For each window of a bucket's strings: the first document that holds it, and whether it goes there too."""
 
     first_doc: np.ndarray
@@ -64,12 +64,12 @@ class Verdict(NamedTuple):
 class RepeatSearch:
     """Finds the symbols that repeated windows cover.
 
-    `read` turns texts into symbols, and `judge` decides about the windows of a bucket. The runs of a minimiser that
+    `read` turns texts into symbols, and `examine` decides about the windows of a bucket. The runs of a minimiser that
     has more than `hot_runs` of them are cut into single windows, which are dealt over all buckets by content.
     """
 
     read: Callable[[pa.ChunkedArray], Symbols]
-    judge: Callable[[Bucket], Verdict]
+    examine: Callable[[Bucket], Findings]
     window: int
     seed: int
     hot_runs: int = HOT_MINIMISER_RUNS
@@ -153,10 +153,10 @@ class RepeatSearch:
         firsts = runs[by_doc[np.unique(kinds[by_doc], return_index=True)[1]]]
         has_copies = np.bincount(kinds, 1 + runs["has_copies"]) > 1
         windows = firsts["windows"].astype(np.int64)
-        verdict = self.judge(Bucket(texts.dictionary, windows, firsts["key"], firsts["doc_id"], has_copies))
+        findings = self.examine(Bucket(texts.dictionary, windows, firsts["key"], firsts["doc_id"], has_copies))
 
         run, window = owners_of(runs["windows"]), ranges(offsets_of(windows)[kinds], runs["windows"])
-        goes = verdict.goes_from_first[window] | (verdict.first_doc[window] < runs["doc_id"][run])
+        goes = findings.goes_from_first[window] | (findings.first_doc[window] < runs["doc_id"][run])
         places = (senders[run].astype(np.int64) << 32 | ranges(runs["start"], runs["windows"]))[goes]
         heads = np.flatnonzero(np.diff(places, prepend=-2) != 1)
         fields = [places[heads].astype(np.int32), np.diff(heads, append=len(places)), np.full(len(heads), _REPEATED)]

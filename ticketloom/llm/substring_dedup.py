@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from ticketloom.llm.buffers import flatten, lists, offsets_of, ranges, strings
 from ticketloom.llm.hashing import hash_spans, hash_windows
-from ticketloom.llm.minimisers import HOT_MINIMISER_RUNS, SPANS, Bucket, RepeatSearch, Verdict, covered_spans
+from ticketloom.llm.minimisers import HOT_MINIMISER_RUNS, SPANS, Bucket, Findings, RepeatSearch, covered_spans
 from ticketloom.llm.shards import SHARD_BYTES, Shards
 from ticketloom.llm.words import is_word_byte, word_spans
 
@@ -55,7 +55,7 @@ class _Words:
         return pc.binary_join(lists(self.words.take(ranges(starts, lengths)), offsets_of(lengths)), b" ")
 
 
-def _count_by_sorting(window: int, bucket: Bucket) -> Verdict:
+def _count_by_sorting(window: int, bucket: Bucket) -> Findings:
     """Rank the word sequences of doubling length by sorting, until equal ranks mean equal windows."""
     words = pc.split_pattern(bucket.texts, b" ").flatten()
     ranks, covered = words.dictionary_encode().indices.to_numpy().astype(np.int64), 1
@@ -65,7 +65,7 @@ def _count_by_sorting(window: int, bucket: Bucket) -> Verdict:
         covered += step
     ranks = ranks[ranges(offsets_of(bucket.windows + window - 1)[:-1], bucket.windows)]
     occurrences = np.bincount(ranks, np.repeat(1 + bucket.has_copies, bucket.windows))
-    return Verdict(np.repeat(bucket.first_doc, bucket.windows), occurrences[ranks] > 1)
+    return Findings(np.repeat(bucket.first_doc, bucket.windows), occurrences[ranks] > 1)
 
 
 def _cut(keep_spacing: bool, docs: pa.Table, text: _Words, covered: np.ndarray) -> pa.Table:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from ticketloom.llm.buffers import flatten, offsets_of, ranges, strings
 from ticketloom.llm.collection_bwt import sorted_suffixes
 from ticketloom.llm.hashing import LANE_BYTES, hash_windows, lanes
-from ticketloom.llm.minimisers import HOT_MINIMISER_RUNS, SPANS, Bucket, RepeatSearch, Verdict, covered_spans
+from ticketloom.llm.minimisers import HOT_MINIMISER_RUNS, SPANS, Bucket, Findings, RepeatSearch, covered_spans
 from ticketloom.llm.shards import SHARD_BYTES, Shards
 from ticketloom.scaling.storage import scratch_path
 
@@ -24,15 +24,15 @@ def remove_earlier_passages(
 
     The suffixes are dealt to buckets by the minimiser of their first `min_bytes` bytes, which keeps all that agree so
     far together. A bucket is a collection of short excerpts, so its column-wise construction takes under
-    2 x `min_bytes` rounds however long the documents are. Its files lie in the shared scratch folder.
+    2 x `min_bytes` steps however long the documents are. Its files lie in the shared scratch folder.
 
     A null text is empty. A null id is later than all others. Rows with one id, such as repeated rows, take nothing
     from each other, and neither does a document from itself. Other columns are ignored; no rows give no rows.
     """
     if min_bytes < LANE_BYTES:
         raise ValueError(f"min_bytes must be at least {LANE_BYTES}.")
-    judge = partial(_first_holders, min_bytes, scratch_path(docs.sparkSession))
-    search = RepeatSearch(_Bytes, judge, min_bytes, max(LANE_BYTES, min_bytes // 2), hot_runs)
+    examine = partial(_first_holders, min_bytes, scratch_path(docs.sparkSession))
+    search = RepeatSearch(_Bytes, examine, min_bytes, max(LANE_BYTES, min_bytes // 2), hot_runs)
     schema = f"doc_id bigint, n_bytes bigint, n_removed bigint, spans {SPANS}, kept binary"
     return search.run(Shards(docs, shard_bytes), _cut, schema)
 
@@ -50,7 +50,7 @@ class _Bytes:
         return strings(stretches[np.arange(width) < lengths[:, None]], offsets_of(lengths))
 
 
-def _first_holders(min_bytes: int, work_dir: str, bucket: Bucket) -> Verdict:
+def _first_holders(min_bytes: int, work_dir: str, bucket: Bucket) -> Findings:
     """Suffixes that share `min_bytes` are neighbours in the suffix array: each run of them has one first document.
 
     An excerpt that is the only one under its key has no such neighbour, and needs no sorting.
@@ -73,7 +73,7 @@ def _first_holders(min_bytes: int, work_dir: str, bucket: Bucket) -> Verdict:
         in_order, opens_run = np.concatenate(in_order), np.concatenate(opens_run)
         earliest = np.minimum.reduceat(first_doc[in_order], np.flatnonzero(opens_run))
         first_doc[in_order] = earliest[np.cumsum(opens_run) - 1]
-    return Verdict(first_doc, np.zeros(len(first_doc), bool))
+    return Findings(first_doc, np.zeros(len(first_doc), bool))
 
 
 def _cut(docs: pa.Table, text: _Bytes, covered: np.ndarray) -> pa.Table:
