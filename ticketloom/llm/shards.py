@@ -15,10 +15,10 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from ticketloom.llm.buffers import flatten, offsets_of, strings
+from ticketloom.llm.buffers import flatten, lists, offsets_of, strings
 
 SHARD_BYTES = 4 * 2**20
-MESSAGES = "receiver int, sender int, records binary, text binary"
+MESSAGES = "receiver int, sender int, records array<binary>, text binary"
 
 _LEAST_SHARD_BYTES = 2**16
 _BYTES_PER_ROW = 64
@@ -72,7 +72,7 @@ def bucket_of(fingerprints: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def post(sender: int, receivers: np.ndarray, records: np.ndarray, texts: pa.Array | None = None) -> pa.Table:
-    """One message per receiver, with its records and their texts each packed into one byte string.
+    """One message per receiver, with each field of its records, and their texts, packed into one byte string.
 
     The texts are compressed here, because Spark's own shuffle codec has no entropy coder and gains little on them.
     """
@@ -85,14 +85,18 @@ def post(sender: int, receivers: np.ndarray, records: np.ndarray, texts: pa.Arra
         compressor = zstandard.ZstdCompressor(level=1)
         packed = pa.array(map(compressor.compress, strings(data, offsets[cuts]).to_pylist()), pa.binary())
     senders = np.full(len(distinct), sender, np.int32)
-    columns = [distinct.astype(np.int32), senders, strings(records.take(order), cuts), packed]
+    fields = [strings(records[name][order], cuts) for name in records.dtype.names]
+    interleaved = np.arange(len(fields) * len(distinct)).reshape(len(fields), -1).T.ravel()
+    by_message = pa.concat_arrays(fields).take(interleaved)
+    columns = [distinct.astype(np.int32), senders, lists(by_message, len(fields) * np.arange(len(cuts))), packed]
     return pa.table(columns, ["receiver", "sender", "records", "text"])
 
 
 def unpack(inbox: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """All records of the messages, and the sender of each."""
-    data, offsets = flatten(inbox["records"])
-    return data.view(layout), np.repeat(inbox["sender"].to_numpy(), np.diff(offsets) // layout.itemsize)
+    fields = [flatten(pc.list_element(inbox["records"], place)) for place in range(len(layout))]
+    records = np.rec.fromarrays([data.view(layout[place]) for place, (data, _) in enumerate(fields)], layout)
+    return records, np.repeat(inbox["sender"].to_numpy(), np.diff(fields[0][1]) // layout[0].itemsize)
 
 
 def unpack_texts(inbox: pa.Table, lengths: np.ndarray) -> pa.Array:
