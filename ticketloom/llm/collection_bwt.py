@@ -1,9 +1,9 @@
 """The sorted suffixes of a collection of strings, built column by column in sequential files.
 
-Round j inserts the suffix of length j of every string. One pass over the partial Burrows-Wheeler transform tells
-where the new suffixes go and how many bytes they share with their neighbours; a second pass merges them into the
-next file. Memory holds one block of the file and a few numbers per string (Bauer, Cox and Rosone 2013; Cox,
-Garofalo, Rosone and Sciortino 2016).
+The strings are aligned at their starts, and each step inserts one column of symbols, from the last to the first.
+One pass over the partial Burrows-Wheeler transform tells where the new suffixes go and how many bytes they share
+with their neighbours; a second pass merges them into the next file. Memory holds one block of the file and a few
+numbers per string (Bauer, Cox and Rosone 2013; Cox, Garofalo, Rosone and Sciortino 2016).
 """
 
 import uuid
@@ -36,19 +36,24 @@ def sorted_suffixes(
         raise ValueError(f"Strings must be shorter than {_UNBOUNDED} bytes.")
     before = np.append(0, data.astype(np.uint16) + 1).astype(np.uint16)
 
-    def rows(strings: np.ndarray, length: int, shared: np.ndarray) -> np.ndarray:
-        positions = offsets[strings + 1] - length
-        return np.rec.fromarrays([before[positions] * (lengths[strings] > length), shared, positions], ROW)
+    def blocks_with(joining: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The first rows are the empty suffixes. One gets its symbol when the columns reach its string's end."""
+        for first, block in file.blocks():
+            own = joining[(joining >= first) & (joining < first + len(block))]
+            block["symbol"][own - first] = before[offsets[own + 1]]
+            yield first, block
 
     with _RowFile(work_dir, block_rows) as file:
-        strings = places = np.arange(len(lengths))
-        file.replace([rows(strings, 0, np.zeros(len(strings)))])
-        for length in range(1, lengths.max(initial=0) + 1):
-            unfinished = lengths[strings] >= length
-            places, with_previous, with_next = _locate(file.blocks(), places[unfinished], len(lengths))
+        file.replace([np.rec.fromarrays([0 * lengths, 0 * lengths, offsets[1:]], ROW)])
+        strings = places = np.empty(0, np.int64)
+        for column in reversed(range(lengths.max(initial=0))):
+            joining = np.flatnonzero(lengths == column + 1)
+            places, with_previous, with_next = _locate(blocks_with(joining), np.append(joining, places), len(lengths))
             order = np.argsort(places)
-            strings, places = strings[unfinished][order], places[order]
-            file.replace(_merge(file.blocks(), rows(strings, length, with_previous[order]), places, with_next[order]))
+            strings, places = np.append(joining, strings)[order], places[order]
+            positions = offsets[strings] + column
+            new_rows = np.rec.fromarrays([before[positions] * (column > 0), with_previous[order], positions], ROW)
+            file.replace(_merge(blocks_with(joining), new_rows, places, with_next[order]))
         yield from (block for _, block in file.blocks())
 
 
@@ -124,7 +129,7 @@ class _RowFile:
     def __init__(self, work_dir: str, block_rows: int):
         self._files, root = file_system(work_dir)
         self._folder, self._block_rows = f"{root}/{uuid.uuid4().hex}", block_rows
-        self._rows = self._side = 0
+        self._rows = self._version = 0
 
     def __enter__(self) -> "_RowFile":
         self._files.create_dir(self._folder)
@@ -134,13 +139,15 @@ class _RowFile:
         self._files.delete_dir(self._folder)
 
     def blocks(self) -> Iterator[tuple[int, np.ndarray]]:
-        with self._files.open_input_stream(f"{self._folder}/{self._side}") as source:
+        with self._files.open_input_stream(f"{self._folder}/{self._version}") as source:
             for first in range(0, self._rows, self._block_rows):
                 block = np.empty(min(self._block_rows, self._rows - first), ROW)
                 source.readinto(block.view(np.uint8))
                 yield first, block
 
     def replace(self, blocks: Iterable[np.ndarray]) -> None:
-        with self._files.open_output_stream(f"{self._folder}/{1 - self._side}") as sink:
+        with self._files.open_output_stream(f"{self._folder}/{self._version + 1}") as sink:
             written = sum(sink.write(block.view(np.uint8)) for block in blocks)
-        self._rows, self._side = written // ROW.itemsize, 1 - self._side
+        if self._version:
+            self._files.delete_file(f"{self._folder}/{self._version}")
+        self._rows, self._version = written // ROW.itemsize, self._version + 1
