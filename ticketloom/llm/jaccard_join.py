@@ -123,98 +123,117 @@ def _order_sets(width: int, percent: int, buckets: int, _: int, docs: pa.Table,
 
 def _connect(sets: DataFrame, percent: int) -> DataFrame:
     """The components of the distinct sets. A `family` is a large part of one that is known early."""
-    tiled, tiles = _tiles(sets.withColumn("family", F.lit(None).cast("bigint")), percent)
-    crowded = tiles.where("tile.of > 1")
-    if crowded.isEmpty():
-        return connected_components(_join_tiles(tiled, _meetings(tiled, tiles, percent), percent))
-
-    parent = F.col("tile").withField("number", F.shiftright("tile.number", 1))
-    leads = "tile.of > 1 and tile.number = 0"
-    spanning = crowded.select("tile", parent).union(_meetings(tiled.where(leads), crowded.where(leads), percent))
-    known = connected_components(_join_tiles(tiled, spanning, percent))
+    tiling = _Tiling(sets.withColumn("family", F.lit(None).cast("bigint")), percent)
+    if tiling.crowded.isEmpty():
+        return connected_components(tiling.links(tiling.all_pairs()))
 
+    known = connected_components(tiling.links(tiling.spanning_pairs()))
     members = sets.select(F.col("doc_id").alias("node"), "load").join(known, "node")
     families = members.groupBy("root").agg(F.sum("load").alias("tiles"), F.count("*").alias("members"))
     members = join_lookup(members, families.where("tiles > 0.5"), ["root"], "inner", "members")
-    tiled, tiles = _tiles(sets.join(members.select("node", "root").toDF("doc_id", "family"), "doc_id", "left"), percent)
-    return connected_components(known.union(_join_tiles(tiled, _meetings(tiled, tiles, percent), percent)))
-
-
-def _largest_partner(overlap: Column, percent: int) -> Column:
-    """The size up to which a set with this overlap is still similar."""
-    return F.floor((100 + percent) * overlap.cast("bigint") / percent) - F.col("n_shingles")
+    labels = settle(members.select("node", "root").toDF("doc_id", "family"))
+    tiling = _Tiling(sets.join(labels, "doc_id", "left"), percent)
+    return connected_components(known.union(tiling.links(tiling.all_pairs())))
 
 
-def _tiles(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """The sets with their `tile`, and the tiles whose own sets have to be compared. Tiles sort by their load.
+class _Tiling:
+    """Sets dealt into cells and tiles.
 
     A cell's sets agree in home, family, rough size, and in whether they could match a set as large as themselves.
     """
-    matches_own_size = _largest_partner(F.size("tokens"), percent) >= F.col("n_shingles")
-    sets = sets.withColumn("cell", F.xxhash64("home", F.floor(F.log(4.0, "n_shingles")), matches_own_size, "family"))
-    sizes = sets.groupBy("cell", "family").agg(F.sum("load").alias("total"), F.count("*").alias("sets"))
-    sizes = settle(sizes.withColumn("of", F.ceil("total")))
-
-    def tile(number: Column) -> Column:
-        load = F.col("total") / F.col("of")
-        return F.struct(load.alias("load"), "cell", "of", number.alias("number")).alias("tile")
-
-    split = join_lookup(sets, sizes.drop("family"), ["cell"], "inner", "sets")
-    tiled = split.select(tile(F.pmod(F.xxhash64("doc_id"), "of")), "family", "doc_id", "n_shingles", "prefix", "tokens")
-    numbers = F.explode(F.sequence(F.lit(0), F.col("of") - 1))
-    open_cells = sizes.where("sets > 1 and family is null").withColumn("number", numbers)
-    return settle(tiled), open_cells.select(tile(F.col("number")))
-
-
-def _meetings(tiled: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
-    """The pairs of tiles that may hold a link not known yet.
-
-    Whole families and cells are paired first, as one `party` each, so a family's tiles never meet each other.
-    """
-    prefixes = tiled.select("*", F.posexplode(F.slice("tokens", 1, "prefix")).alias("place", "token"))
-    # What is left from the prefix's last token on is the least overlap that any partner needs.
-    left = F.col("prefix") - F.col("place") - 1 + F.ceil(percent * F.col("n_shingles") / 100)
-    postings = prefixes.groupBy("token", "tile", "family").agg(
-        F.min("n_shingles").alias("size"), F.max(_largest_partner(left, percent)).alias("reach")
-    )
-    postings = settle(postings.withColumn("party", F.coalesce("family", "tile.cell")))
-    is_open = (F.count("*") > 1) & (F.count("family") == 0)
-    parties = postings.groupBy("token", "party").agg(
-        F.min("size").alias("size"), F.max("reach").alias("reach"), is_open.alias("is_open")
-    )
-
-    in_reach = "a.size <= b.reach and b.size <= a.reach"
-    met = parties.alias("a").join(parties.alias("b"), "token").where(in_reach)
-    met = met.where("a.party < b.party or a.party = b.party and a.is_open").select("token", "a.party", "b.party")
-    one_side = postings.join(settle(met.toDF("token", "party", "other")), ["token", "party"]).alias("a")
-    pairs = one_side.join(postings.withColumnRenamed("party", "other").alias("b"), ["token", "other"]).where(in_reach)
-    return pairs.select("a.tile", "b.tile").union(tiles.select("tile", "tile"))
-
-
-def _join_tiles(tiled: DataFrame, tile_pairs: DataFrame, percent: int) -> DataFrame:
-    """Links that connect all similar sets of each pair of tiles; fewer than the pair has sets.
-
-    Small tiles that meet the same larger one descend its tree together, in batches of about one tile's load.
-    """
 
-    def as_sets(rows: pa.Table) -> Sets:
-        tokens = rows["tokens"].combine_chunks()
+    def __init__(self, sets: DataFrame, percent: int):
+        self._percent = percent
+        matches_own_size = self._largest_partner(F.size("tokens")) >= F.col("n_shingles")
+        size_class = F.floor(F.log(4.0, "n_shingles"))
+        sets = sets.withColumn("cell", F.xxhash64("home", size_class, matches_own_size, "family"))
+        cells = sets.groupBy("cell", "family").agg(F.sum("load").alias("total"), F.count("*").alias("sets"))
+        self._cells = settle(cells.withColumn("tiles", F.ceil("total")))
+        self.crowded = settle(self._cells.where("tiles > 1").select("cell", "tiles", "sets"))
+        tile = _tile(F.zeroifnull(F.pmod(F.xxhash64("doc_id"), "tiles")))
+        self._sets = join_lookup(sets, self.crowded, ["cell"], frequency="sets").withColumn("tile", tile)
+
+    def spanning_pairs(self) -> DataFrame:
+        """A binary tree over the tiles of each crowded cell, and the meetings of those trees' roots."""
+        tree = _numbered(self.crowded).select(_tile(F.col("number")), _tile(F.shiftright("number", 1)))
+        return tree.union(self._meetings(self._sets.where("tiles > 1 and tile.number = 0")))
+
+    def all_pairs(self) -> DataFrame:
+        """All pairs of tiles that may hold a link which is not known yet."""
+        own = _tile(F.col("number"))
+        with_itself = _numbered(self._cells.where("sets > 1 and family is null")).select(own, own)
+        return with_itself.union(self._meetings(self._sets))
+
+    def links(self, tile_pairs: DataFrame) -> DataFrame:
+        """Links that connect all similar sets of each pair of tiles; fewer than the pair has sets.
+
+        Small tiles that meet the same larger one descend its tree together, in batches of about one tile's load.
+        """
+        loads = self._cells.select("cell", (F.col("total") / F.col("tiles")).cast("decimal(9, 6)").alias("load"))
+        pairs = tile_pairs.toDF("a", "b").distinct()
+        for side in pairs.columns:
+            loaded = pairs.join(loads, F.col(f"{side}.cell") == F.col("cell"))
+            pairs = loaded.withColumn(side, F.struct("load", F.col(side).alias("tile"))).select("a", "b")
+        larger, smaller = F.greatest("a", "b"), F.least("a", "b")
+        pairs = pairs.select(larger["tile"], smaller["tile"], smaller["load"]).toDF("stored", "probing", "load")
+        batches = F.ceil(F.sum("load").over(Window.partitionBy("stored"))).cast("bigint")
+        batched = pairs.withColumn("batch", F.pmod(F.xxhash64("probing"), batches))
+
+        visits = batched.withColumn("tile", F.explode(F.array("stored", "probing"))).groupBy("stored", "batch", "tile")
+        roles = visits.agg(F.max(F.col("tile") == F.col("probing")).alias("is_probing"))
+        visitors = self._sets.select("tile", "doc_id", "n_shingles", "tokens").join(roles, "tile")
+        visitors = visitors.withColumn("is_stored", F.col("tile") == F.col("stored")).drop("tile")
+        percent = self._percent
+        return visitors.groupBy("stored", "batch").applyInArrow(lambda rows: _join_in_tree(rows, percent), LINKS)
+
+    def _largest_partner(self, overlap: Column) -> Column:
+        """The size up to which a set with this overlap is still similar."""
+        return F.floor((100 + self._percent) * overlap.cast("bigint") / self._percent) - F.col("n_shingles")
+
+    def _meetings(self, sets: DataFrame) -> DataFrame:
+        """The pairs of tiles whose prefixes share a token, with the sizes of each in the `reach` of the other.
+
+        Whole families and cells are paired first, as one `party` each, so a family's tiles never meet each other.
+        """
+        prefixes = sets.select("*", F.posexplode(F.slice("tokens", 1, "prefix")).alias("place", "token"))
+        prefixes = prefixes.withColumn("party", F.coalesce("family", "cell"))
+        # What is left from the prefix's last token on is the least overlap that any partner needs.
+        left = F.col("prefix") - F.col("place") - 1 + F.ceil(self._percent * F.col("n_shingles") / 100)
+        bounds = F.min("n_shingles").alias("size"), F.max(self._largest_partner(left)).alias("reach")
+        meets_itself = F.count_if(F.col("family").isNull() & (F.col("tiles") > 1)) > 1
+        parties = prefixes.groupBy("token", "party").agg(*bounds, meets_itself.alias("meets_itself"))
+        neighbours = F.count("*").over(Window.partitionBy("token")) - 1
+        parties = settle(parties.withColumn("neighbours", neighbours).where("neighbours > 0 or meets_itself"))
+
+        in_reach = "a.size <= b.reach and b.size <= a.reach"
+        met = parties.alias("a").join(parties.alias("b"), "token").where(in_reach)
+        met = met.where("a.party < b.party or a.party = b.party and a.meets_itself")
+        met = met.select("token", "a.party", F.col("b.party").alias("other"))
+        contested = prefixes.join(parties.select("token"), "token", "semi")
+        postings = settle(contested.groupBy("token", "party", "tile").agg(*bounds))
+        one_side, other_side = postings.join(met, ["token", "party"]), postings.withColumnRenamed("party", "other")
+        pairs = one_side.alias("a").join(other_side.alias("b"), ["token", "other"]).where(in_reach)
+        return pairs.select(F.least("a.tile", "b.tile"), F.greatest("a.tile", "b.tile"))
+
+
+def _tile(number: Column) -> Column:
+    return F.struct("cell", number.alias("number"))
+
+
+def _numbered(cells: DataFrame) -> DataFrame:
+    return cells.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+
+
+def _join_in_tree(rows: pa.Table, percent: int) -> pa.Table:
+    def as_sets(side: pa.Table) -> Sets:
+        tokens = side["tokens"].combine_chunks()
         offsets = offsets_of(tokens.value_lengths().to_numpy())
-        return Sets(tokens.flatten().to_numpy(), offsets, rows["n_shingles"].to_numpy())
-
-    def join(rows: pa.Table) -> pa.Table:
-        stored, probes = rows.filter(rows["is_stored"]), rows.filter(rows["is_probing"])
-        similar = np.zeros((stored.num_rows, probes.num_rows), bool)
-        if similar.size:
-            for number, partners in similar_sets(as_sets(stored), as_sets(probes), percent):
-                similar[number, partners] = True
-        left, right = np.nonzero(similar)
-        return stars(stored["doc_id"].to_numpy()[left], probes["doc_id"].to_numpy()[right])
-
-    pairs = tile_pairs.toDF("a", "b").select(F.greatest("a", "b").alias("stored"), F.least("a", "b").alias("probing"))
-    batches = F.ceil(F.sum(F.col("probing.load").cast("decimal(9, 6)")).over(Window.partitionBy("stored")))
-    batched = pairs.distinct().withColumn("batch", F.pmod(F.xxhash64("probing"), batches.cast("bigint")))
-    visits = batched.withColumn("tile", F.explode(F.array("stored", "probing"))).groupBy("stored", "batch", "tile")
-    roles = visits.agg(F.max(F.col("tile") == F.col("probing")).alias("is_probing"))
-    visitors = tiled.join(roles, "tile").withColumn("is_stored", F.col("tile") == F.col("stored")).drop("tile")
-    return visitors.groupBy("stored", "batch").applyInArrow(join, LINKS)
+        return Sets(tokens.flatten().to_numpy(), offsets, side["n_shingles"].to_numpy())
+
+    stored, probes = rows.filter(rows["is_stored"]), rows.filter(rows["is_probing"])
+    similar = np.zeros((stored.num_rows, probes.num_rows), bool)
+    if similar.size:
+        for number, partners in similar_sets(as_sets(stored), as_sets(probes), percent):
+            similar[number, partners] = True
+    left, right = np.nonzero(similar)
+    return stars(stored["doc_id"].to_numpy()[left], probes["doc_id"].to_numpy()[right])
