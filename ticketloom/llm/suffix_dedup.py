@@ -15,7 +15,11 @@ from ticketloom.scaling.storage import scratch_path
 
 
 def remove_earlier_passages(
-    docs: DataFrame, min_bytes: int = 50, shard_bytes: int = SHARD_BYTES, hot_runs: int = HOT_MINIMISER_RUNS
+    docs: DataFrame,
+    min_bytes: int = 50,
+    shard_bytes: int = SHARD_BYTES,
+    hot_runs: int = HOT_MINIMISER_RUNS,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Remove each byte covered by a string of `min_bytes` that a document with a smaller `doc_id` also holds.
 
@@ -24,14 +28,15 @@ def remove_earlier_passages(
 
     The suffixes are dealt to buckets by the minimiser of their first `min_bytes` bytes, which keeps all that agree so
     far together. A bucket is a collection of short excerpts, so its column-wise construction takes under
-    2 x `min_bytes` steps however long the documents are. Its files lie in the shared scratch folder.
+    2 x `min_bytes` steps however long the documents are. Its short-lived files lie in `work_dir`, by default in
+    the shared scratch folder.
 
     A null text is empty. A null id is later than all others. Rows with one id, such as repeated rows, take nothing
     from each other, and neither does a document from itself. Other columns are ignored; no rows give no rows.
     """
     if min_bytes < LANE_BYTES:
         raise ValueError(f"min_bytes must be at least {LANE_BYTES}.")
-    examine = partial(_first_holders, min_bytes, scratch_path(docs.sparkSession))
+    examine = partial(_first_holders, min_bytes, work_dir or scratch_path(docs.sparkSession))
     search = RepeatSearch(_Bytes, examine, min_bytes, max(LANE_BYTES, min_bytes // 2), hot_runs)
     schema = f"doc_id bigint, n_bytes bigint, n_removed bigint, spans {SPANS}, kept binary"
     return search.run(Shards(docs, shard_bytes), _cut, schema)
