@@ -57,6 +57,17 @@ def test_schedule(spark, sizes):
         assert max(abs(count - so_far[-1] * slots / len(blocks)) for slots, count in enumerate(so_far, 1)) < 4
 
 
+def test_documents_are_repeated_as_often_as_they_are_taken(spark):
+    rows = [(number or None, "w " * (number % 17), ["a", "b", None][number % 3]) for number in range(200)]
+    docs = documents(spark, [*rows, (200, None, "a")], "key", "row", "epochs", schema=", source string")
+    sizes = mixing.document_sizes(docs)
+    pieces = mixing.schedule(sizes, queries.rotating_targets(sizes), block_tokens=16)
+    taken = [row for row in records(mixing.tokens_taken(sizes, pieces)) if row["taken"]]
+    repeated = mixing.repeat_documents(docs, pieces)
+    expected = Counter({row["doc_id"]: math.floor(row["taken"] / row["size"] + 0.5) for row in taken})
+    assert repeated.columns == docs.columns and Counter(row["doc_id"] for row in records(repeated)) == expected
+
+
 @pytest.mark.parametrize("slots", [1, 2, 6, 30_030, 2**40, 10**13])
 def test_the_stride_visits_every_point(slots):
     assert math.gcd(mixing.golden_stride(slots), slots) == 1

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.llm.scratch import settle
-from ticketloom.llm.words import words
+from ticketloom.llm.words import WORD, words
 from ticketloom.scaling.lookups import join_lookup
 
 _POINTS_PER_CELL = 256
@@ -78,6 +78,23 @@ def tokens_taken(sizes: DataFrame, pieces: DataFrame) -> DataFrame:
     return entries.groupBy(document).agg(F.sum("length").alias("taken"))
 
 
+def repeat_documents(docs: DataFrame, pieces: DataFrame, seed: int = 0) -> DataFrame:
+    """The rows of `docs`, each once for every epoch in which the schedule of that `seed` takes half of it or more.
+
+    An epoch takes a source's documents in the order of their lots, so its last lot tells of every document whether
+    it is taken. That table has a row per source, and while it is small no text is shuffled.
+    """
+    key = source_key().alias("key")
+    taken = pieces.groupBy(key, "epoch", "doc_id", "size").agg(F.sum("length").alias("taken"))
+    last_lot = F.max(_lot(F.col("epoch"), seed)).alias("lot")
+    epochs = taken.where("2 * taken >= size").groupBy("key", "epoch").agg(last_lot)
+    limits = epochs.groupBy("key").agg(F.collect_list(F.struct("epoch", "lot")).alias("epochs"))
+
+    rows = docs.where(F.col("text").rlike(WORD)).select(key, "doc_id", F.struct("*").alias("row"))
+    uses = F.filter("epochs", lambda last: _lot(last["epoch"], seed) <= last["lot"])
+    return join_lookup(rows, settle(limits), ["key"], "inner").select("row", F.explode(uses)).select("row.*")
+
+
 def golden_stride(slots: int) -> int:
     """The step near `slots` over the golden ratio that visits every point of the circle once, most evenly.
 
@@ -118,7 +135,7 @@ def _cut_into_blocks(sizes: DataFrame, sources: DataFrame, block_tokens: int, se
     docs = sizes.where("size > 0").select("doc_id", "source", "size", source_key().alias("key"))
     docs = join_lookup(docs, sources.select("key", "source_size", "quota"), ["key"], "inner")
     docs = docs.withColumn("epoch", F.explode(F.sequence(F.lit(0), _divided(F.col("quota") - 1, F.col("source_size")))))
-    docs = docs.withColumn("lot", F.pmod(F.xxhash64("doc_id", "epoch", F.lit(seed)), F.lit(2**52)) / 2**52)
+    docs = docs.withColumn("lot", _lot(F.col("epoch"), seed))
     binned = docs.withColumn("bin", F.floor(F.col("lot") * F.sqrt(F.col("source_size") / 256)))
     laid = _with_sum_before(binned, ["key", "epoch"], ["lot", "doc_id", "size"], F.col("size"))
 
@@ -131,6 +148,11 @@ def _cut_into_blocks(sizes: DataFrame, sources: DataFrame, block_tokens: int, se
     return pieces.withColumns({"offset": first - edge, "start": first - begin, "length": stop - first})
 
 
+def _lot(epoch: Column, seed: int) -> Column:
+    """A document's place in the shuffle of an epoch, between 0 and 1."""
+    return F.pmod(F.xxhash64("doc_id", epoch, F.lit(seed)), F.lit(2**52)) / 2**52
+
+
 def _with_sum_before(rows: DataFrame, keys: list[str], order: list[str], amount: Column) -> DataFrame:
     """Add `before`: the amounts of the group's earlier rows, by `bin` and `order`. A task sees one bin of a group."""
     bins = rows.groupBy(*keys, "bin").agg(F.sum(amount).alias("in_bin"))
