@@ -43,11 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the mix takes it. The one that a source's target cuts counts from half on."""
     sizes = mixing.document_sizes(docs)
-    taken = mixing.tokens_taken(sizes, mixing.schedule(sizes, rotating_targets(sizes))).where("taken > 0")
-    times = F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("times")
-    uses = settle(taken.groupBy(F.col("doc_id").alias("used_id")).agg(times))
-    used = docs.select(COLUMNS).join(uses, F.col("doc_id").eqNullSafe(F.col("used_id")))
-    return used.withColumn("use", F.explode(F.array_repeat(F.lit(0), "times"))).select(COLUMNS)
+    return mixing.repeat_documents(docs.select(COLUMNS), mixing.schedule(sizes, rotating_targets(sizes)))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
