@@ -17,7 +17,7 @@ from ticketloom.llm.piece_transducer import PieceTransducer
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
-_BYTES_AT_ONCE = 2 * 2**20
+_BYTES_AT_ONCE = 2**19
 
 
 def load_transducer(model_path: str | None = None) -> PieceTransducer:
