@@ -1,20 +1,22 @@
 """From raw documents to training tokens: filter by language, drop repeated lines and near duplicates, mix, encode.
 
 Every stage takes (spark, docs, sf_dir) and works on all that its predecessor kept. Stages read the five columns of
-`documents` and ignore any others, and all but the last return those five. Nulls, ties and repeated rows fare as
-the docstring of the stage's operator says, and no rows give no rows.
+`documents` and ignore any others, and all but the last return those five. Texts are taken whole however long they
+are, ties go to the smaller id, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketloom.functions.text import LETTERS
 from ticketloom.llm import mixing, piece_codec
 from ticketloom.llm.jaccard_join import near_duplicate_groups
-from ticketloom.llm.language_id import fit_language_model, identify_language
+from ticketloom.llm.language_id import UNDETERMINED, fit_language_model, identify_language
 from ticketloom.llm.line_dedup import remove_repeated_lines
 from ticketloom.llm.queries import read_corpus_table, rotating_targets
 from ticketloom.llm.scratch import settle
 from ticketloom.llm.words import WORD
+from ticketloom.scaling.ranking import first_per_key
 from ticketloom.scaling.sizing import spread
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -22,32 +24,54 @@ MIN_LANGUAGE_SCORE = 0.6
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those in which no learned language has a clear majority."""
+    """Drop the documents without a letter, and those in which no learned language has a clear majority.
+
+    A null or empty text goes. Only the text decides: a null `lang` merely teaches nothing, and repeated rows stay.
+    Where no document has a label there is nothing to learn, and all texts with a letter stay.
+    """
     docs = docs.select(COLUMNS)
-    identified = identify_language(spread(docs, "doc_id"), fit_language_model(docs))
+    model = fit_language_model(docs)
+    if model.languages == [UNDETERMINED]:
+        return docs.where(F.col("text").rlike(LETTERS))
+    identified = identify_language(spread(docs, "doc_id"), model)
     return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select(COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that repeat an earlier one, and the documents that have no word left."""
+    """Remove the lines that repeat an earlier one, and the documents that have no word left.
+
+    A null or empty text goes. A row with a null id passes unchanged, and repeated rows are cleaned alike and stay.
+    """
     cleaned = remove_repeated_lines(docs.select(COLUMNS)).where(F.col("text").rlike(WORD))
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
-    later = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.select(COLUMNS).join(settle(later), "doc_id", "anti")
+    """Keep the document with the least id of each group of near duplicates.
+
+    Rows without words or without an id belong to no group and stay. Of several rows with one id, one stays.
+    """
+    docs = docs.select(COLUMNS)
+    ids = near_duplicate_groups(docs).groupBy("doc_id", "component_id").count()
+    affected = settle(ids.where("doc_id != component_id or count > 1"))
+    repeated = docs.join(affected.where("doc_id = component_id"), "doc_id", "semi")
+    return docs.join(affected, "doc_id", "anti").union(first_per_key(repeated, ["doc_id"], F.struct(*COLUMNS)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix takes it. The one that a source's target cuts counts from half on."""
+    """Give each document as often as the mix takes it. The one that a source's target cuts counts from half on.
+
+    A text without words goes. A null source or id is one like any other, and repeated rows are taken equally often.
+    """
     sizes = mixing.document_sizes(docs)
     return mixing.repeat_documents(docs.select(COLUMNS), mixing.schedule(sizes, rotating_targets(sizes)))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each text into its SentencePiece ids, and check that they decode to it."""
+    """Turn each text into its SentencePiece ids, and check that they decode to it.
+
+    Every row stays, with `doc_id`, `lang` and `source`. A null text has null ids, and an empty one has none.
+    """
     texts = spread(docs, "doc_id").select("doc_id", "lang", "source", "text")
     encoded = piece_codec.encode(texts, piece_codec.load_transducer())
     return encoded.withColumn("n_tokens", F.zeroifnull(F.array_size("token_ids")).cast("bigint"))
