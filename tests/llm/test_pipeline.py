@@ -5,8 +5,10 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from tests.llm.corpora import documents
 from tests.support import data_dir, records
 from ticketloom.llm.scratch import settle
 
@@ -47,6 +49,32 @@ def test_stages_take_effect(spark, tmp_path):
     assert all(row["round_trip"] and row["n_tokens"] for row in outputs[-1])
 
 
+@pytest.mark.parametrize(
+    "name, expected",
+    [
+        ("language_id", {3: 2, 4: 1, 5: 1, None: 1}),
+        ("line_dedup", {3: 2, 5: 1, 6: 1, None: 1}),
+        ("jaccard_join", {1: 1, 2: 1, 3: 1, 5: 1, 6: 1, None: 1}),
+        ("source_mix", {3: 4, 4: 2, 5: 1, 6: 2, None: 2}),
+        ("sentencepiece", {1: 1, 2: 1, 3: 2, 4: 1, 5: 1, 6: 1, None: 1}),
+    ],
+)
+def test_each_stage_by_itself_on_odd_rows(spark, name, expected):
+    # Made-up rows: nulls in every column, an empty text, a repeated row, a copy, a long text and one without letters.
+    twice = (3, "the same words", "en", None, None)
+    rows = [(1, None, None, None, None), (2, "", "en", "a", 0), twice, twice, (4, *twice[1:])]
+    rows += [(5, "long " * 200_000, None, "b", 10**6), (6, "12 34", "en", "a", 5), (None, "no id", None, "a", 5)]
+    clashing = "score", "lang_pred", "removed_lines", "component_id", "count", "key", "size", "token_ids"
+    docs = documents(spark, rows, *clashing, schema=", lang string, source string, n_chars bigint")
+    assert Counter(row["doc_id"] for row in records(dict(corpus_pipeline.STAGES)[name](spark, docs, ""))) == expected
+
+
+def test_without_labels_every_text_with_a_letter_stays(spark):
+    rows = [(1, "text", None, None, None), (2, "123", None, None, None)]
+    docs = documents(spark, rows, schema=", lang string, source string, n_chars bigint")
+    assert [row["doc_id"] for row in records(corpus_pipeline.keep_known_languages(spark, docs, ""))] == [1]
+
+
 def test_empty_corpus(spark, tmp_path):
     schema = pq.read_schema(f"{data_dir('sf0.001')}/documents.parquet")
     pq.write_table(schema.empty_table(), tmp_path / "documents.parquet")

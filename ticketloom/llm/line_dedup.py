@@ -49,7 +49,7 @@ def remove_repeated_lines(
     distinct = keyed.groupBy(_CONTENT).agg(F.min("line").alias("first"), F.count("*").alias("copies"))
     distinct = settle(distinct.select(*_CONTENT, "copies", "first.*"))
 
-    # Both joins with the documents use this one shuffle of their texts.
+    # Unless the caller keeps other columns, both joins with the documents share this shuffle of their texts.
     by_id = docs.drop("removed_lines").repartition("doc_id")
     near_copies = _near_copies(_bucket_members(distinct, edits + 1), by_id, edits, tile_lines)
     removed = settle(_later_copies(lines, distinct)).union(near_copies)
