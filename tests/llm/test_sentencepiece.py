@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import struct
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,6 +21,8 @@ TEXTS = st.lists(st.text(max_size=30) | st.lists(FRAGMENTS, max_size=40).map("".
 # Protocol buffer fields that override a model's settings when they are appended to its file.
 UNIGRAM, BY_WORDS, NO_BYTE_FALLBACK = b"\x12\x02\x18\x01", b"\x12\x02\x18\x03", b"\x12\x03\x98\x02\x00"
 COLLAPSED_SPACES = b"\x1a\x02\x20\x01"
+# Made-up user-defined pieces: some begin or overlap others, one holds a space, and a character map would change one.
+TAGS = ["<turn>", "<turn>>", "n><t", "▁[end▁of]", "«ﬁ①»", "thethe"]
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +73,42 @@ def test_a_character_map_and_no_byte_fallback(model_path, tmp_path, spaces):
     compare()
 
 
+def user_defined(texts: list[str]) -> bytes:
+    """The fields that add these pieces when they are appended to a model's file."""
+    entries = (b"\n%c%b\x18\x04" % (len(text.encode()), text.encode()) for text in texts)
+    return b"".join(b"\n%c%b" % (len(entry), entry) for entry in entries)
+
+
+@pytest.mark.parametrize("rule", ["identity", "nmt_nfkc"])
+def test_user_defined_pieces_are_neither_merged_nor_normalised(model_path, tmp_path, rule):
+    character_map = SentencePieceNormalizer(rule_name=rule, add_dummy_prefix=True, escape_whitespaces=True)
+    content = model_path.read_bytes() + user_defined(TAGS) + character_map.serialized_model_proto()
+    transducer, library = both_encoders(content, tmp_path)
+    fragments = FRAGMENTS | st.sampled_from([*TAGS, " [end of]", "<tur", "urn>", "＜turn＞"])
+
+    @settings(max_examples=60, deadline=None)
+    @given(st.lists(st.lists(fragments, max_size=20).map("".join), max_size=40))
+    def compare(texts):
+        ids, expected = transducer.encode(pa.array(texts, pa.string())), [library.encode(text) for text in texts]
+        assert ids.to_pylist() == expected
+        assert transducer.decode(ids).to_pylist() == [library.decode(own).encode() for own in expected]
+
+    compare()
+    whole, first_half, _ = transducer.encode(pa.array(["a<turn>", "a<tu", "rn>"])).to_pylist()
+    assert whole[-1] == library.piece_to_id("<turn>") and whole[-1] not in first_half
+
+
+def test_user_defined_pieces_in_a_unigram_model(model_path, tmp_path):
+    # The file scores runs of spaces -1e9. That is no log probability, and beside it the library's sums lose precision.
+    content = model_path.read_bytes().replace(struct.pack("<f", -1e9), struct.pack("<f", -20))
+    transducer, library = both_encoders(content + user_defined(TAGS) + UNIGRAM, tmp_path)
+    parts = [*TAGS, "<tur", "urn>", "a", " "]
+    texts = [first + second + "x" for first in parts for second in parts]
+    ids = transducer.encode(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts)
+    assert set(library.piece_to_id(TAGS)) <= set(ids.flatten().to_pylist())
+
+
 def test_a_model_of_another_kind_is_refused(model_path, tmp_path):
     with pytest.raises(ValueError, match="neither BPE nor unigram"):
         both_encoders(model_path.read_bytes() + BY_WORDS, tmp_path)

@@ -20,6 +20,10 @@ class Kind(IntEnum):
     BYTE = 6
 
 
+# The kinds of piece that stand for their own text.
+SPELLED_KINDS = (Kind.NORMAL, Kind.USER_DEFINED)
+
+
 class Piece(NamedTuple):
     """One entry of the vocabulary. Its id is its position."""
 
@@ -62,7 +66,8 @@ def read_piece_model(path: str) -> PieceModel:
     obstacles = {
         "is neither BPE nor unigram": algorithm not in (_UNIGRAM, _BPE),
         "marks spaces in another way": trainer.get(_SPACE_AS_SUFFIX) or not normaliser.get(_ESCAPE_SPACES, True),
-        "has user-defined or unused pieces": any(piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces),
+        "has unused pieces": any(piece.kind == Kind.UNUSED for piece in pieces),
+        "has a piece with an unmarked space": any(" " in piece.text for piece in pieces if piece.kind in SPELLED_KINDS),
     }
     if any(obstacles.values()):
         raise ValueError(f"{path} cannot be compiled: it {' and '.join(filter(obstacles.get, obstacles))}.")

@@ -5,16 +5,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from ticketloom.llm.buffers import flatten, strings
-from ticketloom.llm.piece_model import SPACE_MARK, PieceModel
+from ticketloom.llm.piece_matcher import FENCE, PieceMatcher
+from ticketloom.llm.piece_model import SPACE_MARK, Kind, PieceModel
 
 _IS_VALUE = 1 << 31
+_UNCHANGED = -1
 
 
 class Normaliser:
     """Maps texts to the bytes that pieces spell, with a plain space for the space mark.
 
     The model's character map is a double-array trie (Aoe 1989) of 32-bit units, followed by the replacements that
-    its leaves point to. The longest match at the leftmost position is replaced first.
+    its leaves point to. The longest match at the leftmost position is replaced first, but a user-defined piece
+    that starts there passes unchanged.
     """
 
     def __init__(self, model: PieceModel):
@@ -22,6 +25,7 @@ class Normaliser:
         trie_end = 4 + int.from_bytes(model.character_map[:4], "little")
         self._units = np.frombuffer(model.character_map[4:trie_end], "<u4")
         self._replacements = model.character_map[trie_end:]
+        self._protected = PieceMatcher(piece.text.encode() for piece in model.pieces if piece.kind == Kind.USER_DEFINED)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         given = texts.cast(pa.binary())
@@ -49,16 +53,20 @@ class Normaliser:
         return stops, targets
 
     def _map_characters(self, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """No UTF-8 text holds the byte 0xFF, so it keeps matches from running into the next text."""
-        fenced = np.insert(data, offsets, 0xFF)
+        fenced = np.insert(data, offsets, FENCE)
         stops, targets = self._longest_matches(fenced)
+        for start, stop in self._protected.everywhere(fenced):
+            stops[start], targets[start] = stop, _UNCHANGED
         starts, parts, done = np.flatnonzero(stops), [], 0
         for start, stop, target in zip(starts.tolist(), stops[starts].tolist(), targets[starts].tolist()):
             if start >= done:
-                parts += [fenced[done:start], self._replacements[target : self._replacements.index(0, target)]]
+                parts += [fenced[done:start], fenced[start:stop] if target == _UNCHANGED else self._replacement(target)]
                 done = stop
         mapped = np.frombuffer(b"".join([*parts, fenced[done:]]), np.uint8)
-        return strings(mapped[mapped != 0xFF], np.flatnonzero(mapped == 0xFF) - np.arange(len(offsets)))
+        return strings(mapped[mapped != FENCE], np.flatnonzero(mapped == FENCE) - np.arange(len(offsets)))
+
+    def _replacement(self, target: int) -> bytes:
+        return self._replacements[target : self._replacements.index(0, target)]
 
 
 def _offset(units: np.ndarray) -> np.ndarray:

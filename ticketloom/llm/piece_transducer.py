@@ -8,6 +8,9 @@ tropical semiring, where weights add up along a path and the least total wins.
 In a unigram model a piece weighs its negated log probability. BPE scores are no such weights. But a sequence is
 what merging yields exactly if every two neighbours, merged by themselves, stay those two pieces (Berglund, Martens
 and van der Merwe 2024). So the filter gives all other pairs an infinite weight, and the path that is left is BPE's.
+
+A user-defined piece is a very light arc in a unigram model. Under BPE it takes no part in merging: the lattice is
+cut around it, and it is the only arc in between.
 """
 
 import math
@@ -17,12 +20,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ticketloom.llm.buffers import flatten, lists, offsets_of, strings
-from ticketloom.llm.piece_model import SPACE_MARK, Kind, Piece, PieceModel
+from ticketloom.llm.buffers import flatten, lists, offsets_of, ranges, strings
+from ticketloom.llm.piece_matcher import FENCE, PieceMatcher
+from ticketloom.llm.piece_model import SPACE_MARK, SPELLED_KINDS, Kind, Piece, PieceModel
 from ticketloom.llm.piece_normaliser import Normaliser
 
-# No UTF-8 text holds this byte, so it can part the stretches of a lattice.
-_FENCE = 0xFF
+# What a user-defined piece of a unigram model scores for each byte after its first.
+_BONUS_PER_BYTE = 0.1
 _FEWEST_IN_STEP = 24
 _MEMO_SLOTS = 1_048_573
 
@@ -39,15 +43,21 @@ class PieceTransducer:
         self._scores = np.array([piece.score for piece in model.pieces])
         self._is_normal = kinds == Kind.NORMAL
         self._unknown = int(np.argmax(kinds == Kind.UNKNOWN))
-        self._lengths = np.where(self._is_normal, [len(spelling) for spelling in spellings], 1).astype(np.int32)
+        is_spelled, user_defined = np.isin(kinds, SPELLED_KINDS), np.flatnonzero(kinds == Kind.USER_DEFINED)
+        self._lengths = np.where(is_spelled, [len(spelling) for spelling in spellings], 1).astype(np.int32)
 
         weights = np.zeros(len(kinds)) if model.merges else -self._scores
         self._fallback_weight = weights[self._is_normal].max(initial=0) + 10
         self._weights = np.where(self._is_normal, weights, self._fallback_weight)
+        self._weights[user_defined] = -_BONUS_PER_BYTE * (self._lengths[user_defined] - 1)
         self._fallback = np.full(256, self._unknown, np.int32)
         for number in np.flatnonzero(kinds == Kind.BYTE):
             self._fallback[spellings[number][0]] = number
-        self._compile_lexicon({spellings[number]: number for number in np.flatnonzero(self._is_normal)})
+
+        self._unmerged = (user_defined if model.merges else user_defined[:0]).astype(np.int32)
+        self._unmerged_matcher = PieceMatcher(spellings[number] for number in self._unmerged)
+        in_lexicon = np.setdiff1d(np.flatnonzero(is_spelled), self._unmerged)
+        self._compile_lexicon({spellings[number]: number for number in in_lexicon})
 
     def _compile_lexicon(self, ids: dict[bytes, int]) -> None:
         prefixes = {piece[:length] for piece in ids for length in range(len(piece) + 1)}
@@ -80,12 +90,11 @@ class PieceTransducer:
         distinct stretch is solved once. In a model without byte pieces, a run of fallback arcs is one unknown.
         """
         data, offsets = flatten(self._normalise(texts))
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~self._is_inner_pair[data[1:].astype(np.uint16) << 8 | data[:-1]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, offsets)
         stretches = strings(data, cuts).dictionary_encode()
-        paths = self._shortest_paths(*flatten(stretches.dictionary)).take(stretches.indices)
+        single_arcs = lists(self._unmerged, np.arange(len(self._unmerged) + 1))
+        forced = single_arcs.take(pc.index_in(stretches.dictionary, self._spellings.take(self._unmerged)))
+        paths = pc.coalesce(forced, self._shortest_paths(*flatten(stretches.dictionary))).take(stretches.indices)
         ids, offsets = paths.flatten().to_numpy(), paths.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
         unknown = np.flatnonzero(ids == self._unknown)
         repeats = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)
@@ -101,6 +110,15 @@ class PieceTransducer:
             texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
         return pc.if_else(ids.is_valid(), texts, None)
 
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The positions through which every path leads."""
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._is_inner_pair[data[1:].astype(np.uint16) << 8 | data[:-1]]
+        starts, stops = self._unmerged_matcher.from_the_left(data, offsets)
+        is_cut[ranges(starts, stops - starts)] = False
+        is_cut[np.concatenate([offsets, starts, stops])] = True
+        return np.flatnonzero(is_cut)
+
     def _compose(self, data: np.ndarray) -> np.ndarray:
         """Walk the lexicon from every byte. Gives the longest piece that ends at each; `_shorter` lists the others."""
         child, first_arc = self._transitions
@@ -119,7 +137,7 @@ class PieceTransducer:
         """The best pieces for each stretch. The lattice has a node behind every byte, and starts at a fence."""
         sizes = np.diff(offsets)
         fences = offsets + np.arange(len(offsets))
-        data = np.insert(data, offsets, _FENCE)
+        data = np.insert(data, offsets, FENCE)
         longest, last, distance = self._compose(data), self._fallback[data], np.zeros(len(data))
 
         by_size = np.argsort(-sizes)
@@ -231,4 +249,6 @@ class _PairFilter:
 def _spelling(piece: Piece, unknown_text: str) -> bytes:
     if piece.kind == Kind.BYTE:
         return bytes([int(piece.text[1:-1], 16)])
-    return {Kind.NORMAL: piece.text.replace(SPACE_MARK, " "), Kind.UNKNOWN: unknown_text}.get(piece.kind, "").encode()
+    if piece.kind in SPELLED_KINDS:
+        return piece.text.replace(SPACE_MARK, " ").encode()
+    return unknown_text.encode() if piece.kind == Kind.UNKNOWN else b""
