@@ -71,21 +71,18 @@ def _locate(
     for first, block in blocks:
         symbols, shared = block["symbol"].copy(), np.append(block["shared"], np.int16(_UNBOUNDED))
         by_symbol = np.argsort(symbols, kind="stable")
-        counts = np.bincount(symbols, minlength=_SYMBOLS)
-        bounds, present = offsets_of(counts), np.flatnonzero(counts)
+        bounds = np.searchsorted(symbols, np.arange(_SYMBOLS + 1, dtype=symbols.dtype), sorter=by_symbol)
+        present = np.flatnonzero(counts := np.diff(bounds))
 
         def extended_share(slots: np.ndarray, of_symbol: np.ndarray) -> np.ndarray:
             leads = slots == bounds[of_symbol]
             least = _least(shared, np.where(leads, 0, by_symbol[slots - 1] + 1), by_symbol[slots] + 1)
             return np.where(leads, np.minimum(least, least_since_last[of_symbol]), least) + 1
 
-        low, high = np.searchsorted(places, [first, first + len(block)])
-        numbers = np.full(len(block), -1, np.int32)
-        numbers[places[low:high] - first] = np.arange(low, high)
-        numbers = numbers[by_symbol]
-        slots = np.flatnonzero(numbers >= 0)
-        who, own = numbers[slots], symbols[by_symbol[slots]]
-        symbol[who], rank[who], with_previous[who] = own, seen[own] + slots - bounds[own], extended_share(slots, own)
+        here = slice(*np.searchsorted(places, [first, first + len(block)]))
+        who, rows = np.arange(here.start, here.stop), places[here] - first
+        own, slots = symbols[rows].astype(np.int64), _slots(rows, symbols, by_symbol)
+        symbol[here], rank[here], with_previous[here] = own, seen[own] + slots - bounds[own], extended_share(slots, own)
 
         due = present[awaiting_next[present] >= 0]
         with_next[awaiting_next[due]] = extended_share(bounds[due], due)
@@ -100,11 +97,22 @@ def _locate(
     return empty_suffixes + offsets_of(seen[1:])[symbol - 1] + rank, with_previous, with_next
 
 
+def _slots(rows: np.ndarray, symbols: np.ndarray, by_symbol: np.ndarray) -> np.ndarray:
+    """Where some ascending rows of a block stand once it is sorted by symbol."""
+    is_wanted, slots = np.zeros(len(symbols), bool), np.empty_like(rows)
+    is_wanted[rows] = True
+    slots[np.argsort(symbols[rows], kind="stable")] = np.flatnonzero(is_wanted.take(by_symbol))
+    return slots
+
+
 def _least(values: np.ndarray, starts: np.ndarray, stops: np.ndarray | int) -> np.ndarray:
-    """The minimum of each range; for an empty one, the value at its start."""
+    """The minimum of each range; for an empty one, the value at its start.
+
+    NumPy also reduces the gap from each range to the next. Taking ascending ranges last to first leaves those empty.
+    """
     edges = np.empty(2 * len(starts), np.int64)
-    edges[::2], edges[1::2] = starts, stops
-    return np.minimum.reduceat(values, edges)[::2]
+    edges[-2::-2], edges[::-2] = starts, stops
+    return np.minimum.reduceat(values, edges)[-2::-2]
 
 
 def _merge(
@@ -115,10 +123,10 @@ def _merge(
     for first, block in blocks:
         low, high = np.searchsorted(followers, [first, first + len(block)])
         block["shared"][followers[low:high] - first] = with_next[low:high]
-        is_old = np.ones(len(block) + high - low, bool)
-        is_old[places[low:high] - first - low] = False
+        is_old, inserted = np.ones(len(block) + high - low, bool), places[low:high] - first - low
+        is_old[inserted] = False
         merged = np.empty(len(is_old), np.uint64)
-        merged[is_old], merged[~is_old] = block.view(np.uint64), new_rows[low:high].view(np.uint64)
+        merged[is_old], merged[inserted] = block.view(np.uint64), new_rows[low:high].view(np.uint64)
         yield merged
     yield new_rows[high:]
 
