@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpora import documents, prose
 from tests.support import data_dir, records, table_records
 from ticketloom.llm import gru, queries
-from ticketloom.llm.language_id import fit_language_model, identify_language
+from ticketloom.llm.language_id import fit_language_model, identify_language, label_passages
 
 # Two made-up languages with the same letters in opposite order, so only a network with memory tells them apart.
 FORWARDS, BACKWARDS = "abc" * 40, "cba" * 40
@@ -53,10 +53,22 @@ def test_a_mixed_text_gets_the_share_of_its_main_language(spark, model):
     assert found["lang_pred"] == "bw" and found["score"] == pytest.approx(0.7, abs=0.05)
 
 
+def test_passages_change_with_the_language_but_not_for_a_short_aside(spark, model):
+    first, second = f"{FORWARDS}. cbacbacba! {FORWARDS}\n\n", f"{BACKWARDS}. " * 2000
+    texts = [f"{first}{second}{'ñ' * 40}", FORWARDS, FORWARDS, None, "", "12. 34"]
+    found = records(label_passages(documents(spark, list(enumerate(texts)), "passages"), model), "doc_id")
+    mixed, plain = [("fw", first), ("bw", second), ("xy", "ñ" * 40)], [("fw", FORWARDS)]
+    labelled_texts = [[(passage["lang"], passage["text"]) for passage in row["passages"]] for row in found]
+    assert labelled_texts == [mixed, plain, plain, [], [], []]
+    assert all(0.7 < passage["score"] <= 1 for row in found for passage in row["passages"])
+
+
 def test_tables_with_nothing_to_learn(spark):
     empty = labelled(spark, [])
     model = fit_language_model(empty)
-    assert records(identify_language(empty, model)) == []
+    assert records(identify_language(empty, model)) == records(label_passages(empty, model)) == []
+    unknown, missing = records(label_passages(documents(spark, [(1, "text"), (2, None)]), model), "doc_id")
+    assert (unknown["passages"], missing["passages"]) == ([{"lang": "und", "score": 0, "text": "text"}], [])
     (found,) = records(identify_language(documents(spark, [(1, "text")]), model))
     assert (found["lang_pred"], found["score"]) == ("und", 0)
 

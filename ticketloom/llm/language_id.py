@@ -1,11 +1,13 @@
 """Identify the language of whole texts with a recurrent network over their bytes (after Kocmi and Bojar 2017)."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from ticketloom.functions.arrays import constant
 from ticketloom.functions.batches import batch_udf
@@ -19,6 +21,8 @@ WINDOW_BYTES = 64
 EXCERPT_BYTES = 1024
 MAX_LANGUAGES = 1_000
 
+_PASSAGES = pa.list_(pa.struct({"lang": pa.string(), "score": pa.float64(), "text": pa.string()}))
+_SENTENCE_START = r"(?<=[.!?]\s|[\n。！？])(?=\p{L})"
 _LANES = 512
 _TRAINING_LANES = 64
 
@@ -89,6 +93,45 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return predicted.withColumns({"lang_pred": F.col("lang_pred.lang"), "score": F.col("lang_pred.score")})
 
 
+def label_passages(docs: DataFrame, model: LanguageModel, switch_bytes: float = 30.0) -> DataFrame:
+    """Add `passages`: each `text` cut where its language changes, as a list of `lang`, `score` and `text`.
+
+    The labels of the positions are pooled by sentence, and a change of language must explain more than `switch_bytes`
+    bytes better. The passages put together are the text. One that is null or has no letter has none. As in
+    `identify_language`, rows are labelled one by one, and an input column of the new name is replaced.
+    """
+
+    def passages(sentences: list[str], votes: np.ndarray) -> list[tuple[str, float, str]]:
+        labels = _steadiest_labels(votes, switch_bytes)
+        found = []
+        for start, stop in pairwise(np.flatnonzero(np.diff(labels, prepend=-1, append=-1))):
+            language, pooled = model.languages[labels[start]], votes[start:stop].sum(axis=0)
+            score = 0.0 if language == UNDETERMINED else round(pooled[labels[start]] / pooled.sum(), 6)
+            found.append((language, score, "".join(sentences[start:stop])))
+        return found
+
+    @batch_udf(from_arrow_type(_PASSAGES))
+    def label(texts: pa.Array) -> pa.Array:
+        sentences = texts.flatten()
+        votes = model.pooled(sentences) * np.diff(flatten(sentences)[1])[:, None]
+        bounds = pairwise(offsets_of(texts.value_lengths().fill_null(0).to_numpy()))
+        return pa.array([passages(sentences[low:high].to_pylist(), votes[low:high]) for low, high in bounds], _PASSAGES)
+
+    return docs.withColumn("passages", label(F.split(_if_lettered(F.col("text")).cast("string"), _SENTENCE_START)))
+
+
+def _steadiest_labels(votes: np.ndarray, switch_cost: float) -> np.ndarray:
+    """The label of each row that together collect the most votes, if every change of label has a cost (Viterbi)."""
+    totals = votes.copy()
+    for before, total in pairwise(totals):
+        total += np.maximum(before, before.max() - switch_cost)
+    labels = totals.argmax(axis=1)
+    for row in reversed(range(len(labels) - 1)):
+        if totals[row, labels[row + 1]] >= totals[row, labels[row]] - switch_cost:
+            labels[row] = labels[row + 1]
+    return labels
+
+
 def _if_lettered(text: Column) -> Column:
     return F.when(text.rlike(r"\p{L}"), text.cast("binary"))
 
