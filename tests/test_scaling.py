@@ -114,6 +114,19 @@ def test_running_folds_carry_across_blocks(spark, inclusive):
     assert [tuple(row[name] for name in folds) for row in folded] == (expected[1:] if inclusive else expected[:-1])
 
 
+@pytest.mark.parametrize("length", [0, 3, 40])
+def test_no_fold_takes_more_than_a_block_and_its_lead_in(spark, length):
+    def widest(value, order, over):
+        return F.greatest(over(F.count("*")), over(F.max(value)))
+
+    rows = [(1, turn, 0, str(turn)) for turn in range(length)]
+    table = frame(spark, rows, "key int, turn int, width bigint, lines string")
+    folds = {"width": widest, "lines": running.as_lines}
+    folded = records(running.running_in_blocks(table, "key", "turn", folds, 4), "turn")
+    assert [row["lines"] for row in folded] == ["\n".join(map(str, range(turn + 1))) for turn in range(length)]
+    assert all(row["width"] <= 5 for row in folded)
+
+
 @pytest.mark.parametrize("max_fetched_bytes", [0, 10**9])
 def test_partial_sums_add_up_with_and_without_a_shuffle(spark, max_fetched_bytes):
     def add(sums, batch):

@@ -5,7 +5,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketloom.scaling.lookups import join_lookup
 from ticketloom.scaling.sizing import is_small, measured
+from ticketloom.scaling.storage import materialize
 
 # Turns an aggregate into a window function, or leaves it as it is for a `groupBy`.
 Over = Callable[[Column], Column]
@@ -56,19 +58,25 @@ def running_in_blocks(
 ) -> DataFrame:
     """Replace each column in `folds` by its fold over the same `key`'s rows so far, with the row if `inclusive`.
 
-    `order` is an integer, unique within a key. Each key's rows are cut into blocks that span `block_span`
-    of it. Blocks are folded in parallel, each behind one added row that sums up the blocks before it.
+    `key` is never null, and `order` is an integer that is unique within it. Each key's rows are cut into blocks that
+    span `block_span` of the order. Blocks are folded in parallel, each behind one added row that sums up the blocks
+    before it. Those lead-ins are running values of the blocks' totals, so they are found in the same way, one level up.
     """
+    if block_span < 2:
+        raise ValueError("A block must span two places or more.")
     blocked = rows.withColumn("_block", F.call_function("div", order, F.lit(block_span)))
-    totals = blocked.groupBy(key, "_block").agg(
-        (F.min(order).cast("bigint") - 1).alias("_place"),
-        *(fold(F.col(name), F.col(order), lambda aggregate: aggregate).alias(name) for name, fold in folds.items()),
-    )
-    has_predecessor = F.row_number().over(Window.partitionBy(key).orderBy("_block")) > 1
-    lead_ins = _fold_along(totals.withColumn("_leads_in", has_predecessor), [key], "_block", folds, inclusive=False)
-    both = blocked.withColumn("_place", F.col(order)).unionByName(lead_ins.where("_leads_in"), allowMissingColumns=True)
+    is_cut = (F.min("_block") < F.max("_block")).alias("_is_cut")
+    cut_keys = materialize(blocked.groupBy(key).agg(is_cut, F.count("*").alias("_rows")).where("_is_cut"))
+    if cut_keys.isEmpty():
+        return _fold_along(rows, [key], order, folds, inclusive)
+
+    sums = [fold(F.col(name), F.col(order), lambda aggregate: aggregate).alias(name) for name, fold in folds.items()]
+    totals = join_lookup(blocked, cut_keys, [key], "inner", "_rows").groupBy(key, "_block").agg(*sums)
+    before = running_in_blocks(materialize(totals.toDF(key, order, *folds)), key, order, folds, block_span, False)
+    lead_ins = before.withColumnRenamed(order, "_block").withColumn("_place", (F.col("_block") - 1) * block_span)
+    both = blocked.withColumn("_place", F.col(order)).unionByName(lead_ins, allowMissingColumns=True)
     folded = _fold_along(both, [key, "_block"], "_place", folds, inclusive)
-    return folded.where("_leads_in IS NULL").select(rows.columns)
+    return folded.where(F.col("_place").eqNullSafe(F.col(order))).select(rows.columns)
 
 
 def running(
