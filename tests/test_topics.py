@@ -11,8 +11,9 @@ import pyarrow as pa
 import pytest
 
 from tests.support import axis, csv_rows, frame, records, run_sql, table_records, write_tables
-from ticketloom.functions.vectors import from_matrix, unit_rows
+from ticketloom.functions.vectors import from_matrix, pack, unit_rows
 from ticketloom.models.baselines import hashing_encoder, topic_encoder
+from ticketloom.operators import clustering
 from ticketloom.operators.clustering import discover, fit_dense_groups
 from ticketloom.operators.topic_model import TopicModel
 from ticketloom.operators.topic_terms import with_ngrams
@@ -120,6 +121,35 @@ def test_the_data_sets_the_number_of_topics_and_the_fit_ends_settled(spark, enco
     assert np.einsum("ij,ij->i", means, model.directions).min() >= np.cos(0.1)
 
 
+def weighted_texts(spark, texts: list[str], weights: list[int]):
+    embeddings = pack(topic_encoder()(texts))
+    points = pa.table({"key": np.arange(len(texts)), "embedding": embeddings, "weight": weights})
+    return materialize(spark.createDataFrame(points).repartition(6)), embeddings
+
+
+def test_a_thousand_small_topics_are_found_beside_a_few_huge_ones(spark):
+    # Made-up words: three broad themes of 300,000 rows each, and a thousand themes of twenty rows.
+    draw = random.Random(7)
+    themes = [["".join(draw.choices("abcdefghijklmnop", k=8)) for _ in range(n)] for n in [8] * 1000 + [18] * 3]
+    small = [" ".join(draw.sample(words, 6)) for words in themes[:1000] for _ in range(20)]
+    huge = [" ".join(draw.sample(words, 11)) for words in themes[1000:] for _ in range(1000)]
+    points, embeddings = weighted_texts(spark, small + huge, [1] * len(small) + [300] * len(huge))
+    model = clustering.fit_topics(points)
+
+    places = model.nearest(model.vectors(embeddings[: len(small)]))[0].reshape(1000, 20)
+    commonest = [Counter(theme).most_common(1)[0] for theme in places]
+    recovered = sum(place >= 0 and rows >= 15 and model.sizes[place] <= 25 for place, rows in commonest)
+    assert recovered >= 990 and (model.sizes >= 300_000).sum() == 3
+
+
+def test_more_topics_than_a_model_holds_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_MODEL_NUMBERS", 3 * 512)
+    points, _ = weighted_texts(spark, ["rice", "oats", "milk", "beans"], [10] * 4)
+    assert len(clustering.fit_topics(points.where("key < 3")).topics) == 3
+    with pytest.raises(ValueError, match="too many topics"):
+        clustering.fit_topics(points)
+
+
 def test_too_few_rows_are_all_outliers(spark):
     clustered, model = discover(frame(spark, [("rice",)] * 9, "text string"), "text", topic_encoder())
     assert {row["topic"] for row in records(clustered)} == {-1} and not len(model.topics)
