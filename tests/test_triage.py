@@ -2,7 +2,10 @@
 
 import json
 import random
+import tracemalloc
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 
 from tests.support import axis, frame, logged_calls, logging_model, records, table_records, write_tables
@@ -10,6 +13,7 @@ from ticketloom.models import baselines
 from ticketloom.operators import triage
 from ticketloom.operators.topic_model import learn_centres
 from ticketloom.plans import chat, streams
+from ticketloom.streaming.triage import _advance
 
 TURNS = f"""
     conv_id bigint, turn int, request_id bigint, message string, offered {triage.ROUTE},
@@ -103,6 +107,25 @@ def test_stream_asks_nothing_for_an_escalated_turn_late_in_a_chat(spark, small_d
     assert len(logged_calls(tmp_path / "calls")) == 2
 
 
+def test_stream_walks_a_long_conversation_in_order_without_holding_it():
+    def chunks():
+        for first in range(100):
+            ids = range(first, 20_000, 100)[::-1]
+            turns = ({"request_id": n, "turn": n, "offered": None, "context": {"transcript": "x" * 4000}} for n in ids)
+            yield pd.DataFrame({"request_id": ids, "packed": [json.dumps(turn) for turn in turns]})
+
+    stored, handled = [], []
+    tracemalloc.start()
+    try:
+        for chunk in _advance(None, (1,), chunks(), SimpleNamespace(exists=False, update=stored.append)):
+            handled += [turn["turn"] for turn in map(json.loads, chunk["decided"]) if turn["outcome"] == "escalated"]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert handled == list(range(20_000)) and stored == [(19_999, "null")]
+    assert peak < 20 * 2**20
+
+
 def test_an_outage_is_stored_as_such_and_drafting_makes_up_for_it(spark, small_desk, tmp_path):
     def outage(call):
         raise ConnectionError("no route to the model")

@@ -68,9 +68,13 @@ def triage_stream(
     output_dir: str | None = None,
     model: LanguageModel = replay_recorded,
     files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
-    """Triage chat requests as they arrive, keeping each conversation's route until its case is solved."""
-    requests = stream_table(spark, data_dir, "chat_requests", files_per_batch)
+    """Triage chat requests as they arrive, keeping each conversation's route until its case is solved.
+
+    With `bytes_per_batch`, a batch is bounded by the size of its files instead of their number.
+    """
+    requests = stream_table(spark, data_dir, "chat_requests", files_per_batch, bytes_per_batch)
     router, rules = read_router(spark, data_dir), read_table(spark, data_dir, "priority_rules")
     results = follow_triage(requests, router, model, rules, output_folder(spark, output_dir), [logged_reply()])
     return results.drop("response", "user_fields", "error")

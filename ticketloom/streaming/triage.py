@@ -4,9 +4,12 @@ A conversation's route and highest turn are kept in Spark's state store, so a ba
 conversations that it holds.
 """
 
+import heapq
 import json
 from collections.abc import Iterator, Sequence
 from functools import partial
+from operator import itemgetter
+from tempfile import SpooledTemporaryFile
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -15,7 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ticketloom.functions.text import has_text
 from ticketloom.models.interfaces import LanguageModel
-from ticketloom.operators.routing import Router, delivered_once
+from ticketloom.operators.routing import Router, delivered_once, with_message
 from ticketloom.operators.triage import DECISION, decide, prepare_turns, with_priority
 from ticketloom.streaming.batches import BatchTable, run_stream
 
@@ -24,6 +27,8 @@ RESULTS = f"""{REJECTED}, outcome string, topic bigint, subtopic string, reused
     response string, user_fields array<string>, error string"""
 
 _SESSION = "highest_turn int, held string"
+_SPILL_ABOVE_BYTES = 4 * 2**20
+_DECISIONS_PER_CHUNK = 1_000
 
 
 def follow_triage(
@@ -49,31 +54,54 @@ def follow_triage(
         rejected.commit(batch_id, turns.where("outcome = 'rejected'"))
         results.commit(batch_id, with_priority(turns.where("outcome != 'rejected'"), rules), replacing=True)
 
-    turns = delivered_once(prepare_turns(requests, router, context))
-    packed = F.to_json(F.struct("*", has_text("message").alias("has_message")), {"ignoreNullFields": "false"})
+    blank = delivered_once(requests.where(~has_text("message")).select("request_id", "conv_id", "turn"))
+    rejections = blank.select(F.to_json(F.struct("*", F.lit("rejected").alias("outcome"))).alias("decided"))
+    turns = delivered_once(prepare_turns(with_message(requests), router, context))
+    packed = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
     conversations = turns.select("conv_id", "request_id", packed.alias("packed")).groupBy("conv_id")
     decisions = conversations.applyInPandasWithState(
         partial(_advance, model), "decided string", _SESSION, "update", GroupStateTimeout.NoTimeout
     )
-    run_stream(decisions, handle, folder, every)
+    run_stream(decisions.unionByName(rejections), handle, folder, every)
     return results.read()
 
 
+def _in_arrival_order(chunks: Iterator[pd.DataFrame]) -> Iterator[dict]:
+    """The turns by `request_id`. Chunks are sorted one by one, go to disk if large, and are merged turn by turn."""
+    with SpooledTemporaryFile(_SPILL_ABOVE_BYTES) as spill:
+
+        def read_run(start: int, end: int) -> Iterator[dict]:
+            while start < end:
+                spill.seek(start)
+                line = spill.readline()
+                start += len(line)
+                yield json.loads(line)
+
+        runs = []
+        for chunk in chunks:
+            start = spill.tell()
+            for _, packed in sorted(zip(chunk["request_id"], chunk["packed"])):
+                spill.write(f"{packed}\n".encode())
+            runs.append(read_run(start, spill.tell()))
+        yield from heapq.merge(*runs, key=itemgetter("request_id"))
+
+
 def _advance(
     model: LanguageModel, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Handle what a batch holds of one conversation. A turn no higher than one before it is late."""
     highest, held = (state.get[0], json.loads(state.get[1])) if state.exists else (None, None)
     decided = []
-    for _, packed in sorted(arrival for chunk in chunks for arrival in zip(chunk["request_id"], chunk["packed"])):
-        turn = json.loads(packed)
-        if not turn["has_message"]:
-            verdict = {"outcome": "rejected"}
-        elif highest is not None and turn["turn"] <= highest:
+    for turn in _in_arrival_order(chunks):
+        if highest is not None and turn["turn"] <= highest:
             verdict = {"outcome": "late"}
         else:
             decision = decide(turn, held, model)
             highest, held, verdict = turn["turn"], decision.held_after(), decision._asdict()
         decided.append(json.dumps({**turn, **verdict, "context": None}))
+        if len(decided) == _DECISIONS_PER_CHUNK:
+            yield pd.DataFrame({"decided": decided})
+            decided = []
     state.update((highest, json.dumps(held)))
-    yield pd.DataFrame({"decided": decided})
+    if decided:
+        yield pd.DataFrame({"decided": decided})
