@@ -25,6 +25,7 @@ from tests.support import (
 from ticketloom.__main__ import main
 from ticketloom.plans import corpus, intake, priority, workload
 from ticketloom.scaling import storage
+from ticketloom.sources import json_arrays
 from ticketloom.sources.csv_files import read_csv, save_csv, write_csv
 from ticketloom.sources.json_files import read_json_arrays, save_json_lines, write_json_arrays
 from ticketloom.sources.tables import read_table
@@ -125,6 +126,33 @@ def test_an_array_is_read_in_pieces_that_several_tasks_share(spark, tmp_path):
         assert records(rows, "ordinal") == expected
 
 
+def test_no_scan_walks_more_than_a_block_of_an_array(spark, tmp_path, monkeypatch):
+    written = [{"text": '{"]' * (n % 7), "inner": [{"n": n}] * (3000 if n == 500 else 1)} for n in range(3000)]
+    (tmp_path / "large.json").write_text(json.dumps(written))
+    scan, log = json_arrays.split_elements, tmp_path / "scanned"
+
+    def measuring(pieces, *state):
+        pieces = list(pieces)
+        with log.open("a") as lengths:
+            lengths.write(f"{sum(map(len, pieces))}\n")
+        return scan(pieces, *state)
+
+    monkeypatch.setattr(json_arrays, "split_elements", measuring)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        rows = records(json_arrays.read_elements(spark, f"{tmp_path}/large.json"), "ordinal")
+    assert [(row["ordinal"], json.loads(row["payload"])) for row in rows] == list(enumerate(written))
+    assert max(map(int, log.read_text().split())) < 11_000
+
+
+def test_garbled_files_split_alike_in_one_block_and_in_many(spark, tmp_path):
+    draw = random.Random(2)
+    for number in range(20):
+        (tmp_path / f"{number}.json").write_text("".join(draw.choices('{{}}}[]],,"\\ é\n', k=150)))
+    whole = records(json_arrays.read_elements(spark, str(tmp_path)), "file", "ordinal")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
+        assert whole and records(json_arrays.read_elements(spark, str(tmp_path)), "file", "ordinal") == whole
+
+
 def test_reading_leaves_the_session_alone(spark, awkward_dir):
     own = spark.newSession()
     before = own.conf.getAll

@@ -1,47 +1,141 @@
-"""The elements of JSON array files of any size, one row each, without ever holding a file in memory."""
+"""The elements of JSON array files of any size, one row each, without ever holding a file in memory or in one task."""
 
 import re
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ticketloom.functions.text import WHITE_SPACE
+from ticketloom.scaling.lookups import join_lookup
+from ticketloom.scaling.ranking import number_within
+from ticketloom.scaling.running import as_lines, running, summed
+from ticketloom.scaling.storage import distill, materialize
+
 _CUT = "{"
-_STRUCTURE = re.compile(r'\\.|["\[\]{},]', re.DOTALL)
-_ELEMENTS_PER_BATCH = 1_000
+_ESCAPE = re.compile(r"\\[^{]")
+_BRACKET = re.compile(r"[\[\]{}]")
+_STRUCTURE = re.compile(rf'{_ESCAPE.pattern}|["\[\]{{}},]')
+# Pairs that leave any state as it was. "[}" is none, since a brace does not close the outermost array.
+_CLOSED = ("{}", "[]", "{]")
+_PADDING = WHITE_SPACE + "\x1c\x1d\x1e\x1f"
+_PART_LENGTH = 8_192
+_ROWS_PER_BATCH = 1_000
+
+_PLACE = [("file", pa.string()), ("block", pa.int64()), ("place", pa.int64()), ("text", pa.string())]
+_PLACED = "file string, block bigint, place bigint, text string"
 
 
 def read_elements(spark: SparkSession, path: str) -> DataFrame:
     """Each element's `file`, its `ordinal` there from 0, and its unparsed text as `payload`.
 
-    Spark reads a file in pieces and sorts them on disk, and one task then scans them in order. What is left at
-    the end of a cut-off file comes as a last element that is no valid JSON. Objects outside an array count too.
+    Every block of a file cuts its own elements, and only those that cross a block's edge are joined. What is left
+    at the end of a cut-off file comes as a last element that is no valid JSON. Objects outside an array count too.
     """
+    cuts = distill(spark, lambda: _cut_blocks(materialize(_read_blocks(spark, path))))
+    # A block's last fragment and the next block's first get the same position.
+    spans = cuts.where("not is_whole").groupBy("file", "block").agg(F.max("place").alias("start"))
+    starts = running(materialize(spans), "file", "block", {"start": summed}, inclusive=False)
+    placed = join_lookup(cuts, starts, ["file", "block"]).withColumn("position", F.zeroifnull("start") + F.col("place"))
+
+    fragments = F.sort_array(F.collect_list(F.struct("block", "text")))["text"]
+    text = F.btrim(F.array_join(fragments, ""), F.lit(_PADDING)).alias("text")
+    joined = placed.where("not is_whole").groupBy("file", "position").agg(text).where("text != ''")
+    elements = placed.where("is_whole").select(joined.columns).unionByName(joined)
+    numbered = number_within(elements, ["file"], ["position"], "ordinal")
+    return numbered.select("file", "ordinal", F.col("text").alias("payload"))
+
+
+def _by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[tuple]]]:
+    return groupby((row for batch in batches for row in zip(*batch.to_pydict().values())), itemgetter(0, 1))
+
+
+def _as_batches(rows: Iterator[tuple], *fields: tuple[str, pa.DataType]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*some)), schema=pa.schema([*_PLACE, *fields]))
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["value"].to_pylist()))
-        for file, own in groupby(pieces, itemgetter(0)):
-            elements = enumerate(split_elements(_CUT * bool(place) + text for place, (_, text) in enumerate(own)))
-            while numbered := list(islice(elements, _ELEMENTS_PER_BATCH)):
-                yield pa.record_batch([[file] * len(numbered), *zip(*numbered)], ["file", "ordinal", "payload"])
-
-    pieces = spark.read.text(path, lineSep=_CUT).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        F.make_valid_utf8("value").alias("value"),
-    )
-    in_order = pieces.repartition("file").sortWithinPartitions("file", "block", "place").select("file", "value")
-    return in_order.mapInArrow(split, "file string, ordinal bigint, payload string")
-
-
-def split_elements(pieces: Iterable[str]) -> Iterator[str]:
-    """The texts of the array elements in a text that comes in pieces. No piece may end within an escape."""
-    pending, depth, in_array, in_string = [], 0, False, False
+
+def _parts(pieces: Iterable[str]) -> Iterator[str]:
+    held, length = [], 0
     for piece in pieces:
+        held.append(piece)
+        length += len(piece)
+        if length >= _PART_LENGTH:
+            yield "".join(held)
+            held, length = [], 0
+    yield "".join(held)
+
+
+def _read_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """Each block's `text` in parts, and at `place` -1 its summary.
+
+    That has its number of `quotes`, and the brackets that it leaves unmatched if it starts `outside` a string or
+    `inside` one.
+    """
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for (file, block), rows in _by_block(batches):
+            quotes, unmatched = 0, ([], [])
+            pieces = (_CUT * bool(block or place) + row[2] for place, row in enumerate(rows))
+            for place, text in enumerate(_parts(pieces)):
+                stretches = _ESCAPE.sub("", text).split('"')
+                for starts_inside, brackets in enumerate(unmatched):
+                    for mark in _BRACKET.findall("".join(stretches[(quotes + starts_inside) % 2 :: 2])):
+                        if brackets and brackets[-1] + mark in _CLOSED:
+                            brackets.pop()
+                        else:
+                            brackets.append(mark)
+                quotes += len(stretches) - 1
+                yield file, block, place, text, None, None, None
+            yield file, block, -1, None, quotes, *map("".join, unmatched)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _as_batches(sum_up(batches), ("quotes", pa.int64()), ("outside", pa.string()), ("inside", pa.string()))
+
+    pieces = spark.read.text(path, lineSep=_CUT)
+    located = pieces.select("_metadata.file_path", "_metadata.file_block_start", F.make_valid_utf8("value"))
+    return located.mapInArrow(read, f"{_PLACED}, quotes bigint, outside string, inside string")
+
+
+def _lead_ins(summaries: DataFrame) -> DataFrame:
+    """For each block, a short `text` that leaves a scan in the state that all blocks before it would."""
+    quoted = running(materialize(summaries), "file", "block", {"quotes": summed}, inclusive=False)
+    in_string = F.zeroifnull("quotes") % 2 == 1
+    chosen = quoted.withColumn("text", F.when(in_string, F.col("inside")).otherwise(F.col("outside")))
+    nested = running(chosen.drop("outside", "inside"), "file", "block", {"text": as_lines}, inclusive=False)
+    text = F.concat_ws("", "text", F.when(in_string, '"')).alias("text")
+    is_last = (F.col("block") == F.max("block").over(Window.partitionBy("file"))).alias("is_last")
+    return nested.select("file", "block", "place", text, is_last)
+
+
+def _cut_blocks(parts: DataFrame) -> DataFrame:
+    """What `split_elements` makes of each block, numbered by `place`."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for key, rows in _by_block(batches):
+            *_, lead_in, is_last = next(rows)
+            for place, element in enumerate(split_elements((row[3] for row in rows), lead_in, is_last)):
+                yield *key, place, *element
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _as_batches(split(batches), ("is_whole", pa.bool_()))
+
+    texts = parts.where("place >= 0").select("file", "block", "place", "text")
+    led = _lead_ins(parts.where("place < 0")).unionByName(texts, allowMissingColumns=True)
+    in_order = led.repartition("file", "block").sortWithinPartitions("file", "block", "place")
+    return in_order.mapInArrow(cut, f"{_PLACED}, is_whole boolean")
+
+
+def split_elements(pieces: Iterable[str], lead_in: str = "", is_last: bool = True) -> Iterator[tuple[str, bool]]:
+    """The texts of the array elements in a block that comes in pieces, and whether each is known to be whole.
+
+    The fragments at the block's edges come as they are, even if empty. No piece may end within an escape.
+    """
+    pending, depth, in_array, in_string, is_whole = [], 0, False, False, False
+    for place, piece in enumerate(chain([lead_in], pieces)):
         start = 0
         for found in _STRUCTURE.finditer(piece):
             mark = found[0]
@@ -53,14 +147,15 @@ def split_elements(pieces: Iterable[str]) -> Iterator[str]:
                 in_array ^= mark != ","
             else:
                 depth = max(0, depth + (mark in "[{") - (mark in "]}"))
-            if is_between or not (depth or in_array):
-                element = "".join([*pending, piece[start : found.end() - is_between]]).strip()
-                pending, start = [], found.end()
-                if element:
-                    yield element
-        pending.append(piece[start:])
-    rest = "".join(pending).strip()
-    if rest:
-        yield rest
-    if in_array and not (depth or in_string):
-        yield ""
+            if place and (is_between or not (depth or in_array)):
+                text = "".join([*pending, piece[start : found.end() - is_between]])
+                if not is_whole:
+                    yield text, False
+                elif element := text.strip(_PADDING):
+                    yield element, True
+                pending, start, is_whole = [], found.end(), True
+        if place:
+            pending.append(piece[start:])
+    yield "".join(pending), False
+    if is_last and in_array and not (depth or in_string):
+        yield "", True
