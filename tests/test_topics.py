@@ -205,6 +205,25 @@ def test_draws_go_on_until_every_dense_region_has_a_group(spark):
     assert sorted(groups.centres.argmax(axis=1)) == list(range(30)) and sorted(groups.topics) == list(range(5, 35))
 
 
+def test_only_leaders_of_large_enough_groups_are_fetched(spark, monkeypatch):
+    draw = np.random.default_rng(8)
+    originals = np.repeat(draw.normal(size=(703, 128)), [10] * 3 + [7] * 700, axis=0)
+    vectors = unit_rows(originals + 0.05 * draw.normal(size=originals.shape)).astype(np.float32)
+    pool = pa.table({"key": np.arange(len(vectors)), "embedding": from_matrix(vectors), "weight": [1] * len(vectors)})
+    points, fetched = materialize(spark.createDataFrame(pool)), []
+    to_arrow = type(points).toArrow
+
+    def counting(rows):
+        table = to_arrow(rows)
+        fetched.append(len(table) * ("embedding" in rows.columns))
+        return table
+
+    monkeypatch.setattr(type(points), "toArrow", counting)
+    groups = fit_dense_groups(points, 0)
+    assert groups.sizes.tolist() == [10] * 3 and (groups.nearest(vectors[:30])[0] >= 0).all()
+    assert sum(fetched) <= 10
+
+
 @pytest.mark.parametrize("seed, spread", [(1, 0.3), (2, 0.3), (3, 0.65)])
 def test_small_dense_groups_are_found_in_a_large_noisy_pool(spark, seed, spread):
     draw = np.random.default_rng(seed)
