@@ -1,5 +1,7 @@
 """Words are the runs of characters between ASCII white space, in columns and in tasks alike."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,6 +9,16 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def as_text(name: str) -> Column:
+    """A column as text, empty where it is null."""
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+
+
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case, and all other letters as they are."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def words(text: Column | str) -> Column:
     """The words of a text. Null has none."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
