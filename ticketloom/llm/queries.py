@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.llm import mixing, piece_codec, warc
+from ticketloom.llm.divergence import audit_sources
 from ticketloom.llm.jaccard_join import near_duplicate_groups
 from ticketloom.llm.language_id import fit_language_model, identify_language
 from ticketloom.llm.line_dedup import remove_repeated_lines
 from ticketloom.llm.quality import assess_quality
+from ticketloom.llm.resampling import fit_importance, resample
 from ticketloom.llm.substring_dedup import remove_repeated_windows
 from ticketloom.llm.suffix_dedup import remove_earlier_passages
 from ticketloom.llm.top_k import top_k
+from ticketloom.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from ticketloom.scaling.lookups import join_lookup
 from ticketloom.scaling.ranking import number_within
 from ticketloom.scaling.sizing import spread
@@ -27,15 +30,27 @@ __all__ = [
     "quality_rules",
     "warc_round_trip",
     "substring_dedup",
+    "url_filter",
+    "source_divergence",
+    "importance_resampling",
 ]
 
 MIX_WEIGHTS = (3, 1, 2)
 MIX_SCALE = 1.5
 MIX_MAX_EPOCHS = 2
 
+# The crawl's rules as (verdict, host, path).
+URL_RULES = (
+    (ALLOW, "org", "/"),
+    (BLOCK, "example.org", "/es/"),
+    (BLOCK, "example.org", "/en/1"),
+    (ALLOW, "com", "/fr/"),
+    (BLOCK, "com", "/de/"),
+)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """The Parquet table `documents`, `embeddings` or `pages` of a data folder."""
+    """The Parquet table `documents`, `embeddings`, `pages` or `benchmark` of a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -119,3 +134,22 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to windows of 35 words that occur twice in the corpus, and a digest of the rest."""
     cut = remove_repeated_windows(read_corpus_table(spark, data_dir), keep_spacing=False)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def url_filter(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:
+    """Every page's address and verdict, by the Parquet table of rules at `rules_path` or else by `URL_RULES`."""
+    rules = spark.read.parquet(rules_path) if rules_path else rule_table(spark, URL_RULES)
+    judged = judge_urls(read_corpus_table(spark, data_dir, "pages").select("page_id", "url"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "canonical_rule")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source lies from the others of its language, and the ten terms that mark it most."""
+    return audit_sources(spread(read_corpus_table(spark, data_dir), "doc_id"))
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the `benchmark` texts, and rank the five percent that are drawn."""
+    docs = spread(read_corpus_table(spark, data_dir), "doc_id")
+    draw = resample(docs, fit_importance(docs, read_corpus_table(spark, data_dir, "benchmark")))
+    return draw.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
