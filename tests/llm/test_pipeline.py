@@ -10,7 +10,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpora import documents
 from tests.support import data_dir, records
-from ticketloom.llm.scratch import settle
+from ticketloom.scaling.storage import materialize
 
 
 def test_stages_take_effect(spark, tmp_path):
@@ -36,7 +36,7 @@ def test_stages_take_effect(spark, tmp_path):
 
     docs, outputs = spark.read.parquet(str(tmp_path / "documents.parquet")), []
     for name, stage in corpus_pipeline.STAGES:
-        docs = settle(stage(spark, docs, str(tmp_path)))
+        docs = materialize(stage(spark, docs, str(tmp_path)))
         assert name == "sentencepiece" or docs.toArrow().schema.types == corpus.schema.types
         outputs.append(records(docs))
     identified, cleaned, distinct = ({row["doc_id"]: row["text"] for row in output} for output in outputs[:3])

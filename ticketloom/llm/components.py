@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.llm.scratch import settle
 from ticketloom.scaling.lookups import join_lookup
+from ticketloom.scaling.storage import materialize
 
 LINKS = "node bigint, root bigint"
 LINKS_PER_TASK = 1_000_000
@@ -34,16 +34,16 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     Tasks contract the links that they hold. Where components span tasks, large-star and small-star steps follow
     (Kiveris et al. 2014), which need only a minimum per node and so never gather a node's neighbours.
     """
-    links = settle(links.select("node", "root"))
+    links = materialize(links.select("node", "root"))
     while True:
         tasks = max(1, math.ceil(links.count() / links_per_task))
-        links = settle(links.repartition(tasks).mapInArrow(_contract, LINKS))
+        links = materialize(links.repartition(tasks).mapInArrow(_contract, LINKS))
         if tasks == 1 or _are_stars(links):
             return links
         large_stars = _with_least_neighbour(_both_ways(links)).where("root > node")
-        small_stars = _with_least_neighbour(settle(large_stars.select("root", "least").toDF("node", "root")))
+        small_stars = _with_least_neighbour(materialize(large_stars.select("root", "least").toDF("node", "root")))
         hooked = small_stars.select(F.explode(F.array("node", "root")), "least").toDF("node", "root")
-        links = settle(hooked.where("node != root").distinct())
+        links = materialize(hooked.where("node != root").distinct())
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

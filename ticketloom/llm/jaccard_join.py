@@ -21,10 +21,10 @@ from ticketloom.llm.buffers import flatten, lists, offsets_of, owners_of, portio
 from ticketloom.llm.components import LINKS, connected_components, stars
 from ticketloom.llm.hashing import hash_spans, hash_windows, scramble
 from ticketloom.llm.prefix_tree import Sets, similar_sets
-from ticketloom.llm.scratch import settle
 from ticketloom.llm.shards import SHARD_BYTES, Shards, corpus_counts
 from ticketloom.llm.words import word_spans
 from ticketloom.scaling.lookups import join_lookup
+from ticketloom.scaling.storage import materialize
 
 TILE_SETS = 256
 
@@ -51,12 +51,12 @@ def near_duplicate_groups(
         raise ValueError("percent must be between 1 and 100.")
     shards = Shards(docs, shard_bytes)
     totals = shards.tally(lambda shard: _shingle_sets(shard["text"], width)[0])
-    sets = settle(shards.deliver(totals, partial(_order_sets, width, percent, shards.count), _ORDERED_SETS))
+    sets = materialize(shards.deliver(totals, partial(_order_sets, width, percent, shards.count), _ORDERED_SETS))
 
     first = F.min_by(F.struct(*sets.drop("content").columns), "doc_id").alias("first")
     distinct = sets.where(F.col("content").isNotNull()).groupBy("content").agg(first, F.count("*").alias("copies"))
     load = F.least(F.lit(1.0), F.greatest(F.size("first.tokens") / _TILE_TOKENS, F.lit(1 / tile_sets)))
-    distinct = settle(distinct.select("content", "copies", "first.*", load.alias("load")))
+    distinct = materialize(distinct.select("content", "copies", "first.*", load.alias("load")))
 
     roots = _connect(distinct, percent).withColumnRenamed("node", "doc_id")
     root = F.coalesce("root", "doc_id")
@@ -131,7 +131,7 @@ def _connect(sets: DataFrame, percent: int) -> DataFrame:
     members = sets.select(F.col("doc_id").alias("node"), "load").join(known, "node")
     families = members.groupBy("root").agg(F.sum("load").alias("tiles"), F.count("*").alias("members"))
     members = join_lookup(members, families.where("tiles > 0.5"), ["root"], "inner", "members")
-    labels = settle(members.select("node", "root").toDF("doc_id", "family"))
+    labels = materialize(members.select("node", "root").toDF("doc_id", "family"))
     tiling = _Tiling(sets.join(labels, "doc_id", "left"), percent)
     return connected_components(known.union(tiling.links(tiling.all_pairs())))
 
@@ -148,8 +148,8 @@ class _Tiling:
         size_class = F.floor(F.log(4.0, "n_shingles"))
         sets = sets.withColumn("cell", F.xxhash64("home", size_class, matches_own_size, "family"))
         cells = sets.groupBy("cell", "family").agg(F.sum("load").alias("total"), F.count("*").alias("sets"))
-        self._cells = settle(cells.withColumn("tiles", F.ceil("total")))
-        self.crowded = settle(self._cells.where("tiles > 1").select("cell", "tiles", "sets"))
+        self._cells = materialize(cells.withColumn("tiles", F.ceil("total")))
+        self.crowded = materialize(self._cells.where("tiles > 1").select("cell", "tiles", "sets"))
         tile = _tile(F.zeroifnull(F.pmod(F.xxhash64("doc_id"), "tiles")))
         self._sets = join_lookup(sets, self.crowded, ["cell"], frequency="sets").withColumn("tile", tile)
 
@@ -203,14 +203,14 @@ class _Tiling:
         meets_itself = F.count_if(F.col("family").isNull() & (F.col("tiles") > 1)) > 1
         parties = prefixes.groupBy("token", "party").agg(*bounds, meets_itself.alias("meets_itself"))
         neighbours = F.count("*").over(Window.partitionBy("token")) - 1
-        parties = settle(parties.withColumn("neighbours", neighbours).where("neighbours > 0 or meets_itself"))
+        parties = materialize(parties.withColumn("neighbours", neighbours).where("neighbours > 0 or meets_itself"))
 
         in_reach = "a.size <= b.reach and b.size <= a.reach"
         met = parties.alias("a").join(parties.alias("b"), "token").where(in_reach)
         met = met.where("a.party < b.party or a.party = b.party and a.meets_itself")
         met = met.select("token", "a.party", F.col("b.party").alias("other"))
         contested = prefixes.join(parties.select("token"), "token", "semi")
-        postings = settle(contested.groupBy("token", "party", "tile").agg(*bounds))
+        postings = materialize(contested.groupBy("token", "party", "tile").agg(*bounds))
         one_side, other_side = postings.join(met, ["token", "party"]), postings.withColumnRenamed("party", "other")
         pairs = one_side.alias("a").join(other_side.alias("b"), ["token", "other"]).where(in_reach)
         return pairs.select(F.least("a.tile", "b.tile"), F.greatest("a.tile", "b.tile"))

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.arrays import let
 from ticketloom.llm.edit_distance import characters, pair_parities, sketches_allow, within_edits
-from ticketloom.llm.scratch import settle
 from ticketloom.llm.words import WORD
 from ticketloom.scaling.lookups import join_lookup
+from ticketloom.scaling.storage import materialize
 
 TILE_LINES = 256
 
@@ -47,12 +47,12 @@ def remove_repeated_lines(
     keys = let(_wide(line), lambda wide: F.when(_length(wide) >= min_length, _even_keys(wide, edits)))
     keyed = lines.select(*_CONTENT, F.struct(*_PLACE, keys.alias("keys")).alias("line"))
     distinct = keyed.groupBy(_CONTENT).agg(F.min("line").alias("first"), F.count("*").alias("copies"))
-    distinct = settle(distinct.select(*_CONTENT, "copies", "first.*"))
+    distinct = materialize(distinct.select(*_CONTENT, "copies", "first.*"))
 
     # Unless the caller keeps other columns, both joins with the documents share this shuffle of their texts.
     by_id = docs.drop("removed_lines").repartition("doc_id")
     near_copies = _near_copies(_bucket_members(distinct, edits + 1), by_id, edits, tile_lines)
-    removed = settle(_later_copies(lines, distinct)).union(near_copies)
+    removed = materialize(_later_copies(lines, distinct)).union(near_copies)
     listed = removed.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
     marked = by_id.join(listed, "doc_id", "left")
     numbers = F.col("removed_lines")
@@ -118,12 +118,12 @@ def _bucket_members(distinct: DataFrame, segments: int) -> DataFrame:
     """The entries of the buckets in which a segment meets anything else: `key`, the line's place, and its role."""
     indexed = distinct.select(*_PLACE, F.explode(F.slice("keys", 1, segments)).alias("key"))
     probes = distinct.select(*_PLACE, F.explode(F.slice("keys", segments + 1, F.size("keys"))).alias("key"))
-    index = settle(indexed.groupBy("key").count())
-    hits = settle(join_lookup(probes, index, ["key"], "inner", "count"))
+    index = materialize(indexed.groupBy("key").count())
+    hits = materialize(join_lookup(probes, index, ["key"], "inner", "count"))
     met = index.where("count > 1").union(hits.select("key", "count")).distinct()
     owners = join_lookup(indexed, met, ["key"], "inner", "count")
     members = owners.withColumn("is_indexed", F.lit(True)).unionByName(hits.withColumn("is_indexed", F.lit(False)))
-    return settle(members.drop("count"))
+    return materialize(members.drop("count"))
 
 
 def _with_text(members: DataFrame, docs: DataFrame) -> DataFrame:
@@ -158,7 +158,7 @@ def _cuts_by_difference(crowds: DataFrame, edits: int) -> DataFrame:
     inner = F.percentile_approx(place, [cut / (edits + 1) for cut in range(1, edits + 1)])
     cuts = F.concat(F.array(F.lit(0)), F.transform(inner, lambda at: F.least(at + 1, "length")), F.array("length"))
     compared = join_lookup(crowds, pivots, ["key"], "inner", "lines")
-    return settle(compared.groupBy("key", "lines", "length").agg(cuts.alias("cuts")).dropna())
+    return materialize(compared.groupBy("key", "lines", "length").agg(cuts.alias("cuts")).dropna())
 
 
 def _recut(crowds: DataFrame, edits: int) -> DataFrame:
@@ -180,9 +180,9 @@ def _recut(crowds: DataFrame, edits: int) -> DataFrame:
     roles = with_cuts.withColumn("role", F.explode(let(_wide(F.col("line")), choices)))
     entries = roles.select(F.col("key").alias("crowd"), "lines", *_PLACE, "line", "sketch", "role.*")
     meeting = F.when(F.max("is_indexed"), F.count("*")).otherwise(0)
-    buckets = settle(entries.groupBy("crowd", "lines", "key").agg(meeting.alias("count")))
+    buckets = materialize(entries.groupBy("crowd", "lines", "key").agg(meeting.alias("count")))
     work = buckets.groupBy("crowd", "lines").agg(F.sum(F.pow("count", 2)).alias("comparisons"))
-    eased = settle(work.where("2 * comparisons < pow(lines, 2)").select("crowd"))
+    eased = materialize(work.where("2 * comparisons < pow(lines, 2)").select("crowd"))
 
     shared = buckets.where("count > 1").join(eased, "crowd", "semi").select("key", "count")
     unchanged = crowds.join(eased.toDF("key"), "key", "anti")
@@ -195,11 +195,11 @@ def _near_copies(members: DataFrame, docs: DataFrame, edits: int, tile_lines: in
     A crowded bucket is cut into tiles of about `tile_lines`, and a group holds two tiles at most. The search stops
     at a line's first match, and no pairs are emitted.
     """
-    sizes, tiles = settle(members.groupBy("key").count()), F.ceil(F.col("count") / tile_lines)
+    sizes, tiles = materialize(members.groupBy("key").count()), F.ceil(F.col("count") / tile_lines)
     entries = _with_text(join_lookup(members, sizes, ["key"], "inner", "count"), docs)
     is_crowded = tiles > _RECUT_FROM_TILES
     if not sizes.where(is_crowded).isEmpty():
-        entries = settle(entries)
+        entries = materialize(entries)
         entries = entries.where(~is_crowded).unionByName(_recut(entries.where(is_crowded), edits))
 
     entries = entries.withColumn("tile", F.pmod(F.xxhash64(*_PLACE), tiles))

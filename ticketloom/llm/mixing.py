@@ -10,9 +10,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketloom.llm.scratch import settle
 from ticketloom.llm.words import WORD, words
 from ticketloom.scaling.lookups import join_lookup
+from ticketloom.scaling.storage import materialize
 
 _POINTS_PER_CELL = 256
 _SOURCE_BINS = 256
@@ -23,7 +23,7 @@ _SHUFFLING_PRIME = 6_364_136_223_846_793_061
 
 def document_sizes(docs: DataFrame) -> DataFrame:
     """A stored table of `doc_id`, `source` and `size` in words (0 for null). Rows equal in all three count once."""
-    return settle(docs.select("doc_id", "source", F.size(words("text")).cast("bigint").alias("size")).distinct())
+    return materialize(docs.select("doc_id", "source", F.size(words("text")).cast("bigint").alias("size")).distinct())
 
 
 def source_key(source: str = "source") -> Column:
@@ -39,7 +39,7 @@ def source_targets(sizes: DataFrame, weights: DataFrame, scale: float = 1.0, max
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     given = weights.groupBy(source_key().alias("key")).agg(F.sum(F.col("weight").cast("double")).alias("weight"))
-    sources = settle(totals.withColumn("key", source_key()).join(given.where("weight > 0"), "key", "left"))
+    sources = materialize(totals.withColumn("key", source_key()).join(given.where("weight > 0"), "key", "left"))
     weight, cap = F.zeroifnull("weight"), F.col("source_size") * float(max_epochs)
 
     level = 0.0
@@ -66,7 +66,7 @@ def schedule(sizes: DataFrame, targets: DataFrame, block_tokens: int = 2048, see
     sources = targets.where(quota > 0).select(source_key().alias("key"), "source_size", quota.alias("quota"))
     sources = sources.withColumn("blocks", _divided(F.col("quota") + block_tokens - 1, block_tokens))
     sources = sources.withColumns({"all": F.lit(0), "bin": F.pmod(F.xxhash64("key"), F.lit(_SOURCE_BINS))})
-    sources = settle(_with_sum_before(sources, ["all"], ["key"], F.col("blocks")).drop("all"))
+    sources = materialize(_with_sum_before(sources, ["all"], ["key"], F.col("blocks")).drop("all"))
     pieces = _cut_into_blocks(sizes, sources, block_tokens, seed).join(_slots(sources, seed), ["key", "block"])
     return pieces.select("slot", "offset", "doc_id", "source", "size", "epoch", "start", "length")
 
@@ -92,7 +92,7 @@ def repeat_documents(docs: DataFrame, pieces: DataFrame, seed: int = 0) -> DataF
 
     rows = docs.where(F.col("text").rlike(WORD)).select(key, "doc_id", F.struct("*").alias("row"))
     uses = F.filter("epochs", lambda last: _lot(last["epoch"], seed) <= last["lot"])
-    return join_lookup(rows, settle(limits), ["key"], "inner").select("row", F.explode(uses)).select("row.*")
+    return join_lookup(rows, materialize(limits), ["key"], "inner").select("row", F.explode(uses)).select("row.*")
 
 
 def golden_stride(slots: int) -> int:

@@ -10,6 +10,7 @@ from ticketloom.llm.language_id import fit_language_model, identify_language
 from ticketloom.llm.line_dedup import remove_repeated_lines
 from ticketloom.llm.quality import assess_quality
 from ticketloom.llm.resampling import fit_importance, resample
+from ticketloom.llm.scratch import frees_shuffles
 from ticketloom.llm.substring_dedup import remove_repeated_windows
 from ticketloom.llm.suffix_dedup import remove_earlier_passages
 from ticketloom.llm.top_k import top_k
@@ -69,6 +70,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_language(spread(docs, "doc_id"), model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+@frees_shuffles
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to their targets, and tell how many words the mix takes from each document."""
     sizes = mixing.document_sizes(read_corpus_table(spark, data_dir))
@@ -78,6 +80,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+@frees_shuffles
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line of the corpus within two edits."""
     cleaned = remove_repeated_lines(spread(read_corpus_table(spark, data_dir), "doc_id"))
@@ -91,6 +94,7 @@ def sentencepiece(spark: SparkSession, data_dir: str, model_path: str | None = N
     return encoded.withColumn("n_tokens", F.zeroifnull(F.array_size("token_ids")).cast("bigint"))
 
 
+@frees_shuffles
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, by five-word shingles and a similarity of 0.8."""
     return near_duplicate_groups(read_corpus_table(spark, data_dir))
@@ -117,6 +121,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessed.withColumn("n_failed_lines", n_failed_lines).drop("line_faults", "clean_text")
 
 
+@frees_shuffles
 def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages in `output_dir` and read them back. A response is measured on the bytes that were read."""
     folder = output_folder(spark, output_dir)
@@ -136,6 +141,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+@frees_shuffles
 def url_filter(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:
     """Every page's address and verdict, by the Parquet table of rules at `rules_path` or else by `URL_RULES`."""
     rules = spark.read.parquet(rules_path) if rules_path else rule_table(spark, URL_RULES)
@@ -143,6 +149,7 @@ def url_filter(spark: SparkSession, data_dir: str, rules_path: str | None = None
     return judged.select("page_id", "host", "path", "rule", "verdict", "canonical_rule")
 
 
+@frees_shuffles
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each source lies from the others of its language, and the ten terms that mark it most."""
     return audit_sources(spread(read_corpus_table(spark, data_dir), "doc_id"))

@@ -1,29 +1,31 @@
-"""Intermediate tables and files in the folder that all executors share."""
+"""Scratch space: shuffle files, and files in the folder that all executors share."""
 
 import os
+from collections.abc import Callable
+from functools import wraps
 from urllib.parse import quote, urlsplit
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from ticketloom.scaling.storage import materialize
+from ticketloom.session import default_setting
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """`materialize`, and free the shuffle files behind the table at once, unless the session says otherwise.
+def frees_shuffles(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorates a job so that each of its steps frees its shuffle files as it ends, unless the session says otherwise.
 
-    Spark would keep them until its next garbage collection, so that a job's disk use adds up over its steps.
+    Spark would keep them until its next garbage collection, so that the job's disk use would add up over its steps.
+    Operators change no setting; a caller who uses them directly can turn this one on for the whole session.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(_FREE_SHUFFLES, None) is not None:
-        return materialize(rows)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
-        return materialize(rows)
-    finally:
-        settings.unset(_FREE_SHUFFLES)
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: object, **options: object) -> DataFrame:
+        with default_setting(spark, FREE_SHUFFLES, "true"):
+            return job(spark, *arguments, **options)
+
+    return run
 
 
 def file_system(location: str) -> tuple[fs.FileSystem, str]:

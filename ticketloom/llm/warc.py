@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ticketloom.llm.scratch import file_system, settle
+from ticketloom.llm.scratch import file_system
 from ticketloom.llm.seekable import SeekableReader, SeekableWriter
 from ticketloom.scaling.lookups import join_lookup
+from ticketloom.scaling.storage import materialize
 
 FRAME_BYTES = 2**18
 BUNDLE_BYTES = 2**30
@@ -72,11 +73,12 @@ def write_archive(
     rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), payload.alias("payload"))
     rows = rows.withColumns({"size": F.octet_length("payload"), "digest": F.sha2("payload", 256)})
 
-    digests = settle(rows.where(F.col("size") >= min_revisit_bytes).dropna(subset="page_id").drop("payload", "size"))
+    large = rows.where(F.col("size") >= min_revisit_bytes).dropna(subset="page_id")
+    digests = materialize(large.drop("payload", "size"))
     first = F.min(F.struct("page_id", "url", "digest")).alias("original")
     originals = digests.groupBy("digest").agg(first, F.count("*").alias("copies")).where("copies > 1")
     revisits = join_lookup(digests, originals, ["digest"], "inner", "copies").where("page_id > original.page_id")
-    revisits = settle(revisits.select("page_id", "digest", "original").distinct())
+    revisits = materialize(revisits.select("page_id", "digest", "original").distinct())
 
     date = (captured or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_bundles, f"{folder}/bundles", date, frame_bytes, bundle_bytes)
