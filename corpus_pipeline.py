@@ -14,10 +14,10 @@ from ticketloom.llm.jaccard_join import near_duplicate_groups
 from ticketloom.llm.language_id import UNDETERMINED, fit_language_model, identify_language
 from ticketloom.llm.line_dedup import remove_repeated_lines
 from ticketloom.llm.queries import read_corpus_table, rotating_targets
-from ticketloom.llm.scratch import settle
 from ticketloom.llm.words import WORD
 from ticketloom.scaling.ranking import first_per_key
 from ticketloom.scaling.sizing import spread
+from ticketloom.scaling.storage import materialize
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.6
@@ -53,7 +53,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     docs = docs.select(COLUMNS)
     ids = near_duplicate_groups(docs).groupBy("doc_id", "component_id").count()
-    affected = settle(ids.where("doc_id != component_id or count > 1"))
+    affected = materialize(ids.where("doc_id != component_id or count > 1"))
     repeated = docs.join(affected.where("doc_id = component_id"), "doc_id", "semi")
     return docs.join(affected, "doc_id", "anti").union(first_per_key(repeated, ["doc_id"], F.struct(*COLUMNS)))
 
@@ -90,5 +90,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`, storing each result as Parquet in the shared scratch folder."""
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        docs = materialize(stage(spark, docs, sf_dir))
     return docs
