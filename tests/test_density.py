@@ -1,23 +1,105 @@
-"""Crowds are found however unevenly the hyperplanes deal the points."""
+"""The cosine index and the search for crowds give what brute force gives, with far fewer comparisons."""
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from ticketloom.functions.vectors import from_matrix, unit_rows
-from ticketloom.operators.density import crowded_points
+from ticketloom.operators import cosine_index
+from ticketloom.operators.clustering import fit_dense_groups
+from ticketloom.operators.cosine_index import CosineIndex
 from ticketloom.scaling.storage import materialize
 
 
-def test_loose_groups_are_found_in_a_pool_with_a_common_direction(spark):
-    draw = np.random.default_rng(1)
-    planted = 0.6 * draw.normal(size=(30, 1, 256)) + 0.8 * draw.normal(size=(30, 16, 256))
-    own = unit_rows(np.vstack([*planted, draw.normal(size=(1_500, 256))]))
-    common = unit_rows(draw.normal(size=(1, 256)))
-    vectors = unit_rows(3 * common + own).astype(np.float32)
-    is_dense = (vectors @ vectors.T >= 0.925).sum(axis=1) > 12
-    pool = pa.table({"key": np.arange(len(vectors)), "embedding": from_matrix(vectors), "weight": [1] * len(vectors)})
+def sets_of(seed: int, sizes: list[int], spread: float, width: int = 64) -> np.ndarray:
+    """Unit vectors, scattered in sets of these sizes around unrelated directions."""
+    draw = np.random.default_rng(seed)
+    originals = np.repeat(draw.normal(size=(len(sizes), width)), sizes, axis=0)
+    return unit_rows(originals + spread * draw.normal(size=originals.shape))
 
-    crowded = crowded_points(materialize(spark.createDataFrame(pool)), close=0.925, bucket_rows=64)
-    is_found = np.isin(pool["key"], crowded.select("key").toArrow()["key"])
-    assert is_found[is_dense].mean() >= 0.9
-    assert ((vectors[is_found] @ vectors.T >= 0.925).sum(axis=1) > 5).all()
+
+def pool_of(spark, vectors, near=0.5, weight=1):
+    columns = {"weight": np.full(len(vectors), weight), "near": np.full(len(vectors), near)}
+    table = pa.table({"key": np.arange(len(vectors)), "embedding": from_matrix(vectors), **columns})
+    return materialize(spark.createDataFrame(table))
+
+
+def rows_around(index: CosineIndex, size: int, **options) -> np.ndarray:
+    counted, rows = index.rows_around(index.points, **options).toArrow(), np.zeros(size, int)
+    rows[counted["key"]] = counted["rows"]
+    return rows
+
+
+@pytest.fixture
+def comparisons(spark, monkeypatch):
+    """Runs a function, and tells how many cosines the index computed for it: with pivots, centres and points."""
+    counter = spark.sparkContext.accumulator(0)
+
+    def counting(left, right):
+        counter.add(len(left) * len(right))
+        return left @ right.T
+
+    def measure(work):
+        before = counter.value
+        work()
+        return counter.value - before
+
+    monkeypatch.setattr(cosine_index, "_cosines", counting)
+    return measure
+
+
+@pytest.mark.parametrize("width", [3, 64])
+def test_counts_are_those_of_brute_force(spark, width):
+    draw = np.random.default_rng(width)
+    parts = [sets_of(1, [6] * 50, 0.1, width), sets_of(2, [40] * 5, 0.9, width), sets_of(3, [1] * 200, 0, width)]
+    vectors = np.vstack([*parts, sets_of(4, [400], 0, width), np.zeros((3, width)), -parts[0][:9]])
+    near, weights = draw.uniform(0.2, 0.99, len(vectors)), draw.integers(1, 2**33, len(vectors))
+    index = CosineIndex.build(pool_of(spark, vectors, near, weights), tile_points=100)
+    assert rows_around(index, len(vectors)).tolist() == ((vectors @ vectors.T >= near) @ weights).tolist()
+    assert index.points.groupBy("block", "tile").count().where("count > 150").isEmpty()
+
+
+def test_loose_groups_are_counted_in_a_pool_with_a_common_direction(spark):
+    own = np.vstack([sets_of(1, [16] * 30, 4 / 3, 256), sets_of(2, [1] * 1_500, 0, 256)])
+    vectors = unit_rows(3 * sets_of(3, [1], 0, 256) + own)
+    expected = (vectors @ vectors.T >= 0.925).sum(axis=1)
+    index = CosineIndex.build(pool_of(spark, vectors, 0.925), tile_points=256)
+    assert (expected > 12).sum() > 400 and rows_around(index, len(vectors)).tolist() == expected.tolist()
+
+
+def test_groups_are_those_of_brute_force_however_the_pool_is_tiled(spark):
+    parts = [sets_of(1, [900, 10, 11], 0.1, 256), sets_of(2, [300] + [12] * 20, 0.8, 256)]
+    vectors = np.vstack([*parts, sets_of(3, [9] * 30, 0.1, 256), sets_of(4, [1] * 1_000, 0, 256)])
+    is_near, expected = vectors @ vectors.T >= 0.5, set()
+    while is_near.sum(axis=1).max() >= 10:
+        members = np.flatnonzero(is_near[is_near.sum(axis=1).argmax()])
+        expected.add(tuple(members))
+        is_near[members] = is_near[:, members] = False
+
+    for tile_points in (128, 4_096):
+        places = fit_dense_groups(pool_of(spark, vectors), 0, tile_points=tile_points).nearest(vectors)[0]
+        assert len(expected) == 24 and {tuple(np.flatnonzero(places == n)) for n in set(places) - {-1}} == expected
+
+
+@pytest.mark.parametrize("size, spread, growth", [(6, 0.05, 3), (200, 0.8, 2.3)], ids=["sparse copies", "loose crowds"])
+def test_twice_the_pool_is_far_from_four_times_the_work(spark, comparisons, size, spread, growth):
+    def work(rows: int) -> int:
+        pool = pool_of(spark, sets_of(0, [size] * (rows // size), spread))
+        return comparisons(lambda: fit_dense_groups(pool, 0))
+
+    smaller, larger = work(6_000), work(12_000)
+    assert larger <= growth * smaller
+
+
+def test_askers_stay_with_their_own_cluster(spark, comparisons):
+    vectors, counts = sets_of(0, [300] * 40, 0.1, 128), []
+    index = CosineIndex.build(pool_of(spark, vectors), tile_points=300)
+    work = comparisons(lambda: counts.extend(rows_around(index, len(vectors))))
+    assert set(counts) == {300} and work < 100 * len(vectors)
+
+
+def test_probes_bound_the_work_among_unrelated_points_and_find_most_neighbours(spark, comparisons):
+    vectors, counts = np.vstack([sets_of(1, [16] * 20, 0.3), sets_of(2, [1] * 8_000, 0)]), []
+    index = CosineIndex.build(pool_of(spark, vectors, 0.7), tile_points=128)
+    work = comparisons(lambda: counts.extend(rows_around(index, len(vectors), probes=8)))
+    assert max(counts) == 16 and np.mean(counts[:320]) >= 0.9 * 16 and work < len(vectors) ** 2 / 6

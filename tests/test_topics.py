@@ -15,6 +15,7 @@ from ticketloom.functions.vectors import from_matrix, pack, unit_rows
 from ticketloom.models.baselines import hashing_encoder, topic_encoder
 from ticketloom.operators import clustering
 from ticketloom.operators.clustering import discover, fit_dense_groups
+from ticketloom.operators.cosine_index import SAMPLE_PER_PIVOT
 from ticketloom.operators.topic_model import TopicModel
 from ticketloom.operators.topic_terms import with_ngrams
 from ticketloom.plans import chat, streams_sql, topics
@@ -198,30 +199,30 @@ def test_outlier_pool_yields_tight_groups_that_cover_its_dense_regions(spark, me
     assert len(table_records(tmp_path, "remaining_pool")) == (groups == -1).sum()
 
 
-def test_draws_go_on_until_every_dense_region_has_a_group(spark):
+def test_rounds_go_on_until_every_dense_region_has_a_group(spark):
     places = [place for place in range(30) for _ in range(12)] + [40, 41, 42]
     rows = [(key, axis(place), 1) for key, place in enumerate(places)]
-    groups = fit_dense_groups(frame(spark, rows, "key int, embedding array<float>, weight int"), 5, draw_size=16)
+    groups = fit_dense_groups(frame(spark, rows, "key int, embedding array<float>, weight int"), 5, most_leaders=16)
     assert sorted(groups.centres.argmax(axis=1)) == list(range(30)) and sorted(groups.topics) == list(range(5, 35))
 
 
-def test_only_leaders_of_large_enough_groups_are_fetched(spark, monkeypatch):
+def test_only_pivot_samples_and_leaders_of_large_enough_groups_are_fetched(spark, monkeypatch):
     draw = np.random.default_rng(8)
     originals = np.repeat(draw.normal(size=(703, 128)), [10] * 3 + [7] * 700, axis=0)
     vectors = unit_rows(originals + 0.05 * draw.normal(size=originals.shape)).astype(np.float32)
     pool = pa.table({"key": np.arange(len(vectors)), "embedding": from_matrix(vectors), "weight": [1] * len(vectors)})
-    points, fetched = materialize(spark.createDataFrame(pool)), []
+    points, fetched, samples = materialize(spark.createDataFrame(pool)), [], []
     to_arrow = type(points).toArrow
 
     def counting(rows):
         table = to_arrow(rows)
-        fetched.append(len(table) * ("embedding" in rows.columns))
+        (samples if rows.columns == ["embedding"] else fetched).append(len(table) * ("embedding" in rows.columns))
         return table
 
     monkeypatch.setattr(type(points), "toArrow", counting)
     groups = fit_dense_groups(points, 0)
     assert groups.sizes.tolist() == [10] * 3 and (groups.nearest(vectors[:30])[0] >= 0).all()
-    assert sum(fetched) <= 10
+    assert sum(fetched) <= 10 and max(samples) <= SAMPLE_PER_PIVOT * len(vectors) ** 0.5
 
 
 @pytest.mark.parametrize("seed, spread", [(1, 0.3), (2, 0.3), (3, 0.65)])

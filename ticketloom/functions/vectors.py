@@ -12,6 +12,8 @@ from ticketloom.functions.arrays import Array, let, total
 ROWS_PER_CHUNK = 512
 
 _PACKED = np.dtype("<f4")
+# Cosines this close are a tie: matrix products differ in the last bits with the shape of a batch.
+_TIE_MARGIN = 1e-13
 
 
 def dot(left: Array, right: Array) -> Column:
@@ -96,6 +98,12 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)[:, None]
 
 
+def highest(cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each row's highest cosine, the earliest on ties, and that cosine."""
+    best = cosines.max(axis=1)
+    return (cosines >= best[:, None] - _TIE_MARGIN).argmax(axis=1), best
+
+
 def add_rows(target: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
     """Add each of `rows` to the row of the contiguous `target` at its place. Places may repeat."""
     cells = places[:, None] * target.shape[1] + np.arange(target.shape[1])

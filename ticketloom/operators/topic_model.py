@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.batches import batch_udf
-from ticketloom.functions.vectors import chunks, from_matrix, to_matrix, unit_rows
+from ticketloom.functions.vectors import chunks, from_matrix, highest, to_matrix, unit_rows
 from ticketloom.models.interfaces import Encoder
 from ticketloom.operators.inference import embed
 from ticketloom.scaling.partial_sums import PartialSums
@@ -21,9 +21,6 @@ OUTLIER = -1
 # A model goes to every task, so its centres may hold this many numbers at most (64 MB).
 MAX_MODEL_NUMBERS = 8_000_000
 
-# Cosines this close are a tie: matrix products differ in the last bits with the shape of a batch.
-_TIE_MARGIN = 1e-13
-
 
 @dataclass(frozen=True, eq=False)
 class TopicModel:
@@ -58,7 +55,7 @@ class TopicModel:
 
     def nearest(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each vector, the place of its centre in the model (-1 for an outlier) and the highest cosine."""
-        places, best = _highest(unit_rows(vectors) @ self.directions.T)
+        places, best = highest(unit_rows(vectors) @ self.directions.T)
         return np.where(best >= self.min_cosine, places, -1), best
 
     def select(self, places: np.ndarray) -> "TopicModel":
@@ -104,7 +101,7 @@ class TopicModel:
             others[np.linalg.norm(others, axis=1) <= 1e-9 * np.linalg.norm(vectors[rows], axis=1)] = 0
             to_others = np.einsum("ij,ij->i", unit_rows(vectors[rows]), unit_rows(others))
             cosines[rows, own] = np.where(self.sizes[own] > 1, to_others, -np.inf)
-            return _highest(cosines)
+            return highest(cosines)
 
         @batch_udf("predicted bigint, confidence double")
         def left_out(topics: pa.Array, embeddings: pa.Array) -> pa.Array:
@@ -168,12 +165,6 @@ class TopicModel:
         )
 
 
-def _highest(cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The place of each row's highest cosine, the earliest on ties, and that cosine."""
-    best = cosines.max(axis=1)
-    return (cosines >= best[:, None] - _TIE_MARGIN).argmax(axis=1), best
-
-
 def add_members(sums: np.ndarray, members: np.ndarray, vectors: np.ndarray, weights: np.ndarray) -> None:
     """To each row of `sums`, add the count, the weights and the vectors of the points that `members` marks."""
     members = members.astype(float)
@@ -182,13 +173,14 @@ def add_members(sums: np.ndarray, members: np.ndarray, vectors: np.ndarray, weig
     sums[:, 2:] += members @ vectors
 
 
-def learn_centres(tickets: DataFrame) -> TopicModel:
-    """The model in which each `topic` from 0 up has the mean `embedding` of its tickets as centre."""
+def centre_cells(tickets: DataFrame) -> DataFrame:
+    """For each `topic` from 0 up and each `place` of its tickets' `embedding`: their `mean`, and their number."""
     numbers = tickets.where(F.col("topic") >= 0).select("topic", F.posexplode("embedding").alias("place", "x"))
-    means = numbers.groupBy("topic", "place").agg(F.avg("x").alias("mean"), F.count("*").alias("tickets"))
-    cells = collect_bounded(means, MAX_MODEL_NUMBERS)
-    if cells is None:
-        raise ValueError(f"There are too many topics: a model may hold {MAX_MODEL_NUMBERS} numbers at most.")
+    return numbers.groupBy("topic", "place").agg(F.avg("x").alias("mean"), F.count("*").alias("tickets"))
+
+
+def model_from_cells(cells: pa.Table) -> TopicModel:
+    """The model that fetched `centre_cells` make up."""
     topics, firsts, rows = np.unique(cells["topic"].to_numpy(), return_index=True, return_inverse=True)
     places = cells["place"].to_numpy()
     centres = np.zeros((len(topics), places.max(initial=-1) + 1))
@@ -196,6 +188,14 @@ def learn_centres(tickets: DataFrame) -> TopicModel:
     return TopicModel(topics.astype(np.int64), cells["tickets"].to_numpy()[firsts], centres)
 
 
+def learn_centres(tickets: DataFrame) -> TopicModel:
+    """The model in which each `topic` from 0 up has the mean `embedding` of its tickets as centre."""
+    cells = collect_bounded(centre_cells(tickets), MAX_MODEL_NUMBERS)
+    if cells is None:
+        raise ValueError(f"There are too many topics: a model may hold {MAX_MODEL_NUMBERS} numbers at most.")
+    return model_from_cells(cells)
+
+
 def refine(tickets: DataFrame, min_cosine: float = 0.25, max_passes: int = 10) -> DataFrame:
     """Relabel tickets by their nearest centre and retrain, until the labels settle. Topic ids keep their meaning.
 
