@@ -93,6 +93,8 @@ SQL_OF_JOB = {
     subtopics.generate_with_retries: subtopics_sql.RETRIED_ANSWERS,
     chat.assign_topics: chat_sql.ASSIGNED_TOPICS,
     chat.evaluate_topic_router: chat_sql.LEAVE_ONE_OUT_ROUTING,
+    chat.calibrate_topic_router: chat_sql.CALIBRATED_REQUESTS,
+    chat.outlier_pool_density: chat_sql.POOL_NEIGHBOURS,
     chat.rank_subtopics: chat_sql.RANKED_SUBTOPICS,
     chat.route_messages: chat_sql.ROUTED_MESSAGES,
     chat.parse_chat_replies: chat_sql.PARSED_CHAT_REPLIES,

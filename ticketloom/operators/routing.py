@@ -12,6 +12,7 @@ from ticketloom.operators.candidates import with_ranked_candidates
 from ticketloom.operators.clustering import extend, fit_dense_groups
 from ticketloom.operators.subtopics import with_schemas
 from ticketloom.operators.topic_model import TopicModel, learn_centres
+from ticketloom.operators.topic_table import Topics, learn_topics
 from ticketloom.scaling.storage import materialize
 
 NO_SCHEMA = "N/A"
@@ -36,7 +37,7 @@ class Router:
     With `decimals`, cosines to subtopics are rounded, so that near ties go to the earlier one.
     """
 
-    model: TopicModel
+    model: Topics
     subtopics: DataFrame
     schemas: DataFrame
     min_confidence: float = 0.1
@@ -76,13 +77,17 @@ def confidence_quantiles(
     return by_topic.select("topic", "requests", F.inline(pairs)).select("topic", "percent", "requests", "confidence")
 
 
+def cross_validated(tickets: DataFrame, topics: Topics) -> DataFrame:
+    """Each ticket with a `topic` and an `embedding`, routed by the `topics` that all the others give."""
+    return topics.assign_left_out(tickets.dropna(subset=["topic", "embedding"]).select("topic", "embedding"))
+
+
 def threshold_outcomes(tickets: DataFrame, percents: Sequence[int] = range(5, 100, 5)) -> DataFrame:
     """For each confidence limit: how many labelled tickets would be routed rightly, wrongly, or not at all.
 
     Every ticket is routed by centres learned from all the others, so the counts are those of unseen tickets.
     """
-    labelled = tickets.dropna(subset=["topic", "embedding"]).select("topic", "embedding")
-    tested = learn_centres(labelled).assign_left_out(labelled)
+    tested = cross_validated(tickets, learn_topics(tickets))
     is_known, is_right = F.col("topic") >= 0, F.col("predicted") == F.col("topic")
     kind = F.when(~is_known, "outlier").when(is_right, "right").otherwise("wrong")
     limits = F.lit(list(percents))
@@ -104,7 +109,7 @@ def threshold_outcomes(tickets: DataFrame, percents: Sequence[int] = range(5, 10
     )
 
 
-def unmatched_openers(requests: DataFrame, model: TopicModel, below: float = POOL_BELOW_CONFIDENCE) -> DataFrame:
+def unmatched_openers(requests: DataFrame, model: Topics, below: float = POOL_BELOW_CONFIDENCE) -> DataFrame:
     """The requests that open a case and fit no topic well, with the nearest `topic` and its `confidence`."""
     openers = with_message(requests).where(F.size(or_empty("history")) == 0)
     assigned = model.assign(openers.select("request_id", "conv_id", "message", "embedding"))

@@ -1,6 +1,7 @@
 """Routing and triage of logged chats. Without a model, replies are the ones that the log recorded."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,15 @@ from ticketloom.functions.replies import chat_reply
 from ticketloom.models import baselines
 from ticketloom.models.interfaces import LanguageModel
 from ticketloom.operators import conversations, routing, triage
+from ticketloom.operators.calibration import Calibration, calibrate
 from ticketloom.operators.candidates import with_ranked_candidates
+from ticketloom.operators.density import count_neighbours
 from ticketloom.operators.routing import Router, delivered_once, with_message
-from ticketloom.operators.topic_model import OUTLIER, TopicModel, learn_centres
+from ticketloom.operators.topic_model import MAX_MODEL_NUMBERS, OUTLIER, TopicModel, learn_centres
+from ticketloom.operators.topic_table import Topics, learn_topics, load_topics
 from ticketloom.plans.desk import FIELD_PATTERNS
 from ticketloom.plans.subtopics import read_subtopics
-from ticketloom.scaling.storage import exists, output_folder, run_together, save_table
+from ticketloom.scaling.storage import exists, materialize, output_folder, run_together, save_table
 from ticketloom.sources.tables import read_table
 from ticketloom.streaming.outliers import pool_table
 
@@ -22,6 +26,7 @@ __all__ = [
     "assign_topics",
     "approx_confidence_quantiles",
     "evaluate_topic_router",
+    "calibrate_topic_router",
     "rank_subtopics",
     "route_messages",
     "parse_chat_replies",
@@ -31,6 +36,7 @@ __all__ = [
     "extract_fields",
     "triage_conversations",
     "triage_outcomes",
+    "outlier_pool_density",
     "refit_on_outliers",
 ]
 
@@ -42,10 +48,20 @@ def read_topic_model(spark: SparkSession, data_dir: str) -> TopicModel:
     return learn_centres(read_table(spark, data_dir, "topic_tickets"))
 
 
+def read_topics(spark: SparkSession, data_dir: str, max_numbers: int = MAX_MODEL_NUMBERS) -> Topics:
+    """The same for a model of any size: centres that hold more than `max_numbers` stay a table."""
+    if exists(spark, f"{data_dir}/topic_model"):
+        return load_topics(spark, f"{data_dir}/topic_model")
+    return learn_topics(read_table(spark, data_dir, "topic_tickets"), max_numbers)
+
+
 def read_router(spark: SparkSession, data_dir: str) -> Router:
-    """The topic model and both catalogs, ready to route."""
+    """The topics and both catalogs, ready to route. A saved `calibration.parquet` sets the limit for escalating."""
     schemas = read_table(spark, data_dir, "field_schemas")
-    return Router(read_topic_model(spark, data_dir), read_subtopics(spark, data_dir), schemas)
+    router = Router(read_topics(spark, data_dir), read_subtopics(spark, data_dir), schemas)
+    if exists(spark, calibration := f"{data_dir}/calibration.parquet"):
+        return replace(router, min_confidence=Calibration.load(spark, calibration).min_cosine)
+    return router
 
 
 def logged_reply() -> Column:
@@ -57,9 +73,12 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_message(read_table(spark, data_dir, "chat_requests"))
 
 
-def assign_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every chat message its nearest topic and a confidence."""
-    assigned = read_topic_model(spark, data_dir).assign(_messages(spark, data_dir))
+def assign_topics(spark: SparkSession, data_dir: str, max_numbers: int = MAX_MODEL_NUMBERS) -> DataFrame:
+    """Give every chat message its nearest topic and a confidence.
+
+    Centres of up to `max_numbers` go to the messages. Beyond that, the messages go to an index of the centres.
+    """
+    assigned = read_topics(spark, data_dir, max_numbers).assign(_messages(spark, data_dir))
     return delivered_once(assigned.select("request_id", "topic", "confidence"))
 
 
@@ -73,9 +92,37 @@ def evaluate_topic_router(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.threshold_outcomes(read_table(spark, data_dir, "topic_tickets"))
 
 
+def calibrate_topic_router(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **limits: float
+) -> DataFrame:
+    """Turn routing confidence into the probability that the topic is right, and apply that to all chat messages.
+
+    Writes `topic_model` and `calibration.parquet`. Placed in a data folder, they set its router's topics and its limit
+    for escalating. `limits` are the probabilities `escalate_below` and `outlier_below`.
+    """
+    folder, tickets = output_folder(spark, output_dir), read_table(spark, data_dir, "topic_tickets")
+    topics = learn_topics(tickets)
+    calibration = calibrate(routing.cross_validated(tickets, topics), **limits)
+    run_together(
+        spark,
+        lambda: topics.save(spark, f"{folder}/topic_model"),
+        lambda: calibration.save(spark, f"{folder}/calibration.parquet"),
+    )
+    return score_requests(read_table(spark, data_dir, "chat_requests"), folder)
+
+
+def score_requests(requests: DataFrame, router_dir: str) -> DataFrame:
+    """Each message's topic and the probability that it is right, by what `calibrate_topic_router` saved."""
+    spark = requests.sparkSession
+    assigned = load_topics(spark, f"{router_dir}/topic_model").assign(with_message(requests))
+    calibration = Calibration.load(spark, f"{router_dir}/calibration.parquet")
+    scored = calibration.apply(delivered_once(assigned.select("request_id", "topic", "confidence")))
+    return scored.withColumn("min_confidence", F.lit(calibration.min_confidence).cast("double"))
+
+
 def rank_subtopics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all candidate subtopics of each chat message, to review routing and tune its limit."""
-    assigned = read_topic_model(spark, data_dir).assign(_messages(spark, data_dir))
+    assigned = read_topics(spark, data_dir).assign(_messages(spark, data_dir))
     ranked = with_ranked_candidates(assigned, read_subtopics(spark, data_dir)).select("request_id", "topic", "ranked")
     candidates = delivered_once(ranked).select("request_id", "topic", F.posexplode("ranked"))
     return candidates.selectExpr("request_id", "pos + 1 AS rank", "topic", "col.phrase AS subtopic", "col.similarity")
@@ -148,16 +195,30 @@ def triage_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.case_outcomes(triage_conversations(spark, data_dir))
 
 
+def _read_pool(spark: SparkSession, data_dir: str, topics: Topics, stream_dir: str | None) -> DataFrame:
+    if stream_dir:
+        return pool_table(spark, stream_dir).read()
+    return delivered_once(routing.unmatched_openers(read_table(spark, data_dir, "chat_requests"), topics))
+
+
+def outlier_pool_density(
+    spark: SparkSession, data_dir: str, stream_dir: str | None = None, near: float = 0.6, probes: int | None = None
+) -> DataFrame:
+    """Count for every unmatched opening request the others like it, to tell recurring matters from one-offs.
+
+    Two are alike from a cosine of `near`. The pool is that of `refit_on_outliers`.
+    """
+    pool = _read_pool(spark, data_dir, read_topics(spark, data_dir), stream_dir)
+    counted = count_neighbours(materialize(pool.select("request_id", "embedding")), "request_id", near, probes)
+    return counted.drop("embedding")
+
+
 def group_pool(spark: SparkSession, data_dir: str, folder: str, stream_dir: str | None) -> DataFrame:
     """The pooled requests with their `new_topic`. Writes what `refit_on_outliers` delivers to `folder`."""
     model = read_topic_model(spark, data_dir)
     labels = read_table(spark, data_dir, "topic_tickets").agg(F.greatest(F.max("topic"), F.lit(OUTLIER)))
     first_topic = int(model.topics.max(initial=labels.first()[0])) + 1
-    if stream_dir:
-        pool = pool_table(spark, stream_dir).read()
-    else:
-        pool = delivered_once(routing.unmatched_openers(read_table(spark, data_dir, "chat_requests"), model))
-    grouped, extended = routing.learn_from_pool(pool, model, first_topic)
+    grouped, extended = routing.learn_from_pool(_read_pool(spark, data_dir, model, stream_dir), model, first_topic)
 
     new_topics = extended.select(extended.topics >= first_topic).to_frame(spark)
     to_do = new_topics.select("topic", "tickets", F.lit(["subtopics", "field schemas"]).alias("needs"))

@@ -148,7 +148,7 @@ SELECT topic, subtopic, count(*) AS cases, count(*) FILTER (closed) AS solved, c
 FROM cases GROUP BY topic, subtopic
 """
 
-LEAVE_ONE_OUT_ROUTING = f"""
+_LEFT_OUT = f"""
 WITH labelled AS (SELECT ticket_id, topic, embedding FROM topic_tickets WHERE topic NOT NULL AND embedding NOT NULL),
 sums AS (
     SELECT topic AS candidate, max(tickets) AS tickets, list(total ORDER BY place) AS totals
@@ -158,10 +158,13 @@ sums AS (
     GROUP BY topic),
 offers AS (
     SELECT *, [totals[i] - if(topic = candidate, embedding[i], 0) FOR i IN range(1, len(totals) + 1)] AS others
-    FROM labelled LEFT JOIN sums ON topic <> candidate OR tickets > 1),
-tested AS (
-    SELECT topic, candidate, {cosine("embedding", "others")} AS confidence FROM offers
-    QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY confidence DESC, candidate) = 1),
+    FROM labelled LEFT JOIN sums ON topic <> candidate OR tickets > 1)
+SELECT topic, candidate, {cosine("embedding", "others")} AS confidence FROM offers
+QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY confidence DESC, candidate) = 1
+"""
+
+LEAVE_ONE_OUT_ROUTING = f"""
+WITH tested AS ({_LEFT_OUT}),
 judged AS (
     SELECT *, confidence >= percent / 100 AS routed FROM range(5, 100, 5) limits(percent) LEFT JOIN tested ON true)
 SELECT percent::INT AS threshold_pct,
@@ -173,3 +176,30 @@ SELECT percent::INT AS threshold_pct,
     routed_right / nullif(count(*) FILTER (routed), 0) AS precision
 FROM judged GROUP BY percent
 """
+
+# A level's value is the greatest, over all starts up to it, of the least mean of a span from that start that covers it.
+CALIBRATED_REQUESTS = f"""
+WITH levels AS (
+    SELECT round(confidence, 3) AS level, count(*) FILTER (topic = candidate) AS hits, count(*) AS tickets
+    FROM ({_LEFT_OUT}) GROUP BY ALL),
+spans AS (
+    SELECT low.level AS start, high.level, sum(high.hits) OVER so_far / sum(high.tickets) OVER so_far AS mean
+    FROM levels low JOIN levels high ON low.level <= high.level
+    WINDOW so_far AS (PARTITION BY low.level ORDER BY high.level)),
+curve AS (
+    SELECT level, max(lowest) AS value
+    FROM (SELECT level, min(mean) OVER (PARTITION BY start ORDER BY level DESC) AS lowest FROM spans) GROUP BY level)
+SELECT request_id, topic, confidence, coalesce(value, 0) AS probability,
+    round(probability, 9) < 0.1 AS escalated, round(probability, 9) < 0.25 AS outlier,
+    (SELECT min(level) FROM curve WHERE round(value, 9) >= 0.1) AS min_confidence
+FROM ({ASSIGNED_TOPICS}) ASOF LEFT JOIN curve ON round(confidence, 3) >= level
+"""
+
+POOL_NEIGHBOURS = f"""
+WITH pool AS (
+    SELECT request_id, embedding FROM ({MESSAGES}) JOIN ({ASSIGNED_TOPICS}) USING (request_id)
+    WHERE coalesce(len(history), 0) = 0 AND confidence < 0.25)
+SELECT a.request_id,
+    count(*) FILTER (a.request_id <> b.request_id AND {cosine("a.embedding", "b.embedding")} >= 0.6) AS neighbours
+FROM pool a, pool b GROUP BY ALL
+"""
