@@ -99,19 +99,6 @@ def test_backlog_is_worked_off_file_by_file_on_the_cluster_state_store(spark, aw
     assert len(list((tmp_path / "daily_volume").iterdir())) == 2
 
 
-def test_triage_batches_follow_bytes_and_blank_requests_are_rejected_once(spark, awkward_dir, tmp_path):
-    data, output = tmp_path / "data", tmp_path / "output"
-    shutil.copytree(awkward_dir, data, ignore=shutil.ignore_patterns("chat_requests.parquet"))
-    # A made-up chat, delivered twice.
-    turns = [{"request_id": n, "conv_id": 1, "turn": n, "message": text} for n, text in enumerate([None, " ", "Hi"])]
-    for _ in range(2):
-        deliver(data, "chat_requests", arrow_table("chat_requests", turns))
-    results = streams.triage_stream(spark, str(data), str(output), bytes_per_batch=1)
-    rejected = spark.read.parquet(f"{output}/rejected/*/*")
-    assert [row["request_id"] for row in records(results)] == [2] and len(list(output.glob("results/batch-*"))) == 2
-    assert [row["request_id"] for row in records(rejected, "request_id")] == [0, 1]
-
-
 def test_upserts_survive_snapshots_and_repeats(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "key string, value int", ["key"], snapshot_every=2)
     for batch_id, key in [(0, "a"), (1, "b"), (1, "ignored"), (2, "a"), (3, "c")]:

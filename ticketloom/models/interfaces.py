@@ -32,6 +32,9 @@ class Call(NamedTuple):
 # Returns the model's raw text, or raises if the call fails.
 LanguageModel = Callable[[Call], str]
 
+# Tells how many tokens a language model makes of a text.
+TokenCounter = Callable[[str], int]
+
 # Each of these takes a batch of texts and returns one entry per text, in order:
 # a vector, a row of logits, a list of token ids, or a list of (lemma, word class) pairs.
 Encoder = Callable[[list[str]], ArrayLike]

@@ -7,6 +7,7 @@ import math
 import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -16,11 +17,19 @@ from pyspark.sql.types import StructType
 
 from ticketloom.functions.batches import batch_udf
 from ticketloom.functions.text import digest
+from ticketloom.models.concurrency import ConcurrentModel
 from ticketloom.models.interfaces import Call, LanguageModel, Settings
 from ticketloom.scaling.lookups import join_lookup
 from ticketloom.scaling.ranking import first_per_key
 from ticketloom.scaling.sizing import across_cores
-from ticketloom.scaling.storage import finished_outputs, materialize, scratch_path, scratch_scope, write_once
+from ticketloom.scaling.storage import (
+    finished_outputs,
+    materialize,
+    scratch_path,
+    scratch_scope,
+    write_once,
+    written_order,
+)
 
 CALLS_PER_TASK = 20_000
 
@@ -48,10 +57,10 @@ class Outcome(NamedTuple):
     error_detail: str | None = None
 
 
-def ask_once(model: LanguageModel, call: Call, is_valid: Validator | None = None) -> Outcome:
-    """Make one call. Whatever the model raises ends up in the outcome."""
+def _outcome(call: Call, answer_of: Callable[[], object], is_valid: Validator | None) -> Outcome:
+    """Whatever the model raises ends up in the outcome."""
     try:
-        answer = model(call)
+        answer = answer_of()
         if not isinstance(answer, str):
             raise TypeError(f"The model returned {type(answer).__name__}, not text.")
     except Exception as failure:
@@ -61,14 +70,24 @@ def ask_once(model: LanguageModel, call: Call, is_valid: Validator | None = None
     return Outcome(None, call.attempt, "invalid", answer)
 
 
+def ask_once(model: LanguageModel, calls: list[Call], is_valid: Validator | None = None) -> list[Outcome]:
+    """Make each call: side by side for a `ConcurrentModel`, and otherwise in turn."""
+    if isinstance(model, ConcurrentModel):
+        answers = [answer.result for answer in model.answer_all(calls)]
+    else:
+        answers = [partial(model, call) for call in calls]
+    return [_outcome(call, answer_of, is_valid) for call, answer_of in zip(calls, answers)]
+
+
 def ask_all(model: LanguageModel, calls: list[Call], retries: Retries, is_valid: Validator | None) -> list[Outcome]:
     """Make all calls, then repeat the failed ones together, so that they share each pause."""
-    outcomes = [ask_once(model, call, is_valid) for call in calls]
+    outcomes = ask_once(model, calls, is_valid)
     for attempt in range(2, retries.attempts + 1):
         if failed := [place for place, outcome in enumerate(outcomes) if outcome.error in retries.after]:
             time.sleep(retries.pause_seconds)
-        for place in failed:
-            outcomes[place] = ask_once(model, calls[place]._replace(attempt=attempt), is_valid)
+        repeats = [calls[place]._replace(attempt=attempt) for place in failed]
+        for place, outcome in zip(failed, ask_once(model, repeats, is_valid)):
+            outcomes[place] = outcome
     return outcomes
 
 
@@ -79,8 +98,9 @@ def generate(
     settings: Settings,
     retries: Retries = ASK_ONCE,
     is_valid: Validator | None = None,
+    shown: Sequence[str] = (),
 ) -> DataFrame:
-    """Add `answer`, `attempts`, `error` and `error_detail`. The row's columns are the call's context.
+    """Add `answer`, `attempts`, `error` and `error_detail`. The columns `shown`, or else all, are the call's context.
 
     A prompt whose attempts all fail gets a null answer and the error 'call_failed' or 'invalid';
     it never fails the job.
@@ -94,7 +114,7 @@ def generate(
         calls = [Call(text, settings, row) for text, row in zip(prompts.to_pylist(), contexts.to_pylist())]
         return pa.array(ask_all(model, calls, retries, is_valid), outcome_type)
 
-    outcome = ask_model(prompt, F.struct(*rows.columns))
+    outcome = ask_model(prompt, F.struct(*(shown or rows.columns)))
     return rows.withColumn("_outcome", outcome).select(*rows.columns, "_outcome.*")
 
 
@@ -141,18 +161,24 @@ class AnswerStore:
         return write_once(self._spark, part, rows.to(self._schema).write.parquet)
 
     def complete(
-        self, questions: DataFrame, ask: Callable[[DataFrame], DataFrame], calls_per_task: int = CALLS_PER_TASK
+        self,
+        questions: DataFrame,
+        ask: Callable[[DataFrame], DataFrame],
+        calls_per_task: int = CALLS_PER_TASK,
+        in_order: bool = False,
     ) -> DataFrame:
         """Pass the `questions` that lack an answer, one per key, to `ask`. Returns the rows that still lack one.
 
         The work goes in waves of one task per core, and each wave is saved as it ends, so a stop loses one at most.
+        Waves follow the order of the keys if `in_order`, for questions that build on earlier answers.
         """
         cores, parts = self._spark.sparkContext.defaultParallelism, []
         missing = questions if self.is_new() else questions.join(self.read(), self._keys, "left_anti")
         with scratch_scope(self._spark):
             backlog, reader = scratch_path(self._spark), self._spark.read.schema(missing.schema)
-            missing.write.option("maxRecordsPerFile", calls_per_task).parquet(backlog)
-            files = sorted(reader.parquet(backlog).inputFiles())
+            queue = missing.orderBy(self._keys) if in_order else missing
+            queue.write.option("maxRecordsPerFile", calls_per_task).parquet(backlog)
+            files = sorted(reader.parquet(backlog).inputFiles(), key=written_order)
             for start in range(0, len(files), cores):
                 wave = reader.parquet(*files[start : start + cores])
                 if not wave.isEmpty():

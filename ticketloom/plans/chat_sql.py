@@ -107,21 +107,21 @@ FROM turns LEFT JOIN wanted USING (conv_id, turn) WHERE required IS NOT NULL GRO
 """
 
 
-def triaged(requests: str) -> str:
-    """The triage of requests with distinct turns. Logged replies are known ahead, so windows can state it.
+def triaged(requests: str, session: str = "conv_id") -> str:
+    """The triage of requests with distinct turns per session. Logged replies are known ahead, so windows can state it.
 
     No route outlasts a solved reply, and between two such replies the first routed message gives the route.
     """
     return f"""
     WITH turns AS (
-        SELECT request_id, conv_id, turn, message, reply.outcome AS said, response,
+        SELECT request_id, {session}, turn, message, reply.outcome AS said, response,
             CASE WHEN routed.outcome = 'routed' THEN struct_pack(topic, subtopic, turn) END AS offered,
             count(*) FILTER (said = 'solved') OVER (
-                PARTITION BY conv_id ORDER BY turn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stretch
+                PARTITION BY {session} ORDER BY turn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stretch
         FROM ({requests}) JOIN ({ROUTED_MESSAGES}) routed USING (request_id)
         JOIN ({PARSED_CHAT_REPLIES}) reply USING (request_id)),
     routes AS (
-        SELECT *, first_value(offered IGNORE NULLS) OVER (PARTITION BY conv_id, stretch ORDER BY turn) AS route
+        SELECT *, first_value(offered IGNORE NULLS) OVER (PARTITION BY {session}, stretch ORDER BY turn) AS route
         FROM turns),
     decided AS (
         SELECT request_id, conv_id, turn, message, if(route IS NULL, 'escalated', said) AS outcome, route.topic,

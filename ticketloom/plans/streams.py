@@ -1,10 +1,12 @@
 """Jobs that follow a table's files as a stream.
 
 Each works off the files that have arrived and returns its stored table. Run again with the same
-`output_dir`, it goes on where it stopped. A backlog is taken `files_per_batch` at a time, and a stop loses
-one such batch at most.
+`output_dir`, it goes on where it stopped. A backlog is taken in batches of a given size, and a stop loses
+one batch at most.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.models.baselines import replay_recorded
@@ -15,7 +17,7 @@ from ticketloom.sources.tables import read_table, stream_table
 from ticketloom.streaming.idle import follow_idle_requests
 from ticketloom.streaming.outliers import follow_outliers
 from ticketloom.streaming.tickets import follow_clean_tickets, follow_priority_volume
-from ticketloom.streaming.triage import follow_triage
+from ticketloom.streaming.triage import REQUESTS_PER_BATCH, Expiry, LiveTriage
 
 __all__ = [
     "stream_priority_volume",
@@ -23,6 +25,7 @@ __all__ = [
     "stream_outlier_pool",
     "stream_idle_conversations",
     "triage_stream",
+    "triage_expiring_stream",
 ]
 
 FILES_PER_BATCH = 256
@@ -67,14 +70,30 @@ def triage_stream(
     data_dir: str,
     output_dir: str | None = None,
     model: LanguageModel = replay_recorded,
-    files_per_batch: int = FILES_PER_BATCH,
-    bytes_per_batch: int | None = None,
+    requests_per_batch: int = REQUESTS_PER_BATCH,
+    expiry: Expiry | None = None,
 ) -> DataFrame:
     """Triage chat requests as they arrive, keeping each conversation's route until its case is solved.
 
-    With `bytes_per_batch`, a batch is bounded by the size of its files instead of their number.
+    The backlog is taken in ranges of `request_id`, so neither its files nor the size of the batches change a row.
     """
-    requests = stream_table(spark, data_dir, "chat_requests", files_per_batch, bytes_per_batch)
     router, rules = read_router(spark, data_dir), read_table(spark, data_dir, "priority_rules")
-    results = follow_triage(requests, router, model, rules, output_folder(spark, output_dir), [logged_reply()])
+    triage = LiveTriage(router, model, rules, output_folder(spark, output_dir), [logged_reply()], expiry)
+    results = triage.work_off(stream_table(spark, data_dir, "chat_requests"), requests_per_batch)
     return results.drop("response", "user_fields", "error")
+
+
+def triage_expiring_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    idle_minutes: float = 30,
+    lateness_hours: float = 24,
+    **options: object,
+) -> DataFrame:
+    """Triage with state of bounded size: a chat that goes quiet starts afresh, and old request ids are forgotten.
+
+    Requests that come more than `lateness_hours` behind are listed under `overdue`. `options` go to `triage_stream`.
+    """
+    expiry = Expiry(timedelta(minutes=idle_minutes), timedelta(hours=lateness_hours))
+    return triage_stream(spark, data_dir, output_dir, expiry=expiry, **options)

@@ -27,14 +27,23 @@ JOIN ({PARSED_CHAT_REPLIES}) USING (request_id)
 WHERE outcome <> 'solved' AND coalesce(next_sent, (SELECT max(sent_at) FROM chat_requests)) > expired_at
 """
 
-_ARRIVALS = f"""
-SELECT *, coalesce(turn <= max(turn) OVER (
-    PARTITION BY conv_id ORDER BY request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS late
-FROM ({MESSAGES})
-"""
+_EARLIER = "ORDER BY request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
-TRIAGED_ARRIVALS = f"""
-SELECT * EXCLUDE (response) FROM ({triaged(f"SELECT * FROM ({_ARRIVALS}) WHERE NOT late")})
-UNION ALL BY NAME
-SELECT request_id, conv_id, turn, 'late' AS outcome FROM ({_ARRIVALS}) WHERE late
-"""
+
+def _triaged_on_arrival(starts_afresh: str) -> str:
+    arrivals = f"""
+    SELECT *, coalesce(turn <= max(turn) OVER (PARTITION BY conv_id, visit {_EARLIER}), false) AS late
+    FROM (
+        SELECT *, count(*) FILTER (is_fresh) OVER (PARTITION BY conv_id ORDER BY request_id) AS visit
+        FROM (SELECT *, {starts_afresh} AS is_fresh FROM ({MESSAGES})))"""
+    return f"""
+    SELECT * EXCLUDE (response) FROM ({triaged(f"SELECT * FROM ({arrivals}) WHERE NOT late", "conv_id, visit")})
+    UNION ALL BY NAME
+    SELECT request_id, conv_id, turn, 'late' AS outcome FROM ({arrivals}) WHERE late"""
+
+
+TRIAGED_ARRIVALS = _triaged_on_arrival("false")
+
+TRIAGED_WITH_EXPIRY = _triaged_on_arrival(
+    f"sent_at > max(sent_at) OVER (PARTITION BY conv_id {_EARLIER}) + INTERVAL 30 MINUTE"
+)

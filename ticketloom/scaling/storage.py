@@ -1,5 +1,6 @@
 """Shared storage: scratch tables that outlive an executor, and outputs that are written exactly once."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -36,6 +37,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def written_order(file: str) -> tuple[int, int]:
+    """The partition that Spark wrote a file from, and its number among that partition's files."""
+    partition, number = re.search(r"part-(\d+)-[^/]*[-.]c(\d+)\.[^/]*$", file).groups()
+    return int(partition), int(number)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: `spark.checkpoint.dir`, or a temporary one in local mode."""
     context = spark.sparkContext

@@ -46,21 +46,10 @@ def english_stop_words(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table({"token": StopWordsRemover.loadDefaultStopWords("english")}))
 
 
-def stream_table(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    files_per_batch: int | None = None,
-    bytes_per_batch: int | None = None,
-) -> DataFrame:
-    """Follow `<name>.parquet` as a stream: files that appear in it are read once, oldest first.
-
-    Spark takes one limit only, so `bytes_per_batch` replaces `files_per_batch`. Neither splits a file.
-    """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    elif files_per_batch:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow `<name>.parquet` as a stream: files that appear in it are read once, oldest first, however old."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A glob may match a single file, whereas a plain stream path must be a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -4,104 +4,150 @@ A conversation's route and highest turn are kept in Spark's state store, so a ba
 conversations that it holds.
 """
 
-import heapq
-import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 from operator import itemgetter
-from tempfile import SpooledTemporaryFile
+from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ticketloom.functions.text import has_text
 from ticketloom.models.interfaces import LanguageModel
-from ticketloom.operators.routing import Router, delivered_once, with_message
-from ticketloom.operators.triage import DECISION, decide, prepare_turns, with_priority
-from ticketloom.streaming.batches import BatchTable, run_stream
-
-REJECTED = "request_id bigint, conv_id bigint, turn int"
-RESULTS = f"""{REJECTED}, outcome string, topic bigint, subtopic string, reused boolean, priority string,
+from ticketloom.operators.routing import Router
+from ticketloom.operators.triage import DECISION, ROUTE, Decision, decide, prepare_turns, turn_schema, with_priority
+from ticketloom.streaming.batches import BatchTable, LatestBatch, run_stream
+from ticketloom.streaming.ordered import OrderedFeed
+
+REQUESTS_PER_BATCH = 200_000
+SET_ASIDE = "request_id bigint, conv_id bigint, turn int"
+RESULTS = f"""{SET_ASIDE}, outcome string, topic bigint, subtopic string, reused boolean, priority string,
     response string, user_fields array<string>, error string"""
 
-_SESSION = "highest_turn int, held string"
-_SPILL_ABOVE_BYTES = 4 * 2**20
-_DECISIONS_PER_CHUNK = 1_000
+_CARRIED = ("request_id", "conv_id", "turn", "message")
+_DECIDED = f"decided struct<{SET_ASIDE}, message string, {DECISION}>"
+_SESSION = f"highest_turn int, last_sent bigint, held {ROUTE}"
+_TICK = timedelta(microseconds=1)
+
+
+class Expiry(NamedTuple):
+    """When state is let go, going by `sent_at`. The clock is the latest such time of the earlier batches.
+
+    A conversation that is silent for longer than `idle` starts afresh. A request id is remembered until the clock is
+    `lateness` past it. A request from before that can no longer be told from a repeat, and is set aside as `overdue`.
+    """
+
+    idle: timedelta = timedelta(minutes=30)
+    lateness: timedelta = timedelta(days=1)
 
 
-def follow_triage(
-    requests: DataFrame,
-    router: Router,
-    model: LanguageModel,
-    rules: DataFrame,
-    folder: str,
-    context: Sequence[Column | str] = (),
-    every: str | None = None,
-) -> DataFrame:
-    """Append each request's triage to a results table, and return it. Requests without a message are set aside.
+@dataclass(frozen=True)
+class LiveTriage:
+    """Appends each request's triage to `results` under `folder`. Requests without a message go to `rejected`.
 
-    A batch is handled in `request_id` order. One that is replayed after a stop asks the model again and replaces
-    its results, so they agree with the stored routes whatever the model answers the second time.
+    A batch that is replayed after a stop asks the model again and replaces its results, so they agree with the stored
+    routes whatever the model answers the second time. Without an `expiry`, routes and request ids are kept for good.
     """
-    results = BatchTable(requests.sparkSession, f"{folder}/results", RESULTS)
-    rejected = BatchTable(requests.sparkSession, f"{folder}/rejected", REJECTED)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        decided = batch.select(F.from_json("decided", f"{REJECTED}, message string, {DECISION}").alias("turn"))
-        turns = decided.select("turn.*")
-        rejected.commit(batch_id, turns.where("outcome = 'rejected'"))
-        results.commit(batch_id, with_priority(turns.where("outcome != 'rejected'"), rules), replacing=True)
-
-    blank = delivered_once(requests.where(~has_text("message")).select("request_id", "conv_id", "turn"))
-    rejections = blank.select(F.to_json(F.struct("*", F.lit("rejected").alias("outcome"))).alias("decided"))
-    turns = delivered_once(prepare_turns(with_message(requests), router, context))
-    packed = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    conversations = turns.select("conv_id", "request_id", packed.alias("packed")).groupBy("conv_id")
-    decisions = conversations.applyInPandasWithState(
-        partial(_advance, model), "decided string", _SESSION, "update", GroupStateTimeout.NoTimeout
-    )
-    run_stream(decisions.unionByName(rejections), handle, folder, every)
-    return results.read()
-
-
-def _in_arrival_order(chunks: Iterator[pd.DataFrame]) -> Iterator[dict]:
-    """The turns by `request_id`. Chunks are sorted one by one, go to disk if large, and are merged turn by turn."""
-    with SpooledTemporaryFile(_SPILL_ABOVE_BYTES) as spill:
-
-        def read_run(start: int, end: int) -> Iterator[dict]:
-            while start < end:
-                spill.seek(start)
-                line = spill.readline()
-                start += len(line)
-                yield json.loads(line)
-
-        runs = []
-        for chunk in chunks:
-            start = spill.tell()
-            for _, packed in sorted(zip(chunk["request_id"], chunk["packed"])):
-                spill.write(f"{packed}\n".encode())
-            runs.append(read_run(start, spill.tell()))
-        yield from heapq.merge(*runs, key=itemgetter("request_id"))
+
+    router: Router
+    model: LanguageModel
+    rules: DataFrame
+    folder: str
+    context: Sequence[Column | str] = ()
+    expiry: Expiry | None = None
+
+    def follow(self, requests: DataFrame, every: str | None = None) -> DataFrame:
+        """Triage a source that delivers in order and bounds its batches, such as Kafka. Returns the results."""
+        turns = prepare_turns(requests, self.router, self.context)
+        run_stream(self._decisions(turns), self._handler(requests.sparkSession), self.folder, every)
+        return self._results(requests.sparkSession).read()
+
+    def work_off(self, requests: DataFrame, requests_per_batch: int = REQUESTS_PER_BATCH) -> DataFrame:
+        """Triage a backlog in `request_id` order, however its files are cut and dated. Returns the results."""
+        prepare = partial(prepare_turns, router=self.router, context=self.context)
+        schema = turn_schema(requests, self.context)
+        feed = OrderedFeed(requests, "request_id", self.folder, requests_per_batch, prepare, schema)
+        feed.work_off(self._decisions(feed.rows), self._handler(requests.sparkSession))
+        return self._results(requests.sparkSession).read()
+
+    def _results(self, spark: SparkSession) -> BatchTable:
+        return BatchTable(spark, f"{self.folder}/results", RESULTS)
+
+    def _decisions(self, turns: DataFrame) -> DataFrame:
+        """The stream of decided turns. With an expiry it also lists each arrival, as Spark drops late rows silently."""
+        sent = F.call_function("div", F.col("sent_at") - F.lit("1970-01-01").cast("timestamp_ntz"), F.lit(_TICK))
+        # As a list of none or one, the route has no null that would make pandas turn its topic into a float.
+        offers = F.array_compact(F.array("offered")).alias("offers")
+        fields = F.struct(*_CARRIED, offers, "context", sent.alias("sent"), has_text("message").alias("has_text"))
+        timed = turns.select("conv_id", "request_id", F.timestamp_micros(sent).alias("time"), fields.alias("turn"))
+        if self.expiry:
+            # Repeated deliveries are equal, so the time does not change which rows repeat. It lets their ids expire.
+            watched = timed.withWatermark("time", f"{self.expiry.lateness // _TICK} microseconds")
+            distinct, timeout = watched.dropDuplicates(["request_id", "time"]), GroupStateTimeout.EventTimeTimeout
+        else:
+            distinct, timeout = timed.drop("time").dropDuplicates(["request_id"]), GroupStateTimeout.NoTimeout
+
+        conversations = distinct.drop("request_id").groupBy("conv_id")
+        decided = conversations.applyInPandasWithState(
+            partial(_advance, self.model, self.expiry), _DECIDED, _SESSION, "update", timeout
+        ).select("decided.*")
+        arrivals = turns.select("request_id", "conv_id", "turn", sent.alias("sent"))
+        return decided.unionByName(arrivals, allowMissingColumns=True) if self.expiry else decided
+
+    def _handler(self, spark: SparkSession) -> Callable[[DataFrame, int], None]:
+        results, clock = self._results(spark), LatestBatch(spark, f"{self.folder}/clock", "sent bigint")
+        rejected, overdue = (BatchTable(spark, f"{self.folder}/{name}", SET_ASIDE) for name in ("rejected", "overdue"))
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            if self.expiry:
+                earlier, arrivals = clock.read(before=batch_id), batch.where("outcome IS NULL")
+                behind = arrivals.where(F.col("sent") + self.expiry.lateness // _TICK <= earlier.scalar())
+                overdue.commit(batch_id, behind.join(batch.dropna(subset="outcome"), "request_id", "anti").distinct())
+                clock.commit(batch_id, arrivals.select("sent").union(earlier).agg(F.max("sent").alias("sent")))
+            rejected.commit(batch_id, batch.where("outcome = 'rejected'"))
+            results.commit(batch_id, with_priority(batch.where("outcome != 'rejected'"), self.rules), replacing=True)
+
+        return handle
 
 
 def _advance(
-    model: LanguageModel, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+    model: LanguageModel, expiry: Expiry | None, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Handle what a batch holds of one conversation. A turn no higher than one before it is late."""
-    highest, held = (state.get[0], json.loads(state.get[1])) if state.exists else (None, None)
-    decided = []
-    for turn in _in_arrival_order(chunks):
-        if highest is not None and turn["turn"] <= highest:
-            verdict = {"outcome": "late"}
+    """Handle what one bounded batch holds of a conversation. A turn no higher than one before it is late."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    highest, last_sent, held = state.getOption or (None, None, None)
+    held, decided = held and held.asDict(), []
+    for turn in sorted((turn for chunk in chunks for turn in chunk["turn"]), key=itemgetter("request_id")):
+        if expiry and turn["has_text"]:
+            # The timer only frees the state. Ending sessions here makes the rows the same whenever it fires.
+            if last_sent is None or turn["sent"] - last_sent > expiry.idle // _TICK:
+                highest, last_sent, held = None, turn["sent"], None
+            last_sent = max(last_sent, turn["sent"])
+        if not turn["has_text"] or (highest is not None and turn["turn"] <= highest):
+            decision = Decision(None, None, "late" if turn["has_text"] else "rejected")
         else:
-            decision = decide(turn, held, model)
-            highest, held, verdict = turn["turn"], decision.held_after(), decision._asdict()
-        decided.append(json.dumps({**turn, **verdict, "context": None}))
-        if len(decided) == _DECISIONS_PER_CHUNK:
-            yield pd.DataFrame({"decided": decided})
-            decided = []
-    state.update((highest, json.dumps(held)))
-    if decided:
-        yield pd.DataFrame({"decided": decided})
+            shown = {"offered": next(iter(turn["offers"]), None), "context": turn["context"]}
+            (decision,) = decide([_with_lists(shown)], [held], model)
+            highest, held = turn["turn"], decision.held_after()
+        decided.append({**{name: turn[name] for name in _CARRIED}, **decision._asdict()})
+
+    if highest is not None:
+        state.update((highest, last_sent, held))
+        if expiry:
+            idle_from = (last_sent * _TICK + expiry.idle) // timedelta(milliseconds=1)
+            state.setTimeoutTimestamp(max(idle_from, state.getCurrentWatermarkMs()) + 1)
+    yield pd.DataFrame({"decided": decided})
+
+
+def _with_lists(value: object) -> object:
+    """The value with lists where pandas has put arrays, as a model's context has them everywhere else."""
+    if isinstance(value, Mapping):
+        return {name: _with_lists(field) for name, field in value.items()}
+    return [_with_lists(item) for item in value.tolist()] if isinstance(value, np.ndarray) else value
