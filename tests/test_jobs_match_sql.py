@@ -37,6 +37,7 @@ SQL_OF_JOB = {
     intake.repeated_descriptions: intake_sql.REPEATED_DESCRIPTIONS,
     intake.count_automatic_notices: intake_sql.AUTOMATIC_NOTICES,
     summaries.summarize_tickets: summaries_sql.TICKET_SUMMARIES,
+    summaries.summarize_long_threads: summaries_sql.THREAD_SUMMARIES,
     summaries.clean_model_summaries: summaries_sql.CLEANED_SUMMARIES,
     summaries.resume_summaries: summaries_sql.COMPLETED_SUMMARY_STORE,
     summaries.enrich_summaries: summaries_sql.ENRICHED_SUMMARIES,
@@ -109,6 +110,7 @@ SQL_OF_JOB = {
     streams.stream_outlier_pool: streams_sql.OUTLIER_POOL,
     streams.stream_idle_conversations: streams_sql.IDLE_REQUESTS,
     streams.triage_stream: streams_sql.TRIAGED_ARRIVALS,
+    streams.triage_expiring_stream: streams_sql.TRIAGED_WITH_EXPIRY,
 }
 
 # Between them, these pass through every step that has another way for large tables.

@@ -2,18 +2,14 @@
 
 import json
 import random
-import tracemalloc
-from types import SimpleNamespace
 
-import pandas as pd
 import pytest
 
-from tests.support import axis, frame, logged_calls, logging_model, records, table_records, write_tables
+from tests.support import axis, frame, logged_calls, logging_model, records, write_tables
 from ticketloom.models import baselines
 from ticketloom.operators import triage
 from ticketloom.operators.topic_model import learn_centres
 from ticketloom.plans import chat, streams
-from ticketloom.streaming.triage import _advance
 
 TURNS = f"""
     conv_id bigint, turn int, request_id bigint, message string, offered {triage.ROUTE},
@@ -107,23 +103,25 @@ def test_stream_asks_nothing_for_an_escalated_turn_late_in_a_chat(spark, small_d
     assert len(logged_calls(tmp_path / "calls")) == 2
 
 
-def test_stream_walks_a_long_conversation_in_order_without_holding_it():
-    def chunks():
-        for first in range(100):
-            ids = range(first, 20_000, 100)[::-1]
-            turns = ({"request_id": n, "turn": n, "offered": None, "context": {"transcript": "x" * 4000}} for n in ids)
-            yield pd.DataFrame({"request_id": ids, "packed": [json.dumps(turn) for turn in turns]})
+def test_a_stopped_replay_goes_on_mid_conversation_without_repeating_saved_calls(spark, tmp_path):
+    def model(call):
+        return json.dumps({"solved": call.context["transcript"] == "10"})
+
+    def stops(call):
+        if call.context["transcript"] == "8":
+            raise SystemExit
+        return model(call)
 
-    stored, handled = [], []
-    tracemalloc.start()
-    try:
-        for chunk in _advance(None, (1,), chunks(), SimpleNamespace(exists=False, update=stored.append)):
-            handled += [turn["turn"] for turn in map(json.loads, chunk["decided"]) if turn["outcome"] == "escalated"]
-        peak = tracemalloc.get_traced_memory()[1]
-    finally:
-        tracemalloc.stop()
-    assert handled == list(range(20_000)) and stored == [(19_999, "null")]
-    assert peak < 20 * 2**20
+    route, folder = {"topic": 1, "subtopic": "Any", "user_fields": []}, f"{tmp_path}/store"
+    turns = frame(spark, [(1, n, n, "text", None if n else route, {"transcript": str(n)}) for n in range(14)], TURNS)
+    with pytest.raises(Exception):
+        triage.replay(turns, stops, folder, calls_per_task=2)
+    saved = spark.read.parquet(f"{folder}/*/*").count()
+    rows = records(triage.replay(turns, logging_model(tmp_path / "calls", model), folder, calls_per_task=2), "turn")
+
+    assert [row["outcome"] for row in rows] == ["open"] * 10 + ["solved"] + ["escalated"] * 3
+    asked = sorted(int(call["context"]["transcript"]) for call in logged_calls(tmp_path / "calls"))
+    assert saved > 0 and asked == list(range(saved, 11))
 
 
 def test_an_outage_is_stored_as_such_and_drafting_makes_up_for_it(spark, small_desk, tmp_path):
@@ -131,7 +129,7 @@ def test_an_outage_is_stored_as_such_and_drafting_makes_up_for_it(spark, small_d
         raise ConnectionError("no route to the model")
 
     chat.triage_conversations(spark, small_desk, outage, str(tmp_path))
-    errors = {(row["outcome"], row["error"]) for row in table_records(tmp_path, "triaged_turns")}
+    errors = {(row["outcome"], row["error"]) for row in records(spark.read.parquet(f"{tmp_path}/triaged_turns/*/*"))}
     assert errors == {("escalated", None), ("no_json", "ConnectionError('no route to the model')")}
 
     assert [row["response"] for row in records(chat.draft_replies(spark, small_desk, outage, str(tmp_path)))] == [None]

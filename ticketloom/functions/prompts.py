@@ -50,6 +50,13 @@ If the conversation lacks any of that, ask for it politely; otherwise confirm th
 Answer with this JSON on one line and nothing else:
 {"response": "<your message>", "solved": <true if nothing is lacking, else false>}"""
 
+_NOTES = """This is one part of a long support chat. Solving the case takes from the customer: [$fields].
+
+$transcript
+
+Note in a line or two what the customer wants, and each such detail that they give, word for word.
+Notes:"""
+
 _RATING = '''$instruction
 Description: "$description"
 Request Category: "$category"
@@ -85,6 +92,11 @@ def reply_prompt(user_fields: Column | str, transcript: Text) -> Column:
     return fill(_REPLY, fields=F.array_join(user_fields, ", "), transcript=transcript)
 
 
+def notes_prompt(user_fields: Column | str, transcript: Text) -> Column:
+    """Asks what one part of a long chat contributes to its case."""
+    return fill(_NOTES, fields=F.array_join(user_fields, ", "), transcript=transcript)
+
+
 def reply_prompt_text(user_fields: list[str], transcript: str) -> str:
     """The same prompt for one turn, whose fields come to light only while its chat is replayed."""
     return Template(_REPLY).substitute(fields=", ".join(user_fields), transcript=transcript)

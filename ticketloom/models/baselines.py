@@ -54,6 +54,13 @@ def opening_words(call: Call, count: int = 12) -> str:
     return " ".join(_WORD.findall(call.context["description"])[:count])
 
 
+def longest_words(call: Call, count: int = 3) -> str:
+    """Summarises a description by its longest words in their order, within the limit if a character is a token."""
+    words = _WORD.findall(call.context["description"])
+    chosen = sorted(sorted(range(len(words)), key=lambda place: -len(words[place]))[:count])
+    return " ".join(words[place] for place in chosen)[: call.settings.max_tokens]
+
+
 def rate_by_cues(call: Call) -> str:
     """Rates a ticket by obvious cues, padded and at times off the scale as a model's answers are."""
     description = call.context["description"]

@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,16 @@ from ticketloom.functions.arrays import constant, let, or_empty
 from ticketloom.functions.prompts import RATING_INSTRUCTION, rating_prompt
 from ticketloom.functions.text import strip, words
 from ticketloom.models.interfaces import LanguageModel, Settings
-from ticketloom.operators.generation import generate, once_per_value
+from ticketloom.operators.budget import BudgetedModel, Question, TokenBudget
+from ticketloom.operators.generation import AnswerStore, generate
 from ticketloom.scaling.lookups import MAX_INLINED_WORDS, join_lookup, lookup_each, unnest
 from ticketloom.scaling.sizing import collect_bounded
 
 PRIORITIES = ("Low", "Medium", "High")
 RATING_SETTINGS = Settings(max_tokens=1, stop=("\n",))
+RATING = Question(partial(rating_prompt, category="shown_category"), RATING_SETTINGS)
+
+_RATINGS = "question string, answer string, error string, error_detail string"
 
 
 @dataclass(frozen=True)
@@ -136,14 +141,26 @@ def training_pairs(scored: DataFrame, instruction: str = RATING_INSTRUCTION) ->
     )
 
 
-def rate_with_language_model(tickets: DataFrame, model: LanguageModel) -> DataFrame:
-    """Tickets with a description, the `shown_category`, the model's one-word `answer` and whether it is `valid`."""
+def rate_with_language_model(
+    tickets: DataFrame, model: LanguageModel, folder: str, budget: TokenBudget | None = None
+) -> DataFrame:
+    """Tickets with a description, the `shown_category`, the model's one-word `answer` and whether it is `valid`.
+
+    A failed call leaves the answer null and tells its `error`. Answers are saved in `folder`, and a later run asks
+    only for the others. A description beyond the `budget` is rated in parts, and is as urgent as its most urgent one.
+    """
 
-    def derive(questions: DataFrame) -> DataFrame:
-        answers = generate(questions, rating_prompt("description", "shown_category"), model, RATING_SETTINGS)
-        return answers.withColumn("answer", strip("answer"))
+    def ask(questions: DataFrame) -> DataFrame:
+        if not budget:
+            return generate(questions, RATING.prompt("description"), model, RATING.settings)
+        rated = BudgetedModel(model, budget, f"{folder}/parts").ask_each_part(questions, "description", RATING)
+        given = F.array_intersect(F.lit(list(PRIORITIES)), F.transform("answers", strip))
+        return rated.withColumn("answer", F.coalesce(F.try_element_at(given, F.lit(-1)), F.get("answers", 0)))
 
     shown = F.when(F.col("category") != "", F.col("category")).otherwise("None")
     described = tickets.where(F.col("description").isNotNull()).withColumn("shown_category", shown)
-    rated = once_per_value(described, [F.col("description"), F.col("shown_category")], derive, ["answer"])
-    return rated.withColumn("valid", F.coalesce(F.col("answer").isin(*PRIORITIES), F.lit(False)))
+    keyed = described.withColumn("question", F.sha2(RATING.prompt("description"), 256))
+    store = AnswerStore(tickets.sparkSession, folder, _RATINGS, ["question"])
+    failed = store.complete(keyed.select("question", "description", "shown_category").dropDuplicates(["question"]), ask)
+    rated = join_lookup(keyed, store.read().union(failed).withColumn("answer", strip("answer")), ["question"])
+    return rated.drop("question").withColumn("valid", F.coalesce(F.col("answer").isin(*PRIORITIES), F.lit(False)))

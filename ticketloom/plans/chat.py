@@ -10,6 +10,7 @@ from ticketloom.functions.replies import chat_reply
 from ticketloom.models import baselines
 from ticketloom.models.interfaces import LanguageModel
 from ticketloom.operators import conversations, routing, triage
+from ticketloom.operators.budget import TokenBudget
 from ticketloom.operators.calibration import Calibration, calibrate
 from ticketloom.operators.candidates import with_ranked_candidates
 from ticketloom.operators.density import count_neighbours
@@ -18,7 +19,7 @@ from ticketloom.operators.topic_model import MAX_MODEL_NUMBERS, OUTLIER, TopicMo
 from ticketloom.operators.topic_table import Topics, learn_topics, load_topics
 from ticketloom.plans.desk import FIELD_PATTERNS
 from ticketloom.plans.subtopics import read_subtopics
-from ticketloom.scaling.storage import exists, materialize, output_folder, run_together, save_table
+from ticketloom.scaling.storage import exists, materialize, output_folder, run_together
 from ticketloom.sources.tables import read_table
 from ticketloom.streaming.outliers import pool_table
 
@@ -155,14 +156,16 @@ def draft_replies(
     data_dir: str,
     model: LanguageModel = baselines.ask_field_by_field,
     output_dir: str | None = None,
+    budget: TokenBudget | None = None,
 ) -> DataFrame:
     """Have a language model draft the next reply to each routed request from its fields and transcript.
 
-    The `drafts` are saved with the errors of failed calls, which a run into the same folder makes again.
+    The `drafts` are saved with the errors of failed calls, which a run into the same folder makes again. With a
+    `budget`, a transcript that does not fit is first reduced to notes on each of its parts.
     """
     routed = read_router(spark, data_dir).route(_messages(spark, data_dir)).where(F.col("outcome") == "routed")
     shown = conversations.with_transcript(routed).select("request_id", "user_fields", "transcript", "user_turns")
-    drafts = conversations.draft(delivered_once(shown), model, f"{output_folder(spark, output_dir)}/drafts")
+    drafts = conversations.draft(delivered_once(shown), model, f"{output_folder(spark, output_dir)}/drafts", budget)
     return drafts.drop("error", "error_detail")
 
 
@@ -171,10 +174,10 @@ def extract_fields(spark: SparkSession, data_dir: str, patterns: Mapping[str, st
     return conversations.collect_fields(read_router(spark, data_dir).route(_messages(spark, data_dir)), patterns)
 
 
-def replay_chats(messages: DataFrame, router: Router, model: LanguageModel, rules: DataFrame, path: str) -> DataFrame:
-    """The rated turns of embedded messages. Their decisions, with any call's error, are stored at `path`."""
+def replay_chats(messages: DataFrame, router: Router, model: LanguageModel, rules: DataFrame, folder: str) -> DataFrame:
+    """The rated turns of embedded messages. Their decisions, with any call's error, are saved under `folder`."""
     turns = conversations.first_sendings(triage.prepare_turns(messages, router, [logged_reply()]))
-    return triage.with_priority(save_table(triage.replay(turns, model), path), rules)
+    return triage.with_priority(triage.replay(turns, model, f"{folder}/triaged_turns"), rules)
 
 
 def triage_conversations(
@@ -182,11 +185,11 @@ def triage_conversations(
 ) -> DataFrame:
     """Replay chats through the session rules: route once, reuse the route, reply, rate, and escalate the unknown.
 
-    Writes `triaged_turns.parquet`, whose `error` tells a failed call from a reply without JSON.
+    Saves `triaged_turns` as they come, whose `error` tells a failed call from a reply without JSON. A run into the
+    same folder repeats no saved call.
     """
     router, rules = read_router(spark, data_dir), read_table(spark, data_dir, "priority_rules")
-    path = f"{output_folder(spark, output_dir)}/triaged_turns.parquet"
-    rated = replay_chats(_messages(spark, data_dir), router, model, rules, path)
+    rated = replay_chats(_messages(spark, data_dir), router, model, rules, output_folder(spark, output_dir))
     return rated.select("conv_id", "turn", "outcome", "topic", "subtopic", "reused", "response", "priority")
 
 

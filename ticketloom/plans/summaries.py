@@ -5,13 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketloom.functions.cleaning import clean_summary, summary_verdict
 from ticketloom.models import baselines
 from ticketloom.models.interfaces import LanguageModel
+from ticketloom.operators.budget import TokenBudget
 from ticketloom.operators.enrichment import enrich, enrichment_fates
-from ticketloom.operators.summaries import SummaryStore, summarize
-from ticketloom.scaling.storage import output_folder
-from ticketloom.sources.csv_files import save_csv
+from ticketloom.operators.summaries import SummaryStore, summarize, with_summaries
+from ticketloom.scaling.storage import materialize, output_folder
+from ticketloom.sources.csv_files import save_csv, write_csv
 from ticketloom.sources.tables import read_spread, read_table
 
-__all__ = ["summarize_tickets", "clean_model_summaries", "resume_summaries", "enrich_summaries", "enrichment_losses"]
+__all__ = [
+    "summarize_tickets",
+    "summarize_long_threads",
+    "clean_model_summaries",
+    "resume_summaries",
+    "enrich_summaries",
+    "enrichment_losses",
+]
 
 
 def summarize_tickets(
@@ -20,16 +28,39 @@ def summarize_tickets(
     output_dir: str | None = None,
     model: LanguageModel = baselines.first_sentence,
     store_dir: str | None = None,
+    budget: TokenBudget | None = None,
 ) -> DataFrame:
     """Reduce every ticket to one actionable sentence, and write the result as `ticket_summaries.csv`.
 
     Answers and failures are saved as they come, in `store_dir` or else the output's `summary_store`. A run that
-    finds a store asks only for what it lacks, the failed calls included.
+    finds a store asks only for what it lacks, the failed calls included. No prompt exceeds a given `budget`.
     """
     folder = output_folder(spark, output_dir)
     tickets = read_spread(spark, data_dir, "tickets").select("ticket_id", "description")
     store = SummaryStore(spark, store_dir or f"{folder}/summary_store")
-    return save_csv(summarize(tickets, model, store), f"{folder}/ticket_summaries.csv")
+    return save_csv(summarize(tickets, model, store, budget), f"{folder}/ticket_summaries.csv")
+
+
+def summarize_long_threads(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: LanguageModel = baselines.longest_words,
+    budget: TokenBudget = TokenBudget(),
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Summarise tickets of any length within the model's context, by answering long ones in parts and merging those.
+
+    Also tells the answers to a ticket's parts and the number of rounds. Writes `thread_summaries.csv`, and resumes as
+    `summarize_tickets` does, without repeating the saved parts of a thread.
+    """
+    folder = output_folder(spark, output_dir)
+    tickets = read_spread(spark, data_dir, "tickets").select("ticket_id", "description")
+    store = SummaryStore(spark, store_dir or f"{folder}/summary_store")
+    store.complete(tickets, model, budget=budget)
+    summarized = materialize(with_summaries(tickets, store, ["part_answers", "rounds"]).drop("description"))
+    write_csv(summarized.select("ticket_id", "summary"), f"{folder}/thread_summaries.csv")
+    return summarized
 
 
 def clean_model_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the summary jobs return with their baseline models, in DuckDB SQL."""
 
-from ticketloom.plans.shared_sql import SPACE, first_words, trimmed
+from ticketloom.plans.shared_sql import NON_SPACE, SPACE, first_words, trimmed
 
 _CHATTY = "regexp_matches(lower(answer), '^(of course|sure|i can|here)')"
 _OWN_SUMMARY = trimmed("string_split(string_split(answer, 'Ticket:')[1], 'Summary:')[-1]")
@@ -15,6 +15,27 @@ SELECT ticket_id, description,
 FROM answers WHERE summary <> ''
 """
 
+# Each step answers one part. Once no text is left, several answers become the text of the next round.
+THREAD_SUMMARIES = f"""
+WITH RECURSIVE steps(ticket_id, rest, answers, part_answers, rounds) AS (
+    SELECT ticket_id, {trimmed("description")} AS text, []::VARCHAR[], NULL::VARCHAR[], 1 FROM tickets WHERE text <> ''
+    UNION ALL
+    SELECT ticket_id, if(goes_on, array_to_string(so_far, chr(10)), nullif(behind, '')), if(goes_on, [], so_far),
+        coalesce(part_answers, if(behind = '', so_far, NULL)), rounds + goes_on::INT
+    FROM (
+        SELECT *, rest[length(part) + 1:] AS behind, behind = '' AND len(answers) > 0 AS goes_on,
+            list_append(answers, left(coalesce(array_to_string(list_select(words, list_sort(
+                list_grade_up([(-length(word), place) FOR word, place IN words])[:3])), ' '), ''), 80)) AS so_far
+        FROM (
+            SELECT *, left(rest, 1000) AS room,
+                if(room = rest, rest, coalesce(nullif(regexp_extract(room, '(?s).*{SPACE}'), ''), room)) AS part,
+                regexp_extract_all(part, '{NON_SPACE}+') AS words
+            FROM steps WHERE rest IS NOT NULL)))
+SELECT ticket_id, part_answers, rounds,
+    CASE WHEN lower(answer) IN ('', 'none') OR {_CHATTY} THEN 'None' ELSE {_OWN_SUMMARY} END AS summary
+FROM (SELECT *, {trimmed("answers[1]")} AS answer FROM steps WHERE rest IS NULL)
+"""
+
 CLEANED_SUMMARIES = f"""
 SELECT summary_id,
     CASE WHEN lower(answer) IN ('', 'none') THEN 'none' WHEN {_CHATTY} THEN 'chatty'
