@@ -54,6 +54,11 @@ def with_topic_points(rules: DataFrame, points: Mapping[int, int], profile: Prof
     return keywords.unionByName(topics, allowMissingColumns=True)
 
 
+def topic_points(rules: DataFrame, profile: Profile = BATCH) -> DataFrame:
+    """The `topic` and `points` of a profile's topic rules."""
+    return rules.where((F.col("profile") == profile.name) & F.col("topic").isNotNull()).select("topic", "points")
+
+
 def score(
     rows: DataFrame,
     rules: DataFrame,
