@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 
@@ -61,7 +62,12 @@ def test_finetuning_generalises_and_resumes_from_its_checkpoints(spark, medium_d
     assert held_out_recall(rows) >= 0.7
     assert sorted(path.name for path in (tmp_path / "checkpoints").iterdir()) == ["epoch-1", "epoch-2", "epoch-3"]
 
-    monkeypatch.setattr(finetuning.MultilayerPerceptronClassifier, "fit", None)
+    tuned = finetuning.TextNetwork.load(spark, f"{tmp_path}/checkpoints/epoch-3/*")
+    (urgent,) = [row["token_no"] for row in table_records(medium_dir, "lexicon") if row["token"] == "urgent"]
+    (start,) = [row["vector"] for row in table_records(medium_dir, "token_vectors") if row["token_no"] == urgent]
+    assert np.linalg.norm(tuned.vectors[tuned.tokens == urgent] - start) > 0.1
+
+    monkeypatch.setattr(finetuning.TextNetwork, "save", None)
     assert records(classifiers.finetune_priority_classifier(spark, medium_dir, str(tmp_path)), "ticket_id") == rows
 
 
@@ -74,11 +80,32 @@ def test_finetuning_on_a_given_encoder_ignores_the_partitioning(spark, awkward_d
     assert predictions("2") == predictions("8")
 
 
-def test_ids_without_a_vector_add_nothing(spark):
-    vectors = frame(spark, [(0, [9.0]), (2, [4.0]), (3, None)], "token_no bigint, vector array<float>")
-    row = [2, 3, 2**40 + 2, 2, 0], [1, 1, 1, 1, 0]
-    rows = frame(spark, [row], "input_ids array<bigint>, attention_mask array<int>")
-    assert rows.select(finetuning.pooled_token_vectors(vectors)).first()[0] == [4.0]
+def test_gradients_match_finite_differences_and_padding_and_unknown_ids_add_nothing():
+    draw, ids = np.random.default_rng(0), [[2, 3, 2**40 + 2, 2, 0], [3, 0, 0, 0, 0]]
+    network = finetuning.TextNetwork(np.array([0, 2, 3]), *map(draw.standard_normal, [(3, 4), (6, 5), (6, 3)]))
+    masks, class_weights = [[1, 1, 1, 1, 0], [1, 0, 0, 0, 0]], np.array([1.0, 2.0, 30.0])
+    rows = pa.record_batch({"input_ids": ids, "attention_mask": masks, "embedding": [[0.5], [-1.0]], "label": [2, 1]})
+
+    def loss(net):
+        features = np.array([[*(2 * net.vectors[1] + net.vectors[2]) / 2, 0.5, 1], [*net.vectors[2], -1, 1]])
+        scores = np.tanh(features @ net.hidden) @ net.output[:-1] + net.output[-1]
+        return (np.log(np.exp(scores).sum(axis=1)) - scores[[0, 1], [2, 1]]) @ [30, 2]
+
+    used, gradients = network.gradients(rows, class_weights)
+    nudge = 1e-7 * draw.standard_normal(len(network.weights()))
+    slope = np.concatenate([np.zeros(4), *map(np.ravel, gradients)]) @ nudge
+    assert used.tolist() == [1, 2]
+    assert loss(network.with_weights(network.weights() + nudge)) - loss(network) == pytest.approx(slope, rel=1e-3)
+
+
+def test_a_very_rare_label_weighs_as_much_as_a_common_one(spark, tmp_path):
+    # The second token marks every rare row, but twenty times as many common ones. Neither has a pretrained vector.
+    kinds = [(2, 0)] * 4_600 + [(3, 0)] * 400 + [(3, 1)] * 20
+    schema = "ticket_id bigint, input_ids array<bigint>, attention_mask array<int>, embedding array<double>, label int"
+    rows = frame(spark, [(n, [token], [1], [], label) for n, (token, label) in enumerate(kinds)], schema)
+    vectors = frame(spark, [(2, None), (9, [1.0] * 8)], "token_no bigint, vector array<float>")
+    network = finetuning.finetune(rows, vectors, 2, str(tmp_path), shard_rows=2_000)[-1]
+    assert set(rows.select(rows["input_ids"][0], network.predicted_label()).collect()) == {(2, 0), (3, 1)}
 
 
 def test_comparison_scores_each_model_on_its_held_out_rows(spark, medium_dir, tmp_path):

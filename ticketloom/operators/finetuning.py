@@ -1,88 +1,182 @@
-"""Adapting a pretrained text model to new labels: an MLlib network is trained on top of its frozen encoder."""
+"""Fine-tuning pretrained token vectors, and a small network above them, on labelled texts.
+
+A text is the pooled vectors of its tokens, which pass through one hidden layer (Iyyer et al. 2015). In each epoch the
+rows are dealt into shards, every shard trains its own copy of the weights, and the copies are averaged (McDonald, Hall
+and Mann 2010). Shards follow from the rows alone, so the result does not depend on any setting of the cluster.
+"""
 
 import math
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.batches import batch_udf
-from ticketloom.functions.vectors import from_matrix, to_matrix
+from ticketloom.functions.vectors import chunks, from_matrix, to_matrix
 from ticketloom.operators.features import label_sizes
 from ticketloom.operators.topic_model import MAX_MODEL_NUMBERS
-from ticketloom.scaling.storage import materialize, write_once
+from ticketloom.scaling.lookups import unnest
+from ticketloom.scaling.partial_sums import PartialSums
+from ticketloom.scaling.sizing import collect_bounded
+from ticketloom.scaling.storage import write_once
 
-_ROWS_PER_TASK = 8_000
-_MOST_REPEATS = 10
+_INPUTS = ("input_ids", "attention_mask", "embedding")
+_LAYERS = ("vectors", "hidden", "output")
+_BATCH_ROWS = 16
+# On this grid sums are exact, so the order in which shards are added up does not matter.
+_GRID = 2.0**-30
 
 
-def pooled_token_vectors(token_vectors: DataFrame) -> Column:
-    """The embedding of a row's `input_ids` under a table of `token_no` and pretrained `vector`.
+@dataclass(frozen=True, eq=False)
+class TextNetwork:
+    """A vector for each of the ascending `tokens`, and two layers whose last row is their bias.
 
-    It is the sum of the vectors over the root of the number of tokens. An id without a vector adds nothing.
+    It reads a row's `input_ids` under its `attention_mask`, and beside them an `embedding` that is not trained.
     """
-    known = token_vectors.dropna()
-    if (known.agg(F.sum(F.size("vector"))).first()[0] or 0) > MAX_MODEL_NUMBERS:
-        raise ValueError(f"Token vectors go to every task; beyond {MAX_MODEL_NUMBERS} numbers, pass an encoder.")
-    listed = known.toArrow()
-    tokens, vectors = listed["token_no"].combine_chunks(), to_matrix(listed["vector"].combine_chunks())
-    vectors = np.vstack([vectors, np.zeros(vectors.shape[1])]) if vectors.size else np.zeros((len(tokens) + 1, 1))
-
-    @batch_udf("array<double>")
-    def pool(input_ids: pa.Array, attention_mask: pa.Array) -> pa.Array:
-        mask = to_matrix(attention_mask, dtype=bool)
-        places = pc.index_in(input_ids.flatten(), tokens).fill_null(-1).to_numpy().reshape(mask.shape)
-        sums = sum(vectors[column] for column in np.where(mask, places, -1).T)
-        return from_matrix(sums / np.sqrt(mask.sum(axis=1, keepdims=True).clip(1)))
-
-    return pool("input_ids", "attention_mask")
-
 
-def with_vector(rows: DataFrame) -> DataFrame:
-    """Rows with an `embedding` in the form that the fitted networks read."""
-    return rows.withColumn("vector", array_to_vector("embedding"))
+    tokens: np.ndarray
+    vectors: np.ndarray
+    hidden: np.ndarray
+    output: np.ndarray
+
+    def predicted_label(self) -> Column:
+        """The number of a row's likeliest label."""
+
+        @batch_udf("int")
+        def predict(rows: pa.Array) -> pa.Array:
+            parts = (pa.RecordBatch.from_struct_array(rows[chunk]) for chunk in chunks(len(rows), 8 * _BATCH_ROWS))
+            scores = np.vstack([self._layers(*self._inputs(part))[-1] for part in parts])
+            return pa.array(scores.round(9).argmax(axis=1), pa.int32())
+
+        return predict(F.struct(*_INPUTS))
+
+    def gradients(self, rows: pa.RecordBatch, class_weights: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The places of the rows' tokens, and the gradients of the weighted cross-entropy for those and the layers."""
+        used, pooling, embeddings = self._inputs(rows)
+        features, activations, scores = self._layers(used, pooling, embeddings)
+        labels, errors = rows["label"].to_numpy(), np.exp(scores - scores.max(axis=1, keepdims=True))
+        errors /= errors.sum(axis=1, keepdims=True)
+        errors[np.arange(len(labels)), labels] -= 1
+        errors *= class_weights[labels, None]
+        inner = errors @ self.output[:-1].T * (1 - activations[:, :-1] ** 2)
+        pooled = inner @ self.hidden[: self.vectors.shape[1]].T
+        return used, [pooling.T @ pooled, features.T @ inner, activations.T @ errors]
+
+    def trained(self, rows: pa.RecordBatch, class_weights: np.ndarray, rate: float) -> "TextNetwork":
+        """A copy after one pass of AdaGrad over the rows, with one step size for each row of weights."""
+        network = self.with_weights(self.weights())
+        layers = network.vectors, network.hidden, network.output
+        squares = [np.full((len(layer), 1), 0.1) for layer in layers]
+        for chunk in chunks(len(rows), _BATCH_ROWS):
+            used, gradients = network.gradients(rows[chunk], class_weights)
+            for layer, square, places, gradient in zip(layers, squares, (used, ..., ...), gradients):
+                square[places] += np.square(gradient).sum(axis=1, keepdims=True)
+                layer[places] -= rate * gradient / np.sqrt(square[places])
+        return network
+
+    def weights(self) -> np.ndarray:
+        """A copy of all trained numbers, end to end."""
+        return np.concatenate([self.vectors.ravel(), self.hidden.ravel(), self.output.ravel()])
+
+    def with_weights(self, weights: np.ndarray) -> "TextNetwork":
+        """A network of the same shape with other `weights`."""
+        parts = zip(_LAYERS, np.split(weights, np.cumsum([self.vectors.size, self.hidden.size])))
+        return replace(self, **{name: part.reshape(getattr(self, name).shape) for name, part in parts})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the network to a new folder, as Parquet rows of `layer`, `number` (a token's, if any) and `weights`."""
+        layers = []
+        for name in _LAYERS:
+            weights = from_matrix(getattr(self, name))
+            numbers = self.tokens if name == "vectors" else np.arange(len(weights))
+            layers.append(pa.table({"layer": pa.repeat(name, len(weights)), "number": numbers, "weights": weights}))
+        spark.createDataFrame(pa.concat_tables(layers).combine_chunks()).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TextNetwork":
+        """Read a saved network."""
+        saved = spark.read.parquet(path).toArrow().sort_by("number")
+        layers = [saved.filter(pc.equal(saved["layer"], name)) for name in _LAYERS]
+        return cls(layers[0]["number"].to_numpy(), *(to_matrix(layer["weights"].combine_chunks()) for layer in layers))
+
+    def _inputs(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places of the tokens in use, each row's share of each, and the embeddings. Other ids add nothing."""
+        ids, mask = to_matrix(rows["input_ids"], dtype=np.int64), to_matrix(rows["attention_mask"], dtype=bool)
+        places = np.searchsorted(self.tokens, ids)
+        is_known = mask & (places < np.searchsorted(self.tokens, ids, "right"))
+        used, columns = np.unique(places[is_known], return_inverse=True)
+        counts = np.zeros((len(ids), len(used)))
+        np.add.at(counts, (np.nonzero(is_known)[0], columns), 1)
+        return used, counts / np.sqrt(mask.sum(axis=1, keepdims=True).clip(1)), to_matrix(rows["embedding"])
+
+    def _layers(self, used: np.ndarray, pooling: np.ndarray, embeddings: np.ndarray) -> tuple[np.ndarray, ...]:
+        ones = np.ones((len(pooling), 1))
+        features = np.hstack([pooling @ self.vectors[used], embeddings, ones])
+        activations = np.hstack([np.tanh(features @ self.hidden), ones])
+        return features, activations, activations @ self.output
+
+
+def pretrained_network(
+    training: DataFrame, token_vectors: DataFrame | None, classes: int, hidden_units: int = 32, seed: int = 42
+) -> TextNetwork:
+    """Random layers above a table of `token_no` and `vector`. Training tokens that it lacks start at zero."""
+    tokens, vectors = np.zeros(0, np.int64), np.zeros((0, 0))
+    if token_vectors:
+        used = unnest(training, F.zip_with("input_ids", "attention_mask", lambda n, on: F.when(on == 1, n)), "token_no")
+        width = token_vectors.agg(F.max(F.array_size("vector"))).first()[0] or hidden_units
+        listed = collect_bounded(token_vectors.join(used.distinct(), "token_no", "full"), MAX_MODEL_NUMBERS // width)
+        if listed is None:
+            raise ValueError(f"Token vectors go to every task; beyond {MAX_MODEL_NUMBERS} numbers, pass an encoder.")
+        listed = listed.sort_by("token_no")
+        tokens, vectors = listed["token_no"].to_numpy(), to_matrix(listed["vector"].combine_chunks(), width)
+    inputs, random = vectors.shape[1] + len(training.first()["embedding"]), np.random.default_rng(seed)
+    shapes = (inputs + 1, hidden_units), (hidden_units + 1, classes)
+    return TextNetwork(tokens, vectors, *(random.normal(0, 0.2, shape) for shape in shapes))
 
 
 def finetune(
     training: DataFrame,
+    token_vectors: DataFrame | None,
     classes: int,
     checkpoint_dir: str,
     epochs: int = 3,
-    steps_per_epoch: int = 12,
-    hidden_units: int = 32,
-    seed: int = 42,
-) -> list[PipelineModel]:
-    """Train on a stored table of `ticket_id`, `embedding` and `label`; returns each epoch's network.
-
-    An epoch is so many L-BFGS steps over all rows, from the weights that the last one saved under `checkpoint_dir`.
-    A run that finds epochs there goes on after them. MLlib's network takes no weights, so rare labels are repeated.
+    rate: float = 0.5,
+    shard_rows: int = 4_000,
+    **shape: int,
+) -> list[TextNetwork]:
+    """Train on a stored table of `ticket_id`, `label` and a network's inputs; returns each epoch's network.
+
+    An epoch goes over all rows, each weighted so that the labels count alike, and is saved under `checkpoint_dir`.
+    A run that finds epochs there goes on after them. `shape` goes to `pretrained_network`.
     """
-    sizes = label_sizes(training, "label")
-    if not sizes:
+    spark, sizes = training.sparkSession, label_sizes(training, "label")
+    if not (rows := sum(sizes.values())):
         raise ValueError("There are no training rows.")
-    scaler = StandardScaler(withMean=True, inputCol="vector", outputCol="features").fit(with_vector(training))
-    repeats = [min(round(max(sizes.values()) / sizes.get(label, 1)), _MOST_REPEATS) for label in range(classes)]
-    copies = training.withColumn("copy", F.explode(F.sequence(F.lit(1), F.get(F.lit(repeats), "label"))))
+    class_weights = np.array([rows / len(sizes) / sizes.get(label, math.inf) for label in range(classes)])
+
+    def next_epoch(network: TextNetwork, epoch: int) -> TextNetwork:
+        def train_shard(shard: pa.Table) -> pa.Table:
+            (shuffled,) = shard.sort_by("lot").combine_chunks().to_batches()
+            trained = network.trained(shuffled, class_weights, rate / epoch)
+            change = np.rint((trained.weights() - network.weights()) * len(shard) / rows / _GRID) * _GRID
+            return pa.table({"change": [change.tobytes()]})
+
+        def add(total: np.ndarray, changes: pa.RecordBatch) -> None:
+            total += np.frombuffer(changes["change"][0].as_py())
+
+        lots = training.select(*_INPUTS, "label", F.xxhash64("ticket_id", F.lit(epoch)).alias("lot"))
+        shards = lots.withColumn("shard", F.pmod("lot", F.lit(math.ceil(rows / shard_rows)))).groupBy("shard")
+        changes, weights = PartialSums(shards.applyInArrow(train_shard, "change binary")), network.weights()
+        return network.with_weights(weights + changes.run(weights.shape, add, rows=1))
 
-    # MLlib averages over the blocks of each task, so the tasks follow from the rows alone and not from any setting.
-    tasks = math.ceil(sum(repeats[label] * size for label, size in sizes.items()) / _ROWS_PER_TASK)
-    lots = materialize(copies.select(F.xxhash64("ticket_id", "copy").alias("lot"), "embedding", "label"))
-    examples = scaler.transform(with_vector(lots.repartition(tasks, "lot").sortWithinPartitions("lot")))
-    layers = [len(scaler.mean), hidden_units, max(classes, 2)]
-    learner = MultilayerPerceptronClassifier(layers=layers, maxIter=steps_per_epoch, seed=seed)
+    networks = [pretrained_network(training, token_vectors, classes, **shape)]
 
     def train_next(path: str) -> None:
-        PipelineModel([scaler, learner.fit(examples)]).save(path)
+        next_epoch(networks[-1], len(networks)).save(spark, path)
 
-    networks = []
     for epoch in range(1, epochs + 1):
-        saved = write_once(training.sparkSession, f"{checkpoint_dir}/epoch-{epoch}", train_next)
-        networks.append(PipelineModel.load(saved))
-        learner.setInitialWeights(networks[-1].stages[-1].weights)
-    return networks
+        networks.append(TextNetwork.load(spark, write_once(spark, f"{checkpoint_dir}/epoch-{epoch}", train_next)))
+    return networks[1:]

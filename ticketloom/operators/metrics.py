@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.functions.vectors import ratio
@@ -65,3 +65,10 @@ def scorecard(rows: DataFrame, truth: str, predicted: str, labels: Sequence[str]
     counts = _tally(rows, labels, conditions).toDF("truth", *guesses, "support", "chosen", "correct", "hits", "rows")
     scored = counts.withColumns({**_measures(), "accuracy": ratio("hits", "rows")})
     return scored.drop("chosen", "correct", "hits", "rows")
+
+
+def with_mean_f1(cards: DataFrame, *keys: str) -> DataFrame:
+    """Add to scorecards, which `keys` tell apart, each one's `macro_f1` and its `weighted_f1` by support."""
+    card = Window.partitionBy(*keys)
+    weighted = ratio(F.sum(F.col("f1") * F.col("support")).over(card), F.sum("support").over(card))
+    return cards.withColumns({"macro_f1": F.avg("f1").over(card), "weighted_f1": weighted})

@@ -4,7 +4,6 @@ from collections.abc import Callable
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,31 +130,32 @@ def prepare_classifier_dataset(
 def finetune_priority_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, encoder: Encoder | None = None, **options: int
 ) -> DataFrame:
-    """Train a network on top of a pretrained text model for three epochs, and predict every ticket's priority.
+    """Fine-tune a pretrained text model for three epochs, and predict every ticket's priority.
 
-    The pretrained model is the table `token_vectors`, or any sentence `encoder`. Epochs are saved under
-    `checkpoints`, from which a rerun resumes, and `evaluation` holds each epoch's confusion matrix and scores on
-    the held-out rows. `options` go to `finetune`.
+    Training adjusts the table `token_vectors` and a network above it. A sentence `encoder` can take the table's place,
+    and then stays as it is. Epochs are saved under `checkpoints`, from which a rerun resumes, and `evaluation` holds
+    each epoch's confusion matrix and scores on the held-out rows. `options` go to `finetune`.
     """
     folder = output_folder(spark, output_dir)
     training, test, names = _write_dataset(spark, data_dir, output_folder(spark, None), None)
     if encoder:
-        embedding = apply_model(encoder, "text", "array<double>")
+        vectors, embedding = None, apply_model(encoder, "text", "array<double>")
     else:
-        embedding = finetuning.pooled_token_vectors(read_table(spark, data_dir, "token_vectors"))
-    rows = materialize(training.union(test).select("ticket_id", "label", "split", embedding.alias("embedding")))
-    networks = finetuning.finetune(rows.where("split = 'train'"), len(names), f"{folder}/checkpoints", **options)
+        vectors, embedding = read_table(spark, data_dir, "token_vectors"), F.array().cast("array<double>")
+    rows = materialize(training.union(test).withColumn("embedding", embedding).drop("text"))
+    training = rows.where("split = 'train'")
+    networks = finetuning.finetune(training, vectors, len(names), f"{folder}/checkpoints", **options)
 
-    def predict(network: PipelineModel) -> DataFrame:
-        truth, predicted = (features.decode_label(F.col(number), names) for number in ("label", "prediction"))
-        scored = network.transform(finetuning.with_vector(rows))
-        return scored.select("ticket_id", truth.alias("priority"), "split", predicted.alias("predicted"))
+    def predict(network: finetuning.TextNetwork) -> DataFrame:
+        truth, predicted = (features.decode_label(n, names) for n in (F.col("label"), network.predicted_label()))
+        return rows.select("ticket_id", truth.alias("priority"), "split", predicted.alias("predicted"))
 
     reports = [
         _held_out(metrics.scorecard, predict(network)).withColumn("epoch", F.lit(epoch))
         for epoch, network in enumerate(networks, start=1)
     ]
-    write_once(spark, f"{folder}/evaluation", reduce(DataFrame.union, reports).write.parquet)
+    evaluation = metrics.with_mean_f1(reduce(DataFrame.union, reports), "epoch")
+    write_once(spark, f"{folder}/evaluation", evaluation.write.parquet)
     return predict(networks[-1])
 
 
