@@ -1,12 +1,14 @@
 """Latent Dirichlet allocation finds planted topics, and coherent ones in real tickets."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from datetime import datetime
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, frame, records, table_records
+from tests.support import assert_same_rows, frame, records, table_records, write_tables
 from ticketloom.operators import topic_viewer
 from ticketloom.operators.corpus import corpus_sizes
 from ticketloom.operators.lda import LdaModel, fit_lda
@@ -132,3 +134,60 @@ def test_models_viewed_side_by_side_look_as_they_do_alone(spark, view):
     counts = frame(spark, rows, "category string, topic bigint, word string, occurrences bigint")
     alone = view(counts.where("category = 'y'").drop("category"))
     assert_same_rows(records(view(counts).where("category = 'y'").drop("category")), records(alone))
+
+
+def test_an_update_follows_the_new_documents_and_leaves_other_categories_alone(spark, planted):
+    model = fit_lda(*planted, topics=2)
+    rows = [(n, "x", ["b0", "b1", "b1", "unseen"]) for n in range(60)] + [(60, "x", []), (61, "other", ["a1"])]
+    documents = model.known_terms(frame(spark, rows, DOCUMENTS).withColumnRenamed("terms", "tokens"))
+    shipped, joined = (model.updated(documents, 1, 30, max_broadcast_numbers=limit) for limit in (1000, 10))
+    assert_same_rows(records(joined.term_weights()), records(shipped.term_weights()))
+    assert_same_rows(*(records(side.categories.select("category", "prior")) for side in (joined, shipped)))
+
+    before, after = ({(r["category"], r["term"]): r["counts"] for r in records(m.terms)} for m in (model, shipped))
+    for key, counts in before.items():
+        assert sum(after[key]) - sum(counts) == pytest.approx(60 * (key in {("x", "b0"), ("x", "b1")}), abs=1e-6)
+        assert np.argmax(after[key]) == np.argmax(counts) and (key[0] == "x" or after[key] == counts)
+    assert dict(shipped.categories.select("category", "documents").collect()) == {"x": 182, "y": 120}
+
+
+def best_log_likelihood(weights: np.ndarray, holds: np.ndarray) -> float:
+    """Of documents by terms under topics by terms, each document with the mixture that suits it best."""
+    mixtures = np.ones((len(holds), len(weights)))
+    for _ in range(60):
+        mixtures *= (holds / (mixtures @ weights)) @ weights.T / holds.sum(axis=1, keepdims=True)
+    return (holds * np.log(mixtures @ weights)).sum()
+
+
+def test_updated_topics_suit_new_tickets_better_and_stay_themselves(spark, medium_dir, fitted_documents, monkeypatch):
+    new_documents, updated = [], LdaModel.updated
+    monkeypatch.setattr(LdaModel, "updated", lambda *given: new_documents.extend(records(given[1])) or updated(*given))
+    rows = records(lda.update_lda(spark, medium_dir), "topic", "term")
+    terms, holders = [row["term"] for row in rows if row["topic"] == 0], Counter()
+    old, new = (np.array([row[name] for row in rows]).reshape(13, -1) for name in ("old_weight", "weight"))
+    for document in new_documents:
+        holders.update(document["terms"])
+
+    assert set(terms) == set().union(*(row["terms"] for row in fitted_documents))
+    assert all(row["new_documents"] == holders[row["term"]] for row in rows)
+    assert new.min() > 0 and np.allclose([old.sum(axis=1), new.sum(axis=1)], 1)
+    holds = np.array([np.isin(terms, row["terms"]) for row in new_documents if row["terms"]])
+    assert best_log_likelihood(new, holds) > best_log_likelihood(old, holds)
+    assert (np.abs(new[:, None] - old).sum(axis=2).argmin(axis=1) == np.arange(13)).all()
+    lists = [[terms[place] for place in np.argsort(-weights)[:10]] for weights in new]
+    assert len(set().union(*lists)) >= 50
+    assert coherent_lists(lists, [row["terms"] for row in fitted_documents + new_documents]) >= 7
+
+
+def test_an_updated_model_is_updated_again_without_any_old_ticket(spark, awkward_dir, tmp_path):
+    def weights(rows, name):
+        return [row[name] for row in records(rows, "topic", "term")]
+
+    unchanged = lda.update_lda(spark, awkward_dir, f"{tmp_path}/first", new_from="2030-01-01")
+    assert weights(unchanged, "old_weight") == weights(unchanged, "weight")
+
+    tickets = [row | {"created": datetime(2030, 1, 2)} for row in table_records(awkward_dir, "tickets")[-50:]]
+    folder = write_tables(tmp_path / "data", tickets=tickets, lexicon=table_records(awkward_dir, "lexicon"))
+    moved = lda.update_lda(spark, folder, f"{tmp_path}/second", f"{tmp_path}/first/lda_model")
+    assert weights(unchanged, "weight") == weights(moved, "old_weight") != weights(moved, "weight")
+    assert len(list(tmp_path.glob("second/lda_model/phrases/pass-*"))) == 2

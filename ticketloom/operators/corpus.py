@@ -7,7 +7,7 @@ are never grouped by category and a dominant category costs no more than the oth
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.arrays import bag, join_marked_pairs, keep_where, neighbour_pairs, successors
@@ -18,7 +18,7 @@ from ticketloom.models.interfaces import Tagger
 from ticketloom.operators.inference import apply_model
 from ticketloom.scaling.lookups import join_lookup, lookup_each, unnest
 from ticketloom.scaling.ranking import number_within
-from ticketloom.scaling.storage import materialize
+from ticketloom.scaling.storage import find, materialize, output_folder, save_table
 
 CONTENT_WORD_CLASSES = ("NOUN", "ADJ", "VERB", "ADV")
 MIN_DOCUMENTS = 10
@@ -85,18 +85,40 @@ def find_phrases(corpus: DataFrame, min_count: int = 5, threshold: float = 50) -
     return scored.where(F.col("score") > threshold)
 
 
-def merge_phrases(corpus: DataFrame, min_count: int = 5, threshold: float = 50, passes: int = 2) -> DataFrame:
-    """The corpus with phrases joined by '_'. Each pass learns from the last one's output, so phrases grow."""
-    for _ in range(passes):
+def merge_phrases(
+    corpus: DataFrame, min_count: int = 5, threshold: float = 50, passes: int = 2, phrases_dir: str | None = None
+) -> DataFrame:
+    """The corpus with phrases joined by '_'. Each pass learns from the last one's output, so phrases grow.
+
+    The phrases of each pass are saved under `phrases_dir`, if it is given.
+    """
+    folder = output_folder(corpus.sparkSession, phrases_dir)
+    for number in range(passes):
         corpus = materialize(corpus)
-        phrases = find_phrases(corpus, min_count, threshold).select(
-            "category", F.concat_ws(" ", "first", "second").alias("key"), F.lit(True).alias("value")
-        )
-        marked = lookup_each(corpus, neighbour_pairs("tokens"), phrases, "_is_phrase", group="category")
-        corpus = marked.withColumn("tokens", join_marked_pairs("tokens", "_is_phrase")).drop("_is_phrase")
+        phrases = save_table(find_phrases(corpus, min_count, threshold), f"{folder}/pass-{number:03}")
+        corpus = _join_phrases(corpus, phrases)
+    return corpus
+
+
+def merge_saved_phrases(corpus: DataFrame, phrases_dir: str) -> DataFrame:
+    """Other documents with the phrases joined that `merge_phrases` saved, pass by pass."""
+    for saved in find(corpus.sparkSession, f"{phrases_dir}/pass-*"):
+        corpus = _join_phrases(materialize(corpus), corpus.sparkSession.read.parquet(saved))
     return corpus
 
 
+def copy_phrases(spark: SparkSession, phrases_dir: str, new_dir: str) -> None:
+    """Write saved phrases to another folder."""
+    for saved in find(spark, f"{phrases_dir}/pass-*"):
+        spark.read.parquet(saved).write.parquet(f"{new_dir}/{saved.rsplit('/', 1)[1]}")
+
+
+def _join_phrases(corpus: DataFrame, phrases: DataFrame) -> DataFrame:
+    pairs = phrases.select("category", F.concat_ws(" ", "first", "second").alias("key"), F.lit(True).alias("value"))
+    marked = lookup_each(corpus, neighbour_pairs("tokens"), pairs, "_is_phrase", group="category")
+    return marked.withColumn("tokens", join_marked_pairs("tokens", "_is_phrase")).drop("_is_phrase")
+
+
 def bags(corpus: DataFrame) -> DataFrame:
     """The corpus with each token list replaced by its sorted distinct `terms` and their `counts`."""
     return corpus.select("*", F.inline_outer(F.array(bag("tokens")))).drop("tokens")

@@ -3,10 +3,15 @@
 MLlib fits one corpus per call, which would cost a series of jobs for every category. Here one pass of
 variational EM serves all categories: tasks infer the topics of whichever documents they hold and sum up the
 expected counts, so a dominant category is spread like any other.
+
+A fitted model takes in new documents by stochastic variational inference (Hoffman, Blei and Bach 2010): the same
+pass runs on one batch of them after another, and moves the model only part of the way to what that batch suggests.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions import dirichlet
-from ticketloom.functions.arrays import let, total
+from ticketloom.functions.arrays import keep_where, let, or_empty, total
 from ticketloom.functions.batches import batch_udf
 from ticketloom.functions.vectors import add_rows, arg_max, from_matrix, list_lengths, regroup, to_matrix
 from ticketloom.operators.corpus import dictionary
@@ -24,10 +29,27 @@ from ticketloom.scaling.lookups import join_lookup, lookup_each
 from ticketloom.scaling.partial_sums import PartialSums
 from ticketloom.scaling.ranking import top_per_group
 from ticketloom.scaling.sizing import collect_bounded
-from ticketloom.scaling.storage import materialize, run_together, save_table
+from ticketloom.scaling.storage import materialize, run_together, save_table, scratch_path
 
 _DOCUMENTS_PER_CHUNK = 1024
 
+Numbers = np.ndarray | Column
+# From the words in a pass and the words behind the model: the weight of the pass, and the factor on its counts.
+Pace = Callable[[Numbers, Numbers], tuple[Numbers, Numbers]]
+
+
+def _replacing(arrived: Numbers, seen: Numbers) -> tuple[Numbers, Numbers]:
+    return arrived * 0 + 1, arrived * 0 + 1
+
+
+def _blending(decay: float, arrived: Numbers, seen: Numbers) -> tuple[Numbers, Numbers]:
+    # The tiny addend leaves a category without new words at a weight of 0 and a finite factor.
+    return (arrived / (seen + arrived)) ** decay, (seen + arrived) / (arrived + 1e-100)
+
+
+def _mixed(old: Numbers, new: Numbers, rate: Numbers) -> Numbers:
+    return (1 - rate) * old + rate * new
+
 
 def _per_topic(topics: int, value: Callable[[int], Column]) -> Column:
     return F.array(*(value(topic) for topic in range(topics)))
@@ -64,7 +86,8 @@ class LdaModel:
     def load(cls, spark: SparkSession, path: str) -> "LdaModel":
         """Read a saved model."""
         categories = spark.read.parquet(f"{path}/categories")
-        return cls(len(categories.first()["prior"]), spark.read.parquet(f"{path}/terms"), categories)
+        topics = categories.agg(F.max(F.size("prior"))).first()[0] or 0
+        return cls(topics, spark.read.parquet(f"{path}/terms"), categories)
 
     def term_weights(self) -> DataFrame:
         """One row per category, `topic` and `term`, with its expected `occurrences` and its probability as `weight`."""
@@ -91,6 +114,44 @@ class LdaModel:
         mixture = _shares_of("inferred.posterior").alias("mixture")
         return self._infer(documents).select(*documents.columns, mixture, likeliest)
 
+    def known_terms(self, corpus: DataFrame) -> DataFrame:
+        """The corpus with `tokens` replaced by the `terms` that its category's dictionary has, each once."""
+        listed = self.terms.select("category", F.col("term").alias("key"), F.lit(True).alias("value"))
+        distinct = corpus.withColumn("terms", F.array_sort(F.array_distinct("tokens"))).drop("tokens")
+        marked = lookup_each(distinct, "terms", listed, "_is_known", group="category")
+        return marked.withColumn("terms", keep_where("terms", "_is_known", F.isnotnull)).drop("_is_known")
+
+    def updated(
+        self,
+        documents: DataFrame,
+        decay: float = 0.7,
+        batch_documents: int = 500,
+        max_batches: int = 8,
+        max_broadcast_numbers: int = MAX_MODEL_NUMBERS,
+    ) -> "LdaModel":
+        """The model after one pass over new documents, a stored table from `known_terms`. No old one is read.
+
+        They are dealt by hash into batches of `batch_documents`, or larger ones if those would exceed `max_batches`.
+        A batch weighs its share of all words so far to the power of `decay`: at 1 every word counts alike, and towards
+        0.5 old ones fade faster. Without any known term, a category's topics stay as they are.
+        """
+        arrivals = documents.groupBy("category").count()
+        counted = self.categories.join(arrivals, "category", "left")
+        categories = counted.withColumn("documents", F.col("documents") + F.zeroifnull("count")).drop("count")
+        model = replace(self, categories=categories)
+
+        filled, path = documents.where(F.size("terms") > 0), scratch_path(documents.sparkSession)
+        if not (number := min(math.ceil(filled.count() / batch_documents), max_batches)):
+            return model
+        dealt = filled.withColumn("n", F.pmod(F.xxhash64("ticket_id", F.lit(number)), F.lit(number)))
+        dealt.write.partitionBy("n").parquet(path)
+        stored = documents.sparkSession.read.schema(dealt.schema).parquet(path)
+        batches, pace = [stored.where(F.col("n") == n) for n in range(number)], partial(_blending, decay)
+        listed = collect_bounded(self.terms, max_broadcast_numbers // self.topics)
+        if listed is None:
+            return _fit_by_joins(batches, model, pace)
+        return _fit_in_tasks(batches, listed, categories.drop("totals").toArrow(), self.topics, 1, pace, self.tolerance)
+
     def _infer(self, documents: DataFrame) -> DataFrame:
         """Add `inferred`, with the model joined or broadcast to the documents as its size allows."""
         topics, tolerance = self.topics, self.tolerance
@@ -136,20 +197,25 @@ def fit_lda(
     terms = dictionary(documents, "terms").withColumn("counts", start)
     listed = collect_bounded(terms, max_broadcast_numbers // topics)
     if listed is None:
-        return _fit_by_joins(documents, _with_totals(topics, terms, categories, tolerance), passes)
+        return _fit_by_joins([documents] * passes, _with_totals(topics, terms, categories, tolerance), _replacing)
     # Every category has a term, so the bound on terms holds for categories too.
-    return _fit_in_tasks(documents, listed, categories.toArrow(), topics, passes, tolerance)
+    return _fit_in_tasks([documents], listed, categories.toArrow(), topics, passes, _replacing, tolerance)
 
 
 def _fit_in_tasks(
-    documents: DataFrame, terms: pa.Table, categories: pa.Table, topics: int, passes: int, tolerance: float
+    batches: Sequence[DataFrame],
+    terms: pa.Table,
+    categories: pa.Table,
+    topics: int,
+    passes: int,
+    pace: Pace,
+    tolerance: float,
 ) -> LdaModel:
-    spark = documents.sparkSession
+    """So many `passes` over each batch in turn."""
+    spark = batches[0].sparkSession
     terms = terms.sort_by([("category", "ascending"), ("number", "ascending")])
     owners = pc.index_in(terms["category"], categories["category"].combine_chunks()).to_numpy()
     places = pa.table({"category": terms["category"], "key": terms["term"], "value": np.arange(len(terms))})
-    placed = lookup_each(documents, "terms", spark.createDataFrame(places), "places", group="category")
-    corpus = PartialSums(materialize(placed.select("places")))
 
     def totals_of(counts: np.ndarray) -> np.ndarray:
         totals = np.zeros((len(categories), topics))
@@ -157,10 +223,17 @@ def _fit_in_tasks(
         return totals
 
     counts, priors = (to_matrix(column.combine_chunks(), topics) for column in (terms["counts"], categories["prior"]))
-    for _ in range(passes):
-        affinities = dirichlet.term_affinities(counts, totals_of(counts)[owners])
-        expected, mean_logs = _expect(corpus, affinities, priors, owners, tolerance)
-        counts, priors = expected + 1 / topics, dirichlet.improved_priors(priors, mean_logs)
+    for documents in batches:
+        placed = lookup_each(documents, "terms", spark.createDataFrame(places), "places", group="category")
+        corpus = PartialSums(materialize(placed.select("places")))
+        for _ in range(passes):
+            totals = totals_of(counts)
+            affinities = dirichlet.term_affinities(counts, totals[owners])
+            expected, mean_logs = _expect(corpus, affinities, priors, owners, tolerance)
+            seen = totals.sum(axis=1) - categories["vocabulary"].to_numpy()
+            rate, scale = pace(totals_of(expected).sum(axis=1)[:, None], seen[:, None])
+            counts = _mixed(counts, scale[owners] * expected + 1 / topics, rate[owners])
+            priors = _mixed(priors, dirichlet.improved_priors(priors, mean_logs), rate)
 
     terms = terms.drop_columns("counts").append_column("counts", from_matrix(counts))
     categories = categories.drop_columns("prior").append_column("prior", from_matrix(priors))
@@ -185,7 +258,7 @@ def _expect(
 
     shape = sections[1] + len(priors), priors.shape[1]
     expected, logs, documents = np.split(corpus.run(shape, add, _DOCUMENTS_PER_CHUNK), sections)
-    return expected, logs / documents
+    return expected, logs / np.maximum(documents, 1)
 
 
 def _with_totals(topics: int, terms: DataFrame, categories: DataFrame, tolerance: float) -> LdaModel:
@@ -194,23 +267,36 @@ def _with_totals(topics: int, terms: DataFrame, categories: DataFrame, tolerance
     return LdaModel(topics, terms, materialize(categories.drop("totals").join(totals, "category")), tolerance)
 
 
-def _fit_by_joins(documents: DataFrame, model: LdaModel, passes: int) -> LdaModel:
+def _fit_by_joins(batches: Sequence[DataFrame], model: LdaModel, pace: Pace) -> LdaModel:
+    """One pass over each batch in turn."""
     topics = model.topics
 
     @batch_udf("array<double>")
     def improved_prior(priors: pa.Array, mean_logs: pa.Array) -> pa.Array:
         return from_matrix(dirichlet.improved_priors(to_matrix(priors, topics), to_matrix(mean_logs, topics)))
 
-    counts = _per_topic(topics, lambda topic: F.sum(F.col("shares")[topic]) + 1 / topics).alias("counts")
+    expected = _per_topic(topics, lambda topic: F.sum(F.col("shares")[topic])).alias("expected")
     mean_logs = _per_topic(topics, lambda topic: F.avg(F.col("shares")[topic])).alias("mean_logs")
     # A document's expected log shares travel as one more entry, under a null term.
     terms = F.concat("terms", F.array(F.lit(None))).alias("term")
     shares = F.concat("inferred.shares", F.array("inferred.logs")).alias("shares")
-    for _ in range(passes):
-        entries = model._infer(documents).select("category", F.inline(F.arrays_zip(terms, shares)))
-        sums = materialize(entries.groupBy("category", "term").agg(counts, mean_logs))
-        updated = model.terms.drop("counts").join(sums.drop("mean_logs"), ["category", "term"])
-        observed = model.categories.join(sums.where("term IS NULL").select("category", "mean_logs"), "category")
-        categories = observed.withColumn("prior", improved_prior("prior", "mean_logs")).drop("mean_logs")
-        model = _with_totals(topics, updated, categories, model.tolerance)
+
+    rate, scale = pace(F.zeroifnull("words"), total("totals") - F.col("vocabulary"))
+    suggested = improved_prior("prior", "mean_logs")
+
+    def next_count(old: Column, found: Column) -> Column:
+        return _mixed(old, F.col("scale") * F.coalesce(found, F.lit(0.0)) + 1 / topics, F.col("rate"))
+
+    for documents in batches:
+        inferred = model._infer(documents)
+        entries = inferred.select("category", F.size("terms").alias("words"), F.inline(F.arrays_zip(terms, shares)))
+        sums = materialize(entries.groupBy("category", "term").agg(expected, mean_logs, F.sum("words").alias("words")))
+        observed = model.categories.join(sums.where("term IS NULL"), "category", "left")
+        paced = materialize(observed.withColumns({"rate": rate, "scale": scale, "suggested": suggested}))
+        counted = model.terms.join(sums.select("category", "term", "expected"), ["category", "term"], "left")
+        updated = join_lookup(counted, paced.select("category", "rate", "scale"), ["category"])
+        updated = updated.withColumn("counts", F.zip_with("counts", or_empty("expected"), next_count))
+        prior = F.zip_with("prior", "suggested", lambda old, new: _mixed(old, new, F.col("rate")))
+        categories = paced.withColumn("prior", prior).select(model.categories.columns)
+        model = _with_totals(topics, updated.select(model.terms.columns), categories, model.tolerance)
     return model

@@ -1,32 +1,39 @@
 """Exploring descriptions with latent Dirichlet allocation, within each category or over all tickets.
 
-The `options` of every job go to `fit_lda`, such as `passes` and `tolerance`.
+The `options` of every job that fits a model go to `fit_lda`, such as `passes` and `tolerance`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.vectors import arg_max
 from ticketloom.operators import corpus, topic_viewer
 from ticketloom.operators.lda import LdaModel, fit_lda
+from ticketloom.scaling.lookups import unnest
 from ticketloom.scaling.storage import distill, materialize, output_folder, run_together
 from ticketloom.sources.tables import read_spread, read_table
 
-__all__ = ["lda_by_category", "lda_global", "lda_word_topics", "lda_term_relevance"]
+__all__ = ["lda_by_category", "lda_global", "lda_word_topics", "lda_term_relevance", "update_lda"]
 
 TOPICS_PER_CATEGORY = 8
 TOPICS_OVERALL = 13
 
 
-def _prepare(spark: SparkSession, data_dir: str, by_category: bool) -> tuple[DataFrame, DataFrame]:
-    """Each document's informative lemmas and phrases, once each, and every corpus's size and whether it is `fitted`."""
-    tickets = read_spread(spark, data_dir, "tickets")
+def _lemma_corpus(tickets: DataFrame, data_dir: str, by_category: bool) -> DataFrame:
     if not by_category:
         tickets = tickets.withColumn("category", F.lit("all"))
+    lemmatized = corpus.lemmatize(tickets, read_table(tickets.sparkSession, data_dir, "lexicon"))
+    return corpus.documents(lemmatized, F.col("lemmas"))
+
+
+def _prepare(
+    spark: SparkSession, data_dir: str, by_category: bool, model_dir: str | None = None, only: Column | str = "true"
+) -> tuple[DataFrame, DataFrame]:
+    """Each document's informative lemmas and phrases, once each, and every corpus's size and whether it is `fitted`."""
+    tickets, phrases_dir = read_spread(spark, data_dir, "tickets").where(only), model_dir and f"{model_dir}/phrases"
 
     def with_phrases() -> DataFrame:
-        lemmatized = corpus.lemmatize(tickets, read_table(spark, data_dir, "lexicon"))
-        return corpus.merge_phrases(corpus.documents(lemmatized, F.col("lemmas")))
+        return corpus.merge_phrases(_lemma_corpus(tickets, data_dir, by_category), phrases_dir=phrases_dir)
 
     documents = distill(spark, lambda: corpus.prune_terms(distill(spark, with_phrases)).drop("counts"))
     sizes = corpus.corpus_sizes(documents, "terms", corpus.MIN_DOCUMENTS if by_category else 1)
@@ -40,10 +47,10 @@ def _fit(documents: DataFrame, sizes: DataFrame, by_category: bool, **options: f
 def lda_by_category(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options: float) -> DataFrame:
     """Fit eight topics inside every category and list each topic's thirty leading terms.
 
-    Writes the dictionaries and topics to `lda_model`, and the categories too small to fit to `skipped.parquet`.
+    Writes phrases, dictionaries and topics to `lda_model`, and the categories too small to fit to `skipped.parquet`.
     """
     folder = output_folder(spark, output_dir)
-    documents, sizes = _prepare(spark, data_dir, by_category=True)
+    documents, sizes = _prepare(spark, data_dir, by_category=True, model_dir=f"{folder}/lda_model")
     sizes.where("NOT fitted").select("category", "documents", "vocabulary").write.parquet(f"{folder}/skipped.parquet")
     return _fit(documents, sizes, by_category=True, **options).save(f"{folder}/lda_model").top_terms(30)
 
@@ -51,10 +58,10 @@ def lda_by_category(spark: SparkSession, data_dir: str, output_dir: str | None =
 def lda_global(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options: float) -> DataFrame:
     """Fit thirteen topics over all descriptions and list each topic's ten leading terms.
 
-    Writes the dictionary and topics to `lda_model`, and their shares of the corpus to `topic_shares.parquet`.
+    Writes phrases, dictionary and topics to `lda_model`, and each topic's share to `topic_shares.parquet`.
     """
     folder = output_folder(spark, output_dir)
-    documents, sizes = _prepare(spark, data_dir, by_category=False)
+    documents, sizes = _prepare(spark, data_dir, by_category=False, model_dir=f"{folder}/lda_model")
     model = _fit(documents, sizes, by_category=False, **options).save(f"{folder}/lda_model")
     model.topic_shares().drop("category").write.parquet(f"{folder}/topic_shares.parquet")
     return model.top_terms(10).drop("category")
@@ -83,3 +90,35 @@ def lda_term_relevance(
         lambda: topic_viewer.divergences(counts).write.parquet(f"{folder}/topic_distances.parquet"),
     )
     return topic_viewer.relevant_words(counts)
+
+
+def update_lda(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    new_from: str = "2024-01-01",
+    by_category: bool = False,
+    **options: float,
+) -> DataFrame:
+    """Take the tickets created from `new_from` on into a saved model, and show how each topic's terms moved.
+
+    `model_dir` is the `lda_model` of this job, of `lda_global`, or with `by_category` of `lda_by_category`. Without it,
+    a `first_model` is fitted on the other tickets. Writes the updated `lda_model`; `options` go to `LdaModel.updated`.
+    """
+    folder, is_new = output_folder(spark, output_dir), F.col("created") >= F.lit(new_from).cast("timestamp_ntz")
+    if not model_dir:
+        model_dir = f"{folder}/first_model"
+        _fit(*_prepare(spark, data_dir, by_category, model_dir, ~is_new.eqNullSafe(True)), by_category).save(model_dir)
+
+    old = LdaModel.load(spark, model_dir)
+    arrived = _lemma_corpus(read_spread(spark, data_dir, "tickets").where(is_new), data_dir, by_category)
+    documents = distill(spark, lambda: old.known_terms(corpus.merge_saved_phrases(arrived, f"{model_dir}/phrases")))
+    new = old.updated(documents, **options).save(f"{folder}/lda_model")
+    corpus.copy_phrases(spark, f"{model_dir}/phrases", f"{folder}/lda_model/phrases")
+
+    before = old.term_weights().select("category", "topic", "term", F.col("weight").alias("old_weight"))
+    holders = unnest(documents, "terms", "term", "category").groupBy("category", "term").count()
+    moved = before.join(new.term_weights(), ["category", "topic", "term"]).join(holders, ["category", "term"], "left")
+    report = moved.select(*before.columns, "weight", F.zeroifnull("count").alias("new_documents"))
+    return report if by_category else report.drop("category")
