@@ -34,17 +34,20 @@ from ticketloom.scaling.storage import materialize, run_together, save_table, sc
 _DOCUMENTS_PER_CHUNK = 1024
 
 Numbers = np.ndarray | Column
-# From the words in a pass and the words behind the model: the weight of the pass, and the factor on its counts.
-Pace = Callable[[Numbers, Numbers], tuple[Numbers, Numbers]]
+# From the words in a pass and those behind the model: the weight of the pass, and the factors on old and new counts.
+Pace = Callable[[Numbers, Numbers], tuple[Numbers, Numbers, Numbers]]
 
 
-def _replacing(arrived: Numbers, seen: Numbers) -> tuple[Numbers, Numbers]:
-    return arrived * 0 + 1, arrived * 0 + 1
+def _replacing(arrived: Numbers, seen: Numbers) -> tuple[Numbers, Numbers, Numbers]:
+    nothing = arrived * 0
+    return nothing + 1, nothing, nothing + 1
 
 
-def _blending(decay: float, arrived: Numbers, seen: Numbers) -> tuple[Numbers, Numbers]:
-    # The tiny addend leaves a category without new words at a weight of 0 and a finite factor.
-    return (arrived / (seen + arrived)) ** decay, (seen + arrived) / (arrived + 1e-100)
+def _blending(decay: float, arrived: Numbers, seen: Numbers) -> tuple[Numbers, Numbers, Numbers]:
+    """Both sides are scaled up to all the words so far. A tiny addend keeps that finite without new words."""
+    words = seen + arrived
+    rate = (arrived / words) ** decay
+    return rate, (1 - rate) * words / seen, rate * words / (arrived + 1e-100)
 
 
 def _mixed(old: Numbers, new: Numbers, rate: Numbers) -> Numbers:
@@ -231,8 +234,8 @@ def _fit_in_tasks(
             affinities = dirichlet.term_affinities(counts, totals[owners])
             expected, mean_logs = _expect(corpus, affinities, priors, owners, tolerance)
             seen = totals.sum(axis=1) - categories["vocabulary"].to_numpy()
-            rate, scale = pace(totals_of(expected).sum(axis=1)[:, None], seen[:, None])
-            counts = _mixed(counts, scale[owners] * expected + 1 / topics, rate[owners])
+            rate, keep, gain = pace(totals_of(expected).sum(axis=1)[:, None], seen[:, None])
+            counts = _mixed(1 / topics, counts, keep[owners]) + gain[owners] * expected
             priors = _mixed(priors, dirichlet.improved_priors(priors, mean_logs), rate)
 
     terms = terms.drop_columns("counts").append_column("counts", from_matrix(counts))
@@ -281,20 +284,20 @@ def _fit_by_joins(batches: Sequence[DataFrame], model: LdaModel, pace: Pace) ->
     terms = F.concat("terms", F.array(F.lit(None))).alias("term")
     shares = F.concat("inferred.shares", F.array("inferred.logs")).alias("shares")
 
-    rate, scale = pace(F.zeroifnull("words"), total("totals") - F.col("vocabulary"))
+    rate, keep, gain = pace(F.zeroifnull("words"), total("totals") - F.col("vocabulary"))
     suggested = improved_prior("prior", "mean_logs")
 
     def next_count(old: Column, found: Column) -> Column:
-        return _mixed(old, F.col("scale") * F.coalesce(found, F.lit(0.0)) + 1 / topics, F.col("rate"))
+        return _mixed(1 / topics, old, F.col("keep")) + F.col("gain") * F.coalesce(found, F.lit(0.0))
 
     for documents in batches:
         inferred = model._infer(documents)
         entries = inferred.select("category", F.size("terms").alias("words"), F.inline(F.arrays_zip(terms, shares)))
         sums = materialize(entries.groupBy("category", "term").agg(expected, mean_logs, F.sum("words").alias("words")))
         observed = model.categories.join(sums.where("term IS NULL"), "category", "left")
-        paced = materialize(observed.withColumns({"rate": rate, "scale": scale, "suggested": suggested}))
+        paced = materialize(observed.withColumns({"rate": rate, "keep": keep, "gain": gain, "suggested": suggested}))
         counted = model.terms.join(sums.select("category", "term", "expected"), ["category", "term"], "left")
-        updated = join_lookup(counted, paced.select("category", "rate", "scale"), ["category"])
+        updated = join_lookup(counted, paced.select("category", "keep", "gain"), ["category"])
         updated = updated.withColumn("counts", F.zip_with("counts", or_empty("expected"), next_count))
         prior = F.zip_with("prior", "suggested", lambda old, new: _mixed(old, new, F.col("rate")))
         categories = paced.withColumn("prior", prior).select(model.categories.columns)
