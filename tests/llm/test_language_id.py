@@ -2,8 +2,10 @@
 
 import random
 import zlib
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, prose
@@ -38,6 +40,38 @@ def test_backpropagation_agrees_with_finite_differences():
         assert moved - loss == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
+def plain_probabilities(network: gru.Network, window: bytes) -> np.ndarray:
+    scores = np.tile(network.bias.ravel(), (len(window), 1)).astype(float)
+    for direction, places in enumerate([range(len(window)), reversed(range(len(window)))]):
+        state = np.zeros(network.drive.shape[-1])
+        for place in places:
+            drive, echo = network.drive[:, direction * 257 + window[place]], state @ network.recurrent[:, direction]
+            update, reset = np.clip(drive[:2] + echo[:2], 0, 1)
+            state = (1 - update) * state + update * np.tanh(drive[2] + reset * echo[2])
+            scores[place] += network.output[direction] @ state
+    return np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+
+
+def test_pooled_probabilities_are_those_of_a_plain_forward_pass(model):
+    texts = [text.encode() for text in ("a", FORWARDS, f"{BACKWARDS} xyñ" * 3)]
+    for text, pooled in zip(texts, model.pooled(pa.array(texts))):
+        windows = [plain_probabilities(model.network, text[at : at + 64]) for at in range(0, len(text), 64)]
+        assert pooled == pytest.approx(np.vstack(windows).mean(axis=0), abs=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    blind = model.network._replace(output=0 * model.network.output, bias=0 * model.network.bias)
+    assert identify_language(documents(spark, [(1, FORWARDS)]), replace(model, network=blind)).first().lang_pred == "bw"
+
+
+def test_a_language_is_learned_among_many_null_texts_and_from_all_of_a_long_text(spark):
+    rows = [(1, "x" * 300_000 + "y" * 300_000, "long"), (2, "z" * 100, "short"), *[(3, "q" * 100, "copied")] * 500]
+    mute = spark.range(10, 400_000).selectExpr("id", "cast(null as string)", "'short'")
+    model = fit_language_model(labelled(spark, rows).union(mute), max_documents=3, max_bytes=30_000)
+    found = identify_language(documents(spark, [(n, letter * 50) for n, letter in enumerate("xyzq")]), model)
+    assert [row["lang_pred"] for row in records(found, "doc_id")] == ["long", "long", "short", "copied"]
+
+
 def test_odd_rows(spark, model):
     texts = [FORWARDS, BACKWARDS, FORWARDS, "ñ" * 30, None, "", "12 !? 😀", FORWARDS * 100 + BACKWARDS * 3000]
     rows = [(number, text, "wrong") for number, text in enumerate(texts)]

@@ -14,6 +14,12 @@ PAD = 256
 _SYMBOLS = PAD + 1
 _UPDATE, _RESET, _CANDIDATE = range(3)
 _SHUT = -1e4
+_STEPS_PER_CHECK = 25
+_CHECKS_WITHOUT_GAIN = 2
+_RATES = (0.03, 0.01, 0.003)
+_LEAST_GAIN = 0.005
+
+Batch = tuple[np.ndarray, np.ndarray]
 
 
 class Network(NamedTuple):
@@ -37,12 +43,16 @@ class Network(NamedTuple):
         """The probability of each label at each position, as (label, step, lane). Padding has all zeros."""
         return self._read_out(self._states(_both_directions(windows)), windows)
 
+    def loss(self, windows: np.ndarray, labels: np.ndarray) -> float:
+        """The mean cross-entropy over the positions."""
+        return _cross_entropy(self.probabilities(windows), windows, labels)
+
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> tuple[float, "Network"]:
-        """The mean cross-entropy over the positions, and its gradient by backpropagation through time."""
+        """The loss, and its gradient by backpropagation through time."""
         inputs, tape = _both_directions(windows), []
         states = self._states(inputs, tape)
         errors, is_byte, lanes = self._read_out(states, windows), windows != PAD, np.arange(len(labels))
-        loss = -np.log(errors[labels, :, lanes].T[is_byte] + 1e-30).mean()
+        loss = _cross_entropy(errors, windows, labels)
         errors[labels, :, lanes] -= is_byte.T
         errors /= is_byte.sum()
 
@@ -67,7 +77,7 @@ class Network(NamedTuple):
         d_output = (directed.swapaxes(-1, -2) @ states[1:]).sum(axis=0)
         d_bias = errors.sum(axis=(1, 2), keepdims=True)
         by_gate = by_symbol.reshape(3, -1, 2 * _SYMBOLS).swapaxes(1, 2)
-        return float(loss), Network(by_gate, d_recurrent, d_output, d_bias)
+        return loss, Network(by_gate, d_recurrent, d_output, d_bias)
 
     def _states(self, inputs: np.ndarray, tape: list | None = None) -> np.ndarray:
         """The states before the first step and after each, as (step, direction, lane, unit)."""
@@ -99,14 +109,32 @@ def _both_directions(windows: np.ndarray) -> np.ndarray:
     return np.stack([windows, windows[::-1] + _SYMBOLS], axis=1).astype(np.intp, order="C")
 
 
-def train(network: Network, draw: Callable[[], tuple[np.ndarray, np.ndarray]], steps: int, rate: float = 0.03) -> None:
-    """Improve the weights in place with Adam, on batches of (windows, labels) from `draw`."""
+def _cross_entropy(probabilities: np.ndarray, windows: np.ndarray, labels: np.ndarray) -> float:
+    return float(-np.log(probabilities[labels, :, np.arange(len(labels))].T[windows != PAD] + 1e-30).mean())
+
+
+def train(network: Network, draw: Callable[[], Batch], validation: list[Batch]) -> int:
+    """Improve the weights in place with Adam, on batches of (windows, labels) from `draw`. Returns the steps taken.
+
+    Whenever the validation loss stops falling the rate is lowered, and training ends when it stops at the lowest.
+    """
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
-    for step in range(1, steps + 1):
+
+    def take_step(step: int, rate: float) -> None:
         _, gradients = network.gradients(*draw())
         clipping = max(1.0, float(np.sqrt(sum(np.square(gradient).sum() for gradient in gradients))))
-        pace = rate * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        pace = rate * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for weights, gradient, mean, square in zip(network, gradients, means, squares):
             mean += 0.1 * (gradient / clipping - mean)
             square += 0.01 * (np.square(gradient / clipping) - square)
             weights -= pace * mean / (np.sqrt(square) + 1e-7)
+
+    steps, best = 0, np.inf
+    for rate in _RATES:
+        idle_checks = 0
+        while idle_checks < _CHECKS_WITHOUT_GAIN:
+            for steps in range(steps + 1, steps + _STEPS_PER_CHECK + 1):
+                take_step(steps, rate)
+            loss = np.mean([network.loss(*batch) for batch in validation])
+            best, idle_checks = (loss, 0) if loss < best - _LEAST_GAIN else (best, idle_checks + 1)
+    return steps

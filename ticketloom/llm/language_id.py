@@ -1,6 +1,8 @@
 """Identify the language of whole texts with a recurrent network over their bytes (after Kocmi and Bojar 2017)."""
 
-from dataclasses import dataclass
+import math
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -18,21 +20,30 @@ from ticketloom.scaling.sizing import collect_bounded
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
-EXCERPT_BYTES = 1024
 MAX_LANGUAGES = 1_000
 
 _PASSAGES = pa.list_(pa.struct({"lang": pa.string(), "score": pa.float64(), "text": pa.string()}))
 _SENTENCE_START = r"(?<=[.!?]\s|[\n。！？])(?=\p{L})"
 _LANES = 512
-_TRAINING_LANES = 64
+_STRETCH_BYTES = 256
+_VALIDATE_EVERY = 5
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages that were learned, in order, and the network that tells them apart."""
+    """The learned languages in order, the network that tells them apart, and how sure it typically is of each.
+
+    A single byte says little, and less the more languages there are. So a text's score is its probability as a share
+    of the `typical` one of that language's texts: about 1 for a clean text, and 0.5 for one that is half another.
+    """
 
     languages: list[str]
     network: gru.Network
+    typical: np.ndarray
+
+    def scores(self, pooled: np.ndarray) -> np.ndarray:
+        """Pooled probabilities as scores from 0 to 1."""
+        return (pooled / self.typical).clip(0, 1).round(6) * (np.array(self.languages) != UNDETERMINED)
 
     def pooled(self, texts: pa.Array) -> np.ndarray:
         """Each text's probabilities: the mean over all its bytes, which the network reads window by window."""
@@ -49,33 +60,40 @@ class LanguageModel:
 
 
 def fit_language_model(
-    labelled: DataFrame, max_documents: int = 4_000, units: int = 8, steps: int = 200, seed: int = 0
+    labelled: DataFrame, max_documents: int = 4_000, max_bytes: int = 2**25, units: int | None = None, seed: int = 0
 ) -> LanguageModel:
-    """Learn the values of `lang` from `text`, on a bounded sample.
+    """Learn the values of `lang` from `text`, on a sample of at most `max_documents` rows and about `max_bytes`.
 
-    The sample has at most `max_documents` excerpts of `EXCERPT_BYTES`, in equal parts per language, drawn by a hash
-    of `doc_id`. Many or close languages need more `units` and `steps`. Rows without a label or a letter teach
-    nothing; if there are no others, the model calls everything `und`.
+    Languages have equal parts in the sample, drawn by hash. A text beyond its share of the bytes gives stretches from
+    all along its length. A fifth of the sample is held back to end the training and to measure the typical
+    probabilities. By default the `units` grow with the number of languages, of which there may be `MAX_LANGUAGES`.
+
+    Rows without a label or a letter teach nothing; if there are no others, the model calls everything `und`.
     """
     random = np.random.default_rng(seed)
-    sample = _sample(labelled.select("doc_id", "text", "lang").dropna(subset="lang"), max_documents, seed)
-    languages, excerpts = np.unique(sample["lang"].to_numpy(), return_counts=True)
-    network = gru.Network.untrained(max(1, len(languages)), units, random)
-    data, offsets = flatten(sample["excerpt"])
-    bounds = offsets[offsets_of(excerpts)]
-
-    def draw() -> tuple[np.ndarray, np.ndarray]:
-        labels = random.integers(len(languages), size=_TRAINING_LANES)
-        starts = random.integers(bounds[labels], bounds[labels + 1])
-        return _windows(data, starts, offsets[np.searchsorted(offsets, starts, "right")]), labels
-
-    if len(languages) > 1:
-        gru.train(network, draw, steps)
-    return LanguageModel(languages.tolist() or [UNDETERMINED], network)
+    lettered = labelled.select("doc_id", "lang", _if_lettered(F.col("text")).alias("text"))
+    sample = _sample(lettered.dropna(subset=["lang", "text"]), max_documents, max_bytes, seed)
+    languages, labels, sizes = np.unique(sample["lang"].to_numpy(), return_inverse=True, return_counts=True)
+    kinds = max(1, len(languages))
+    network = gru.Network.untrained(kinds, units or max(8, 4 * math.ceil(math.log2(kinds))), random)
+    model = LanguageModel(languages.tolist() or [UNDETERMINED], network, np.ones(kinds))
+    if kinds == 1:
+        return model
+
+    # A language with too few texts to spare one is validated on those that it is trained on.
+    is_spare = sample["rank"].to_numpy() % _VALIDATE_EVERY == 0
+    validates = is_spare | (sizes < _VALIDATE_EVERY)[labels]
+    training = _drawer(sample["text"].filter(~is_spare), labels[~is_spare], random)
+    validation = _drawer(sample["text"].filter(validates), labels[validates], random)
+    checks = [validation(_LANES) for _ in range(math.ceil(math.sqrt(kinds) / 2))]
+    gru.train(network, lambda: training(min(max(64, 4 * kinds), _LANES)), checks)
+
+    pooled = model.pooled(sample["text"].filter(validates))
+    return replace(model, typical=np.array([np.median(pooled[labels[validates] == n, n]) for n in range(kinds)]))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add `lang_pred`, the likeliest language of each whole `text`, and its probability as `score`.
+    """Add `lang_pred`, the likeliest language of each whole `text`, and its `score`; see `LanguageModel`.
 
     A text that is null or has no letter is `und` with a score of 0, and a tie goes to the first language by name.
     Only the text is read, so repeated rows get the same answer. Input columns with the two names are replaced, and
@@ -86,7 +104,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: pa.Array) -> pa.Array:
         pooled = model.pooled(texts)
         best = np.where(pooled.any(axis=1), np.array(model.languages)[pooled.argmax(axis=1)], UNDETERMINED)
-        scores = np.where(best == UNDETERMINED, 0.0, pooled.max(axis=1).clip(0, 1).round(6))
+        scores = model.scores(pooled)[np.arange(len(texts)), pooled.argmax(axis=1)]
         return pa.StructArray.from_arrays([pa.array(best, pa.string()), scores], ["lang", "score"])
 
     predicted = docs.withColumn("lang_pred", predict(_if_lettered(F.col("text"))))
@@ -105,9 +123,9 @@ def label_passages(docs: DataFrame, model: LanguageModel, switch_bytes: float =
         labels = _steadiest_labels(votes, switch_bytes)
         found = []
         for start, stop in pairwise(np.flatnonzero(np.diff(labels, prepend=-1, append=-1))):
-            language, pooled = model.languages[labels[start]], votes[start:stop].sum(axis=0)
-            score = 0.0 if language == UNDETERMINED else round(pooled[labels[start]] / pooled.sum(), 6)
-            found.append((language, score, "".join(sentences[start:stop])))
+            label, pooled = labels[start], votes[start:stop].sum(axis=0)
+            score = model.scores(pooled / pooled.sum())[label]
+            found.append((model.languages[label], score, "".join(sentences[start:stop])))
         return found
 
     @batch_udf(from_arrow_type(_PASSAGES))
@@ -141,18 +159,38 @@ def _windows(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndar
     return np.where(positions < stops, data.take(positions, mode="clip"), np.int16(gru.PAD))
 
 
-def _sample(labelled: DataFrame, max_documents: int, seed: int) -> pa.Table:
-    """Excerpts by language. A hash first thins each language to a few times its share, so little is shuffled."""
-    sizes = collect_bounded(labelled.groupBy("lang").count(), MAX_LANGUAGES)
+def _drawer(texts: pa.ChunkedArray, labels: np.ndarray, random: np.random.Generator) -> Callable[[int], gru.Batch]:
+    """Draws so many windows from anywhere in texts that are sorted by label, with all labels equally likely."""
+    data, offsets = flatten(texts)
+    bounds = offsets[offsets_of(np.bincount(labels))]
+
+    def draw(lanes: int) -> gru.Batch:
+        drawn = random.integers(len(bounds) - 1, size=lanes)
+        starts = random.integers(bounds[drawn], bounds[drawn + 1])
+        return _windows(data, starts, offsets[np.searchsorted(offsets, starts, "right")]), drawn
+
+    return draw
+
+
+def _sample(usable: DataFrame, max_documents: int, max_bytes: int, seed: int) -> pa.Table:
+    """Texts by `lang` and `rank`. A hash first thins each language to a few times its share, so little is shuffled."""
+    lots = usable.withColumn("lot", F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(2**52)) / 2**52)
+    sizes = collect_bounded(lots.groupBy("lang").agg(F.count("*"), F.min("lot")), MAX_LANGUAGES)
     if sizes is None:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values.")
-    share = max(1, max_documents // max(1, sizes.num_rows))
-    rates = constant({row["lang"]: 2 * share / row["count"] for row in sizes.to_pylist()}, "map<string, double>")
-    lot = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**52)) / 2**52
-
-    content = _if_lettered(F.col("text"))
-    start = F.pmod(F.hash("text"), F.greatest(F.octet_length("text") - EXCERPT_BYTES + 1, F.lit(1))) + 1
-    drawn = labelled.where(lot < rates[F.col("lang")])
-    excerpts = drawn.select("lang", lot.alias("lot"), F.substr(content, start, F.lit(EXCERPT_BYTES)).alias("excerpt"))
-    sample = top_per_group(excerpts.dropna(), ["lang"], ["lot", "excerpt"], share).select("lang", "excerpt")
-    return sample.toArrow().sort_by([("lang", "ascending"), ("excerpt", "ascending")])
+    share, room = (max(1, bound // max(1, len(sizes))) for bound in (max_documents, max_bytes // _STRETCH_BYTES))
+    limits = {
+        lang: {"lot": least + 2 * share / count, "stretches": max(1, room // min(share, count))}
+        for lang, count, least in zip(*sizes.to_pydict().values())
+    }
+    limit = constant(limits, "map<string, struct<lot: double, stretches: bigint>>")[F.col("lang")]
+    drawn = top_per_group(lots.where(F.col("lot") < limit["lot"]), ["lang"], ["lot"], share)
+
+    def stretch(number: Column) -> Column:
+        start = F.floor(number * F.octet_length("text") / limit["stretches"]).cast("int")
+        return F.substr("text", start + 1, F.lit(_STRETCH_BYTES)).cast("string")
+
+    stretches = F.array_join(F.transform(F.sequence(F.lit(0), limit["stretches"] - 1), stretch), "").cast("binary")
+    text = F.when(F.octet_length("text") > limit["stretches"] * _STRETCH_BYTES, stretches).otherwise(F.col("text"))
+    sample = drawn.select("lang", "rank", text.alias("text")).toArrow()
+    return sample.sort_by([("lang", "ascending"), ("rank", "ascending")])
