@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, split_words
 from tests.support import data_dir, frame, records, table_records
@@ -57,6 +58,35 @@ def test_schedule(spark, sizes):
         assert max(abs(count - so_far[-1] * slots / len(blocks)) for slots, count in enumerate(so_far, 1)) < 4
 
 
+def test_slots_are_those_of_a_plain_schedule(spark, sizes):
+    # Documents with one id draw the same lot, so their sizes decide.
+    sizes = sizes.union(frame(spark, [(7, "a", 41), (7, "a", 40)], "doc_id bigint, source string, size bigint"))
+    targets = queries.rotating_targets(sizes)
+    hashes = [F.pmod(F.xxhash64("doc_id", F.lit(epoch).cast("bigint"), F.lit(0)), F.lit(2**52)) for epoch in (0, 1)]
+    docs = records(sizes.withColumn("lots", F.array(*hashes)))
+    keyed = targets.withColumn("key", mixing.source_key()).withColumn("turn", F.xxhash64("key", F.lit(0)))
+
+    owners, blocks = [], {}
+    for source in records(keyed.withColumn("bin", F.pmod(F.xxhash64("key"), F.lit(256))), "bin", "key"):
+        own, tokens = [doc for doc in docs if doc["source"] == source["source"]], []
+        for epoch in (0, 1):
+            shuffled = sorted(own, key=lambda doc: (doc["lots"][epoch], doc["size"]))
+            tokens += [(doc["doc_id"], doc["size"]) for doc in shuffled for _ in range(doc["size"])]
+        del tokens[math.floor(source["target"]) :]
+        cut = [tokens[at : at + 16] for at in range(0, len(tokens), 16)]
+        order = [(n * mixing._SHUFFLING_PRIME + source["turn"]) % len(cut) for n in range(len(cut))]
+        blocks[source["key"]] = [cut[n] for n in order]
+        owners += [source["key"]] * len(cut)
+    expected, stride = defaultdict(list), mixing.golden_stride(len(owners))
+    for slot in range(len(owners)):
+        for document in set(blocks[owners[slot * stride % len(owners)]].pop(0)):
+            expected[document].append(slot)
+
+    taken = records(mixing.tokens_taken(sizes, mixing.schedule(sizes, targets, block_tokens=16)))
+    assert {(row["doc_id"], row["size"]): row["slots"] for row in taken if row["slots"]} == expected
+    assert 0.35 < stride / len(owners) < 0.8
+
+
 def test_documents_are_repeated_as_often_as_they_are_taken(spark):
     rows = [(number or None, "w " * (number % 17), ["a", "b", None][number % 3]) for number in range(200)]
     docs = documents(spark, [*rows, (200, None, "a")], "key", "row", "epochs", schema=", source string")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, overlapping_texts, prose, split_words
 from tests.support import assert_same_rows, data_dir, evaluate, physical_plan, records, table_records
-from ticketloom.llm import queries
+from ticketloom.llm import quality, queries
 from ticketloom.llm.quality import QualityRules, assess_quality
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -32,6 +32,26 @@ def test_counts_are_those_of_brute_force(spark):
     assert assessed.where("kept is null or (kept and base_failed)").isEmpty()
 
 
+def passes(line: str) -> bool:
+    separators = sum(map(line.count, quality.MENU_SEPARATORS))
+    is_menu = separators >= 2 and len(line) <= 25 * (separators + 1)
+    is_notice = len(line) <= 200 and any(re.search(phrase, line.lower()) for phrase in quality.BOILERPLATE)
+    last_end = max(map(line.rfind, quality.SENTENCE_ENDS))
+    is_closed = last_end >= max(0, len(line) - 8) and re.fullmatch(f"[{quality.CLOSERS}\\s]*", line[last_end + 1 :])
+    trails_off = not is_closed and 2 * (len(line) - last_end) > len(line)
+    is_strewn = sum(map(len, re.findall("[!?#*$%&]{2,}", line))) > 0.15 * len(line)
+    return not (split_words(line) and (is_menu or is_notice or trails_off or is_strewn))
+
+
+def test_cleaned_texts_and_verdicts_on_the_corpus_are_those_of_brute_force(spark):
+    expected = []
+    for row in table_records(data_dir("sf0.01"), "documents"):
+        cleaned = "\n".join(filter(passes, row["text"].split("\n")))
+        kept = not base_counts(None, row["text"])["base_failed"] and len(cleaned) >= 0.6 * len(row["text"])
+        expected.append({"doc_id": row["doc_id"], "clean_text": cleaned, "kept": kept})
+    assert_same_rows(records(queries.quality_rules(spark, data_dir("sf0.01")).select(*expected[0])), expected)
+
+
 def test_each_line_rule(spark):
     faults = {
         "The depot opens at nine.": None,

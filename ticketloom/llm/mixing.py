@@ -2,7 +2,7 @@
 
 Each source's documents are shuffled and cut into blocks of equally many tokens. The slots of the mix get
 golden-ratio points, a point picks its source through the cumulative weights, and a source's n-th slot takes its
-n-th shuffled block. Only ids and sizes are moved, never text.
+n-th shuffled block. The schedule is made of ids and sizes alone; texts move only to be put in its order.
 """
 
 import math
@@ -10,10 +10,11 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketloom.llm.words import WORD, words
+from ticketloom.llm.words import words
 from ticketloom.scaling.lookups import join_lookup
 from ticketloom.scaling.storage import materialize
 
+_DOCUMENT = ["doc_id", "source", "size"]
 _POINTS_PER_CELL = 256
 _SOURCE_BINS = 256
 _STRIDES_TRIED = 64
@@ -23,7 +24,7 @@ _SHUFFLING_PRIME = 6_364_136_223_846_793_061
 
 def document_sizes(docs: DataFrame) -> DataFrame:
     """A stored table of `doc_id`, `source` and `size` in words (0 for null). Rows equal in all three count once."""
-    return materialize(docs.select("doc_id", "source", F.size(words("text")).cast("bigint").alias("size")).distinct())
+    return materialize(docs.select("doc_id", "source", _size()).distinct())
 
 
 def source_key(source: str = "source") -> Column:
@@ -60,7 +61,8 @@ def schedule(sizes: DataFrame, targets: DataFrame, block_tokens: int = 2048, see
     it has used all others. Hashes of `seed` make all choices, so reruns agree under any partitioning.
 
     Documents without tokens get no piece. A null id or source is a value like any other, and ties in the shuffle
-    go by id and size. Other columns are ignored; no rows give no rows.
+    go by id and size. A long document spans as many blocks as it needs. Other columns are ignored; no rows give no
+    rows.
     """
     quota = F.floor("target")
     sources = targets.where(quota > 0).select(source_key().alias("key"), "source_size", quota.alias("quota"))
@@ -72,27 +74,26 @@ def schedule(sizes: DataFrame, targets: DataFrame, block_tokens: int = 2048, see
 
 
 def tokens_taken(sizes: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The sizes with `taken`: the tokens that the pieces take from each document, repeats counted."""
-    document = ["doc_id", "source", "size"]
-    entries = pieces.select(*document, "length").union(sizes.select(*document, F.lit(0)))
-    return entries.groupBy(document).agg(F.sum("length").alias("taken"))
+    """The sizes with the tokens `taken` from each document, repeats counted, and the ascending `slots` they are in.
 
+    A document without a piece has 0 and no slots. Null ids and sources are values like any other.
+    """
+    entries = pieces.select(*_DOCUMENT, "length", "slot").union(sizes.select(*_DOCUMENT, F.lit(0), F.lit(None)))
+    slots = F.sort_array(F.collect_set("slot")).alias("slots")
+    return entries.groupBy(_DOCUMENT).agg(F.sum("length").alias("taken"), slots)
 
-def repeat_documents(docs: DataFrame, pieces: DataFrame, seed: int = 0) -> DataFrame:
-    """The rows of `docs`, each once for every epoch in which the schedule of that `seed` takes half of it or more.
 
-    An epoch takes a source's documents in the order of their lots, so its last lot tells of every document whether
-    it is taken. That table has a row per source, and while it is small no text is shuffled.
-    """
-    key = source_key().alias("key")
-    taken = pieces.groupBy(key, "epoch", "doc_id", "size").agg(F.sum("length").alias("taken"))
-    last_lot = F.max(_lot(F.col("epoch"), seed)).alias("lot")
-    epochs = taken.where("2 * taken >= size").groupBy("key", "epoch").agg(last_lot)
-    limits = epochs.groupBy("key").agg(F.collect_list(F.struct("epoch", "lot")).alias("epochs"))
+def repeat_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The rows of `docs` in the order of the mix, each once for every epoch that takes half of it or more.
 
-    rows = docs.where(F.col("text").rlike(WORD)).select(key, "doc_id", F.struct("*").alias("row"))
-    uses = F.filter("epochs", lambda last: _lot(last["epoch"], seed) <= last["lot"])
-    return join_lookup(rows, materialize(limits), ["key"], "inner").select("row", F.explode(uses)).select("row.*")
+    A document stands whole, however long, where its first piece does. One without words goes. Null ids and sources are
+    values like any other, and repeated rows stand together. All columns pass through, whatever their names.
+    """
+    document, place = F.struct(*_DOCUMENT).alias("document"), F.min_by(F.struct("slot", "offset"), "start")
+    uses = pieces.groupBy(document, "epoch").agg(F.sum("length").alias("taken"), place.alias("place"))
+    places = materialize(uses.where("2 * taken >= document.size").select("document", "place.*"))
+    rows = docs.select(F.struct("doc_id", "source", _size()).alias("document"), F.struct("*").alias("row"))
+    return rows.join(places, "document").orderBy("slot", "offset").select("row.*")
 
 
 def golden_stride(slots: int) -> int:
@@ -148,6 +149,10 @@ def _cut_into_blocks(sizes: DataFrame, sources: DataFrame, block_tokens: int, se
     return pieces.withColumns({"offset": first - edge, "start": first - begin, "length": stop - first})
 
 
+def _size() -> Column:
+    return F.size(words("text")).cast("bigint").alias("size")
+
+
 def _lot(epoch: Column, seed: int) -> Column:
     """A document's place in the shuffle of an epoch, between 0 and 1."""
     return F.pmod(F.xxhash64("doc_id", epoch, F.lit(seed)), F.lit(2**52)) / 2**52

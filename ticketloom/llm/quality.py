@@ -84,7 +84,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
       `lost_share`, the part of the characters that went; and `kept`, true if neither that nor the base fails it.
 
     A null text counts as empty, and is not kept. Rows are judged one by one, so ids, ties and repeats do not matter.
-    An input column `quality` is replaced, and no other name can clash. No rows give no rows.
+    A text counts whole, however long. An input column `quality` is replaced, and no other name can clash. No rows
+    give no rows.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
 

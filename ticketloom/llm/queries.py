@@ -72,12 +72,12 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @frees_shuffles
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources to their targets, and tell how many words the mix takes from each document."""
+    """Mix the sources to their targets, and tell how many words the mix takes from each document, in which slots."""
     sizes = mixing.document_sizes(read_corpus_table(spark, data_dir))
     targets = rotating_targets(sizes)
     taken = mixing.tokens_taken(sizes, mixing.schedule(sizes, targets)).withColumn("key", mixing.source_key())
     mixed = join_lookup(taken, targets.withColumn("key", mixing.source_key()).drop("source"), ["key"])
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "slots")
 
 
 @frees_shuffles
@@ -115,10 +115,10 @@ def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality counts, how much the line rules take from it, and whether it is kept."""
+    """Every document's quality counts, whether it is kept, and the text that the line rules leave of it."""
     assessed = assess_quality(spread(read_corpus_table(spark, data_dir), "doc_id")).select("doc_id", "quality.*")
     n_failed_lines = F.size(F.array_compact("line_faults")).cast("bigint")
-    return assessed.withColumn("n_failed_lines", n_failed_lines).drop("line_faults", "clean_text")
+    return assessed.withColumn("n_failed_lines", n_failed_lines).drop("line_faults")
 
 
 @frees_shuffles
