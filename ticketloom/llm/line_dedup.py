@@ -3,9 +3,12 @@
 Cut a line into one segment more than there may be edits, and a similar line must hold one of them unchanged, at
 a position that the two lengths nearly fix (Li, Deng, Wang and Feng 2011). Only fingerprints of segments are
 shuffled; text is fetched for the few lines that meet another. Lines from one template crowd into the buckets of its
-fixed part, and are cut a second time where they differ.
+fixed part, and are cut a second time where they differ. In what is still crowded, a line searches ever larger parts
+of its bucket, and drops out at its first match.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ _PLACE = ["doc_id", "line_no"]
 _CONTENT = ["digest", "check"]
 _SKETCHED_FROM_LINES = 8
 _RECUT_FROM_TILES = 4
+_WAVE_GROWTH = 4
 _CHARACTER_BYTES = 4
 
 
@@ -35,7 +39,8 @@ def remove_repeated_lines(
 
     Lines without a word stay, and so does a null text. A row with a null id is neither cleaned nor compared. Rows
     with one id, such as repeated rows, count as one document and lose the same line numbers. An input column
-    `removed_lines` is replaced, and no other name can clash. No rows give no rows.
+    `removed_lines` is replaced, and no other name can clash. Texts and lines count whole, however long. No rows give
+    no rows.
     """
     if min_length <= 2 * edits:
         raise ValueError("min_length must exceed twice the number of edits.")
@@ -192,25 +197,56 @@ def _recut(crowds: DataFrame, edits: int) -> DataFrame:
 def _near_copies(members: DataFrame, docs: DataFrame, edits: int, tile_lines: int) -> DataFrame:
     """The members that an earlier member of their bucket is close to.
 
-    A crowded bucket is cut into tiles of about `tile_lines`, and a group holds two tiles at most. The search stops
-    at a line's first match, and no pairs are emitted.
+    A bucket is cut into tiles of about `tile_lines`, and a group holds two tiles at most. No pairs are emitted.
     """
     sizes, tiles = materialize(members.groupBy("key").count()), F.ceil(F.col("count") / tile_lines)
     entries = _with_text(join_lookup(members, sizes, ["key"], "inner", "count"), docs)
-    is_crowded = tiles > _RECUT_FROM_TILES
+    is_crowded, found = tiles > _RECUT_FROM_TILES, []
     if not sizes.where(is_crowded).isEmpty():
         entries = materialize(entries)
-        entries = entries.where(~is_crowded).unionByName(_recut(entries.where(is_crowded), edits))
+        recut = materialize(_recut(entries.where(is_crowded), edits))
+        entries = entries.where(~is_crowded).unionByName(recut.where(~is_crowded))
+        found = _search_crowds(recut.where(is_crowded), edits, tile_lines)
 
     entries = entries.withColumn("tile", F.pmod(F.xxhash64(*_PLACE), tiles))
     visits = entries.withColumn("visited", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    tile_pair = F.least("tile", "visited"), F.greatest("tile", "visited")
+    return reduce(DataFrame.union, found, _matched(visits, tile_pair, edits))
+
+
+def _search_crowds(crowds: DataFrame, edits: int, tile_lines: int) -> list[DataFrame]:
+    """The matched lines of each wave. The first visits one tile of a bucket; the next takes the unmatched further."""
+    tiles = F.ceil(F.col("count") / tile_lines)
+    hosts = crowds.withColumn("tile", F.pmod(F.xxhash64(*_PLACE), tiles))
+    askers, found, start, stop = crowds, [], 0, 1
+    while not askers.isEmpty():
+        demand = materialize(askers.groupBy("key").agg(F.count("*").alias("askers"), F.max("count").alias("lines")))
+        shifts = F.ceil(F.col("askers") / tile_lines)
+        asking = join_lookup(askers, demand, ["key"], "inner", "askers")
+        asking = asking.withColumn("shift", F.pmod(F.xxhash64(*_PLACE), shifts))
+        asking = asking.withColumn("visited", F.explode(F.sequence(F.lit(start), F.least(F.lit(stop), tiles) - 1)))
+        hosting = join_lookup(hosts.where(F.col("tile").between(start, stop - 1)), demand, ["key"], "inner", "lines")
+        hosting = hosting.withColumn("shift", F.explode(F.sequence(F.lit(0), shifts - 1)))
+
+        visits = asking.unionByName(hosting, allowMissingColumns=True)
+        found.append(materialize(_matched(visits, (F.coalesce("tile", "visited"), "shift"), edits).distinct()))
+        askers = materialize(askers.where(tiles > stop).join(found[-1], _PLACE, "anti"))
+        start, stop = stop, stop * _WAVE_GROWTH
+    return found
+
+
+def _matched(visits: DataFrame, group: tuple[Column | str, ...], edits: int) -> DataFrame:
+    """The places of the lines that are close to an earlier one of the `tile` that they have `visited`."""
     entry = F.struct(F.struct(*_PLACE).alias("place"), "tile", "visited", "is_indexed", "sketch", "line")
-    groups = visits.groupBy("key", F.least("tile", "visited"), F.greatest("tile", "visited"))
+    groups = visits.groupBy("key", *group).agg(
+        F.filter(F.collect_list(entry), lambda line: line["visited"].isNotNull()).alias("askers"),
+        F.filter(F.collect_list(entry), lambda line: line["tile"].isNotNull()).alias("hosts"),
+    )
 
     def is_copy_of(own: Column, other: Column) -> Column:
         is_candidate = (other["tile"] == own["visited"]) & (own["is_indexed"] | other["is_indexed"])
         is_candidate &= sketches_allow(own["sketch"], other["sketch"], edits) & (other["place"] < own["place"])
         return is_candidate & within_edits(own["line"], other["line"], edits)
 
-    copies = F.filter("entries", lambda own: F.exists("entries", lambda other: is_copy_of(own, other)))
-    return groups.agg(F.collect_list(entry).alias("entries")).select(F.inline(copies["place"]))
+    copies = F.filter("askers", lambda own: F.exists("hosts", lambda other: is_copy_of(own, other)))
+    return groups.select(F.inline(copies["place"]))
