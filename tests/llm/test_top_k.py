@@ -3,6 +3,7 @@
 import random
 from itertools import zip_longest
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import assert_query_matches_sql
 from tests.support import assert_same_rows, frame, records
 from ticketloom.llm import queries, queries_sql
+from ticketloom.llm import top_k as search
 from ticketloom.llm.top_k import METRICS, top_k
 
 SCHEMA = "vec_id bigint, vector array<bigint>"
@@ -42,6 +44,22 @@ def test_results_are_those_of_brute_force(spark, metric):
     assert_same_rows(records(found), brute_force(vectors, metric, 5))
 
 
+@pytest.mark.parametrize("metric", METRICS)
+def test_few_pairs_of_smooth_vectors_reach_the_finest_level(spark, monkeypatch, metric):
+    walks = np.random.default_rng(0).integers(-20, 21, (1_000, 64)).cumsum(axis=1)
+    vectors, products, refined = dict(enumerate(walks.tolist())), search._products, spark.sparkContext.accumulator(0)
+
+    def counting(own, query, others, row):
+        refined.add(len(query) * (own.shape[1] == 64))
+        return products(own, query, others, row)
+
+    monkeypatch.setattr(search, "_products", counting)
+    rows = frame(spark, list(vectors.items()), SCHEMA)
+    found = top_k(rows.where("vec_id % 7 = 0"), rows, 5, metric, block_numbers=16_000)
+    assert_same_rows(records(found), brute_force(vectors, metric, 5))
+    assert 0 < refined.value < 143 * 999 / 10
+
+
 @pytest.mark.parametrize("vectors", [{}, {0: [1]}, {1: [1]}, {0: [1], 1: [2], 2: [2]}])
 def test_tables_with_fewer_rows_than_asked_for(spark, vectors):
     rows = frame(spark, list(vectors.items()), SCHEMA)

@@ -2,10 +2,11 @@
 
 Over a segment of n components, the squared distance of two vectors is at least n times the squared differences of
 their means and of their standard deviations. Shorter segments give tighter bounds at a higher price.
+
+A first pass over one block of rows gives every query a score to beat, with which all other blocks start.
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.scaling.ranking import top_per_group
+from ticketloom.scaling.storage import materialize
 
 METRICS = ("inner_product", "euclidean")
 SEGMENT_LENGTHS = (32, 8, 2)
 BLOCK_NUMBERS = 2**20
 
+_LEADERS = "query_id bigint, vec_id bigint, score bigint"
 _QUERIES_AT_ONCE = 256
 _ROWS_AT_ONCE = 2048
 _NUMBERS_AT_ONCE = 2**18
+# A matrix product over all pairs is faster than picking out more than this share of them.
+_WORTH_PICKING = 1 / 16
 _SCORE_RANGE = np.iinfo(np.int64)
 
 
@@ -41,21 +46,27 @@ def top_k(
     queries, rows = _complete(queries), _complete(rows)
     query_blocks = _blocks_needed(queries, block_numbers)
     for_all_cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / query_blocks)
-    row_blocks = max(_blocks_needed(rows, block_numbers), for_all_cores)
+    row_blocks = max(_blocks_needed(rows, block_numbers), for_all_cores, 2)
 
     def own(blocks: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
 
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    tile = ["query_block", "row_block"]
-    asking = queries.select("*", own(query_blocks).alias(tile[0]), every(row_blocks).alias(tile[1])).groupBy(tile)
-    offered = rows.select("*", every(query_blocks).alias(tile[0]), own(row_blocks).alias(tile[1])).groupBy(tile)
-    search = partial(_search_tile, k, metric == "euclidean")
-    schema = "query_id bigint, vec_id bigint, score bigint"
-    leaders = asking.cogroup(offered).applyInArrow(lambda left, right: search(left, right), schema)
-    ranked = top_per_group(leaders, ["query_id"], [F.desc("score"), "vec_id"], k)
+    def search(asking: DataFrame, blocks: range) -> DataFrame:
+        def every(numbers: range) -> Column:
+            return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
+
+        tile = ["query_block", "row_block"]
+        asking = asking.select("*", own(query_blocks).alias(tile[0]), every(blocks).alias(tile[1]))
+        offered = rows.select("*", every(range(query_blocks)).alias(tile[0]), own(row_blocks).alias(tile[1]))
+        offered = offered.where(F.col("row_block").between(blocks[0], blocks[-1]))
+        paired = asking.groupBy(tile).cogroup(offered.groupBy(tile))
+        return paired.applyInArrow(lambda left, right: _search_tile(k, metric == "euclidean", left, right), _LEADERS)
+
+    first = materialize(search(queries.withColumn("bar", F.lit(None).cast("bigint")), range(1)))
+    bar = F.when((F.count("*") == k) & (F.min("score") > _SCORE_RANGE.min), F.min("score"))
+    bars = first.groupBy(F.col("query_id").alias("vec_id")).agg(bar.alias("bar"))
+    others = search(queries.join(bars, "vec_id", "left"), range(1, row_blocks))
+    ranked = top_per_group(first.union(others), ["query_id"], [F.desc("score"), "vec_id"], k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
@@ -94,16 +105,20 @@ def _search_tile(k: int, by_distance: bool, asking: pa.Table, offered: pa.Table)
         longest = max(side["vector"].combine_chunks().value_lengths().to_numpy().max() for side in (asking, offered))
         width = max(1, math.ceil(longest / SEGMENT_LENGTHS[0])) * SEGMENT_LENGTHS[0]
         queries, rows = _Block(asking, width), _Block(offered, width)
+        bars = np.empty(len(queries.ids))
+        bars[np.searchsorted(queries.ids, asking["vec_id"])] = np.nan_to_num(asking["bar"].to_numpy(), nan=-np.inf)
         for first in range(0, len(queries.ids), _QUERIES_AT_ONCE):
             group = np.arange(first, min(first + _QUERIES_AT_ONCE, len(queries.ids)))
-            query, row, score = _search(queries, group, rows, k, by_distance)
+            query, row, score = _search(queries, group, rows, bars, k, by_distance)
             found.append(np.stack([queries.ids[query], rows.ids[row], score]))
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
 
-def _search(queries: _Block, group: np.ndarray, rows: _Block, k: int, by_distance: bool) -> np.ndarray:
-    """Go through the rows in growing strips. The k-th best score so far is the bar for the next strip."""
-    leaders, bars, start = np.empty((3, 0), np.int64), np.full(len(queries.ids), -np.inf), 0
+def _search(
+    queries: _Block, group: np.ndarray, rows: _Block, bars: np.ndarray, k: int, by_distance: bool
+) -> np.ndarray:
+    """Go through the rows in growing strips. The k-th best score so far raises a query's bar for the next."""
+    leaders, start = np.empty((3, 0), np.int64), 0
     while start < len(rows.ids):
         stop = min(start + min(max(start, 4 * k), _ROWS_AT_ONCE), len(rows.ids))
         query, row = _survivors(queries, group, rows, np.arange(start, stop), bars[group], by_distance)
@@ -124,17 +139,23 @@ def _survivors(
     Twice the inner product is the sum of the squared lengths less the squared distance, so either metric
     comes down to a largest distance.
     """
-    alive = queries.ids[group, None] != rows.ids[strip]
+    query, row = np.nonzero(queries.ids[group, None] != rows.ids[strip])
+    squares = queries.squares[group][query] + rows.squares[strip][row]
+    largest_distance = -bars[query] if by_distance else squares - 2 * bars[query]
+    least_product = (squares * (1 - 1e-9) - largest_distance) / 2
     for own, others in zip(queries.statistics, rows.statistics):
-        squares = queries.squares[group, None] + rows.squares[strip]
-        least_distance = squares * (1 - 1e-9) - 2 * own[group] @ others[strip].T
-        alive &= least_distance <= (-bars[:, None] if by_distance else squares - 2 * bars[:, None])
-        asking, wanted = alive.any(axis=1), alive.any(axis=0)
-        alive, group, bars, strip = alive[asking][:, wanted], group[asking], bars[asking], strip[wanted]
-    query, row = np.nonzero(alive)
+        alive = _products(own[group], query, others[strip], row) >= least_product
+        query, row, least_product = query[alive], row[alive], least_product[alive]
     return group[query], strip[row]
 
 
+def _products(own: np.ndarray, query: np.ndarray, others: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """The inner products of the statistics of the listed pairs."""
+    if len(query) > _WORTH_PICKING * len(own) * len(others):
+        return (own @ others.T)[query, row]
+    return np.einsum("ij,ij->i", own[query], others[row])
+
+
 def _exact_scores(queries: _Block, query: np.ndarray, rows: _Block, row: np.ndarray, by_distance: bool) -> np.ndarray:
     def scored(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return np.einsum("ij,ij->i", *((left - right, right - left) if by_distance else (left, right)))
