@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.scaling.lookups import join_lookup
-from ticketloom.scaling.storage import materialize
+from ticketloom.scaling.storage import distill, materialize
 
 LINKS = "node bigint, root bigint"
 LINKS_PER_TASK = 1_000_000
@@ -34,16 +35,20 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     Tasks contract the links that they hold. Where components span tasks, large-star and small-star steps follow
     (Kiveris et al. 2014), which need only a minimum per node and so never gather a node's neighbours.
     """
-    links = materialize(links.select("node", "root"))
+    spark, links = links.sparkSession, materialize(links.select("node", "root"))
     while True:
         tasks = max(1, math.ceil(links.count() / links_per_task))
         links = materialize(links.repartition(tasks).mapInArrow(_contract, LINKS))
         if tasks == 1 or _are_stars(links):
             return links
-        large_stars = _with_least_neighbour(_both_ways(links)).where("root > node")
-        small_stars = _with_least_neighbour(materialize(large_stars.select("root", "least").toDF("node", "root")))
-        hooked = small_stars.select(F.explode(F.array("node", "root")), "least").toDF("node", "root")
-        links = materialize(hooked.where("node != root").distinct())
+        links = distill(spark, partial(_star_step, links))
+
+
+def _star_step(links: DataFrame) -> DataFrame:
+    large_stars = _with_least_neighbour(_both_ways(links)).where("root > node")
+    small_stars = _with_least_neighbour(materialize(large_stars.select("root", "least").toDF("node", "root")))
+    hooked = small_stars.select(F.explode(F.array("node", "root")), "least").toDF("node", "root")
+    return hooked.where("node != root").distinct()
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,11 +24,13 @@ from ticketloom.llm.prefix_tree import Sets, similar_sets
 from ticketloom.llm.shards import SHARD_BYTES, Shards, corpus_counts
 from ticketloom.llm.words import word_spans
 from ticketloom.scaling.lookups import join_lookup
-from ticketloom.scaling.storage import materialize
+from ticketloom.scaling.sizing import measured
+from ticketloom.scaling.storage import distill, materialize
 
 TILE_SETS = 256
 
 _TILE_TOKENS = 2**16
+_PARTIES_PER_TASK = 1_024
 _BYTES_AT_ONCE = 2**18
 # A token is a shingle's fingerprint under a few bits for its rough frequency, so tokens sort rarest first.
 _FINGERPRINT_BITS = 57
@@ -45,7 +47,8 @@ def near_duplicate_groups(
     shingle.
 
     A text that is null or has no word links with nothing. A row with a null id does not either, and has a null
-    component. Rows with one id are one node. Other columns are ignored; no rows give no rows.
+    component. Rows with one id are one node. A text counts whole, however long. Other columns are ignored; no rows
+    give no rows.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be between 1 and 100.")
@@ -58,7 +61,7 @@ def near_duplicate_groups(
     load = F.least(F.lit(1.0), F.greatest(F.size("first.tokens") / _TILE_TOKENS, F.lit(1 / tile_sets)))
     distinct = materialize(distinct.select("content", "copies", "first.*", load.alias("load")))
 
-    roots = _connect(distinct, percent).withColumnRenamed("node", "doc_id")
+    roots = distill(docs.sparkSession, partial(_connect, distinct, percent)).withColumnRenamed("node", "doc_id")
     root = F.coalesce("root", "doc_id")
     labels = distinct.join(roots, "doc_id", "left").select("content", "copies", root.alias("root"))
     labelled = join_lookup(sets.select("doc_id", "n_shingles", "content"), labels, ["content"], frequency="copies")
@@ -201,15 +204,20 @@ class _Tiling:
         left = F.col("prefix") - F.col("place") - 1 + F.ceil(self._percent * F.col("n_shingles") / 100)
         bounds = F.min("n_shingles").alias("size"), F.max(self._largest_partner(left)).alias("reach")
         meets_itself = F.count_if(F.col("family").isNull() & (F.col("tiles") > 1)) > 1
-        parties = prefixes.groupBy("token", "party").agg(*bounds, meets_itself.alias("meets_itself"))
-        neighbours = F.count("*").over(Window.partitionBy("token")) - 1
-        parties = materialize(parties.withColumn("neighbours", neighbours).where("neighbours > 0 or meets_itself"))
+        tallies = meets_itself.alias("meets_itself"), F.count("*").alias("uses")
+        parties = materialize(prefixes.groupBy("token", "party").agg(*bounds, *tallies))
+        is_contested = (F.count("*") > 1) | F.max("meets_itself")
+        salts = F.when(is_contested, F.ceil(F.count("*") / _PARTIES_PER_TASK)).alias("salts")
+        tokens = measured(parties.groupBy("token").agg(salts, F.sum("uses").alias("uses")).dropna())
+        parties = join_lookup(parties.drop("uses"), tokens, ["token"], "inner", "uses")
 
         in_reach = "a.size <= b.reach and b.size <= a.reach"
-        met = parties.alias("a").join(parties.alias("b"), "token").where(in_reach)
+        split = parties.withColumn("salt", F.pmod(F.xxhash64("party"), "salts"))
+        copied = parties.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+        met = split.alias("a").join(copied.alias("b"), ["token", "salt"]).where(in_reach)
         met = met.where("a.party < b.party or a.party = b.party and a.meets_itself")
         met = met.select("token", "a.party", F.col("b.party").alias("other"))
-        contested = prefixes.join(parties.select("token"), "token", "semi")
+        contested = prefixes.join(tokens, "token", "semi")
         postings = materialize(contested.groupBy("token", "party", "tile").agg(*bounds))
         one_side, other_side = postings.join(met, ["token", "party"]), postings.withColumnRenamed("party", "other")
         pairs = one_side.alias("a").join(other_side.alias("b"), ["token", "other"]).where(in_reach)
