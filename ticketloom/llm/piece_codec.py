@@ -22,6 +22,8 @@ _BYTES_AT_ONCE = 2**19
 
 def load_transducer(model_path: str | None = None) -> PieceTransducer:
     """Compile a model file, by default the one in the folder `TOKENIZER_DIR`. Tasks need no access to the file."""
+    if not model_path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Pass a SentencePiece model, or set TOKENIZER_DIR to a folder with {DEFAULT_MODEL_FILE}.")
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)
     return PieceTransducer(read_piece_model(path))
 
@@ -30,9 +32,9 @@ def encode(docs: DataFrame, transducer: PieceTransducer) -> DataFrame:
     """Replace `text` with its `token_ids`, and tell in `round_trip` whether decoding them gives the text back.
 
     It does unless the model collapses spaces or the text holds the space mark U+2581, which comes back as a space.
-    An empty text has no ids. A null text has null ids, which decode to null. Rows are encoded one by one, so
-    repeated rows stay repeated. Other columns pass through, except those with the two new names. Nothing is
-    shuffled; no rows give no rows.
+    An empty text has no ids. A null text has null ids, which decode to null. Rows are encoded one by one and whole,
+    however long, so repeated rows stay repeated. Other columns pass through, except those with the two new names.
+    Nothing is shuffled; no rows give no rows.
     """
     others = docs.drop("text", "token_ids", "round_trip").schema
     added = StructType.fromDDL("token_ids array<int>, round_trip boolean")

@@ -28,7 +28,7 @@ def remove_repeated_windows(
     Windows are judged on the input. Fingerprints only route them: a bucket sorts the words themselves.
 
     A null text has no words and leaves an empty text. Ids play no part, so they may be null, and repeated rows are
-    copies like any others. Other columns are ignored; no rows give no rows.
+    copies like any others. A text is searched whole, however long. Other columns are ignored; no rows give no rows.
     """
     if window < 1:
         raise ValueError("window must be positive.")
