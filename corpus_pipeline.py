@@ -5,7 +5,10 @@ Every stage takes (spark, docs, sf_dir) and works on all that its predecessor ke
 are, ties go to the smaller id, and no rows give no rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.text import LETTERS
@@ -14,29 +17,33 @@ from ticketloom.llm.jaccard_join import near_duplicate_groups
 from ticketloom.llm.language_id import UNDETERMINED, fit_language_model, identify_language
 from ticketloom.llm.line_dedup import remove_repeated_lines
 from ticketloom.llm.queries import read_corpus_table, rotating_targets
+from ticketloom.llm.scratch import frees_shuffles
 from ticketloom.llm.words import WORD
 from ticketloom.scaling.ranking import first_per_key
-from ticketloom.scaling.sizing import spread
-from ticketloom.scaling.storage import materialize
+from ticketloom.scaling.sizing import SPREAD_BELOW_BYTES, estimated_bytes, spread
+from ticketloom.scaling.storage import distill, exists, materialize
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.6
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those in which no learned language has a clear majority.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, min_score: float = MIN_LANGUAGE_SCORE, **fit_options: int
+) -> DataFrame:
+    """Drop the documents without a letter, and those of which less than about `min_score` is in one language.
 
     A null or empty text goes. Only the text decides: a null `lang` merely teaches nothing, and repeated rows stay.
     Where no document has a label there is nothing to learn, and all texts with a letter stay.
     """
     docs = docs.select(COLUMNS)
-    model = fit_language_model(docs)
+    model = fit_language_model(docs, **fit_options)
     if model.languages == [UNDETERMINED]:
         return docs.where(F.col("text").rlike(LETTERS))
     identified = identify_language(spread(docs, "doc_id"), model)
-    return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select(COLUMNS)
+    return identified.where((F.col("score") >= min_score) & (F.col("lang_pred") != UNDETERMINED)).select(COLUMNS)
 
 
+@frees_shuffles
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that repeat an earlier one, and the documents that have no word left.
 
@@ -46,22 +53,40 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(COLUMNS)
 
 
+@frees_shuffles
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates.
 
+    Line dedup cuts from a near copy the very lines that it shares with its original. So a document that was cut is
+    compared both as it is and as the folder's `documents` have it, and either likeness links it.
+
     Rows without words or without an id belong to no group and stay. Of several rows with one id, one stays.
     """
     docs = docs.select(COLUMNS)
-    ids = near_duplicate_groups(docs).groupBy("doc_id", "component_id").count()
-    affected = materialize(ids.where("doc_id != component_id or count > 1"))
-    repeated = docs.join(affected.where("doc_id = component_id"), "doc_id", "semi")
-    return docs.join(affected, "doc_id", "anti").union(first_per_key(repeated, ["doc_id"], F.struct(*COLUMNS)))
+    texts = docs.select("doc_id", "text")
+    if exists(spark, f"{sf_dir}/documents.parquet"):
+        texts = texts.union(distill(spark, partial(_before_cutting, texts, read_corpus_table(spark, sf_dir))))
+    copies = distill(spark, lambda: near_duplicate_groups(texts).where("doc_id != component_id").select("doc_id"))
+    repeated = materialize(docs.groupBy("doc_id").count().where("count > 1").join(copies, "doc_id", "anti"))
+    firsts = first_per_key(docs.join(repeated, "doc_id", "semi"), ["doc_id"], F.struct(*COLUMNS))
+    return docs.join(copies.union(repeated.select("doc_id")), "doc_id", "anti").union(firsts)
+
 
+def _before_cutting(texts: DataFrame, originals: DataFrame) -> DataFrame:
+    """The originals that differ from the text with their id, but hold all its lines."""
+    now, before = (side.select("doc_id", F.xxhash64("text").alias("digest")) for side in (texts, originals))
+    changed = materialize(now.join(before, now.columns, "anti").select("doc_id").distinct())
+    cut, whole = (side.select("doc_id", "text").join(changed, "doc_id").distinct() for side in (texts, originals))
+    foreign_lines = F.array_except(F.split("cut", "\n"), F.split("text", "\n"))
+    return whole.join(cut.toDF("doc_id", "cut"), "doc_id").where(F.size(foreign_lines) == 0).drop("cut")
 
+
+@frees_shuffles
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix takes it. The one that a source's target cuts counts from half on.
+    """Give the documents in the order of the mix, each as often as it is taken.
 
-    A text without words goes. A null source or id is one like any other, and repeated rows are taken equally often.
+    The document that a source's target cuts counts from half on. A text without words goes. A null source or id is one
+    like any other, and repeated rows are taken equally often.
     """
     sizes = mixing.document_sizes(docs)
     return mixing.repeat_documents(docs.select(COLUMNS), mixing.schedule(sizes, rotating_targets(sizes)))
@@ -70,13 +95,28 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each text into its SentencePiece ids, and check that they decode to it.
 
-    Every row stays, with `doc_id`, `lang` and `source`. A null text has null ids, and an empty one has none.
+    Every row stays, with `doc_id`, `lang`, `source` and a `position` that ascends in the order in which the rows were
+    stored. A null text has null ids, and an empty one has none.
     """
-    texts = spread(docs, "doc_id").select("doc_id", "lang", "source", "text")
+    texts = docs.select("doc_id", "lang", "source", _position(docs).alias("position"), "text")
+    if estimated_bytes(docs) <= SPREAD_BELOW_BYTES:
+        cores = spark.sparkContext.defaultParallelism
+        texts = texts.repartitionByRange(cores, "position").sortWithinPartitions("position")
     encoded = piece_codec.encode(texts, piece_codec.load_transducer())
     return encoded.withColumn("n_tokens", F.zeroifnull(F.array_size("token_ids")).cast("bigint"))
 
 
+def _position(docs: DataFrame) -> Column:
+    """Spark reads a table's files largest first, so the order of stored rows has to come from the files' names."""
+    try:
+        file = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    numbers = (F.regexp_extract(file["file_name"], pattern, 1) for pattern in (r"^part-(\d+)", r"[-.]c(\d+)\."))
+    partition, sequel = (F.zeroifnull(number.try_cast("bigint")) for number in numbers)
+    return partition * 2**40 + sequel * 2**30 + file["row_index"]
+
+
 STAGES = [
     ("language_id", keep_known_languages),
     ("line_dedup", drop_repeated_lines),
@@ -86,9 +126,19 @@ STAGES = [
 ]
 
 
+@frees_shuffles
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, storing each result as Parquet in the shared scratch folder."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's `documents`, and return the encoded rows in the order of the mix.
+
+    Each result is stored as Parquet in the shared scratch folder, and only the last one is kept.
+    """
+    # Without its tokenizer, the run should fail now and not after four stages.
+    piece_codec.load_transducer()
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_corpus_table(spark, sf_dir)
+        *earlier, (_, stage) = stages
+        return distill(spark, lambda: stage(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES).orderBy("position")
