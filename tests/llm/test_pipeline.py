@@ -2,15 +2,17 @@
 
 import random
 from collections import Counter
+from itertools import accumulate
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import documents
+from tests.llm.corpora import documents, prose, reworded
 from tests.support import data_dir, records
-from ticketloom.scaling.storage import materialize
+from ticketloom.scaling.storage import find, materialize, save_table, scratch_path
 
 
 def test_stages_take_effect(spark, tmp_path):
@@ -69,6 +71,57 @@ def test_each_stage_by_itself_on_odd_rows(spark, name, expected):
     assert Counter(row["doc_id"] for row in records(dict(corpus_pipeline.STAGES)[name](spark, docs, ""))) == expected
 
 
+def as_corpus(spark, folder, rows):
+    """The `documents` of a new data folder, from rows of (text, lang, source)."""
+    numbered = [(number, *row, len(row[0])) for number, row in enumerate(rows)]
+    docs = documents(spark, numbered, schema=", lang string, source string, n_chars bigint")
+    return save_table(docs, f"{folder}/documents.parquet")
+
+
+@pytest.mark.parametrize("languages", [12, 30])
+def test_clean_documents_stay_however_many_languages_share_an_alphabet(spark, tmp_path, languages):
+    chance, rows = random.Random(languages), []
+    for language in range(languages):
+        # A made-up language: words of one to three of its own syllables.
+        syllables = ["".join(chance.choices(ascii_lowercase, k=chance.randint(2, 3))) for _ in range(30)]
+        words = ["".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(300)]
+        rows += [(" ".join(chance.choices(words, k=chance.randint(30, 150))), str(language), "a") for _ in range(40)]
+    rows += [(" ".join(rows[first + 40 * n][0][:150] for n in range(4)), None, "a") for first in range(20)]
+    kept = corpus_pipeline.keep_known_languages(spark, as_corpus(spark, tmp_path, rows), str(tmp_path))
+    is_clean = Counter(row["lang"] is not None for row in records(kept))
+    assert is_clean[True] >= 0.98 * 40 * languages and not is_clean[False]
+
+
+def test_near_copies_leave_no_stubs(spark, tmp_path):
+    chance = random.Random(0)
+    originals = [" \n".join(prose(chance, 60) for _ in range(8)) for _ in range(20)]
+    copies = [reworded(chance, text, changes) for text in originals for changes in (1, 8)]
+    docs = as_corpus(spark, tmp_path, [(text, "en", "a") for text in originals + copies])
+    cut = materialize(corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path)))
+    kept = records(corpus_pipeline.drop_near_duplicates(spark, cut, str(tmp_path)), "doc_id")
+    assert cut.count() > 50 and [row["text"] for row in kept] == originals
+
+
+def test_every_stretch_of_the_result_is_near_the_weights_and_no_scratch_table_is_left(spark, tmp_path):
+    chance, weights = random.Random(1), {"a": 3, "b": 1, "c": 2}
+    as_corpus(spark, tmp_path, [(prose(chance, 200), "en", source) for source in "aaabbcc" * 100])
+    scratch = f"{scratch_path(spark).rsplit('/', 1)[0]}/*"
+    before, rows = len(find(spark, scratch)), records(corpus_pipeline.run(spark, str(tmp_path)))
+    assert len(find(spark, scratch)) == before + 1
+
+    # A block holds about ten of these documents.
+    for source, weight in weights.items():
+        leads = list(accumulate((row["source"] == source) - weight / 6 for row in rows))
+        assert max(leads) - min(leads) < 50
+    assert sum(row["doc_id"] == following["doc_id"] for row, following in zip(rows, rows[1:])) < 5
+
+
+def test_a_missing_tokenizer_is_reported_before_any_work(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, "no/such/folder")
+
+
 def test_without_labels_every_text_with_a_letter_stays(spark):
     rows = [(1, "text", None, None, None), (2, "123", None, None, None)]
     docs = documents(spark, rows, schema=", lang string, source string, n_chars bigint")
