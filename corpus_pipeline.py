@@ -5,8 +5,6 @@ Every stage takes (spark, docs, sf_dir) and works on all that its predecessor ke
 are, ties go to the smaller id, and no rows give no rows.
 """
 
-from functools import partial
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,28 +55,36 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates.
 
-    Line dedup cuts from a near copy the very lines that it shares with its original. So a document that was cut is
-    compared both as it is and as the folder's `documents` have it, and either likeness links it.
+    Line dedup cuts from a near copy the very lines that it shares with its original. So groups are first found on the
+    texts as the folder's `documents` have them, and then once more on what is left of those that stay.
 
     Rows without words or without an id belong to no group and stay. Of several rows with one id, one stays.
     """
     docs = docs.select(COLUMNS)
     texts = docs.select("doc_id", "text")
     if exists(spark, f"{sf_dir}/documents.parquet"):
-        texts = texts.union(distill(spark, partial(_before_cutting, texts, read_corpus_table(spark, sf_dir))))
-    copies = distill(spark, lambda: near_duplicate_groups(texts).where("doc_id != component_id").select("doc_id"))
+        stubs = distill(spark, lambda: _later_copies(_before_cutting(texts, read_corpus_table(spark, sf_dir))))
+        copies = stubs.union(distill(spark, lambda: _later_copies(texts.join(stubs, "doc_id", "anti"))))
+    else:
+        copies = distill(spark, lambda: _later_copies(texts))
     repeated = materialize(docs.groupBy("doc_id").count().where("count > 1").join(copies, "doc_id", "anti"))
     firsts = first_per_key(docs.join(repeated, "doc_id", "semi"), ["doc_id"], F.struct(*COLUMNS))
     return docs.join(copies.union(repeated.select("doc_id")), "doc_id", "anti").union(firsts)
 
 
+def _later_copies(texts: DataFrame) -> DataFrame:
+    return near_duplicate_groups(texts).where("doc_id != component_id").select("doc_id")
+
+
 def _before_cutting(texts: DataFrame, originals: DataFrame) -> DataFrame:
-    """The originals that differ from the text with their id, but hold all its lines."""
+    """The texts, each replaced by the original with its id if that differs from it but holds all its lines."""
     now, before = (side.select("doc_id", F.xxhash64("text").alias("digest")) for side in (texts, originals))
     changed = materialize(now.join(before, now.columns, "anti").select("doc_id").distinct())
     cut, whole = (side.select("doc_id", "text").join(changed, "doc_id").distinct() for side in (texts, originals))
     foreign_lines = F.array_except(F.split("cut", "\n"), F.split("text", "\n"))
-    return whole.join(cut.toDF("doc_id", "cut"), "doc_id").where(F.size(foreign_lines) == 0).drop("cut")
+    paired = whole.join(cut.toDF("doc_id", "cut"), "doc_id")
+    restored = materialize(paired.where(F.size(foreign_lines) == 0).drop("cut"))
+    return texts.join(materialize(restored.select("doc_id")), "doc_id", "anti").union(restored)
 
 
 @frees_shuffles
