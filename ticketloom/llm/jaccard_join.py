@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.llm.buffers import flatten, lists, offsets_of, owners_of, portions, ranges, strings
@@ -178,9 +178,10 @@ class _Tiling:
             loaded = pairs.join(loads, F.col(f"{side}.cell") == F.col("cell"))
             pairs = loaded.withColumn(side, F.struct("load", F.col(side).alias("tile"))).select("a", "b")
         larger, smaller = F.greatest("a", "b"), F.least("a", "b")
-        pairs = pairs.select(larger["tile"], smaller["tile"], smaller["load"]).toDF("stored", "probing", "load")
-        batches = F.ceil(F.sum("load").over(Window.partitionBy("stored"))).cast("bigint")
-        batched = pairs.withColumn("batch", F.pmod(F.xxhash64("probing"), batches))
+        pairs = pairs.select(larger["tile"], smaller["tile"], smaller["load"])
+        pairs = materialize(pairs.toDF("stored", "probing", "load"))
+        batches = pairs.groupBy("stored").agg(F.ceil(F.sum("load")).cast("bigint").alias("batches"))
+        batched = pairs.join(batches, "stored").withColumn("batch", F.pmod(F.xxhash64("probing"), "batches"))
 
         visits = batched.withColumn("tile", F.explode(F.array("stored", "probing"))).groupBy("stored", "batch", "tile")
         roles = visits.agg(F.max(F.col("tile") == F.col("probing")).alias("is_probing"))
