@@ -93,7 +93,8 @@ def repeat_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     uses = pieces.groupBy(document, "epoch").agg(F.sum("length").alias("taken"), place.alias("place"))
     places = materialize(uses.where("2 * taken >= document.size").select("document", "place.*"))
     rows = docs.select(F.struct("doc_id", "source", _size()).alias("document"), F.struct("*").alias("row"))
-    return rows.join(places, "document").orderBy("slot", "offset").select("row.*")
+    # Sorting samples its input first. Behind a broadcast join, that would count all words a second time.
+    return rows.join(places.hint("merge"), "document").orderBy("slot", "offset").select("row.*")
 
 
 def golden_stride(slots: int) -> int:
