@@ -61,7 +61,7 @@ def test_findings_are_those_of_brute_force(spark, rows):
 
 
 def test_shards_and_blocks_change_nothing(spark, rows, nothing_is_small):
-    found = audit_sources(corpus(spark, rows).repartition(5), shard_cells=40, block_sources=2)
+    found = audit_sources(corpus(spark, rows).repartition(5), shard_terms=5, block_sources=2)
     assert_same_rows(records(found), brute_force(rows))
 
 

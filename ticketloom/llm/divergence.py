@@ -19,7 +19,7 @@ from ticketloom.scaling.lookups import join_lookup
 from ticketloom.scaling.ranking import top_per_group
 from ticketloom.scaling.storage import distill, materialize
 
-SHARD_CELLS = 2**19
+SHARD_TERMS = 1_024
 BLOCK_SOURCES = 256
 
 # Terms are the runs of ASCII letters and non-ASCII characters.
@@ -35,7 +35,7 @@ def audit_sources(
     min_documents: int = 10,
     smoothing: int = 2,
     top_terms: int = 10,
-    shard_cells: int = SHARD_CELLS,
+    shard_terms: int = SHARD_TERMS,
     block_sources: int = BLOCK_SOURCES,
 ) -> DataFrame:
     """For each `lang` and `source`, findings of two kinds: rows of `part`, `item`, `value` and `rank` from 1.
@@ -58,7 +58,7 @@ def audit_sources(
 
     def findings() -> DataFrame:
         counts = materialize(_with_vocabulary(count_terms(docs), min_documents))
-        by_term, by_source = _shards(counts, shard_cells, block_sources)
+        by_term, by_source = _shards(counts, shard_terms, block_sources)
         keys = "lang", "shard", "block"
         partial = by_term.groupBy(*keys).cogroup(by_source.groupBy(*keys)).applyInArrow(compare, _FINDINGS)
         return partial.groupBy(*_GROUP, "part", "item").agg(F.sum("value").alias("value"))
@@ -109,13 +109,13 @@ def _with_vocabulary(counts: DataFrame, min_documents: int) -> DataFrame:
     return counts.select(*_GROUP, *kept, is_first.alias("is_first"))
 
 
-def _shards(counts: DataFrame, shard_cells: int, block_sources: int) -> tuple[DataFrame, DataFrame]:
+def _shards(counts: DataFrame, shard_terms: int, block_sources: int) -> tuple[DataFrame, DataFrame]:
     """The kept counts and the sources' totals, by `shard` of the vocabulary and `block` of the sources to report on."""
     total, firsts = F.zeroifnull(F.sum("count")).alias("total"), F.count_if("is_first").alias("firsts")
     sources = materialize(counts.groupBy(_GROUP).agg(total, firsts, F.count("term").alias("rows")))
     layouts = sources.groupBy("lang").agg(
         F.sum("firsts").alias("vocabulary"),
-        F.greatest(F.ceil(F.sum("firsts") * F.count("*") / shard_cells), F.lit(1)).alias("shard"),
+        F.greatest(F.ceil(F.sum("firsts") / shard_terms), F.lit(1)).alias("shard"),
         F.ceil(F.count("*") / block_sources).alias("block"),
         F.sum("rows").alias("uses"),
     )
