@@ -205,8 +205,8 @@ def _near_copies(members: DataFrame, docs: DataFrame, edits: int, tile_lines: in
     if not sizes.where(is_crowded).isEmpty():
         entries = materialize(entries)
         recut = materialize(_recut(entries.where(is_crowded), edits))
-        entries = entries.where(~is_crowded).unionByName(recut.where(~is_crowded))
-        found = _search_crowds(recut.where(is_crowded), edits, tile_lines)
+        entries = entries.where(~is_crowded).unionByName(recut.where(tiles == 1))
+        found = _search_crowds(recut.where(tiles > 1), edits, tile_lines)
 
     entries = entries.withColumn("tile", F.pmod(F.xxhash64(*_PLACE), tiles))
     visits = entries.withColumn("visited", F.explode(F.sequence(F.lit(0), tiles - 1)))
