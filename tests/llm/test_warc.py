@@ -45,11 +45,23 @@ def test_round_trip(spark, archive):
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "payload", "refers_to"]
     assert_same_rows(records(read.select(columns)), expected)
 
-    by_page = {row["page_id"]: row for row in records(read)}
-    assert by_page[9]["refers_to_record"] == by_page[0]["record_id"] and by_page[9]["url"] == warc.NO_URL
+    by_id = {row["record_id"]: row for row in records(read)}
+    by_page = {row["page_id"]: row for row in by_id.values()}
+    assert len(by_id) == len(PAGES)
+    assert by_id[by_page[9]["refers_to_record"]]["page_id"] == 0 and by_page[9]["url"] == warc.NO_URL
     assert by_page[1]["url"] == "http://example.org/%C3%A4%20b%0D%0AWARC-Type:%20revisit"
 
 
+def test_each_of_many_repeated_rows_has_its_own_lasting_id(spark, tmp_path, nothing_is_small):
+    pages = spark.range(9_000).select(F.lit(7).alias("page_id"), F.lit("").alias("url"), F.lit(SHARED).alias("html"))
+    ids = []
+    for partitions in (1, 3):
+        folder = str(tmp_path / f"from-{partitions}")
+        warc.write_archive(pages.repartition(partitions), folder)
+        ids.append(sorted(row["record_id"] for row in records(warc.read_index(spark, folder))))
+    assert ids[0] == ids[1] and len(set(ids[0])) == len(ids[0]) == 9_000
+
+
 def test_single_records_are_found_by_id(spark, archive):
     wanted = warc.read_index(spark, str(archive)).where("page_id in (33, 77)")
     found = records(warc.read_archive(spark, str(archive), wanted), "page_id")

@@ -34,6 +34,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _BLANK_LINE = b"\r\n\r\n"
 _FRAMES_PER_TASK = 256
 _FRAMES_PER_SEEK = 16
+_COPIES_PER_RUN = 4_096
 
 _TEXT, _NUMBER = pa.string(), pa.int64()
 _INDEX = pa.schema({"record_id": _TEXT, "page_id": _NUMBER, "bundle": _TEXT, "frame": _NUMBER, "offset": _NUMBER})
@@ -66,8 +67,9 @@ def write_archive(
     revisits of it. Records are dated `captured`, or now.
 
     Null html is an empty payload, a null URL becomes `about:blank`, and what a header cannot hold is percent-encoded.
-    A page with a null id is always a response that nothing refers to. Repeated rows give equal records with one
-    record id. A record larger than a frame gets one to itself. Other columns are ignored; no rows give no bundles.
+    A page with a null id is always a response that nothing refers to. Repeated rows give records that differ only in
+    their record id, and reruns give the same ids. A record larger than a frame gets one to itself. Other columns are
+    ignored; no rows give no bundles.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), payload.alias("payload"))
@@ -82,7 +84,7 @@ def write_archive(
 
     date = (captured or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_bundles, f"{folder}/bundles", date, frame_bytes, bundle_bytes)
-    marked = rows.join(revisits, ["page_id", "digest"], "left")
+    marked = _number_copies(rows).join(revisits, ["page_id", "digest"], "left")
     marked.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/index")
 
 
@@ -106,8 +108,29 @@ def read_archive(spark: SparkSession, folder: str, wanted: DataFrame | None = No
     return dealt.sortWithinPartitions("bundle", "frame").mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
+def _number_copies(rows: DataFrame) -> DataFrame:
+    """Add `copy`, which counts equal rows from 0.
+
+    Only pages that share their id are shuffled. Equal ones are folded into a count first, and unfolded again in runs
+    that different tasks take, however many there are.
+    """
+    keyed, first_copy = rows.withColumn("id_hash", F.xxhash64("page_id")), F.lit(0).cast("bigint")
+    shared = materialize(keyed.groupBy("id_hash").count().where("count > 1"))
+    if shared.isEmpty():
+        return rows.withColumn("copy", first_copy)
+    counted = join_lookup(keyed, shared, ["id_hash"], frequency="count")
+    single = counted.where("count IS NULL").select(*rows.columns, first_copy.alias("copy"))
+    folded = counted.where("count IS NOT NULL").groupBy(rows.columns).count()
+    starts = F.explode(F.sequence(first_copy, F.col("count") - 1, F.lit(_COPIES_PER_RUN)))
+    runs = folded.withColumn("start", starts).repartition("page_id", "url", "digest", "start")
+    copies = F.explode(F.sequence("start", F.least(F.col("start") + _COPIES_PER_RUN, "count") - 1))
+    return single.union(runs.select(*rows.columns, copies))
+
+
 def _record_id(page: dict) -> str:
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, repr((page['page_id'], page['url'], page['digest']))).urn}>"
+    """A page without a `copy` number stands for its first copy."""
+    identity = page["page_id"], page["url"], page["digest"], page.get("copy", 0)
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, repr(identity)).urn}>"
 
 
 def _target(page: dict) -> str:
