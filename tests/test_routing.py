@@ -32,7 +32,9 @@ def test_jobs_give_the_same_rows_with_a_tiny_bound_or_a_saved_table(spark, awkwa
     assert_matches_sql(chat.assign_topics(spark, awkward_dir, max_numbers=1), chat_sql.ASSIGNED_TOPICS, awkward_dir)
     data = str(shutil.copytree(awkward_dir, tmp_path / "data"))
     chat.read_topics(spark, data, max_numbers=1).save(spark, f"{data}/topic_model")
-    assert_matches_sql(streams.triage_stream(spark, data), streams_sql.TRIAGED_ARRIVALS, awkward_dir)
+    in_batches = streams.triage_stream(spark, data, f"{tmp_path}/out", requests_per_batch=120)
+    assert_matches_sql(in_batches, streams_sql.TRIAGED_ARRIVALS, awkward_dir)
+    assert len(list(tmp_path.glob("out/results/*"))) > 1
 
 
 def test_cross_validation_equals_a_new_fit_for_every_ticket(spark, awkward_dir):

@@ -1,6 +1,7 @@
 """Topic models that are too large for a task: the centres stay a table, and rows travel to the blocks near them."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,23 +15,25 @@ from ticketloom.operators.topic_model import MAX_MODEL_NUMBERS, OUTLIER, TopicMo
 from ticketloom.scaling.lookups import join_lookup
 from ticketloom.scaling.ranking import in_rank_order
 from ticketloom.scaling.sizing import collect_bounded
-from ticketloom.scaling.storage import distill, materialize
+from ticketloom.scaling.storage import distill, materialize, scope_runner
 
 
 @dataclass(frozen=True, eq=False)
 class TopicTable:
     """A stored table of `topic`, `tickets` and `centre` that gives the answers of the `TopicModel` with those centres.
 
-    It needs joins, so it cannot be applied to a stream, only to its batches.
+    It needs joins, so it cannot be applied to a stream, only to its batches. Its index is built at the first use, and
+    outlasts the batch in which that falls.
     """
 
     centres: DataFrame
     tile_points: int = TILE_POINTS
+    _in_own_scope: Callable = field(default_factory=scope_runner, init=False, repr=False)
 
     @cached_property
     def _index(self) -> CosineIndex:
         points = self.centres.selectExpr("topic AS key", "centre AS embedding", "tickets AS weight", "1D AS near")
-        return CosineIndex.build(points, self.tile_points)
+        return self._in_own_scope(CosineIndex.build, points, self.tile_points)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the `topic` of each row's `embedding`, and the cosine as its `confidence`."""

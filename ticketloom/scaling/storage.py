@@ -81,6 +81,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
+def scope_runner() -> Callable:
+    """A function that makes a call in the present scratch scope, even when it is itself called from a narrower one."""
+    return copy_context().run
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job delivers its files: the folder it was given, or fresh scratch space."""
     return output_dir or scratch_path(spark)
