@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import axis, logged_calls, logging_model, records, table_records, write_tables
 from ticketloom.models import baselines
+from ticketloom.operators.topic_table import TopicTable, load_topics
 from ticketloom.plans import chat
 from ticketloom.plans.retraining import ExtensionModels, extend_taxonomy
 
@@ -50,6 +51,13 @@ def test_escalated_requests_route_after_the_extension(spark, desk, tmp_path):
     assert [row["message"] for row in table_records(tmp_path / "out", "remaining_pool")] == ["Zebra"]
 
 
+def test_a_model_that_outgrows_its_bound_goes_on_as_a_table(spark, desk, tmp_path):
+    rows = records(extend_taxonomy(spark, desk, f"{tmp_path}/out", max_numbers=64), "request_id")
+    routes = [(row["new_topic"], row["topic"], row["subtopic"]) for row in rows]
+    assert routes == [*[(5, 5, "van")] * 35, *[(5, 5, "cart")] * 25, (-1, 4, None), (None, 4, "Call off")]
+    assert isinstance(load_topics(spark, f"{tmp_path}/out/topic_model"), TopicTable)
+
+
 def test_a_given_encoder_embeds_the_new_phrases(spark, desk):
     vector = axis(1)
     rows = records(extend_taxonomy(spark, desk, models=ExtensionModels(encoder=lambda texts: [vector] * len(texts))))

@@ -4,12 +4,14 @@ import shutil
 from dataclasses import replace
 
 import numpy as np
+import pyarrow.parquet as pq
 
 from tests.support import assert_matches_sql, assert_same_rows, axis, frame, records, write_tables
+from tests.test_streams import deliver
 from ticketloom.functions.vectors import unit_rows
 from ticketloom.operators.calibration import Calibration, calibrate
 from ticketloom.operators.routing import cross_validated
-from ticketloom.operators.topic_table import TopicTable, learn_topics
+from ticketloom.operators.topic_table import TopicTable, extend_topics, learn_topics
 from ticketloom.plans import chat, chat_sql, streams, streams_sql
 from ticketloom.sources.tables import read_table
 
@@ -37,6 +39,28 @@ def test_jobs_give_the_same_rows_with_a_tiny_bound_or_a_saved_table(spark, awkwa
     assert len(list(tmp_path.glob("out/results/*"))) > 1
 
 
+def test_the_outlier_stream_goes_on_when_its_model_has_become_a_table(spark, awkward_dir, tmp_path):
+    data = shutil.copytree(awkward_dir, tmp_path / "data", ignore=shutil.ignore_patterns("chat_requests.parquet"))
+    requests = pq.read_table(f"{awkward_dir}/chat_requests.parquet")
+    deliver(data, "chat_requests", requests[:50])
+    streams.stream_outlier_pool(spark, str(data), f"{tmp_path}/out")
+
+    chat.read_topics(spark, str(data), max_numbers=1).save(spark, f"{data}/topic_model")
+    for overlapping in (requests[:100], requests[80:]):
+        deliver(data, "chat_requests", overlapping)
+    pool = streams.stream_outlier_pool(spark, str(data), f"{tmp_path}/out", files_per_batch=1)
+    assert_matches_sql(pool, streams_sql.OUTLIER_POOL, awkward_dir)
+
+
+def test_a_table_is_extended_as_a_model_is(spark):
+    tickets = frame(spark, [(topic, axis(topic, 3)) for topic in range(3)], "topic bigint, embedding array<float>")
+    kinds = [learn_topics(tickets.where("topic < 2"), bound) for bound in (6, 1)]
+    for added, topics in (("topic = 2", [0, 1, 2]), ("false", [0, 1])):
+        addition = learn_topics(tickets.where(added))
+        shipped, table = (records(extend_topics(spark, old, addition).to_frame(spark), "topic") for old in kinds)
+        assert shipped == table and [row["topic"] for row in table] == topics
+
+
 def test_cross_validation_equals_a_new_fit_for_every_ticket(spark, awkward_dir):
     tickets = records(read_table(spark, awkward_dir, "topic_tickets").dropna(subset=["topic", "embedding"]))
     vectors, labels = (np.array([row[name] for row in tickets]) for name in ("embedding", "topic"))

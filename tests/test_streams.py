@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import arrow_table, assert_matches_sql, frame, json_lines, records, session_settings
 from ticketloom.plans import streams, streams_sql
-from ticketloom.plans.chat import read_topic_model, refit_on_outliers
+from ticketloom.plans.chat import read_topics, refit_on_outliers
 from ticketloom.session import CLUSTER_DEFAULTS
 from ticketloom.sources.tables import read_table, stream_table
 from ticketloom.streaming.batches import BatchTable
@@ -81,7 +81,7 @@ def test_idleness_comes_with_the_clock_and_goes_with_a_late_request(spark, tmp_p
 @pytest.mark.parametrize("refit_size, signalled", [(10, True), (1000, False)])
 def test_full_pool_signals_a_refit(spark, awkward_dir, tmp_path, refit_size, signalled):
     requests = stream_table(spark, awkward_dir, "chat_requests")
-    pool = follow_outliers(requests, read_topic_model(spark, awkward_dir), str(tmp_path), refit_size)
+    pool = follow_outliers(requests, read_topics(spark, awkward_dir), str(tmp_path), refit_size)
     signals = [signal for attempt in tmp_path.glob("refit_signal/*") for signal in json_lines(attempt)]
     assert signals == [{"batch_id": 0, "requests": pool.count()}] * signalled
     if signalled:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ticketloom.functions.arrays import or_empty
 from ticketloom.functions.text import has_text, or_default
 from ticketloom.operators.candidates import with_ranked_candidates
-from ticketloom.operators.clustering import extend, fit_dense_groups
+from ticketloom.operators.clustering import fit_dense_groups
 from ticketloom.operators.subtopics import with_schemas
 from ticketloom.operators.topic_model import TopicModel, learn_centres
 from ticketloom.operators.topic_table import Topics, learn_topics
@@ -109,17 +109,21 @@ def threshold_outcomes(tickets: DataFrame, percents: Sequence[int] = range(5, 10
     )
 
 
-def unmatched_openers(requests: DataFrame, model: Topics, below: float = POOL_BELOW_CONFIDENCE) -> DataFrame:
-    """The requests that open a case and fit no topic well, with the nearest `topic` and its `confidence`."""
+def case_openers(requests: DataFrame) -> DataFrame:
+    """The `request_id`, `conv_id`, `message` and `embedding` of the requests that open a case."""
     openers = with_message(requests).where(F.size(or_empty("history")) == 0)
-    assigned = model.assign(openers.select("request_id", "conv_id", "message", "embedding"))
-    return assigned.where(F.col("confidence") < below)
+    return openers.select("request_id", "conv_id", "message", "embedding")
+
+
+def unmatched(requests: DataFrame, topics: Topics, below: float = POOL_BELOW_CONFIDENCE) -> DataFrame:
+    """The requests that fit no topic well, with the nearest `topic` and its `confidence`."""
+    return topics.assign(requests).where(F.col("confidence") < below)
 
 
 def learn_from_pool(
-    pool: DataFrame, model: TopicModel, first_topic: int, min_requests: int = REFIT_POOL_SIZE
+    pool: DataFrame, first_topic: int, min_requests: int = REFIT_POOL_SIZE
 ) -> tuple[DataFrame, TopicModel]:
-    """The pool with each request's `new_topic` (-1 if left over), and the model extended by those topics.
+    """The pool with each request's `new_topic` (-1 if left over), and the model of those topics.
 
     New topics are numbered from `first_topic`, and centred on their members' mean. A pool of fewer than
     `min_requests` teaches nothing.
@@ -129,4 +133,4 @@ def learn_from_pool(
     points = pool.where(usable).select(F.col("request_id").alias("key"), "embedding", F.lit(1).alias("weight"))
     assigned = fit_dense_groups(points, first_topic).assign(pool.select(F.struct("*").alias("request"), "embedding"))
     grouped = materialize(assigned.select("request.*", F.col("topic").alias("new_topic")))
-    return grouped, extend(model, learn_centres(grouped.withColumn("topic", F.col("new_topic"))))
+    return grouped, learn_centres(grouped.withColumn("topic", F.col("new_topic")))

@@ -1,9 +1,10 @@
 """Topic models that are too large for a task: the centres stay a table, and rows travel to the blocks near them."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +60,10 @@ class TopicTable:
         columns = best["predicted"].alias("predicted"), F.coalesce(best["value"], F.lit(0.0)).alias("confidence")
         return rivals.select(*tickets.columns, *columns)
 
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The table of `topic`, `tickets` and `centre`."""
+        return self.centres
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the centres to a new folder, as Parquet."""
         self.centres.write.parquet(path)
@@ -90,6 +95,22 @@ def learn_topics(tickets: DataFrame, max_numbers: int = MAX_MODEL_NUMBERS) -> To
     return TopicTable(materialize(cells.withColumnRenamed("place", "rank").groupBy("topic").agg(*columns)))
 
 
+def extend_topics(
+    spark: SparkSession, topics: Topics, addition: TopicModel, max_numbers: int = MAX_MODEL_NUMBERS
+) -> Topics:
+    """The topics with those of `addition` after them. Ids stay, and centres that outgrow `max_numbers` become a table.
+
+    A table knows no `emphasis` or `min_cosine`, so a model that has either stays a model.
+    """
+    if isinstance(topics, TopicModel):
+        is_plain = topics.emphasis is None and topics.min_cosine == -np.inf
+        if not is_plain or topics.centres.size + addition.centres.size <= max_numbers:
+            parts = [part for part in (topics, addition) if len(part.topics)] or [topics]
+            names = "topics", "sizes", "centres"
+            return replace(topics, **{name: np.concatenate([getattr(part, name) for part in parts]) for name in names})
+    return TopicTable(materialize(topics.to_frame(spark).unionByName(addition.to_frame(spark))))
+
+
 def load_topics(spark: SparkSession, path: str) -> Topics:
     """Read a saved model of either kind."""
     saved = spark.read.parquet(path)

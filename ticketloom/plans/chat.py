@@ -15,8 +15,8 @@ from ticketloom.operators.calibration import Calibration, calibrate
 from ticketloom.operators.candidates import with_ranked_candidates
 from ticketloom.operators.density import count_neighbours
 from ticketloom.operators.routing import Router, delivered_once, with_message
-from ticketloom.operators.topic_model import MAX_MODEL_NUMBERS, OUTLIER, TopicModel, learn_centres
-from ticketloom.operators.topic_table import Topics, learn_topics, load_topics
+from ticketloom.operators.topic_model import MAX_MODEL_NUMBERS, OUTLIER
+from ticketloom.operators.topic_table import Topics, extend_topics, learn_topics, load_topics
 from ticketloom.plans.desk import FIELD_PATTERNS
 from ticketloom.plans.subtopics import read_subtopics
 from ticketloom.scaling.storage import exists, materialize, output_folder, run_together
@@ -42,15 +42,11 @@ __all__ = [
 ]
 
 
-def read_topic_model(spark: SparkSession, data_dir: str) -> TopicModel:
-    """The data folder's saved `topic_model`, or without one the model that its labelled tickets give."""
-    if exists(spark, f"{data_dir}/topic_model"):
-        return TopicModel.load(spark, f"{data_dir}/topic_model")
-    return learn_centres(read_table(spark, data_dir, "topic_tickets"))
-
-
 def read_topics(spark: SparkSession, data_dir: str, max_numbers: int = MAX_MODEL_NUMBERS) -> Topics:
-    """The same for a model of any size: centres that hold more than `max_numbers` stay a table."""
+    """The data folder's saved `topic_model`, or without one the topics that its labelled tickets give.
+
+    Centres that hold more than `max_numbers` stay a table.
+    """
     if exists(spark, f"{data_dir}/topic_model"):
         return load_topics(spark, f"{data_dir}/topic_model")
     return learn_topics(read_table(spark, data_dir, "topic_tickets"), max_numbers)
@@ -201,7 +197,8 @@ def triage_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _read_pool(spark: SparkSession, data_dir: str, topics: Topics, stream_dir: str | None) -> DataFrame:
     if stream_dir:
         return pool_table(spark, stream_dir).read()
-    return delivered_once(routing.unmatched_openers(read_table(spark, data_dir, "chat_requests"), topics))
+    openers = routing.case_openers(read_table(spark, data_dir, "chat_requests"))
+    return delivered_once(routing.unmatched(openers, topics))
 
 
 def outlier_pool_density(
@@ -216,15 +213,17 @@ def outlier_pool_density(
     return counted.drop("embedding")
 
 
-def group_pool(spark: SparkSession, data_dir: str, folder: str, stream_dir: str | None) -> DataFrame:
+def group_pool(
+    spark: SparkSession, data_dir: str, folder: str, stream_dir: str | None, max_numbers: int = MAX_MODEL_NUMBERS
+) -> DataFrame:
     """The pooled requests with their `new_topic`. Writes what `refit_on_outliers` delivers to `folder`."""
-    model = read_topic_model(spark, data_dir)
-    labels = read_table(spark, data_dir, "topic_tickets").agg(F.greatest(F.max("topic"), F.lit(OUTLIER)))
-    first_topic = int(model.topics.max(initial=labels.first()[0])) + 1
-    grouped, extended = routing.learn_from_pool(_read_pool(spark, data_dir, model, stream_dir), model, first_topic)
+    topics = read_topics(spark, data_dir, max_numbers)
+    in_use = read_table(spark, data_dir, "topic_tickets").select("topic").union(topics.to_frame(spark).select("topic"))
+    first_topic = in_use.agg(F.greatest(F.max("topic"), F.lit(OUTLIER))).first()[0] + 1
+    grouped, addition = routing.learn_from_pool(_read_pool(spark, data_dir, topics, stream_dir), first_topic)
 
-    new_topics = extended.select(extended.topics >= first_topic).to_frame(spark)
-    to_do = new_topics.select("topic", "tickets", F.lit(["subtopics", "field schemas"]).alias("needs"))
+    extended = extend_topics(spark, topics, addition, max_numbers)
+    to_do = addition.to_frame(spark).select("topic", "tickets", F.lit(["subtopics", "field schemas"]).alias("needs"))
     remaining = grouped.where(F.col("new_topic") == OUTLIER).drop("new_topic")
     run_together(
         spark,
@@ -242,6 +241,7 @@ def refit_on_outliers(
 
     They come from the pool that `stream_outlier_pool` keeps in `stream_dir`, or else from the chat log.
     Writes the extended `topic_model`, `new_topics.parquet` (`extend_taxonomy` also gives these their subtopics
-    and field schemas), and the requests that stay in the pool as `remaining_pool.parquet`.
+    and field schemas), and the requests that stay in the pool as `remaining_pool.parquet`. The model may be of any
+    size, and is saved as a table once it is too large to ship.
     """
     return group_pool(spark, data_dir, output_folder(spark, output_dir), stream_dir).select("request_id", "new_topic")

@@ -12,7 +12,8 @@ from ticketloom.operators import extension, subtopics
 from ticketloom.operators.generation import Retries
 from ticketloom.operators.routing import Router, delivered_once, with_message
 from ticketloom.operators.summaries import SummaryStore, summarize
-from ticketloom.operators.topic_model import OUTLIER, TopicModel
+from ticketloom.operators.topic_model import MAX_MODEL_NUMBERS, OUTLIER
+from ticketloom.operators.topic_table import load_topics
 from ticketloom.operators.topic_terms import RANKING_DECIMALS
 from ticketloom.plans.chat import group_pool
 from ticketloom.scaling.storage import materialize, output_folder, save_table
@@ -42,14 +43,16 @@ def extend_taxonomy(
     output_dir: str | None = None,
     stream_dir: str | None = None,
     models: ExtensionModels = ExtensionModels(),
+    max_numbers: int = MAX_MODEL_NUMBERS,
 ) -> DataFrame:
     """Learn new topics from the outlier pool, give them subtopics and fields, and route all chat messages anew.
 
     Beside what `refit_on_outliers` writes, this delivers `subtopic_catalog.parquet` and `field_schemas.parquet`.
     Old topics stay as they are and cost no model call. `new_topic` is null for a request outside the pool.
+    Centres that come to hold more than `max_numbers` are saved and searched as a table.
     """
     folder = output_folder(spark, output_dir)
-    pool = group_pool(spark, data_dir, folder, stream_dir)
+    pool = group_pool(spark, data_dir, folder, stream_dir, max_numbers)
     members = pool.where(F.col("new_topic") != OUTLIER).selectExpr(
         "request_id AS ticket_id", "new_topic AS topic", "message AS description", "embedding"
     )
@@ -61,8 +64,8 @@ def extend_taxonomy(
 
     catalog = extended("subtopic_catalog", extension.as_catalog_entries(phrases))
     schemas = extended("field_schemas", _derive_schemas(members, phrases, models))
-    model = TopicModel.load(spark, f"{folder}/topic_model")
-    router = Router(model, subtopics.current_subtopics(catalog), schemas, decimals=RANKING_DECIMALS)
+    topics = load_topics(spark, f"{folder}/topic_model")
+    router = Router(topics, subtopics.current_subtopics(catalog), schemas, decimals=RANKING_DECIMALS)
     routed = router.route(with_message(read_table(spark, data_dir, "chat_requests")))
     routes = delivered_once(routed.select("request_id", "topic", "confidence", "outcome", "subtopic", "user_fields"))
     return pool.select("request_id", "new_topic").join(routes, "request_id", "right")

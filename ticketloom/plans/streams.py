@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.models.baselines import replay_recorded
 from ticketloom.models.interfaces import LanguageModel
-from ticketloom.plans.chat import logged_reply, read_router, read_topic_model
+from ticketloom.plans.chat import logged_reply, read_router, read_topics
 from ticketloom.scaling.storage import output_folder
 from ticketloom.sources.tables import read_table, stream_table
 from ticketloom.streaming.idle import follow_idle_requests
@@ -53,7 +53,7 @@ def stream_outlier_pool(
 ) -> DataFrame:
     """Collect the opening requests that fit no known topic, and signal when there are enough to retrain."""
     requests = stream_table(spark, data_dir, "chat_requests", files_per_batch)
-    pool = follow_outliers(requests, read_topic_model(spark, data_dir), output_folder(spark, output_dir))
+    pool = follow_outliers(requests, read_topics(spark, data_dir), output_folder(spark, output_dir))
     return pool.drop("embedding")
 
 
