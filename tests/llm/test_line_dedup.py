@@ -87,7 +87,9 @@ def test_lines_from_one_template_are_not_all_compared(spark, monkeypatch):
     assert crowds[0].agg(F.max("count")).first()[0] < len(lines) / 10
 
 
-def test_work_on_numbered_lines_grows_about_as_they_do(spark, monkeypatch):
+@pytest.fixture
+def tallies(monkeypatch) -> list:
+    """The shuffled rows and the candidate pairs of each wave of comparisons."""
     matched, tallies = line_dedup._matched, []
 
     def tallying(visits, group, edits):
@@ -96,17 +98,31 @@ def test_work_on_numbered_lines_grows_about_as_they_do(spark, monkeypatch):
         tallies.append(groups.agg(F.zeroifnull(F.sum("rows")), F.zeroifnull(F.sum("pairs"))).first())
         return matched(visits, group, edits)
 
+    monkeypatch.setattr(line_dedup, "_matched", tallying)
+    return tallies
+
+
+def numbered_lines(count: int) -> list[tuple]:
+    numbers = random.Random(0).sample(range(1_000, 10_000), count)
+    return [(n, f"Your order {number} has left the depot.") for n, number in enumerate(numbers)]
+
+
+def test_work_on_numbered_lines_grows_about_as_they_do(spark, tallies):
     def shuffled_rows_and_pairs(lines: int) -> list[int]:
-        numbers = random.Random(0).sample(range(1_000, 10_000), lines)
-        rows = [(n, f"Your order {number} has left the depot.") for n, number in enumerate(numbers)]
+        rows = numbered_lines(lines)
         tallies.clear()
         assert_same_rows(records(remove_repeated_lines(documents(spark, rows), tile_lines=8)), brute_force(rows, 2))
         return list(map(sum, zip(*tallies)))
 
-    monkeypatch.setattr(line_dedup, "_matched", tallying)
     assert all(more <= 6 * fewer for fewer, more in zip(shuffled_rows_and_pairs(500), shuffled_rows_and_pairs(2_000)))
 
 
+def test_a_numbered_line_meets_less_than_a_tile_of_others_on_average(spark, tallies):
+    rows = numbered_lines(1_500)
+    assert_same_rows(records(remove_repeated_lines(documents(spark, rows))), brute_force(rows, 2))
+    assert sum(pairs for _, pairs in tallies) < len(rows) * line_dedup.TILE_LINES
+
+
 def test_empty_table(spark):
     assert records(remove_repeated_lines(documents(spark, []))) == []
 

@@ -3,8 +3,8 @@
 Cut a line into one segment more than there may be edits, and a similar line must hold one of them unchanged, at
 a position that the two lengths nearly fix (Li, Deng, Wang and Feng 2011). Only fingerprints of segments are
 shuffled; text is fetched for the few lines that meet another. Lines from one template crowd into the buckets of its
-fixed part, and are cut a second time where they differ. In what is still crowded, a line searches ever larger parts
-of its bucket, and drops out at its first match.
+fixed part, and are cut a second time where they differ. There a line searches ever larger parts of its buckets, and
+drops out of all of them at its first match.
 """
 
 from functools import reduce
@@ -24,6 +24,7 @@ _PLACE = ["doc_id", "line_no"]
 _CONTENT = ["digest", "check"]
 _SKETCHED_FROM_LINES = 8
 _RECUT_FROM_TILES = 4
+_CIRCLE_LINES = 32
 _WAVE_GROWTH = 4
 _CHARACTER_BYTES = 4
 
@@ -204,9 +205,8 @@ def _near_copies(members: DataFrame, docs: DataFrame, edits: int, tile_lines: in
     is_crowded, found = tiles > _RECUT_FROM_TILES, []
     if not sizes.where(is_crowded).isEmpty():
         entries = materialize(entries)
-        recut = materialize(_recut(entries.where(is_crowded), edits))
-        entries = entries.where(~is_crowded).unionByName(recut.where(tiles == 1))
-        found = _search_crowds(recut.where(tiles > 1), edits, tile_lines)
+        found = _search_crowds(materialize(_recut(entries.where(is_crowded), edits)), edits, tile_lines)
+        entries = entries.where(~is_crowded)
 
     entries = entries.withColumn("tile", F.pmod(F.xxhash64(*_PLACE), tiles))
     visits = entries.withColumn("visited", F.explode(F.sequence(F.lit(0), tiles - 1)))
@@ -215,22 +215,30 @@ def _near_copies(members: DataFrame, docs: DataFrame, edits: int, tile_lines: in
 
 
 def _search_crowds(crowds: DataFrame, edits: int, tile_lines: int) -> list[DataFrame]:
-    """The matched lines of each wave. The first visits one tile of a bucket; the next takes the unmatched further."""
-    tiles = F.ceil(F.col("count") / tile_lines)
-    hosts = crowds.withColumn("tile", F.pmod(F.xxhash64(*_PLACE), tiles))
-    askers, found, start, stop = crowds, [], 0, 1
-    while not askers.isEmpty():
-        demand = materialize(askers.groupBy("key").agg(F.count("*").alias("askers"), F.max("count").alias("lines")))
-        shifts = F.ceil(F.col("askers") / tile_lines)
+    """The matched lines of each wave.
+
+    In the first, lines meet in small circles of their bucket, so none is copied. Each further wave takes the unmatched
+    to more tiles. They tend to be a bucket's earliest lines, and only the lines before the last of them need to come.
+    """
+    place, tiles = F.struct(*_PLACE), F.ceil(F.col("count") / tile_lines)
+    circles = F.ceil(F.col("count") / min(tile_lines, _CIRCLE_LINES))
+    circle = F.pmod(F.xxhash64("key", *_PLACE), circles)
+    peers = crowds.withColumns({"tile": circle, "visited": circle})
+    found = [materialize(_matched(peers, ("tile",), edits).distinct())]
+
+    hosts = crowds.where(circles > 1).withColumn("tile", F.pmod(F.xxhash64(*_PLACE), tiles))
+    askers, start, stop = hosts.drop("tile"), 0, 1
+    while not (askers := materialize(askers.where(tiles > start).join(found[-1], _PLACE, "anti"))).isEmpty():
+        wanted = F.count("*").alias("askers"), F.max(place).alias("last"), F.max("count").alias("lines")
+        demand, shifts = materialize(askers.groupBy("key").agg(*wanted)), F.ceil(F.col("askers") / tile_lines)
         asking = join_lookup(askers, demand, ["key"], "inner", "askers")
         asking = asking.withColumn("shift", F.pmod(F.xxhash64(*_PLACE), shifts))
         asking = asking.withColumn("visited", F.explode(F.sequence(F.lit(start), F.least(F.lit(stop), tiles) - 1)))
         hosting = join_lookup(hosts.where(F.col("tile").between(start, stop - 1)), demand, ["key"], "inner", "lines")
-        hosting = hosting.withColumn("shift", F.explode(F.sequence(F.lit(0), shifts - 1)))
+        hosting = hosting.where(place < F.col("last")).withColumn("shift", F.explode(F.sequence(F.lit(0), shifts - 1)))
 
         visits = asking.unionByName(hosting, allowMissingColumns=True)
         found.append(materialize(_matched(visits, (F.coalesce("tile", "visited"), "shift"), edits).distinct()))
-        askers = materialize(askers.where(tiles > stop).join(found[-1], _PLACE, "anti"))
         start, stop = stop, stop * _WAVE_GROWTH
     return found
 
