@@ -98,10 +98,15 @@ def notes_prompt(user_fields: Column | str, transcript: Text) -> Column:
 
 
 def reply_prompt_text(user_fields: list[str], transcript: str) -> str:
-    """The same prompt for one turn, whose fields come to light only while its chat is replayed."""
+    """The `reply_prompt` of one turn, whose fields come to light only while its chat is replayed."""
     return Template(_REPLY).substitute(fields=", ".join(user_fields), transcript=transcript)
 
 
+def notes_prompt_text(user_fields: list[str], transcript: str) -> str:
+    """Likewise the `notes_prompt` of one part."""
+    return Template(_NOTES).substitute(fields=", ".join(user_fields), transcript=transcript)
+
+
 def rating_prompt(description: Text, category: Text, instruction: str = RATING_INSTRUCTION) -> Column:
     """Asks for a ticket's priority. Fine-tuning and zero-shot rating share it, so a tuned model fits both."""
     category = or_default(category, "None")

@@ -170,22 +170,28 @@ def extract_fields(spark: SparkSession, data_dir: str, patterns: Mapping[str, st
     return conversations.collect_fields(read_router(spark, data_dir).route(_messages(spark, data_dir)), patterns)
 
 
-def replay_chats(messages: DataFrame, router: Router, model: LanguageModel, rules: DataFrame, folder: str) -> DataFrame:
+def replay_chats(
+    messages: DataFrame, router: Router, model: LanguageModel, rules: DataFrame, folder: str, budget: TokenBudget | None
+) -> DataFrame:
     """The rated turns of embedded messages. Their decisions, with any call's error, are saved under `folder`."""
     turns = conversations.first_sendings(triage.prepare_turns(messages, router, [logged_reply()]))
-    return triage.with_priority(triage.replay(turns, model, f"{folder}/triaged_turns"), rules)
+    return triage.with_priority(triage.replay(turns, model, f"{folder}/triaged_turns", budget=budget), rules)
 
 
 def triage_conversations(
-    spark: SparkSession, data_dir: str, model: LanguageModel = baselines.replay_recorded, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model: LanguageModel = baselines.replay_recorded,
+    output_dir: str | None = None,
+    budget: TokenBudget | None = None,
 ) -> DataFrame:
     """Replay chats through the session rules: route once, reuse the route, reply, rate, and escalate the unknown.
 
     Saves `triaged_turns` as they come, whose `error` tells a failed call from a reply without JSON. A run into the
-    same folder repeats no saved call.
+    same folder repeats no saved call. With a `budget`, a chat that outgrows the model's context is answered from notes.
     """
     router, rules = read_router(spark, data_dir), read_table(spark, data_dir, "priority_rules")
-    rated = replay_chats(_messages(spark, data_dir), router, model, rules, output_folder(spark, output_dir))
+    rated = replay_chats(_messages(spark, data_dir), router, model, rules, output_folder(spark, output_dir), budget)
     return rated.select("conv_id", "turn", "outcome", "topic", "subtopic", "reused", "response", "priority")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.models.baselines import replay_recorded
 from ticketloom.models.interfaces import LanguageModel
+from ticketloom.operators.budget import TokenBudget
 from ticketloom.plans.chat import logged_reply, read_router, read_topics
 from ticketloom.scaling.storage import output_folder
 from ticketloom.sources.tables import read_table, stream_table
@@ -72,13 +73,15 @@ def triage_stream(
     model: LanguageModel = replay_recorded,
     requests_per_batch: int = REQUESTS_PER_BATCH,
     expiry: Expiry | None = None,
+    budget: TokenBudget | None = None,
 ) -> DataFrame:
     """Triage chat requests as they arrive, keeping each conversation's route until its case is solved.
 
     The backlog is taken in ranges of `request_id`, so neither its files nor the size of the batches change a row.
+    With a `budget`, a chat that outgrows the model's context is answered from notes.
     """
     router, rules = read_router(spark, data_dir), read_table(spark, data_dir, "priority_rules")
-    triage = LiveTriage(router, model, rules, output_folder(spark, output_dir), [logged_reply()], expiry)
+    triage = LiveTriage(router, model, rules, output_folder(spark, output_dir), [logged_reply()], expiry, budget)
     results = triage.work_off(stream_table(spark, data_dir, "chat_requests"), requests_per_batch)
     return results.drop("response", "user_fields", "error")
 

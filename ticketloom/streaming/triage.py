@@ -19,6 +19,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ticketloom.functions.text import has_text
 from ticketloom.models.interfaces import LanguageModel
+from ticketloom.operators.budget import TokenBudget
+from ticketloom.operators.replier import Replier
 from ticketloom.operators.routing import Router
 from ticketloom.operators.triage import DECISION, ROUTE, Decision, decide, prepare_turns, turn_schema, with_priority
 from ticketloom.streaming.batches import BatchTable, LatestBatch, run_stream
@@ -52,6 +54,7 @@ class LiveTriage:
 
     A batch that is replayed after a stop asks the model again and replaces its results, so they agree with the stored
     routes whatever the model answers the second time. Without an `expiry`, routes and request ids are kept for good.
+    A transcript beyond the `budget` is answered from notes on all its parts, which are taken once in each batch.
     """
 
     router: Router
@@ -60,6 +63,7 @@ class LiveTriage:
     folder: str
     context: Sequence[Column | str] = ()
     expiry: Expiry | None = None
+    budget: TokenBudget | None = None
 
     def follow(self, requests: DataFrame, every: str | None = None) -> DataFrame:
         """Triage a source that delivers in order and bounds its batches, such as Kafka. Returns the results."""
@@ -94,7 +98,7 @@ class LiveTriage:
 
         conversations = distinct.drop("request_id").groupBy("conv_id")
         decided = conversations.applyInPandasWithState(
-            partial(_advance, self.model, self.expiry), _DECIDED, _SESSION, "update", timeout
+            partial(_advance, Replier(self.model, self.budget), self.expiry), _DECIDED, _SESSION, "update", timeout
         ).select("decided.*")
         arrivals = turns.select("request_id", "conv_id", "turn", sent.alias("sent"))
         return decided.unionByName(arrivals, allowMissingColumns=True) if self.expiry else decided
@@ -116,7 +120,7 @@ class LiveTriage:
 
 
 def _advance(
-    model: LanguageModel, expiry: Expiry | None, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+    replier: Replier, expiry: Expiry | None, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Handle what one bounded batch holds of a conversation. A turn no higher than one before it is late."""
     if state.hasTimedOut:
@@ -134,7 +138,7 @@ def _advance(
             decision = Decision(None, None, "late" if turn["has_text"] else "rejected")
         else:
             shown = {"offered": next(iter(turn["offers"]), None), "context": turn["context"]}
-            (decision,) = decide([_with_lists(shown)], [held], model)
+            (decision,) = decide([_with_lists(shown)], [held], replier)
             highest, held = turn["turn"], decision.held_after()
         decided.append({**{name: turn[name] for name in _CARRIED}, **decision._asdict()})
 
