@@ -55,36 +55,49 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates.
 
-    Line dedup cuts from a near copy the very lines that it shares with its original. So groups are first found on the
-    texts as the folder's `documents` have them, and then once more on what is left of those that stay.
+    Line dedup cuts from a near copy the very lines that it shares with its original. So documents are first thinned by
+    the groups that they have among the folder's `documents`, and then by those of the texts as they are now. Both joins
+    read their table as it is stored, and only ids are combined, so no copy of the texts lies beside a running join.
 
     Rows without words or without an id belong to no group and stay. Of several rows with one id, one stays.
     """
     docs = docs.select(COLUMNS)
     texts = docs.select("doc_id", "text")
-    if exists(spark, f"{sf_dir}/documents.parquet"):
-        stubs = distill(spark, lambda: _later_copies(_before_cutting(texts, read_corpus_table(spark, sf_dir))))
-        copies = stubs.union(distill(spark, lambda: _later_copies(texts.join(stubs, "doc_id", "anti"))))
-    else:
-        copies = distill(spark, lambda: _later_copies(texts))
+
+    def later_copies() -> DataFrame:
+        if not exists(spark, f"{sf_dir}/documents.parquet"):
+            return _all_but_first(_group_members(texts))
+        stubs = distill(spark, lambda: _all_but_first(_members_before_cutting(texts, read_corpus_table(spark, sf_dir))))
+        return stubs.union(_all_but_first(_group_members(texts).join(stubs, "doc_id", "anti")))
+
+    copies = distill(spark, later_copies)
     repeated = materialize(docs.groupBy("doc_id").count().where("count > 1").join(copies, "doc_id", "anti"))
     firsts = first_per_key(docs.join(repeated, "doc_id", "semi"), ["doc_id"], F.struct(*COLUMNS))
     return docs.join(copies.union(repeated.select("doc_id")), "doc_id", "anti").union(firsts)
 
 
-def _later_copies(texts: DataFrame) -> DataFrame:
-    return near_duplicate_groups(texts).where("doc_id != component_id").select("doc_id")
+def _group_members(texts: DataFrame) -> DataFrame:
+    """The `doc_id` and `component_id` of the documents that have a near duplicate."""
+
+    def members() -> DataFrame:
+        later = near_duplicate_groups(texts).where("doc_id != component_id")
+        return later.select(F.explode(F.array("doc_id", "component_id")).alias("doc_id"), "component_id").distinct()
+
+    return distill(texts.sparkSession, members)
+
+
+def _all_but_first(members: DataFrame) -> DataFrame:
+    firsts = members.groupBy("component_id").agg(F.min("doc_id").alias("doc_id"))
+    return members.select("doc_id").join(firsts, "doc_id", "anti")
 
 
-def _before_cutting(texts: DataFrame, originals: DataFrame) -> DataFrame:
-    """The texts, each replaced by the original with its id if that differs from it but holds all its lines."""
-    now, before = (side.select("doc_id", F.xxhash64("text").alias("digest")) for side in (texts, originals))
-    changed = materialize(now.join(before, now.columns, "anti").select("doc_id").distinct())
-    cut, whole = (side.select("doc_id", "text").join(changed, "doc_id").distinct() for side in (texts, originals))
+def _members_before_cutting(texts: DataFrame, originals: DataFrame) -> DataFrame:
+    """The group members among the originals that `texts` still has: under the same id, and with no line added."""
+    originals = originals.select("doc_id", "text")
+    members = _group_members(originals)
+    cut, whole = texts.toDF("doc_id", "cut").join(members, "doc_id"), originals.join(members, "doc_id", "semi")
     foreign_lines = F.array_except(F.split("cut", "\n"), F.split("text", "\n"))
-    paired = whole.join(cut.toDF("doc_id", "cut"), "doc_id")
-    restored = materialize(paired.where(F.size(foreign_lines) == 0).drop("cut"))
-    return texts.join(materialize(restored.select("doc_id")), "doc_id", "anti").union(restored)
+    return materialize(cut.join(whole, "doc_id").where(F.size(foreign_lines) == 0).select(members.columns))
 
 
 @frees_shuffles

@@ -102,6 +102,14 @@ def test_near_copies_leave_no_stubs(spark, tmp_path):
     assert cut.count() > 50 and [row["text"] for row in kept] == originals
 
 
+def test_a_group_whose_first_document_went_earlier_keeps_its_next(spark, tmp_path):
+    text = prose(random.Random(0), 80)
+    docs = as_corpus(spark, tmp_path, [(text, "en", "a")] * 3)
+    first, second, _ = (row["doc_id"] for row in records(docs, "doc_id"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs.where(f"doc_id != {first}"), str(tmp_path))
+    assert [row["doc_id"] for row in records(kept)] == [second]
+
+
 def test_every_stretch_of_the_result_is_near_the_weights_and_no_scratch_table_is_left(spark, tmp_path):
     chance, weights = random.Random(1), {"a": 3, "b": 1, "c": 2}
     as_corpus(spark, tmp_path, [(prose(chance, 200), "en", source) for source in "aaabbcc" * 100])
