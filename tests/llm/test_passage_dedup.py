@@ -15,6 +15,7 @@ from tests.support import assert_same_rows, data_dir, records, table_records
 from ticketloom.llm import queries, queries_sql
 from ticketloom.llm.buffers import flatten
 from ticketloom.llm.collection_bwt import sorted_suffixes
+from ticketloom.llm.shards import Shards
 from ticketloom.llm.substring_dedup import remove_repeated_windows
 from ticketloom.llm.suffix_dedup import remove_earlier_passages
 
@@ -115,3 +116,10 @@ def test_suffix_array_query_on_the_corpus(spark):
 
 def test_substring_query_matches_its_sql(spark):
     assert_query_matches_sql(spark, queries.substring_dedup, queries_sql.WITHOUT_REPEATED_WINDOWS)
+
+
+def test_messages_between_shards_grow_in_proportion_to_a_large_corpus(spark):
+    def messages(rows: int) -> int:
+        return Shards(spark.range(rows).selectExpr("id AS doc_id", "repeat('x', 936) AS text"), 1_000).count ** 2
+
+    assert messages(6 * 300) <= 6.1 * messages(300)

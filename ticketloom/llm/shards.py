@@ -22,6 +22,8 @@ MESSAGES = "receiver int, sender int, records array<binary>, text binary"
 
 _LEAST_SHARD_BYTES = 2**16
 _BYTES_PER_ROW = 64
+_SHARDS_BEFORE_GROWTH = 256
+_MOST_GROWTH = 3
 _SHARDS_PER_CORE = 4
 _LOCAL_COUNT = np.dtype([("tail", "<u4"), ("count", "<u2")])
 _TOTAL_COUNT = np.dtype([("tail", "<u4"), ("count", "<u4")])
@@ -34,7 +36,7 @@ class Shards:
         self._docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string").cast("binary"))
         size = self._docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW)).first()[0] or 1
         for_all_cores = _SHARDS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism
-        self.count = max(math.ceil(size / shard_bytes), min(for_all_cores, size // _LEAST_SHARD_BYTES))
+        self.count = max(shards_for(size, shard_bytes), min(for_all_cores, size // _LEAST_SHARD_BYTES))
 
     def _grouped(self) -> GroupedData:
         shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
@@ -62,6 +64,16 @@ class Shards:
         return answer(self.apply(count_own, MESSAGES), _add_up)
 
 
+def shards_for(size: int, shard_bytes: int = SHARD_BYTES) -> int:
+    """How many shards a corpus of so many bytes gets.
+
+    Every shard writes to every other. So in a large corpus shards grow with the root of its size, which keeps the
+    number of messages in proportion to it, until they reach the three times `shard_bytes` that a task may hold.
+    """
+    usual = size / shard_bytes
+    return math.ceil(max(min(usual, math.sqrt(usual * _SHARDS_BEFORE_GROWTH)), usual / _MOST_GROWTH))
+
+
 def _in_order(docs: pa.Table) -> pa.Table:
     return docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
