@@ -4,7 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ticketloom.functions.vectors import from_matrix, unit_rows
+from tests.support import physical_plan
+from ticketloom.functions.vectors import from_matrix, pack, to_matrix, unit_rows
 from ticketloom.operators import cosine_index
 from ticketloom.operators.clustering import fit_dense_groups
 from ticketloom.operators.cosine_index import CosineIndex
@@ -103,3 +104,16 @@ def test_probes_bound_the_work_among_unrelated_points_and_find_most_neighbours(s
     index = CosineIndex.build(pool_of(spark, vectors, 0.7), tile_points=128)
     work = comparisons(lambda: counts.extend(rows_around(index, len(vectors), probes=8)))
     assert max(counts) == 16 and np.mean(counts[:320]) >= 0.9 * 16 and work < len(vectors) ** 2 / 6
+
+
+def test_sparse_vectors_are_stored_without_zeros_and_counted_exactly_without_all_pairs(spark, comparisons):
+    draw, counts = np.random.default_rng(3), []
+    themes = draw.normal(size=(300, 512)) * (draw.random((300, 512)) < 0.02)
+    given = (np.repeat(themes, 10, axis=0) * (draw.random((3_000, 512)) < 0.7)).astype(np.float32)
+    near, weights, packed = draw.uniform(0.2, 0.9, 3_000), draw.integers(1, 2**33, 3_000), pack(given)
+    assert packed.nbytes < given.nbytes / 10 and (to_matrix(packed) == given).all()
+
+    points = pa.table({"key": np.arange(3_000), "embedding": packed, "weight": weights, "near": near})
+    index, vectors = CosineIndex.build(materialize(spark.createDataFrame(points))), unit_rows(given.astype(float))
+    work = comparisons(lambda: counts.extend(rows_around(index, 3_000)))
+    assert counts == ((vectors @ vectors.T >= near) @ weights).tolist() and work < 3_000**2 / 10
