@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from tests.support import axis, csv_rows, frame, records, run_sql, table_records, write_tables
-from ticketloom.functions.vectors import from_matrix, pack, unit_rows
+from ticketloom.functions.vectors import Entries, from_matrix, pack, unit_rows
 from ticketloom.models.baselines import hashing_encoder, topic_encoder
 from ticketloom.operators import clustering
 from ticketloom.operators.clustering import discover, fit_dense_groups
@@ -242,3 +242,12 @@ def test_pool_must_be_large_enough_to_learn_from(spark, tmp_path, size, expected
     tickets = [{"ticket_id": 1, "topic": 2, "embedding": axis(0)}, {"ticket_id": 2, "topic": 7}]
     folder = write_tables(tmp_path, chat_requests=requests, topic_tickets=tickets)
     assert {row["new_topic"] for row in records(chat.refit_on_outliers(spark, folder))} == {expected}
+
+
+def test_close_calls_between_centres_are_decided_in_double_precision():
+    draw = np.random.default_rng(2)
+    centres = np.repeat(draw.normal(size=(20, 64)), [1, 3] * 10, axis=0) + 1e-9 * draw.normal(size=(40, 64))
+    vectors = draw.normal(size=(500, 64)) * (draw.random((500, 64)) < 0.05)
+    model = TopicModel(np.arange(40), np.ones(40, int), centres, min_cosine=0.2)
+    (places, cosines), expected = model.match(Entries.of(from_matrix(vectors))), model.nearest(vectors)
+    assert places.tolist() == expected[0].tolist() and cosines == pytest.approx(expected[1], abs=1e-14)
