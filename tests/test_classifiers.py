@@ -6,10 +6,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.linalg import Vectors
 
 from tests.support import frame, records, session_settings, table_records
 from ticketloom.models.baselines import hashing_encoder
 from ticketloom.operators import features, finetuning, splits
+from ticketloom.operators.sparse_forest import fit_sparse_forest
 from ticketloom.plans import classifiers
 
 
@@ -135,3 +138,24 @@ def test_dataset_uses_a_given_tokenizer_and_delivers_both_sets(spark, awkward_di
     assert sorted(delivered) == sorted((row["ticket_id"], row["split"]) for row in rows)
     mapping = {row["label"]: row["priority"] for row in table_records(tmp_path, "labels")}
     assert mapping == {0: "High", 1: "Low", 2: "Medium"}
+
+
+def test_a_forest_on_many_rows_spells_out_no_zeros_and_generalises(spark, medium_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("ticketloom.operators.classifiers.MAX_DENSE_CELLS", 0)
+    monkeypatch.setattr(RandomForestClassifier, "fit", None)
+    assert held_out_recall(records(classifiers.forest_priority(spark, medium_dir, str(tmp_path), depth=8))) >= 0.7
+    forest = PipelineModel.load(f"{tmp_path}/model").stages[-2]
+    assert (forest.getNumTrees, forest.getMaxDepth(), forest.getSeed()) == (200, 8, 42)
+
+
+def test_the_sparse_forest_finds_planted_thresholds_under_any_partitioning(spark):
+    draw = np.random.default_rng(1)
+    values = draw.choice([0, 0.3, 0.305], size=(900, 2))
+    labels = np.where(values[:, 0] > 0.3, 2, values[:, 1] > 0).tolist()
+    vectors = [Vectors.sparse(2, {n: x for n, x in enumerate(row) if x}) for row in values.tolist()]
+    lots = draw.integers(-(2**63), 2**63, len(values)).tolist()
+    rows = spark.createDataFrame(list(zip(vectors, labels, lots)), ["features", "label", "lot"])
+    rows, settings = rows.withColumn("label", rows["label"].cast("int")), RandomForestClassifier(numTrees=5, maxDepth=2)
+    one, other = (fit_sparse_forest(settings, rows.repartition(n), [3.0, 1.0, 1.0]) for n in (1, 4))
+    assert [row["prediction"] for row in records(one.transform(rows).select("prediction"))] == labels
+    assert one.toDebugString == other.toDebugString

@@ -1,4 +1,4 @@
-"""Class-balanced text classifiers on TF-IDF features, fitted with MLlib."""
+"""Class-balanced text classifiers on TF-IDF features, as MLlib pipelines."""
 
 import math
 from typing import NamedTuple
@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.text import WORD_CHARACTERS
 from ticketloom.operators.features import encode_label, label_sizes, learn_vocabulary
+from ticketloom.operators.sparse_forest import fit_sparse_forest
 from ticketloom.scaling.storage import materialize
 
+# MLlib's forest trainer keeps four bytes for each row and term, zeros included. This many make 400 MB.
+MAX_DENSE_CELLS = 100_000_000
+
 
 class Learner(NamedTuple):
     """An MLlib estimator, and how many rows make a task worth its overhead in the estimator's passes."""
@@ -64,8 +68,13 @@ def fit_classifier(
     featurizers = _featurizers(training, size, stop_words, max_terms)
     number, weights = encode_label(label, names), [size / len(names) / members for members in sizes.values()]
     weighted = training.withColumns({"label": number, "class_weight": F.get(F.lit(weights), number)})
-    examples = PipelineModel(featurizers).transform(weighted).select("features", "label", "class_weight")
-    tasks = math.ceil(size / learner.min_rows_per_task)
-    classifier = learner.estimator.fit(materialize(examples).coalesce(tasks))
+    examples = PipelineModel(featurizers).transform(weighted)
+    terms = len(featurizers[2].getScalingVec())
+    if isinstance(learner.estimator, RandomForestClassifier) and size * terms > MAX_DENSE_CELLS:
+        drawn = materialize(examples.select("features", "label", F.xxhash64(*rows.columns).alias("lot")))
+        classifier = fit_sparse_forest(learner.estimator, drawn, weights)
+    else:
+        stored = materialize(examples.select("features", "label", "class_weight"))
+        classifier = learner.estimator.fit(stored.coalesce(math.ceil(size / learner.min_rows_per_task)))
     decoder = IndexToString(inputCol="prediction", outputCol="predicted", labels=names)
     return PipelineModel([*featurizers, classifier, decoder])
