@@ -139,3 +139,18 @@ def test_partial_sums_add_up_with_and_without_a_shuffle(spark, max_fetched_bytes
 def test_collecting_stops_at_the_bound(spark):
     assert collect_bounded(spark.range(5), 5).num_rows == 5
     assert collect_bounded(spark.range(10**12), 5) is None
+
+
+def test_a_pass_fetches_less_than_one_array_when_the_sums_are_mostly_zeros(spark, monkeypatch):
+    def add(sums, batch):
+        np.add.at(sums, batch["id"].to_numpy() * 7_919 % len(sums), 1)
+
+    def noting(table):
+        fetched.append(to_arrow(table))
+        return fetched[-1]
+
+    rows, fetched = spark.range(6_000, numPartitions=6), []
+    to_arrow = type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", noting)
+    sums = PartialSums(rows).run((200_000,), add)
+    assert sums.sum() == 6_000 and sum(table.nbytes for table in fetched) < sums.nbytes / 4

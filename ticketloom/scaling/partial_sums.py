@@ -9,22 +9,24 @@ from pyspark.sql import DataFrame
 
 from ticketloom.functions.vectors import ROWS_PER_CHUNK, chunks
 
-MAX_FETCHED_BYTES = 64 * 2**20
+MAX_FETCHED_BYTES = 16 * 2**20
 
 _SLICE_LENGTH = 4096
-_SLICES = "start bigint, sums binary"
+_SLICES = "start bigint, size bigint, sums binary"
 
 
 def _as_batch(slices: dict[int, np.ndarray]) -> pa.RecordBatch:
-    sums = pa.array([numbers.tobytes() for numbers in slices.values()], pa.binary())
-    return pa.record_batch({"start": pa.array(list(slices), pa.int64()), "sums": sums})
+    """A task's sums are mostly zeros and round numbers, so they travel compressed."""
+    sums = pa.array([pa.compress(numbers, "zstd", asbytes=True) for numbers in slices.values()], pa.binary())
+    sizes = pa.array([numbers.nbytes for numbers in slices.values()], pa.int64())
+    return pa.record_batch({"start": pa.array(list(slices), pa.int64()), "size": sizes, "sums": sums})
 
 
 def _add_slices(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
     slices: dict[int, np.ndarray] = {}
     for batch in batches:
-        for start, sums in zip(batch["start"].to_pylist(), batch["sums"].to_pylist()):
-            slices[start] = slices.get(start, 0) + np.frombuffer(sums)
+        for start, size, sums in zip(*(column.to_pylist() for column in batch.columns)):
+            slices[start] = slices.get(start, 0) + np.frombuffer(pa.decompress(sums, size, "zstd"))
     return slices
 
 
