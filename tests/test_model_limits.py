@@ -14,9 +14,10 @@ from tests.support import csv_rows, frame, logged_calls, logging_model, records,
 from ticketloom.models import baselines
 from ticketloom.models.concurrency import ConcurrentModel
 from ticketloom.models.interfaces import Call, Settings
-from ticketloom.operators.budget import TokenBudget
+from ticketloom.operators.budget import BudgetedModel, TokenBudget
 from ticketloom.operators.conversations import draft
 from ticketloom.operators.generation import Retries, ask_all, ask_once
+from ticketloom.operators.summaries import SummaryStore
 from ticketloom.plans import priority, summaries
 
 
@@ -143,3 +144,14 @@ def test_a_reply_draws_on_the_whole_of_a_long_chat(spark, tmp_path):
     found = [(row["transcript"], row["response"], row["error"]) for row in records(drafts, "request_id")]
     assert found == [(rows[0][2], "ST-1 ST-2 ST-3", None), (rows[1][2], "ST-4", None), (rows[2][2], None, "too_long")]
     assert_within(logged_calls(tmp_path / "calls"), TokenBudget())
+
+
+def test_long_texts_are_shortened_once_however_many_waves_follow(spark, tmp_path, monkeypatch):
+    rounds, shorten = [], BudgetedModel._shortened
+    monkeypatch.setattr(BudgetedModel, "_shortened", lambda *arguments: rounds.append(1) or shorten(*arguments))
+    texts = [f"number-{n:02} " + "so " * 400 + "on" for n in range(12)]
+    store, tickets = SummaryStore(spark, str(tmp_path)), frame(spark, list(zip(texts)), "description string")
+    store.complete(tickets, baselines.longest_words, calls_per_task=2, budget=TokenBudget())
+    rows = records(store.cleaned("rounds"), "description")
+    assert [(row["description"], row["rounds"], row["summary"][:9]) for row in rows] == [(t, 2, t[:9]) for t in texts]
+    assert len(rounds) == 1 < len(list(tmp_path.glob("wave-*")))
