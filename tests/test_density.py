@@ -117,3 +117,9 @@ def test_sparse_vectors_are_stored_without_zeros_and_counted_exactly_without_all
     index, vectors = CosineIndex.build(materialize(spark.createDataFrame(points))), unit_rows(given.astype(float))
     work = comparisons(lambda: counts.extend(rows_around(index, 3_000)))
     assert counts == ((vectors @ vectors.T >= near) @ weights).tolist() and work < 3_000**2 / 10
+
+
+def test_exact_counts_copy_no_asker_to_the_tiles(spark):
+    index = CosineIndex.build(pool_of(spark, sets_of(1, [1] * 500, 0)), tile_points=50)
+    plan = physical_plan(index.rows_around(index.points))
+    assert "Generate" not in plan and "Broadcast" not in plan
