@@ -173,3 +173,18 @@ def test_inference_runs_until_each_document_has_settled():
     updated = priors + [own.sum(axis=0) for own in np.split(shares, np.cumsum(lengths)[:-1])]
     assert np.abs(updated - posteriors).mean(axis=1).max() <= dirichlet.TOLERANCE
     assert dirichlet.infer(lengths[:1], affinities[:30], priors[:1])[0] == pytest.approx(posteriors[:1])
+
+
+def test_documents_of_any_length_settle_as_alone_and_word_shares_are_made_once(monkeypatch):
+    draw, lengths = np.random.default_rng(6), np.array([3, 0, 70, 8, 9, 1, 16, 5])
+    affinities, priors = draw.random((lengths.sum(), 4)) ** 4, draw.uniform(0.05, 1, (len(lengths), 4))
+    calls, word_shares = [], dirichlet._word_shares
+    monkeypatch.setattr(dirichlet, "_word_shares", lambda *arguments: calls.append(1) or word_shares(*arguments))
+    posteriors, _ = dirichlet.infer(lengths, affinities, priors)
+    for words, prior, posterior in zip(np.split(affinities, lengths.cumsum()), priors, posteriors):
+        before, own = np.inf, prior + len(words) / 4
+        while np.abs(own - before).mean() > dirichlet.TOLERANCE:
+            shares = words * np.exp(dirichlet.digamma(own))
+            before, own = own, prior + (shares / shares.sum(axis=1, keepdims=True)).sum(axis=0)
+        assert posterior == pytest.approx(own, rel=1e-9)
+    assert len(calls) == 1

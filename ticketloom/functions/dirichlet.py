@@ -5,6 +5,7 @@ import numpy as np
 TOLERANCE = 1e-3
 
 _SHIFTS = range(5)
+_WORDS_AT_ONCE = 2**15
 
 
 def digamma(x: np.ndarray) -> np.ndarray:
@@ -32,8 +33,37 @@ def term_affinities(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return np.exp(digamma(counts) - digamma(totals))
 
 
+def _pulls(x: np.ndarray) -> np.ndarray:
+    """The exponential of `digamma`, without its logarithm and with the five fractions paired up."""
+    shifted, middle, ends = x + 5, x + 2, x * (x + 4)
+    inverse = 1 / shifted
+    square = inverse * inverse
+    exponent = square * (square * (1 / 120 - square * (1 / 252)) - 1 / 12)
+    exponent -= 0.5 * inverse
+    exponent -= 1 / middle + middle * (2 / ends + 2 / (ends + 3))
+    return shifted * np.exp(exponent, out=exponent)
+
+
+def _settled(start: np.ndarray, words: np.ndarray, priors: np.ndarray, tolerance: float) -> np.ndarray:
+    """The final parameters of documents whose `words` are a matrix each, padded with zeros."""
+    settled, own = np.empty_like(start), start
+    places, is_moving = np.arange(len(start)), np.ones(len(start), bool)
+    while len(places):
+        pulls = _pulls(own)
+        scales = 1 / (words @ pulls[:, :, None] + 1e-300)
+        updated = priors + pulls * (scales.transpose(0, 2, 1) @ words)[:, 0]
+        stops = is_moving & ~(np.einsum("ij->i", np.abs(updated - own)) > tolerance * own.shape[1])
+        own = updated
+        if stops.any():
+            settled[places[stops]], is_moving[stops] = own[stops], False
+            # Copying the others pays only once a good share has stopped.
+            if 5 * np.count_nonzero(is_moving) <= 4 * len(places):
+                places, own, words, priors, is_moving = (x[is_moving] for x in (places, own, words, priors, is_moving))
+    return settled
+
+
 def _word_shares(parameters: np.ndarray, lengths: np.ndarray, affinities: np.ndarray) -> np.ndarray:
-    shares = affinities * np.repeat(np.exp(digamma(parameters)), lengths, axis=0)
+    shares = affinities * np.repeat(_pulls(parameters), lengths, axis=0)
     shares /= np.einsum("ij->i", shares)[:, None] + 1e-300
     return shares
 
@@ -47,14 +77,15 @@ def infer(
     updated until its parameters change by no more than `tolerance` on average, however the others fare.
     """
     posteriors = priors + lengths[:, None] / priors.shape[1]
-    moving, words = np.flatnonzero(lengths), affinities
-    while len(moving):
-        own, sizes = posteriors[moving], lengths[moving]
-        updated = priors[moving] + np.add.reduceat(_word_shares(own, sizes, words), np.cumsum(sizes) - sizes)
-        posteriors[moving] = updated
-        goes_on = np.abs(updated - own).mean(axis=1) > tolerance
-        if not goes_on.all():
-            moving, words = moving[goes_on], words[np.repeat(goes_on, sizes)]
+    starts, padded = np.cumsum(lengths) - lengths, np.vstack([affinities, np.zeros(priors.shape[1])])
+    # Documents of like length go together, so that an update is two matrix products and spells out no word's shares.
+    classes = np.ceil(np.log2(np.maximum(lengths, 8))).astype(int) * (lengths > 0)
+    for size in np.unique(classes[classes > 0]):
+        alike = np.flatnonzero(classes == size)
+        for some in np.array_split(alike, min(len(alike), 1 + (len(alike) << size) // _WORDS_AT_ONCE)):
+            steps = np.arange(lengths[some].max())
+            words = padded[np.where(steps < lengths[some, None], starts[some, None] + steps, -1)]
+            posteriors[some] = _settled(posteriors[some], words, priors[some], tolerance)
     return posteriors, _word_shares(posteriors, lengths, affinities)
 
 

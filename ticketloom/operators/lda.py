@@ -31,7 +31,7 @@ from ticketloom.scaling.ranking import top_per_group
 from ticketloom.scaling.sizing import collect_bounded
 from ticketloom.scaling.storage import materialize, run_together, save_table, scratch_path
 
-_DOCUMENTS_PER_CHUNK = 1024
+_DOCUMENTS_PER_CHUNK = 10_000
 
 Numbers = np.ndarray | Column
 # From the words in a pass and those behind the model: the weight of the pass, and the factors on old and new counts.
