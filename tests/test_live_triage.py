@@ -93,3 +93,17 @@ def test_idle_routes_and_old_ids_leave_the_state(spark, desk, tmp_path):
     second = after((4, 2, 1, 190), (6, 3, 2, 140), (7, 1, 2, 200), (8, 4, 1, 129))
     assert second == first | {6: True, 7: False}
     assert [row["request_id"] for row in records(spark.read.parquet(f"{tmp_path}/out/overdue/*/*"))] == [8]
+
+
+def test_chats_that_begin_and_end_in_one_batch_never_enter_the_state(spark, desk, tmp_path):
+    short = [request(2 * n + turn, n, turn, 10 * n + turn) for n in range(1, 1_501) for turn in (1, 2)]
+    spanning = [request(0, 0, 1, 14_990), request(4_000, 0, 2, 14_995)]
+    deliver(desk, "chat_requests", arrow_table("chat_requests", short + short[:9] + [request(5_000, -1, 1, 40_000)]))
+    deliver(desk, "chat_requests", arrow_table("chat_requests", spanning))
+    options = {"lateness_hours": 300, "requests_per_batch": 2_000}
+    rows = records(streams.triage_expiring_stream(spark, str(desk), f"{tmp_path}/out", **options))
+    assert len(rows) == 3_003 and all(row["outcome"] == "open" and row["reused"] == (row["turn"] == 2) for row in rows)
+
+    stored = spark.read.format("statestore").options(operatorId=0, batchId=0).load(f"{tmp_path}/out/progress")
+    kept = {row[0] for row in stored.select("key.conv_id").collect()}
+    assert 0 in kept and len(kept) <= 2

@@ -11,6 +11,7 @@ from collections import deque
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticketloom.scaling.sizing import across_cores
@@ -23,6 +24,9 @@ class OrderedFeed:
 
     `arrivals` must not limit the size of its batches. On its way into the inbox, each range passes through `prepare`,
     which sees a plain table and returns the columns of `schema`. After a stop, a batch may hold some of its rows twice.
+
+    A `survey` sees all rows of an intake, each with its `range`, and the intake's number. It returns notes with the key
+    and that range, one for a key at most. Their other columns are added to the prepared rows, and belong in `schema`.
     """
 
     def __init__(
@@ -33,6 +37,7 @@ class OrderedFeed:
         rows_per_batch: int,
         prepare: Callable[[DataFrame], DataFrame],
         schema: StructType,
+        survey: Callable[[DataFrame, int], DataFrame] | None = None,
     ):
         self._spark = arrivals.sparkSession
         self._arrivals = arrivals
@@ -40,6 +45,7 @@ class OrderedFeed:
         self._folder = folder
         self._rows_per_batch = rows_per_batch
         self._prepare = prepare
+        self._survey = survey
         self._waiting: deque[tuple[str, str]] = deque()
         self._served: set[int] = set()
         self._removers: list[tuple[float, Callable[[], object]]] = []
@@ -73,6 +79,11 @@ class OrderedFeed:
             def write(path: str) -> None:
                 ranges = backlog.repartitionByRange(math.ceil(backlog.count() / self._rows_per_batch) or 1, self._key)
                 self._write_copy(ranges, path, math.inf)
+                if self._survey:
+                    dealt = self._spark.read.schema(backlog.schema).parquet(f"{path}/rows")
+                    notes = self._survey(dealt.withColumn("range", F.col("_metadata.file_name")), intake)
+                    by_range = notes.repartition("range").sortWithinPartitions("range")
+                    self._write_copy(by_range, f"{path}/notes", math.inf)
 
             write_once(self._spark, f"{self._folder}/ranges/{intake}", write)
 
@@ -97,7 +108,15 @@ class OrderedFeed:
             rows = across_cores(self._spark.read.schema(self._arrivals.schema).parquet(file), self._key)
             with scratch_scope(self._spark):
                 folder = f"{self._folder}/inbox/{name}_{batch_id}"
-                write_once(self._spark, folder, lambda path: self._write_copy(self._prepare(rows), path, batch_id))
+                write_once(self._spark, folder, lambda path: self._write_copy(self._noted(rows, file), path, batch_id))
+
+    def _noted(self, rows: DataFrame, file: str) -> DataFrame:
+        """The prepared rows of a range, with any notes that its intake has on them."""
+        prepared, (intake, _, name) = self._prepare(rows), file.rsplit("/", 2)
+        if not (paths := find(self._spark, f"{intake}/notes/rows")):
+            return prepared
+        notes = self._spark.read.parquet(*paths).where(F.col("range") == name).drop("range")
+        return prepared.join(notes.hint("shuffle_hash"), self._key, "left")
 
     def _write_copy(self, rows: DataFrame, path: str, needed_until: float) -> None:
         self._removers.append((needed_until, claim_folder(self._spark, f"{path}/rows")))

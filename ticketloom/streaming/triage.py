@@ -1,19 +1,21 @@
 """Live triage: the session rules applied to chat requests as they arrive.
 
 A conversation's route and highest turn are kept in Spark's state store, so a batch reads only the state of the
-conversations that it holds.
+conversations that it holds. Spark spends milliseconds on each key that it hands to Python or times out. So with an
+expiry, the conversations of a backlog that begin and end within one batch are handled in groups, and leave no state.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
+from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -35,6 +37,7 @@ _CARRIED = ("request_id", "conv_id", "turn", "message")
 _DECIDED = f"decided struct<{SET_ASIDE}, message string, {DECISION}>"
 _SESSION = f"highest_turn int, last_sent bigint, held {ROUTE}"
 _TICK = timedelta(microseconds=1)
+_HOSTS_PER_BATCH = 512
 
 
 class Expiry(NamedTuple):
@@ -74,21 +77,56 @@ class LiveTriage:
     def work_off(self, requests: DataFrame, requests_per_batch: int = REQUESTS_PER_BATCH) -> DataFrame:
         """Triage a backlog in `request_id` order, however its files are cut and dated. Returns the results."""
         prepare = partial(prepare_turns, router=self.router, context=self.context)
-        schema = turn_schema(requests, self.context)
-        feed = OrderedFeed(requests, "request_id", self.folder, requests_per_batch, prepare, schema)
+        schema, survey = turn_schema(requests, self.context), None
+        if self.expiry:
+            schema, survey = schema.add("host", "long").add("is_overdue", "boolean"), self._survey
+        feed = OrderedFeed(requests, "request_id", self.folder, requests_per_batch, prepare, schema, survey)
         feed.work_off(self._decisions(feed.rows), self._handler(requests.sparkSession))
         return self._results(requests.sparkSession).read()
 
     def _results(self, spark: SparkSession) -> BatchTable:
         return BatchTable(spark, f"{self.folder}/results", RESULTS)
 
+    def _survey(self, backlog: DataFrame, intake: int) -> DataFrame:
+        """Notes on the requests that need no state: the `host` whose group takes them, or that each `is_overdue`.
+
+        A conversation needs none if the backlog has it in one range, it starts afresh after all earlier backlogs, and
+        any later request that could go on with it would be overdue. Its host is a conversation of the same kind.
+        """
+        idle, lateness = (span // _TICK for span in self.expiry)
+        timed = backlog.select("request_id", "conv_id", "range", _sent().alias("sent"))
+        clock = LatestBatch(backlog.sparkSession, f"{self.folder}/intake_clock", "sent bigint")
+        earlier = clock.read(before=intake).union(self._clock(backlog.sparkSession).read())
+        latest = F.max("sent").alias("sent")
+        after = clock.commit(intake, timed.select("sent").union(earlier).agg(latest)).first()[0]
+        before = earlier.agg(latest).first()[0]
+
+        def watermark(time: int | None) -> Column:
+            return F.lit(None if time is None else (time // 1000 - lateness // 1000) * 1000).cast("bigint")
+
+        is_fresh = F.lit(True) if before is None else F.col("sent") - idle > before
+        is_enclosed = (is_fresh & (F.col("sent") + idle < watermark(after))).eqNullSafe(True)
+        is_whole = (F.every(is_enclosed) & (F.min("range") == F.max("range"))).alias("is_whole")
+        whole = timed.groupBy("conv_id").agg(F.min("range").alias("range"), is_whole).where("is_whole")
+        group = Window.partitionBy("range", F.pmod(F.xxhash64("conv_id"), F.lit(_HOSTS_PER_BATCH)))
+        hosted = timed.join(whole.withColumn("host", F.min("conv_id").over(group)), ["conv_id", "range"], "left")
+        notes = hosted.select("request_id", "range", "host", (F.col("sent") <= watermark(before)).alias("is_overdue"))
+        return notes.where("host IS NOT NULL OR is_overdue").dropDuplicates(["request_id"])
+
+    def _clock(self, spark: SparkSession) -> BatchTable:
+        return LatestBatch(spark, f"{self.folder}/clock", "sent bigint")
+
     def _decisions(self, turns: DataFrame) -> DataFrame:
         """The stream of decided turns. With an expiry it also lists each arrival, as Spark drops late rows silently."""
-        sent = F.call_function("div", F.col("sent_at") - F.lit("1970-01-01").cast("timestamp_ntz"), F.lit(_TICK))
+        sent, due, host = _sent(), turns, F.lit(None).cast("bigint")
+        if "host" in turns.columns:
+            due, host = turns.where("is_overdue IS NOT TRUE"), F.col("host")
         # As a list of none or one, the route has no null that would make pandas turn its topic into a float.
         offers = F.array_compact(F.array("offered")).alias("offers")
-        fields = F.struct(*_CARRIED, offers, "context", sent.alias("sent"), has_text("message").alias("has_text"))
-        timed = turns.select("conv_id", "request_id", F.timestamp_micros(sent).alias("time"), fields.alias("turn"))
+        flags = has_text("message").alias("has_text"), host.isNotNull().alias("is_hosted")
+        fields, key = F.struct(*_CARRIED, offers, "context", sent.alias("sent"), *flags), F.coalesce(host, "conv_id")
+        time = F.timestamp_micros(sent).alias("time")
+        timed = due.select(key.alias("conv_id"), "request_id", time, fields.alias("turn"))
         if self.expiry:
             # Repeated deliveries are equal, so the time does not change which rows repeat. It lets their ids expire.
             watched = timed.withWatermark("time", f"{self.expiry.lateness // _TICK} microseconds")
@@ -104,7 +142,7 @@ class LiveTriage:
         return decided.unionByName(arrivals, allowMissingColumns=True) if self.expiry else decided
 
     def _handler(self, spark: SparkSession) -> Callable[[DataFrame, int], None]:
-        results, clock = self._results(spark), LatestBatch(spark, f"{self.folder}/clock", "sent bigint")
+        results, clock = self._results(spark), self._clock(spark)
         rejected, overdue = (BatchTable(spark, f"{self.folder}/{name}", SET_ASIDE) for name in ("rejected", "overdue"))
 
         def handle(batch: DataFrame, batch_id: int) -> None:
@@ -119,16 +157,45 @@ class LiveTriage:
         return handle
 
 
+def _sent() -> Column:
+    return F.call_function("div", F.col("sent_at") - F.lit("1970-01-01").cast("timestamp_ntz"), F.lit(_TICK))
+
+
 def _advance(
     replier: Replier, expiry: Expiry | None, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Handle what one bounded batch holds of a conversation. A turn no higher than one before it is late."""
+    """Handle what one bounded batch holds of a conversation, or all the whole conversations of a host."""
     if state.hasTimedOut:
         state.remove()
         return
+    turns = sorted((turn for chunk in chunks for turn in chunk["turn"]), key=itemgetter("conv_id", "request_id"))
+    if turns[0]["is_hosted"]:
+        state.remove()
+        conversations = (_walk(replier, expiry, own)[0] for _, own in groupby(turns, itemgetter("conv_id")))
+        yield pd.DataFrame({"decided": [turn for decided in conversations for turn in decided]})
+        return
+
     highest, last_sent, held = state.getOption or (None, None, None)
-    held, decided = held and held.asDict(), []
-    for turn in sorted((turn for chunk in chunks for turn in chunk["turn"]), key=itemgetter("request_id")):
+    decided, highest, last_sent, held = _walk(replier, expiry, turns, highest, last_sent, held and held.asDict())
+    if highest is not None:
+        state.update((highest, last_sent, held))
+        if expiry:
+            idle_from = (last_sent * _TICK + expiry.idle) // timedelta(milliseconds=1)
+            state.setTimeoutTimestamp(max(idle_from, state.getCurrentWatermarkMs()) + 1)
+    yield pd.DataFrame({"decided": decided})
+
+
+def _walk(
+    replier: Replier,
+    expiry: Expiry | None,
+    turns: Iterable[Mapping],
+    highest: int | None = None,
+    last_sent: int | None = None,
+    held: Mapping | None = None,
+) -> tuple[list[dict], int | None, int | None, Mapping | None]:
+    """A conversation's decided turns, and its session after them. A turn no higher than one before it is late."""
+    decided = []
+    for turn in turns:
         if expiry and turn["has_text"]:
             # The timer only frees the state. Ending sessions here makes the rows the same whenever it fires.
             if last_sent is None or turn["sent"] - last_sent > expiry.idle // _TICK:
@@ -141,13 +208,7 @@ def _advance(
             (decision,) = decide([_with_lists(shown)], [held], replier)
             highest, held = turn["turn"], decision.held_after()
         decided.append({**{name: turn[name] for name in _CARRIED}, **decision._asdict()})
-
-    if highest is not None:
-        state.update((highest, last_sent, held))
-        if expiry:
-            idle_from = (last_sent * _TICK + expiry.idle) // timedelta(milliseconds=1)
-            state.setTimeoutTimestamp(max(idle_from, state.getCurrentWatermarkMs()) + 1)
-    yield pd.DataFrame({"decided": decided})
+    return decided, highest, last_sent, held
 
 
 def _with_lists(value: object) -> object:
