@@ -12,7 +12,7 @@ from pyspark.ml.linalg import Vectors
 from tests.support import frame, records, session_settings, table_records
 from ticketloom.models.baselines import hashing_encoder
 from ticketloom.operators import features, finetuning, splits
-from ticketloom.operators.sparse_forest import fit_sparse_forest
+from ticketloom.operators.sparse_forest import fit_sparse_forest, grow_forest
 from ticketloom.plans import classifiers
 
 
@@ -159,3 +159,24 @@ def test_the_sparse_forest_finds_planted_thresholds_under_any_partitioning(spark
     one, other = (fit_sparse_forest(settings, rows.repartition(n), [3.0, 1.0, 1.0]) for n in (1, 4))
     assert [row["prediction"] for row in records(one.transform(rows).select("prediction"))] == labels
     assert one.toDebugString == other.toDebugString
+
+
+def test_the_sparse_forest_labels_rows_as_its_saved_model_does(spark):
+    draw = np.random.default_rng(2)
+    values = draw.choice([0, 0, 0, 0.2, 1 / 3, 0.61, 1], size=(600, 9)).tolist()
+    vectors = [Vectors.sparse(9, {n: x for n, x in enumerate(row) if x}) for row in values]
+    labels, lots = draw.integers(3, size=600).tolist(), draw.integers(-(2**63), 2**63, 600).tolist()
+    rows = spark.createDataFrame(list(zip(vectors, labels, lots)), ["features", "label", "lot"])
+    rows, settings = rows.withColumn("label", rows["label"].cast("int")), RandomForestClassifier(numTrees=7, maxDepth=4)
+    forest = grow_forest(settings, rows.where("lot > 0"), [1.2, 1.0, 0.9])
+    own, saved = (records(form.transform(rows).select("lot", "prediction"), "lot") for form in (forest, forest.model))
+    assert own == saved and len({row["prediction"] for row in own}) == 3
+
+
+def test_the_comparison_scores_the_tickets_and_learns_the_vocabulary_once(spark, awkward_dir, monkeypatch):
+    steps, score, learn = [], classifiers.score, classifiers.features.learn_vocabulary
+    monkeypatch.setattr(classifiers, "score", lambda *given: steps.append("score") or score(*given))
+    monkeypatch.setattr(
+        "ticketloom.operators.classifiers.learn_vocabulary", lambda *given: steps.append("learn") or learn(*given)
+    )
+    assert classifiers.compare_priority_classifiers(spark, awkward_dir).count() == 9 and steps == ["score", "learn"]

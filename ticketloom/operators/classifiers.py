@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.text import WORD_CHARACTERS
 from ticketloom.operators.features import encode_label, label_sizes, learn_vocabulary
-from ticketloom.operators.sparse_forest import fit_sparse_forest
+from ticketloom.operators.sparse_forest import grow_forest
 from ticketloom.scaling.storage import materialize
 
 # MLlib's forest trainer keeps four bytes for each row and term, zeros included. This many make 400 MB.
@@ -26,6 +26,14 @@ class Learner(NamedTuple):
     min_rows_per_task: int
 
 
+class Examples(NamedTuple):
+    """Stored `rows` with `features` for their text, the stages that made those, and each label's training rows."""
+
+    rows: DataFrame
+    featurizers: list[Transformer]
+    sizes: dict[str, int]
+
+
 def logistic_regression(max_iterations: int = 1_000, penalty: float = 0.02, tolerance: float = 1e-6) -> Learner:
     """Multinomial logistic regression. Part of the penalty is L1, as only a few terms bear on the label."""
     estimator = LogisticRegression(
@@ -56,25 +64,37 @@ def _featurizers(training: DataFrame, size: int, stop_words: DataFrame, max_term
     ]
 
 
+def featurize(rows: DataFrame, label: str, stop_words: DataFrame, max_terms: int = 5_000) -> Examples:
+    """All rows as examples for any number of learners, by a vocabulary of those whose `split` is 'train'."""
+    training = rows.where(F.col("split") == "train")
+    sizes = label_sizes(training, label)
+    if not (size := sum(sizes.values())):
+        raise ValueError("There are no training rows.")
+    featurizers = _featurizers(training, size, stop_words, max_terms)
+    numbered = rows.withColumns({"label": encode_label(label, list(sizes)), "lot": F.xxhash64(*rows.columns)})
+    featured = PipelineModel(featurizers).transform(numbered).select(*numbered.columns, "features").drop("text")
+    return Examples(materialize(featured), featurizers, sizes)
+
+
 def fit_classifier(
     rows: DataFrame, label: str, stop_words: DataFrame, learner: Learner, max_terms: int = 5_000
 ) -> PipelineModel:
     """A pipeline from `text` to the `predicted` label, learned only from the rows whose `split` is 'train'."""
-    training = rows.where(F.col("split") == "train")
-    sizes = label_sizes(training, label)
+    return fit_examples(featurize(rows, label, stop_words, max_terms), learner)[0]
+
+
+def fit_examples(given: Examples, learner: Learner) -> tuple[PipelineModel, DataFrame]:
+    """The same for rows that have their features already, and all those rows with their `predicted` label."""
+    rows, featurizers, sizes = given
     names, size = list(sizes), sum(sizes.values())
-    if not size:
-        raise ValueError("There are no training rows.")
-    featurizers = _featurizers(training, size, stop_words, max_terms)
-    number, weights = encode_label(label, names), [size / len(names) / members for members in sizes.values()]
-    weighted = training.withColumns({"label": number, "class_weight": F.get(F.lit(weights), number)})
-    examples = PipelineModel(featurizers).transform(weighted)
+    weights = [size / len(names) / members for members in sizes.values()]
+    examples = rows.where(F.col("split") == "train").withColumn("class_weight", F.get(F.lit(weights), F.col("label")))
     terms = len(featurizers[2].getScalingVec())
     if isinstance(learner.estimator, RandomForestClassifier) and size * terms > MAX_DENSE_CELLS:
-        drawn = materialize(examples.select("features", "label", F.xxhash64(*rows.columns).alias("lot")))
-        classifier = fit_sparse_forest(learner.estimator, drawn, weights)
+        predictor = grow_forest(learner.estimator, examples, weights)
+        classifier = predictor.model
     else:
         stored = materialize(examples.select("features", "label", "class_weight"))
-        classifier = learner.estimator.fit(stored.coalesce(math.ceil(size / learner.min_rows_per_task)))
+        classifier = predictor = learner.estimator.fit(stored.coalesce(math.ceil(size / learner.min_rows_per_task)))
     decoder = IndexToString(inputCol="prediction", outputCol="predicted", labels=names)
-    return PipelineModel([*featurizers, classifier, decoder])
+    return PipelineModel([*featurizers, classifier, decoder]), decoder.transform(predictor.transform(rows))

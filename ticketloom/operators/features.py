@@ -53,8 +53,12 @@ def learn_vocabulary(
 
     Giving the number of training rows as `size` saves counting them.
     """
-    uses = _bags(training).select(F.inline(F.arrays_zip("terms", "counts")).alias("token", "uses"))
-    counts = uses.groupBy("token").agg(F.sum("uses").alias("uses"), F.count("*").alias("holders"))
+    listed = training.select(words("text", min_length=2).alias("all")).withColumn("once", F.array_distinct("all"))
+    # A text lists its distinct tokens ahead of all its tokens, so one pass counts both.
+    tokens = listed.select(F.size("once").alias("distinct"), F.concat("once", "all").alias("tokens"))
+    uses = tokens.select("distinct", F.posexplode_outer("tokens").alias("place", "token")).dropna(subset="token")
+    is_use = F.col("place") >= F.col("distinct")
+    counts = uses.groupBy("token").agg(F.count_if(is_use).alias("uses"), F.count_if(~is_use).alias("holders"))
     commonest = counts.join(stop_words, "token", "left_anti").orderBy(F.desc("uses"), "token").limit(max_terms)
     idf = F.log((1 + (size or training.agg(F.count("*")).scalar())) / (1 + F.col("holders"))) + 1
     return commonest.select(F.col("token").alias("term"), idf.alias("idf"))

@@ -6,6 +6,7 @@ and Mann 2010). Shards follow from the rows alone, so the result does not depend
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -47,20 +48,24 @@ class TextNetwork:
 
         @batch_udf("int")
         def predict(rows: pa.Array) -> pa.Array:
-            parts = (pa.RecordBatch.from_struct_array(rows[chunk]) for chunk in chunks(len(rows), 8 * _BATCH_ROWS))
-            scores = np.vstack([self._layers(*self._inputs(part))[-1] for part in parts])
+            batches = self._batches(pa.RecordBatch.from_struct_array(rows), 8 * _BATCH_ROWS)
+            scores = np.vstack([self._layers(*inputs)[-1] for inputs in batches])
             return pa.array(scores.round(9).argmax(axis=1), pa.int32())
 
         return predict(F.struct(*_INPUTS))
 
     def gradients(self, rows: pa.RecordBatch, class_weights: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """The places of the rows' tokens, and the gradients of the weighted cross-entropy for those and the layers."""
-        used, pooling, embeddings = self._inputs(rows)
+        return self._gradients(*self._inputs(rows), rows["label"].to_numpy(), class_weights)
+
+    def _gradients(
+        self, used: np.ndarray, pooling: np.ndarray, embeddings: np.ndarray, labels: np.ndarray, weights: np.ndarray
+    ) -> tuple[np.ndarray, list[np.ndarray]]:
         features, activations, scores = self._layers(used, pooling, embeddings)
-        labels, errors = rows["label"].to_numpy(), np.exp(scores - scores.max(axis=1, keepdims=True))
+        errors = np.exp(scores - scores.max(axis=1, keepdims=True))
         errors /= errors.sum(axis=1, keepdims=True)
         errors[np.arange(len(labels)), labels] -= 1
-        errors *= class_weights[labels, None]
+        errors *= weights[labels, None]
         inner = errors @ self.output[:-1].T * (1 - activations[:, :-1] ** 2)
         pooled = inner @ self.hidden[: self.vectors.shape[1]].T
         return used, [pooling.T @ pooled, features.T @ inner, activations.T @ errors]
@@ -70,8 +75,9 @@ class TextNetwork:
         network = self.with_weights(self.weights())
         layers = network.vectors, network.hidden, network.output
         squares = [np.full((len(layer), 1), 0.1) for layer in layers]
-        for chunk in chunks(len(rows), _BATCH_ROWS):
-            used, gradients = network.gradients(rows[chunk], class_weights)
+        labels = rows["label"].to_numpy()
+        for chunk, inputs in zip(chunks(len(rows), _BATCH_ROWS), self._batches(rows, _BATCH_ROWS)):
+            used, gradients = network._gradients(*inputs, labels[chunk], class_weights)
             for layer, square, places, gradient in zip(layers, squares, (used, ..., ...), gradients):
                 square[places] += np.square(gradient).sum(axis=1, keepdims=True)
                 layer[places] -= rate * gradient / np.sqrt(square[places])
@@ -104,13 +110,24 @@ class TextNetwork:
 
     def _inputs(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The places of the tokens in use, each row's share of each, and the embeddings. Other ids add nothing."""
+        return next(self._batches(rows, len(rows)))
+
+    def _batches(self, rows: pa.RecordBatch, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The `_inputs` of every `size` rows. The rows are decoded together, and each distinct id is looked up once."""
         ids, mask = to_matrix(rows["input_ids"], dtype=np.int64), to_matrix(rows["attention_mask"], dtype=bool)
-        places = np.searchsorted(self.tokens, ids)
-        is_known = mask & (places < np.searchsorted(self.tokens, ids, "right"))
-        used, columns = np.unique(places[is_known], return_inverse=True)
-        counts = np.zeros((len(ids), len(used)))
-        np.add.at(counts, (np.nonzero(is_known)[0], columns), 1)
-        return used, counts / np.sqrt(mask.sum(axis=1, keepdims=True).clip(1)), to_matrix(rows["embedding"])
+        coded, embeddings = pa.array(ids[mask]).dictionary_encode(), to_matrix(rows["embedding"])
+        distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        places, ends = (np.searchsorted(self.tokens, distinct, side)[codes] for side in ("left", "right"))
+        owners, places = np.nonzero(mask)[0][places < ends], places[places < ends]
+        scales, columns = np.sqrt(mask.sum(axis=1, keepdims=True).clip(1)), np.zeros(len(self.tokens), np.int64)
+        for chunk in chunks(len(rows), size):
+            own, scale = slice(*owners.searchsorted([chunk.start, chunk.stop])), scales[chunk]
+            ordered = np.sort(places[own])
+            used = np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+            columns[used] = np.arange(len(used))
+            cells = (owners[own] - chunk.start) * len(used) + columns[places[own]]
+            counts = np.bincount(cells, minlength=len(scale) * len(used)).reshape(len(scale), len(used))
+            yield used, counts / scale, embeddings[chunk]
 
     def _layers(self, used: np.ndarray, pooling: np.ndarray, embeddings: np.ndarray) -> tuple[np.ndarray, ...]:
         ones = np.ones((len(pooling), 1))

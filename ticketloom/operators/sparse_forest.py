@@ -8,6 +8,7 @@ grow together, a level per pass. Tasks count their own rows, and the counts of e
 import json
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,41 @@ _DRAW_BITS = 4
 _NODE = np.dtype([(name, "<i4") for name in ("tree", "id", "slot", "depth", "feature", "step", "left")])
 
 
+class SparseForest(NamedTuple):
+    """MLlib's `model`, and the same trees as the splits of each pass and the class `shares` by tree and slot."""
+
+    model: RandomForestClassificationModel
+    moves: list[np.ndarray]
+    shares: np.ndarray
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Replace the sparse `features` by the model's `prediction`. A row visits only the splits on its features."""
+        moves, shares, width, kept = self.moves, self.shares, self.model.numFeatures, rows.drop("features").columns
+
+        def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for table in _gathered(batches):
+                vectors = table["features"].combine_chunks()
+                features, values = (vectors.field(name).flatten().to_numpy() for name in ("indices", "values"))
+                steps = np.searchsorted(np.arange(_STEPS) / _STEPS, values)
+                entries = regroup(features.astype(np.int64) << 8 | steps, list_lengths(vectors.field("values")))
+                leaves = _Block(entries, width, len(shares), moves).slots.T
+                votes = sum(of_tree.take(slots, axis=0) for of_tree, slots in zip(shares, leaves))
+                predictions = pa.array(votes.argmax(axis=1).astype(float))
+                yield from table.select(kept).append_column("prediction", predictions).to_batches()
+
+        schema = f"{rows.select(kept).schema.toNullable().toDDL()}, prediction double"
+        return rows.withColumn("features", F.unwrap_udt("features")).mapInArrow(predict, schema)
+
+
 def fit_sparse_forest(
     settings: RandomForestClassifier, examples: DataFrame, class_weights: list[float]
 ) -> RandomForestClassificationModel:
     """Fit to rows of sparse `features` between 0 and 1, a `label` and a random `lot`, whatever their partitioning."""
+    return grow_forest(settings, examples, class_weights).model
+
+
+def grow_forest(settings: RandomForestClassifier, examples: DataFrame, class_weights: list[float]) -> SparseForest:
+    """The same, together with the means to label many rows."""
     spark, weights = examples.sparkSession, np.array(class_weights)
     trees, bins = settings.getNumTrees(), min(settings.getMaxBins(), _STEPS + 1)
     random, width = np.random.default_rng(settings.getSeed() % 2**64), examples.first()["features"].size
@@ -48,7 +80,8 @@ def fit_sparse_forest(
         while True:
             is_open = (nodes["depth"] < settings.getMaxDepth()) & (np.count_nonzero(counts, axis=1) > 1)
             if not len(due := examined + np.flatnonzero(is_open[examined:])[:_NODES_PER_PASS]):
-                return _as_model(spark, settings, nodes, counts, weights, width)
+                model = _as_model(spark, settings, nodes, counts, weights, width)
+                return SparseForest(model, moves, _leaf_shares(nodes, counts * weights))
             choices = [random.choice(width, math.ceil(math.sqrt(width)), replace=False) for _ in due]
             candidates = np.array(choices, np.min_scalar_type(width))
             splits = _best_splits(rows, moves, nodes[due], counts[due], candidates, bin_of, salts, weights)
@@ -59,6 +92,13 @@ def fit_sparse_forest(
             moves.append(np.sort(nodes[parents], order="feature"))
 
 
+def _leaf_shares(nodes: np.ndarray, weighted: np.ndarray) -> np.ndarray:
+    leaves, weighted = nodes[nodes["left"] == 0], weighted[nodes["left"] == 0]
+    shares = np.zeros((leaves["tree"].max() + 1, leaves["slot"].max() + 1, weighted.shape[1]))
+    shares[leaves["tree"], leaves["slot"]] = weighted / np.maximum(weighted.sum(axis=1, keepdims=True), 1e-300)
+    return shares
+
+
 def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each feature of a row becomes one entry, whose last byte is its value in steps, rounded up."""
     for batch in batches:
@@ -86,36 +126,41 @@ def _survey(passes: PartialSums, width: int, bins: int, salts: np.ndarray, class
 
 
 class _Block:
-    """Some rows, listed by feature, with the slots to which the `moves` so far take them in each tree."""
+    """Some rows of entries, listed by feature, with the `slots` to which the `moves` so far take them in each tree."""
 
-    def __init__(self, rows: pa.Table, width: int, trees: int, moves: list[np.ndarray]):
-        self.lots, self.labels = rows["lot"].to_numpy(), rows["label"].to_numpy()
-        entries = pc.list_flatten(rows["entries"]).to_numpy()
+    def __init__(self, rows: pa.Array, width: int, trees: int, moves: list[np.ndarray]):
+        entries = pc.list_flatten(rows).to_numpy()
         order = np.argsort((entries >> 8).astype(np.min_scalar_type(width)), kind="stable")
-        self._rows = np.repeat(np.arange(len(rows)), list_lengths(rows["entries"]))[order]
+        self._rows = np.repeat(np.arange(len(rows)), list_lengths(rows))[order]
         self._steps = entries.astype(np.uint8)[order]
         self._starts = np.append(0, np.bincount(entries >> 8, minlength=width).cumsum())
         highest = max((move["left"].max(initial=0) + 1 for move in moves), default=0)
-        self._slots = np.zeros((trees, len(rows)), np.min_scalar_type(highest))
+        # Moves read a few trees of many rows, and counts read most trees of a row. Each gets the layout that suits it.
+        self.slots = np.zeros((trees, len(rows)), np.min_scalar_type(highest)).T
         for move in moves:
             features, firsts = np.unique(move["feature"], return_index=True)
             for feature, split in zip(features, np.split(move, firsts[1:])):
-                for nodes, members, steps in self.members(feature, split["tree"], split["slot"]):
-                    goes = steps > split["step"][nodes]
-                    self._slots[split["tree"][nodes[goes]], members[goes]] = split["left"][nodes[goes]] + 1
+                owners, limits, rights = split["tree"].astype(np.int64), split["step"], split["left"] + 1
+                for nodes, members, steps in self.members(feature, owners, split["slot"]):
+                    goes = np.flatnonzero(steps > limits.take(nodes))
+                    nodes = nodes.take(goes)
+                    self.slots.T.put(owners.take(nodes) * len(rows) + members.take(goes), rights.take(nodes))
+        self.slots = np.ascontiguousarray(self.slots)
 
     def members(self, feature: int, trees: np.ndarray, slots: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """In portions, for the rows with a feature that lie in given nodes: which node, which row, and its step."""
         start, stop = self._starts[feature : feature + 2]
-        slots, portion = slots.astype(self._slots.dtype)[:, None], max(1, 2**20 // len(trees))
+        slots, portion = slots.astype(self.slots.dtype)[:, None], max(1, 2**17 // max(len(trees), 32))
         for first in range(start, stop, portion):
             rows = self._rows[first : min(first + portion, stop)]
-            if 4 * len(trees) > len(self._slots):
-                held = self._slots.take(rows, axis=1)[trees]
+            if self.slots.flags.c_contiguous:
+                held = self.slots.take(rows, axis=0).T[trees]
             else:
-                held = self._slots[trees[:, None], rows]
-            nodes, places = np.divmod(np.flatnonzero(held == slots), len(rows))
-            yield nodes, rows[places], self._steps[first + places]
+                held = self.slots.T.take(trees[:, None] * len(self.slots) + rows)
+            found = np.flatnonzero(held == slots)
+            nodes = found // len(rows)
+            places = found - nodes * len(rows)
+            yield nodes, rows.take(places), self._steps[first:].take(places)
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -161,12 +206,13 @@ def _best_splits(
         order, sizes = np.argsort(candidates.ravel(), kind="stable"), np.bincount(candidates.ravel())
         by_feature = [(feature, own) for feature, own in enumerate(np.split(order, sizes.cumsum())) if len(own)]
         for table in _gathered(batches):
-            block, found = _Block(table, len(bin_of), len(salts), moves), [np.zeros(0, np.int64)]
+            block, found = _Block(table["entries"], len(bin_of), len(salts), moves), [np.zeros(0, np.int64)]
+            lots, labels = table["lot"].to_numpy(), table["label"].to_numpy()
             for feature, trials in by_feature:
                 askers = trees[trials // tried]
                 for places, members, steps in block.members(feature, askers, slots[trials // tried]):
-                    draws = _draws(block.lots[members], salts[askers][places])
-                    cells = (trials[places] * bins + bin_of[feature][steps]) * classes + block.labels[members]
+                    draws = _draws(lots[members], salts[askers][places])
+                    cells = (trials[places] * bins + bin_of[feature][steps]) * classes + labels[members]
                     found.append((cells << _DRAW_BITS | draws).compress(draws > 0))
             found = np.concatenate(found)
             found.sort()

@@ -11,7 +11,7 @@ from ticketloom.functions.text import strip
 from ticketloom.models import baselines
 from ticketloom.models.interfaces import Classifier, Encoder, Tokenizer
 from ticketloom.operators import classifiers, features, finetuning, metrics, splits
-from ticketloom.operators.classifiers import Learner
+from ticketloom.operators.classifiers import Examples, Learner
 from ticketloom.operators.inference import apply_model, classify
 from ticketloom.operators.priority import PRIORITIES, score
 from ticketloom.plans.priority import read_scored
@@ -53,18 +53,18 @@ def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.term_weights(rows, vocabulary).select("ticket_id", "term", "split", "weight")
 
 
-def _stratified_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splits.stratify(materialize(_labelled_texts(spark, data_dir)), "priority")
+def _examples(texts: DataFrame, data_dir: str) -> Examples:
+    stop_words = read_stop_words(texts.sparkSession, data_dir)
+    return classifiers.featurize(splits.stratify(texts, "priority"), "priority", stop_words)
 
 
 def _held_out(measure: Callable[..., DataFrame], predictions: DataFrame) -> DataFrame:
     return measure(predictions.where(F.col("split") == "test"), "priority", "predicted", LABELS)
 
 
-def _train_and_evaluate(rows: DataFrame, data_dir: str, folder: str, learner: Learner) -> DataFrame:
-    spark = rows.sparkSession
-    model = classifiers.fit_classifier(rows, "priority", read_stop_words(spark, data_dir), learner)
-    predicted = model.transform(rows).select("ticket_id", "priority", "split", "predicted")
+def _train_and_evaluate(examples: Examples, folder: str, learner: Learner) -> DataFrame:
+    spark, (model, labelled) = examples.rows.sparkSession, classifiers.fit_examples(examples, learner)
+    predicted = labelled.select("ticket_id", "priority", "split", "predicted")
     predictions = save_table(predicted, f"{folder}/predictions.parquet")
     run_together(
         spark,
@@ -81,8 +81,8 @@ def logistic_priority(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes `predictions.parquet`, the fitted `model`, and for the held-out rows `test_report.parquet` and
     `confusion_matrix.parquet`. `options` are `max_iterations`, `penalty` and `tolerance`.
     """
-    learner = classifiers.logistic_regression(**options)
-    return _train_and_evaluate(_stratified_texts(spark, data_dir), data_dir, output_folder(spark, output_dir), learner)
+    examples = _examples(materialize(_labelled_texts(spark, data_dir)), data_dir)
+    return _train_and_evaluate(examples, output_folder(spark, output_dir), classifiers.logistic_regression(**options))
 
 
 def forest_priority(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options: int) -> DataFrame:
@@ -90,16 +90,15 @@ def forest_priority(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes what `logistic_priority` does. `options` are `trees`, `depth`, `bins` and `seed`.
     """
-    learner = classifiers.random_forest(**options)
-    return _train_and_evaluate(_stratified_texts(spark, data_dir), data_dir, output_folder(spark, output_dir), learner)
+    examples = _examples(materialize(_labelled_texts(spark, data_dir)), data_dir)
+    return _train_and_evaluate(examples, output_folder(spark, output_dir), classifiers.random_forest(**options))
 
 
 def _write_dataset(
-    spark: SparkSession, data_dir: str, folder: str, tokenizer: Tokenizer | None
+    texts: DataFrame, data_dir: str, folder: str, tokenizer: Tokenizer | None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """The stored training set and test set, and the priority that each label number stands for."""
-    texts = materialize(_labelled_texts(spark, data_dir))
-    names = list(features.label_sizes(texts, "priority"))
+    spark, names = texts.sparkSession, list(features.label_sizes(texts, "priority"))
     label, split = features.encode_label("priority", names).alias("label"), splits.holdout().alias("split")
     rows = texts.select("ticket_id", "text", label, split)
     tokenizer = tokenizer or read_table(spark, data_dir, "lexicon")
@@ -123,7 +122,8 @@ def prepare_classifier_dataset(
 
     Writes `train.parquet`, `test.parquet`, and `labels.parquet`, which maps labels back to priorities.
     """
-    training, test, _ = _write_dataset(spark, data_dir, output_folder(spark, output_dir), tokenizer)
+    texts = materialize(_labelled_texts(spark, data_dir))
+    training, test, _ = _write_dataset(texts, data_dir, output_folder(spark, output_dir), tokenizer)
     return training.union(test)
 
 
@@ -136,27 +136,36 @@ def finetune_priority_classifier(
     and then stays as it is. Epochs are saved under `checkpoints`, from which a rerun resumes, and `evaluation` holds
     each epoch's confusion matrix and scores on the held-out rows. `options` go to `finetune`.
     """
-    folder = output_folder(spark, output_dir)
-    training, test, names = _write_dataset(spark, data_dir, output_folder(spark, None), None)
+    texts, folder = materialize(_labelled_texts(spark, data_dir)), output_folder(spark, output_dir)
+    training, test = _finetune_and_evaluate(texts, data_dir, folder, encoder, **options)
+    return training.union(test)
+
+
+def _finetune_and_evaluate(
+    texts: DataFrame, data_dir: str, folder: str, encoder: Encoder | None = None, **options: int
+) -> tuple[DataFrame, DataFrame]:
+    """The predictions for the training rows, and apart from them those for the test rows."""
+    spark = texts.sparkSession
+    *sides, names = _write_dataset(texts, data_dir, output_folder(spark, None), None)
     if encoder:
         vectors, embedding = None, apply_model(encoder, "text", "array<double>")
+        training, test = (materialize(side.withColumn("embedding", embedding).drop("text")) for side in sides)
     else:
-        vectors, embedding = read_table(spark, data_dir, "token_vectors"), F.array().cast("array<double>")
-    rows = materialize(training.union(test).withColumn("embedding", embedding).drop("text"))
-    training = rows.where("split = 'train'")
+        vectors = read_table(spark, data_dir, "token_vectors")
+        training, test = (side.withColumn("embedding", F.array().cast("array<double>")) for side in sides)
     networks = finetuning.finetune(training, vectors, len(names), f"{folder}/checkpoints", **options)
 
-    def predict(network: finetuning.TextNetwork) -> DataFrame:
+    def predict(network: finetuning.TextNetwork, rows: DataFrame) -> DataFrame:
         truth, predicted = (features.decode_label(n, names) for n in (F.col("label"), network.predicted_label()))
         return rows.select("ticket_id", truth.alias("priority"), "split", predicted.alias("predicted"))
 
     reports = [
-        _held_out(metrics.scorecard, predict(network)).withColumn("epoch", F.lit(epoch))
+        _held_out(metrics.scorecard, predict(network, test)).withColumn("epoch", F.lit(epoch))
         for epoch, network in enumerate(networks, start=1)
     ]
     evaluation = metrics.with_mean_f1(reduce(DataFrame.union, reports), "epoch")
     write_once(spark, f"{folder}/evaluation", evaluation.write.parquet)
-    return predict(networks[-1])
+    return predict(networks[-1], training), predict(networks[-1], test)
 
 
 def compare_priority_classifiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -164,16 +173,18 @@ def compare_priority_classifiers(spark: SparkSession, data_dir: str, output_dir:
 
     Each writes its usual output to a folder of its name, and the comparison goes to `comparison.parquet`.
     """
-    folder = output_folder(spark, output_dir)
-    on_shared_split = partial(_train_and_evaluate, _stratified_texts(spark, data_dir), data_dir)
-    trainings = {
-        "logistic": partial(on_shared_split, f"{folder}/logistic", classifiers.logistic_regression()),
-        "forest": partial(on_shared_split, f"{folder}/forest", classifiers.random_forest()),
-        "finetuned": partial(finetune_priority_classifier, spark, data_dir, f"{folder}/finetuned"),
-    }
+    texts, folder = materialize(_labelled_texts(spark, data_dir)), output_folder(spark, output_dir)
+    learners = {"logistic": classifiers.logistic_regression(), "forest": classifiers.random_forest()}
+
+    def on_shared_examples() -> list[DataFrame]:
+        train = partial(_train_and_evaluate, _examples(texts, data_dir))
+        return run_together(spark, *(partial(train, f"{folder}/{name}", learner) for name, learner in learners.items()))
+
+    finetune = partial(_finetune_and_evaluate, texts, data_dir, f"{folder}/finetuned")
+    learned, (_, finetuned) = run_together(spark, on_shared_examples, finetune)
     cards = [
         _held_out(metrics.scorecard, predictions).select(F.lit(name).alias("model"), "*")
-        for name, predictions in zip(trainings, run_together(spark, *trainings.values()))
+        for name, predictions in zip([*learners, "finetuned"], [*learned, finetuned])
     ]
     return save_table(reduce(DataFrame.union, cards), f"{folder}/comparison.parquet")
 
